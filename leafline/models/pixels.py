@@ -1,0 +1,84 @@
+"""Colour statistics of decoded images.
+
+Spark's ``image`` source does the decoding, in the JVM. It reads only files, and skips hidden ones,
+so tasks first put the bytes of the valid images into the shared folder under neutral names.
+"""
+
+from __future__ import annotations
+
+import math
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from leafline.functions import paths
+from leafline.operators.keyed import union_all
+from leafline.operators.validation import is_valid
+from leafline.sources import filesystem
+from leafline.sources.shared import materialize, shared_root
+
+# Names the features below; a saved model is only used with the features that it was trained on.
+FEATURE_SET = "colour-statistics-1"
+
+# Spark holds a decoded image in one array, and a header can claim any size.
+_MOST_PIXELS = 100_000_000
+_FILES_PER_LISTING = 500_000
+_LEVELS = np.arange(256)
+_QUANTILES = (0.05, 0.5, 0.95)
+
+
+def with_pixel_features(images: DataFrame) -> DataFrame:
+    """Replace ``content`` in validated image rows by ``pixel_features``; null if it cannot be decoded."""
+    spark = images.sparkSession
+    fits = F.col("header.width").cast("bigint") * F.col("header.height") <= _MOST_PIXELS
+    with filesystem.temporary_folder(shared_root(spark)) as staging:
+        staged = images.withColumns(
+            {"shard": F.when(is_valid() & fits, F.spark_partition_id()), "staged_name": F.sha2("path", 256)}
+        )
+        staged = materialize(staged.withColumn("shard", _stage(staging)).drop("content"))
+        shards = staged.dropna(subset="shard").groupBy("shard").count().collect()
+        if not shards:
+            return staged.drop("shard", "staged_name").withColumn("pixel_features", F.lit(None).cast("array<double>"))
+        # Spark keeps a source's file list in memory, so the shards are read a bounded number at a time.
+        listings = min(len(shards), math.ceil(sum(row["count"] for row in shards) / _FILES_PER_LISTING))
+        folders = [f"{staging}/{row.shard}" for row in shards]
+        features = union_all(materialize(_decode(spark, folders[i::listings])) for i in range(listings))
+    return staged.join(features, "staged_name", "left").drop("shard", "staged_name")
+
+
+def _stage(staging: str) -> Column:
+    def write(shards: pa.Array, names: pa.Array, contents: pa.Array) -> pa.Array:
+        for shard, name, content in zip(shards, names, contents, strict=True):
+            if shard.is_valid:
+                filesystem.write_bytes(f"{staging}/{shard.as_py()}/{name.as_py()}", content.as_py())
+        return shards
+
+    return F.arrow_udf(write, "int").asNondeterministic()("shard", "staged_name", "content")
+
+
+def _decode(spark: SparkSession, folders: list[str]) -> DataFrame:
+    def describe(data: pa.Array, channels: pa.Array) -> pa.Array:
+        shapes = zip(data, channels.to_pylist(), strict=True)
+        pixels = (np.frombuffer(values.as_buffer(), np.uint8).reshape(-1, count) for values, count in shapes)
+        return pa.array([colour_statistics(image) for image in pixels], pa.list_(pa.float64()))
+
+    tasks = max(len(folders), spark.sparkContext.defaultParallelism)
+    decoded = spark.read.format("image").option("dropInvalid", True).load(folders).coalesce(tasks)
+    features = F.arrow_udf(describe, "array<double>")("image.data", "image.nChannels")
+    return decoded.select(paths.filename("image.origin").alias("staged_name"), features.alias("pixel_features"))
+
+
+def colour_statistics(pixels: np.ndarray) -> np.ndarray:
+    """Mean, spread and three quantiles of blue, green, red and two contrasts between them, from 0 to 1.
+
+    The outer quantiles pick up lesions that cover only a small part of a leaf.
+    """
+    blue, green, red = pixels[:, [0, 1, 2] if pixels.shape[1] >= 3 else [0, 0, 0]].T.astype(np.int16)
+    planes = blue, green, red, (red - green + 255) // 2, (blue - green + 255) // 2
+    shares = np.array([np.bincount(plane, minlength=256) for plane in planes]) / len(pixels)
+    mean = shares @ _LEVELS
+    spread = np.sqrt(np.maximum(shares @ _LEVELS**2 - mean**2, 0))
+    below = shares.cumsum(axis=1)
+    return np.concatenate([mean, spread, *((below < quantile).sum(axis=1) for quantile in _QUANTILES)]) / 255
