@@ -26,6 +26,15 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session", params=["sf0.01", "odd"])
+def data_dir(request, data_root) -> str:
+    """The ordinary tables, and their copy with nulls and repeats if there is one."""
+    folder = data_root / request.param
+    if request.param == "odd" and not folder.is_dir():
+        pytest.skip("The test data has no odd copy")
+    return str(folder)
+
+
 @pytest.fixture
 def configured(spark):
     """Sets session options for the length of one test."""
