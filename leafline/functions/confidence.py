@@ -6,19 +6,23 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from leafline.functions.numbers import fixed_text, round_exact
-from leafline.functions.text import strip
 
 CONFIDENCE_PLACES = 4
 
 # Narrower than Spark's cast, which would also accept "NaN", "0.7f" and hexadecimal.
-_NUMBER = r"(?i)\A[+-]?(?:(?:\d++\.?\d*+|\.\d++)(?:e[+-]?\d++)?|inf(?:inity)?)\z"
+_NUMBER = r"[+-]?(?i:(?:\d++\.?\d*+|\.\d++)(?:e[+-]?\d++)?|inf(?:inity)?)"
+_PADDED_NUMBER = rf"\A\p{{IsWhite_Space}}*+({_NUMBER})\p{{IsWhite_Space}}*+\z"
 
 
-def clamped_confidence(reported: Column) -> Column:
-    """A reported number or text as a double from 0 to 1; anything unreadable counts as 0."""
-    text = strip(reported.cast("string"))
-    number = F.when(text.rlike(_NUMBER), text.try_cast("double"))
-    return F.abs(F.least(F.greatest(number, F.lit(0.0)), F.lit(1.0)))
+def parse_confidence(text: Column) -> Column:
+    """The decimal number or infinity that a text spells, white space aside; null for anything else."""
+    return F.nullif(F.regexp_extract(text, _PADDED_NUMBER, 1), F.lit("")).cast("double")
+
+
+def clamped_confidence(number: Column) -> Column:
+    """The nearest value from 0 to 1; null, NaN and negative zero all give 0."""
+    zero = F.lit(0.0)
+    return F.abs(F.least(F.greatest(F.nanvl(number, zero), zero), F.lit(1.0)))
 
 
 def rounded_confidence(confidence: Column) -> Column:

@@ -38,7 +38,7 @@ def image_header(content: Column) -> Column:
     """
 
     def parse(contents: pa.Array) -> pa.Array:
-        return pa.array([read_header(io.BytesIO(data.as_py() or b"")) for data in contents], HEADER_TYPE)
+        return pa.array([read_header(io.BytesIO(data)) for data in contents.to_pylist()], HEADER_TYPE)
 
     # Declared non-deterministic so that a filter on the result does not parse each image twice.
     parser = F.arrow_udf(parse, from_arrow_type(HEADER_TYPE)).asNondeterministic()

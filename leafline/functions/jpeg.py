@@ -1,0 +1,178 @@
+"""The pixels of a baseline or progressive JPEG image, as laid down in ITU-T T.81.
+
+Scans that only refine the lowest bits of a progressive image are skipped.
+"""
+
+from __future__ import annotations
+
+import re
+import struct
+from collections.abc import Iterator
+from dataclasses import dataclass
+from itertools import product
+from math import ceil
+
+import numpy as np
+
+# Segment markers.
+_FRAMES, _HUFFMAN, _SCAN, _QUANTIZATION, _RESTART_INTERVAL, _ADOBE = (0xC0, 0xC1, 0xC2), 0xC4, 0xDA, 0xDB, 0xDD, 0xEE
+_NEXT_MARKER = re.compile(rb"\xff[^\x00\xd0-\xd7\xff]")
+_RESTART_MARKER = re.compile(rb"\xff[\xd0-\xd7]")
+
+# What each of a block's 64 coefficients, in zigzag order, adds to its 8 by 8 pixels.
+_WAVES = np.cos(np.outer(range(8), np.arange(1, 16, 2)) * np.pi / 16) / np.array([[8**0.5]] + [[2]] * 7)
+_ZIGZAG = sorted(product(range(8), repeat=2), key=lambda cell: (sum(cell), cell[1 - sum(cell) % 2]))
+_PATTERNS = np.array([np.outer(_WAVES[row], _WAVES[column]).ravel() for row, column in _ZIGZAG], np.float32)
+
+# Red, green and blue from luma and the two chroma planes.
+_FROM_YCBCR = np.array([[1, 1, 1], [0, -0.344136, 1.772], [1.402, -0.714136, 0]], np.float32)
+
+
+@dataclass
+class _Plane:
+    """One colour component: its blocks per coding unit, its size in blocks, and their coefficients."""
+
+    down: int
+    across: int
+    rows: int
+    columns: int
+    quantization: int
+    coefficients: np.ndarray
+
+
+class _Bits:
+    """Reads entropy-coded data; reading past its end raises ``IndexError``."""
+
+    def __init__(self, data: bytes) -> None:
+        padded = np.frombuffer(data.replace(b"\xff\x00", b"\xff") + bytes(3), np.uint8).astype(np.uint32)
+        self.triples = memoryview(padded[:-2] << 16 | padded[1:-1] << 8 | padded[2:])
+        self.position = 0
+
+    def take(self, count: int) -> int:
+        start = self.position
+        self.position += count
+        return self.triples[start >> 3] >> (24 - (start & 7) - count) & ((1 << count) - 1)
+
+    def signed(self, count: int) -> int:
+        value = self.take(count)
+        return value if 2 * value >= 1 << count else value + 1 - (1 << count)
+
+    def symbol(self, code: bytes) -> int:
+        entry = 2 * (self.triples[self.position >> 3] >> (8 - (self.position & 7)) & 0xFFFF)
+        self.position += code[entry]
+        return code[entry + 1]
+
+
+def decode_jpeg(content: bytes) -> np.ndarray:
+    """Rows of 8-bit RGB pixels."""
+    codes, scales, planes, scanned, size, interval, transform = {}, {}, {}, set(), (0, 0), 0, None
+    for marker, segment, data in _segments(content):
+        if marker == _HUFFMAN:
+            codes.update(_huffman_codes(segment))
+        elif marker == _QUANTIZATION:
+            while segment:
+                width = 1 + (segment[0] >> 4)
+                scales[segment[0] & 15] = np.frombuffer(segment, f">u{width}", 64, 1).astype(np.float32)
+                segment = segment[1 + 64 * width :]
+        elif marker in _FRAMES and not planes:
+            size, planes = _frame(segment)
+        elif marker == _RESTART_INTERVAL:
+            interval = int.from_bytes(segment)
+        elif marker == _ADOBE and segment.startswith(b"Adobe"):
+            transform = segment[11]
+        elif marker == _SCAN and segment[-1] < 16:
+            members = list(struct.iter_unpack("BB", segment[1:-3]))
+            coded = [(planes[name], codes.get(use >> 4, b""), codes.get(16 + use % 16, b"")) for name, use in members]
+            _read_scan(data, coded, interval, *segment[-3:])
+            scanned.update(name for name, _ in members)
+    if not planes or scanned != set(planes):
+        raise ValueError("The JPEG image lacks a frame or a scan")
+
+    shape = np.max([plane.coefficients.shape[:2] for plane in planes.values()], axis=0) * 8
+    samples = np.dstack([_samples(plane, scales[plane.quantization], shape) for plane in planes.values()])
+    return _to_rgb(samples[: size[0], : size[1]], transform)
+
+
+def _segments(content: bytes) -> Iterator[tuple[int, bytes, bytes]]:
+    """Each marker with its segment and the coded data that follows it."""
+    found = _NEXT_MARKER.search(content, 2)
+    while found and found[0] != b"\xff\xd9":
+        marker, start = found[0][1], found.end()
+        end = start + int.from_bytes(content[start : start + 2])
+        found = _NEXT_MARKER.search(content, end)
+        yield marker, content[start + 2 : end], content[end : found.start() if found else None]
+
+
+def _huffman_codes(segment: bytes) -> Iterator[tuple[int, bytes]]:
+    """Each table as the code length and the symbol for every value of the next sixteen bits."""
+    while segment:
+        lengths = [length for length in range(1, 17) for _ in range(segment[length])]
+        entries = zip(lengths, segment[17:], strict=False)
+        yield segment[0], b"".join(bytes(entry) * (1 << 16 - entry[0]) for entry in entries)
+        segment = segment[17 + len(lengths) :]
+
+
+def _frame(segment: bytes) -> tuple[tuple[int, int], dict[int, _Plane]]:
+    height, width = struct.unpack_from(">xHH", segment)
+    components = [(name, both & 15, both >> 4, table) for name, both, table in struct.iter_unpack("BBB", segment[6:])]
+    unit_height, unit_width = (8 * max(component[side] for component in components) for side in (1, 2))
+    planes = {}
+    for name, down, across, table in components:
+        blocks = np.zeros((ceil(height / unit_height) * down, ceil(width / unit_width) * across, 64), np.int16)
+        rows, columns = ceil(height * down / unit_height), ceil(width * across / unit_width)
+        planes[name] = _Plane(down, across, rows, columns, table, blocks)
+    return (height, width), planes
+
+
+def _read_scan(data: bytes, coded: list[tuple], interval: int, first: int, last: int, shift: int) -> None:
+    """Fill in the coefficients ``first`` to ``last`` of the planes, each with its DC and AC code."""
+    units = np.hstack([_block_order(plane, index, len(coded)) for index, (plane, *_) in enumerate(coded)])
+    targets = [(memoryview(plane.coefficients.ravel()), dc, ac) for plane, dc, ac in coded]
+    pieces, interval = _RESTART_MARKER.split(data), interval or len(units)
+    for start in range(0, len(units), interval):
+        bits, levels, empty_blocks = _Bits(pieces[start // interval]), [0] * len(coded), 0
+        for index, block in units[start : start + interval].reshape(-1, 2).tolist():
+            coefficients, dc, ac = targets[index]
+            if first == 0:
+                levels[index] += bits.signed(bits.symbol(dc))
+                coefficients[block] = levels[index] << shift
+            place = first or 1
+            while place <= last and not empty_blocks:
+                zeros, length = divmod(bits.symbol(ac), 16)
+                if length or zeros == 15:
+                    coefficients[block + place + zeros] = bits.signed(length) << shift
+                    place += zeros + 1
+                else:
+                    empty_blocks = (1 << zeros) + bits.take(zeros) if zeros else 1
+            empty_blocks -= empty_blocks > 0
+
+
+def _block_order(plane: _Plane, index: int, planes_in_scan: int) -> np.ndarray:
+    """Per coding unit, ``index`` and the offset of each of the plane's blocks in it."""
+    rows, columns, _ = plane.coefficients.shape
+    offsets = np.arange(rows * columns).reshape(rows, columns) * 64
+    if planes_in_scan == 1:
+        offsets = offsets[: plane.rows, : plane.columns].reshape(-1, 1)
+    else:
+        tiles = offsets.reshape(rows // plane.down, plane.down, -1, plane.across).swapaxes(1, 2)
+        offsets = tiles.reshape(-1, plane.down * plane.across)
+    return np.dstack([np.full_like(offsets, index), offsets])
+
+
+def _samples(plane: _Plane, scale: np.ndarray, shape: np.ndarray) -> np.ndarray:
+    """The plane's values around 0, stretched to the shape of the finest plane."""
+    rows, columns, _ = plane.coefficients.shape
+    blocks = (plane.coefficients.reshape(-1, 64) * scale) @ _PATTERNS
+    values = blocks.reshape(rows, columns, 8, 8).swapaxes(1, 2).reshape(rows * 8, columns * 8)
+    return values.repeat(shape[0] // len(values), axis=0).repeat(shape[1] // values.shape[1], axis=1)
+
+
+def _to_rgb(samples: np.ndarray, transform: int | None) -> np.ndarray:
+    """Three planes are YCbCr and four are inverted inks, unless the Adobe segment's transform says otherwise."""
+    planes = samples.shape[2]
+    colours = samples[..., :3] if planes >= 3 else samples[..., [0, 0, 0]]
+    is_ycbcr = transform != 0 if planes == 3 else planes == 4 and transform == 2
+    colours = np.clip((colours @ _FROM_YCBCR if is_ycbcr else colours) + 128, 0, 255)
+    if planes == 4:
+        colours = (255 - colours if is_ycbcr else colours) * np.clip(samples[..., 3:] + 128, 0, 255) / 255
+    return colours.round().astype(np.uint8)

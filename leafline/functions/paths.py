@@ -7,6 +7,8 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_SUFFIX = r"\.(?<=[^/]\.)[^./]++\z"
+_UNTIDY = r"(?:\A|/)\.{0,2}(?:/|\z)"
 _LONGEST_SEGMENT = 200
 
 
@@ -22,15 +24,12 @@ def folder(path: Column | str) -> Column:
 
 def suffix(path: Column | str) -> Column:
     """The name from its last dot on; empty if there is no dot or it is the first or last character."""
-    name = filename(path)
-    tail = F.substring_index(name, ".", -1)
-    return F.when(F.length(tail).between(1, F.length(name) - 2), F.concat(F.lit("."), tail)).otherwise("")
+    return F.regexp_extract(path, _SUFFIX, 0)
 
 
 def stem(path: Column | str) -> Column:
     """The name without its suffix."""
-    name = filename(path)
-    return F.left(name, F.length(name) - F.length(suffix(path)))
+    return F.regexp_replace(filename(path), _SUFFIX, "")
 
 
 def extension(path: Column | str) -> Column:
@@ -56,8 +55,8 @@ def child(parent: str, *names: Column | str) -> Column:
 def directly_in(path: Column | str, parent: str, depth: int = 1) -> Column:
     """Whether the path is ``parent`` plus exactly ``depth`` names. The prefix test reaches Parquet scans."""
     prefix = folder_prefix(parent)
-    slashes = F.octet_length(path) - F.octet_length(F.replace(path, F.lit("/")))
-    return F.startswith(path, F.lit(prefix)) & (slashes == prefix.count("/") + depth - 1)
+    names = "/".join(["[^/]++"] * (prefix.count("/") + depth))
+    return F.startswith(path, F.lit(prefix)) & F.regexp_like(path, F.lit(rf"\A{names}\z"))
 
 
 def normalize(typed: Column | str) -> Column:
@@ -73,8 +72,10 @@ def normalize(typed: Column | str) -> Column:
             .when(F.size(kept) > 0, F.slice(kept, 1, F.size(kept) - 1))
         )
 
+    typed = F.col(typed) if isinstance(typed, str) else typed
     segments = F.aggregate(F.split(typed, "/"), F.array().cast("array<string>"), step)
-    return F.when(~F.startswith(typed, F.lit("/")), F.array_join(segments, "/"))
+    resolved = F.when(~typed.startswith("/"), F.array_join(segments, "/"))
+    return F.when(typed.rlike(_UNTIDY), resolved).otherwise(typed)
 
 
 def safe_segment(text: Column | str) -> Column:

@@ -1,0 +1,79 @@
+"""The pixels of a PNG image, as laid down in ISO/IEC 15948."""
+
+from __future__ import annotations
+
+import struct
+import zlib
+from collections import defaultdict
+
+import numpy as np
+
+# Samples per pixel for each colour type; type 3 indexes a palette.
+_CHANNELS = {0: 1, 2: 3, 3: 1, 4: 2, 6: 4}
+_PALETTE = 3
+
+# First row, first column, row step and column step of each pass over a plain and an interlaced image.
+_ONE_PASS = ((0, 0, 1, 1),)
+_SEVEN_PASSES = ((0, 0, 8, 8), (0, 4, 8, 8), (4, 0, 8, 4), (0, 2, 4, 4), (2, 0, 4, 2), (0, 1, 2, 2), (1, 0, 2, 1))
+
+
+def decode_png(content: bytes) -> np.ndarray:
+    """Rows of 8-bit RGB pixels. Transparency is ignored."""
+    chunks, position = defaultdict(bytearray), 8
+    while position + 8 <= len(content):
+        length, kind = struct.unpack_from(">I4s", content, position)
+        chunks[kind] += content[position + 8 : position + 8 + length]
+        position += length + 12
+
+    width, height, depth, colour_type, interlaced = struct.unpack(">IIBBxxB", chunks[b"IHDR"])
+    samples = np.zeros((height, width, _CHANNELS[colour_type]), np.uint8)
+    inflater, compressed = zlib.decompressobj(), chunks[b"IDAT"]
+    for top, left, down, across in _SEVEN_PASSES if interlaced else _ONE_PASS:
+        if (part := samples[top::down, left::across]).size:
+            rows, columns, channels = part.shape
+            line_bytes = 1 + (columns * channels * depth + 7) // 8
+            lines = np.frombuffer(inflater.decompress(compressed, rows * line_bytes), np.uint8)
+            packed = _unfilter(lines.reshape(rows, line_bytes), max(1, channels * depth // 8))
+            part[:] = _unpack(packed, depth)[:, : columns * channels].reshape(part.shape)
+            compressed = inflater.unconsumed_tail
+
+    if colour_type == _PALETTE:
+        return np.frombuffer(chunks[b"PLTE"], np.uint8).reshape(-1, 3)[samples[..., 0]]
+    colours = samples[..., :3] if samples.shape[2] >= 3 else samples[..., [0, 0, 0]]
+    return colours * np.uint8(255 // (2 ** min(depth, 8) - 1))
+
+
+def _unfilter(lines: np.ndarray, step: int) -> np.ndarray:
+    """Undo each line's prediction from the bytes ``step`` to the left and those above."""
+    rows = np.zeros((len(lines) + 1, step + lines.shape[1] - 1), np.uint8)
+    rows[1:, step:] = lines[:, 1:]
+    for kind, above, row in zip(lines[:, 0].tolist(), rows, rows[1:], strict=False):
+        if kind == 1:
+            row[:] = row.reshape(-1, step).cumsum(axis=0, dtype=np.uint8).ravel()
+        elif kind == 2:
+            row += above
+        elif kind in (3, 4):
+            values, upper = row.tolist(), above.tolist()
+            for index in range(step, len(values)):
+                left, up = values[index - step], upper[index]
+                guess = (left + up) // 2 if kind == 3 else _paeth(left, up, upper[index - step])
+                values[index] = (values[index] + guess) & 255
+            row[:] = values
+        elif kind:
+            raise ValueError(f"Unknown PNG filter {kind}")
+    return rows[1:, step:]
+
+
+def _paeth(left: int, up: int, corner: int) -> int:
+    to_left, to_up, to_corner = abs(up - corner), abs(left - corner), abs(left + up - 2 * corner)
+    if to_left <= to_up and to_left <= to_corner:
+        return left
+    return up if to_up <= to_corner else corner
+
+
+def _unpack(rows: np.ndarray, depth: int) -> np.ndarray:
+    """One byte per sample; of 16-bit samples, the upper one."""
+    if depth >= 8:
+        return rows[:, :: depth // 8]
+    shifts = np.arange(8 - depth, -1, -depth, dtype=np.uint8)
+    return ((rows[..., None] >> shifts) & (2**depth - 1)).reshape(len(rows), -1)

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 MICROS_PER_SECOND = 1_000_000
 
 _EPOCH = datetime(1970, 1, 1)
-_ISO_LOCAL = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d{1,6})?"
-_ISO_ZONE = r"(?:Z|[+-](?:(?:0\d|1[0-7]):[0-5]\d|18:00))"
+_ISO_LOCAL = r"(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d{1,6})?"
+_ISO_TIME = rf"\A({_ISO_LOCAL})(?:Z|[+-](?:(?:0\d|1[0-7]):[0-5]\d|18:00))?\z"
 
 
 def utc_now() -> datetime:
@@ -62,22 +62,30 @@ def ceil_time(time: Column, seconds: int) -> Column:
 
 def parse_iso(text: Column) -> Column:
     """ISO-8601 text that ends in ``Z``, an offset or nothing (UTC) as a time; null if unreadable."""
-    zoned = F.when(text.rlike(_ISO_LOCAL + _ISO_ZONE + r"\z"), text).when(
-        text.rlike(_ISO_LOCAL + r"\z"), F.concat(text, F.lit("Z"))
-    )
-    instant = F.when(~text.startswith("0000"), zoned).try_cast("timestamp_ltz")
-    return add_micros(time_literal(_EPOCH), F.unix_micros(instant))
+    local = F.nullif(F.regexp_extract(text, _ISO_TIME, 1), F.lit("")).try_cast("timestamp_ntz")
+    sign = text.substr(-6, 1)
+    minutes = text.substr(-6, 3).try_cast("int") * 60 + F.concat(sign, text.substr(-2, 2)).try_cast("int")
+    return local - F.make_dt_interval(mins=F.when(sign.isin("+", "-"), minutes).otherwise(0))
 
 
 def iso_text(time: Column) -> Column:
     """``yyyy-MM-ddTHH:mm:ss.SSSSSS+00:00``, without the fraction if it is zero."""
-    text = F.translate(time.cast("string"), " ", "T")
-    return F.concat(F.when(text.contains("."), F.rpad(text, 26, "0")).otherwise(text), F.lit("+00:00"))
+    text = time.cast("string")
+    return _as_iso(F.when(text.contains("."), F.rpad(text, 26, "0")).otherwise(text))
+
+
+def iso_seconds(time: Column) -> Column:
+    """``yyyy-MM-ddTHH:mm:ss+00:00``, with any fraction cut off."""
+    return _as_iso(F.substring_index(time.cast("string"), ".", 1))
+
+
+def _as_iso(text: Column) -> Column:
+    return F.concat(F.replace(text, F.lit(" "), F.lit("T")), F.lit("+00:00"))
 
 
 def digit_stamp(time: Column) -> Column:
     """``yyyyMMddHHmmssSSSSSS``."""
-    return F.rpad(F.translate(time.cast("string"), "-: .", ""), 20, "0")
+    return F.rpad(F.regexp_replace(time.cast("string"), r"\D", ""), 20, "0")
 
 
 def run_prefix(time: Column) -> Column:

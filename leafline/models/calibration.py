@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leafline.functions.text import canonical_label
-from leafline.operators.keyed import lookup_table
-from leafline.operators.ordering import RANGE, OrderedRows
+from leafline.operators.keyed import per_key
+from leafline.operators.ordering import RANGE, in_ranges
 from leafline.operators.review_outcomes import labelled_flags
 from leafline.operators.review_queue import RUN_AND_FILE, last_predictions
 from leafline.sources.shared import materialize
@@ -34,13 +34,13 @@ def calibrate_confidence(flags: DataFrame, predictions: DataFrame) -> DataFrame:
         .groupBy("model_version", "confidence")
         .agg(F.count("*").alias("examples"), F.count_if("is_right").alias("correct"))
     )
-    ranged = OrderedRows.of(points, ["confidence"], within=["model_version"]).ranged
+    ranged = in_ranges(points, ["model_version", "confidence"])
     local = materialize(_pool(ranged, ["model_version", RANGE]).drop("calibrated"))
     pools = local.groupBy("model_version", F.col("pool").alias("confidence")).agg(
         F.sum("examples").alias("examples"), F.sum("correct").alias("correct")
     )
     merged = _pool(pools, ["model_version"]).withColumn("pool", F.col("confidence"))
-    rates = lookup_table(merged, ["model_version", "pool"], F.first("calibrated").alias("calibrated"))
+    rates = per_key(merged, ["model_version", "pool"], F.first("calibrated").alias("calibrated"))
     return local.join(rates, ["model_version", "pool"]).select(*points.columns, "calibrated")
 
 

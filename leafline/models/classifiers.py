@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from typing import Any, NamedTuple, Protocol
@@ -18,10 +19,11 @@ from leafline.schemas import HEALTHY
 STUB_VERSION = "stub-v1"
 STUB_FALLBACK_VERSION = "stub-fallback-v1"
 
+# A raw answer. A model of a caller's may report its confidence as any text.
 PAYLOAD_FIELDS = ("predicted_class", "confidence", "source_type", "notes")
-_ANSWER_TYPE = pa.struct(
-    [("payload", pa.struct([(name, pa.string()) for name in PAYLOAD_FIELDS])), ("failure", pa.string())]
-)
+_TEXT_FIELDS = dict.fromkeys(PAYLOAD_FIELDS, pa.string())
+PAYLOAD_TYPE = pa.struct(_TEXT_FIELDS | {"confidence": pa.float64()})
+_ANSWER_TYPE = pa.struct({"payload": pa.struct(_TEXT_FIELDS), "failure": pa.string()})
 
 
 class KeywordRule(NamedTuple):
@@ -76,11 +78,12 @@ def matched_keyword(name: Column, rules: Sequence[KeywordRule] = KEYWORD_RULES)
 def keyword_answer(keyword: Column, rules: Sequence[KeywordRule] = KEYWORD_RULES) -> Column:
     """The answer of the rule with this keyword; null if there is none."""
 
-    def answer(rule: KeywordRule) -> Column:
+    def answer(rule: KeywordRule) -> dict[str, Any]:
         matched = "healthy keyword" if rule.predicted_class == HEALTHY else f"disease keyword '{rule.keyword}'"
-        return payload(rule.predicted_class, rule.confidence, "stub_rule", f"Matched {matched} in filename.")
+        return {**rule._asdict(), "source_type": "stub_rule", "notes": f"Matched {matched} in filename."}
 
-    return F.coalesce(*(F.when(keyword == rule.keyword, answer(rule)) for rule in rules), F.lit(None))
+    answers = F.lit(json.dumps({rule.keyword: answer(rule) for rule in reversed(rules)}))
+    return F.try_element_at(F.from_json(answers, from_arrow_type(pa.map_(pa.string(), PAYLOAD_TYPE))), keyword)
 
 
 def hash_answer(name: Column) -> Column:

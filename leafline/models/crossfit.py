@@ -2,40 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from functools import partial
-
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from leafline.operators.keyed import union_all
-from leafline.session import concurrently
-
-FOLDS = 4
-# Rows of this fold are never examples, so the model that scores them has learned from all.
-NO_FOLD = -1
-
-FoldModels = dict[int, LogisticRegressionModel | None]
+FOLDS = range(4)
 
 
 def fold_of(key: Column | str) -> Column:
     """A repeatable fold. Rows with the same key share it, so they cannot give each other away."""
-    return F.pmod(F.xxhash64(key), FOLDS)
-
-
-def fit_without(estimator: LogisticRegression, examples: DataFrame, folds: Sequence[int]) -> FoldModels:
-    """For each fold, a model of the examples outside it, or ``None`` if there are none."""
-    filled = {row.fold for row in examples.select("fold").distinct().collect()}
-
-    def fit(fold: int) -> LogisticRegressionModel | None:
-        return estimator.copy().fit(examples.where(F.col("fold") != fold)) if filled - {fold} else None
-
-    models = concurrently(examples.sparkSession, [partial(fit, fold) for fold in folds])
-    return dict(zip(folds, models, strict=True))
-
-
-def score_by_fold(
-    rows: DataFrame, models: FoldModels, score: Callable[[DataFrame, LogisticRegressionModel | None], DataFrame]
-) -> DataFrame:
-    return union_all(score(rows.where(F.col("fold") == fold), model) for fold, model in models.items())
+    return F.pmod(F.xxhash64(key), len(FOLDS))

@@ -1,91 +1,47 @@
-"""A pixel model that is learned from corrected images, and the package in which it is kept.
+"""Model packages, and the choice of a run's model.
 
-A package is a folder with ``weights/`` (a Spark ML model), ``labels.json`` (the class of each of
-its outputs) and ``metadata.json`` (its version, its features and how it was trained).
+A package is a folder with three files:
+
+    labels.json     the class of each of the model's outputs
+    metadata.json   its ``model_version`` and ``format``, and any facts about its training
+    weights.json    for the format ``colour-linear-1``, which ``plans.training`` produces, or
+    model.onnx      for the format ``onnx``; the metadata then also holds the fields of
+                    ``Preprocessing`` under ``preprocessing``, and may set ``gives_probabilities``
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
-from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+import numpy as np
+from pyspark.sql import SparkSession
 
-from leafline.models.classifiers import STUB_FALLBACK_VERSION, Classifier, FilenameClassifier, payload
-from leafline.models.crossfit import FoldModels, fit_without
-from leafline.models.pixels import FEATURE_SET, with_pixel_features
-from leafline.schemas import UNKNOWN
+from leafline.models.classifiers import STUB_FALLBACK_VERSION, Classifier, FilenameClassifier, PerImageClassifier
+from leafline.models.pixel_models import ColourModel, OnnxModel, PixelModel, Preprocessing
 from leafline.settings import Settings
 from leafline.sources import filesystem
-from leafline.sources.shared import materialize
-
-_MOST_LABELS = 10_000
-
-
-@dataclass(frozen=True)
-class PixelClassifier(Classifier):
-    """Scores images by their colours alone. Without ``weights`` it has learned nothing."""
-
-    model_version: str
-    labels: Sequence[str]
-    weights: LogisticRegressionModel | None
-
-    needs_content = True
-
-    def answer(self, images: DataFrame) -> DataFrame:
-        return self.answer_features(with_pixel_features(images))
-
-    def answer_features(self, images: DataFrame) -> DataFrame:
-        """Answer for rows with ``pixel_features``. Undecodable ones get confidence 0 and so go to review."""
-        kept = [name for name in images.columns if name != "pixel_features"]
-        failure = F.lit(None).cast("string").alias("failure")
-        if self.weights is None:
-            untrained = payload(UNKNOWN, 0.0, "model", "There were no labelled images to learn from.")
-            return images.select(*kept, untrained.alias("payload"), failure)
 
-        features = F.coalesce("pixel_features", F.array_repeat(F.lit(0.0), self.weights.numFeatures))
-        scored = self.weights.transform(images.withColumn("features", array_to_vector(features)))
-        label = F.get(F.lit(list(self.labels)), F.col("prediction").cast("int"))
-        best = payload(label, F.array_max(vector_to_array(F.col("probability"))), "model", "")
-        undecodable = payload(UNKNOWN, 0.0, "model", "The pixels could not be decoded.")
-        answer = F.when(F.isnull("pixel_features"), undecodable).otherwise(best)
-        return scored.select(*kept, answer.alias("payload"), failure)
+COLOUR_FORMAT, ONNX_FORMAT = "colour-linear-1", "onnx"
 
-    def save(self, spark: SparkSession, package_dir: str, **training_facts: object) -> None:
-        """Write a new package. Its metadata comes last, so a partial one is never loaded."""
-        root = filesystem.qualify(spark, package_dir)
-        filesystem.write_text(f"{root}/labels.json", json.dumps(list(self.labels)), replace=False)
-        if self.weights is not None:
-            self.weights.save(f"{root}/weights")
-        metadata = {"model_version": self.model_version, "features": FEATURE_SET, **training_facts}
-        filesystem.write_text(f"{root}/metadata.json", json.dumps(metadata, indent=2, sort_keys=True))
 
-    @classmethod
-    def load(cls, spark: SparkSession, package_dir: str) -> PixelClassifier:
-        root = filesystem.qualify(spark, package_dir)
-        metadata = json.loads(filesystem.read_text(f"{root}/metadata.json"))
-        if metadata["features"] != FEATURE_SET:
-            raise ValueError(f"{package_dir} needs the features {metadata['features']}, not {FEATURE_SET}")
-        labels = json.loads(filesystem.read_text(f"{root}/labels.json"))
-        weights = LogisticRegressionModel.load(f"{root}/weights") if labels else None
-        return cls(metadata["model_version"], labels, weights)
+def save_package(spark: SparkSession, package_dir: str, model: ColourModel, **training_facts: object) -> None:
+    """Write a new package; an existing one is never replaced. Its metadata comes last, so a partial one never loads."""
+    root = filesystem.qualify(spark, package_dir)
+    metadata = {**training_facts, "model_version": model.model_version, "format": COLOUR_FORMAT}
+    for name, value in {"labels": model.labels, "weights": model.weights.tolist(), "metadata": metadata}.items():
+        filesystem.write_text(f"{root}/{name}.json", json.dumps(value, indent=2, sort_keys=True), replace=False)
 
 
-def fit_pixel_models(images: DataFrame, folds: Sequence[int]) -> tuple[list[str], FoldModels]:
-    """The labels, and per fold a model of the labelled, decodable images outside that fold."""
-    usable = images.dropna(subset=["label", "pixel_features"])
-    labels = sorted(row.label for row in usable.select("label").distinct().take(_MOST_LABELS + 1))
-    if len(labels) > _MOST_LABELS:
-        raise ValueError(f"The corrected images are filed under more than {_MOST_LABELS} labels")
-    target = F.array_position(F.lit(labels).cast("array<string>"), F.col("label")) - 1
-    features = array_to_vector(F.col("pixel_features")).alias("features")
-    examples = usable.select("fold", target.cast("double").alias("target"), features).hint("rebalance")
-    estimator = LogisticRegression(labelCol="target", family="multinomial", regParam=0.02, maxIter=20, tol=1e-4)
-    return labels, fit_without(estimator, materialize(examples), folds)
+def load_package(spark: SparkSession, package_dir: str) -> PixelModel:
+    root = filesystem.qualify(spark, package_dir)
+    metadata, labels = (json.loads(filesystem.read_text(f"{root}/{name}.json")) for name in ("metadata", "labels"))
+    version, weights_format = metadata["model_version"], metadata["format"]
+    if weights_format == COLOUR_FORMAT:
+        return ColourModel(version, labels, np.array(json.loads(filesystem.read_text(f"{root}/weights.json"))))
+    if weights_format == ONNX_FORMAT:
+        network, preprocessing = filesystem.read_bytes(f"{root}/model.onnx"), Preprocessing(**metadata["preprocessing"])
+        return OnnxModel(version, labels, network, preprocessing, metadata.get("gives_probabilities", False))
+    raise ValueError(f"{package_dir} has the format {weights_format!r}, not {COLOUR_FORMAT!r} or {ONNX_FORMAT!r}")
 
 
 def load_classifier(spark: SparkSession, settings: Settings) -> Classifier:
@@ -94,4 +50,4 @@ def load_classifier(spark: SparkSession, settings: Settings) -> Classifier:
         return FilenameClassifier()
     if settings.model_path is None:
         return FilenameClassifier(STUB_FALLBACK_VERSION)
-    return PixelClassifier.load(spark, settings.model_path)
+    return PerImageClassifier(load_package(spark, settings.model_path), needs_content=True)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
@@ -9,9 +11,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leafline.functions.text import canonical_label
-from leafline.models.crossfit import FOLDS, fit_without, fold_of, score_by_fold
-from leafline.operators.review_queue import RUN_AND_FILE, last_predictions
+from leafline.models.crossfit import FOLDS, fold_of
+from leafline.operators.keyed import union_all
+from leafline.operators.review_queue import RUN_AND_FILE, last_predictions, pending
 from leafline.schemas import PENDING, REVIEWED
+from leafline.session import concurrently
 from leafline.sources.shared import materialize
 
 _FEATURES = ["suggestion", "reason_kind", "model_version", "source_type", "suggests_prediction", "confidence"]
@@ -30,9 +34,15 @@ def overturn_probabilities(flags: DataFrame, predictions: DataFrame) -> DataFram
     label = F.col("overturned").cast("double").alias("label")
     cells = scored.where(F.isnotnull("overturned")).groupBy(*_FEATURES, "fold", label).count()
     hasher = FeatureHasher(numFeatures=_HASHED_FEATURES, inputCols=_FEATURES, outputCol="features")
-    estimator = LogisticRegression(family="binomial", weightCol="count", regParam=0.01, maxIter=20, tol=1e-4)
-    models = fit_without(estimator, materialize(hasher.transform(cells)), range(FOLDS))
-    return score_by_fold(hasher.transform(scored), models, _score)
+    examples = materialize(hasher.transform(cells))
+    models = concurrently(flags.sparkSession, [partial(_fit, examples.where(F.col("fold") != fold)) for fold in FOLDS])
+    return union_all(_score(hasher.transform(scored.where(F.col("fold") == fold)), models[fold]) for fold in FOLDS)
+
+
+def prioritized_queue(flags: DataFrame, predictions: DataFrame) -> DataFrame:
+    """The pending flags with their ``probability`` of being overturned, likeliest first."""
+    scores = overturn_probabilities(flags, predictions).drop("overturned")
+    return pending(flags).join(scores, "review_id").orderBy(F.desc("probability"), "review_id")
 
 
 def _describe(flags: DataFrame, predictions: DataFrame) -> DataFrame:
@@ -59,6 +69,11 @@ def _describe(flags: DataFrame, predictions: DataFrame) -> DataFrame:
     )
 
 
+def _fit(examples: DataFrame) -> LogisticRegressionModel | None:
+    estimator = LogisticRegression(family="binomial", weightCol="count", regParam=0.01, maxIter=20, tol=1e-4)
+    return None if examples.isEmpty() else estimator.fit(examples)
+
+
 def _score(flags: DataFrame, model: LogisticRegressionModel | None) -> DataFrame:
     if model is None:
         return flags.select("review_id", "overturned", F.lit(_NO_EVIDENCE).alias("probability"))

@@ -16,6 +16,7 @@ from leafline.functions.chart_html import OTHER_SERIES, Point, chart_page
 from leafline.models.classifiers import KEYWORD_RULES
 from leafline.operators import classes, confidence, trends
 from leafline.operators.keyed import union_all
+from leafline.sources.shared import spread
 
 _MOST_BARS = 20
 _KNOWN_CLASSES = tuple(rule.predicted_class for rule in KEYWORD_RULES)
@@ -52,7 +53,7 @@ def chart_points(predictions: DataFrame) -> DataFrame:
     edges = F.format_string("%.2f to %.2f", "lower_edge", "upper_edge")
 
     top = classes.top_classes(predictions, _MOST_BARS)
-    split = classes.healthy_vs_diseased(predictions).dropna()
+    split = classes.health_split(predictions, ["run_id"]).dropna()
     shown = top.groupBy("run_id").agg(F.sum("count").alias("shown"))
     rest = split.join(shown, "run_id").withColumn("rest", F.col("diseased") - F.col("shown")).where("rest > 0")
     sides = split.unpivot("run_id", ["healthy_share", "diseased_share"], "side", "share")
@@ -77,12 +78,12 @@ def run_charts(run_ids: DataFrame, predictions: DataFrame) -> DataFrame:
     def draw(runs: pa.Array, names: pa.Array, points: pa.Array) -> pa.Array:
         return pa.array(map(_draw, runs.to_pylist(), names.to_pylist(), points.to_pylist()), pa.string())
 
-    gathered = F.collect_list(F.struct(*Point._fields)).alias("points")
+    wanted = run_ids.select("run_id", F.explode(F.lit(list(CHARTS))).alias("chart"))
     return (
-        run_ids.select("run_id", F.explode(F.lit(list(CHARTS))).alias("chart"))
+        spread(wanted, "run_id", "chart")
         .join(chart_points(predictions), ["run_id", "chart"], "left")
         .groupBy("run_id", "chart")
-        .agg(F.count("x").alias("point_count"), gathered)
+        .agg(F.count("x").alias("point_count"), F.collect_list(F.struct(*Point._fields)).alias("points"))
         .withColumn("html", F.arrow_udf(draw, "string")("run_id", "chart", "points"))
         .drop("points")
     )

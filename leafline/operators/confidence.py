@@ -7,22 +7,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leafline.functions.confidence import confidence_bin, is_low
+from leafline.functions.confidence import is_low
 from leafline.functions.numbers import ratio_or_zero
-from leafline.operators.keyed import latest
-from leafline.operators.runs import with_overall
+from leafline.operators.keyed import latest, with_overall
+from leafline.operators.tallies import HISTOGRAM_BINS, mean_confidence, tally, with_bin
 
-HISTOGRAM_BINS = 20
 QUANTILES = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
 
 
 def average_confidence_by_class(predictions: DataFrame) -> DataFrame:
     """Per class, the mean of the recorded confidences and the number of all its predictions."""
-    return (
-        predictions.where(F.col("predicted_class").isNotNull())
-        .groupBy("predicted_class")
-        .agg(F.avg("confidence").alias("avg_confidence"), F.count("*").alias("prediction_count"))
-    )
+    classes = tally(predictions.dropna(subset="predicted_class"), "predicted_class")
+    return classes.select("predicted_class", mean_confidence().alias("avg_confidence"), "prediction_count")
 
 
 def low_confidence_rate(predictions: DataFrame) -> DataFrame:
@@ -30,27 +26,20 @@ def low_confidence_rate(predictions: DataFrame) -> DataFrame:
 
     It goes by the stored mark, which reflects the threshold of its day rather than today's.
     """
-    sums = predictions.groupBy("run_id").agg(
-        F.count("*").alias("total_predictions"),
-        F.count_if("is_low_confidence").alias("low_confidence_predictions"),
-        F.sum("confidence").alias("confidence_sum"),
-        F.count("confidence").alias("confidences"),
+    return with_overall(tally(predictions, "run_id")).select(
+        "run_id",
+        F.col("prediction_count").alias("total_predictions"),
+        "low_confidence_predictions",
+        ratio_or_zero("low_confidence_predictions", "prediction_count").alias("low_confidence_rate"),
+        F.zeroifnull(mean_confidence()).alias("mean_confidence"),
     )
-    ratios = {
-        "low_confidence_rate": ratio_or_zero("low_confidence_predictions", "total_predictions"),
-        "mean_confidence": ratio_or_zero("confidence_sum", "confidences"),
-    }
-    return with_overall(sums).withColumns(ratios).drop("confidence_sum", "confidences")
 
 
-def confidence_histogram(
-    predictions: DataFrame, bins: int = HISTOGRAM_BINS, by: Sequence[str] = ()
-) -> DataFrame:
+def confidence_histogram(predictions: DataFrame, bins: int = HISTOGRAM_BINS, by: Sequence[str] = ()) -> DataFrame:
     """Count each class's predictions in equal bins from 0 to 1. Other confidences are left out."""
     return (
-        predictions.where(F.col("confidence").between(0, 1))
-        .groupBy(*by, "predicted_class", confidence_bin(F.col("confidence"), bins).alias("bin"))
-        .agg(F.count("*").alias("prediction_count"))
+        tally(with_bin(predictions, bins), *by, "predicted_class", "bin")
+        .where(F.isnotnull("bin"))
         .withColumns({"lower_edge": (F.col("bin") - 1) / bins, "upper_edge": F.col("bin") / bins})
         .select(*by, "predicted_class", "bin", "lower_edge", "upper_edge", "prediction_count")
     )

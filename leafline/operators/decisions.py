@@ -6,13 +6,15 @@ one flag the earliest wins, as it would if they had been entered one at a time.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leafline.functions.text import strip_to_null
-from leafline.functions.times import floor_time
+from leafline.functions.times import floor_time, time_literal
 from leafline.operators.review_queue import pending
-from leafline.schemas import CLOSED_STATUSES, DECISIONS, FLAGS, PENDING
+from leafline.schemas import CLOSED_STATUSES, DECISIONS, PENDING
 
 APPLIED = "applied"
 
@@ -29,18 +31,16 @@ def winning_decisions(decisions: DataFrame) -> DataFrame:
         F.isnull("reviewed_at").alias("undated"),
         "reviewed_at",
         "decision_id",
-        strip_to_null("human_label").alias("human_label"),
+        strip_to_null("human_label").alias("label"),
         "status",
     )
     winners = decisions.where(refusal().isNull()).groupBy("review_id").agg(F.min(rank).alias("winner"))
     return winners.select("review_id", "winner.*").drop("undated")
 
 
-def decided_flags(flags: DataFrame, decisions: DataFrame) -> DataFrame:
-    """The flags that the decisions close, as they are afterwards. Review times keep whole seconds."""
-    open_flags = pending(flags).drop("human_label", "status", "reviewed_at")
-    closed = open_flags.join(winning_decisions(decisions), "review_id")
-    return FLAGS.conform(closed.withColumn("reviewed_at", floor_time(F.col("reviewed_at"))))
+def flag_updates(flags: DataFrame, decisions: DataFrame) -> DataFrame:
+    """Per flag that the decisions close, its new label, status and review time in whole seconds."""
+    return _as_updates(winning_decisions(decisions).join(pending(flags), "review_id", "left_semi"))
 
 
 def judge_decisions(flags: DataFrame, decisions: DataFrame) -> DataFrame:
@@ -64,3 +64,23 @@ def judge_decisions(flags: DataFrame, decisions: DataFrame) -> DataFrame:
             *DECISIONS.columns, strip_to_null("human_label").alias("label"), outcome.alias("outcome"), "times_sent"
         )
     )
+
+
+def applied_updates(judged: DataFrame) -> DataFrame:
+    """The ``flag_updates`` of decisions that have been judged already."""
+    return _as_updates(judged.where(F.col("outcome") == APPLIED))
+
+
+def decisions_on_sheet(lines: DataFrame, now: datetime) -> DataFrame:
+    """The lines of a labelling sheet that are no longer pending, as decisions made now.
+
+    A decision's id follows from what its line says, so handing in a sheet twice adds nothing.
+    """
+    decided = lines.where(~F.col("status").eqNullSafe(PENDING))
+    decision_id = F.xxhash64(F.to_json(F.struct("review_id", "file_id", "human_label", "status")))
+    return DECISIONS.conform(decided, decision_id=decision_id, reviewed_at=time_literal(now))
+
+
+def _as_updates(winners: DataFrame) -> DataFrame:
+    reviewed_at = floor_time(F.col("reviewed_at")).alias("reviewed_at")
+    return winners.select("review_id", F.col("label").alias("human_label"), "status", reviewed_at)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leafline.functions import paths
-from leafline.operators.keyed import lookup_table, union_all
+from leafline.operators.keyed import per_key, union_all
 from leafline.operators.ordering import with_position
 from leafline.settings import DEFAULT_EXTENSIONS
 from leafline.sources.filesystem import LINK
@@ -48,7 +48,7 @@ def select_input_paths(
 
 def never_attempted(entries: DataFrame, files: DataFrame) -> DataFrame:
     """The entries whose path no recorded run has tried, with whatever result."""
-    attempted = lookup_table(files.select(F.col("original_path").alias("path")), ["path"])
+    attempted = per_key(files.select(F.col("original_path").alias("path")), ["path"])
     return entries.join(attempted, "path", "left_anti")
 
 
@@ -68,7 +68,7 @@ def resolve_links(entries: DataFrame, extensions: Iterable[str] = DEFAULT_EXTENS
     unfinished = None
     while unfinished != 0:
         links = materialize(_jump(links))
-        before, unfinished = unfinished, links.where(~F.col("ended")).count()
+        before, unfinished = unfinished, links.where("NOT ended").count()
         if unfinished == before:
             break
 
@@ -82,12 +82,12 @@ def resolve_links(entries: DataFrame, extensions: Iterable[str] = DEFAULT_EXTENS
 
 
 def _jump(links: DataFrame) -> DataFrame:
-    ahead = links.select(F.col("path").alias("final_path"), F.struct("final_path", "hops", "ended").alias("next"))
-    at_a_link = F.col("next").isNotNull()
-    jumped = links.where(~F.col("ended")).join(ahead, "final_path", "left").select(
+    ahead = links.selectExpr("path AS final_path", "struct(final_path, hops, ended) AS next")
+    moving = links.where("NOT ended").join(ahead, "final_path", "left")
+    jumped = moving.selectExpr(
         "path",
-        F.when(at_a_link, F.col("next.final_path")).otherwise(F.col("final_path")).alias("final_path"),
-        (F.col("hops") + F.zeroifnull("next.hops")).alias("hops"),
-        (~at_a_link | F.col("next.ended")).alias("ended"),
+        "if(next IS NULL, final_path, next.final_path) AS final_path",
+        "hops + coalesce(next.hops, 0) AS hops",
+        "next IS NULL OR next.ended AS ended",
     )
     return links.where("ended").unionByName(jumped)

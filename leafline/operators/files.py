@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from leafline.functions.text import strip_to_null
-from leafline.operators.keyed import latest, lookup_table
+from leafline.operators.keyed import latest, per_key
 from leafline.operators.trends import following_days
 from leafline.schemas import FAILED_STATUSES, Lineage
 
-_SALTS = 1024
 _SKETCH_BITS = 14
 _BUCKETS_PER_FREQUENT_NAME = 64
 
@@ -27,7 +26,7 @@ def file_audit_trail(lineage: Lineage) -> DataFrame:
     flags = lineage.flags.groupBy("file_id").agg(
         F.count("*").alias("flag_count"), F.max_by("status", "review_id").alias("last_flag_status")
     )
-    errors = lookup_table(lineage.errors, ["run_id", "filename"], F.count("*").alias("name_error_count"))
+    errors = per_key(lineage.errors, ["run_id", "filename"], F.count("*").alias("name_error_count"))
     starts = lineage.runs.select("run_id", F.col("started_at").alias("run_started_at"))
     return (
         lineage.files.join(predictions, "file_id", "left")
@@ -53,36 +52,25 @@ def file_audit_trail(lineage: Lineage) -> DataFrame:
 def retry_candidates(files: DataFrame) -> DataFrame:
     """The paths whose latest attempt failed, and how many attempts in a row did.
 
-    A camera may upload to one path for ever, so a path's attempts are salted into slices. Only the
-    slices' summaries meet in one task, and the failures are matched against them slice by slice.
+    A camera may upload to one path for ever, so attempts are aggregated rather than put in order.
     """
-    failed = F.col("status").isin(*FAILED_STATUSES).eqNullSafe(True)
-    attempts = files.where(F.col("original_path").isNotNull()).withColumns(
-        {"failed": failed, "salt": F.pmod(F.xxhash64("file_id"), _SALTS)}
-    )
-    path = Window.partitionBy("original_path")
-    failing = (
-        attempts.groupBy("original_path", "salt")
-        .agg(
-            F.count("*").alias("attempts"),
-            F.max("file_id").alias("last"),
-            F.max(F.when(~F.col("failed"), F.col("file_id"))).alias("last_good"),
-        )
-        .withColumn("attempts", F.sum("attempts").over(path))
-        .withColumns({name: F.max(name).over(path) for name in ("last", "last_good")})
-        .where(~F.col("last").eqNullSafe(F.col("last_good")))
-    )
+    failed = F.col("status").isin(*FAILED_STATUSES)
+    attempts = files.where(F.isnotnull("original_path"))
+    failing = per_key(
+        attempts,
+        ["original_path"],
+        F.count("*").alias("attempts"),
+        F.max("file_id").alias("last"),
+        F.max(F.when(failed, None).otherwise(F.col("file_id"))).alias("last_good"),
+    ).where("last IS DISTINCT FROM last_good")
+    streaks = attempts.where(failed).join(failing, "original_path").where("last_good IS NULL OR file_id > last_good")
     last = latest(["file_id"], "run_id", "status")
-    return (
-        attempts.where("failed")
-        .join(failing, ["original_path", "salt"])
-        .where(F.col("last_good").isNull() | (F.col("file_id") > F.col("last_good")))
-        .groupBy("original_path")
-        .agg(
-            *(last[name].alias(f"last_{name}") for name in ("file_id", "run_id", "status")),
-            F.max("attempts").alias("attempts"),
-            F.count("*").alias("failures_in_a_row"),
-        )
+    return per_key(
+        streaks,
+        ["original_path"],
+        *(last[name].alias(f"last_{name}") for name in ("file_id", "run_id", "status")),
+        F.max("attempts").alias("attempts"),
+        F.count("*").alias("failures_in_a_row"),
     )
 
 

@@ -9,17 +9,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def lookup_table(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
-    """One row per key, as the right side of a join whose left side may have a hot key.
+def per_key(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """One row per key, for use just before or after a join on the same keys, one of which may be hot.
 
-    Adaptive execution splits a skewed join only if both sides come straight out of a shuffle, and
-    a plain ``groupBy`` on the join keys would be fused with the join. Grouping by the keys' hash as
-    well leaves the groups as they are and gives the join a shuffle of its own.
+    Adaptive execution splits a skewed join only if it has shuffles of its own, and a plain
+    ``groupBy`` would share them. Grouping by the keys as one struct keeps the two apart.
     """
-    hashed = rows.withColumn("key_hash", F.xxhash64(*keys))
-    if not aggregates:
-        return hashed.select(*keys, "key_hash").distinct().drop("key_hash")
-    return hashed.groupBy(*keys, "key_hash").agg(*aggregates).drop("key_hash")
+    key = F.struct(*keys).alias("whole_key")
+    reduced = rows.groupBy(key).agg(*aggregates) if aggregates else rows.select(key).distinct()
+    return reduced.select("whole_key.*", "*").drop("whole_key")
 
 
 def latest(order_by: Sequence[str], *columns: Column | str) -> Column:
@@ -47,3 +45,14 @@ def with_filename(rows: DataFrame, files: DataFrame) -> DataFrame:
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """Stack tables by column name, with null for the columns that one of them lacks."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), parts)
+
+
+def sums_of(rows: DataFrame, *keys: str) -> DataFrame:
+    """Sum every other column per ``keys``, with 0 where there is nothing to sum."""
+    totals = (F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in rows.columns if name not in keys)
+    return rows.groupBy(*keys).agg(*totals)
+
+
+def with_overall(per_run: DataFrame) -> DataFrame:
+    """Append the column totals as a row with null ``run_id``, even when there are no runs."""
+    return union_all([per_run, sums_of(per_run.drop("run_id"))])

@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from leafline.functions import paths
 from leafline.functions.confidence import CONFIDENCE_PLACES, review_reason
 from leafline.functions.times import time_literal
-from leafline.operators.ordering import OrderedRows
+from leafline.operators.ordering import with_running_totals
 from leafline.operators.scoring import PREDICTION_FIELDS
-from leafline.operators.validation import is_valid, not_found_error
+from leafline.operators.validation import not_found_error
 from leafline.schemas import (
     ERRORS,
     FILES,
@@ -29,6 +29,7 @@ from leafline.schemas import (
     VALIDATION_FAILED,
     Table,
 )
+from leafline.sources.shared import Keep, materialize
 
 ATTEMPTS = Table(
     "attempts",
@@ -79,26 +80,18 @@ RESULTS = Table(
     },
 )
 
+# Each stage's error, in stage order. Failing to copy an image for review fails its prediction.
+_STAGE_ERRORS = {"validate": "validation_error", "predict": "coalesce(failure, review_error)", "move": "move_error"}
+_FAILED_STAGES = "array_compact(array({}))".format(
+    ", ".join(
+        f"if({error} IS NULL, NULL, struct('{stage}' AS stage, {error} AS error_message))"
+        for stage, error in _STAGE_ERRORS.items()
+    )
+)
 
-def _stage_errors() -> dict[str, Column]:
-    """Each stage's error, in stage order. Failing to copy an image for review fails its prediction."""
-    return {
-        "validate": F.col("validation_error"),
-        "predict": F.coalesce("failure", "review_error"),
-        "move": F.col("move_error"),
-    }
-
-
-def _is_scored() -> Column:
-    return F.col("confidence").isNotNull()
-
-
-def _is_flagged() -> Column:
-    return F.col("is_low_confidence").eqNullSafe(True) & F.col("review_error").isNull()
-
-
-def _is_successful() -> Column:
-    return F.coalesce(*_stage_errors().values()).isNull()
+_IS_SCORED = "(confidence IS NOT NULL)"
+_IS_FLAGGED = "(is_low_confidence IS TRUE AND review_error IS NULL)"
+_IS_SUCCESSFUL = f"(coalesce({', '.join(_STAGE_ERRORS.values())}) IS NULL)"
 
 
 def repeat_attempts(first_attempts: DataFrame, lines: DataFrame) -> DataFrame:
@@ -116,74 +109,67 @@ def repeat_attempts(first_attempts: DataFrame, lines: DataFrame) -> DataFrame:
     return attempts.withColumns(changes).drop("first_ordinal")
 
 
-def number_attempts(attempts: DataFrame) -> DataFrame:
+def number_attempts(attempts: DataFrame, keep: Keep = materialize) -> DataFrame:
     """Add how many files, predictions, flags and errors there are up to and including each attempt.
 
     These become ids by adding a table's last id, so the ids of all four tables cost one sort.
     """
     counts = {
-        "files_so_far": F.lit(1),
-        "predictions_so_far": _is_scored().cast("int"),
-        "flags_so_far": _is_flagged().cast("int"),
-        "errors_so_far": sum(error.isNotNull().cast("int") for error in _stage_errors().values()),
+        "files_so_far": "1",
+        "predictions_so_far": f"int({_IS_SCORED})",
+        "flags_so_far": f"int({_IS_FLAGGED})",
+        "errors_so_far": " + ".join(f"int({error} IS NOT NULL)" for error in _STAGE_ERRORS.values()),
     }
-    return OrderedRows.of(attempts, ["ordinal", "path"]).with_running(counts).rows
+    amounts = {name: F.expr(count) for name, count in counts.items()}
+    return with_running_totals(attempts, ["ordinal", "path"], amounts, keep)
 
 
 def file_records(numbered: DataFrame, last_file_id: int) -> DataFrame:
     """One row per attempt, with its final status. A failed move leaves that status as it is."""
-    status = (
-        F.when(~is_valid(), VALIDATION_FAILED)
-        .when(_stage_errors()["predict"].isNotNull(), PREDICTION_FAILED)
-        .otherwise(PROCESSED)
+    return FILES.conform(
+        numbered,
+        file_id=f"files_so_far + {last_file_id}",
+        original_path="path",
+        extension=paths.extension("path"),
+        file_size_bytes="size_bytes",
+        processed_at="if(validation_error IS NULL, greatest(processed_at, discovered_at), NULL)",
+        status=f"""CASE WHEN {_STAGE_ERRORS["validate"]} IS NOT NULL THEN '{VALIDATION_FAILED}'
+            WHEN {_STAGE_ERRORS["predict"]} IS NOT NULL THEN '{PREDICTION_FAILED}' ELSE '{PROCESSED}' END""",
     )
-    columns = {
-        "file_id": F.col("files_so_far") + last_file_id,
-        "original_path": F.col("path"),
-        "extension": paths.extension("path"),
-        "file_size_bytes": F.col("size_bytes"),
-        "processed_at": F.when(is_valid(), F.greatest("processed_at", "discovered_at")),
-        "status": status,
-    }
-    return FILES.conform(numbered.withColumns(columns))
 
 
 def prediction_records(numbered: DataFrame, last_prediction_id: int, last_file_id: int) -> DataFrame:
     """One row per attempt that the model answered, whatever went wrong with the file afterwards."""
-    ids = {
-        "prediction_id": F.col("predictions_so_far") + last_prediction_id,
-        "file_id": F.col("files_so_far") + last_file_id,
-    }
-    return PREDICTIONS.conform(numbered.where(_is_scored()).withColumns(ids))
+    return PREDICTIONS.conform(
+        numbered.where(_IS_SCORED),
+        prediction_id=f"predictions_so_far + {last_prediction_id}",
+        file_id=f"files_so_far + {last_file_id}",
+    )
 
 
 def error_records(numbered: DataFrame, last_error_id: int, now: datetime) -> DataFrame:
     """One row per failed stage of an attempt, in stage order."""
-    stages = [
-        F.when(error.isNotNull(), F.struct(F.lit(stage).alias("stage"), error.alias("error_message")))
-        for stage, error in _stage_errors().items()
-    ]
-    last_first = F.reverse(F.array_compact(F.array(*stages)))
-    errors = numbered.where(~_is_successful()).select("*", F.posexplode(last_first).alias("later", "failed"))
-    error_id = (F.col("errors_so_far") - F.col("later") + last_error_id).alias("error_id")
-    created_at = time_literal(now).alias("created_at")
-    return ERRORS.conform(errors.select(error_id, "run_id", "filename", "failed.*", created_at))
+    failed = numbered.where(f"NOT {_IS_SUCCESSFUL}")
+    errors = failed.selectExpr("*", f"posexplode(reverse({_FAILED_STAGES})) AS (later_errors, failed_stage)")
+    return ERRORS.conform(
+        errors.select("*", "failed_stage.*"),
+        error_id=f"errors_so_far - later_errors + {last_error_id}",
+        created_at=time_literal(now),
+    )
 
 
 def flag_records(numbered: DataFrame, last_review_id: int, last_file_id: int, threshold: float) -> DataFrame:
     """One pending flag per low-confidence attempt whose image reached the review folder."""
-    ids = {
-        "review_id": F.col("flags_so_far") + last_review_id,
-        "file_id": F.col("files_so_far") + last_file_id,
-    }
-    flagged = numbered.where(_is_flagged()).withColumns(ids)
-    return FLAGS.conform(as_pending_flags(flagged, threshold, F.col("processed_at")))
+    return FLAGS.conform(
+        as_pending_flags(numbered.where(_IS_FLAGGED), threshold, F.col("processed_at")),
+        review_id=f"flags_so_far + {last_review_id}",
+        file_id=f"files_so_far + {last_file_id}",
+    )
 
 
 def move_records(numbered: DataFrame, last_file_id: int) -> DataFrame:
     """Where each moved file is now, so that a renamed one can still be found from its record."""
-    moved = numbered.where(F.col("move_error").isNull())
-    return MOVES.conform(moved.withColumn("file_id", F.col("files_so_far") + last_file_id))
+    return MOVES.conform(numbered.where("move_error IS NULL"), file_id=f"files_so_far + {last_file_id}")
 
 
 def as_pending_flags(predictions: DataFrame, threshold: float, created_at: Column) -> DataFrame:
@@ -205,23 +191,21 @@ def batch_results(attempts: DataFrame) -> DataFrame:
 
     ``stage`` is the first that failed. A file that only failed to move keeps its prediction.
     """
-    errors = _stage_errors()
-    error = F.coalesce(errors["validate"], errors["predict"])
-    shown = {name: F.col(name) for name in ("predicted_class", "confidence", "is_low_confidence")}
-    shown["review_flagged"] = _is_flagged()
-    return attempts.withColumns(
-        {
-            "status": F.when(_is_successful(), PROCESSED).otherwise("failed"),
-            "stage": F.coalesce(*(F.when(text.isNotNull(), stage) for stage, text in errors.items())),
-            "error": error,
-            **{name: F.when(error.isNull(), value) for name, value in shown.items()},
-            "move_status": move_status(),
-        }
-    )
+    error = f"coalesce({_STAGE_ERRORS['validate']}, {_STAGE_ERRORS['predict']})"
+    first_failed = " ".join(f"WHEN {text} IS NOT NULL THEN '{stage}'" for stage, text in _STAGE_ERRORS.items())
+    shown = {name: name for name in ("predicted_class", "confidence", "is_low_confidence")}
+    shown["review_flagged"] = _IS_FLAGGED
+    columns = {
+        "status": f"if({_IS_SUCCESSFUL}, '{PROCESSED}', 'failed')",
+        "stage": f"CASE {first_failed} END",
+        "error": error,
+        **{name: f"if({error} IS NULL, {value}, NULL)" for name, value in shown.items()},
+    }
+    return attempts.withColumns({name: F.expr(text) for name, text in columns.items()} | {"move_status": move_status()})
 
 
 def move_status() -> Column:
-    return F.when(F.col("move_error").isNull(), "moved").otherwise("failed")
+    return F.expr("if(move_error IS NULL, 'moved', 'failed')")
 
 
 def run_records(attempts: DataFrame, run_ids: DataFrame, started_at: datetime, now: datetime) -> DataFrame:
@@ -231,17 +215,18 @@ def run_records(attempts: DataFrame, run_ids: DataFrame, started_at: datetime, n
     does not depend on the order in which tasks finish.
     """
     unit = 10**CONFIDENCE_PLACES
-    units = F.when(_is_successful(), F.rint(F.col("confidence") * unit).cast("bigint")).alias("units")
     counters = (
-        attempts.select("run_id", "path", units)
+        attempts.selectExpr("run_id", "path", f"if({_IS_SUCCESSFUL}, bigint(rint(confidence * {unit})), NULL) AS units")
         .unionByName(run_ids.select("run_id"), allowMissingColumns=True)
         .groupBy("run_id")
-        .agg(
-            F.count("path").alias("total_files"),
-            F.count("units").alias("successful_files"),
-            (F.count("path") - F.count("units")).alias("failed_files"),
-            F.zeroifnull(F.rint(F.try_divide(F.sum("units"), F.count("units"))) / unit).alias("avg_confidence"),
-        )
+        .agg(F.count("path"), F.count("units"), F.sum("units"))
+        .toDF("run_id", "total_files", "successful_files", "units")
+    )
+    return RUNS.conform(
+        counters,
+        started_at=time_literal(started_at),
+        finished_at=time_literal(now),
+        failed_files="total_files - successful_files",
+        avg_confidence=f"coalesce(rint(try_divide(units, successful_files)) / {unit}, 0)",
+        notes="NULL",
     )
-    times = {"started_at": time_literal(started_at), "finished_at": time_literal(now), "notes": F.lit(None)}
-    return RUNS.conform(counters.withColumns(times))

@@ -1,104 +1,53 @@
-"""Row numbers, running totals and previous values over groups that are too large for one task.
+"""Row numbers, running totals and medians over more rows than one task should sort.
 
-A window over a whole table, or over a group with a third of its rows, runs in a single task.
-Here the rows are first cut into consecutive ranges of the sort order, which Spark balances by
-sampling. Windows then run per range, and a group that continues from one range into the next is
-handed what it needs from before. Only the first group of a range can continue, so that hand-over
-has at most one row per shuffle partition and is safe to broadcast.
+A window over a whole table runs in a single task. Here the rows are first cut into consecutive
+ranges of the sort order, which Spark balances by sampling. Each range is counted by itself, and
+then raised by the totals of the ranges before it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from leafline.sources.shared import materialize
+from leafline.operators.keyed import per_key
+from leafline.sources.shared import Keep, materialize
 
 RANGE = "sort_range"
 
 
-@dataclass(frozen=True)
-class OrderedRows:
-    """Rows with the number of their range, ordered by ``order_by`` inside groups of ``within``."""
-
-    ranged: DataFrame
-    order_by: Sequence[str]
-    within: Sequence[str]
-
-    @classmethod
-    def of(cls, rows: DataFrame, order_by: Sequence[str], within: Sequence[str] = ()) -> OrderedRows:
-        """Cut the rows into ranges. The two sets of columns together must identify a row.
-
-        The ranges are checkpointed: they come from a sample, and must not shift when an executor
-        is lost. Sampling reads ``rows`` once more, so materialize an expensive input first.
-        """
-        ranged = rows.repartitionByRange(*within, *order_by).withColumn(RANGE, F.spark_partition_id())
-        return cls(materialize(ranged), order_by, within)
-
-    @property
-    def rows(self) -> DataFrame:
-        return self.ranged.drop(RANGE)
-
-    def with_running(
-        self, sums: Mapping[str, Column], maxima: Mapping[str, Column] | None = None
-    ) -> OrderedRows:
-        """Add sums and maxima over the group's rows up to and including each row."""
-        steps = {name: (F.sum, value) for name, value in sums.items()}
-        steps |= {name: (F.max, value) for name, value in (maxima or {}).items()}
-        earlier = self._across_ranges().rowsBetween(Window.unboundedPreceding, -1)
-        so_far = self._inside_range().rowsBetween(Window.unboundedPreceding, Window.currentRow)
-
-        rows = self._with_carry(
-            [combine(value).alias(name) for name, (combine, value) in steps.items()],
-            F.struct(*(combine(name).over(earlier).alias(name) for name, (combine, _) in steps.items())),
-        )
-        running = {}
-        for name, (combine, value) in steps.items():
-            here, before = combine(value).over(so_far), F.col("carry")[name]
-            running[name] = F.zeroifnull(here) + F.zeroifnull(before) if name in sums else F.greatest(here, before)
-        return replace(self, ranged=rows.withColumns(running).drop("carry"))
-
-    def with_previous(self, name: str, value: Column) -> OrderedRows:
-        """Add ``value`` as it is in the group's previous row; null in its first."""
-        rows = self._with_carry(
-            [F.max_by(value, F.struct(*self.order_by)).alias(name)], F.lag(name).over(self._across_ranges())
-        )
-        inside = self._inside_range()
-        previous = F.when(F.row_number().over(inside) == 1, F.col("carry")).otherwise(F.lag(value).over(inside))
-        return replace(self, ranged=rows.withColumn(name, previous).drop("carry"))
-
-    def _inside_range(self) -> WindowSpec:
-        return Window.partitionBy(RANGE, *self.within).orderBy(*self.order_by)
-
-    def _across_ranges(self) -> WindowSpec:
-        return Window.partitionBy(*self.within).orderBy(RANGE)
-
-    def _with_carry(self, per_range: list[Column], carry: Column) -> DataFrame:
-        keys = [RANGE, *self.within]
-        carried = (
-            self.ranged.groupBy(keys)
-            .agg(*per_range)
-            .select(
-                F.struct(keys).alias("carried_into"),
-                carry.alias("carry"),
-                F.lag(RANGE).over(self._across_ranges()).alias("carried_from"),
-            )
-            .where(F.col("carried_from").isNotNull())
-            .drop("carried_from")
-        )
-        same_group = F.struct(keys) == F.col("carried_into")
-        return self.ranged.join(F.broadcast(carried), same_group, "left").drop("carried_into")
-
-
-def with_position(
-    rows: DataFrame, order_by: Sequence[str], name: str = "position", *, within: Sequence[str] = (), after: int = 0
+def in_ranges(rows: DataFrame, order_by: Sequence[str]) -> DataFrame:
+    """Add the number of each row's ``RANGE``; there is at most one range per shuffle partition.
+
+    Every action draws new borders, so keep the result before using it twice. Sampling for them
+    reads ``rows`` once more, so keep an expensive input as well.
+    """
+    return rows.repartitionByRange(*order_by).withColumn(RANGE, F.spark_partition_id())
+
+
+def with_running_totals(
+    rows: DataFrame, order_by: Sequence[str], amounts: Mapping[str, Column], keep: Keep = materialize
 ) -> DataFrame:
+    """Add the sum of each amount, a whole number from 0 up, over the rows up to and including each row."""
+    so_far = Window.partitionBy(RANGE).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    sums = {name: F.sum(amount).over(so_far) for name, amount in amounts.items()}
+    counted = keep(in_ranges(rows, order_by).withColumns(sums))
+    totals = {row[RANGE]: row for row in counted.groupBy(RANGE).max(*amounts).toDF(RANGE, *amounts).collect()}
+
+    def with_earlier_ranges(name: str) -> Column:
+        per_range = (totals[number][name] if number in totals else 0 for number in range(max(totals, default=0)))
+        earlier = ", ".join(f"{total}L" for total in accumulate(per_range, initial=0))
+        return F.expr(f"{name} + array({earlier})[{RANGE}]")
+
+    return counted.withColumns({name: with_earlier_ranges(name) for name in amounts}).drop(RANGE)
+
+
+def with_position(rows: DataFrame, order_by: Sequence[str], name: str = "position", *, after: int = 0) -> DataFrame:
     """Number the rows without gaps in ascending order, starting at ``after + 1``."""
-    numbered = OrderedRows.of(rows, order_by, within).with_running({name: F.lit(1)}).rows
-    return numbered.withColumn(name, F.col(name) + after)
+    return with_running_totals(rows, order_by, {name: F.lit(1)}).withColumn(name, F.col(name) + after)
 
 
 def largest_id(rows: DataFrame, column: str) -> int:
@@ -111,15 +60,8 @@ def exact_median(rows: DataFrame, group: str, value: str) -> DataFrame:
 
     Spark's own exact ``median`` gathers all of a group's values in one task's memory.
     """
-    counts = rows.where(F.col(value).isNotNull()).groupBy(group, value).agg(F.count("*").alias("copies"))
-    ordered = OrderedRows.of(counts, [value], within=[group])
-    sizes = ordered.ranged.groupBy(RANGE, group).agg(F.sum("copies").alias("size"))
-    sizes = sizes.withColumn("size", F.sum("size").over(Window.partitionBy(group)))
-    twice_reached, twice_before = 2 * F.col("reached"), 2 * (F.col("reached") - F.col("copies"))
-    return (
-        ordered.with_running({"reached": F.col("copies")})
-        .ranged.join(sizes, [RANGE, group])
-        .where(F.col("size").between(twice_before, twice_reached))
-        .groupBy(group)
-        .agg(F.avg(value).alias("median"))
-    )
+    counts = rows.where(F.isnotnull(value)).groupBy(group, value).agg(F.count("*").alias("copies"))
+    ranked = with_running_totals(counts, [group, value], {"reached": F.col("copies")})
+    middles = per_key(ranked, [group], F.expr("min(reached - copies) + max(reached) AS twice_middle"))
+    at_middle = ranked.join(middles, group).where("twice_middle BETWEEN 2 * (reached - copies) AND 2 * reached")
+    return per_key(at_middle, [group], F.avg(value).alias("median"))

@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from leafline.functions.text import canonical_label
 from leafline.functions.times import MICROS_PER_SECOND, micros_between
-from leafline.operators.keyed import latest, lookup_table, union_all
+from leafline.operators.keyed import latest, per_key, sums_of, union_all
 from leafline.operators.ordering import exact_median
-from leafline.operators.runs import sums_of
 from leafline.schemas import CLOSED_STATUSES, REVIEWED, Lineage
 
 
@@ -40,7 +39,7 @@ def review_confusion(flags: DataFrame) -> DataFrame:
     pairs = compared.groupBy("suggested_label", "human_label").agg(F.count("*").alias("flag_count"))
     confusion = pairs
     for label, share in (("suggested_label", "share_of_suggested"), ("human_label", "share_of_human")):
-        totals = lookup_table(pairs, [label], F.sum("flag_count").alias("total"))
+        totals = per_key(pairs, [label], F.sum("flag_count").alias("total"))
         confusion = confusion.join(totals, label).withColumn(share, F.col("flag_count") / F.col("total"))
         confusion = confusion.drop("total")
     return confusion.select(*pairs.columns, "share_of_suggested", "share_of_human")

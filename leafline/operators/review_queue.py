@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 
 from leafline.functions.confidence import is_low
 from leafline.functions.times import time_literal
-from leafline.operators.keyed import latest, lookup_table, top_per_group, union_all, with_filename
+from leafline.operators.keyed import latest, per_key, top_per_group, union_all, with_filename
 from leafline.operators.lineage import as_pending_flags
 from leafline.operators.ordering import with_position
 from leafline.operators.predictions import newest_first
 from leafline.schemas import FLAGS, PENDING, Lineage, Table
+from leafline.sources.shared import as_table, materialize
 
 QUEUE_PAGE = 25
 RUN_AND_FILE = ["run_id", "file_id"]
@@ -52,7 +53,8 @@ def recent_review_queue(
     """The newest flags of one status, or of each, with their ``position`` and file name."""
     chosen = flags.where(F.col("status").isNotNull() if status is None else F.col("status") == status)
     page = top_per_group(chosen, ["status"], newest_flag_first(), limit)
-    # Narrowing the files first lets Spark broadcast the page instead of shuffling all of them.
+    # Knowing how small the page is, Spark picks its files out of the scan instead of shuffling them all.
+    page = as_table(page) if status is None else page.limit(limit)
     named = with_filename(page, files.join(page.select("file_id"), "file_id", "left_semi"))
     listed = named.select("review_id", "position", *RUN_AND_FILE, "filename", *_FLAG_DETAILS)
     return listed.orderBy("status", "position")
@@ -63,8 +65,8 @@ def pending_reviews(lineage: Lineage) -> DataFrame:
     queue = pending(lineage.flags)
     answers = lineage.predictions.select(*RUN_AND_FILE, "prediction_id", "predicted_class", "confidence")
     # Spark cannot split the right side of a skewed outer join, but it can in each half of this one.
-    answered = queue.join(answers, RUN_AND_FILE)
-    unanswered = queue.join(lookup_table(answers, RUN_AND_FILE), RUN_AND_FILE, "left_anti")
+    answered = materialize(queue.join(answers, RUN_AND_FILE))
+    unanswered = queue.join(answered.select("review_id").distinct(), "review_id", "left_anti")
     shown = ["review_id", "prediction_id", *RUN_AND_FILE, "filename", "predicted_class", "confidence"]
     return (
         with_filename(union_all([answered, unanswered]), lineage.files)
@@ -75,7 +77,7 @@ def pending_reviews(lineage: Lineage) -> DataFrame:
 
 def without_flag(predictions: DataFrame, flags: DataFrame) -> DataFrame:
     """The predictions that have no flag of any status."""
-    return predictions.join(lookup_table(flags, RUN_AND_FILE), RUN_AND_FILE, "left_anti")
+    return predictions.join(per_key(flags, RUN_AND_FILE), RUN_AND_FILE, "left_anti")
 
 
 def unflagged_low_confidence(lineage: Lineage) -> DataFrame:
@@ -97,7 +99,7 @@ def labelling_sheet(lineage: Lineage) -> DataFrame | None:
 def last_predictions(predictions: DataFrame, *columns: str) -> DataFrame:
     """Per run and file, ``prediction_id`` and ``columns`` of the prediction that was stored last."""
     last = latest(["prediction_id"], *columns).alias("last")
-    return lookup_table(predictions, RUN_AND_FILE, last).select(*RUN_AND_FILE, "last.*")
+    return per_key(predictions, RUN_AND_FILE, last).select(*RUN_AND_FILE, "last.*")
 
 
 def missing_flags(

@@ -1,9 +1,13 @@
-"""Deciding where attempted files go, before any of them is touched."""
+"""Deciding where attempted files go, before any of them is touched.
+
+The first file of a name keeps it, unless that name is taken. The others become
+``<stem>_<yyyyMMddHHmmssSSSSSS><suffix>``, each with a microsecond of its own.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Callable
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,63 +15,55 @@ from pyspark.sql import functions as F
 from leafline.functions import paths
 from leafline.functions.times import add_micros, digit_stamp, time_literal
 from leafline.settings import Settings
-from leafline.sources.shared import materialize
 
-# Given a table of names, returns those that are in use where the files are going.
-NamesInUse = Callable[[DataFrame], DataFrame]
+# Adds ``taken`` to rows with a ``name``: whether it is in use where the files are going.
+MarkTaken = Callable[[DataFrame], DataFrame]
 
 _SALTS = 1024
+_STAMPED_NAME = r"_\d{20}(?:\.[^.]++)?\z"
 
 
-def plan_moves(files: DataFrame, in_use: NamesInUse, processed_dir: str, now: datetime) -> DataFrame:
-    """Add ``renamed`` and a ``destination`` that overwrites nothing; both are null for a locked file.
+def number_namesakes(files: DataFrame) -> DataFrame:
+    """Add ``namesake``: 0 for the first movable file of each name, and different numbers for its others.
 
-    ``files`` has one row per ``path``, taken in order of ``ordinal`` and then path. The first file
-    of a name keeps it, unless that name is in use. The others become
-    ``<stem>_<yyyyMMddHHmmssSSSSSS><suffix>``, each with a microsecond of its own. Should such a
-    name be spoken for as well, all stamps move on by a second.
+    ``files`` has one row per ``path``, taken in order of ``ordinal`` and then path. Cameras reuse a
+    few names heavily, so the files of one name are salted into slices that are numbered apart. Only
+    the first of each slice then meet, to find the very first.
     """
-    ranked = materialize(_rank_by_name(files, in_use))
-    while True:
-        stamp = digit_stamp(add_micros(time_literal(now), F.col("offset")))
-        stamped = F.concat(paths.stem("name"), F.lit("_"), stamp, paths.suffix("name"))
-        wanted = ranked.where("renamed").select(stamped.alias("name"))
-        kept = ranked.where(~F.col("renamed")).select("name")
-        if not in_use(wanted).union(kept.join(wanted, "name", "left_semi")).count():
-            break
-        now += timedelta(seconds=1)
-
-    final_name = F.when(F.col("renamed"), stamped).otherwise(F.col("name"))
-    destination = F.when(~F.col("is_locked"), paths.child(processed_dir, final_name))
-    return ranked.select(*files.columns, "renamed", destination.alias("destination"))
-
-
-def _rank_by_name(files: DataFrame, in_use: NamesInUse) -> DataFrame:
-    """Add ``name``, ``renamed`` and an ``offset`` that differs between the files of one name.
-
-    Cameras reuse a few names heavily, so the files of one name are salted into slices. Only the
-    first of each slice competes for the plain name, and each slice counts its own offsets.
+    in_turn = Window.orderBy("is_locked", "ordinal", "path")
+    name, salt, rank = paths.filename("path"), F.pmod(F.xxhash64("path"), _SALTS), F.col("rank_in_slice")
+    sliced = files.withColumn("rank_in_slice", F.row_number().over(in_turn.partitionBy(name, salt)).cast("bigint"))
+    leads = F.row_number().over(in_turn.partitionBy(name, F.when(rank > 1, salt))) == 1
+    namesake = F.when((rank == 1) & leads, 0).otherwise(rank * _SALTS + salt)
+    return sliced.withColumn("namesake", namesake).drop("rank_in_slice")
+
+
+def plan_moves(files: DataFrame, mark_taken: MarkTaken, processed_dir: str, now: datetime) -> DataFrame:
+    """Replace ``namesake`` by ``renamed`` and ``destination``; both are null for a locked file.
+
+    The files of a single folder need no ``number_namesakes``: theirs is always 0.
     """
-    sliced = files.withColumns(
-        {
-            "name": paths.filename("path"),
-            "salt": F.pmod(F.xxhash64("path"), _SALTS),
-            "turn": F.when(~F.col("is_locked"), F.struct("ordinal", "path")),
-        }
-    )
-    firsts = sliced.groupBy("name", "salt").agg(F.min("turn").alias("turn"))
-    taken = in_use(sliced.select("name").distinct()).withColumn("taken", F.lit(True))
-    keeper = F.when(F.isnull("taken"), F.min("turn").over(Window.partitionBy("name")))
-    keepers = firsts.join(taken, "name", "left").select("name", "salt", keeper.alias("keeper"))
-    rank = F.row_number().over(Window.partitionBy("name", "salt").orderBy("path")).cast("bigint")
-    return sliced.join(keepers, ["name", "salt"]).select(
-        *files.columns,
-        "name",
-        F.when(~F.col("is_locked"), ~F.col("turn").eqNullSafe(F.col("keeper"))).alias("renamed"),
-        (rank * _SALTS + F.col("salt")).alias("offset"),
+    stamp = digit_stamp(add_micros(time_literal(now), F.col("namesake")))
+    named = files.withColumn("stamped", F.concat(paths.stem("path"), F.lit("_"), stamp, paths.suffix("path")))
+    # Only one file asks for each plain name, so a common name cannot skew the lookup.
+    name = F.when(F.col("namesake") == 0, paths.filename("path")).otherwise(F.col("stamped"))
+    final_name = F.when(F.col("taken"), F.col("stamped")).otherwise(F.col("name"))
+    return mark_taken(named.withColumn("name", name)).select(
+        *files.drop("namesake").columns,
+        F.expr("if(is_locked, NULL, taken OR namesake > 0) AS renamed"),
+        F.when(~F.col("is_locked"), paths.child(processed_dir, final_name)).alias("destination"),
     )
 
 
+def stamps_are_free(moves: DataFrame, mark_taken: MarkTaken) -> bool:
+    """Whether no stamped name of a plan is taken, or kept by another of its files. If one is, plan again later."""
+    names = moves.select("renamed", paths.filename("destination").alias("name"))
+    stamped = names.where("renamed")
+    look_stamped = names.where(~F.col("renamed") & F.col("name").rlike(_STAMPED_NAME))
+    clashes = mark_taken(stamped).join(look_stamped.select("name", F.lit(True).alias("kept")), "name", "left")
+    return clashes.where("taken OR kept").count() == 0
+
+
 def plan_copies(moves: DataFrame, settings: Settings, *, archive: bool) -> DataFrame:
     """Add the ``review_path`` of low-confidence images and, if asked, each moved file's ``archive_path``."""
     for_review = paths.child(settings.review_dir, "run_id", paths.filename("path"))
@@ -75,6 +71,6 @@ def plan_copies(moves: DataFrame, settings: Settings, *, archive: bool) -> DataF
     return moves.withColumns(
         {
             "review_path": F.when(F.col("is_low_confidence"), for_review),
-            "archive_path": F.when(F.col("destination").isNotNull() & F.lit(archive), archived),
+            "archive_path": F.when(F.isnotnull("destination") & F.lit(archive), archived),
         }
     )

@@ -6,9 +6,10 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from leafline.functions import paths
-from leafline.functions.confidence import clamped_confidence, is_low, rounded_confidence
+from leafline.functions.confidence import clamped_confidence, is_low, parse_confidence, rounded_confidence
 from leafline.functions.times import time_literal
 from leafline.models.classifiers import Classifier
 from leafline.operators.validation import is_valid, validate
@@ -38,7 +39,10 @@ def model_failure() -> Column:
 
 def with_confidence(answers: DataFrame) -> DataFrame:
     """Add ``confidence``: whatever ``payload.confidence`` holds, as 0 to 1 with four places."""
-    clamped = answers.withColumn("confidence", clamped_confidence(F.col("payload.confidence")))
+    reported = F.col("payload.confidence")
+    is_text = isinstance(answers.schema["payload"].dataType["confidence"].dataType, StringType)
+    number = parse_confidence(reported) if is_text else reported.cast("double")
+    clamped = answers.withColumn("confidence", clamped_confidence(number))
     return clamped.withColumn("confidence", rounded_confidence(F.col("confidence")))
 
 

@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leafline.functions.times import MICROS_PER_SECOND, add_micros
-from leafline.operators.keyed import latest, lookup_table, union_all
-from leafline.operators.ordering import OrderedRows
+from leafline.operators.keyed import latest, per_key, union_all
+from leafline.operators.ordered_groups import MAX, SUM, WholeGroups, ordered_groups
 from leafline.schemas import OBSERVATIONS, Table
 
 DEFAULT_STABLE_SECONDS = 3.0
@@ -49,27 +49,32 @@ def find_stretches(observations: DataFrame, stable_seconds: float = DEFAULT_STAB
     ``ready_at`` is the first look that found the signature unchanged for ``stable_seconds``; time
     passing without a look proves nothing.
     """
-    signature = F.when(is_present(), F.struct(SIGNATURE))
-    changed = ~signature.eqNullSafe(F.col("previous"))
-    ordered = (
-        OrderedRows.of(OBSERVATIONS.conform(observations).distinct(), OBSERVATION_ORDER, within=["path"])
-        .with_previous("previous", signature)
-        .with_running({"sequence": changed.cast("int")}, {"clock": F.when(changed, F.col("observed_at"))})
+    # A look cannot confirm itself, so exact repeats change nothing even when there is no wait.
+    wait_micros = max(1, round(stable_seconds * MICROS_PER_SECOND))
+    parts = ordered_groups(OBSERVATIONS.conform(observations), "path", OBSERVATION_ORDER)
+    return union_all(_stretches_of(paths, wait_micros) for paths in parts)
+
+
+def _stretches_of(paths: WholeGroups, wait_micros: int) -> DataFrame:
+    signature, time = F.when(is_present(), F.struct(SIGNATURE)), F.col("observed_at")
+    begins = ~signature.eqNullSafe(F.col("previous"))
+    looks = paths.with_previous("previous", signature).with_running(
+        sequence=(SUM, begins.cast("int")), clock=(MAX, F.when(begins, time))
+    )
+    stretches = looks.rows.groupBy("path", "sequence").agg(
+        *(F.max(F.when(begins, F.col(name))).alias(name) for name in SIGNATURE),
+        F.bool_or(F.isnull("previous")).alias("was_gone"),
+        F.min(time).alias("since"),
+        F.min(F.when(is_present() & (time >= add_micros("clock", wait_micros)), time)).alias("ready_at"),
+        F.max(time).alias("last_seen"),
     )
-    waited = F.col("observed_at") >= add_micros("clock", round(stable_seconds * MICROS_PER_SECOND))
     event = (
         F.when(F.col("sequence") == 0, None)
         .when(~is_present(), "vanished")
         .when(F.col("was_gone"), "created")
         .otherwise("modified")
     )
-    stretches = ordered.rows.groupBy("path", "sequence").agg(
-        F.min(F.struct(F.col("observed_at").alias("since"), *SIGNATURE)).alias("first"),
-        F.bool_or(F.isnull("previous")).alias("was_gone"),
-        F.min(F.when(is_present() & ~changed & waited, F.col("observed_at"))).alias("ready_at"),
-        F.max("observed_at").alias("last_seen"),
-    )
-    return STRETCHES.conform(stretches.select("*", "first.*").withColumn("event", event))
+    return STRETCHES.conform(stretches, event=event)
 
 
 def reopen_points(stretches: DataFrame, arrivals: DataFrame) -> DataFrame:
@@ -79,10 +84,10 @@ def reopen_points(stretches: DataFrame, arrivals: DataFrame) -> DataFrame:
     ``is_late`` says that some of them fall among those seen earlier, which then have to be gone
     through again from ``replay_from`` on.
     """
-    earliest = lookup_table(arrivals, ["path"], F.min("observed_at").alias("earliest"))
+    earliest = per_key(arrivals, ["path"], F.min("observed_at").alias("earliest"))
     stretch = F.struct(*(name for name in STRETCHES.columns if name != "path"))
     reopened = F.max(F.when(F.col("since") < F.col("earliest"), stretch))
-    return lookup_table(
+    return per_key(
         stretches.join(earliest, "path"),
         ["path"],
         reopened.alias("reopened"),
@@ -130,7 +135,7 @@ def releases(stretches: DataFrame) -> DataFrame:
     """Per path, the first stretch that lasted long enough. A path is released only this once."""
     first = F.min(F.struct("sequence", F.col("since").alias("stable_since"), "ready_at", *SIGNATURE))
     settled = stretches.where(F.isnotnull("ready_at"))
-    return lookup_table(settled, ["path"], first.alias("first")).select("path", "first.*")
+    return per_key(settled, ["path"], first.alias("first")).select("path", "first.*")
 
 
 def unsettled(stretches: DataFrame) -> DataFrame:
@@ -149,16 +154,16 @@ def ignored_uploads(stretches: DataFrame) -> DataFrame:
     """The released paths that later held other content, which was not queued again."""
     released = releases(stretches).select("path", F.struct("sequence", "ready_at", *SIGNATURE).alias("release"))
     differs = F.struct(SIGNATURE) != F.struct(*(f"release.{name}" for name in SIGNATURE))
-    return (
-        stretches.where(is_present())
-        .join(released, "path")
-        .where((F.col("sequence") > F.col("release.sequence")) & differs)
-        .groupBy("path", "release.ready_at", *SIGNATURE)
-        .agg(F.min("since").alias("since"), F.max("last_seen").alias("last_seen"))
-        .groupBy("path", "ready_at")
-        .agg(
-            F.count("*").alias("ignored_versions"),
-            F.min("since").alias("first_ignored_at"),
-            F.max("last_seen").alias("last_ignored_at"),
-        )
+    later = stretches.where(is_present()).join(released, "path").where("sequence > release.sequence")
+    versions = per_key(
+        later.where(differs),
+        ["path", *SIGNATURE],
+        F.max("release.ready_at").alias("ready_at"),
+        F.min("since").alias("since"),
+        F.max("last_seen").alias("last_seen"),
+    )
+    return versions.groupBy("path", "ready_at").agg(
+        F.count("*").alias("ignored_versions"),
+        F.min("since").alias("first_ignored_at"),
+        F.max("last_seen").alias("last_ignored_at"),
     )

@@ -11,12 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leafline.operators.classes import is_disease
-
-
-def dated(predictions: DataFrame) -> DataFrame:
-    """The predictions that have a time, with its day as ``prediction_date``."""
-    timed = predictions.where(F.col("processed_at").isNotNull())
-    return timed.withColumn("prediction_date", F.col("processed_at").cast("date"))
+from leafline.operators.tallies import as_tallies, mean_confidence, tally
 
 
 def following_days(day: str, first: int, last: int) -> Column:
@@ -26,35 +21,27 @@ def following_days(day: str, first: int, last: int) -> Column:
 
 def predictions_over_time(predictions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Count predictions per day and class; a missing class is a class of its own."""
-    days = dated(predictions).groupBy(*by, "prediction_date", "predicted_class")
-    return days.agg(F.count("*").alias("prediction_count"))
+    keys = [*by, "prediction_date", "predicted_class"]
+    return tally(_dated(predictions), *keys).select(*keys, "prediction_count")
 
 
 def low_confidence_trend(predictions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Each day's share of predictions that are marked low."""
-    return (
-        dated(predictions)
-        .groupBy(*by, "prediction_date")
-        .agg(
-            F.count("*").alias("total_predictions"),
-            F.count_if("is_low_confidence").alias("low_confidence_predictions"),
-        )
-        .withColumn("low_confidence_rate", F.col("low_confidence_predictions") / F.col("total_predictions"))
-        .withColumn("low_confidence_percent", F.col("low_confidence_rate") * 100)
+    rate = F.col("low_confidence_predictions") / F.col("prediction_count")
+    return tally(_dated(predictions), *by, "prediction_date").select(
+        *by,
+        "prediction_date",
+        F.col("prediction_count").alias("total_predictions"),
+        "low_confidence_predictions",
+        rate.alias("low_confidence_rate"),
+        (rate * 100).alias("low_confidence_percent"),
     )
 
 
 def daily_trends(predictions: DataFrame) -> DataFrame:
     """Counts and mean confidence per day and class, of a table or of a stream."""
-    return (
-        dated(predictions)
-        .groupBy("prediction_date", "predicted_class")
-        .agg(
-            F.count("*").alias("prediction_count"),
-            F.count_if("is_low_confidence").alias("low_confidence_predictions"),
-            F.avg("confidence").alias("avg_confidence"),
-        )
-    )
+    keys, mean = ["prediction_date", "predicted_class"], mean_confidence().alias("avg_confidence")
+    return tally(_dated(predictions), *keys).select(*keys, "prediction_count", "low_confidence_predictions", mean)
 
 
 def disease_alerts(
@@ -90,3 +77,7 @@ def disease_alerts(
             ((cases >= least_count) & jumped).eqNullSafe(True).alias("is_alert"),
         )
     )
+
+
+def _dated(predictions: DataFrame) -> DataFrame:
+    return as_tallies(predictions).where(F.isnotnull("prediction_date"))

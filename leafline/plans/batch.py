@@ -1,9 +1,9 @@
 """The main job: score a set of images, file them, and record all of it as one run.
 
-Each step is written down before the next begins. Scores come first, so a restart does not depend
-on files that have moved since; then the routes, so a retried task moves a file to the same place.
-The lineage becomes visible in a single commit, and the summary is written after that. Starting a
-run again under its id therefore finishes it, or does nothing if it is finished.
+Each step is written down before the next begins. Scores and routes come first, so a restart does
+not depend on files that have moved since, and a retried task moves a file to the same place. The
+lineage becomes visible in a single commit, and the summary is written after that. Starting a run
+again under its id therefore finishes it, or does nothing if it is finished.
 """
 
 from __future__ import annotations
@@ -20,19 +20,18 @@ from leafline.functions import paths
 from leafline.functions.times import new_run_id, time_literal, utc_now
 from leafline.models.classifiers import Classifier
 from leafline.models.package import load_classifier
-from leafline.operators import lineage
+from leafline.operators import lineage, routing
 from leafline.operators.discovery import resolve_manifest
 from leafline.operators.keyed import union_all
 from leafline.operators.lineage import ATTEMPTS, MOVES, RESULTS
-from leafline.operators.routing import plan_copies, plan_moves
 from leafline.operators.scoring import score_images
 from leafline.plans.staging import Batch
 from leafline.schemas import ERRORS, FILES, FLAGS, PREDICTIONS, RUNS, Table
-from leafline.session import concurrently
 from leafline.settings import Settings
 from leafline.sources import exports, filesystem
-from leafline.sources.storage import ImageStorage
-from leafline.sources.store import Change, TableStore, retry_on_conflict
+from leafline.sources.changes import Change
+from leafline.sources.storage import ImageStorage, is_image_file
+from leafline.sources.store import TableStore, retry_on_conflict
 
 logger = logging.getLogger(__name__)
 
@@ -47,14 +46,11 @@ _SUMMARY_FILE = "summary.json"
 
 @dataclass(frozen=True)
 class FinishedRun:
-    """A committed run, and what it exported below ``<outputs>/predictions/<run_id>/``."""
+    """A committed run, and what it exported to ``folder``, which is ``<outputs>/predictions/<run_id>``."""
 
-    batch: Batch
+    run_id: str
     folder: str
-
-    @property
-    def run_id(self) -> str:
-        return self.batch.name
+    batch: Batch
 
     @property
     def summary_path(self) -> str:
@@ -64,13 +60,14 @@ class FinishedRun:
         return exports.read_json(self.batch.spark, self.summary_path, BATCH_SUMMARY.schema)
 
     def results(self, file_format: str = exports.CSV) -> DataFrame:
+        """Each file's outcome, as one of the exports reads back."""
         read = exports.read_csv if file_format == exports.CSV else exports.read_json
         source = f"{self.folder}/{_RESULT_FILES[file_format]}"
         return RESULTS.conform(read(self.batch.spark, source, EXPORTED_RESULTS.schema))
 
     def attempts(self) -> DataFrame:
         """Every attempt in full, including its path and where the file went."""
-        return ATTEMPTS.conform(self.batch.read("numbered"))
+        return ATTEMPTS.conform(self.batch.read("numbered").where(F.col("run_id") == self.run_id))
 
 
 class BatchJob:
@@ -92,22 +89,42 @@ class BatchJob:
         self.results_dir = f"{filesystem.qualify(self.spark, outputs_dir)}/predictions"
 
     def run_folder(
-        self, folder: str | None = None, *, run_id: str | None = None, archive: bool = False
+        self,
+        folder: str | None = None,
+        *,
+        only: DataFrame | None = None,
+        run_id: str | None = None,
+        archive: bool = False,
     ) -> FinishedRun:
-        """Take the supported files directly in a folder, by default the inbox, in order of path."""
+        """Take the supported files directly in a folder, by default the inbox, in order of path.
+
+        ``only`` narrows the run to those of them that it lists by ``path``.
+        """
         folder = self.settings.inbox_dir if folder is None else folder
 
         def attempts(batch: Batch) -> DataFrame:
-            extensions, content = self.settings.supported_extensions, self.classifier.needs_content
-            images = self.storage.images_in(folder, extensions, content=content)
-            in_run = {"run_id": F.lit(batch.name), "ordinal": F.lit(0)}
-            return self.attempt(batch, images.withColumns(in_run), archive=archive)
+            if only is None:
+                images = self.images_in(folder)
+            else:
+                images = self._images_at(only.select("path").where(paths.directly_in("path", folder)).distinct())
+            return self.attempt(batch, _in_run(images, batch.name), archive=archive, names_differ=True)
 
-        return self._run(run_id, folder, attempts)
+        return self._run({run_id or new_run_id(): folder}, attempts)[0]
 
-    def run_folders(self, folders: Sequence[str], *, archive: bool = False) -> list[FinishedRun]:
-        """One run per folder. They go one after another, since they compete for the same names."""
-        return [self.run_folder(folder, archive=archive) for folder in folders]
+    def run_folders(
+        self, folders: Sequence[str], *, run_ids: Sequence[str] = (), archive: bool = False
+    ) -> list[FinishedRun]:
+        """One run per folder, all worked out together. Earlier folders have first claim to a name."""
+        input_dirs = dict(zip(run_ids or [new_run_id() for _ in folders], folders, strict=True))
+
+        def attempts(batch: Batch) -> DataFrame:
+            runs = enumerate(input_dirs.items())
+            images = union_all(_in_run(self.images_in(folder), run_id, turn) for turn, (run_id, folder) in runs)
+            return self.attempt(batch, images, archive=archive)
+
+        if len(set(map(paths.folder_prefix, folders))) < len(folders):
+            raise ValueError(f"A folder is named twice: {folders}")
+        return self._run(input_dirs, attempts) if folders else []
 
     def run_paths(self, manifest: DataFrame, *, run_id: str | None = None, archive: bool = False) -> FinishedRun:
         """Take the lines of a path list in order of ``ordinal``, repeats included.
@@ -117,12 +134,11 @@ class BatchJob:
 
         def attempts(batch: Batch) -> DataFrame:
             lines = batch.stage("lines", lambda: resolve_manifest(manifest, self.settings.supported_extensions))
-            first_lines = lines.groupBy("path").agg(F.min("ordinal").alias("ordinal"))
-            found = self.storage.images_at(first_lines, content=self.classifier.needs_content)
-            images = found.where(F.col("kind") == filesystem.FILE).withColumn("run_id", F.lit(batch.name))
-            return lineage.repeat_attempts(self.attempt(batch, images, archive=archive), lines)
+            images = self._images_at(lines.groupBy("path").agg(F.min("ordinal").alias("ordinal")))
+            first_attempts = self.attempt(batch, images.withColumn("run_id", F.lit(batch.name)), archive=archive)
+            return lineage.repeat_attempts(first_attempts, lines)
 
-        return self._run(run_id, self.settings.inbox_dir, attempts)
+        return self._run({run_id or new_run_id(): self.settings.inbox_dir}, attempts)[0]
 
     def has_run(self, run_id: str) -> bool:
         return not self.store.read(RUNS).where(F.col("run_id") == run_id).isEmpty()
@@ -131,86 +147,55 @@ class BatchJob:
         """Whether a run got far enough that abandoning it would leave files without a record."""
         return Batch(self.store, run_id).has("routed")
 
-    def attempt(self, batch: Batch, images: DataFrame, *, archive: bool = False) -> DataFrame:
-        """Score, route and transfer image rows with distinct paths, a ``run_id`` and an ``ordinal``."""
-        images = images.withColumn("discovered_at", time_literal(batch.started_at))
-        scored = batch.stage("scored", lambda: score_images(images, self.classifier, self.settings, utc_now()))
-        routed = batch.stage("routed", lambda: self._routes(scored, archive))
+    def images_in(self, folder: str) -> DataFrame:
+        """The image rows of a folder's supported files, with their bytes if the model needs those."""
+        extensions = self.settings.supported_extensions
+        return self.storage.images_in(folder, extensions, content=self.classifier.needs_content)
+
+    def attempt(
+        self, batch: Batch, images: DataFrame, *, archive: bool = False, names_differ: bool = False
+    ) -> DataFrame:
+        """Score, route and transfer image rows that have a ``run_id`` and an ``ordinal``."""
+        settings = self.settings
+        mark_taken = partial(
+            self.storage.mark_taken,
+            folders=[settings.processed_dir, *([settings.archive_dir] if archive else [])],
+            on_record=self.store.read(MOVES).select(F.col("destination").alias("path")),
+        )
+
+        def routes() -> DataFrame:
+            found = images.withColumn("discovered_at", time_literal(batch.started_at))
+            scored = score_images(found, self.classifier, settings, utc_now())
+            files = scored.withColumn("namesake", F.lit(0)) if names_differ else routing.number_namesakes(scored)
+            moves = routing.plan_moves(files, mark_taken, settings.processed_dir, utc_now())
+            return routing.plan_copies(moves, settings, archive=archive)
+
+        routed = batch.stage("routed", routes, accept=partial(routing.stamps_are_free, mark_taken=mark_taken))
         attempts = ATTEMPTS.conform(self.storage.transfer(routed))
         return batch.stage("transferred", lambda: attempts) if self.storage.moves_files else attempts
 
+    @retry_on_conflict
     def record(
         self,
         batch: Batch,
         attempts: DataFrame,
-        run_ids: DataFrame | None = None,
+        run_ids: Sequence[str] | DataFrame,
         also: Sequence[Change] = (),
         stream_batch: Mapping[str, int] | None = None,
     ) -> None:
-        """Export the attempts' results, and commit their lineage together with the changes in ``also``.
+        """Export the results of a few runs, or of a table of them, and commit their lineage with ``also``.
 
-        A batch is the one run named after it, unless ``run_ids`` lists several.
+        Ids are fixed only here, so they continue whatever other jobs have committed in the meantime.
         """
-        numbered = batch.stage("numbered", lambda: lineage.number_attempts(attempts))
-        results = lineage.batch_results(numbered)
-        if run_ids is None:
-            in_order = EXPORTED_RESULTS.conform(results.orderBy("files_so_far"))
-            export = partial(self._export_one_run, batch.name, in_order)
-        else:
-            rows = results.select("run_id", *EXPORTED_RESULTS.columns)
-            export = partial(exports.export_per_run, rows, self.results_dir)
-        concurrently(self.spark, [partial(export, name, kind) for kind, name in _RESULT_FILES.items()])
-        self._commit(batch, numbered, self._only(batch.name) if run_ids is None else run_ids, also, stream_batch)
-
-    def summarize(self, run_ids: DataFrame, input_dir: str) -> None:
-        """Write the summary of committed runs beside their results."""
+        numbered = lineage.number_attempts(attempts, lambda rows: batch.stage("numbered", lambda: rows))
+        exporting = self._result_exports(lineage.batch_results(numbered), run_ids)
+        if not isinstance(run_ids, DataFrame):
+            run_ids = self.spark.range(1, numPartitions=1).select(F.explode(F.lit(list(run_ids))).alias("run_id"))
 
-        def beside(name: str) -> Column:
-            return F.concat_ws("/", F.lit(self.results_dir), "run_id", F.lit(name))
-
-        fields = {name: F.col(name) for name in RUNS.columns} | {"input_dir": F.lit(input_dir)}
-        fields |= {f"results_{kind}": beside(name) for kind, name in _RESULT_FILES.items()}
-        path = F.concat_ws("/", "run_id", F.lit(_SUMMARY_FILE)).alias("path")
-        runs = self.store.read(RUNS).join(run_ids, "run_id", "left_semi")
-        exports.write_documents(runs.select(path, exports.json_document(fields).alias("body")), self.results_dir)
-
-    def _run(self, run_id: str | None, input_dir: str, attempts: Callable[[Batch], DataFrame]) -> FinishedRun:
-        batch = Batch(self.store, new_run_id() if run_id is None else run_id)
-        run = FinishedRun(batch, f"{self.results_dir}/{batch.name}")
-        if run_id is None or not self.has_run(run_id):
-            logger.info("Starting run %s", run.run_id)
-            self.record(batch, attempts(batch))
-        if not filesystem.exists(run.summary_path):
-            self.summarize(self._only(run.run_id), input_dir)
-        logger.info("Run %s is recorded; see %s", run.run_id, run.summary_path)
-        return run
-
-    def _routes(self, scored: DataFrame, archive: bool) -> DataFrame:
-        folders = [self.settings.processed_dir, *([self.settings.archive_dir] if archive else [])]
-
-        def in_use(names: DataFrame) -> DataFrame:
-            found = [self.storage.names_in(folder, names) for folder in folders]
-            if not self.storage.moves_files:
-                on_record = self.store.read(MOVES).select(paths.filename("destination").alias("name"))
-                found.append(on_record.join(names, "name", "left_semi"))
-            return union_all(found).distinct()
-
-        moves = plan_moves(scored, in_use, self.settings.processed_dir, utc_now())
-        return plan_copies(moves, self.settings, archive=archive)
-
-    def _export_one_run(self, run_id: str, results: DataFrame, name: str, file_format: str) -> None:
-        exports.export_table(results, f"{self.results_dir}/{run_id}/{name}", file_format)
-
-    @retry_on_conflict
-    def _commit(
-        self,
-        batch: Batch,
-        numbered: DataFrame,
-        run_ids: DataFrame,
-        also: Sequence[Change],
-        stream_batch: Mapping[str, int] | None,
-    ) -> None:
         base, now, threshold = self.store.snapshot(), utc_now(), self.settings.low_confidence_threshold
+        if not base.is_empty(RUNS) and not base.read(RUNS).join(run_ids, "run_id", "left_semi").isEmpty():
+            logger.warning("Another job has just recorded batch %s", batch.name)
+            return
         last_file = base.last_id(FILES)
         added = {
             RUNS: lineage.run_records(numbered, run_ids, batch.started_at, now),
@@ -220,7 +205,52 @@ class BatchJob:
             FLAGS: lineage.flag_records(numbered, base.last_id(FLAGS), last_file, threshold),
             MOVES: lineage.move_records(numbered, last_file),
         }
-        self.store.commit(base, [*(Change(table, rows) for table, rows in added.items()), *also], stream_batch)
+        changes = [*(Change(table, rows) for table, rows in added.items()), *also]
+        self.store.commit(base, changes, stream_batch, alongside=exporting)
+
+    def summarize(self, runs: DataFrame) -> None:
+        """Write the summary of committed ``runs``, which also have an ``input_dir``, beside their results."""
+
+        def beside(name: str) -> Column:
+            return F.concat_ws("/", F.lit(self.results_dir), "run_id", F.lit(name))
+
+        fields = {name: F.col(name) for name in (*RUNS.columns, "input_dir")}
+        fields |= {f"results_{file_format}": beside(name) for file_format, name in _RESULT_FILES.items()}
+        path = F.concat_ws("/", "run_id", F.lit(_SUMMARY_FILE)).alias("path")
+        exports.write_documents(runs.select(path, exports.json_document(fields).alias("body")), self.results_dir)
 
-    def _only(self, run_id: str) -> DataFrame:
-        return self.spark.sql("SELECT :run_id AS run_id", {"run_id": run_id})
+    def _run(self, input_dirs: Mapping[str, str], attempts: Callable[[Batch], DataFrame]) -> list[FinishedRun]:
+        """Do whatever is still missing of the runs of one batch, which is named after the first."""
+        run_ids = list(input_dirs)
+        batch = Batch(self.store, run_ids[0])
+        runs = [FinishedRun(run_id, f"{self.results_dir}/{run_id}", batch) for run_id in run_ids]
+        if not self.has_run(batch.name):
+            logger.info("Starting %s", ", ".join(run_ids))
+            self.record(batch, attempts(batch), run_ids)
+        if not all(filesystem.exists(run.summary_path) for run in runs):
+            folders = F.create_map(*(F.lit(text) for pair in input_dirs.items() for text in pair))
+            recorded = self.store.read(RUNS).where(F.col("run_id").isin(run_ids))
+            self.summarize(recorded.withColumn("input_dir", folders[F.col("run_id")]))
+        logger.info("Recorded %s", ", ".join(run_ids))
+        return runs
+
+    def _images_at(self, wanted: DataFrame) -> DataFrame:
+        found = self.storage.images_at(wanted, content=self.classifier.needs_content)
+        return found.where(is_image_file(self.settings.supported_extensions))
+
+    def _result_exports(self, results: DataFrame, run_ids: Sequence[str] | DataFrame) -> list[Callable[[], None]]:
+        """A few runs are exported one by one, empty ones included; a table of them in one job."""
+        if isinstance(run_ids, DataFrame):
+            rows = results.select("run_id", "files_so_far", *EXPORTED_RESULTS.columns)
+            export = partial(exports.export_per_run, rows, "files_so_far", self.results_dir)
+            return [partial(export, name, file_format) for file_format, name in _RESULT_FILES.items()]
+
+        def export_run(run_id: str, file_format: str) -> None:
+            rows = EXPORTED_RESULTS.conform(results.where(F.col("run_id") == run_id).orderBy("files_so_far"))
+            exports.export_table(rows, f"{self.results_dir}/{run_id}/{_RESULT_FILES[file_format]}", file_format)
+
+        return [partial(export_run, run_id, file_format) for run_id in run_ids for file_format in _RESULT_FILES]
+
+
+def _in_run(images: DataFrame, run_id: str, ordinal: int = 0) -> DataFrame:
+    return images.withColumns({"run_id": F.lit(run_id), "ordinal": F.lit(ordinal)})

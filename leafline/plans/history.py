@@ -4,16 +4,20 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from datetime import datetime
+from functools import partial
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leafline.functions.times import time_literal
-from leafline.operators.keyed import union_all
+from leafline.operators.keyed import per_key, union_all
 from leafline.operators.lineage import MOVES
 from leafline.schemas import ERRORS, FAILED_STATUSES, FILES, FLAGS, PREDICTIONS, RUNS, Lineage, Table
-from leafline.sources.store import Change, TableStore, retry_on_conflict
+from leafline.session import concurrently
+from leafline.sources.changes import Change
+from leafline.sources.shared import as_table, temporary_tables
+from leafline.sources.store import TableStore, retry_on_conflict
 
 # Shorter names under which SQL can read two of the tables as well.
 _ALIASES = {FILES.name: "files", ERRORS.name: "errors"}
@@ -23,10 +27,30 @@ _ALIASES = {FILES.name: "files", ERRORS.name: "errors"}
 def load_history(store: TableStore, tables: Mapping[Table, DataFrame]) -> TableStore:
     """Add existing rows to the store as they are. A key that is already stored adds nothing."""
     base = store.snapshot()
-    changes = [
-        Change(table, rows.join(base.read(table), list(table.key), "left_anti")) for table, rows in tables.items()
-    ]
-    store.commit(base, changes)
+
+    def additions(table: Table) -> Change:
+        if base.is_empty(table):
+            return Change(table, tables[table])
+        new = tables[table].join(base.read(table), list(table.key), "left_anti")
+        # Asking first shuffles only the keys, so a repeated load costs far less than the first.
+        return Change(table, None if new.isEmpty() else new)
+
+    store.commit(base, concurrently(store.spark, [partial(additions, table) for table in tables]))
+    return store
+
+
+@retry_on_conflict
+def attach_history(store: TableStore, locations: Mapping[Table, str]) -> TableStore:
+    """Start empty tables from existing Parquet, without copying it.
+
+    The store then behaves as a copy would: a change rewrites the files it touches into the store,
+    and the originals stay as they are.
+    """
+    base = store.snapshot()
+    if filled := [table.name for table in locations if not base.is_empty(table)]:
+        raise ValueError(f"Only empty tables can be attached to, but these have rows: {', '.join(filled)}")
+    parts = concurrently(store.spark, [partial(store.attach, *item) for item in locations.items()])
+    store.commit(base, [Change(table, part) for table, part in zip(locations, parts, strict=True)])
     return store
 
 
@@ -55,10 +79,18 @@ def purge_runs(store: TableStore, started_before: datetime) -> None:
     commit, so no reader ever finds a row whose parent has gone.
     """
     base = store.snapshot()
-    runs = base.read(RUNS).where(F.col("started_at") < time_literal(started_before)).select("run_id")
-    files = base.read(FILES).join(runs, "run_id", "left_semi").select("file_id")
-    changes = [Change(table, remove=[runs]) for table in (RUNS, FILES, ERRORS, MOVES)]
-    store.commit(base, changes + [Change(table, remove=[runs, files]) for table in (PREDICTIONS, FLAGS)])
+    is_old = F.col("started_at") < time_literal(started_before)
+    with temporary_tables(store.spark) as keep:
+        runs = keep(base.read(RUNS).where(is_old).select("run_id"))
+        # Few old files are used by a run that stays, and finding those by id spares shuffling whole rows.
+        uses = union_all(base.read(table).select("run_id", "file_id") for table in (PREDICTIONS, FLAGS))
+        still_used = per_key(uses.join(runs, "run_id", "left_anti"), ["file_id"])
+        old_files = base.read(FILES).join(runs, "run_id", "left_semi").select("file_id")
+        files = keep(old_files.join(still_used, "file_id", "left_semi"))
+        changes = [Change(RUNS, remove=[is_old])]
+        changes += [Change(table, remove=[runs]) for table in (FILES, ERRORS, MOVES)]
+        changes += [Change(table, remove=[runs, files]) for table in (PREDICTIONS, FLAGS)]
+        store.commit(base, changes)
 
 
 @retry_on_conflict
@@ -68,9 +100,10 @@ def purge_files(store: TableStore, condition: Column) -> DataFrame:
     Runs, their counters and the error log stay. Returns one row for each lineage row deleted.
     """
     base = store.snapshot()
-    files = base.read(FILES).where(condition)
+    files = as_table(base.read(FILES).where(condition).select("file_id", "run_id"))
     file_ids = files.select("file_id")
-    store.commit(base, [Change(table, remove=[file_ids]) for table in (FILES, PREDICTIONS, FLAGS, MOVES)])
+    dependants = [Change(table, remove=[file_ids]) for table in (PREDICTIONS, FLAGS, MOVES)]
+    store.commit(base, [Change(FILES, remove=[condition]), *dependants])
 
     children = {table: base.read(table).join(file_ids, "file_id", "left_semi") for table in (PREDICTIONS, FLAGS)}
     return union_all(

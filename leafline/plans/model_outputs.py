@@ -8,13 +8,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leafline.functions.times import time_literal, utc_now
+from leafline.operators.keyed import per_key, union_all
 from leafline.operators.lineage import as_pending_flags
-from leafline.operators.ordering import OrderedRows
-from leafline.operators.scoring import complete_answers
+from leafline.operators.ordering import with_running_totals
+from leafline.operators.scoring import complete_answers, distinct_outputs
 from leafline.schemas import ERRORS, FILES, FLAGS, MODEL_OUTPUTS, PREDICTION_FAILED, PREDICTIONS, PROCESSED, Table
 from leafline.settings import DEFAULT_THRESHOLD
-from leafline.sources.shared import materialize
-from leafline.sources.store import Change, Snapshot, TableStore, retry_on_conflict
+from leafline.sources.changes import Change
+from leafline.sources.shared import Keep, materialize, temporary_tables
+from leafline.sources.store import Snapshot, TableStore, retry_on_conflict
 
 QUARANTINED, ERROR, FLAGGED, ACCEPTED = "quarantined", "error", "flagged", "accepted"
 
@@ -42,23 +44,20 @@ def ingest_model_outputs(store: TableStore, outputs: DataFrame, threshold: float
     An output for an unknown file is quarantined whole. One that was ingested before adds nothing.
     """
     base, now = store.snapshot(), utc_now()
-    unseen = outputs.distinct().join(base.read(INGESTED_OUTPUTS), "output_id", "left_anti")
-    judged = materialize(_with_ids(_judge(unseen, base.read(FILES), threshold, now), base))
-
-    errors = judged.where(_is(ERROR)).withColumns(
-        {"stage": F.lit("predict"), "error_message": F.col("failure"), "created_at": time_literal(now)}
-    )
-    store.commit(
-        base,
-        [
+    clock = time_literal(now)
+    with temporary_tables(store.spark) as keep:
+        judged = _with_ids(materialize(_judge(outputs, base, threshold, now)), base, keep)
+        errors = ERRORS.conform(judged.where(_is(ERROR)), stage="'predict'", error_message="failure", created_at=clock)
+        set_aside = outputs.join(judged.where(_is(QUARANTINED)), "output_id", "left_semi")
+        changes = [
             Change(PREDICTIONS, judged.where(_is(ACCEPTED, FLAGGED))),
             Change(ERRORS, errors),
-            Change(FLAGS, as_pending_flags(judged.where(_is(FLAGGED)), threshold, time_literal(now))),
-            Change.upsert(FILES, materialize(_restated_files(judged, base, now))),
+            Change(FLAGS, as_pending_flags(judged.where(_is(FLAGGED)), threshold, clock)),
+            Change(FILES, update=keep(_file_statuses(judged, base)).withColumn("processed_at", clock)),
             Change(INGESTED_OUTPUTS, judged),
-            Change(QUARANTINED_OUTPUTS, judged.where(_is(QUARANTINED)).select("as_delivered.*")),
-        ],
-    )
+            Change(QUARANTINED_OUTPUTS, per_key(set_aside, list(MODEL_OUTPUTS.columns))),
+        ]
+        store.commit(base, changes)
 
 
 def ingested_outputs(store: TableStore) -> DataFrame:
@@ -73,43 +72,37 @@ def _is(*outcomes: str) -> Column:
     return F.col("outcome").isin(*outcomes)
 
 
-def _judge(outputs: DataFrame, files: DataFrame, threshold: float, now: datetime) -> DataFrame:
-    unknown = F.isnull("run_id")
-    matched = outputs.join(files.select("file_id", "run_id", "filename"), "file_id", "left").withColumns(
-        {
-            "as_delivered": F.when(unknown, F.struct(*MODEL_OUTPUTS.columns)),
-            "payload": F.when(~unknown, F.col("payload")),
-        }
-    )
+def _judge(outputs: DataFrame, base: Snapshot, threshold: float, now: datetime) -> DataFrame:
+    """Each new output once, with its completed answer, its file's run and name, and its ``outcome``."""
+    stored_fields = [name for name in PREDICTIONS.columns if name not in ("prediction_id", "run_id")]
+    known = F.isnotnull("run_id")
     outcome = (
-        F.when(unknown, QUARANTINED)
+        F.when(~known, QUARANTINED)
         .when(F.isnotnull("failure"), ERROR)
         .when(F.col("is_low_confidence"), FLAGGED)
         .otherwise(ACCEPTED)
     )
-    return complete_answers(matched, threshold, now).withColumn("outcome", outcome).drop("notes")
+    return (
+        distinct_outputs(complete_answers(outputs, threshold, now), "failure", *stored_fields)
+        .join(base.read(INGESTED_OUTPUTS), "output_id", "left_anti")
+        .join(base.read(FILES).select("file_id", "run_id", "filename"), "file_id", "left")
+        .withColumns({name: F.when(known, F.col(name)) for name in ("predicted_class", "confidence")})
+        .withColumn("outcome", outcome)
+    )
 
 
-def _with_ids(judged: DataFrame, base: Snapshot) -> DataFrame:
+def _with_ids(judged: DataFrame, base: Snapshot, keep: Keep) -> DataFrame:
     """Number each table's new rows after its last id, in order of ``output_id``."""
     adds_to = {PREDICTIONS: _is(ACCEPTED, FLAGGED), ERRORS: _is(ERROR), FLAGS: _is(FLAGGED)}
     counts = {table.key[0]: adds.cast("int") for table, adds in adds_to.items()}
     ids = {table.key[0]: F.when(adds, F.col(*table.key) + base.last_id(table)) for table, adds in adds_to.items()}
-    return OrderedRows.of(judged, ["output_id"]).with_running(counts).rows.withColumns(ids)
+    return with_running_totals(judged, ["output_id"], counts, keep).withColumns(ids)
 
 
-def _restated_files(judged: DataFrame, base: Snapshot, now: datetime) -> DataFrame:
-    """The files whose highest output is among the new ones, with the status that it gives them."""
-    new = judged.where(~_is(QUARANTINED)).select("file_id", "output_id", "outcome")
+def _file_statuses(judged: DataFrame, base: Snapshot) -> DataFrame:
+    """The files whose highest output is among the new ones, with the ``status`` that it gives them."""
+    new = judged.where(~_is(QUARANTINED)).select("file_id", "output_id", _is(ERROR).alias("failed"))
     earlier = base.read(INGESTED_OUTPUTS).where(~_is(QUARANTINED)).select("file_id", "output_id")
-    decisive = (
-        new.unionByName(earlier, allowMissingColumns=True)
-        .groupBy("file_id")
-        .agg(F.max_by("outcome", "output_id").alias("outcome"))
-        .dropna()
-    )
-    changed = {
-        "status": F.when(_is(ERROR), PREDICTION_FAILED).otherwise(PROCESSED),
-        "processed_at": time_literal(now),
-    }
-    return FILES.conform(base.read(FILES).join(decisive, "file_id").withColumns(changed))
+    decisive = union_all([new, earlier]).groupBy("file_id").agg(F.max_by("failed", "output_id").alias("failed"))
+    status = F.when(F.col("failed"), PREDICTION_FAILED).otherwise(PROCESSED)
+    return decisive.dropna().select("file_id", status.alias("status"))

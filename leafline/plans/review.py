@@ -6,14 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leafline.functions.times import utc_now
-from leafline.operators.decisions import APPLIED, decided_flags, judge_decisions
+from leafline.operators.decisions import APPLIED, applied_updates, decisions_on_sheet, flag_updates, judge_decisions
 from leafline.operators.review_outcomes import corrected_labels
-from leafline.operators.review_queue import labelling_sheet, missing_flags
+from leafline.operators.review_queue import LABELLING_SHEET, labelling_sheet, missing_flags
 from leafline.schemas import DECISIONS, FLAGS, Lineage, Table
 from leafline.settings import DEFAULT_THRESHOLD
 from leafline.sources import exports
-from leafline.sources.shared import materialize
-from leafline.sources.store import Change, TableStore, retry_on_conflict
+from leafline.sources.changes import Change
+from leafline.sources.shared import temporary_tables
+from leafline.sources.store import TableStore, retry_on_conflict
 
 IMPORTED_DECISIONS = Table(
     "imported_decisions",
@@ -46,22 +47,32 @@ def export_labelling_sheet(lineage: Lineage, destination: str) -> bool:
 def apply_decisions(store: TableStore, decisions: DataFrame) -> None:
     """Close the pending flags that have a usable decision. Predictions stay as the model made them."""
     base = store.snapshot()
-    store.commit(base, [Change.upsert(FLAGS, materialize(decided_flags(base.read(FLAGS), decisions)))])
+    with temporary_tables(store.spark) as keep:
+        store.commit(base, [Change(FLAGS, update=keep(flag_updates(base.read(FLAGS), decisions)))])
 
 
 @retry_on_conflict
-def import_decision_sheets(store: TableStore, sheets: str) -> DataFrame:
-    """Apply the good lines of CSV sheets with the columns of ``DECISIONS``, and return each new line's outcome.
+def import_decisions(store: TableStore, decisions: DataFrame) -> DataFrame:
+    """Apply decisions, keep each with its outcome in the same commit, and return those outcomes.
 
-    Every line is kept with its outcome in the same commit. One that was imported before is skipped.
+    A decision that was imported before is skipped.
     """
     base = store.snapshot()
-    lines = exports.read_csv(store.spark, sheets, DECISIONS.schema)
-    unseen = lines.join(base.read(IMPORTED_DECISIONS), "decision_id", "left_anti")
-    judged = materialize(judge_decisions(base.read(FLAGS), unseen))
-    closed = decided_flags(base.read(FLAGS), judged.where(F.col("outcome") == APPLIED))
-    store.commit(base, [Change.upsert(FLAGS, closed), Change(IMPORTED_DECISIONS, judged)])
-    return judged
+    unseen = decisions.join(base.read(IMPORTED_DECISIONS), "decision_id", "left_anti")
+    judged = store.write(IMPORTED_DECISIONS, judge_decisions(base.read(FLAGS), unseen))
+    store.commit(base, [Change(FLAGS, update=applied_updates(judged.rows)), Change(IMPORTED_DECISIONS, judged)])
+    return judged.rows
+
+
+def import_decision_sheets(store: TableStore, sheets: str, line_end: str | None = "\n") -> DataFrame:
+    """``import_decisions`` from CSV with the columns of ``DECISIONS``."""
+    return import_decisions(store, exports.read_csv(store.spark, sheets, DECISIONS.schema, line_end))
+
+
+def import_labelling_sheet(store: TableStore, sheet: str) -> DataFrame:
+    """``import_decisions`` from an exported labelling sheet whose labels and statuses were filled in."""
+    lines = exports.read_csv(store.spark, sheet, LABELLING_SHEET.schema, line_end=None)
+    return import_decisions(store, decisions_on_sheet(lines, utc_now()))
 
 
 def quarantined_decisions(store: TableStore) -> DataFrame:

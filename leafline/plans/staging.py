@@ -32,18 +32,29 @@ class Batch:
         """When the batch was first started, however often it has been resumed since."""
         return datetime.fromisoformat(filesystem.remember(f"{self.folder}/started_at", utc_now().isoformat))
 
-    def stage(self, step: str, build: Callable[[], DataFrame]) -> DataFrame:
-        """The rows of a step: built and written the first time, and only read back after that."""
-        if not self.has(step):
-            rows, subfolder = build(), f"{step}-{uuid.uuid4().hex[:12]}"
-            rows.write.parquet(f"{self.folder}/{subfolder}")
-            done = {"subfolder": subfolder, "schema": rows.schema.toNullable().toDDL()}
-            filesystem.write_text(f"{self.folder}/{step}.json", json.dumps(done), replace=False)
+    def stage(
+        self, step: str, build: Callable[[], DataFrame], accept: Callable[[DataFrame], bool] | None = None
+    ) -> DataFrame:
+        """The rows of a step: built and written the first time, and only read back after that.
+
+        They are built anew for as long as ``accept`` turns them down.
+        """
+        while not self.has(step):
+            rows = build()
+            written = {"subfolder": f"{step}-{uuid.uuid4().hex[:12]}", "schema": rows.schema.toNullable().toDDL()}
+            rows.write.parquet(f"{self.folder}/{written['subfolder']}")
+            if accept is None or accept(self._read(**written)):
+                filesystem.write_text(self._marker(step), json.dumps(written), replace=False)
         return self.read(step)
 
     def has(self, step: str) -> bool:
-        return filesystem.exists(f"{self.folder}/{step}.json")
+        return filesystem.exists(self._marker(step))
 
     def read(self, step: str) -> DataFrame:
-        done = json.loads(filesystem.read_text(f"{self.folder}/{step}.json"))
-        return self.spark.read.schema(done["schema"]).parquet(f"{self.folder}/{done['subfolder']}")
+        return self._read(**json.loads(filesystem.read_text(self._marker(step))))
+
+    def _marker(self, step: str) -> str:
+        return f"{self.folder}/{step}.json"
+
+    def _read(self, subfolder: str, schema: str) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(f"{self.folder}/{subfolder}")

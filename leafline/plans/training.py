@@ -2,14 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from typing import NamedTuple
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from leafline.functions import paths
+from leafline.functions.pixels import colour_statistics, decode_pixels
 from leafline.functions.times import utc_now
-from leafline.models.crossfit import FOLDS, NO_FOLD, fold_of, score_by_fold
-from leafline.models.package import PixelClassifier, fit_pixel_models
-from leafline.models.pixels import with_pixel_features
+from leafline.models.classifiers import PAYLOAD_TYPE
+from leafline.models.crossfit import FOLDS, fold_of
+from leafline.models.discriminant import feature_sums, fit_colour_model
+from leafline.models.package import save_package
+from leafline.models.pixel_models import UNDECODABLE, ColourModel
 from leafline.operators.scoring import complete_answers
 from leafline.operators.validation import is_valid, validate
 from leafline.settings import Settings
@@ -17,32 +25,59 @@ from leafline.sources.shared import materialize
 from leafline.sources.storage import ImageStorage
 
 
+class Training(NamedTuple):
+    """``held_out`` has each example's ``label`` and its prediction by a model that never saw it."""
+
+    model: ColourModel
+    held_out: DataFrame
+    facts: Mapping[str, object]
+
+
+def train_package(
+    storage: ImageStorage, package_dir: str, model_version: str, settings: Settings = Settings()
+) -> Training:
+    """Learn from all corrected images, and save the model with its held-out accuracy as a new package."""
+    examples = materialize(corrected_images(storage, settings))
+    sums = feature_sums(examples)
+    model = fit_colour_model(sums, model_version)
+    without = [fit_colour_model([cell for cell in sums if cell.fold != fold], model_version) for fold in FOLDS]
+    answers = _answer_by_fold(examples, without).withColumn("model_version", F.lit(model_version))
+    held_out = complete_answers(answers, settings.low_confidence_threshold, utc_now())
+
+    quality = held_out.selectExpr("count(*) AS examples", "avg(int(predicted_class = label)) AS held_out_accuracy")
+    facts = {**quality.first().asDict(), "trained_at": f"{utc_now().isoformat()}+00:00"}
+    save_package(examples.sparkSession, package_dir, model, **facts)
+    return Training(model, held_out, facts)
+
+
 def corrected_images(storage: ImageStorage, settings: Settings = Settings()) -> DataFrame:
-    """The valid images at ``<corrected>/<label>/<name>``, with ``label``, ``fold`` and ``pixel_features``.
+    """The valid images at ``<corrected>/<label>/<name>``, with ``label``, ``fold`` and ``features``.
 
-    The fold follows from the bytes, so copies of an image are never split between training and test.
+    Images are decoded where they are read; the features of a damaged one are null. The fold follows
+    from the bytes, so copies of an image are never split between training and test.
     """
+
+    def describe(contents: pa.Array) -> pa.Array:
+        decoded = (decode_pixels(content.as_py()) for content in contents)
+        features = [None if pixels is None else colour_statistics(pixels) for pixels in decoded]
+        return pa.array(features, pa.list_(pa.float64()))
+
     extensions = settings.supported_extensions
     images = storage.images_in(settings.corrected_dir, extensions, depth=2, content=True)
-    described = {"label": paths.filename(paths.folder("path")), "fold": fold_of("content")}
-    valid = validate(images, extensions).where(is_valid()).withColumns(described)
-    return materialize(with_pixel_features(valid).select("path", "label", "fold", "pixel_features"))
-
+    valid = validate(images, extensions).where(is_valid())
+    return valid.select(
+        "path",
+        paths.filename(paths.folder("path")).alias("label"),
+        fold_of("content").alias("fold"),
+        F.arrow_udf(describe, "array<double>")("content").alias("features"),
+    )
 
-def train_package(examples: DataFrame, package_dir: str, model_version: str) -> PixelClassifier:
-    """Learn from all of ``corrected_images`` and save the model as a package."""
-    labels, models = fit_pixel_models(examples, [NO_FOLD])
-    classifier = PixelClassifier(model_version, labels, models[NO_FOLD])
-    facts = {"trained_at": f"{utc_now().isoformat()}+00:00", "training_images": examples.dropna().count()}
-    classifier.save(examples.sparkSession, package_dir, **facts)
-    return classifier
 
+def _answer_by_fold(examples: DataFrame, models: list[ColourModel]) -> DataFrame:
+    def answer(folds: pa.Array, features: pa.Array) -> pa.Array:
+        rows = zip(folds.to_pylist(), features.to_pylist(), strict=True)
+        answers = [models[fold].predict_features(values) if values else UNDECODABLE for fold, values in rows]
+        return pa.array(answers, PAYLOAD_TYPE)
 
-def held_out_predictions(examples: DataFrame, model_version: str, settings: Settings = Settings()) -> DataFrame:
-    """Score each of ``corrected_images`` with a model that never saw it, to show what to expect."""
-    labels, models = fit_pixel_models(examples, range(FOLDS))
-    answers = score_by_fold(
-        examples, models, lambda rows, model: PixelClassifier(model_version, labels, model).answer_features(rows)
-    )
-    versioned = answers.withColumn("model_version", F.lit(model_version))
-    return complete_answers(versioned, settings.low_confidence_threshold, utc_now())
+    payload = F.arrow_udf(answer, from_arrow_type(PAYLOAD_TYPE)).asNondeterministic()("fold", "features")
+    return examples.select("path", "label", payload.alias("payload"), F.lit(None).cast("string").alias("failure"))

@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 
 from leafline.functions.times import new_run_id, time_literal, utc_now
 from leafline.models.classifiers import FilenameClassifier
-from leafline.operators import lineage
+from leafline.operators import lineage, routing
 from leafline.operators.keyed import union_all
 from leafline.operators.ordering import largest_id
-from leafline.operators.routing import plan_moves
 from leafline.operators.scoring import score_images
 from leafline.plans.reporting import export_run_report
 from leafline.plans.staging import Batch
@@ -92,9 +91,14 @@ def route_processed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     storage, processed = table_storage(spark, data_dir), Settings.processed_dir
     entries = union_all(map(storage.entries_in, (Settings.inbox_dir, FIELD_CARDS)))
     files = entries.where(is_image_file(DEFAULT_EXTENSIONS)).select("path", "is_locked", F.lit(0).alias("ordinal"))
-    plan = partial(plan_moves, files, partial(storage.names_in, processed), processed, utc_now())
-    routes = storage.transfer(Batch(new_store(spark), new_run_id()).stage("routed", plan))
-    return routes.select("path", lineage.move_status().alias("move_status"), "renamed", "destination")
+    mark_taken = partial(storage.mark_taken, folders=[processed])
+    routes = Batch(new_store(spark), new_run_id()).stage(
+        "routed",
+        lambda: routing.plan_moves(routing.number_namesakes(files), mark_taken, processed, utc_now()),
+        accept=partial(routing.stamps_are_free, mark_taken=mark_taken),
+    )
+    move_status = lineage.move_status().alias("move_status")
+    return storage.transfer(routes).select("path", move_status, "renamed", "destination")
 
 
 ROUTE_PROCESSED_FILES_SQL = f"""{WITH_IMAGES}

@@ -8,11 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leafline.operators import integrity
-from leafline.operators.keyed import union_all
-from leafline.operators.runs import sums_of
+from leafline.operators.keyed import sums_of, union_all
 from leafline.plans import history, model_outputs
 from leafline.queries.sql_parts import WITH_OUTPUTS
-from leafline.queries.workspace import store_with
+from leafline.queries.workspace import new_store, store_with
 from leafline.schemas import ERRORS, FILES, FLAGS, LINEAGE_TABLES, MODEL_OUTPUTS, PREDICTIONS
 from leafline.sources.tables import read_lineage, read_table
 
@@ -28,9 +27,9 @@ WITH lineage_rows AS (
 
 def init_lineage_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create a store and load the history, twice over; gives what it then holds per table and run."""
-    store = store_with(spark, data_dir, *LINEAGE_TABLES)
-    history.load_history(store.create(), dict(read_lineage(spark, data_dir).tables()))
-    return integrity.row_counts(store.lineage())
+    tables = dict(read_lineage(spark, data_dir).tables())
+    store = history.load_history(new_store(spark), tables)
+    return integrity.row_counts(history.load_history(store.create(), tables).lineage())
 
 
 INIT_LINEAGE_STORE_SQL = f"""{_WITH_ROWS}

@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leafline.models.calibration import calibrate_confidence
+from leafline.models.classifiers import PerImageClassifier
 from leafline.models.package import load_classifier
 from leafline.models.priority import overturn_probabilities
 from leafline.operators.keyed import union_all
-from leafline.plans import training
 from leafline.plans.predict import predict_folder
+from leafline.plans.training import train_package
 from leafline.queries.workspace import table_storage
 from leafline.schemas import FLAGS, PREDICTIONS
-from leafline.session import concurrently
 from leafline.settings import Settings
 from leafline.sources.shared import scratch_dir
 from leafline.sources.tables import read_tables
@@ -34,14 +34,10 @@ def review_priority_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def pixel_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save a pixel model; gives its inbox predictions and held-out ones for the labelled images."""
     storage = table_storage(spark, data_dir)
-    examples = training.corrected_images(storage)
-
-    def score_inbox() -> DataFrame:
-        classifier = training.train_package(examples, scratch_dir(spark, "model"), PIXEL_MODEL_VERSION)
-        return predict_folder(storage, Settings(), classifier).where(F.isnull("error"))
-
-    scored = concurrently(spark, [score_inbox, lambda: training.held_out_predictions(examples, PIXEL_MODEL_VERSION)])
-    return union_all(scored).select("path", "label", "predicted_class", "confidence", "is_low_confidence")
+    training = train_package(storage, scratch_dir(spark, "model"), PIXEL_MODEL_VERSION)
+    inbox = predict_folder(storage, Settings(), PerImageClassifier(training.model, needs_content=True))
+    scored = union_all([inbox.where(F.isnull("error")), training.held_out])
+    return scored.select("path", "label", "predicted_class", "confidence", "is_low_confidence")
 
 
 def packaged_model_inference(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
@@ -52,6 +48,6 @@ def packaged_model_inference(spark: SparkSession, data_dir: str, model_path: str
     storage = table_storage(spark, data_dir)
     if model_path is None:
         model_path = scratch_dir(spark, "model")
-        training.train_package(training.corrected_images(storage), model_path, PIXEL_MODEL_VERSION)
+        train_package(storage, model_path, PIXEL_MODEL_VERSION)
     settings = Settings(use_stub_model=False, model_path=model_path)
     return predict_folder(storage, settings, load_classifier(spark, settings))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leafline.functions import paths
-from leafline.functions.times import floor_time, iso_text, parse_iso, run_prefix, utc_now
+from leafline.functions.times import iso_seconds, parse_iso, run_prefix, utc_now
 from leafline.models.classifiers import FilenameClassifier, PerImageClassifier, hash_answer
 from leafline.operators.keyed import with_filename
 from leafline.operators.scoring import (
@@ -137,8 +137,8 @@ SELECT output_id, payload.confidence AS raw_confidence, confidence FROM outputs"
 def postprocess_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model outputs that hold an answer, completed into uniform predictions."""
     answers = read_table(spark, data_dir, MODEL_OUTPUTS).where(model_failure().isNull())
-    completed = complete_answers(answers, DEFAULT_THRESHOLD, utc_now())
-    named = with_filename(distinct_outputs(completed, "file_id", *PREDICTION_FIELDS), read_table(spark, data_dir, FILES))
+    completed = distinct_outputs(complete_answers(answers, DEFAULT_THRESHOLD, utc_now()), "file_id", *PREDICTION_FIELDS)
+    named = with_filename(completed, read_table(spark, data_dir, FILES))
     return named.select("output_id", "filename", *PREDICTION_FIELDS)
 
 
@@ -154,7 +154,7 @@ def parse_iso_times(spark: SparkSession, data_dir: str) -> DataFrame:
     outputs = distinct_outputs(read_table(spark, data_dir, MODEL_OUTPUTS), "emitted_at")
     time = F.col("emitted_time")
     return outputs.select("output_id", parse_iso(F.col("emitted_at")).alias("emitted_time")).withColumns(
-        {"emitted_date": time.cast("date"), "iso_seconds": iso_text(floor_time(time)), "run_prefix": run_prefix(time)}
+        {"emitted_date": time.cast("date"), "iso_seconds": iso_seconds(time), "run_prefix": run_prefix(time)}
     )
 
 

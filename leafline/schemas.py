@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -26,9 +26,14 @@ class Table:
     def schema(self) -> str:
         return ", ".join(f"`{name}` {kind}" for name, kind in self.columns.items())
 
-    def conform(self, rows: DataFrame) -> DataFrame:
-        """Keep this table's columns, in its order and with its types."""
-        return rows.selectExpr(*(f"CAST(`{n}` AS {kind}) AS `{n}`" for n, kind in self.columns.items()))
+    def conform(self, rows: DataFrame, /, **values: Column | str) -> DataFrame:
+        """Keep this table's columns, in its order and with its types.
+
+        ``values`` gives some of them as columns or SQL expressions over ``rows``.
+        """
+        if values:
+            rows = rows.withColumns({name: F.expr(v) if isinstance(v, str) else v for name, v in values.items()})
+        return rows.selectExpr(*(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in self.columns.items()))
 
 
 RUNS = Table(

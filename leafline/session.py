@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -22,7 +23,14 @@ RECOMMENDED_CONFIG = {
     "spark.ui.enabled": "false",
 }
 
-_PARALLEL_ACTIONS = 8
+# Streaming state in RocksDB, of which each micro-batch uploads only its changes.
+_STATE_STORE = "spark.sql.streaming.stateStore"
+STATE_ON_DISK = {
+    f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+_PARALLEL_ACTIONS = 12
 
 
 def session_builder(app_name: str = "leafline") -> SparkSession.Builder:
@@ -30,6 +38,19 @@ def session_builder(app_name: str = "leafline") -> SparkSession.Builder:
     return SparkSession.builder.appName(app_name).config(map=RECOMMENDED_CONFIG)
 
 
+@contextmanager
+def defaults(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
+    """Within the block, give values to those options that the session has not set itself."""
+    unset = [key for key in options if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, options[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
+
+
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent actions together, so that a small one does not leave the cluster idle.
 

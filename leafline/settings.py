@@ -2,36 +2,84 @@
 
 from __future__ import annotations
 
+import os
+import re
 import tomllib
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, fields
 from pathlib import Path
 
 DEFAULT_THRESHOLD = 0.6
 DEFAULT_EXTENSIONS = (".png", ".jpg", ".jpeg")
 
+ENVIRONMENT_PREFIX = "LEAFLINE_"
+
+_LOCATIONS = ("storage_root", "store_dir", "outputs_dir", "model_path")
+_YES, _NO = ("1", "true", "yes", "on"), ("0", "false", "no", "off")
+
 
 @dataclass(frozen=True)
 class Settings:
-    """How images are chosen, scored and filed. The folders are relative to the storage root."""
+    """How images are chosen, scored and filed."""
 
     low_confidence_threshold: float = DEFAULT_THRESHOLD
     supported_extensions: tuple[str, ...] = DEFAULT_EXTENSIONS
+    use_stub_model: bool = True
+    model_path: str | None = None
+
+    # Folders of the image storage, relative to its root.
     inbox_dir: str = "inbox"
     processed_dir: str = "processed"
     archive_dir: str = "archive"
     review_dir: str = "review"
     corrected_dir: str = "corrected"
-    use_stub_model: bool = True
-    model_path: str | None = None
+
+    # For the command line; the library's jobs take their locations as arguments.
+    storage_root: str = "images"
+    store_dir: str = "store"
+    outputs_dir: str = "outputs"
+    log_level: str = "INFO"
 
     def __post_init__(self) -> None:
         if not 0 <= self.low_confidence_threshold <= 1:
             raise ValueError(f"The threshold must lie in 0 to 1, not {self.low_confidence_threshold}")
-        if not all(extension.startswith(".") for extension in self.supported_extensions):
-            raise ValueError(f"Each extension must start with a dot: {self.supported_extensions}")
+        if not all(re.fullmatch(r"\.[^./]+", extension) for extension in self.supported_extensions):
+            raise ValueError(f"Each extension must look like '.jpg': {self.supported_extensions}")
 
     @classmethod
-    def from_file(cls, path: str | Path) -> Settings:
-        """Read a TOML file whose keys are this class's fields; an unknown key is an error."""
-        values = tomllib.loads(Path(path).read_text(encoding="utf-8"))
-        return cls(**{key: tuple(v) if isinstance(v, list) else v for key, v in values.items()})
+    def load(cls, path: str | Path | None = None, environment: Mapping[str, str] = os.environ) -> Settings:
+        """The defaults, overridden by a TOML file and then by ``LEAFLINE_<FIELD>`` variables.
+
+        ``LEAFLINE_CONFIG`` names the file if ``path`` does not. A relative location in the file
+        counts from the file's own folder, and an unknown key is an error.
+        """
+        path = path or environment.get(f"{ENVIRONMENT_PREFIX}CONFIG")
+        values = _read_file(Path(path)) if path else {}
+        if unknown := values.keys() - {field.name for field in fields(cls)}:
+            raise ValueError(f"{path} has unknown settings: {', '.join(sorted(unknown))}")
+        for field in fields(cls):
+            if (text := environment.get(ENVIRONMENT_PREFIX + field.name.upper())) is not None:
+                values[field.name] = _FROM_TEXT.get(type(field.default), str)(text)
+        return cls(**values)
+
+
+def _read_file(path: Path) -> dict[str, object]:
+    values = tomllib.loads(path.read_text(encoding="utf-8"))
+    for name in values.keys() & _LOCATIONS:
+        if ":/" not in values[name]:
+            values[name] = str((path.parent / values[name]).resolve())
+    return {name: tuple(value) if isinstance(value, list) else value for name, value in values.items()}
+
+
+def _yes_or_no(text: str) -> bool:
+    word = text.strip().lower()
+    if word not in _YES + _NO:
+        raise ValueError(f"Expected one of {', '.join(_YES + _NO)}, not {text!r}")
+    return word in _YES
+
+
+_FROM_TEXT: dict[type, Callable[[str], object]] = {
+    bool: _yes_or_no,
+    float: float,
+    tuple: lambda text: tuple(item.strip() for item in text.split(",")),
+}

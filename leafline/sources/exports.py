@@ -7,6 +7,7 @@ is touched, and a failed export leaves the earlier one as it was.
 
 from __future__ import annotations
 
+import posixpath
 import re
 from collections.abc import Iterator, Mapping
 
@@ -15,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leafline.sources import filesystem
+from leafline.sources.shared import task_count
 
 CSV, JSON = "csv", "json"
 
@@ -45,12 +47,16 @@ def export_table(rows: DataFrame, destination: str, file_format: str = CSV) -> N
         _publish_parts(staging, destination, file_format)
 
 
-def export_per_run(rows: DataFrame, root: str, name: str, file_format: str = CSV) -> None:
-    """Export the rows of many runs in one job, each to ``<root>/<run_id>/<name>``."""
-    root = filesystem.qualify(rows.sparkSession, root)
+def export_per_run(rows: DataFrame, order_by: str, root: str, name: str, file_format: str = CSV) -> None:
+    """Export the rows of many runs in one job, each to ``<root>/<run_id>/<name>`` and in the order of one column.
+
+    That column and ``run_id`` are left out. A large run is shared between tasks.
+    """
+    spark = rows.sparkSession
+    root, keys = filesystem.qualify(spark, root), ["run_id", order_by]
+    in_order = rows.repartitionByRange(task_count(spark), *keys).sortWithinPartitions(keys).drop(order_by)
     with filesystem.temporary_folder(root) as staging:
-        writer = rows.hint("rebalance", "run_id").write
-        writer.save(staging, file_format, partitionBy="run_id", **_WRITE_OPTIONS[file_format])
+        in_order.write.save(staging, file_format, partitionBy="run_id", **_WRITE_OPTIONS[file_format])
         for folder in [found for found, _ in filesystem.scan(staging) if found.startswith("run_id=")]:
             destination = f"{root}/{folder.removeprefix('run_id=')}/{name}"
             _publish_parts(f"{staging}/{folder}", destination, file_format)
@@ -59,8 +65,8 @@ def export_per_run(rows: DataFrame, root: str, name: str, file_format: str = CSV
 def _publish_parts(staging: str, destination: str, file_format: str) -> None:
     own_part = re.compile(rf"part-\d{{6}}\.{file_format}")
     left_over = {name for name, _ in filesystem.scan(destination) if own_part.fullmatch(name)}
-    parts = sorted(filesystem.part_files(staging), key=lambda part: (int(part.split("-")[1]), part))
-    for number, part in enumerate(parts):
+    parts = map(posixpath.basename, filesystem.data_files(staging))
+    for number, part in enumerate(sorted(parts, key=lambda part: (int(part.split("-")[1]), part))):
         name = f"part-{number:06d}.{file_format}"
         filesystem.rename(f"{staging}/{part}", f"{destination}/{name}")
         left_over.discard(name)

@@ -67,13 +67,15 @@ def scan(folder: str) -> Iterator[tuple[str, str | None]]:
     A mounted folder is streamed without a look at each file, which is left to parallel tasks.
     """
     system, path = _locate(folder)
-    if system.type_name != "local":
-        for info in system.get_file_info(arrow_fs.FileSelector(path, allow_not_found=True)):
-            yield info.base_name, _KINDS.get(info.type)
-    elif os.path.isdir(path):
+    if system.get_file_info(path).type != arrow_fs.FileType.Directory:
+        return
+    if system.type_name == "local":
         with os.scandir(os.fsencode(path)) as entries:
             for entry in entries:
                 yield entry.name.decode(errors="replace"), _kind_of(entry)
+    else:
+        for info in system.get_file_info(arrow_fs.FileSelector(path)):
+            yield info.base_name, _KINDS.get(info.type)
 
 
 def _kind_of(entry: os.DirEntry) -> str | None:
@@ -84,11 +86,14 @@ def _kind_of(entry: os.DirEntry) -> str | None:
     return FILE if entry.is_file() else None
 
 
-def part_files(folder: str) -> dict[str, int]:
-    """Names and sizes of the data files that Spark wrote to a folder."""
-    system, path = _locate(folder)
+def data_files(location: str) -> dict[str, int]:
+    """The locations and sizes of a file, or of the files directly in a folder that Spark would read."""
+    system, path = _locate(location)
+    if (itself := system.get_file_info(path)).is_file:
+        return {location: itself.size}
     found = system.get_file_info(arrow_fs.FileSelector(path))
-    return {info.base_name: info.size for info in found if info.base_name.startswith("part-")}
+    visible = (info for info in found if info.is_file and not info.base_name.startswith((".", "_")))
+    return {f"{location}/{info.base_name}": info.size for info in visible}
 
 
 def open_file(uri: str) -> BinaryIO:
@@ -97,32 +102,43 @@ def open_file(uri: str) -> BinaryIO:
     return io.BufferedReader(system.open_input_file(path), _READ_AHEAD_BYTES)
 
 
-def read_text(uri: str) -> str:
+def read_bytes(uri: str) -> bytes:
     system, path = _locate(uri)
     with system.open_input_file(path) as source:
-        return source.read().decode()
+        return source.read()
+
+
+def read_text(uri: str) -> str:
+    return read_bytes(uri).decode()
 
 
 def write_bytes(uri: str, data: bytes, *, replace: bool = True) -> None:
-    """Write a file that appears whole or not at all, creating missing folders."""
+    """Write a file that appears whole or not at all, creating missing folders.
+
+    Without ``replace``, an existing file raises ``FileExistsError``. That test is one step with the
+    write only where there are hard links; elsewhere two writers at one instant can both pass it.
+    """
     system, path = _locate(uri)
     partial = _partial_beside(system, path)
     with system.open_output_stream(partial, compression=None) as sink:
         sink.write(data)
-    if replace:
-        system.move(partial, path)
-    elif system.type_name == "local":
-        try:
-            os.link(partial, path)
-        finally:
-            system.delete_file(partial)
-    elif exists(uri):
+    if not replace and system.type_name == "local" and _hard_link(partial, path):
+        system.delete_file(partial)
+    elif not replace and exists(uri):
         system.delete_file(partial)
         raise FileExistsError(uri)
     else:
         system.move(partial, path)
 
 
+def _hard_link(existing: str, new: str) -> bool:
+    try:
+        os.link(existing, new)
+    except OSError:
+        return False
+    return True
+
+
 def write_text(uri: str, text: str, *, replace: bool = True) -> None:
     write_bytes(uri, text.encode(), replace=replace)
 

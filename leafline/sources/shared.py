@@ -4,11 +4,19 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from leafline.sources import filesystem
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Computes rows once and returns them as read from where it kept them.
+Keep = Callable[[DataFrame], DataFrame]
+
 
 def shared_root(spark: SparkSession) -> str:
     """This application's folder below ``spark.checkpoint.dir``.
@@ -30,13 +38,37 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once and keep them in the shared folder, cutting their lineage."""
+    """Compute the rows once and keep them as a reliable checkpoint, cutting their lineage."""
     shared_root(rows.sparkSession)
     return rows.checkpoint()
 
 
-def spread(rows: DataFrame, key: str) -> DataFrame:
-    """Use every core for rows that are small but stand for much work, which Spark cannot know."""
+def as_table(rows: DataFrame, parent: str | None = None) -> DataFrame:
+    """Compute the rows once and keep them as Parquet, by default in the shared folder.
+
+    This costs more to write than a checkpoint, and suits rows that are read often or joined. Readers
+    get only the columns they use, and since Spark knows the true size, it broadcasts the table if it
+    is small without first starting to shuffle the other side.
+    """
     spark = rows.sparkSession
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(max(configured, spark.sparkContext.defaultParallelism), key)
+    location = f"{parent or shared_root(spark)}/table-{uuid.uuid4().hex[:12]}"
+    rows.write.parquet(location)
+    return spark.read.schema(rows.schema).parquet(location)
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[Keep]:
+    """An ``as_table`` whose tables are removed at the end of the block."""
+    with filesystem.temporary_folder(shared_root(spark)) as folder:
+        yield partial(as_table, parent=folder)
+
+
+def task_count(spark: SparkSession) -> int:
+    """Enough tasks to keep every core busy."""
+    configured = spark.conf.get("spark.sql.shuffle.partitions")
+    return max(int(configured) if configured.isdigit() else 1, spark.sparkContext.defaultParallelism)
+
+
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Use every core for rows that are small but stand for much work, which Spark cannot know."""
+    return rows.repartition(task_count(rows.sparkSession), *keys)

@@ -8,10 +8,11 @@ they are never shuffled for the sake of bookkeeping.
 from __future__ import annotations
 
 import hashlib
+import operator
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from functools import partial
+from functools import partial, reduce
 from itertools import islice
 
 import pyarrow as pa
@@ -27,7 +28,7 @@ from leafline.sources.shared import spread
 
 LOCKED_MESSAGE = "File is held by another process: "
 
-_MOST_BROADCAST_PATHS = 200_000
+_MOST_BROADCAST_BYTES = 8 * 2**20
 _NAMES_PER_BATCH = 10_000
 _REQUESTS_IN_FLIGHT = 16
 
@@ -52,8 +53,11 @@ class ImageStorage(ABC):
         """``path`` and ``kind`` of everything directly in a folder; no rows if it is missing."""
 
     @abstractmethod
-    def names_in(self, folder: str, names: DataFrame) -> DataFrame:
-        """Those of ``names`` that an entry of any kind in the folder has as its ``name``."""
+    def mark_taken(self, rows: DataFrame, folders: Sequence[str], on_record: DataFrame | None = None) -> DataFrame:
+        """Add ``taken``: whether an entry of any kind in one of the folders has the row's ``name``.
+
+        ``on_record`` lists by ``path`` where earlier runs put their files.
+        """
 
     @abstractmethod
     def images_in(
@@ -77,7 +81,8 @@ class ImageStorage(ABC):
 class TableStorage(ImageStorage):
     """Images packed into a table of storage entries, which avoids listing and opening small files.
 
-    The table is never changed: a file counts as moved once its destination is on record.
+    The table is never changed. A file counts as moved once its destination is on record, but it is
+    still listed where it was, so a later run over the same folder attempts it again.
     """
 
     moves_files = False
@@ -88,20 +93,27 @@ class TableStorage(ImageStorage):
     def entries_in(self, folder: str) -> DataFrame:
         return self.entries.where(paths.directly_in("path", folder)).drop("content")
 
-    def names_in(self, folder: str, names: DataFrame) -> DataFrame:
-        present = self.entries_in(folder).select(paths.filename("path").alias("name"))
-        return present.join(names, "name", "left_semi")
+    def mark_taken(self, rows: DataFrame, folders: Sequence[str], on_record: DataFrame | None = None) -> DataFrame:
+        known = self.entries.select("path")
+        known = known if on_record is None else known.unionByName(on_record)
+        inside = reduce(operator.or_, (paths.directly_in("path", folder) for folder in folders))
+        names = known.where(inside).select(paths.filename("path").alias("name"), F.lit(True).alias("taken"))
+        return rows.join(names.distinct(), "name", "left").fillna(False, "taken")
 
     def images_in(
         self, folder: str, extensions: Iterable[str], *, depth: int = 1, content: bool = False
     ) -> DataFrame:
         chosen = self.entries.where(paths.directly_in("path", folder, depth) & is_image_file(extensions))
+        # Bytes are worth shuffling only for a table so small that its scan would leave cores idle.
+        if content and chosen.rdd.getNumPartitions() < chosen.sparkSession.sparkContext.defaultParallelism:
+            chosen = spread(chosen, "path")
         return inspect_entries(chosen, content=content)
 
     def images_at(self, wanted: DataFrame, *, content: bool = False) -> DataFrame:
-        entries = self.entries
-        if wanted.count() <= _MOST_BROADCAST_PATHS:
-            entries = entries.join(F.broadcast(wanted.select("path")), "path", "left_semi")
+        """A short list picks its entries in the scan. For a long one, all are inspected before the join."""
+        entries, listed = self.entries, wanted.select("path")
+        if listed.select(F.zeroifnull(F.sum(F.octet_length("path")))).first()[0] <= _MOST_BROADCAST_BYTES:
+            entries = entries.join(F.broadcast(listed), "path", "left_semi")
         return wanted.join(inspect_entries(entries, content=content), "path", "left")
 
     def transfer(self, routes: DataFrame) -> DataFrame:
@@ -144,11 +156,10 @@ class FolderStorage(ImageStorage):
         listed = folders.select("path").mapInArrow(partial(_list, self.root), "path string, kind string")
         return spread(listed, "path")
 
-    def names_in(self, folder: str, names: DataFrame) -> DataFrame:
-        """Asks for each name rather than listing the folder, which may hold all earlier runs' files."""
-        found = self._per_file(_stat, _STAT_TYPE, "path")
-        asked = spread(names, "name").withColumn("path", paths.child(folder, "name"))
-        return asked.where(found["kind"].isNotNull()).select("name")
+    def mark_taken(self, rows: DataFrame, folders: Sequence[str], on_record: DataFrame | None = None) -> DataFrame:
+        """Asks for each name rather than listing the folders, which may hold all earlier runs' files."""
+        prefixes = [paths.folder_prefix(folder) for folder in folders]
+        return rows.withColumn("taken", self._per_file(partial(_is_taken, prefixes=prefixes), pa.bool_(), "name"))
 
     def images_in(
         self, folder: str, extensions: Iterable[str], *, depth: int = 1, content: bool = False
@@ -219,6 +230,10 @@ def _stat(root: str, path: str | None) -> tuple:
         return None, None, None
 
 
+def _is_taken(root: str, name: str, *, prefixes: Sequence[str]) -> bool:
+    return any(_stat(root, prefix + name)[0] for prefix in prefixes)
+
+
 def _read(root: str, path: str | None, *, content: bool) -> tuple:
     kind, size, mtime = _stat(root, path)
     header = data = None

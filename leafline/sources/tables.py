@@ -35,4 +35,5 @@ def stream_table(spark: SparkSession, data_dir: str, table: Table, **options: st
 
 def empty_table(spark: SparkSession, table: Table) -> DataFrame:
     """No rows, in a form that lets the optimizer drop the joins and unions they take part in."""
-    return table.conform(spark.range(1).selectExpr(*(f"NULL AS `{name}`" for name in table.columns))).limit(0)
+    columns = ", ".join(f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in table.columns.items())
+    return spark.sql(f"SELECT {columns} LIMIT 0")

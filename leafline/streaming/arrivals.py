@@ -23,9 +23,10 @@ from leafline.plans.staging import Batch
 from leafline.schemas import RUNS, Table
 from leafline.settings import Settings
 from leafline.sources import filesystem
-from leafline.sources.shared import materialize, spread
+from leafline.sources.changes import Change
+from leafline.sources.shared import spread
 from leafline.sources.storage import TableStorage
-from leafline.sources.store import Change, Snapshot, TableStore
+from leafline.sources.store import Snapshot, TableStore
 from leafline.streaming.scheduled import DEFAULT_INTERVAL_SECONDS
 from leafline.streaming.triggers import start_stream
 
@@ -62,12 +63,10 @@ def ingest_arrivals(
         job = BatchJob(TableStorage(entries), store, outputs_dir, settings, classifier)
         base = store.snapshot()
         if not base.has_batch(_STREAM, batch_id):
-            images = job.storage.images_in(
-                settings.inbox_dir, settings.supported_extensions, content=classifier.needs_content
-            )
-            batch = Batch(store, f"{_STREAM}-{token}-{batch_id}")
-            _record_cycles(job, base, batch, _in_cycles(images, base, interval_seconds, token), batch_id)
-        job.summarize(store.read(CYCLES).where(F.col("batch_id") == batch_id), settings.inbox_dir)
+            images = _in_cycles(job.images_in(settings.inbox_dir), base, interval_seconds, token)
+            _record_cycles(job, base, Batch(store, f"{_STREAM}-{token}-{batch_id}"), images, batch_id)
+        runs = store.read(RUNS).join(store.read(CYCLES).where(F.col("batch_id") == batch_id), "run_id", "left_semi")
+        job.summarize(runs.withColumn("input_dir", F.lit(settings.inbox_dir)))
 
     return start_stream(arrivals, handle, f"{state_dir}/offsets", None if run_once else interval_seconds)
 
@@ -89,7 +88,7 @@ def _in_cycles(images: DataFrame, base: Snapshot, interval_seconds: int, token:
 
 def _record_cycles(job: BatchJob, base: Snapshot, batch: Batch, images: DataFrame, batch_id: int) -> None:
     first_attempts = job.attempt(batch, images)
-    cycles = materialize(with_position(first_attempts.select("ordinal", "run_id").distinct(), ["ordinal"]))
+    cycles = with_position(first_attempts.select("ordinal", "run_id").distinct(), ["ordinal"])
     unmoved = first_attempts.where(F.isnotnull("move_error"))
     attempts = first_attempts.unionByName(_retries(base.read(UNMOVED).unionByName(unmoved), cycles))
     also = [Change(CYCLES, cycles.withColumn("batch_id", F.lit(batch_id))), Change(UNMOVED, unmoved)]

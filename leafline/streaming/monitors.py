@@ -2,11 +2,15 @@
 
 Each is a streaming aggregation whose changed rows are upserted. Those rows hold totals rather than
 increments, so a replayed micro-batch does no harm. There are no watermarks: a row counts however
-late it is, at the price of state that grows with the keys. Use the RocksDB state store for that.
+late it is, at the price of state that grows with the keys and is therefore kept on disk.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -19,9 +23,11 @@ from leafline.operators.review_queue import pending
 from leafline.operators.scoring import model_failure, with_confidence
 from leafline.operators.trends import daily_trends
 from leafline.schemas import Table
+from leafline.session import STATE_ON_DISK, defaults
 from leafline.settings import DEFAULT_THRESHOLD
-from leafline.sources.shared import materialize
-from leafline.sources.store import Change, TableStore, retry_on_conflict
+from leafline.sources.changes import Change
+from leafline.sources.shared import temporary_tables
+from leafline.sources.store import TableStore, retry_on_conflict
 from leafline.streaming.triggers import start_stream
 
 DAILY_TRENDS = Table(
@@ -128,19 +134,30 @@ def _once_each(stream: DataFrame, key: str) -> DataFrame:
     """Drop redeliveries, also across restarts.
 
     A stream's deduplication does not combine rows before its shuffle. So copies are first thinned
-    per input partition, and a flood of one message never lands in a single task.
+    where they are read, and a flood of one message never lands in a single task.
     """
-    thinned = stream.withColumn("partition", F.spark_partition_id()).dropDuplicates([key, "partition"])
-    return thinned.drop("partition").dropDuplicates([key])
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, firsts = np.unique(batch[key].to_numpy(zero_copy_only=False), return_index=True)
+            yield batch.take(firsts)
+
+    return stream.mapInArrow(thin, stream.schema).dropDuplicates([key])
 
 
 def _maintain(
-    totals: DataFrame, table: Table, store: TableStore, interval_seconds: float | None, keep: Column | None = None
+    totals: DataFrame, table: Table, store: TableStore, interval_seconds: float | None, stays: Column | None = None
 ) -> StreamingQuery:
+    """Upsert the changed ``totals``, and remove those of them that no longer meet ``stays``."""
+
     @retry_on_conflict
     def upsert(changed: DataFrame) -> None:
-        rows = changed if keep is None else changed.where(keep)
+        rows = changed if stays is None else changed.where(stays)
         store.commit(store.snapshot(), [Change(table, rows, remove=[changed.select(*table.key)])])
 
-    checkpoint_dir = f"{store.root}/streams/{table.name}"
-    return start_stream(totals, lambda rows, _: upsert(materialize(rows)), checkpoint_dir, interval_seconds, "update")
+    def handle(changed: DataFrame, _: int) -> None:
+        with temporary_tables(store.spark) as keep:
+            upsert(keep(changed))
+
+    with defaults(totals.sparkSession, STATE_ON_DISK):
+        return start_stream(totals, handle, f"{store.root}/streams/{table.name}", interval_seconds, "update")

@@ -21,8 +21,9 @@ from leafline.plans.batch import BatchJob
 from leafline.schemas import OBSERVATIONS, Table
 from leafline.settings import Settings
 from leafline.sources import filesystem
-from leafline.sources.shared import materialize
-from leafline.sources.store import Change, Snapshot, TableStore
+from leafline.sources.changes import Change
+from leafline.sources.shared import temporary_tables
+from leafline.sources.store import Snapshot, TableStore
 from leafline.streaming.polling import DEFAULT_POLL_SECONDS, FolderPoller
 from leafline.streaming.triggers import start_stream
 
@@ -79,7 +80,7 @@ class InboxWatcher:
 
         def ingest(released: DataFrame, batch_id: int) -> None:
             run_id = filesystem.remember(f"{self.state.root}/run_ids/{batch_id}", new_run_id)
-            job.run_paths(released.select(F.lit(0).alias("ordinal"), "path"), run_id=run_id)
+            job.run_folder(self.settings.inbox_dir, only=released, run_id=run_id)
 
         return self.start(observations, poll_seconds, ingest)
 
@@ -88,20 +89,22 @@ class InboxWatcher:
         return self.state.read(STRETCHES)
 
     def _absorb(self, base: Snapshot, arrivals: DataFrame, batch_id: int) -> Snapshot:
-        if base.is_empty(STRETCHES):
-            revised, outdated = stability.find_stretches(arrivals, self.stable_seconds), []
-        else:
-            points = materialize(stability.reopen_points(base.read(STRETCHES), arrivals))
-            revised = stability.revised_stretches(arrivals, points, _log_for(base, points), self.stable_seconds)
-            outdated = [stability.outdated_stretches(base.read(STRETCHES), points)]
-        revised = materialize(revised)
-        first_time = stability.releases(revised).join(base.read(RELEASES), "path", "left_anti")
-        changes = [
-            Change(OBSERVATIONS, arrivals),
-            Change(STRETCHES, revised, remove=outdated),
-            Change(RELEASES, first_time.withColumn("batch_id", F.lit(batch_id))),
-        ]
-        return self.state.commit(base, changes, {OBSERVATIONS.name: batch_id})
+        with temporary_tables(self.state.spark) as keep:
+            if base.is_empty(STRETCHES):
+                found, outdated = stability.find_stretches(arrivals, self.stable_seconds), []
+            else:
+                points = keep(stability.reopen_points(base.read(STRETCHES), arrivals))
+                found = stability.revised_stretches(arrivals, points, _log_for(base, points), self.stable_seconds)
+                outdated = [keep(stability.outdated_stretches(base.read(STRETCHES), points))]
+            revised = self.state.write(STRETCHES, found)
+            announced = base.read(RELEASES).join(revised.rows.select("path").distinct(), "path", "left_semi")
+            first_time = stability.releases(revised.rows).join(announced, "path", "left_anti")
+            changes = [
+                Change(OBSERVATIONS, arrivals),
+                Change(STRETCHES, revised, remove=outdated),
+                Change(RELEASES, first_time.withColumn("batch_id", F.lit(batch_id))),
+            ]
+            return self.state.commit(base, changes, {OBSERVATIONS.name: batch_id})
 
 
 def _log_for(base: Snapshot, points: DataFrame) -> DataFrame:
