@@ -71,7 +71,7 @@ def decode_jpeg(content: bytes) -> np.ndarray:
             codes.update(_huffman_codes(segment))
         elif marker == _QUANTIZATION:
             while segment:
-                width = 1 + (segment[0] >> 4)
+                width = 2 if segment[0] >> 4 else 1
                 scales[segment[0] & 15] = np.frombuffer(segment, f">u{width}", 64, 1).astype(np.float32)
                 segment = segment[1 + 64 * width :]
         elif marker in _FRAMES and not planes:

@@ -39,7 +39,9 @@ def extension(path: Column | str) -> Column:
 
 def has_extension(path: Column | str, extensions: Iterable[str]) -> Column:
     """Whether the suffix is one of ``extensions``, ignoring case on both sides."""
-    return extension(path).isin([allowed.lower() for allowed in extensions])
+    after_last_dot = F.lower(F.substring_index(path, ".", -1))
+    has_stem = F.locate(".", filename(path), 2) > 0
+    return after_last_dot.isin([allowed.lower().removeprefix(".") for allowed in extensions]) & has_stem
 
 
 def folder_prefix(parent: str) -> str:
@@ -55,8 +57,9 @@ def child(parent: str, *names: Column | str) -> Column:
 def directly_in(path: Column | str, parent: str, depth: int = 1) -> Column:
     """Whether the path is ``parent`` plus exactly ``depth`` names. The prefix test reaches Parquet scans."""
     prefix = folder_prefix(parent)
-    names = "/".join(["[^/]++"] * (prefix.count("/") + depth))
-    return F.startswith(path, F.lit(prefix)) & F.regexp_like(path, F.lit(rf"\A{names}\z"))
+    names = prefix.count("/") + depth
+    first_names, one_fewer = (F.substring_index(path, "/", count) for count in (names, names - 1))
+    return F.startswith(path, F.lit(prefix)) & F.equal_null(first_names, path) & (one_fewer != first_names)
 
 
 def normalize(typed: Column | str) -> Column:

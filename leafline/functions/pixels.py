@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 import io
-import struct
-import zlib
 
 import numpy as np
 
@@ -20,7 +18,6 @@ except ImportError:
 # A header of a few bytes can claim any size, and decoding needs memory for all of it.
 MOST_PIXELS = 100_000_000
 
-_DAMAGE = (ValueError, LookupError, ArithmeticError, OSError, SyntaxError, struct.error, zlib.error)
 _LEVELS = np.arange(256)
 _QUANTILES = (0.05, 0.5, 0.95)
 
@@ -37,7 +34,8 @@ def decode_pixels(content: bytes | None) -> np.ndarray | None:
         if Image is not None:
             return np.asarray(Image.open(io.BytesIO(content)).convert("RGB"))
         return decode_png(content) if header[2] == "PNG" else decode_jpeg(content)
-    except _DAMAGE:
+    except Exception:
+        # Damaged bytes can trip a decoder in any way at all, and must never fail a job.
         return None
 
 

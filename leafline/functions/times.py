@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import secrets
 from datetime import UTC, datetime
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -85,13 +86,16 @@ def _as_iso(text: Column) -> Column:
 
 def digit_stamp(time: Column) -> Column:
     """``yyyyMMddHHmmssSSSSSS``."""
-    return F.rpad(F.regexp_replace(time.cast("string"), r"\D", ""), 20, "0")
+    return F.rpad(_without(time.cast("string"), "-: ."), 20, "0")
 
 
 def run_prefix(time: Column) -> Column:
     """``run_<yyyyMMdd>T<HHmmss>Z``: the part of a run id that makes ids sort by time."""
-    stamp = digit_stamp(time)
-    return F.concat(F.lit("run_"), stamp.substr(1, 8), F.lit("T"), stamp.substr(9, 6), F.lit("Z"))
+    return F.concat(F.lit("run_"), _without(F.replace(iso_seconds(time), F.lit("+00:00"), F.lit("Z")), "-:"))
+
+
+def _without(text: Column, characters: str) -> Column:
+    return reduce(F.replace, map(F.lit, characters), text)
 
 
 def new_run_id() -> str:

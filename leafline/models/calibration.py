@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from leafline.functions.text import canonical_label
 from leafline.operators.keyed import per_key
-from leafline.operators.ordering import RANGE, in_ranges
+from leafline.operators.ordering import RANGE, in_ranges, one_range_per_task
 from leafline.operators.review_outcomes import labelled_flags
 from leafline.operators.review_queue import RUN_AND_FILE, last_predictions
 from leafline.sources.shared import materialize
@@ -34,7 +34,7 @@ def calibrate_confidence(flags: DataFrame, predictions: DataFrame) -> DataFrame:
         .groupBy("model_version", "confidence")
         .agg(F.count("*").alias("examples"), F.count_if("is_right").alias("correct"))
     )
-    ranged = in_ranges(points, ["model_version", "confidence"])
+    ranged = one_range_per_task(in_ranges(points, ["model_version", "confidence"]))
     local = materialize(_pool(ranged, ["model_version", RANGE]).drop("calibrated"))
     pools = local.groupBy("model_version", F.col("pool").alias("confidence")).agg(
         F.sum("examples").alias("examples"), F.sum("correct").alias("correct")

@@ -29,7 +29,7 @@ from leafline.schemas import (
     VALIDATION_FAILED,
     Table,
 )
-from leafline.sources.shared import Keep, materialize
+from leafline.sources.shared import Keep, as_table
 
 ATTEMPTS = Table(
     "attempts",
@@ -109,7 +109,7 @@ def repeat_attempts(first_attempts: DataFrame, lines: DataFrame) -> DataFrame:
     return attempts.withColumns(changes).drop("first_ordinal")
 
 
-def number_attempts(attempts: DataFrame, keep: Keep = materialize) -> DataFrame:
+def number_attempts(attempts: DataFrame, keep: Keep = as_table) -> DataFrame:
     """Add how many files, predictions, flags and errors there are up to and including each attempt.
 
     These become ids by adding a table's last id, so the ids of all four tables cost one sort.

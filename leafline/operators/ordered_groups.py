@@ -14,8 +14,8 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from leafline.operators.ordering import RANGE, in_ranges
-from leafline.sources.shared import Keep, materialize
+from leafline.operators.ordering import RANGE, in_ranges, one_range_per_task
+from leafline.sources.shared import materialize
 
 LARGE_GROUP_ROWS = 100_000
 
@@ -83,7 +83,7 @@ class SplitGroups(WholeGroups):
         return lambda rows: rows.join(F.broadcast(ranges.where("continues").select(*keys, "handed")), keys, "left")
 
 
-def ordered_groups(rows: DataFrame, group: str, order_by: Sequence[str], keep: Keep = materialize) -> list[WholeGroups]:
+def ordered_groups(rows: DataFrame, group: str, order_by: Sequence[str]) -> list[WholeGroups]:
     """All rows with a ``group``, as the ordinary groups and, if there are any, the large ones.
 
     Exact repeats cannot be cut apart, so those in large groups count once. Use this only for
@@ -95,5 +95,5 @@ def ordered_groups(rows: DataFrame, group: str, order_by: Sequence[str], keep: K
     if not large:
         return [WholeGroups(rows, group, order_by)]
     is_large = F.col(group).isin(large)
-    ranged = keep(in_ranges(rows.where(is_large).distinct(), [group, *order_by]))
+    ranged = one_range_per_task(materialize(in_ranges(rows.where(is_large).distinct(), [group, *order_by])))
     return [WholeGroups(rows.where(~is_large), group, order_by), SplitGroups(ranged, group, order_by)]

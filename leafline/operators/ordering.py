@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leafline.operators.keyed import per_key
-from leafline.sources.shared import Keep, materialize
+from leafline.sources.shared import Keep, as_table, task_count
 
 RANGE = "sort_range"
 
@@ -28,13 +28,18 @@ def in_ranges(rows: DataFrame, order_by: Sequence[str]) -> DataFrame:
     return rows.repartitionByRange(*order_by).withColumn(RANGE, F.spark_partition_id())
 
 
+def one_range_per_task(ranged: DataFrame) -> DataFrame:
+    """Prepare for a window per ``RANGE``, whose own shuffle would hash several ranges into some tasks."""
+    return ranged.repartitionById(task_count(ranged.sparkSession), RANGE)
+
+
 def with_running_totals(
-    rows: DataFrame, order_by: Sequence[str], amounts: Mapping[str, Column], keep: Keep = materialize
+    rows: DataFrame, order_by: Sequence[str], amounts: Mapping[str, Column], keep: Keep = as_table
 ) -> DataFrame:
     """Add the sum of each amount, a whole number from 0 up, over the rows up to and including each row."""
     so_far = Window.partitionBy(RANGE).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     sums = {name: F.sum(amount).over(so_far) for name, amount in amounts.items()}
-    counted = keep(in_ranges(rows, order_by).withColumns(sums))
+    counted = keep(one_range_per_task(in_ranges(rows, order_by)).withColumns(sums))
     totals = {row[RANGE]: row for row in counted.groupBy(RANGE).max(*amounts).toDF(RANGE, *amounts).collect()}
 
     def with_earlier_ranges(name: str) -> Column:
@@ -45,9 +50,11 @@ def with_running_totals(
     return counted.withColumns({name: with_earlier_ranges(name) for name in amounts}).drop(RANGE)
 
 
-def with_position(rows: DataFrame, order_by: Sequence[str], name: str = "position", *, after: int = 0) -> DataFrame:
+def with_position(
+    rows: DataFrame, order_by: Sequence[str], name: str = "position", *, after: int = 0, keep: Keep = as_table
+) -> DataFrame:
     """Number the rows without gaps in ascending order, starting at ``after + 1``."""
-    return with_running_totals(rows, order_by, {name: F.lit(1)}).withColumn(name, F.col(name) + after)
+    return with_running_totals(rows, order_by, {name: F.lit(1)}, keep).withColumn(name, F.col(name) + after)
 
 
 def largest_id(rows: DataFrame, column: str) -> int:

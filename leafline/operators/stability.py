@@ -117,12 +117,10 @@ def revised_stretches(arrivals: DataFrame, points: DataFrame, log: DataFrame, st
 
     # Found afresh, the reopened stretch is number 1, or number 0 if the file was gone in it.
     reopened_as = (F.isnotnull(signature[0]) & F.isnotnull(signature[1])).cast("int")
-    is_reopened = F.col("sequence") == F.col("reopened.sequence")
-    return STRETCHES.conform(
-        fresh.join(points, "path", "left")
-        .withColumn("sequence", F.col("sequence") + F.zeroifnull(F.col("reopened.sequence") - reopened_as))
-        .withColumn("event", F.when(is_reopened, F.col("reopened.event")).otherwise(F.col("event")))
-    )
+    sequence = F.col("sequence") + F.zeroifnull(F.col("reopened.sequence") - reopened_as)
+    # How it began is known only from before.
+    beginning = {name: f"if(sequence = reopened.sequence, reopened.{name}, {name})" for name in ("event", *SIGNATURE)}
+    return STRETCHES.conform(fresh.join(points, "path", "left").withColumn("sequence", sequence), **beginning)
 
 
 def file_events(stretches: DataFrame) -> DataFrame:

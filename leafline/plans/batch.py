@@ -25,7 +25,7 @@ from leafline.operators.discovery import resolve_manifest
 from leafline.operators.keyed import union_all
 from leafline.operators.lineage import ATTEMPTS, MOVES, RESULTS
 from leafline.operators.scoring import score_images
-from leafline.plans.staging import Batch
+from leafline.plans.staging import Batch, plain_name
 from leafline.schemas import ERRORS, FILES, FLAGS, PREDICTIONS, RUNS, Table
 from leafline.settings import Settings
 from leafline.sources import exports, filesystem
@@ -187,7 +187,7 @@ class BatchJob:
 
         Ids are fixed only here, so they continue whatever other jobs have committed in the meantime.
         """
-        numbered = lineage.number_attempts(attempts, lambda rows: batch.stage("numbered", lambda: rows))
+        numbered = lineage.number_attempts(attempts, batch.keep_as("numbered"))
         exporting = self._result_exports(lineage.batch_results(numbered), run_ids)
         if not isinstance(run_ids, DataFrame):
             run_ids = self.spark.range(1, numPartitions=1).select(F.explode(F.lit(list(run_ids))).alias("run_id"))
@@ -221,7 +221,7 @@ class BatchJob:
 
     def _run(self, input_dirs: Mapping[str, str], attempts: Callable[[Batch], DataFrame]) -> list[FinishedRun]:
         """Do whatever is still missing of the runs of one batch, which is named after the first."""
-        run_ids = list(input_dirs)
+        run_ids = list(map(plain_name, input_dirs))
         batch = Batch(self.store, run_ids[0])
         runs = [FinishedRun(run_id, f"{self.results_dir}/{run_id}", batch) for run_id in run_ids]
         if not self.has_run(batch.name):

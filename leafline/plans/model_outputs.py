@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leafline.functions.times import time_literal, utc_now
-from leafline.operators.keyed import per_key, union_all
+from leafline.operators.keyed import union_all
 from leafline.operators.lineage import as_pending_flags
 from leafline.operators.ordering import with_running_totals
 from leafline.operators.scoring import complete_answers, distinct_outputs
@@ -48,14 +48,14 @@ def ingest_model_outputs(store: TableStore, outputs: DataFrame, threshold: float
     with temporary_tables(store.spark) as keep:
         judged = _with_ids(materialize(_judge(outputs, base, threshold, now)), base, keep)
         errors = ERRORS.conform(judged.where(_is(ERROR)), stage="'predict'", error_message="failure", created_at=clock)
-        set_aside = outputs.join(judged.where(_is(QUARANTINED)), "output_id", "left_semi")
+        set_aside = outputs.distinct().join(judged.where(_is(QUARANTINED)), "output_id", "left_semi")
         changes = [
             Change(PREDICTIONS, judged.where(_is(ACCEPTED, FLAGGED))),
             Change(ERRORS, errors),
             Change(FLAGS, as_pending_flags(judged.where(_is(FLAGGED)), threshold, clock)),
             Change(FILES, update=keep(_file_statuses(judged, base)).withColumn("processed_at", clock)),
             Change(INGESTED_OUTPUTS, judged),
-            Change(QUARANTINED_OUTPUTS, per_key(set_aside, list(MODEL_OUTPUTS.columns))),
+            Change(QUARANTINED_OUTPUTS, set_aside),
         ]
         store.commit(base, changes)
 

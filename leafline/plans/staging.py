@@ -12,19 +12,25 @@ from pyspark.sql import DataFrame
 
 from leafline.functions.times import utc_now
 from leafline.sources import filesystem
+from leafline.sources.shared import Keep
 from leafline.sources.store import TableStore
 
 _PLAIN_NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9_.-]{0,199}")
 
 
+def plain_name(run_id: str) -> str:
+    """The id itself, once it is known to be fit for naming folders."""
+    if not _PLAIN_NAME.fullmatch(run_id):
+        raise ValueError(f"A run id names folders, so it may hold only letters, digits and '_.-': {run_id!r}")
+    return run_id
+
+
 class Batch:
     """The working folder of one batch, in the store that it will be committed to."""
 
     def __init__(self, store: TableStore, name: str) -> None:
-        if not _PLAIN_NAME.fullmatch(name):
-            raise ValueError(f"A run id names folders, so it may hold only letters, digits and '_.-': {name!r}")
         self.spark = store.spark
-        self.name = name
+        self.name = plain_name(name)
         self.folder = f"{store.root}/staging/{name}"
 
     @property
@@ -47,6 +53,10 @@ class Batch:
                 filesystem.write_text(self._marker(step), json.dumps(written), replace=False)
         return self.read(step)
 
+    def keep_as(self, step: str) -> Keep:
+        """``stage`` for operators that take a way to keep their rows."""
+        return lambda rows: self.stage(step, lambda: rows)
+
     def has(self, step: str) -> bool:
         return filesystem.exists(self._marker(step))
 

@@ -81,7 +81,8 @@ def read_csv(spark: SparkSession, source: str, schema: str, line_end: str | None
     For files from other tools, ``line_end=None`` detects each file's line ending; line breaks
     inside its fields are then turned into line feeds too.
     """
-    reader = spark.read.options(**_CSV_DIALECT, **_ACCEPTED_TIME)
+    # Left alone, the parser takes NUL for this character and drops it from the text.
+    reader = spark.read.options(**_CSV_DIALECT, **_ACCEPTED_TIME, charToEscapeQuoteEscaping='"')
     return reader.csv(source, schema, multiLine=True, lineSep=line_end, enforceSchema=False)
 
 

@@ -88,7 +88,8 @@ def _in_cycles(images: DataFrame, base: Snapshot, interval_seconds: int, token:
 
 def _record_cycles(job: BatchJob, base: Snapshot, batch: Batch, images: DataFrame, batch_id: int) -> None:
     first_attempts = job.attempt(batch, images)
-    cycles = with_position(first_attempts.select("ordinal", "run_id").distinct(), ["ordinal"])
+    due = first_attempts.select("ordinal", "run_id").distinct()
+    cycles = with_position(due, ["ordinal"], keep=batch.keep_as("cycles"))
     unmoved = first_attempts.where(F.isnotnull("move_error"))
     attempts = first_attempts.unionByName(_retries(base.read(UNMOVED).unionByName(unmoved), cycles))
     also = [Change(CYCLES, cycles.withColumn("batch_id", F.lit(batch_id))), Change(UNMOVED, unmoved)]
