@@ -4,6 +4,15 @@ import sys
 
 from pyspark import cloudpickle
 
+from leafline.models.classifiers import PerImageClassifier
+from leafline.plans.batch import BatchJob
+from leafline.schemas import Lineage
+from leafline.settings import Settings
+from leafline.sources.storage import FolderStorage, TableStorage
+from leafline.sources.store import TableStore
+
+__all__ = ["BatchJob", "FolderStorage", "Lineage", "PerImageClassifier", "Settings", "TableStorage", "TableStore"]
+
 # The few functions that run in Python workers travel with their tasks, so executors need no
 # installed copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -5,6 +5,8 @@ from __future__ import annotations
 import json
 import logging
 import secrets
+import signal
+import threading
 from collections.abc import Sequence
 from datetime import datetime
 
@@ -29,7 +31,8 @@ from leafline.sources.storage import FolderStorage
 from leafline.sources.store import TableStore
 from leafline.sources.tables import read_lineage
 from leafline.streaming.scheduled import schedule_inbox, schedule_report
-from leafline.streaming.watcher import watch_inbox
+from leafline.streaming.triggers import stop_between_batches
+from leafline.streaming.watcher import InboxWatcher
 
 logger = logging.getLogger(__name__)
 
@@ -72,7 +75,8 @@ class Commands:
 
     def watch(self, stable_seconds: float, poll_seconds: float) -> None:
         """Ingest each upload to the inbox once it has stopped changing, until interrupted."""
-        self._wait_for(watch_inbox(self._job(), f"{self.store.root}/streams/watch", stable_seconds, poll_seconds))
+        watcher = InboxWatcher.ingesting(self._job(), f"{self.store.root}/streams/watcher", stable_seconds)
+        _wait_for(watcher.watch(self.storage, poll_seconds))
 
     def schedule(self, job: str, interval_seconds: float, run_once: bool) -> None:
         """Run the inbox, or report on the newest run, at an interval until interrupted."""
@@ -81,7 +85,7 @@ class Commands:
         else:
             query = schedule_report(self.store, self.settings.outputs_dir, interval_seconds, run_once=run_once)
         if query is not None:
-            self._wait_for([query])
+            _wait_for(query)
 
     def ingest_outputs(self, location: str) -> None:
         """Merge the raw answers of a model that runs elsewhere into the history."""
@@ -160,14 +164,17 @@ class Commands:
     def _job(self) -> BatchJob:
         return BatchJob(self.storage, self.store.create(), self.settings.outputs_dir, self.settings)
 
-    def _wait_for(self, queries: Sequence[StreamingQuery]) -> None:
-        try:
-            self.spark.streams.awaitAnyTermination()
-        except KeyboardInterrupt:
-            logger.info("Stopping; the next start resumes from here")
-        finally:
-            for query in queries:
-                query.stop()
+
+def _wait_for(query: StreamingQuery) -> None:
+    """Block until the query fails, or stop it on Ctrl-C or SIGTERM. The next start resumes where it was."""
+    stopping = threading.Event()
+    for number in (signal.SIGINT, signal.SIGTERM):
+        signal.signal(number, lambda *_: stopping.set())
+    while not stopping.wait(1):
+        if query.awaitTermination(0.01):
+            return
+    logger.info("Stopping after the current cycle")
+    stop_between_batches(query)
 
 
 def _deliver(result: DataFrame, rows: int, csv: str | None) -> None:

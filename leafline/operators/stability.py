@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leafline.functions.times import MICROS_PER_SECOND, add_micros
-from leafline.operators.keyed import latest, per_key, union_all
+from leafline.operators.keyed import per_key, union_all
 from leafline.operators.ordered_groups import MAX, SUM, WholeGroups, ordered_groups
 from leafline.schemas import OBSERVATIONS, Table
 
@@ -38,6 +38,19 @@ STRETCHES = Table(
     key=("path", "sequence"),
 )
 
+PENDING_UPLOADS = Table(
+    "pending_uploads",
+    {
+        "path": "string",
+        "first_seen": "timestamp_ntz",
+        "last_change_at": "timestamp_ntz",
+        "last_seen": "timestamp_ntz",
+        "size_bytes": "bigint",
+        "mtime_ns": "bigint",
+    },
+    key=("path",),
+)
+
 
 def is_present() -> Column:
     return F.isnotnull("size_bytes") & F.isnotnull("mtime_ns")
@@ -137,15 +150,15 @@ def releases(stretches: DataFrame) -> DataFrame:
 
 
 def unsettled(stretches: DataFrame) -> DataFrame:
-    """The paths that are still there but were never released."""
-    last = latest(["sequence"], F.col("since").alias("last_change_at"), "last_seen", *SIGNATURE)
-    return (
-        stretches.groupBy("path")
-        .agg(F.min("since").alias("first_seen"), F.count("ready_at").alias("settled"), last.alias("last"))
-        .select("*", "last.*")
-        .where((F.col("settled") == 0) & is_present())
-        .select("path", "first_seen", "last_change_at", "last_seen", *SIGNATURE)
+    """The ``PENDING_UPLOADS``: paths that are still there but were never released."""
+    last = {"last_change_at": "since", **{name: name for name in SIGNATURE}}
+    histories = stretches.groupBy("path").agg(
+        F.min("since").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
+        F.count("ready_at").alias("times_settled"),
+        *(F.max_by(column, "sequence").alias(name) for name, column in last.items()),
     )
+    return PENDING_UPLOADS.conform(histories.where((F.col("times_settled") == 0) & is_present()))
 
 
 def ignored_uploads(stretches: DataFrame) -> DataFrame:

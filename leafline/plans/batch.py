@@ -42,6 +42,7 @@ BATCH_SUMMARY = Table(
 
 _RESULT_FILES = {exports.CSV: "results.csv", exports.JSON: "results.json"}
 _SUMMARY_FILE = "summary.json"
+_LAST_STEP = "numbered"
 
 
 @dataclass(frozen=True)
@@ -67,7 +68,7 @@ class FinishedRun:
 
     def attempts(self) -> DataFrame:
         """Every attempt in full, including its path and where the file went."""
-        return ATTEMPTS.conform(self.batch.read("numbered").where(F.col("run_id") == self.run_id))
+        return ATTEMPTS.conform(self.batch.read(_LAST_STEP).where(F.col("run_id") == self.run_id))
 
 
 class BatchJob:
@@ -187,7 +188,7 @@ class BatchJob:
 
         Ids are fixed only here, so they continue whatever other jobs have committed in the meantime.
         """
-        numbered = lineage.number_attempts(attempts, batch.keep_as("numbered"))
+        numbered = lineage.number_attempts(attempts, batch.keep_as(_LAST_STEP))
         exporting = self._result_exports(lineage.batch_results(numbered), run_ids)
         if not isinstance(run_ids, DataFrame):
             run_ids = self.spark.range(1, numPartitions=1).select(F.explode(F.lit(list(run_ids))).alias("run_id"))
@@ -207,6 +208,7 @@ class BatchJob:
         }
         changes = [*(Change(table, rows) for table, rows in added.items()), *also]
         self.store.commit(base, changes, stream_batch, alongside=exporting)
+        batch.discard_all_but(_LAST_STEP)
 
     def summarize(self, runs: DataFrame) -> None:
         """Write the summary of committed ``runs``, which also have an ``input_dir``, beside their results."""

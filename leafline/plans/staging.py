@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import json
 import re
-import uuid
 from collections.abc import Callable
 from datetime import datetime
 
@@ -12,6 +11,7 @@ from pyspark.sql import DataFrame
 
 from leafline.functions.times import utc_now
 from leafline.sources import filesystem
+from leafline.sources.filesystem import OwnFolder
 from leafline.sources.shared import Keep
 from leafline.sources.store import TableStore
 
@@ -32,6 +32,7 @@ class Batch:
         self.spark = store.spark
         self.name = plain_name(name)
         self.folder = f"{store.root}/staging/{name}"
+        self._written: list[tuple[str, OwnFolder]] = []
 
     @property
     def started_at(self) -> datetime:
@@ -46,9 +47,10 @@ class Batch:
         They are built anew for as long as ``accept`` turns them down.
         """
         while not self.has(step):
-            rows = build()
-            written = {"subfolder": f"{step}-{uuid.uuid4().hex[:12]}", "schema": rows.schema.toNullable().toDDL()}
-            rows.write.parquet(f"{self.folder}/{written['subfolder']}")
+            rows, target = build(), OwnFolder(self.folder, step)
+            self._written.append((step, target))
+            rows.write.parquet(target.location)
+            written = {"subfolder": target.name, "schema": rows.schema.toNullable().toDDL()}
             if accept is None or accept(self._read(**written)):
                 filesystem.write_text(self._marker(step), json.dumps(written), replace=False)
         return self.read(step)
@@ -63,6 +65,12 @@ class Batch:
     def read(self, step: str) -> DataFrame:
         return self._read(**json.loads(filesystem.read_text(self._marker(step))))
 
+    def discard_all_but(self, kept_step: str) -> None:
+        """Once the batch is committed, remove the other steps' rows, as far as this very object wrote them."""
+        for step, folder in self._written:
+            if step != kept_step:
+                folder.remove()
+
     def _marker(self, step: str) -> str:
         return f"{self.folder}/{step}.json"
 

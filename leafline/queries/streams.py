@@ -11,19 +11,20 @@ from leafline.queries.workspace import new_job, new_outputs, new_store, table_st
 from leafline.schemas import DECISIONS, FLAGS, MODEL_OUTPUTS, OBSERVATIONS, PREDICTIONS, STORAGE_ENTRIES
 from leafline.sources.shared import scratch_dir
 from leafline.sources.tables import stream_table
-from leafline.streaming import arrivals, monitors
+from leafline.streaming import monitors
+from leafline.streaming.arrivals import ArrivalSchedule
 from leafline.streaming.watcher import InboxWatcher
 
 
-def _watched_stretches(spark: SparkSession, data_dir: str) -> DataFrame:
+def _caught_up_watcher(spark: SparkSession, data_dir: str) -> InboxWatcher:
     watcher = InboxWatcher(spark, scratch_dir(spark, "watcher"))
-    watcher.start(stream_table(spark, data_dir, OBSERVATIONS)).awaitTermination()
-    return watcher.stretches()
+    watcher.follow(stream_table(spark, data_dir, OBSERVATIONS)).awaitTermination()
+    return watcher
 
 
 def observe_inbox(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log of inbox files appearing, changing and vanishing."""
-    return stability.file_events(_watched_stretches(spark, data_dir))
+    return stability.file_events(_caught_up_watcher(spark, data_dir).stretches())
 
 
 OBSERVE_INBOX_SQL = f"""{WITH_LOOKS}
@@ -35,7 +36,7 @@ FROM looks WHERE changed"""
 
 def stable_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each upload's release, once it had stayed unchanged for three seconds."""
-    return stability.releases(_watched_stretches(spark, data_dir)).drop("sequence")
+    return stability.releases(_caught_up_watcher(spark, data_dir).stretches()).drop("sequence")
 
 
 STABLE_FILES_SQL = f"""{WITH_LOOKS}
@@ -44,7 +45,7 @@ SELECT path, since AS stable_since, observed_at AS ready_at, size_bytes, mtime_n
 
 def unsettled_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The uploads that the watcher still holds back because they never settled."""
-    return stability.unsettled(_watched_stretches(spark, data_dir))
+    return _caught_up_watcher(spark, data_dir).pending()
 
 
 UNSETTLED_UPLOADS_SQL = f"""{WITH_LOOKS}
@@ -56,7 +57,7 @@ QUALIFY turn = max(turn) OVER (PARTITION BY path) AND signature IS NOT NULL"""
 
 def process_once(spark: SparkSession, data_dir: str) -> DataFrame:
     """The paths whose later uploads were ignored, because a released path is never queued again."""
-    return stability.ignored_uploads(_watched_stretches(spark, data_dir))
+    return stability.ignored_uploads(_caught_up_watcher(spark, data_dir).stretches())
 
 
 PROCESS_ONCE_SQL = f"""{WITH_LOOKS}
@@ -68,8 +69,9 @@ WHERE looks.turn > released.turn AND looks.signature <> released.signature GROUP
 
 def watched_inbox_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest each upload once it has settled; gives each one's outcome from the lineage written."""
-    job, watcher = new_job(spark, table_storage(spark, data_dir)), InboxWatcher(spark, scratch_dir(spark, "watcher"))
-    watcher.start_ingest(stream_table(spark, data_dir, OBSERVATIONS), job).awaitTermination()
+    job = new_job(spark, table_storage(spark, data_dir))
+    watcher = InboxWatcher.ingesting(job, scratch_dir(spark, "watcher"))
+    watcher.follow(stream_table(spark, data_dir, OBSERVATIONS)).awaitTermination()
     stored = job.store.lineage()
     return (
         stored.files.withColumnsRenamed({"original_path": "path", "status": "file_status"})
@@ -89,10 +91,10 @@ FROM ({STABLE_FILES_SQL}) JOIN inbox USING (path)"""
 
 def scheduled_inbox_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the inbox's arrivals in cycles of thirty seconds; gives each cycle's run."""
-    store, entries = new_store(spark), stream_table(spark, data_dir, STORAGE_ENTRIES)
-    arrivals.ingest_arrivals(entries, store, new_outputs(spark), run_once=True).awaitTermination()
+    schedule = ArrivalSchedule(stream_table(spark, data_dir, STORAGE_ENTRIES), new_store(spark), new_outputs(spark))
+    schedule.start(run_once=True).awaitTermination()
     shown = ["cycle_at", "run_id", "total_files", "successful_files", "failed_files", "avg_confidence"]
-    return arrivals.recorded_cycles(store).select(shown)
+    return schedule.cycles().select(shown)
 
 
 SCHEDULED_INBOX_INGEST_SQL = f"""{WITH_IMAGES},

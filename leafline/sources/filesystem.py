@@ -180,16 +180,27 @@ def move_once(source: str, destination: str) -> None:
             raise
 
 
+class OwnFolder:
+    """A location below ``parent`` under a new, random name. No other kind of folder is ever removed."""
+
+    def __init__(self, parent: str, prefix: str) -> None:
+        self.name = f"{prefix}-{uuid.uuid4().hex}"
+        self.location = f"{parent}/{self.name}"
+
+    def remove(self) -> None:
+        if exists(self.location):
+            system, path = _locate(self.location)
+            system.delete_dir(path)
+
+
 @contextmanager
 def temporary_folder(parent: str) -> Iterator[str]:
-    """A fresh, hidden location below ``parent``. Whatever was put there is removed afterwards."""
-    folder = f"{parent}/_staging-{uuid.uuid4().hex}"
+    """A fresh location that readers of ``parent`` do not see. Whatever was put there is removed afterwards."""
+    folder = OwnFolder(parent, "_staging")
     try:
-        yield f"{folder}/files"
+        yield f"{folder.location}/files"
     finally:
-        if exists(folder):
-            system, path = _locate(folder)
-            system.delete_dir(path)
+        folder.remove()
 
 
 def _partial_beside(system: arrow_fs.FileSystem, path: str) -> str:

@@ -26,7 +26,7 @@ def shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         configured = spark.conf.get(CHECKPOINT_SETTING, None)
-        if configured is None and context.master.partition("[")[0] != "local":
+        if configured is None and not _is_single_machine(spark):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
         context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="leafline-"))
     return context.getCheckpointDir()
@@ -64,11 +64,15 @@ def temporary_tables(spark: SparkSession) -> Iterator[Keep]:
 
 
 def task_count(spark: SparkSession) -> int:
-    """Enough tasks to keep every core busy."""
-    configured = spark.conf.get("spark.sql.shuffle.partitions")
-    return max(int(configured) if configured.isdigit() else 1, spark.sparkContext.defaultParallelism)
+    """Enough tasks to keep every core busy. A cluster may still be growing, so it also goes by its settings."""
+    cores, configured = spark.sparkContext.defaultParallelism, spark.conf.get("spark.sql.shuffle.partitions")
+    return max(cores, int(configured)) if configured.isdigit() and not _is_single_machine(spark) else cores
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Use every core for rows that are small but stand for much work, which Spark cannot know."""
     return rows.repartition(task_count(rows.sparkSession), *keys)
+
+
+def _is_single_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"

@@ -1,36 +1,37 @@
 """Scheduled ingestion from a stream of storage entries, timed by when each upload ended.
 
-A file belongs to the first cycle at or after its ``modified_at``, and each cycle with an arrival is
-one run. All cycles of a micro-batch are worked out together, so catching up on a backlog costs a
-few Spark jobs rather than a few for every cycle.
+A file belongs to the first cycle at or after its ``modified_at``, or to the next one if that cycle
+is on record already. Each cycle is one run. All cycles of a micro-batch are worked out together, so
+catching up on a backlog costs a few Spark jobs rather than a few for every cycle.
 """
 
 from __future__ import annotations
 
 import secrets
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from leafline.functions.times import ceil_time, from_unix_seconds, run_prefix, unix_seconds
+from leafline.functions import times
 from leafline.models.classifiers import Classifier
 from leafline.models.package import load_classifier
 from leafline.operators.lineage import ATTEMPTS
 from leafline.operators.ordering import with_position
 from leafline.plans.batch import BatchJob
 from leafline.plans.staging import Batch
-from leafline.schemas import RUNS, Table
+from leafline.schemas import RUNS, STORAGE_ENTRIES, Table
 from leafline.settings import Settings
 from leafline.sources import filesystem
 from leafline.sources.changes import Change
 from leafline.sources.shared import spread
 from leafline.sources.storage import TableStorage
 from leafline.sources.store import Snapshot, TableStore
+from leafline.sources.tables import empty_table
 from leafline.streaming.scheduled import DEFAULT_INTERVAL_SECONDS
-from leafline.streaming.triggers import start_stream
+from leafline.streaming.triggers import every, start_stream
 
-# A cycle's ordinal is its time in seconds since 1970.
+# The cycles that had an arrival. A cycle's ordinal is its time in seconds since 1970.
 CYCLES = Table(
     "ingest_cycles", {"ordinal": "bigint", "run_id": "string", "batch_id": "bigint"}, ("ordinal",), numbered=True
 )
@@ -38,62 +39,83 @@ CYCLES = Table(
 # The first attempt at each file that could not be moved, and that every later cycle finds again.
 UNMOVED = Table("unmoved_files", ATTEMPTS.columns, key=("path",))
 
-_STREAM = "arrivals"
-
-
-def ingest_arrivals(
-    arrivals: DataFrame,
-    store: TableStore,
-    outputs_dir: str,
-    interval_seconds: int = DEFAULT_INTERVAL_SECONDS,
-    *,
-    run_once: bool = False,
-    settings: Settings = Settings(),
-    classifier: Classifier | None = None,
-) -> StreamingQuery:
-    """Record the cycles of a stream of storage entries; with ``run_once``, those that have arrived so far.
-
-    A file that turns up after its cycle was recorded joins the next one.
-    """
-    state_dir = f"{store.root}/streams/{_STREAM}"
-    token = filesystem.remember(f"{state_dir}/token", lambda: secrets.token_hex(4))
-    classifier = classifier or load_classifier(store.spark, settings)
-
-    def handle(entries: DataFrame, batch_id: int) -> None:
-        job = BatchJob(TableStorage(entries), store, outputs_dir, settings, classifier)
-        base = store.snapshot()
+_STREAM, _TICKS = "arrivals", "arrival_ticks"
+
+
+class ArrivalSchedule:
+    """Records a stream of storage entries in a store, as one run for every ``interval_seconds``."""
+
+    def __init__(
+        self,
+        arrivals: DataFrame,
+        store: TableStore,
+        outputs_dir: str,
+        interval_seconds: int = DEFAULT_INTERVAL_SECONDS,
+        settings: Settings = Settings(),
+        classifier: Classifier | None = None,
+    ) -> None:
+        self.arrivals = arrivals
+        self.store = store
+        self.outputs_dir = outputs_dir
+        self.interval_seconds = interval_seconds
+        self.settings = settings
+        self.classifier = classifier or load_classifier(store.spark, settings)
+        self.state_dir = f"{store.root}/streams/{_STREAM}"
+        self._token = filesystem.remember(f"{self.state_dir}/token", lambda: secrets.token_hex(4))
+
+    def start(self, *, run_once: bool = False) -> StreamingQuery:
+        """Call ``tick`` at every interval; with ``run_once``, only record what has arrived so far.
+
+        A tick that fails is logged, and the next one takes up its arrivals.
+        """
+        if run_once:
+            return start_stream(self.arrivals, self._record_arrivals, f"{self.state_dir}/offsets")
+        return every(self.store.spark, self.interval_seconds, self.tick, f"{self.state_dir}/ticks")
+
+    def tick(self, number: int) -> None:
+        """Record what has arrived. If nothing has, the run is of the unmoved files alone, or else empty."""
+        before = self.store.snapshot()
+        self.start(run_once=True).awaitTermination()
+        if self.store.snapshot().last_id(CYCLES) != before.last_id(CYCLES) or before.has_batch(_TICKS, number):
+            return
+        job, batch = self._job(empty_table(self.store.spark, STORAGE_ENTRIES)), Batch(self.store, times.new_run_id())
+        retries = ATTEMPTS.conform(before.read(UNMOVED), run_id=F.lit(batch.name), ordinal="0")
+        job.record(batch, _dated_anew(retries, batch), [batch.name], stream_batch={_TICKS: number})
+        self._summarize(job, self.store.read(RUNS).where(F.col("run_id") == batch.name))
+
+    def cycles(self) -> DataFrame:
+        """The time, as ``cycle_at``, and the run of each cycle that had an arrival."""
+        snapshot, cycle_at = self.store.snapshot(), times.from_unix_seconds(F.col("ordinal")).alias("cycle_at")
+        return snapshot.read(CYCLES).select(cycle_at, "run_id").join(snapshot.read(RUNS), "run_id")
+
+    def _record_arrivals(self, entries: DataFrame, batch_id: int) -> None:
+        job, base = self._job(entries), self.store.snapshot()
         if not base.has_batch(_STREAM, batch_id):
-            images = _in_cycles(job.images_in(settings.inbox_dir), base, interval_seconds, token)
-            _record_cycles(job, base, Batch(store, f"{_STREAM}-{token}-{batch_id}"), images, batch_id)
-        runs = store.read(RUNS).join(store.read(CYCLES).where(F.col("batch_id") == batch_id), "run_id", "left_semi")
-        job.summarize(runs.withColumn("input_dir", F.lit(settings.inbox_dir)))
+            batch = Batch(self.store, f"{_STREAM}-{self._token}-{batch_id}")
+            images = job.images_in(self.settings.inbox_dir).withColumn("ordinal", self._cycle_of_entry(base))
+            first_attempts = job.attempt(batch, images.withColumn("run_id", self._run_of_cycle()))
+            due = first_attempts.select("ordinal", "run_id").distinct()
+            cycles = with_position(due, ["ordinal"], keep=batch.keep_as("cycles"))
+            unmoved = first_attempts.where(F.isnotnull("move_error"))
+            retries = _retries(_dated_anew(base.read(UNMOVED), batch).unionByName(unmoved), cycles)
+            also = [Change(CYCLES, cycles.withColumn("batch_id", F.lit(batch_id))), Change(UNMOVED, unmoved)]
+            job.record(batch, first_attempts.unionByName(retries), cycles, also, {_STREAM: batch_id})
+        recorded = self.store.read(CYCLES).where(F.col("batch_id") == batch_id)
+        self._summarize(job, self.store.read(RUNS).join(recorded, "run_id", "left_semi"))
 
-    return start_stream(arrivals, handle, f"{state_dir}/offsets", None if run_once else interval_seconds)
+    def _cycle_of_entry(self, base: Snapshot) -> Column:
+        due = times.unix_seconds(times.ceil_time(F.col("modified_at"), self.interval_seconds))
+        return due if base.is_empty(CYCLES) else F.greatest(due, F.lit(base.last_id(CYCLES) + self.interval_seconds))
 
+    def _run_of_cycle(self) -> Column:
+        digits = F.sha2(F.concat_ws("-", F.lit(self._token), "ordinal"), 256).substr(1, 8)
+        return F.concat_ws("_", times.run_prefix(times.from_unix_seconds(F.col("ordinal"))), digits)
 
-def recorded_cycles(store: TableStore) -> DataFrame:
-    """Each cycle's time, as ``cycle_at``, with its run."""
-    snapshot = store.snapshot()
-    cycles = snapshot.read(CYCLES).select(from_unix_seconds(F.col("ordinal")).alias("cycle_at"), "run_id")
-    return cycles.join(snapshot.read(RUNS), "run_id")
+    def _job(self, entries: DataFrame) -> BatchJob:
+        return BatchJob(TableStorage(entries), self.store, self.outputs_dir, self.settings, self.classifier)
 
-
-def _in_cycles(images: DataFrame, base: Snapshot, interval_seconds: int, token: str) -> DataFrame:
-    next_free = None if base.is_empty(CYCLES) else base.last_id(CYCLES) + interval_seconds
-    ordinal = F.greatest(unix_seconds(ceil_time(F.col("modified_at"), interval_seconds)), F.lit(next_free))
-    digits = F.sha2(F.concat_ws("-", F.lit(token), "ordinal"), 256).substr(1, 8)
-    run_id = F.concat_ws("_", run_prefix(from_unix_seconds(F.col("ordinal"))), digits)
-    return images.withColumn("ordinal", ordinal).withColumn("run_id", run_id)
-
-
-def _record_cycles(job: BatchJob, base: Snapshot, batch: Batch, images: DataFrame, batch_id: int) -> None:
-    first_attempts = job.attempt(batch, images)
-    due = first_attempts.select("ordinal", "run_id").distinct()
-    cycles = with_position(due, ["ordinal"], keep=batch.keep_as("cycles"))
-    unmoved = first_attempts.where(F.isnotnull("move_error"))
-    attempts = first_attempts.unionByName(_retries(base.read(UNMOVED).unionByName(unmoved), cycles))
-    also = [Change(CYCLES, cycles.withColumn("batch_id", F.lit(batch_id))), Change(UNMOVED, unmoved)]
-    job.record(batch, attempts, cycles, also, {_STREAM: batch_id})
+    def _summarize(self, job: BatchJob, runs: DataFrame) -> None:
+        job.summarize(runs.withColumn("input_dir", F.lit(self.settings.inbox_dir)))
 
 
 def _retries(unmoved: DataFrame, cycles: DataFrame) -> DataFrame:
@@ -102,3 +124,8 @@ def _retries(unmoved: DataFrame, cycles: DataFrame) -> DataFrame:
     waiting = unmoved.join(cycles.drop("run_id"), "ordinal", "left").where(next_cycle <= last_cycle)
     again = spread(waiting, "path").withColumn("position", F.explode(F.sequence(next_cycle, last_cycle)))
     return ATTEMPTS.conform(again.drop("ordinal", "run_id").join(cycles, "position"))
+
+
+def _dated_anew(attempts: DataFrame, batch: Batch) -> DataFrame:
+    now = times.time_literal(batch.started_at)
+    return attempts.withColumns({"discovered_at": now, "processed_at": F.when(F.isnotnull("processed_at"), now)})

@@ -1,61 +1,28 @@
-"""A polled folder as a stream of observations.
+"""A polled folder as a source of observations.
 
 Spark's file source reports a path once and never reports an empty file, so it cannot tell whether
-an upload is still growing. Instead every poll is appended to a Parquet log, and that is streamed.
-Unlike the folder, the log can be replayed after a stop.
+an upload is still growing. A poll looks at every file anew, including those that were there first.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from leafline.functions.times import time_literal, utc_now
-from leafline.operators.keyed import union_all
 from leafline.operators.stability import is_present
 from leafline.schemas import OBSERVATIONS
 from leafline.settings import Settings
-from leafline.sources import filesystem
-from leafline.sources.shared import materialize
+from leafline.sources.shared import Keep
 from leafline.sources.storage import FolderStorage
-from leafline.sources.tables import empty_table, read_table, stream_table, table_path
-from leafline.streaming.triggers import every
 
 DEFAULT_POLL_SECONDS = 1.0
 
 
-class FolderPoller:
-    """Looks at the supported files of an inbox, those that were there before it started included."""
-
-    def __init__(self, storage: FolderStorage, log_dir: str, settings: Settings = Settings()) -> None:
-        self.spark = storage.spark
-        self.storage = storage
-        self.log_dir = filesystem.qualify(self.spark, log_dir)
-        self.settings = settings
-        self._last_poll = self._last_logged_poll()
-
-    def poll(self) -> None:
-        """Log each file's signature, and an empty one for each file that has gone since the last poll."""
-        present = self.storage.signatures_in(self.settings.inbox_dir, self.settings.supported_extensions)
-        looks = materialize(
-            union_all([present, self._last_poll.where(is_present()).select("path")])
-            .groupBy("path")
-            .agg(F.max("size_bytes").alias("size_bytes"), F.max("mtime_ns").alias("mtime_ns"))
-        ).withColumn("observed_at", time_literal(utc_now()))
-        if not looks.isEmpty():
-            looks.write.mode("append").parquet(table_path(self.log_dir, OBSERVATIONS))
-        self._last_poll = looks
-
-    def start(self, poll_seconds: float = DEFAULT_POLL_SECONDS) -> StreamingQuery:
-        return every(self.spark, poll_seconds, lambda _: self.poll(), f"{self.log_dir}/ticks")
-
-    def observations(self) -> DataFrame:
-        """The log as a stream."""
-        return stream_table(self.spark, self.log_dir, OBSERVATIONS)
-
-    def _last_logged_poll(self) -> DataFrame:
-        if not filesystem.exists(table_path(self.log_dir, OBSERVATIONS)):
-            return empty_table(self.spark, OBSERVATIONS)
-        log = read_table(self.spark, self.log_dir, OBSERVATIONS)
-        return log.where(F.col("observed_at") == log.select(F.max("observed_at")).scalar())
+def poll_inbox(storage: FolderStorage, settings: Settings, last_poll: DataFrame, keep: Keep) -> DataFrame:
+    """Each supported file's signature, and an empty one for each file that has gone since the last poll.
+
+    All of them carry the time at which the poll ended.
+    """
+    present = storage.signatures_in(settings.inbox_dir, settings.supported_extensions)
+    looks = keep(present.join(last_poll.where(is_present()).select("path"), "path", "full"))
+    return OBSERVATIONS.conform(looks, observed_at=time_literal(utc_now()))

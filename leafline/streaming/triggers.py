@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import time
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +31,18 @@ def start_stream(
     return writer.foreachBatch(handle).start()
 
 
+def stop_between_batches(query: StreamingQuery) -> None:
+    """Let the micro-batch under way finish first. Stopping at once is safe too, but wastes its work."""
+
+    def last_finished() -> int | None:
+        return progress.batchId if (progress := query.lastProgress) else None
+
+    before = last_finished()
+    while query.isActive and query.status["isTriggerActive"] and last_finished() == before:
+        time.sleep(0.01)
+    query.stop()
+
+
 def every(
     spark: SparkSession, interval_seconds: float, job: Callable[[int], object], checkpoint_dir: str
 ) -> StreamingQuery:
@@ -41,5 +54,9 @@ def every(
         except Exception:
             logger.exception("Cycle %d failed", number)
 
-    ticks = spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
-    return start_stream(ticks, cycle, checkpoint_dir, interval_seconds)
+    return start_stream(ticks(spark), cycle, checkpoint_dir, interval_seconds)
+
+
+def ticks(spark: SparkSession) -> DataFrame:
+    """A stream that has something for every trigger, so that its micro-batches number the intervals."""
+    return spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()

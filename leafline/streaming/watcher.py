@@ -7,7 +7,8 @@ the time need not pass through a single task.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,27 +17,30 @@ from pyspark.sql.streaming import StreamingQuery
 from leafline.functions import paths
 from leafline.functions.times import new_run_id, time_literal
 from leafline.operators import stability
-from leafline.operators.stability import DEFAULT_STABLE_SECONDS, STRETCHES
-from leafline.plans.batch import BatchJob
+from leafline.operators.stability import DEFAULT_STABLE_SECONDS, PENDING_UPLOADS, STRETCHES
+from leafline.plans.batch import BatchJob, FinishedRun
 from leafline.schemas import OBSERVATIONS, Table
 from leafline.settings import Settings
 from leafline.sources import filesystem
-from leafline.sources.changes import Change
-from leafline.sources.shared import temporary_tables
+from leafline.sources.changes import Change, Part
+from leafline.sources.shared import Keep, temporary_tables
+from leafline.sources.storage import FolderStorage
 from leafline.sources.store import Snapshot, TableStore
-from leafline.streaming.polling import DEFAULT_POLL_SECONDS, FolderPoller
-from leafline.streaming.triggers import start_stream
+from leafline.streaming.polling import DEFAULT_POLL_SECONDS, poll_inbox
+from leafline.streaming.triggers import start_stream, ticks
 
 # Each path's release as it was announced, which happens once and is never taken back.
-RELEASES = Table(
-    "releases",
-    {"path": "string", "ready_at": "timestamp_ntz", "batch_id": "bigint"},
-    key=("path",),
-)
+RELEASES = Table("releases", {"path": "string", "ready_at": "timestamp_ntz", "batch_id": "bigint"}, key=("path",))
+
+LAST_POLL = Table("last_poll", OBSERVATIONS.columns, key=("path",))
 
 
 class InboxWatcher:
-    """Follows a stream of observations of an inbox, keeping all that it knows in ``state_dir``."""
+    """Follows one source of observations of an inbox, keeping all that it knows in ``state_dir``.
+
+    ``on_release`` gets the ``RELEASES`` of each micro-batch that has any, and that batch's id. After
+    a stop it may get the same ones under the same id again.
+    """
 
     def __init__(
         self,
@@ -44,67 +48,77 @@ class InboxWatcher:
         state_dir: str,
         settings: Settings = Settings(),
         stable_seconds: float = DEFAULT_STABLE_SECONDS,
+        on_release: Callable[[DataFrame, int], object] | None = None,
     ) -> None:
+        self.spark = spark
         self.state = TableStore(spark, state_dir)
         self.settings = settings
         self.stable_seconds = stable_seconds
+        self.on_release = on_release
 
-    def start(
-        self,
-        observations: DataFrame,
-        poll_seconds: float | None = None,
-        on_release: Callable[[DataFrame, int], object] | None = None,
-    ) -> StreamingQuery:
-        """Take in observations every ``poll_seconds``, or without it those that have arrived so far.
-
-        ``on_release`` gets the ``RELEASES`` of each micro-batch that has any, and that batch's id.
-        After a stop it may get the same ones under the same id again.
-        """
-
-        def handle(batch: DataFrame, batch_id: int) -> None:
-            state = self.state.snapshot()
-            if not state.has_batch(OBSERVATIONS.name, batch_id):
-                state = self._absorb(state, batch, batch_id)
-            released = state.read(RELEASES).where(F.col("batch_id") == batch_id)
-            if on_release is not None and not released.isEmpty():
-                on_release(released, batch_id)
+    @classmethod
+    def ingesting(cls, job: BatchJob, state_dir: str, stable_seconds: float = DEFAULT_STABLE_SECONDS) -> InboxWatcher:
+        """A watcher that runs the files which are released together as one batch, and makes no run without any."""
+        run_ids_dir = f"{filesystem.qualify(job.spark, state_dir)}/run_ids"
+        return cls(job.spark, state_dir, job.settings, stable_seconds, partial(_ingest, job, run_ids_dir))
 
+    def follow(self, observations: DataFrame, poll_seconds: float | None = None) -> StreamingQuery:
+        """Take in a stream of observations every ``poll_seconds``, or without it those that have arrived so far."""
         in_inbox = paths.directly_in("path", self.settings.inbox_dir)
         watched = observations.where(in_inbox & paths.has_extension("path", self.settings.supported_extensions))
-        return start_stream(watched, handle, f"{self.state.root}/stream", poll_seconds)
-
-    def start_ingest(
-        self, observations: DataFrame, job: BatchJob, poll_seconds: float | None = None
-    ) -> StreamingQuery:
-        """Run the files that are released together as one batch; no run is made when there are none."""
+        return start_stream(watched, self._take_in, f"{self.state.root}/stream", poll_seconds)
 
-        def ingest(released: DataFrame, batch_id: int) -> None:
-            run_id = filesystem.remember(f"{self.state.root}/run_ids/{batch_id}", new_run_id)
-            job.run_folder(self.settings.inbox_dir, only=released, run_id=run_id)
+    def watch(self, storage: FolderStorage, poll_seconds: float = DEFAULT_POLL_SECONDS) -> StreamingQuery:
+        """``poll`` a real inbox at every interval, until the query is stopped."""
+        checkpoint_dir = f"{self.state.root}/stream"
+        return start_stream(ticks(self.spark), lambda _, tick: self.poll(storage, tick), checkpoint_dir, poll_seconds)
 
-        return self.start(observations, poll_seconds, ingest)
+    def poll(self, storage: FolderStorage, batch_id: int) -> None:
+        """Look at a real inbox once, as the micro-batch with this id."""
+        with temporary_tables(self.spark) as keep:
+            looks = poll_inbox(storage, self.settings, self.state.read(LAST_POLL), keep)
+            if not looks.isEmpty():
+                self._take_in(looks, batch_id, also=[Change(LAST_POLL, looks, keep_stored=False)])
 
     def stretches(self) -> DataFrame:
         """The stretches of all observations so far, in whatever order and batches those arrived."""
         return self.state.read(STRETCHES)
 
-    def _absorb(self, base: Snapshot, arrivals: DataFrame, batch_id: int) -> Snapshot:
-        with temporary_tables(self.state.spark) as keep:
-            if base.is_empty(STRETCHES):
-                found, outdated = stability.find_stretches(arrivals, self.stable_seconds), []
-            else:
-                points = keep(stability.reopen_points(base.read(STRETCHES), arrivals))
-                found = stability.revised_stretches(arrivals, points, _log_for(base, points), self.stable_seconds)
-                outdated = [keep(stability.outdated_stretches(base.read(STRETCHES), points))]
+    def pending(self) -> DataFrame:
+        """The uploads that are being held back. A path leaves this table when it is released or gone."""
+        return self.state.read(PENDING_UPLOADS)
+
+    def _take_in(self, observations: DataFrame, batch_id: int, also: Sequence[Change] = ()) -> None:
+        state = self.state.snapshot()
+        if not state.has_batch(OBSERVATIONS.name, batch_id):
+            with temporary_tables(self.spark) as keep:
+                changes = self._changes(state, self.state.write(OBSERVATIONS, observations), batch_id, keep)
+                state = self.state.commit(state, [*changes, *also], {OBSERVATIONS.name: batch_id})
+        released = state.read(RELEASES).where(F.col("batch_id") == batch_id)
+        if self.on_release is not None and not released.isEmpty():
+            self.on_release(released, batch_id)
+
+    def _changes(self, base: Snapshot, arrivals: Part, batch_id: int, keep: Keep) -> list[Change]:
+        """What new observations do to the state. Only the rows of their own paths are shuffled or replaced."""
+        if base.is_empty(STRETCHES):
+            revised = self.state.write(STRETCHES, stability.find_stretches(arrivals.rows, self.stable_seconds))
+            current, announced, outdated, touched = revised.rows, base.read(RELEASES), [], []
+        else:
+            seen = keep(arrivals.rows.select("path").distinct())
+            earlier = keep(base.read(STRETCHES).join(seen, "path", "left_semi"))
+            points = keep(stability.reopen_points(earlier, arrivals.rows))
+            found = stability.revised_stretches(arrivals.rows, points, _log_for(base, points), self.stable_seconds)
             revised = self.state.write(STRETCHES, found)
-            announced = base.read(RELEASES).join(revised.rows.select("path").distinct(), "path", "left_semi")
-            first_time = stability.releases(revised.rows).join(announced, "path", "left_anti")
-            changes = [
-                Change(OBSERVATIONS, arrivals),
-                Change(STRETCHES, revised, remove=outdated),
-                Change(RELEASES, first_time.withColumn("batch_id", F.lit(batch_id))),
-            ]
-            return self.state.commit(base, changes, {OBSERVATIONS.name: batch_id})
+            replaced = keep(stability.outdated_stretches(earlier, points))
+            current = earlier.join(replaced, replaced.columns, "left_anti").unionByName(revised.rows)
+            announced, outdated, touched = base.read(RELEASES).join(seen, "path", "left_semi"), [replaced], [seen]
+        first_time = stability.releases(current).join(announced, "path", "left_anti")
+        return [
+            Change(OBSERVATIONS, arrivals),
+            Change(STRETCHES, revised, remove=outdated),
+            Change(PENDING_UPLOADS, stability.unsettled(current), remove=touched),
+            Change(RELEASES, first_time.withColumn("batch_id", F.lit(batch_id))),
+        ]
 
 
 def _log_for(base: Snapshot, points: DataFrame) -> DataFrame:
@@ -114,13 +128,6 @@ def _log_for(base: Snapshot, points: DataFrame) -> DataFrame:
     return log.limit(0) if earliest is None else log.where(F.col("observed_at") >= time_literal(earliest))
 
 
-def watch_inbox(
-    job: BatchJob,
-    state_dir: str,
-    stable_seconds: float = DEFAULT_STABLE_SECONDS,
-    poll_seconds: float = DEFAULT_POLL_SECONDS,
-) -> list[StreamingQuery]:
-    """Poll the inbox of a job on a ``FolderStorage`` and ingest what settles, until the queries are stopped."""
-    poller = FolderPoller(job.storage, f"{state_dir}/polls", job.settings)
-    watcher = InboxWatcher(job.spark, f"{state_dir}/watcher", job.settings, stable_seconds)
-    return [poller.start(poll_seconds), watcher.start_ingest(poller.observations(), job, poll_seconds)]
+def _ingest(job: BatchJob, run_ids_dir: str, released: DataFrame, batch_id: int) -> FinishedRun:
+    """A micro-batch keeps its run id, so one that is replayed finishes the same run."""
+    return job.run_folder(only=released, run_id=filesystem.remember(f"{run_ids_dir}/{batch_id}", new_run_id))

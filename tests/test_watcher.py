@@ -12,7 +12,6 @@ from leafline.schemas import OBSERVATIONS
 from leafline.sources.storage import FolderStorage
 from leafline.sources.store import TableStore
 from leafline.sources.tables import stream_table
-from leafline.streaming.polling import FolderPoller
 from leafline.streaming.watcher import RELEASES, InboxWatcher
 from tests.builders import at, bag, deliver, files_below, frame, lay_out, values
 from tests.images import png
@@ -64,12 +63,13 @@ def test_restarts_and_late_rows_do_not_change_the_result(spark, tmp_path, late_s
     for start in range(0, len(rows), len(rows) // 3):
         ignored = [(path, 1, 1, at(start)) for path in ("inbox/a.txt", "inbox/sub/a.jpg")]
         deliver(tmp_path, OBSERVATIONS, arriving[start : start + len(rows) // 3] + ignored)
-        watcher, stream = InboxWatcher(spark, tmp_path / "state"), stream_table(spark, tmp_path, OBSERVATIONS)
-        watcher.start(stream, on_release=lambda new, _: announced.extend(values(new, "path"))).awaitTermination()
+        watcher = InboxWatcher(spark, tmp_path, on_release=lambda new, _: announced.extend(values(new, "path")))
+        watcher.follow(stream_table(spark, tmp_path, OBSERVATIONS)).awaitTermination()
 
     events, releases = walk(rows)
     assert bag(stability.file_events(watcher.stretches())) == events
     assert bag(stability.releases(watcher.stretches())) == releases
+    assert bag(watcher.pending()) == bag(stability.unsettled(watcher.stretches())) != []
     assert len(announced) == len(set(announced)) and set(announced) >= {release[0] for release in releases}
     if not late_share:
         assert bag(watcher.state.read(RELEASES), "path", "ready_at") == [(row[0], row[3]) for row in releases]
@@ -79,27 +79,26 @@ def test_a_polled_folder_is_ingested_once_it_settles(spark, tmp_path, monkeypatc
     root = lay_out(tmp_path / "images", {"inbox/img_1.jpg": png(), "inbox/slow.png": b"", "inbox/brief.png": b""})
     job = BatchJob(FolderStorage(spark, root), TableStore(spark, tmp_path / "store"), tmp_path / "outputs")
 
-    def restart_and_poll() -> InboxWatcher:
-        poller = FolderPoller(job.storage, tmp_path / "polls")
-        poller.poll()
-        watcher = InboxWatcher(spark, tmp_path / "state", stable_seconds=0.01)
-        watcher.start_ingest(poller.observations(), job).awaitTermination()
+    def restart_and_poll(*batch_ids) -> InboxWatcher:
+        watcher = InboxWatcher.ingesting(job, tmp_path / "state", stable_seconds=0.01)
+        for batch_id in batch_ids:
+            watcher.poll(job.storage, batch_id)
         return watcher
 
     def stop(_):
         raise InterruptedError("made-up stop")
 
-    restart_and_poll()
-    assert job.store.lineage().runs.isEmpty()
+    watcher = restart_and_poll(0)
+    assert watcher.pending().count() == 3 and job.store.lineage().runs.isEmpty()
 
     lay_out(root, {"inbox/slow.png": png()})
     (root / "inbox/brief.png").unlink()
     with monkeypatch.context() as patch, pytest.raises(Exception, match="made-up stop"):
         patch.setattr(job.store, "publish", stop)
-        restart_and_poll()
+        restart_and_poll(1)
 
     lay_out(root, {"inbox/img_1.jpg": png(width=1)})
-    watcher = restart_and_poll()
+    watcher = restart_and_poll(1, 2)
     lineage = job.store.lineage()
     assert bag(lineage.files, "file_id", "filename") == [(1, "img_1.jpg"), (2, "slow.png")]
     assert values(lineage.runs, "successful_files") == [1, 1]
