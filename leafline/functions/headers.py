@@ -38,7 +38,8 @@ def image_header(content: Column) -> Column:
     """
 
     def parse(contents: pa.Array) -> pa.Array:
-        return pa.array([read_header(io.BytesIO(data)) for data in contents.to_pylist()], HEADER_TYPE)
+        images = map(io.BytesIO, contents.to_numpy(zero_copy_only=False))
+        return pa.array(list(map(read_header, images)), HEADER_TYPE)
 
     # Declared non-deterministic so that a filter on the result does not parse each image twice.
     parser = F.arrow_udf(parse, from_arrow_type(HEADER_TYPE)).asNondeterministic()

@@ -40,29 +40,6 @@ class _Plane:
     coefficients: np.ndarray
 
 
-class _Bits:
-    """Reads entropy-coded data; reading past its end raises ``IndexError``."""
-
-    def __init__(self, data: bytes) -> None:
-        padded = np.frombuffer(data.replace(b"\xff\x00", b"\xff") + bytes(3), np.uint8).astype(np.uint32)
-        self.triples = memoryview(padded[:-2] << 16 | padded[1:-1] << 8 | padded[2:])
-        self.position = 0
-
-    def take(self, count: int) -> int:
-        start = self.position
-        self.position += count
-        return self.triples[start >> 3] >> (24 - (start & 7) - count) & ((1 << count) - 1)
-
-    def signed(self, count: int) -> int:
-        value = self.take(count)
-        return value if 2 * value >= 1 << count else value + 1 - (1 << count)
-
-    def symbol(self, code: bytes) -> int:
-        entry = 2 * (self.triples[self.position >> 3] >> (8 - (self.position & 7)) & 0xFFFF)
-        self.position += code[entry]
-        return code[entry + 1]
-
-
 def decode_jpeg(content: bytes) -> np.ndarray:
     """Rows of 8-bit RGB pixels."""
     codes, scales, planes, scanned, size, interval, transform = {}, {}, {}, set(), (0, 0), 0, None
@@ -130,21 +107,37 @@ def _read_scan(data: bytes, coded: list[tuple], interval: int, first: int, last:
     targets = [(memoryview(plane.coefficients.ravel()), dc, ac) for plane, dc, ac in coded]
     pieces, interval = _RESTART_MARKER.split(data), interval or len(units)
     for start in range(0, len(units), interval):
-        bits, levels, empty_blocks = _Bits(pieces[start // interval]), [0] * len(coded), 0
-        for index, block in units[start : start + interval].reshape(-1, 2).tolist():
-            coefficients, dc, ac = targets[index]
-            if first == 0:
-                levels[index] += bits.signed(bits.symbol(dc))
-                coefficients[block] = levels[index] << shift
-            place = first or 1
-            while place <= last and not empty_blocks:
-                zeros, length = divmod(bits.symbol(ac), 16)
-                if length or zeros == 15:
-                    coefficients[block + place + zeros] = bits.signed(length) << shift
-                    place += zeros + 1
-                else:
-                    empty_blocks = (1 << zeros) + bits.take(zeros) if zeros else 1
-            empty_blocks -= empty_blocks > 0
+        blocks = units[start : start + interval].reshape(-1, 2).tolist()
+        _read_blocks(pieces[start // interval], blocks, targets, first, last, shift)
+
+
+def _read_blocks(data: bytes, blocks: list[list[int]], targets: list[tuple], first: int, last: int, shift: int) -> None:
+    """Decode the data between two restart markers. Running out of it raises ``IndexError``."""
+    data = data.replace(b"\xff\x00", b"\xff")
+    # For each byte, the 64 bits from there on: enough for any code and the value that follows it.
+    windows = memoryview(np.ndarray(len(data), ">u8", data + bytes(7), strides=1).astype(np.uint64))
+    position, empty_blocks, levels = 0, 0, [0] * len(targets)
+    for index, block in blocks:
+        coefficients, dc, ac = targets[index]
+        place = first
+        while place <= last and not empty_blocks:
+            code, window, left = ac if place else dc, windows[position >> 3], 64 - (position & 7)
+            entry = window >> (left - 17) & 0x1FFFE
+            zeros, length = divmod(code[entry + 1], 16)
+            value_bits = length or zeros % 15
+            used = code[entry] + value_bits
+            value = value_bits and window >> (left - used) & ((1 << value_bits) - 1)
+            position += used
+            if place and not length and zeros < 15:
+                empty_blocks = (1 << zeros) + value
+                break
+            if length and not value >> (length - 1):
+                value -= (1 << length) - 1
+            if not place:
+                value = levels[index] = levels[index] + value
+            coefficients[block + place + zeros] = value << shift
+            place += zeros + 1
+        empty_blocks -= empty_blocks > 0
 
 
 def _block_order(plane: _Plane, index: int, planes_in_scan: int) -> np.ndarray:

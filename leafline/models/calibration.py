@@ -13,7 +13,7 @@ from leafline.functions.text import canonical_label
 from leafline.operators.keyed import per_key
 from leafline.operators.ordering import RANGE, in_ranges, one_range_per_task
 from leafline.operators.review_outcomes import labelled_flags
-from leafline.operators.review_queue import RUN_AND_FILE, last_predictions
+from leafline.operators.review_queue import with_last_prediction
 from leafline.sources.shared import materialize
 
 
@@ -25,10 +25,8 @@ def calibrate_confidence(flags: DataFrame, predictions: DataFrame) -> DataFrame:
     first. What it leaves are distinct fractions in rising order, of which n examples can form only
     about n^(2/3), and just those meet in one task.
     """
-    answers = last_predictions(predictions, "model_version", "confidence", "predicted_class")
     points = (
-        labelled_flags(flags)
-        .join(answers, RUN_AND_FILE)
+        with_last_prediction(labelled_flags(flags), predictions, "model_version", "confidence", "predicted_class")
         .withColumn("is_right", canonical_label("predicted_class") == F.col("human_label"))
         .dropna(subset=["model_version", "confidence", "is_right"])
         .groupBy("model_version", "confidence")
@@ -44,6 +42,19 @@ def calibrate_confidence(flags: DataFrame, predictions: DataFrame) -> DataFrame:
     return local.join(rates, ["model_version", "pool"]).select(*points.columns, "calibrated")
 
 
+def recommend_thresholds(calibration: DataFrame, predictions: DataFrame, least_accuracy: float) -> DataFrame:
+    """Per calibrated model version, the lowest ``threshold`` from which it is right often enough, and its cost.
+
+    The cost is the ``review_share`` of all its scored predictions that fall below it. A version that
+    never reaches the accuracy has no threshold, and all of its predictions need review.
+    """
+    reached = F.min(F.when(F.col("calibrated") >= least_accuracy, F.col("confidence"))).alias("threshold")
+    thresholds = per_key(calibration, ["model_version"], F.sum("examples").alias("examples"), reached)
+    needs_review = F.isnull("threshold") | (F.col("confidence") < F.col("threshold"))
+    scored = predictions.dropna(subset="confidence").join(thresholds, "model_version")
+    return per_key(scored, thresholds.columns, F.avg(needs_review.cast("int")).alias("review_share"))
+
+
 def _pool(points: DataFrame, group: Sequence[str]) -> DataFrame:
     schema = f"{points.schema.toNullable().toDDL()}, pool double, calibrated double"
     return points.groupBy(*group).applyInArrow(pool_adjacent_violators, schema)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 from abc import ABC, abstractmethod
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from typing import Any, NamedTuple, Protocol
 
 import pyarrow as pa
@@ -148,13 +148,21 @@ class PerImageClassifier(Classifier):
         model = self.model
 
         def ask(infos: pa.Array) -> pa.Array:
-            return pa.array([info and _ask(model, info) for info in infos.to_pylist()], _ANSWER_TYPE)
+            return pa.array([info and _ask(model, info) for info in _as_dicts(infos)], _ANSWER_TYPE)
 
         info = image_info().withField("content", F.col("content")) if self.needs_content else image_info()
         answer = F.arrow_udf(ask, from_arrow_type(_ANSWER_TYPE)).asNondeterministic()(F.when(is_valid(), info))
         return images.withColumn("answer", answer).select(*images.columns, "answer.*")
 
 
+def _as_dicts(structs: pa.StructArray) -> Iterator[dict[str, Any] | None]:
+    """What ``to_pylist`` gives, several times faster, by converting whole columns."""
+    names, present = structs.type.names, structs.drop_null()
+    rows = zip(*(column.to_numpy(zero_copy_only=False).tolist() for column in present.flatten()), strict=True)
+    for is_present in structs.is_valid().to_numpy(zero_copy_only=False):
+        yield dict(zip(names, next(rows), strict=True)) if is_present else None
+
+
 def _ask(model: ImageModel, info: dict[str, Any]) -> tuple[dict[str, str] | None, str | None]:
     try:
         raw = model.predict(info)

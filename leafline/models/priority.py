@@ -10,10 +10,11 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from leafline.functions.confidence import clamped_confidence
 from leafline.functions.text import canonical_label
 from leafline.models.crossfit import FOLDS, fold_of
 from leafline.operators.keyed import union_all
-from leafline.operators.review_queue import RUN_AND_FILE, last_predictions, pending
+from leafline.operators.review_queue import pending, with_last_prediction
 from leafline.schemas import PENDING, REVIEWED
 from leafline.session import concurrently
 from leafline.sources.shared import materialize
@@ -49,23 +50,18 @@ def _describe(flags: DataFrame, predictions: DataFrame) -> DataFrame:
     """Only what was known when a flag was raised goes into its features."""
     suggestion = canonical_label("suggested_label")
     overturned = F.when(F.col("status") == REVIEWED, suggestion != canonical_label("human_label"))
-    answers = last_predictions(predictions, "predicted_class", "confidence", "model_version", "source_type")
-    confidence = F.least(F.greatest(F.coalesce("confidence", F.lit(_NO_EVIDENCE)), F.lit(0.0)), F.lit(1.0))
-    return (
-        flags.withColumn("overturned", overturned)
-        .where((F.col("status") == PENDING) | F.isnotnull("overturned"))
-        .join(answers, RUN_AND_FILE, "left")
-        .select(
-            "review_id",
-            "overturned",
-            fold_of("review_id").alias("fold"),
-            suggestion.alias("suggestion"),
-            canonical_label(F.substring_index("reason", "(", 1)).alias("reason_kind"),
-            "model_version",
-            "source_type",
-            (suggestion == canonical_label("predicted_class")).alias("suggests_prediction"),
-            F.round(confidence, 2).alias("confidence"),
-        )
+    wanted = flags.withColumn("overturned", overturned).where((F.col("status") == PENDING) | overturned.isNotNull())
+    known = with_last_prediction(wanted, predictions, "predicted_class", "confidence", "model_version", "source_type")
+    return known.select(
+        "review_id",
+        "overturned",
+        fold_of("review_id").alias("fold"),
+        suggestion.alias("suggestion"),
+        canonical_label(F.substring_index("reason", "(", 1)).alias("reason_kind"),
+        "model_version",
+        "source_type",
+        (suggestion == canonical_label("predicted_class")).alias("suggests_prediction"),
+        F.round(clamped_confidence(F.coalesce("confidence", F.lit(_NO_EVIDENCE))), 2).alias("confidence"),
     )
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from leafline.functions.confidence import is_low
 from leafline.functions.numbers import ratio_or_zero
-from leafline.operators.keyed import latest, with_overall
+from leafline.operators.keyed import latest, per_key, with_overall
 from leafline.operators.tallies import HISTOGRAM_BINS, mean_confidence, tally, with_bin
 
 QUANTILES = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
@@ -85,14 +85,13 @@ def threshold_sweep(predictions: DataFrame, percents: Sequence[int] = range(5, 1
 def compare_model_versions(predictions: DataFrame) -> DataFrame:
     """For each two model versions, how far their latest answers agree on the files that both scored.
 
-    A file is first reduced to one answer per version, so however often it was scored it adds no
-    more than one comparison to each row of the result.
+    Files that were scored only once, as most are, drop out first. The others are reduced to one answer
+    per version, so however often a file was scored it adds at most one term to each row of the result.
     """
-    answers = (
-        predictions.dropna(subset=["model_version", "predicted_class"])
-        .groupBy("file_id", "model_version")
-        .agg(latest(["processed_at", "prediction_id"], "predicted_class", "confidence").alias("answer"))
-    )
+    scored_again = per_key(predictions, ["file_id"], F.count("*").alias("times")).where("times > 1")
+    usable = predictions.dropna(subset=["model_version", "predicted_class"]).join(scored_again, "file_id", "left_semi")
+    answer = latest(["processed_at", "prediction_id"], "predicted_class", "confidence")
+    answers = per_key(usable, ["file_id", "model_version"], answer.alias("answer"))
     agreeing = F.count_if(F.col("a.predicted_class") == F.col("b.predicted_class"))
     return (
         answers.toDF("file_id", "version_a", "a")

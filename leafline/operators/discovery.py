@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leafline.functions import paths
-from leafline.operators.keyed import per_key, union_all
+from leafline.operators.keyed import union_all
 from leafline.operators.ordering import with_position
 from leafline.settings import DEFAULT_EXTENSIONS
 from leafline.sources.filesystem import LINK
@@ -47,9 +47,14 @@ def select_input_paths(
 
 
 def never_attempted(entries: DataFrame, files: DataFrame) -> DataFrame:
-    """The entries whose path no recorded run has tried, with whatever result."""
-    attempted = per_key(files.select(F.col("original_path").alias("path")), ["path"])
-    return entries.join(attempted, "path", "left_anti")
+    """The entries whose path no recorded run has tried, with whatever result.
+
+    One aggregation does this in a single shuffle, to which a much-tried path adds one row per task.
+    """
+    tried = files.select(F.col("original_path").alias("path"), F.lit(True).alias("tried"))
+    own = [F.first(name, ignorenulls=True).alias(name) for name in entries.columns if name != "path"]
+    merged = union_all([entries, tried]).groupBy("path").agg(F.count("tried").alias("tries"), *own)
+    return merged.where("tries = 0").select(entries.columns)
 
 
 def resolve_links(entries: DataFrame, extensions: Iterable[str] = DEFAULT_EXTENSIONS) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The history of files and failures: audit trails, retries and recurring names."""
+"""The history of files and failures: audit trails, retries, throughput and recurring names."""
 
 from __future__ import annotations
 
@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from leafline.functions.text import strip_to_null
+from leafline.functions.times import MICROS_PER_SECOND, micros_between
 from leafline.operators.keyed import latest, per_key
+from leafline.operators.ordering import exact_median
 from leafline.operators.trends import following_days
 from leafline.schemas import FAILED_STATUSES, Lineage
 
@@ -74,6 +76,24 @@ def retry_candidates(files: DataFrame) -> DataFrame:
     )
 
 
+def daily_throughput(files: DataFrame) -> DataFrame:
+    """Per day of discovery: files and bytes taken in, the share that failed, and the median time to a result."""
+    dated = files.where(F.isnotnull("discovered_at")).withColumns(
+        {
+            "discovery_date": F.col("discovered_at").cast("date"),
+            "micros": micros_between(F.col("discovered_at"), F.col("processed_at")),
+        }
+    )
+    days = dated.groupBy("discovery_date").agg(
+        F.count("*").alias("file_count"),
+        F.zeroifnull(F.sum("file_size_bytes")).alias("total_bytes"),
+        (F.count_if(F.col("status").isin(*FAILED_STATUSES)) / F.count("*")).alias("failure_rate"),
+    )
+    waits = exact_median(dated, "discovery_date", "micros")
+    seconds = waits.select("discovery_date", (F.col("median") / MICROS_PER_SECOND).alias("median_seconds"))
+    return days.join(seconds, "discovery_date", "left")
+
+
 def error_breakdown(errors: DataFrame) -> DataFrame:
     """Group the error log by stage and ``kind``, the part of a message before its first colon."""
     kind = strip_to_null(F.substring_index("error_message", ":", 1))

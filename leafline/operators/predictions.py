@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from leafline.functions.display import show_percent, show_yes_no
 from leafline.functions.text import WHITE_SPACE, strip
 from leafline.operators.keyed import with_filename
+from leafline.sources.shared import materialize
 
 ALL_CLASSES = "All"
 
@@ -72,6 +73,7 @@ def filter_predictions(
 
 def with_match_count(rows: DataFrame) -> DataFrame:
     """Add the number of rows to each row, by a subquery rather than a window over all of them."""
+    rows = materialize(rows)
     return rows.withColumn("match_count", rows.select(F.count("*")).scalar())
 
 

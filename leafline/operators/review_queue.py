@@ -102,6 +102,12 @@ def last_predictions(predictions: DataFrame, *columns: str) -> DataFrame:
     return per_key(predictions, RUN_AND_FILE, last).select(*RUN_AND_FILE, "last.*")
 
 
+def with_last_prediction(flags: DataFrame, predictions: DataFrame, *columns: str) -> DataFrame:
+    """Add ``columns`` of the ``last_predictions`` to each flag; null if it has no prediction."""
+    flagged = predictions.join(per_key(flags, RUN_AND_FILE), RUN_AND_FILE, "left_semi")
+    return flags.join(last_predictions(flagged, *columns), RUN_AND_FILE, "left")
+
+
 def missing_flags(
     predictions: DataFrame, flags: DataFrame, threshold: float, last_review_id: int, now: datetime
 ) -> DataFrame:

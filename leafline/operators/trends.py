@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from leafline.operators.classes import is_disease
 from leafline.operators.tallies import as_tallies, mean_confidence, tally
+from leafline.sources.shared import materialize
 
 
 def following_days(day: str, first: int, last: int) -> Column:
@@ -52,7 +53,7 @@ def disease_alerts(
     An alert needs ``least_count`` cases and a share at least ``factor`` times the baseline. The
     shares are compared by cross-multiplying their counts, so an exact doubling is never missed.
     """
-    counts = predictions_over_time(predictions.where(F.col("predicted_class").isNotNull()))
+    counts = materialize(predictions_over_time(predictions.dropna(subset="predicted_class")))
     day = F.unix_date("prediction_date")
     days_before = Window.orderBy(day).rangeBetween(-baseline_days, -1)
     totals = (

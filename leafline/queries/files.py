@@ -45,6 +45,19 @@ SELECT original_path, max(file_id) AS last_file_id, last(run_id ORDER BY file_id
 FROM attempts GROUP BY original_path HAVING failures_in_a_row > 0"""
 
 
+def daily_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much came in each day, how much of it failed, and how long a file typically waited for its result."""
+    return files.daily_throughput(read_table(spark, data_dir, FILES))
+
+
+DAILY_THROUGHPUT_SQL = """
+SELECT discovered_at::DATE AS discovery_date, count(*) AS file_count,
+    coalesce(sum(file_size_bytes), 0)::BIGINT AS total_bytes,
+    count(*) FILTER (status IN ('validation_failed', 'prediction_failed')) / count(*) AS failure_rate,
+    median(epoch_us(processed_at) - epoch_us(discovered_at)) / 1e6 AS median_seconds
+FROM run_files WHERE discovered_at IS NOT NULL GROUP BY ALL"""
+
+
 def error_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """The error log grouped by stage and kind of message."""
     return files.error_breakdown(read_table(spark, data_dir, ERRORS))

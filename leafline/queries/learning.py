@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leafline.models.calibration import calibrate_confidence
+from leafline.models.calibration import calibrate_confidence, recommend_thresholds
 from leafline.models.classifiers import PerImageClassifier
 from leafline.models.package import load_classifier
 from leafline.models.priority import overturn_probabilities
@@ -26,6 +26,12 @@ def confidence_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     return calibrate_confidence(*read_tables(spark, data_dir, FLAGS, PREDICTIONS))
 
 
+def recommended_thresholds(spark: SparkSession, data_dir: str, least_accuracy: float = 0.8) -> DataFrame:
+    """The review threshold at which each model version would be right often enough, and the work it would cause."""
+    flags, predictions = read_tables(spark, data_dir, FLAGS, PREDICTIONS)
+    return recommend_thresholds(calibrate_confidence(flags, predictions), predictions, least_accuracy)
+
+
 def review_priority_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """For pending and reviewed flags, how likely review is to overturn the suggestion."""
     return overturn_probabilities(*read_tables(spark, data_dir, FLAGS, PREDICTIONS))

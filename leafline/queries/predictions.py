@@ -1,10 +1,12 @@
-"""Queries that list, search and filter the stored predictions."""
+"""Queries that list, search, filter and check the stored predictions."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from leafline.models.audit import audit_predictions
 from leafline.operators import predictions
+from leafline.queries.sql_parts import STUB_ANSWERS
 from leafline.schemas import FILES, PREDICTIONS
 from leafline.sources.tables import read_table, read_tables
 
@@ -82,3 +84,25 @@ def distinct_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 DISTINCT_CLASSES_SQL = r"""
 SELECT DISTINCT predicted_class FROM predictions WHERE regexp_matches(predicted_class, '[^\t-\r\x{85}\pZ]')
 ORDER BY predicted_class"""
+
+
+def prediction_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored predictions that today's threshold and built-in model would not produce."""
+    return audit_predictions(*read_tables(spark, data_dir, PREDICTIONS, FILES))
+
+
+PREDICTION_AUDIT_SQL = f"""
+WITH entries AS (
+    SELECT file_id AS path, regexp_extract(filename, '[^/]*$') AS filename, 'file' AS kind
+    FROM run_files WHERE filename IS NOT NULL
+), {STUB_ANSWERS}
+FROM (
+    SELECT prediction_id, run_id, model_version, p.predicted_class, p.confidence, unnest([
+        if(p.confidence NOT BETWEEN 0 AND 1, 'out_of_range', NULL),
+        if((is_low_confidence IS TRUE) <> (p.confidence < 0.6), 'stale_low_mark', NULL),
+        if(model_version IN ('stub-v1', 'stub-fallback-v1') AND path IS NOT NULL AND (
+            p.predicted_class IS DISTINCT FROM stub.predicted_class OR p.confidence IS DISTINCT FROM stub.confidence
+        ), 'not_repeatable', NULL)
+    ]) AS finding
+    FROM predictions p LEFT JOIN stub ON path = file_id
+) WHERE finding IS NOT NULL"""

@@ -2,25 +2,24 @@
 
 import json
 import random
-from bisect import bisect_left, bisect_right
-from collections import defaultdict
+from bisect import bisect_left, bisect_right, insort
+from collections import Counter, defaultdict
 from itertools import accumulate
 
 import numpy as np
 import pytest
 
-from leafline.models.calibration import calibrate_confidence
+from leafline.models.calibration import calibrate_confidence, recommend_thresholds
 from leafline.models.package import load_classifier, load_package
 from leafline.models.priority import overturn_probabilities
 from leafline.operators.scoring import PREDICTION_FIELDS
 from leafline.plans.predict import predict_folder
 from leafline.plans.training import train_package
 from leafline.queries import files, learning, statistics
-from leafline.schemas import STORAGE_ENTRIES
+from leafline.schemas import FILES, PREDICTIONS, STORAGE_ENTRIES
 from leafline.settings import Settings
 from leafline.sources.storage import FolderStorage, TableStorage
-from tests.builders import bag, entry, frame, history, lay_out, values
-from tests.comparison import duckdb_rows
+from tests.builders import at, bag, deliver, entry, frame, history, lay_out, values
 from tests.images import BROWN, GREEN, mean_colour_network, png, png_header
 
 
@@ -50,12 +49,20 @@ def test_calibration_is_the_isotonic_regression(spark):
             outcomes[version, confidence].append(is_right)
 
     lineage = history(spark, predictions=predictions, flags=flags)
-    rows = values(calibrate_confidence(lineage.flags, lineage.predictions).orderBy(1, 2))
+    calibration = calibrate_confidence(lineage.flags, lineage.predictions)
+    rows = values(calibration.orderBy(1, 2))
     assert [row[:4] for row in rows] == [(*key, len(seen), sum(seen)) for key, seen in sorted(outcomes.items())]
     for version in "ab":
         own = [row for row in rows if row[0] == version]
         assert [row[4] for row in own] == pytest.approx(isotonic([row[2:4] for row in own]))
 
+    for accuracy in (0.6, 1.01):
+        advice = recommend_thresholds(calibration, lineage.predictions, accuracy).where("model_version = 'a'").first()
+        threshold = min((row[1] for row in rows if row[0] == "a" and row[4] >= accuracy), default=None)
+        scored = [row[4] for row in predictions if row[5] == "a" and row[4] is not None]
+        review_share = np.mean([threshold is None or confidence < threshold for confidence in scored])
+        assert (advice.threshold, advice.review_share) == (threshold, pytest.approx(review_share))
+
 
 def test_overturned_suggestions_are_ranked_first(spark, data_root):
     rows = learning.review_priority_model(spark, str(data_root / "sf0.01")).collect()
@@ -130,10 +137,17 @@ def test_an_onnx_package(spark, tmp_path):
         load_package(spark, lay_out(tmp_path, {"labels.json": b'["rust"]'}))
 
 
-def test_quantile_estimates_are_within_half_a_percent_of_their_rank(spark, data_dir):
-    sql = "SELECT model_version, predicted_class, list(confidence ORDER BY confidence) FROM predictions"
-    groups = {row[:2]: row[2] for row in duckdb_rows(data_dir, f"{sql} WHERE confidence NOT NULL GROUP BY ALL")[1]}
-    rows = values(statistics.approx_confidence_quantiles(spark, data_dir))
+def test_quantile_estimates_are_within_half_a_percent_of_their_rank(spark, tmp_path):
+    chance, groups = random.Random(2), defaultdict(list)
+    sizes = {("a", "rust"): 9000, ("a", "Rust"): 1, (None, "rust"): 40, ("a", None): 300, (None, None): 2}
+    for _ in range(3):
+        drawn = [(key, chance.choice([chance.random()] * 6 + [None, 0.5, 7.0])) for key in Counter(sizes).elements()]
+        deliver(tmp_path, PREDICTIONS, [(0, "r", 0, name, value, version) for (version, name), value in drawn])
+        for key, value in drawn:
+            if value is not None:
+                insort(groups[key], value)
+
+    rows = values(statistics.approx_confidence_quantiles(spark, tmp_path))
     assert {row[:2]: row[2] for row in rows} == {key: len(members) for key, members in groups.items()}
     for version, predicted_class, size, *estimates in rows:
         members, slack = groups[version, predicted_class], 0.005 * size + 1
@@ -142,11 +156,16 @@ def test_quantile_estimates_are_within_half_a_percent_of_their_rank(spark, data_
             assert first <= last and first - slack <= quantile * size <= last + slack
 
 
-def test_distinct_name_estimates_are_close(spark, data_dir):
-    exact = """
-        WITH names AS (SELECT discovered_at::DATE AS day, filename FROM run_files WHERE filename NOT NULL)
-        SELECT day, count(*), count(DISTINCT filename),
-            (SELECT count(DISTINCT filename) FROM names week WHERE names.day - week.day BETWEEN 0 AND 6)
-        FROM names WHERE day NOT NULL GROUP BY day ORDER BY day"""
-    expected = [(*row[:2], *(pytest.approx(n, rel=0.03) for n in row[2:])) for row in duckdb_rows(data_dir, exact)[1]]
-    assert values(files.approx_distinct_filenames(spark, data_dir).orderBy("discovery_date")) == expected
+def test_distinct_name_estimates_are_close(spark, tmp_path):
+    chance, sizes = random.Random(3), {0: 30_000, 1: 3, 6: 20_000, 7: 500, 20: 1}
+    names = {day: [f"{chance.choice('aA')}{chance.randrange(40_000)}" for _ in range(n)] for day, n in sizes.items()}
+    for day, seen in names.items():
+        deliver(tmp_path, FILES, [{"filename": name, "discovered_at": at(days=day)} for name in [*seen, None]])
+    deliver(tmp_path, FILES, [{"filename": "undated.jpg"}, {"discovered_at": at(days=3)}])
+
+    expected = []
+    for day, seen in names.items():
+        week = {name for other in names if 0 <= day - other < 7 for name in names[other]}
+        close = (pytest.approx(len(set(each)), rel=0.03) for each in (seen, week))
+        expected.append((at(days=day).date(), len(seen), *close))
+    assert values(files.approx_distinct_filenames(spark, tmp_path).orderBy("discovery_date")) == expected
