@@ -8,7 +8,8 @@ from leafline.models.classifiers import PerImageClassifier
 from leafline.plans.batch import BatchJob
 from leafline.schemas import Lineage
 from leafline.settings import Settings
-from leafline.sources.storage import FolderStorage, TableStorage
+from leafline.sources.folders import FolderStorage
+from leafline.sources.storage import TableStorage
 from leafline.sources.store import TableStore
 
 __all__ = ["BatchJob", "FolderStorage", "Lineage", "PerImageClassifier", "Settings", "TableStorage", "TableStore"]

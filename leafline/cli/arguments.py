@@ -39,7 +39,7 @@ def _add_ingestion(add_command: AddCommand) -> None:
     init = add_command(Commands.init)
     init.add_argument("--history", metavar="DIR", help="also load the five <table>.parquet in this folder")
 
-    add_command(Commands.predict).add_argument("paths", nargs="+", metavar="PATH", help="relative to the storage root")
+    add_command(Commands.predict).add_argument("paths", nargs="+", metavar="PATH", help="files of the storage")
 
     run = add_command(Commands.run)
     source = run.add_mutually_exclusive_group()

@@ -27,7 +27,7 @@ from leafline.plans.views import VIEWS
 from leafline.schemas import DECISIONS, MODEL_OUTPUTS, PATH_MANIFEST, PREDICTIONS
 from leafline.settings import Settings
 from leafline.sources import exports, filesystem
-from leafline.sources.storage import FolderStorage
+from leafline.sources.folders import FolderStorage
 from leafline.sources.store import TableStore
 from leafline.sources.tables import read_lineage
 from leafline.streaming.scheduled import schedule_inbox, schedule_report
@@ -55,7 +55,7 @@ class Commands:
 
     def predict(self, paths: Sequence[str]) -> int:
         """Score some images without recording or moving them. Exits with 1 if any cannot be scored."""
-        scored = predict_paths(self.storage, manifest_of(self.spark, paths), self.settings)
+        scored = predict_paths(self.storage, self._manifest(paths), self.settings)
         rows = [row.asDict() for row in scored.orderBy("path").take(len(paths))]
         _print_json(rows)
         return int(any(row["error"] is not None for row in rows))
@@ -65,12 +65,13 @@ class Commands:
     ) -> None:
         """Score, flag and file a folder or a list of images, and record that as one run."""
         if paths is not None:
-            run = self._job().run_paths(manifest_of(self.spark, paths), run_id=run_id, archive=archive)
+            run = self._job().run_paths(self._manifest(paths), run_id=run_id, archive=archive)
         elif manifest is not None:
             lines = self.spark.read.schema(PATH_MANIFEST.schema).parquet(manifest)
             run = self._job().run_paths(lines, run_id=run_id, archive=archive)
         else:
-            run = self._job().run_folder(input_dir, run_id=run_id, archive=archive)
+            folder = self.storage.relative(self.settings.inbox_dir if input_dir is None else input_dir)
+            run = self._job().run_folder(folder, run_id=run_id, archive=archive)
         _print_json(json.loads(filesystem.read_text(run.summary_path)))
 
     def watch(self, stable_seconds: float, poll_seconds: float) -> None:
@@ -161,6 +162,9 @@ class Commands:
         for file in self.store.unused_files():
             print(file)
 
+    def _manifest(self, paths: Sequence[str]) -> DataFrame:
+        return manifest_of(self.spark, map(self.storage.relative, paths))
+
     def _job(self) -> BatchJob:
         return BatchJob(self.storage, self.store.create(), self.settings.outputs_dir, self.settings)
 

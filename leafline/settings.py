@@ -45,6 +45,9 @@ class Settings:
             raise ValueError(f"The threshold must lie in 0 to 1, not {self.low_confidence_threshold}")
         if not all(re.fullmatch(r"\.[^./]+", extension) for extension in self.supported_extensions):
             raise ValueError(f"Each extension must look like '.jpg': {self.supported_extensions}")
+        for folder in (self.inbox_dir, self.processed_dir, self.archive_dir, self.review_dir, self.corrected_dir):
+            if folder.startswith("/") or ":/" in folder:
+                raise ValueError(f"The storage's folders are named relative to its root, unlike {folder}")
 
     @classmethod
     def load(cls, path: str | Path | None = None, environment: Mapping[str, str] = os.environ) -> Settings:

@@ -24,6 +24,10 @@ _READ_AHEAD_BYTES = 64 * 1024
 _connections: dict[str, tuple[arrow_fs.FileSystem, str]] = {}
 
 
+def is_absolute(location: str) -> bool:
+    return location.startswith("/") or (":/" in location and bool(_URI.fullmatch(location)))
+
+
 def qualify(spark: SparkSession, location: str | os.PathLike) -> str:
     """Add the scheme that Spark would assume, so that Spark and this module mean the same place."""
     location = os.fspath(location).rstrip("/")

@@ -1,4 +1,4 @@
-"""Where images live: as files below a root folder, or packed as rows of a table.
+"""Where images live: packed as rows of a table, or as files below a root folder (see ``folders``).
 
 Both give *image rows*: ``path``, ``kind`` (null if nothing is there), ``size_bytes``, ``is_locked``
 and ``header`` (null if unreadable). Image bytes come along as ``content`` only on request, so
@@ -7,35 +7,20 @@ they are never shuffled for the sake of bookkeeping.
 
 from __future__ import annotations
 
-import hashlib
 import operator
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from concurrent.futures import ThreadPoolExecutor
-from functools import partial, reduce
-from itertools import islice
+from collections.abc import Iterable, Sequence
+from functools import reduce
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
 
 from leafline.functions import paths
-from leafline.functions.headers import HEADER_TYPE, image_header, read_header
-from leafline.sources import filesystem
-from leafline.sources.filesystem import DIR, FILE
+from leafline.functions.headers import image_header
+from leafline.sources.filesystem import FILE
 from leafline.sources.shared import spread
 
-LOCKED_MESSAGE = "File is held by another process: "
-
 _MOST_BROADCAST_BYTES = 8 * 2**20
-_NAMES_PER_BATCH = 10_000
-_REQUESTS_IN_FLIGHT = 16
-
-_ENTRY_TYPE = pa.struct([("name", pa.string()), ("kind", pa.string())])
-_STAT_TYPE = pa.struct([("kind", pa.string()), ("size_bytes", pa.int64()), ("mtime_ns", pa.int64())])
-_INSPECTION_TYPE = pa.struct([*_STAT_TYPE, ("header", HEADER_TYPE), ("content", pa.binary())])
-_TRANSFER_TYPE = pa.struct([("review_error", pa.string()), ("move_error", pa.string())])
 
 
 def is_image_file(extensions: Iterable[str]) -> Column:
@@ -43,6 +28,11 @@ def is_image_file(extensions: Iterable[str]) -> Column:
     return (F.col("kind") == FILE) & paths.has_extension("path", extensions)
 
 
+def lock_error() -> Column:
+    """Why a locked file was not moved; null for any other."""
+    return F.when(F.col("is_locked"), F.concat(F.lit("File is held by another process: "), "path"))
+
+
 class ImageStorage(ABC):
     """What a run needs from the place that holds its images."""
 
@@ -60,9 +50,7 @@ class ImageStorage(ABC):
         """
 
     @abstractmethod
-    def images_in(
-        self, folder: str, extensions: Iterable[str], *, depth: int = 1, content: bool = False
-    ) -> DataFrame:
+    def images_in(self, folder: str, extensions: Iterable[str], *, depth: int = 1, content: bool = False) -> DataFrame:
         """Image rows for the supported files ``depth`` names below a folder, empty and hidden ones included."""
 
     @abstractmethod
@@ -100,9 +88,7 @@ class TableStorage(ImageStorage):
         names = known.where(inside).select(paths.filename("path").alias("name"), F.lit(True).alias("taken"))
         return rows.join(names.distinct(), "name", "left").fillna(False, "taken")
 
-    def images_in(
-        self, folder: str, extensions: Iterable[str], *, depth: int = 1, content: bool = False
-    ) -> DataFrame:
+    def images_in(self, folder: str, extensions: Iterable[str], *, depth: int = 1, content: bool = False) -> DataFrame:
         chosen = self.entries.where(paths.directly_in("path", folder, depth) & is_image_file(extensions))
         # Bytes are worth shuffling only for a table so small that its scan would leave cores idle.
         if content and chosen.rdd.getNumPartitions() < chosen.sparkSession.sparkContext.defaultParallelism:
@@ -117,157 +103,10 @@ class TableStorage(ImageStorage):
         return wanted.join(inspect_entries(entries, content=content), "path", "left")
 
     def transfer(self, routes: DataFrame) -> DataFrame:
-        return routes.withColumns({"review_error": F.lit(None).cast("string"), "move_error": _lock_error()})
+        return routes.withColumns({"review_error": F.lit(None).cast("string"), "move_error": lock_error()})
 
 
 def inspect_entries(entries: DataFrame, *, content: bool = False) -> DataFrame:
     """Turn storage entries into image rows."""
     images = entries.withColumn("header", image_header(F.col("content"))).drop("link_target")
     return images if content else images.drop("content")
-
-
-class FolderStorage(ImageStorage):
-    """Image files below a root that every executor can reach.
-
-    Spark's ``binaryFile`` source skips empty files and names that start with ``.`` or ``_``, and
-    reads whole files, so tasks list and open the files themselves. Links are not followed.
-
-    ``held`` lists the paths that other processes are using. They are read but left in place, as
-    is any file that the file system refuses to move.
-    """
-
-    moves_files = True
-
-    def __init__(self, spark: SparkSession, root: str, held: DataFrame | None = None) -> None:
-        self.spark = spark
-        self.root = filesystem.qualify(spark, root)
-        self.held = held
-
-    def entries_in(self, folder: str) -> DataFrame:
-        parent = F.lit(paths.folder_prefix(folder).rstrip("/")).alias("path")
-        return self.entries_below(self.spark.range(1, numPartitions=1).select(parent))
-
-    def entries_below(self, folders: DataFrame) -> DataFrame:
-        """The entries directly in each folder that ``folders`` names by ``path``.
-
-        A file system lists a folder only in sequence, so a task streams just the names and all
-        further work on them is spread over the cluster.
-        """
-        listed = folders.select("path").mapInArrow(partial(_list, self.root), "path string, kind string")
-        return spread(listed, "path")
-
-    def mark_taken(self, rows: DataFrame, folders: Sequence[str], on_record: DataFrame | None = None) -> DataFrame:
-        """Asks for each name rather than listing the folders, which may hold all earlier runs' files."""
-        prefixes = [paths.folder_prefix(folder) for folder in folders]
-        return rows.withColumn("taken", self._per_file(partial(_is_taken, prefixes=prefixes), pa.bool_(), "name"))
-
-    def images_in(
-        self, folder: str, extensions: Iterable[str], *, depth: int = 1, content: bool = False
-    ) -> DataFrame:
-        entries = self.entries_in(folder)
-        for _ in range(depth - 1):
-            entries = self.entries_below(entries.where(F.col("kind") == DIR))
-        return self._inspect(entries.where(is_image_file(extensions)).drop("kind"), content)
-
-    def images_at(self, wanted: DataFrame, *, content: bool = False) -> DataFrame:
-        return self._inspect(spread(wanted, "path"), content)
-
-    def signatures_in(self, folder: str, extensions: Iterable[str]) -> DataFrame:
-        """``path``, ``size_bytes`` and ``mtime_ns`` of the supported files directly in a folder."""
-        found = self._per_file(_stat, _STAT_TYPE, "path")
-        files = self.entries_in(folder).where(is_image_file(extensions))
-        return files.select("path", found.alias("found")).select("path", "found.size_bytes", "found.mtime_ns")
-
-    def with_sha256(self, rows: DataFrame, path_column: str, name: str) -> DataFrame:
-        """Add the digest of the file that each row names, to verify copies; null if there is none."""
-        return spread(rows, "path").withColumn(name, self._per_file(_sha256, pa.string(), path_column))
-
-    def transfer(self, routes: DataFrame) -> DataFrame:
-        done = self._per_file(_transfer, _TRANSFER_TYPE, "path", "review_path", "destination", "archive_path")
-        errors = {
-            "review_error": F.col("done.review_error"),
-            "move_error": F.coalesce(_lock_error(), "done.move_error"),
-        }
-        return spread(routes, "path").withColumn("done", done).withColumns(errors).drop("done")
-
-    def _inspect(self, wanted: DataFrame, content: bool) -> DataFrame:
-        if self.held is None:
-            wanted = wanted.withColumn("is_locked", F.lit(False))
-        else:
-            locks = self.held.select("path", F.lit(True).alias("is_locked")).distinct()
-            wanted = wanted.join(locks, "path", "left").fillna(False, "is_locked")
-        found = self._per_file(partial(_read, content=content), _INSPECTION_TYPE, "path")
-        images = wanted.withColumn("found", found).select(*wanted.columns, "found.*").drop("mtime_ns")
-        return images if content else images.drop("content")
-
-    def _per_file(self, action: Callable[..., object], result: pa.DataType, *columns: str) -> Column:
-        """Call ``action(root, *values)`` for each row, overlapping the waits of remote storage."""
-        on_file, remote = partial(action, self.root), not self.root.startswith("file:")
-
-        def apply(rows: pa.Array) -> pa.Array:
-            values = [column.to_pylist() for column in rows.flatten()]
-            with ThreadPoolExecutor(_REQUESTS_IN_FLIGHT) as pool:
-                return pa.array(list((pool.map if remote else map)(on_file, *values)), result)
-
-        return F.arrow_udf(apply, from_arrow_type(result)).asNondeterministic()(F.struct(*columns))
-
-
-def _lock_error() -> Column:
-    return F.when(F.col("is_locked"), F.concat(F.lit(LOCKED_MESSAGE), "path"))
-
-
-def _list(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    prefixes = (paths.folder_prefix(folder.as_py()) for batch in batches for folder in batch["path"])
-    entries = ((prefix + name, kind) for prefix in prefixes for name, kind in filesystem.scan(f"{root}/{prefix}"))
-    while chunk := list(islice(entries, _NAMES_PER_BATCH)):
-        yield pa.record_batch(pa.array(chunk, _ENTRY_TYPE).flatten(), names=["path", "kind"])
-
-
-def _stat(root: str, path: str | None) -> tuple:
-    try:
-        return filesystem.stat(f"{root}/{path}") if path else (None, None, None)
-    except (OSError, ValueError):
-        return None, None, None
-
-
-def _is_taken(root: str, name: str, *, prefixes: Sequence[str]) -> bool:
-    return any(_stat(root, prefix + name)[0] for prefix in prefixes)
-
-
-def _read(root: str, path: str | None, *, content: bool) -> tuple:
-    kind, size, mtime = _stat(root, path)
-    header = data = None
-    if kind == FILE:
-        try:
-            with filesystem.open_file(f"{root}/{path}") as image:
-                header = read_header(image)
-                if content and header:
-                    image.seek(0)
-                    data = image.read()
-        except OSError:
-            header = None
-    return kind, size, mtime, header, data
-
-
-def _sha256(root: str, path: str | None) -> str | None:
-    if _stat(root, path)[0] != FILE:
-        return None
-    with filesystem.open_file(f"{root}/{path}") as source:
-        return hashlib.file_digest(source, "sha256").hexdigest()
-
-
-def _transfer(root: str, path: str, review: str | None, destination: str | None, archive: str | None) -> tuple:
-    review_error = move_error = None
-    try:
-        if review:
-            filesystem.copy_once(f"{root}/{path}", f"{root}/{review}")
-    except OSError as error:
-        review_error = str(error)
-    try:
-        if destination:
-            filesystem.move_once(f"{root}/{path}", f"{root}/{destination}")
-        if archive:
-            filesystem.copy_once(f"{root}/{destination}", f"{root}/{archive}")
-    except OSError as error:
-        move_error = str(error)
-    return review_error, move_error

@@ -12,8 +12,8 @@ from leafline.functions.times import time_literal, utc_now
 from leafline.operators.stability import is_present
 from leafline.schemas import OBSERVATIONS
 from leafline.settings import Settings
+from leafline.sources.folders import FolderStorage
 from leafline.sources.shared import Keep
-from leafline.sources.storage import FolderStorage
 
 DEFAULT_POLL_SECONDS = 1.0
 

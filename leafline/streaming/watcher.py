@@ -23,8 +23,8 @@ from leafline.schemas import OBSERVATIONS, Table
 from leafline.settings import Settings
 from leafline.sources import filesystem
 from leafline.sources.changes import Change, Part
+from leafline.sources.folders import FolderStorage
 from leafline.sources.shared import Keep, temporary_tables
-from leafline.sources.storage import FolderStorage
 from leafline.sources.store import Snapshot, TableStore
 from leafline.streaming.polling import DEFAULT_POLL_SECONDS, poll_inbox
 from leafline.streaming.triggers import start_stream, ticks

@@ -13,8 +13,6 @@ def spark():
         .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.showConsoleProgress", "false")
-        # Tiny inputs never repay the JVM's optimizing compiler.
-        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
         .config("spark.driver.memory", "4g")
         # A zone with daylight saving, so that any dependence on the session's zone shows.
         .config("spark.sql.session.timeZone", "America/Los_Angeles")

@@ -30,7 +30,9 @@ def test_the_environment_overrides_the_file_and_the_file_the_defaults(tmp_path):
     assert Settings.load(environment=environment) == Settings(0.8, (".png", ".JPG"), False, **locations)
 
 
-@pytest.mark.parametrize("line", ["treshold = 0.5", "low_confidence_threshold = 60", 'supported_extensions = ["jpg"]'])
+@pytest.mark.parametrize(
+    "line", ["treshold = 0.5", "low_confidence_threshold = 60", 'supported_extensions = ["jpg"]', 'inbox_dir = "/in"']
+)
 def test_a_mistake_in_the_settings_stops_the_command(tmp_path, line):
     lay_out(tmp_path, {"site.toml": line.encode()})
     with pytest.raises(SystemExit, match="2"):
@@ -54,9 +56,11 @@ def test_a_days_work(spark, tmp_path, capsys):
 
     command("init")
     assert command("report") is None
-    assert command("predict", "inbox/pepper_healthy.jpg")[0]["predicted_class"] == "healthy"
+    assert command("predict", tmp_path / "images/inbox/pepper_healthy.jpg")[0]["predicted_class"] == "healthy"
     assert command("predict", "inbox/broken.jpg", status=1)[0]["error"] == "Invalid image file: inbox/broken.jpg"
 
+    with pytest.raises(ValueError, match="not below the storage root"):
+        command("run", "--input-dir", tmp_path / "images_elsewhere")
     run = command("run")
     assert (run["total_files"], run["successful_files"]) == (3, 2)
     assert files_below(tmp_path / "images/processed") == images

@@ -18,7 +18,8 @@ from leafline.plans.training import train_package
 from leafline.queries import files, learning, statistics
 from leafline.schemas import FILES, PREDICTIONS, STORAGE_ENTRIES
 from leafline.settings import Settings
-from leafline.sources.storage import FolderStorage, TableStorage
+from leafline.sources.folders import FolderStorage
+from leafline.sources.storage import TableStorage
 from tests.builders import at, bag, deliver, entry, frame, history, lay_out, values
 from tests.images import BROWN, GREEN, mean_colour_network, png, png_header
 

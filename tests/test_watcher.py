@@ -9,7 +9,7 @@ import pytest
 from leafline.operators import ordered_groups, stability
 from leafline.plans.batch import BatchJob
 from leafline.schemas import OBSERVATIONS
-from leafline.sources.storage import FolderStorage
+from leafline.sources.folders import FolderStorage
 from leafline.sources.store import TableStore
 from leafline.sources.tables import stream_table
 from leafline.streaming.watcher import RELEASES, InboxWatcher
