@@ -7,12 +7,15 @@ import json
 from argparse import ArgumentParser, ArgumentTypeError
 from collections.abc import Callable
 from datetime import datetime
+from functools import partial
 
 from leafline.cli.commands import Commands
+from leafline.models.calibration import DEFAULT_LEAST_ACCURACY
 from leafline.operators.predictions import ALL_CLASSES
 from leafline.operators.stability import DEFAULT_STABLE_SECONDS
 from leafline.plans.views import VIEWS
 from leafline.schemas import CLOSED_STATUSES, REVIEWED
+from leafline.streaming.monitors import MONITORS
 from leafline.streaming.polling import DEFAULT_POLL_SECONDS
 from leafline.streaming.scheduled import DEFAULT_INTERVAL_SECONDS
 
@@ -58,6 +61,11 @@ def _add_ingestion(add_command: AddCommand) -> None:
     schedule.add_argument("--interval-seconds", type=_positive, default=DEFAULT_INTERVAL_SECONDS)
     schedule.add_argument("--run-once", action="store_true", help="do one cycle now and stop")
 
+    arrivals = add_command(Commands.ingest_arrivals)
+    arrivals.add_argument("data_dir", metavar="DIR", help="the folder with storage_entries.parquet")
+    arrivals.add_argument("--interval-seconds", type=partial(_positive, kind=int), default=DEFAULT_INTERVAL_SECONDS)
+    arrivals.add_argument("--run-once", action="store_true", help="record what has arrived so far and stop")
+
     add_command(Commands.ingest_outputs).add_argument("location", metavar="PARQUET")
 
 
@@ -78,7 +86,15 @@ def _add_analysis(add_command: AddCommand) -> None:
     sql.add_argument("statement")
     sql.add_argument("parameters", nargs="*", type=_json_or_text, metavar="VALUE", help="one for each ?")
 
-    for command in (show, search, sql):
+    advise = add_command(Commands.advise_thresholds)
+    advise.add_argument("--least-accuracy", type=float, default=DEFAULT_LEAST_ACCURACY)
+
+    monitor = add_command(Commands.monitor)
+    monitor.add_argument("table", choices=list(MONITORS))
+    monitor.add_argument("data_dir", metavar="DIR", help="the folder with its sources as <table>.parquet")
+    monitor.add_argument("--interval-seconds", type=_positive, help="default: catch up once and stop")
+
+    for command in (show, search, sql, advise, monitor, add_command(Commands.audit_predictions)):
         command.add_argument("--rows", type=int, default=50, help="how many rows to print")
         command.add_argument("--csv", metavar="DIR", help="export all rows here instead of printing some")
 
@@ -103,10 +119,10 @@ def _add_upkeep(add_command: AddCommand) -> None:
     add_command(Commands.unused_files)
 
 
-def _positive(text: str) -> float:
-    if not float(text) > 0:
+def _positive(text: str, kind: type = float) -> float:
+    if not kind(text) > 0:
         raise ArgumentTypeError(f"{text} is not above 0")
-    return float(text)
+    return kind(text)
 
 
 def _json_or_text(text: str) -> object:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from leafline.functions.times import time_literal, utc_now
+from leafline.models import audit, calibration
 from leafline.operators import predictions
 from leafline.operators.decisions import APPLIED
 from leafline.plans import history as history_jobs
@@ -24,12 +25,14 @@ from leafline.plans.model_outputs import ingest_model_outputs
 from leafline.plans.predict import manifest_of, predict_paths
 from leafline.plans.training import train_package
 from leafline.plans.views import VIEWS
-from leafline.schemas import DECISIONS, MODEL_OUTPUTS, PATH_MANIFEST, PREDICTIONS
+from leafline.schemas import DECISIONS, MODEL_OUTPUTS, PATH_MANIFEST, PREDICTIONS, STORAGE_ENTRIES
 from leafline.settings import Settings
 from leafline.sources import exports, filesystem
 from leafline.sources.folders import FolderStorage
 from leafline.sources.store import TableStore
-from leafline.sources.tables import read_lineage
+from leafline.sources.tables import read_lineage, stream_table
+from leafline.streaming.arrivals import ArrivalSchedule
+from leafline.streaming.monitors import MODEL_HEALTH, MONITORS
 from leafline.streaming.scheduled import schedule_inbox, schedule_report
 from leafline.streaming.triggers import stop_between_batches
 from leafline.streaming.watcher import InboxWatcher
@@ -88,6 +91,12 @@ class Commands:
         if query is not None:
             _wait_for(query)
 
+    def ingest_arrivals(self, data_dir: str, interval_seconds: int, run_once: bool) -> None:
+        """Record the images that are appended to a storage table, as one run for every interval."""
+        arrivals = stream_table(self.spark, data_dir, STORAGE_ENTRIES)
+        schedule = ArrivalSchedule(arrivals, self.store, self.settings.outputs_dir, interval_seconds, self.settings)
+        _wait_for(schedule.start(run_once=run_once))
+
     def ingest_outputs(self, location: str) -> None:
         """Merge the raw answers of a model that runs elsewhere into the history."""
         outputs = self.spark.read.schema(MODEL_OUTPUTS.schema).parquet(location)
@@ -122,6 +131,27 @@ class Commands:
         """Print or export the answer to Spark SQL over the five lineage tables."""
         _deliver(history_jobs.run_sql(self.store.lineage(), statement, parameters), rows, csv)
 
+    def audit_predictions(self, rows: int, csv: str | None) -> None:
+        """Print or export the predictions that the present threshold and built-in model would not produce."""
+        lineage, threshold = self.store.lineage(), self.settings.low_confidence_threshold
+        _deliver(audit.audit_predictions(lineage.predictions, lineage.files, threshold), rows, csv)
+
+    def advise_thresholds(self, least_accuracy: float, rows: int, csv: str | None) -> None:
+        """Print or export the review threshold that each model version needs, and the work it would cause."""
+        lineage = self.store.lineage()
+        rates = calibration.calibrate_confidence(lineage.flags, lineage.predictions)
+        _deliver(calibration.recommend_thresholds(rates, lineage.predictions, least_accuracy), rows, csv)
+
+    def monitor(self, table: str, data_dir: str, interval_seconds: float | None, rows: int, csv: str | None) -> None:
+        """Keep a monitoring table up to date from growing Parquet tables, then print or export it."""
+        monitor = MONITORS[table]
+        # A store of its own, so that its frequent commits never overtake those of the runs.
+        store = TableStore(self.spark, f"{self.store.root}/monitors/{table}")
+        streams = [stream_table(self.spark, data_dir, source) for source in monitor.sources]
+        options = {"threshold": self.settings.low_confidence_threshold} if monitor.table == MODEL_HEALTH else {}
+        _wait_for(monitor.start(*streams, store, interval_seconds, **options))
+        _deliver(store.read(monitor.table).orderBy(*monitor.table.key), rows, csv)
+
     def export_sheet(self, destination: str) -> None:
         """Export the labelling sheet as CSV, unless there is nothing to review."""
         _print_json({"written": review.export_labelling_sheet(self.store.lineage(), destination)})
@@ -172,13 +202,15 @@ class Commands:
 def _wait_for(query: StreamingQuery) -> None:
     """Block until the query fails, or stop it on Ctrl-C or SIGTERM. The next start resumes where it was."""
     stopping = threading.Event()
-    for number in (signal.SIGINT, signal.SIGTERM):
-        signal.signal(number, lambda *_: stopping.set())
-    while not stopping.wait(1):
-        if query.awaitTermination(0.01):
-            return
-    logger.info("Stopping after the current cycle")
-    stop_between_batches(query)
+    handlers = {number: signal.signal(number, lambda *_: stopping.set()) for number in (signal.SIGINT, signal.SIGTERM)}
+    try:
+        while not query.awaitTermination(1):
+            if stopping.is_set():
+                logger.info("Stopping after the current cycle")
+                stop_between_batches(query)
+    finally:
+        for number, handler in handlers.items():
+            signal.signal(number, handler)
 
 
 def _deliver(result: DataFrame, rows: int, csv: str | None) -> None:

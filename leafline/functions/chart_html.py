@@ -35,6 +35,8 @@ _LEFT, _RIGHT, _TOP, _BOTTOM = 70, 670, 20, 240
 
 
 class Point(NamedTuple):
+    """One mark: ``x`` places it, and ``label`` is what the axis calls that place."""
+
     x: int
     label: str
     series: str

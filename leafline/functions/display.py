@@ -12,12 +12,15 @@ MISSING = "—"
 
 
 def show_percent(share: Column) -> Column:
+    """A share such as ``57.00%``, or a dash."""
     return F.coalesce(percent_text(share), F.lit(MISSING))
 
 
 def show_time(time: Column) -> Column:
+    """ISO-8601 text in UTC, or a dash."""
     return F.coalesce(iso_text(time), F.lit(MISSING))
 
 
 def show_yes_no(flag: Column) -> Column:
+    """``Yes`` for true; ``No`` for false and for null."""
     return F.when(flag, "Yes").otherwise("No")

@@ -16,6 +16,8 @@ from leafline.operators.review_outcomes import labelled_flags
 from leafline.operators.review_queue import with_last_prediction
 from leafline.sources.shared import materialize
 
+DEFAULT_LEAST_ACCURACY = 0.8
+
 
 def calibrate_confidence(flags: DataFrame, predictions: DataFrame) -> DataFrame:
     """Per model version and confidence: reviewed ``examples``, ``correct`` ones and the ``calibrated`` rate.
@@ -42,7 +44,9 @@ def calibrate_confidence(flags: DataFrame, predictions: DataFrame) -> DataFrame:
     return local.join(rates, ["model_version", "pool"]).select(*points.columns, "calibrated")
 
 
-def recommend_thresholds(calibration: DataFrame, predictions: DataFrame, least_accuracy: float) -> DataFrame:
+def recommend_thresholds(
+    calibration: DataFrame, predictions: DataFrame, least_accuracy: float = DEFAULT_LEAST_ACCURACY
+) -> DataFrame:
     """Per calibrated model version, the lowest ``threshold`` from which it is right often enough, and its cost.
 
     The cost is the ``review_share`` of all its scored predictions that fall below it. A version that

@@ -27,6 +27,8 @@ _ANSWER_TYPE = pa.struct({"payload": pa.struct(_TEXT_FIELDS), "failure": pa.stri
 
 
 class KeywordRule(NamedTuple):
+    """The answer for any file whose lower-cased name contains the keyword."""
+
     keyword: str
     predicted_class: str
     confidence: float

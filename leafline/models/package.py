@@ -33,6 +33,7 @@ def save_package(spark: SparkSession, package_dir: str, model: ColourModel, **tr
 
 
 def load_package(spark: SparkSession, package_dir: str) -> PixelModel:
+    """The model in a package. Raises ``ValueError`` if its format is unknown or its labels do not fit."""
     root = filesystem.qualify(spark, package_dir)
     metadata, labels = (json.loads(filesystem.read_text(f"{root}/{name}.json")) for name in ("metadata", "labels"))
     version, weights_format = metadata["model_version"], metadata["format"]

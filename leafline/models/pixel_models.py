@@ -54,6 +54,7 @@ class ColourModel(PixelModel):
         return self.predict_features(colour_statistics(pixels))
 
     def predict_features(self, features: Sequence[float]) -> dict[str, Any]:
+        """The raw answer for an image whose ``colour_statistics`` are known already."""
         if not self.labels:
             return UNTRAINED
         return self._likeliest(_softmax(self.weights[:, 0] + self.weights[:, 1:] @ features))
@@ -70,6 +71,7 @@ class Preprocessing:
     std: Sequence[float] = (1.0, 1.0, 1.0)
 
     def tensor(self, pixels: np.ndarray) -> np.ndarray:
+        """The network's input: a batch of this one image."""
         image = (resized(pixels, self.height, self.width) / 255 - self.mean) / self.std
         return np.ascontiguousarray([image.transpose(2, 0, 1) if self.channels_first else image], np.float32)
 

@@ -23,6 +23,8 @@ _KNOWN_CLASSES = tuple(rule.predicted_class for rule in KEYWORD_RULES)
 
 
 class Chart(NamedTuple):
+    """``series`` are in the order of their colours. They are drawn as ``lines``, or else as stacked bars."""
+
     title: str
     series: tuple[str, ...]
     lines: bool

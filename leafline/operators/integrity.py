@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from leafline.operators.keyed import union_all
 from leafline.schemas import FILES, PROCESSED, RUNS, Lineage, Table
+from leafline.sources.shared import as_table
 
 # Each foreign key: its column, and the table whose primary key that column refers to.
 FOREIGN_KEYS = {"fk_run": ("run_id", RUNS), "fk_file": ("file_id", FILES)}
@@ -44,13 +45,12 @@ def integrity_violations(lineage: Lineage) -> DataFrame:
 
 def _keys_of(table: Table, rows: DataFrame) -> DataFrame:
     """A table's keys in a shape that all five share, so that each kind of check is planned once."""
-    references = [column for column, parent in FOREIGN_KEYS.values() if column in table.columns and parent != table]
-    required = [*table.key, *references]
+    foreign = [column for column, parent in FOREIGN_KEYS.values() if column in table.columns and parent != table]
     return rows.select(
         F.lit(table.name).alias("table_name"),
         F.col(table.key[0]).alias("row_id" if table.numbered else "row_name"),
-        *references,
-        F.exists(F.array(*(F.isnull(name) for name in required)), lambda is_null: is_null).alias("has_null"),
+        *foreign,
+        F.expr(" OR ".join(f"{name} IS NULL" for name in (*table.key, *foreign))).alias("has_null"),
     )
 
 
@@ -65,12 +65,14 @@ def _violations(keys: DataFrame, tables: dict[Table, DataFrame]) -> Iterator[Dat
             bad_value.cast("string").alias("bad_value"),
         )
 
-    uses = keys.where(row_key.isNotNull()).groupBy("table_name", "row_id", "row_name").count()
+    uses = keys.where("row_id IS NOT NULL OR row_name IS NOT NULL").groupBy("table_name", "row_id", "row_name").count()
     yield report(uses.where(F.col("count") > 1), "primary_key", row_key)
     yield report(keys.where("has_null"), "not_null", F.lit(None))
     for constraint, (column, parent) in FOREIGN_KEYS.items():
-        orphans = keys.where(F.col(column).isNotNull()).join(tables[parent].select(column), column, "left_anti")
-        yield report(orphans, constraint, F.col(column))
+        # Few parents are missing, so they are found among the distinct values before any rows are joined.
+        used = keys.select(column).where(F.isnotnull(column)).distinct()
+        missing = as_table(used.join(tables[parent], column, "left_anti"))
+        yield report(keys.join(missing, column, "left_semi"), constraint, F.col(column))
 
 
 def run_counter_audit(runs: DataFrame, files: DataFrame) -> DataFrame:

@@ -205,6 +205,7 @@ def batch_results(attempts: DataFrame) -> DataFrame:
 
 
 def move_status() -> Column:
+    """``moved``, or ``failed`` for an attempt with a ``move_error``."""
     return F.expr("if(move_error IS NULL, 'moved', 'failed')")
 
 

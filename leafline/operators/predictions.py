@@ -16,6 +16,7 @@ ALL_CLASSES = "All"
 
 
 def newest_first(predictions: DataFrame) -> DataFrame:
+    """Sort by falling time and id; predictions without a time come last."""
     return predictions.orderBy(F.desc("processed_at"), F.desc("prediction_id"))
 
 

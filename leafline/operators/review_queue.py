@@ -40,10 +40,12 @@ _FLAG_DETAILS = [name for name in FLAGS.columns if name not in ("review_id", *RU
 
 
 def pending(flags: DataFrame) -> DataFrame:
+    """The flags that are waiting for a decision. Other spellings of the status do not count."""
     return flags.where(F.col("status") == PENDING)
 
 
 def newest_flag_first() -> list[Column]:
+    """The order of the queue; flags without a time come last."""
     return [F.desc("created_at"), F.desc("review_id")]
 
 

@@ -39,9 +39,9 @@ def number_namesakes(files: DataFrame) -> DataFrame:
 
 
 def plan_moves(files: DataFrame, mark_taken: MarkTaken, processed_dir: str, now: datetime) -> DataFrame:
-    """Replace ``namesake`` by ``renamed`` and ``destination``; both are null for a locked file.
+    """Add ``renamed`` and ``destination``, both null for a locked file, and a ``name`` that no other file has.
 
-    The files of a single folder need no ``number_namesakes``: theirs is always 0.
+    The files of a single folder need no ``number_namesakes``: their ``namesake`` is always 0.
     """
     stamp = digit_stamp(add_micros(time_literal(now), F.col("namesake")))
     named = files.withColumn("stamped", F.concat(paths.stem("path"), F.lit("_"), stamp, paths.suffix("path")))
@@ -50,6 +50,7 @@ def plan_moves(files: DataFrame, mark_taken: MarkTaken, processed_dir: str, now:
     final_name = F.when(F.col("taken"), F.col("stamped")).otherwise(F.col("name"))
     return mark_taken(named.withColumn("name", name)).select(
         *files.drop("namesake").columns,
+        "name",
         F.expr("if(is_locked, NULL, taken OR namesake > 0) AS renamed"),
         F.when(~F.col("is_locked"), paths.child(processed_dir, final_name)).alias("destination"),
     )
@@ -66,7 +67,7 @@ def stamps_are_free(moves: DataFrame, mark_taken: MarkTaken) -> bool:
 
 def plan_copies(moves: DataFrame, settings: Settings, *, archive: bool) -> DataFrame:
     """Add the ``review_path`` of low-confidence images and, if asked, each moved file's ``archive_path``."""
-    for_review = paths.child(settings.review_dir, "run_id", paths.filename("path"))
+    for_review = paths.child(settings.review_dir, "run_id", "name")
     archived = paths.child(settings.archive_dir, paths.filename("destination"))
     return moves.withColumns(
         {

@@ -53,6 +53,7 @@ PENDING_UPLOADS = Table(
 
 
 def is_present() -> Column:
+    """Whether a row's signature shows the file to be there."""
     return F.isnotnull("size_bytes") & F.isnotnull("mtime_ns")
 
 

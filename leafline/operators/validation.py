@@ -31,6 +31,7 @@ def validate(images: DataFrame, extensions: Iterable[str] = DEFAULT_EXTENSIONS)
 
 
 def is_valid() -> Column:
+    """Whether a row passed ``validate``."""
     return F.col("validation_error").isNull()
 
 

@@ -58,6 +58,7 @@ class FinishedRun:
         return f"{self.folder}/{_SUMMARY_FILE}"
 
     def summary(self) -> DataFrame:
+        """The run's summary document, as one row."""
         return exports.read_json(self.batch.spark, self.summary_path, BATCH_SUMMARY.schema)
 
     def results(self, file_format: str = exports.CSV) -> DataFrame:
@@ -142,6 +143,7 @@ class BatchJob:
         return self._run({run_id or new_run_id(): self.settings.inbox_dir}, attempts)[0]
 
     def has_run(self, run_id: str) -> bool:
+        """Whether a run of this id has been committed."""
         return not self.store.read(RUNS).where(F.col("run_id") == run_id).isEmpty()
 
     def may_have_moved_files(self, run_id: str) -> bool:
@@ -211,7 +213,7 @@ class BatchJob:
         batch.discard_all_but(_LAST_STEP)
 
     def summarize(self, runs: DataFrame) -> None:
-        """Write the summary of committed ``runs``, which also have an ``input_dir``, beside their results."""
+        """Write the summaries of one batch's committed ``runs``, which also have an ``input_dir``."""
 
         def beside(name: str) -> Column:
             return F.concat_ws("/", F.lit(self.results_dir), "run_id", F.lit(name))
@@ -219,7 +221,7 @@ class BatchJob:
         fields = {name: F.col(name) for name in (*RUNS.columns, "input_dir")}
         fields |= {f"results_{file_format}": beside(name) for file_format, name in _RESULT_FILES.items()}
         path = F.concat_ws("/", "run_id", F.lit(_SUMMARY_FILE)).alias("path")
-        exports.write_documents(runs.select(path, exports.json_document(fields).alias("body")), self.results_dir)
+        exports.write_few_documents(runs.select(path, exports.json_document(fields).alias("body")), self.results_dir)
 
     def _run(self, input_dirs: Mapping[str, str], attempts: Callable[[Batch], DataFrame]) -> list[FinishedRun]:
         """Do whatever is still missing of the runs of one batch, which is named after the first."""

@@ -7,7 +7,6 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leafline.models.audit import audit_predictions
 from leafline.models.calibration import calibrate_confidence
 from leafline.models.priority import prioritized_queue
 from leafline.operators import (
@@ -52,7 +51,6 @@ VIEWS: dict[str, Callable[[Lineage], DataFrame]] = {
     "distinct_filenames": lambda history: files.distinct_filenames(history.files).orderBy("discovery_date"),
     "frequent_filenames": lambda history: files.frequent_filenames(history.files).orderBy(F.desc("count")),
     "throughput": lambda history: files.daily_throughput(history.files).orderBy("discovery_date"),
-    "prediction_audit": lambda history: audit_predictions(history.predictions, history.files),
     "integrity_violations": integrity.integrity_violations,
     "counter_audit": lambda history: integrity.run_counter_audit(history.runs, history.files),
 }

@@ -26,10 +26,10 @@ def confidence_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     return calibrate_confidence(*read_tables(spark, data_dir, FLAGS, PREDICTIONS))
 
 
-def recommended_thresholds(spark: SparkSession, data_dir: str, least_accuracy: float = 0.8) -> DataFrame:
-    """The review threshold at which each model version would be right often enough, and the work it would cause."""
+def recommended_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The review threshold at which each model version is right four times in five, and the work it causes."""
     flags, predictions = read_tables(spark, data_dir, FLAGS, PREDICTIONS)
-    return recommend_thresholds(calibrate_confidence(flags, predictions), predictions, least_accuracy)
+    return recommend_thresholds(calibrate_confidence(flags, predictions), predictions)
 
 
 def review_priority_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,11 +2,13 @@
 
 
 def stripped(text: str) -> str:
+    """An expression without surrounding Unicode white space."""
     space = r"[\t-\r\x{85}\pZ]+"
     return f"regexp_replace({text}, '^{space}|{space}$', '', 'g')"
 
 
 def label(text: str) -> str:
+    """An expression as labels are compared: stripped, in lower case, and null if blank."""
     return f"nullif(lower({stripped(text)}), '')"
 
 

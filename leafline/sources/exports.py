@@ -1,4 +1,4 @@
-"""CSV, JSON and text outputs that other tools can read. Executors write all of them.
+"""CSV, JSON and text outputs that other tools can read. Executors write whatever grows with the data.
 
 A table is exported as a folder of numbered part files. Exporting again replaces those files one by
 one once the new ones are complete, and empties any that are left over. Nothing else in the folder
@@ -97,6 +97,7 @@ def json_document(fields: Mapping[str, Column | Mapping]) -> Column:
 
 
 def sorted_struct(fields: Mapping[str, Column | Mapping]) -> Column:
+    """A struct of the fields in order of name, and likewise for those nested in it."""
     values = {name: sorted_struct(v) if isinstance(v, Mapping) else v for name, v in fields.items()}
     return F.struct(*(values[name].alias(name) for name in sorted(values)))
 
@@ -116,3 +117,10 @@ def write_documents(documents: DataFrame, root: str) -> None:
 
     files = documents.select("path", F.col("body").cast("binary"))
     files.mapInArrow(write, "written bigint").write.format("noop").mode("append").save()
+
+
+def write_few_documents(documents: DataFrame, root: str) -> None:
+    """``write_documents`` for the handful that belong to one batch or report, without starting Python workers."""
+    root = filesystem.qualify(documents.sparkSession, root)
+    for path, body in documents.select("path", "body").collect():
+        filesystem.write_text(f"{root}/{path}", body)

@@ -1,4 +1,7 @@
-"""Single-file operations on local, HDFS and object-store locations, usable inside tasks too."""
+"""Single-file operations on mounted folders, HDFS and object stores.
+
+Outside tasks they go through Spark's own clients. Tasks have no access to those, and use PyArrow's.
+"""
 
 from __future__ import annotations
 
@@ -8,12 +11,15 @@ import posixpath
 import re
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from typing import BinaryIO
 
 from pyarrow import fs as arrow_fs
+from pyspark import TaskContext
 from pyspark.sql import SparkSession
 
+from leafline.sources.hadoop import HadoopFiles
+
 FILE, DIR, LINK = "file", "dir", "link"
 
 _URI = re.compile(r"([A-Za-z][A-Za-z0-9+.-]+):(//[^/]*)?(/.*)?", re.DOTALL)
@@ -21,6 +27,8 @@ _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 _KINDS = {arrow_fs.FileType.File: FILE, arrow_fs.FileType.Directory: DIR}
 _READ_AHEAD_BYTES = 64 * 1024
 
+FileSystem = arrow_fs.FileSystem | HadoopFiles
+
 _connections: dict[str, tuple[arrow_fs.FileSystem, str]] = {}
 
 
@@ -41,10 +49,12 @@ def qualify(spark: SparkSession, location: str | os.PathLike) -> str:
     return default.rstrip("/") + location
 
 
-def _locate(uri: str) -> tuple[arrow_fs.FileSystem, str]:
+def _locate(uri: str) -> tuple[FileSystem, str]:
     """The file system and the path in it. As in Spark, the path is literal, not percent-encoded."""
     match = _URI.fullmatch(uri)
     scheme, authority, path = match.groups("") if match else ("file", "", os.path.abspath(uri))
+    if scheme != "file" and TaskContext.get() is None:
+        return HadoopFiles(SparkSession.active(), f"{scheme}:{authority}/"), path
     root = "file:///" if scheme == "file" else f"{_ARROW_SCHEMES.get(scheme, scheme)}:{authority or '//'}/"
     if root not in _connections:
         _connections[root] = arrow_fs.FileSystem.from_uri(root)
@@ -119,28 +129,32 @@ def read_text(uri: str) -> str:
 def write_bytes(uri: str, data: bytes, *, replace: bool = True) -> None:
     """Write a file that appears whole or not at all, creating missing folders.
 
-    Without ``replace``, an existing file raises ``FileExistsError``. That test is one step with the
-    write only where there are hard links; elsewhere two writers at one instant can both pass it.
+    Without ``replace``, an existing file raises ``FileExistsError``. On HDFS and where there are hard
+    links, that test is one step with the write; elsewhere two writers at one instant can both pass it.
     """
     system, path = _locate(uri)
     partial = _partial_beside(system, path)
     with system.open_output_stream(partial, compression=None) as sink:
         sink.write(data)
-    if not replace and system.type_name == "local" and _hard_link(partial, path):
-        system.delete_file(partial)
-    elif not replace and exists(uri):
+    if replace:
+        system.move(partial, path)
+    elif not _move_if_absent(system, partial, path):
         system.delete_file(partial)
         raise FileExistsError(uri)
-    else:
-        system.move(partial, path)
 
 
-def _hard_link(existing: str, new: str) -> bool:
-    try:
-        os.link(existing, new)
-    except OSError:
-        return False
-    return True
+def _move_if_absent(system: FileSystem, partial: str, path: str) -> bool:
+    if isinstance(system, HadoopFiles):
+        return system.move_if_absent(partial, path)
+    if system.type_name == "local":
+        with suppress(OSError):
+            os.link(partial, path)
+            system.delete_file(partial)
+            return True
+    is_absent = system.get_file_info(path).type == arrow_fs.FileType.NotFound
+    if is_absent:
+        system.move(partial, path)
+    return is_absent
 
 
 def write_text(uri: str, text: str, *, replace: bool = True) -> None:
@@ -207,7 +221,7 @@ def temporary_folder(parent: str) -> Iterator[str]:
         folder.remove()
 
 
-def _partial_beside(system: arrow_fs.FileSystem, path: str) -> str:
+def _partial_beside(system: FileSystem, path: str) -> str:
     parent = posixpath.dirname(path)
     system.create_dir(parent)
     return f"{parent}/.{uuid.uuid4().hex}.partial"

@@ -12,6 +12,7 @@ def table_path(data_dir: str, table: Table) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
+    """A table with its declared schema, so that no file has to be opened to plan a query."""
     return spark.read.schema(table.schema).parquet(table_path(data_dir, table))
 
 

@@ -7,7 +7,8 @@ late it is, at the price of state that grows with the keys and is therefore kept
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,7 @@ from leafline.operators.keyed import union_all
 from leafline.operators.review_queue import pending
 from leafline.operators.scoring import model_failure, with_confidence
 from leafline.operators.trends import daily_trends
-from leafline.schemas import Table
+from leafline.schemas import DECISIONS, FLAGS, MODEL_OUTPUTS, PREDICTIONS, Table
 from leafline.session import STATE_ON_DISK, defaults
 from leafline.settings import DEFAULT_THRESHOLD
 from leafline.sources.changes import Change
@@ -130,6 +131,21 @@ def maintain_review_queue(
     return _maintain(states, REVIEW_QUEUE, store, interval_seconds, is_queued)
 
 
+class Monitor(NamedTuple):
+    """A stored table, and the job that keeps it current when given a stream of each source."""
+
+    table: Table
+    start: Callable[..., StreamingQuery]
+    sources: tuple[Table, ...]
+
+
+MONITORS = {
+    DAILY_TRENDS.name: Monitor(DAILY_TRENDS, maintain_daily_trends, (PREDICTIONS,)),
+    MODEL_HEALTH.name: Monitor(MODEL_HEALTH, maintain_model_health, (MODEL_OUTPUTS,)),
+    REVIEW_QUEUE.name: Monitor(REVIEW_QUEUE, maintain_review_queue, (FLAGS, DECISIONS)),
+}
+
+
 def _once_each(stream: DataFrame, key: str) -> DataFrame:
     """Drop redeliveries, also across restarts.
 

@@ -44,16 +44,22 @@ def test_the_package_runs_as_a_program():
     assert b"import-sheet" in subprocess.check_output([sys.executable, "-m", "leafline", "--help"], env=environment)
 
 
-def test_a_days_work(spark, tmp_path, capsys):
-    images = {"pepper_healthy.jpg": png(), "img_5.jpg": png(), "broken.jpg": NOT_AN_IMAGE}
+@pytest.fixture
+def command(spark, tmp_path, capsys):
+    """Runs a command on a site in ``tmp_path``, checks its exit status and gives what it printed."""
     lay_out(tmp_path, {"site.toml": b'storage_root = "images"\nstore_dir = "store"\noutputs_dir = "outputs"'})
-    lay_out(tmp_path / "images/inbox", images)
 
-    def command(*arguments, status=0):
+    def run(*arguments, status=0):
         assert main(["--config", str(tmp_path / "site.toml"), *map(str, arguments)], spark) == status
         printed = capsys.readouterr().out
         return json.loads(printed) if printed.startswith(("{", "[", "null")) else printed
 
+    return run
+
+
+def test_a_days_work(command, tmp_path):
+    images = {"pepper_healthy.jpg": png(), "img_5.jpg": png(), "broken.jpg": NOT_AN_IMAGE}
+    lay_out(tmp_path / "images/inbox", images)
     command("init")
     assert command("report") is None
     assert command("predict", tmp_path / "images/inbox/pepper_healthy.jpg")[0]["predicted_class"] == "healthy"
@@ -81,6 +87,21 @@ def test_a_days_work(spark, tmp_path, capsys):
     assert run["run_id"] not in command("show", "runs") and "run_files-" in command("unused-files")
 
 
+def test_taking_over_an_existing_history(command, data_root, tmp_path):
+    data_dir = data_root / "sf0.001"
+    command("init", "--history", data_dir)
+    command("ingest-outputs", data_dir / "model_outputs.parquet")
+    command("ingest-arrivals", data_dir, "--interval-seconds", 3600, "--run-once")
+    assert "stale_low_mark" in command("audit-predictions", "--rows", 1000)
+    assert "review_share" in command("advise-thresholds")
+    assert "hour_start" in command("monitor", "model_health", data_dir)
+
+    command("schedule", "report", "--run-once")
+    assert len(list((tmp_path / "outputs/plots").iterdir())) == 1
+    command("report-all")
+    assert len(list((tmp_path / "outputs/plots").iterdir())) > 1 and len(files_below(tmp_path / "outputs/history")) == 5
+
+
 @pytest.mark.parametrize("view", VIEWS)
 def test_every_view_can_be_shown(spark, data_root, view):
     VIEWS[view](read_lineage(spark, str(data_root / "sf0.001"))).show(1)

@@ -2,15 +2,20 @@
 
 import json
 import random
+import subprocess
+import sys
 from bisect import bisect_left, bisect_right, insort
 from collections import Counter, defaultdict
+from functools import partial
 from itertools import accumulate
 
 import numpy as np
 import pytest
+from pyspark import cloudpickle
 
 from leafline.models.calibration import calibrate_confidence, recommend_thresholds
 from leafline.models.package import load_classifier, load_package
+from leafline.models.pixel_models import OnnxModel, Preprocessing
 from leafline.models.priority import overturn_probabilities
 from leafline.operators.scoring import PREDICTION_FIELDS
 from leafline.plans.predict import predict_folder
@@ -138,6 +143,14 @@ def test_an_onnx_package(spark, tmp_path):
         load_package(spark, lay_out(tmp_path, {"labels.json": b'["rust"]'}))
 
 
+def test_a_model_runs_where_the_package_is_not_installed(tmp_path):
+    pytest.importorskip("onnxruntime")
+    model = OnnxModel("net-1", ["rust", "healthy", "scab"], mean_colour_network(), Preprocessing(2, 2))
+    task = cloudpickle.dumps(partial(model.predict, {"content": png(BROWN)}))
+    worker = "import pickle, sys; sys.modules['leafline'] = None; print(pickle.load(sys.stdin.buffer)())"
+    assert b"'rust'" in subprocess.check_output([sys.executable, "-c", worker], input=task, cwd=tmp_path)
+
+
 def test_quantile_estimates_are_within_half_a_percent_of_their_rank(spark, tmp_path):
     chance, groups = random.Random(2), defaultdict(list)
     sizes = {("a", "rust"): 9000, ("a", "Rust"): 1, (None, "rust"): 40, ("a", None): 300, (None, None): 2}

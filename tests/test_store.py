@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from leafline.plans.history import attach_history
 from leafline.schemas import LINEAGE_TABLES, Table
-from leafline.sources import filesystem, shared
+from leafline.sources import exports, filesystem, shared
 from leafline.sources import store as store_module
 from leafline.sources.changes import Change
 from leafline.sources.store import ConcurrentCommit, TableStore, retry_on_conflict
@@ -104,6 +104,20 @@ def test_small_parts_are_merged_and_a_store_can_be_copied(spark, store, notes, t
     assert all("/copy/" in file for file in copy.read(NOTES).inputFiles())
 
 
+def test_a_store_and_exports_on_a_file_system_that_only_spark_can_reach(spark, notes, tmp_path):
+    spark.conf.set("fs.viewfs.mounttable.tests.link./shared", tmp_path.as_uri())
+    store = TableStore(spark, "viewfs://tests/shared/a store")
+    stale = store.snapshot()
+    store.commit(store.commit(stale, [Change(NOTES, notes((1, "a")))]), [Change(NOTES, update=notes((1, "b")))])
+    assert bag(TableStore(spark, tmp_path / "a store").read(NOTES)) == bag(store.read(NOTES)) == [(1, "b")]
+    with pytest.raises(ConcurrentCommit):
+        store.commit(stale, [])
+
+    for rows in (notes((7, "to be replaced")), store.read(NOTES)):
+        exports.export_table(rows, "viewfs://tests/shared/notes.csv")
+    assert [file.read_text() for file in (tmp_path / "notes.csv").glob("[!.]*")] == ["id,text\n1,b\n"]
+
+
 def test_temporary_tables_are_gone_afterwards(spark):
     with shared.temporary_tables(spark) as keep:
         files = keep(spark.range(3)).inputFiles()
