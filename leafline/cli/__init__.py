@@ -19,7 +19,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     options = vars(parser.parse_args(argv))
     try:
         settings = Settings.load(options.pop("config"))
-    except (OSError, ValueError) as error:
+    except (OSError, TypeError, ValueError) as error:
         parser.error(str(error))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("leafline").setLevel(settings.log_level.upper())

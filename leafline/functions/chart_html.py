@@ -9,27 +9,17 @@ from typing import NamedTuple
 
 OTHER_SERIES = "other"
 
-# The series colours for a light and a dark page, in the order in which they are handed out. That
-# order keeps neighbours apart for colour-blind readers. Whatever has no colour of its own is grey.
-_COLOURS = (
-    ("#2a78d6", "#3987e5"),
-    ("#eb6834", "#d95926"),
-    ("#1baf7a", "#199e70"),
-    ("#eda100", "#c98500"),
-    ("#e87ba4", "#d55181"),
-    ("#008300", "#008300"),
-    ("#4a3aa7", "#9085e9"),
-)
-_GREY = "#898781"
+# The Okabe-Ito colours, which colour-blind readers can tell apart. Whatever has none of its own is grey.
+_COLOURS = ("#0072b2", "#d55e00", "#009e73", "#e69f00", "#cc79a7", "#56b4e9", "#000000")
+_GREY = "#999999"
 
 _STYLE = """
-body{color-scheme:light dark;font:14px system-ui;max-width:720px;margin:24px auto}
-html{color-scheme:light dark;background:var(--page);--page:light-dark(#fcfcfb,#1a1a19)}
+body{font:14px system-ui;max-width:720px;margin:24px auto;color:black;background:white}
 h1{font-size:18px} th{font-weight:400;text-align:right;white-space:nowrap} th,td{padding:2px 8px}
 .bars{width:100%} .bars th{width:1%} .bars td{display:flex;gap:2px;align-items:center}
 i{display:inline-block;height:14px;background:currentColor} i:last-of-type{border-radius:0 4px 4px 0}
 p i{width:14px;margin:0 4px -2px 12px} text{fill:currentColor;font-size:12px} line{stroke:#8884}
-polyline{fill:none;stroke:currentColor;stroke-width:2} circle{fill:currentColor;stroke:var(--page);stroke-width:2}
+polyline{fill:none;stroke:currentColor;stroke-width:2} circle{fill:currentColor;stroke:white;stroke-width:2}
 """
 _LEFT, _RIGHT, _TOP, _BOTTOM = 70, 670, 20, 240
 
@@ -48,7 +38,7 @@ def chart_page(title: str, points: Sequence[Point], series_order: Sequence[str],
 
     A series takes its colour from its place in ``series_order``, so it looks the same in every run.
     """
-    own = {name: f"light-dark({a},{b})" for name, (a, b) in zip(series_order, _COLOURS, strict=False)}
+    own = dict(zip(series_order, _COLOURS, strict=False))
     present = {point.series for point in points}
     colours = {name: own.get(name, _GREY) for name in (*series_order, OTHER_SERIES) if name in present}
     points = sorted(points, key=lambda point: (point.x, list(colours).index(point.series)))

@@ -6,12 +6,14 @@ Parquet enforces no constraints, so they are verified after the fact and reporte
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leafline.operators.keyed import union_all
 from leafline.schemas import FILES, PROCESSED, RUNS, Lineage, Table
+from leafline.session import concurrently
 from leafline.sources.shared import as_table
 
 # Each foreign key: its column, and the table whose primary key that column refers to.
@@ -68,11 +70,14 @@ def _violations(keys: DataFrame, tables: dict[Table, DataFrame]) -> Iterator[Dat
     uses = keys.where("row_id IS NOT NULL OR row_name IS NOT NULL").groupBy("table_name", "row_id", "row_name").count()
     yield report(uses.where(F.col("count") > 1), "primary_key", row_key)
     yield report(keys.where("has_null"), "not_null", F.lit(None))
-    for constraint, (column, parent) in FOREIGN_KEYS.items():
-        # Few parents are missing, so they are found among the distinct values before any rows are joined.
-        used = keys.select(column).where(F.isnotnull(column)).distinct()
-        missing = as_table(used.join(tables[parent], column, "left_anti"))
-        yield report(keys.join(missing, column, "left_semi"), constraint, F.col(column))
+    # Few parents are missing, so they are found among the distinct values before any rows are joined.
+    searches = [partial(_missing_parents, keys, column, tables[parent]) for column, parent in FOREIGN_KEYS.values()]
+    for constraint, missing in zip(FOREIGN_KEYS, concurrently(keys.sparkSession, searches), strict=True):
+        yield report(keys.join(missing, missing.columns, "left_semi"), constraint, F.col(*missing.columns))
+
+
+def _missing_parents(children: DataFrame, column: str, parents: DataFrame) -> DataFrame:
+    return as_table(children.select(column).where(F.isnotnull(column)).distinct().join(parents, column, "left_anti"))
 
 
 def run_counter_audit(runs: DataFrame, files: DataFrame) -> DataFrame:

@@ -146,9 +146,10 @@ class BatchJob:
         """Whether a run of this id has been committed."""
         return not self.store.read(RUNS).where(F.col("run_id") == run_id).isEmpty()
 
-    def may_have_moved_files(self, run_id: str) -> bool:
-        """Whether a run got far enough that abandoning it would leave files without a record."""
-        return Batch(self.store, run_id).has("routed")
+    def needs_finishing(self, run_id: str) -> bool:
+        """Whether a run stopped after it may have moved files, so that abandoning it could leave them unrecorded."""
+        batch = Batch(self.store, run_id)
+        return batch.has("routed") and not filesystem.exists(self._outputs_of(run_id, batch).summary_path)
 
     def images_in(self, folder: str) -> DataFrame:
         """The image rows of a folder's supported files, with their bytes if the model needs those."""
@@ -210,7 +211,7 @@ class BatchJob:
         }
         changes = [*(Change(table, rows) for table, rows in added.items()), *also]
         self.store.commit(base, changes, stream_batch, alongside=exporting)
-        batch.discard_all_but(_LAST_STEP)
+        batch.close(kept_step=_LAST_STEP)
 
     def summarize(self, runs: DataFrame) -> None:
         """Write the summaries of one batch's committed ``runs``, which also have an ``input_dir``."""
@@ -227,8 +228,8 @@ class BatchJob:
         """Do whatever is still missing of the runs of one batch, which is named after the first."""
         run_ids = list(map(plain_name, input_dirs))
         batch = Batch(self.store, run_ids[0])
-        runs = [FinishedRun(run_id, f"{self.results_dir}/{run_id}", batch) for run_id in run_ids]
-        if not self.has_run(batch.name):
+        runs = [self._outputs_of(run_id, batch) for run_id in run_ids]
+        if not batch.is_closed and not self.has_run(batch.name):
             logger.info("Starting %s", ", ".join(run_ids))
             self.record(batch, attempts(batch), run_ids)
         if not all(filesystem.exists(run.summary_path) for run in runs):
@@ -238,6 +239,9 @@ class BatchJob:
         logger.info("Recorded %s", ", ".join(run_ids))
         return runs
 
+    def _outputs_of(self, run_id: str, batch: Batch) -> FinishedRun:
+        return FinishedRun(run_id, f"{self.results_dir}/{run_id}", batch)
+
     def _images_at(self, wanted: DataFrame) -> DataFrame:
         found = self.storage.images_at(wanted, content=self.classifier.needs_content)
         return found.where(is_image_file(self.settings.supported_extensions))

@@ -48,7 +48,7 @@ def attach_history(store: TableStore, locations: Mapping[Table, str]) -> TableSt
     """
     base = store.snapshot()
     if filled := [table.name for table in locations if not base.is_empty(table)]:
-        raise ValueError(f"Only empty tables can be attached to, but these have rows: {', '.join(filled)}")
+        raise ValueError(f"Only new tables can be attached to, but these were written already: {', '.join(filled)}")
     parts = concurrently(store.spark, [partial(store.attach, *item) for item in locations.items()])
     store.commit(base, [Change(table, part) for table, part in zip(locations, parts, strict=True)])
     return store

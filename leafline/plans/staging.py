@@ -65,8 +65,13 @@ class Batch:
     def read(self, step: str) -> DataFrame:
         return self._read(**json.loads(filesystem.read_text(self._marker(step))))
 
-    def discard_all_but(self, kept_step: str) -> None:
-        """Once the batch is committed, remove the other steps' rows, as far as this very object wrote them."""
+    @property
+    def is_closed(self) -> bool:
+        return filesystem.exists(f"{self.folder}/closed")
+
+    def close(self, kept_step: str) -> None:
+        """Note that the batch is committed, and remove the other steps' rows as far as this very object wrote them."""
+        filesystem.write_text(f"{self.folder}/closed", "")
         for step, folder in self._written:
             if step != kept_step:
                 folder.remove()

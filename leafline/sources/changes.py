@@ -13,13 +13,16 @@ from leafline.schemas import Table
 
 @dataclass(frozen=True)
 class Part:
-    """A Parquet file or folder with rows for a table. A commit takes it in without writing it again."""
+    """A Parquet file or folder with rows for a table. A commit takes it in without writing it again.
+
+    Only the parts of numbered tables are scanned, for their last id; any other is taken to have rows.
+    """
 
     location: str
     size_bytes: int
-    row_count: int
-    last_id: int
     rows: DataFrame
+    has_rows: bool = True
+    last_id: int = 0
 
 
 @dataclass(frozen=True)

@@ -43,7 +43,7 @@ def run_cycle(job: BatchJob, state_dir: str, cycle: int | None = None) -> Finish
     run_id = state["run_ids"].pop() if is_repeat else new_run_id()
 
     stuck = []
-    for earlier in filter(job.may_have_moved_files, state["run_ids"]):
+    for earlier in filter(job.needs_finishing, state["run_ids"]):
         try:
             job.run_folder(run_id=earlier)
         except Exception:

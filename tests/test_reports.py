@@ -1,12 +1,14 @@
 """The files that the report jobs write."""
 
 import json
+import random
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from leafline.operators.charts import CHARTS, chart_points
+from leafline.operators.charts import CHARTS, chart_points, run_charts
 from leafline.operators.reports import REPORT_TABLES
 from leafline.operators.tallies import condense
 from leafline.plans import reporting
@@ -84,6 +86,28 @@ def test_charts_count_every_prediction_however_many_classes_there_are(spark):
     assert sizes["confidence_histogram"] == sizes["prediction_timeline"] == (120, 1)
 
 
+def test_charts_show_what_a_plain_count_gives(spark):
+    chance, names = random.Random(1), ["rust", "healthy", "Rust", "", None]
+    choices = names, [None, -1.0, 0.0, 0.6, 1.0], ["m"], [True, False, None], [None], [None, at(), at(days=3)]
+    rows = [(number, "r", number, *map(chance.choice, choices)) for number in range(300)]
+    lineage = history(spark, runs=[("r",), ("idle",)], predictions=rows)
+    pages = {(run, chart): html for run, chart, _, html in values(run_charts(lineage.runs, lineage.predictions))}
+
+    def shown(chart):
+        cells = re.findall(r"<tr><th>([^<]*)<td>([^<]*)<td>([\d.]+)", pages["r", chart].partition("<details>")[2])
+        return {(label, series): float(value) for label, series, value in cells}
+
+    def counted(label_of):
+        marks = ((label_of(row), row[3] if row[3] in names[:2] else "other") for row in rows)
+        return Counter(mark for mark in marks if mark[0])
+
+    bins = {0.0: "0.00 to 0.05", 0.6: "0.60 to 0.65", 1.0: "0.95 to 1.00"}
+    assert shown("confidence_histogram") == counted(lambda row: bins.get(row[4]))
+    assert shown("prediction_timeline") == counted(lambda row: row[8] and str(row[8].date()))
+    assert shown("class_counts") == Counter((row[3], "predictions") for row in rows if row[3] not in ("healthy", None))
+    assert all("no data" in pages["idle", chart] for chart in CHARTS)
+
+
 def test_condensed_predictions_give_the_same_tables(spark, data_root):
     lineage = read_lineage(spark, str(data_root / "sf0.001"))
     condensed = lineage._replace(predictions=condense(lineage.predictions))
