@@ -16,8 +16,8 @@ def png_chunk(kind: bytes, data: bytes) -> bytes:
     return struct.pack(">I", len(data)) + kind + data + struct.pack(">I", zlib.crc32(kind + data))
 
 
-def png_header(width: int, height: int, colour_type: int = 2) -> bytes:
-    return b"\x89PNG\r\n\x1a\n" + png_chunk(b"IHDR", struct.pack(">IIBBBBB", width, height, 8, colour_type, 0, 0, 0))
+def png_header(width: int, height: int, colour_type: int = 2, depth: int = 8) -> bytes:
+    return b"\x89PNG\r\n\x1a\n" + png_chunk(b"IHDR", struct.pack(">IIBBxxx", width, height, depth, colour_type))
 
 
 def png_of_lines(width: int, lines: list[bytes]) -> bytes:
@@ -38,6 +38,30 @@ def jpeg_header(width: int, height: int, components: int = 3, marker: int = 0xC0
     return b"\xff\xd8" + before + jpeg_segment(marker, frame)
 
 
+def flat_jpeg(blocks: list[tuple[int, ...]], transform: int) -> bytes:
+    """A row of flat blocks with the given level in each plane, and a restart marker after every block."""
+
+    def coded(levels: tuple[int, ...]) -> bytes:
+        bits = ""
+        for value in (level - 128 for level in levels):
+            size = abs(value).bit_length()
+            bits += f"{size:04b}" + (f"{value % 2**size - (value < 0):0{size}b}" if size else "") + "0"
+        bits += "1" * (-len(bits) % 8)
+        return int(bits, 2).to_bytes(len(bits) // 8).replace(b"\xff", b"\xff\x00")
+
+    planes = range(len(blocks[0]))
+    segments = {
+        0xEE: b"Adobe" + bytes(6) + bytes([transform]),
+        0xDB: bytes([0] + [8] * 64),
+        0xC0: struct.pack(">BHHB", 8, 8, 8 * len(blocks), len(planes)) + b"".join(bytes([n, 0x11, 0]) for n in planes),
+        0xC4: bytes([0x00, 0, 0, 0, 12, *bytes(12), *range(12), 0x10, 1, *bytes(15), 0]),
+        0xDD: b"\x00\x01",
+        0xDA: bytes([len(planes), *(byte for n in planes for byte in (n, 0)), 0, 63, 0]),
+    }
+    scan = b"".join(coded(levels) + bytes([0xFF, 0xD0 + number % 8]) for number, levels in enumerate(blocks))
+    return b"\xff\xd8" + b"".join(jpeg_segment(*segment) for segment in segments.items()) + scan[:-2] + b"\xff\xd9"
+
+
 def gradient(width: int = 37, height: int = 29) -> np.ndarray:
     """Smooth enough to survive JPEG, and of a size that fills no block."""
     y, x = np.mgrid[:height, :width]

@@ -2,6 +2,7 @@
 
 import io
 import random
+import zlib
 
 import numpy as np
 import pytest
@@ -14,10 +15,12 @@ from tests.images import (
     BROWN,
     NOT_AN_IMAGE,
     encoded_by_java,
+    flat_jpeg,
     gradient,
     jpeg_header,
     jpeg_segment,
     png,
+    png_chunk,
     png_header,
     png_of_lines,
 )
@@ -78,6 +81,24 @@ def test_jpeg_pixels_are_close_to_sparks(spark, tmp_path, layout, progressive, m
     assert np.abs(difference).mean() < mean_error
 
 
+@pytest.mark.parametrize("transform", [0, 1])
+def test_a_jpeg_with_restart_markers(spark, tmp_path, transform):
+    content = flat_jpeg([(20 * number, 128, 100 + 5 * number) for number in range(11)], transform)
+    difference = decode_jpeg(content).astype(int) - decoded_by_spark(spark, tmp_path / "a.jpg", content)
+    assert np.abs(difference).max() <= 1
+
+
+def test_a_jpeg_of_inverted_inks():
+    content = flat_jpeg([(255, 255, 255, 255), (50, 200, 100, 255), (250, 250, 0, 51)], transform=0)
+    assert decode_jpeg(content)[0, ::8].tolist() == [[255, 255, 255], [50, 200, 100], [50, 50, 0]]
+
+
+@pytest.mark.parametrize(("depth", "line"), [(16, b"\x00\xff\x55\x00\xff\x01"), (4, b"\x05\xf0"), (2, b"\x1c")])
+def test_other_png_depths_become_eight_bits(depth, line):
+    content = png_header(3, 1, 0, depth) + png_chunk(b"IDAT", zlib.compress(b"\x00" + line))
+    assert decode_png(content)[0, :, 0].tolist() == [0, 85, 255]
+
+
 @pytest.mark.parametrize("image_format", ["png", "jpeg"])
 def test_damage_never_raises(spark, image_format):
     chance = random.Random(4)
