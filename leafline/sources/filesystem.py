@@ -143,6 +143,16 @@ def write_bytes(uri: str, data: bytes, *, replace: bool = True) -> None:
         raise FileExistsError(uri)
 
 
+@contextmanager
+def create_file(uri: str) -> Iterator[BinaryIO]:
+    """A stream for a file too large to hold. The file appears only if the block ends without an error."""
+    system, path = _locate(uri)
+    partial = _partial_beside(system, path)
+    with system.open_output_stream(partial, compression=None) as sink:
+        yield sink
+    system.move(partial, path)
+
+
 def _move_if_absent(system: FileSystem, partial: str, path: str) -> bool:
     if isinstance(system, HadoopFiles):
         return system.move_if_absent(partial, path)
