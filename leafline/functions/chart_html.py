@@ -1,4 +1,4 @@
-"""Draws one chart's few dozen aggregated points as an HTML page that needs no script or network."""
+"""Draws one chart's aggregated points as an HTML page that needs no script or network."""
 
 from __future__ import annotations
 
@@ -7,15 +7,13 @@ from html import escape
 from itertools import groupby
 from typing import NamedTuple
 
-OTHER_SERIES = "other"
-
 # The Okabe-Ito colours, which colour-blind readers can tell apart. Whatever has none of its own is grey.
 _COLOURS = ("#0072b2", "#d55e00", "#009e73", "#e69f00", "#cc79a7", "#56b4e9", "#000000")
 _GREY = "#999999"
 
 _STYLE = """
 body{font:14px system-ui;max-width:720px;margin:24px auto;color:black;background:white}
-h1{font-size:18px} th{font-weight:400;text-align:right;white-space:nowrap} th,td{padding:2px 8px}
+h1{font-size:18px} h2{font-size:14px} th{font-weight:400;text-align:right;white-space:nowrap} th,td{padding:2px 8px}
 .bars{width:100%} .bars th{width:1%} .bars td{display:flex;gap:2px;align-items:center}
 i{display:inline-block;height:14px;background:currentColor} i:last-of-type{border-radius:0 4px 4px 0}
 p i{width:14px;margin:0 4px -2px 12px} text{fill:currentColor;font-size:12px} line{stroke:#8884}
@@ -36,20 +34,26 @@ class Point(NamedTuple):
 def chart_page(title: str, points: Sequence[Point], series_order: Sequence[str], *, lines: bool) -> str:
     """A line or stacked bar chart with a legend, a tooltip per mark and its data as a table.
 
-    A series takes its colour from its place in ``series_order``, so it looks the same in every run.
+    A series takes its colour from its place in ``series_order``, so it looks the same in every run. More
+    colours could not be told apart, so each other series gets a grey panel of its own, under its name.
     """
-    own = dict(zip(series_order, _COLOURS, strict=False))
-    present = {point.series for point in points}
-    colours = {name: own.get(name, _GREY) for name in (*series_order, OTHER_SERIES) if name in present}
-    points = sorted(points, key=lambda point: (point.x, list(colours).index(point.series)))
-
-    body = "<p>This run has no data for this chart.</p>"
-    if points:
+    by_series: dict[str, list[Point]] = {}
+    for point in sorted(points):
+        by_series.setdefault(point.series, []).append(point)
+    colours = {name: colour for name, colour in zip(series_order, _COLOURS, strict=False) if name in by_series}
+    draw = _lines if lines else _bars
+
+    parts = []
+    if colours:
         keys = "".join(f'<i style="color:{colour}"></i>{escape(name)}' for name, colour in colours.items())
-        rows = "".join(f"<tr><th>{escape(p.label)}<td>{escape(p.series)}<td>{_number(p.value)}" for p in points)
-        body = f"<p>{keys}</p>" if len(colours) > 1 else ""
-        body += (_lines if lines else _bars)(points, colours)
-        body += f"<details><summary>Data</summary><table>{rows}</table></details>"
+        together = sorted((point for name in colours for point in by_series[name]), key=lambda point: point.x)
+        parts += [f"<p>{keys}</p>" if len(series_order) > 1 else "", draw(together, colours)]
+    for name in sorted(by_series.keys() - colours.keys()):
+        parts += [f"<h2>{escape(name)}</h2>", draw(by_series[name], {name: _GREY})]
+    if points:
+        rows = "".join(f"<tr><th>{escape(p.label)}<td>{escape(p.series)}<td>{_number(p.value)}" for p in sorted(points))
+        parts.append(f"<details><summary>Data</summary><table>{rows}</table></details>")
+    body = "".join(parts) or "<p>This run has no data for this chart.</p>"
     head = f'<meta charset="utf-8"><title>{escape(title)}</title><style>{_STYLE}</style>'
     return f'<!DOCTYPE html><html lang="en"><head>{head}</head><body><h1>{escape(title)}</h1>{body}</body></html>'
 

@@ -1,7 +1,7 @@
 """The five charts of each run's report.
 
-Spark reduces a run's predictions to at most a few dozen points per chart, or a few per day. Only
-those are gathered and drawn, so a chart costs the same for a run of any size.
+Spark reduces a run's predictions to one point per class and bin or day. Only those are gathered and
+drawn, so a chart's cost follows its classes and days, not the size of its run.
 """
 
 from __future__ import annotations
@@ -9,21 +9,22 @@ from __future__ import annotations
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from leafline.functions.chart_html import OTHER_SERIES, Point, chart_page
+from leafline.functions.chart_html import Point, chart_page
 from leafline.models.classifiers import KEYWORD_RULES
 from leafline.operators import classes, confidence, trends
 from leafline.operators.keyed import union_all
 from leafline.sources.shared import spread
 
-_MOST_BARS = 20
+NO_CLASS = "(no class)"
+
 _KNOWN_CLASSES = tuple(rule.predicted_class for rule in KEYWORD_RULES)
 
 
 class Chart(NamedTuple):
-    """``series`` are in the order of their colours. They are drawn as ``lines``, or else as stacked bars."""
+    """``series`` are those that have colours, in their order. All are drawn as ``lines``, or else as bars."""
 
     title: str
     series: tuple[str, ...]
@@ -40,32 +41,27 @@ CHARTS = {
 
 
 def chart_points(predictions: DataFrame) -> DataFrame:
-    """The points of every run's charts: ``run_id``, ``chart``, ``x``, ``label``, ``series``, ``value``.
-
-    Rare diseases share one bar and unfamiliar classes one series, so every prediction is counted.
-    """
+    """The points of every run's charts: ``run_id``, ``chart``, ``x``, ``label``, ``series``, ``value``."""
 
     def points(rows: DataFrame, chart: str, x: Column, label: Column, series: Column, value: Column) -> DataFrame:
         columns = x.cast("bigint"), label.cast("string"), series, value.cast("double")
         return rows.select("run_id", F.lit(chart), *columns).toDF("run_id", "chart", *Point._fields)
 
     name, day, count = F.col("predicted_class"), F.col("prediction_date"), F.col("prediction_count")
-    by_class = F.when(name.isin(*_KNOWN_CLASSES), name).otherwise(OTHER_SERIES)
+    by_class = F.coalesce(name, F.lit(NO_CLASS))
     in_all, percent = F.lit("predictions"), F.lit("percent")
     edges = F.format_string("%.2f to %.2f", "lower_edge", "upper_edge")
 
-    top = classes.top_classes(predictions, _MOST_BARS)
+    ranked = F.row_number().over(Window.partitionBy("run_id").orderBy(classes.most_frequent_first()))
+    diseases = classes.disease_counts(predictions, ["run_id"])
     split = classes.health_split(predictions, ["run_id"]).dropna()
-    shown = top.groupBy("run_id").agg(F.sum("count").alias("shown"))
-    rest = split.join(shown, "run_id").withColumn("rest", F.col("diseased") - F.col("shown")).where("rest > 0")
     sides = split.unpivot("run_id", ["healthy_share", "diseased_share"], "side", "share")
     side = F.substring_index("side", "_", 1)
     histogram = confidence.confidence_histogram(predictions, by=["run_id"])
     timeline = trends.predictions_over_time(predictions, ["run_id"])
     trend = trends.low_confidence_trend(predictions, ["run_id"])
     parts = [
-        points(top, "class_counts", F.col("position"), name, in_all, F.col("count")),
-        points(rest, "class_counts", F.lit(_MOST_BARS + 1), F.lit("all others"), in_all, F.col("rest")),
+        points(diseases, "class_counts", ranked, name, in_all, F.col("count")),
         points(histogram, "confidence_histogram", F.col("bin"), edges, by_class, count),
         points(timeline, "prediction_timeline", F.unix_date(day), day, by_class, count),
         points(trend, "low_confidence_trend", F.unix_date(day), day, percent, F.col("low_confidence_percent")),

@@ -15,13 +15,10 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from leafline.operators.ordering import RANGE, in_ranges, one_range_per_task
-from leafline.sources.shared import materialize
+from leafline.sources.shared import as_table, materialize
 
 LARGE_GROUP_ROWS = 100_000
 
-# Any group beyond the largest this many holds under a ten-thousandth of the rows, and stays whole.
-_MOST_SPLIT_GROUPS = 10_000
-
 # An aggregate that can be built up in steps, and how to combine its values for two steps.
 Accumulation = tuple[Callable[[Column | str], Column], Callable[[Column, Column], Column]]
 SUM: Accumulation = (F.sum, lambda here, before: F.zeroifnull(here) + F.zeroifnull(before))
@@ -84,16 +81,16 @@ class SplitGroups(WholeGroups):
 
 
 def ordered_groups(rows: DataFrame, group: str, order_by: Sequence[str]) -> list[WholeGroups]:
-    """All rows with a ``group``, as the ordinary groups and, if there are any, the large ones.
+    """The distinct rows with a ``group``, as the ordinary groups and, if there are any, the large ones.
 
-    Exact repeats cannot be cut apart, so those in large groups count once. Use this only for
-    questions whose answer repeats do not change.
+    Exact repeats could not be cut apart, so they count once in groups of any size.
     """
     rows = rows.where(F.isnotnull(group))
     sizes = rows.groupBy(group).count().where(F.col("count") > LARGE_GROUP_ROWS)
-    large = [row[group] for row in sizes.orderBy(F.desc("count")).take(_MOST_SPLIT_GROUPS)]
-    if not large:
-        return [WholeGroups(rows, group, order_by)]
-    is_large = F.col(group).isin(large)
-    ranged = one_range_per_task(materialize(in_ranges(rows.where(is_large).distinct(), [group, *order_by])))
-    return [WholeGroups(rows.where(~is_large), group, order_by), SplitGroups(ranged, group, order_by)]
+    split = []
+    if not sizes.isEmpty():
+        large = as_table(sizes.select(group))
+        ranged = materialize(in_ranges(rows.join(large, group, "left_semi").distinct(), [group, *order_by]))
+        rows, split = rows.join(large, group, "left_anti"), [SplitGroups(one_range_per_task(ranged), group, order_by)]
+    # Dealt by group, the rows lose their repeats in the one shuffle that the windows need anyway.
+    return [WholeGroups(rows.repartition(group).distinct(), group, order_by), *split]
