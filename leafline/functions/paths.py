@@ -1,12 +1,16 @@
-"""Parts of storage paths. A path is relative to the storage root and uses ``/`` only."""
+"""Parts of storage paths. A path uses ``/`` only, and is relative to the storage root unless it lies outside."""
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# How a path outside the storage root begins: with a scheme, perhaps an authority, and a slash.
+URI_ORIGIN = r"\A[A-Za-z][A-Za-z0-9+.-]+:(?://[^/]*)?/"
+
 _SUFFIX = r"\.(?<=[^/]\.)[^./]++\z"
 _UNTIDY = r"(?:\A|/)\.{0,2}(?:/|\z)"
 _LONGEST_SEGMENT = 200
@@ -46,7 +50,8 @@ def has_extension(path: Column | str, extensions: Iterable[str]) -> Column:
 
 def folder_prefix(parent: str) -> str:
     """What the paths below ``parent`` start with: the folder and one ``/``, or nothing for the root."""
-    return "".join(f"{part}/" for part in parent.split("/") if part not in ("", "."))
+    origin = match.group() if (match := re.match(URI_ORIGIN, parent)) else ""
+    return origin + "".join(f"{part}/" for part in parent.removeprefix(origin).split("/") if part not in ("", "."))
 
 
 def child(parent: str, *names: Column | str) -> Column:
@@ -77,8 +82,14 @@ def normalize(typed: Column | str) -> Column:
 
     typed = F.col(typed) if isinstance(typed, str) else typed
     segments = F.aggregate(F.split(typed, "/"), F.array().cast("array<string>"), step)
-    resolved = F.when(~typed.startswith("/"), F.array_join(segments, "/"))
-    return F.when(typed.rlike(_UNTIDY), resolved).otherwise(typed)
+    is_relative = F.filter(F.array(F.array_join(segments, "/")), lambda path: ~path.rlike(URI_ORIGIN))
+    resolved = F.when(~typed.startswith("/"), F.get(is_relative, 0))
+    return F.when(typed.rlike(f"{_UNTIDY}|{URI_ORIGIN}"), resolved).otherwise(typed)
+
+
+def resolve(typed: str) -> Column:
+    """``normalize``, except that a location with its scheme, which may lie anywhere, stays as it is."""
+    return F.when(F.col(typed).rlike(URI_ORIGIN), F.col(typed)).otherwise(normalize(typed))
 
 
 def safe_segment(text: Column | str) -> Column:

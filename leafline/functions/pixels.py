@@ -1,42 +1,12 @@
-"""Decoding one image inside a task, and reducing its pixels to what a model takes."""
+"""Reducing one image's pixels to what a model takes."""
 
 from __future__ import annotations
 
-import io
-
 import numpy as np
 
-from leafline.functions.headers import read_header
-from leafline.functions.jpeg import decode_jpeg
-from leafline.functions.png import decode_png
-
-try:
-    from PIL import Image
-except ImportError:
-    Image = None
-
-# A header of a few bytes can claim any size, and decoding needs memory for all of it.
-MOST_PIXELS = 100_000_000
-
 _LEVELS = np.arange(256)
 _QUANTILES = (0.05, 0.5, 0.95)
-
-
-def decode_pixels(content: bytes | None) -> np.ndarray | None:
-    """Rows of 8-bit RGB pixels, or ``None`` if the image is damaged.
-
-    Pillow does the work where it is installed, which is many times faster on full-size photographs.
-    """
-    header = read_header(io.BytesIO(content))
-    if header is None or header[0] * header[1] > MOST_PIXELS:
-        return None
-    try:
-        if Image is not None:
-            return np.asarray(Image.open(io.BytesIO(content)).convert("RGB"))
-        return decode_png(content) if header[2] == "PNG" else decode_jpeg(content)
-    except Exception:
-        # Damaged bytes can trip a decoder in any way at all, and must never fail a job.
-        return None
+_PIXELS_PER_STRIP = 2**20
 
 
 def colour_statistics(pixels: np.ndarray) -> np.ndarray:
@@ -44,9 +14,12 @@ def colour_statistics(pixels: np.ndarray) -> np.ndarray:
 
     The outer quantiles pick up lesions that cover only a small part of a leaf.
     """
-    red, green, blue = pixels.reshape(-1, 3).T.astype(np.int16, order="C")
-    planes = red, green, blue, (red - green + 255) >> 1, (blue - green + 255) >> 1
-    shares = np.array([np.bincount(plane, minlength=256) for plane in planes]) / len(red)
+    shares, lines = np.zeros((5, 256)), -(-_PIXELS_PER_STRIP // pixels.shape[1])
+    for top in range(0, len(pixels), lines):
+        red, green, blue = (pixels[top : top + lines, :, channel].astype(np.int16).ravel() for channel in range(3))
+        planes = red, green, blue, (red - green + 255) >> 1, (blue - green + 255) >> 1
+        shares += [np.bincount(plane, minlength=256) for plane in planes]
+    shares /= pixels.shape[0] * pixels.shape[1]
     mean = shares @ _LEVELS
     spread = np.sqrt(np.maximum(shares @ _LEVELS**2 - mean**2, 0))
     below = shares.cumsum(axis=1)
@@ -57,6 +30,6 @@ def resized(pixels: np.ndarray, height: int, width: int) -> np.ndarray:
     """The image at another size. Each new pixel is the mean of those it covers, or else the nearest one."""
     for size in (height, width):
         starts = np.arange(size) * len(pixels) // size
-        covered = np.maximum(np.diff(starts, append=len(pixels)), 1)
-        pixels = (np.add.reduceat(pixels, starts, dtype=np.float64) / covered[:, None, None]).swapaxes(0, 1)
+        stops = np.maximum(np.append(starts[1:], len(pixels)), starts + 1)
+        pixels = np.stack([pixels[start:stop].mean(axis=0) for start, stop in zip(starts, stops, strict=True)], axis=1)
     return pixels

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from typing import Any, NamedTuple, Protocol
 
 import pyarrow as pa
@@ -15,6 +15,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 from leafline.functions import paths
 from leafline.operators.validation import image_info, is_valid
 from leafline.schemas import HEALTHY
+from leafline.sources.storage import open_content
 
 STUB_VERSION = "stub-v1"
 STUB_FALLBACK_VERSION = "stub-fallback-v1"
@@ -23,7 +24,7 @@ STUB_FALLBACK_VERSION = "stub-fallback-v1"
 PAYLOAD_FIELDS = ("predicted_class", "confidence", "source_type", "notes")
 _TEXT_FIELDS = dict.fromkeys(PAYLOAD_FIELDS, pa.string())
 PAYLOAD_TYPE = pa.struct(_TEXT_FIELDS | {"confidence": pa.float64()})
-_ANSWER_TYPE = pa.struct({"payload": pa.struct(_TEXT_FIELDS), "failure": pa.string()})
+ANSWER_TYPE = pa.struct({"payload": pa.struct(_TEXT_FIELDS), "failure": pa.string()})
 
 
 class KeywordRule(NamedTuple):
@@ -149,11 +150,17 @@ class PerImageClassifier(Classifier):
     def answer(self, images: DataFrame) -> DataFrame:
         model = self.model
 
-        def ask(infos: pa.Array) -> pa.Array:
-            return pa.array([info and _ask(model, info) for info in _as_dicts(infos)], _ANSWER_TYPE)
+        def predict(info: dict[str, Any]) -> Mapping[str, Any]:
+            if "content" not in info:
+                return model.predict(info)
+            with open_content(info["content"]) as source:
+                return model.predict(info | {"content": source.read()})
+
+        def ask_each(infos: pa.Array) -> pa.Array:
+            return pa.array([info and ask(predict, info) for info in _as_dicts(infos)], ANSWER_TYPE)
 
         info = image_info().withField("content", F.col("content")) if self.needs_content else image_info()
-        answer = F.arrow_udf(ask, from_arrow_type(_ANSWER_TYPE)).asNondeterministic()(F.when(is_valid(), info))
+        answer = F.arrow_udf(ask_each, from_arrow_type(ANSWER_TYPE)).asNondeterministic()(F.when(is_valid(), info))
         return images.withColumn("answer", answer).select(*images.columns, "answer.*")
 
 
@@ -165,9 +172,10 @@ def _as_dicts(structs: pa.StructArray) -> Iterator[dict[str, Any] | None]:
         yield dict(zip(names, next(rows), strict=True)) if is_present else None
 
 
-def _ask(model: ImageModel, info: dict[str, Any]) -> tuple[dict[str, str] | None, str | None]:
+def ask(predict: Callable[[Any], Mapping[str, Any]], image: Any) -> tuple[dict[str, str] | None, str | None]:
+    """A value of ``ANSWER_TYPE``: what a model says about one image, or what it raised."""
     try:
-        raw = model.predict(info)
+        raw = predict(image)
         return {name: str(raw[name]) for name in PAYLOAD_FIELDS if raw.get(name) is not None}, None
     except Exception as error:
         return None, str(error) or type(error).__name__

@@ -8,56 +8,61 @@ together, where an iterative method would make dozens for each.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from leafline.models.pixel_models import ColourModel
 
-# Enough for about ten thousand labels.
-_MOST_SUMS = 1_000_000
-
 # Added to every variance, as a share of their mean and in absolute terms, so that few examples suffice.
 _SHRINKAGE, _LEAST_VARIANCE = 0.05, 1e-6
 
 
 def feature_sums(examples: DataFrame) -> list[Row]:
-    """Per ``fold``, the ``total`` of each product of two features, numbered ``first`` and ``second``.
-
-    Feature 0 is the constant 1. Its products are the count and the plain sums, and only they are kept
-    per ``label``. The result's size does not depend on the number of examples.
+    """Arrays of ``totals`` per ``fold``: per ``label`` the count and the sum of each feature, and under a null
+    label the sum of each product of two features. Their size is the model's, whatever the number of examples.
     """
-    terms = examples.dropna(subset=["label", "features"]).withColumn("terms", F.array_prepend("features", 1.0))
-    sums = (
-        terms.selectExpr("fold", "label", "terms", "posexplode(terms) AS (first, a)")
-        .selectExpr("fold", "if(first = 0, label, NULL) AS label", "first", "a", "posexplode(terms) AS (second, b)")
-        .where("first <= second")
-        .groupBy("fold", "label", "first", "second")
-        .agg(F.expr("sum(a * b) AS total"))
-        .take(_MOST_SUMS + 1)
+
+    def sum_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            features = batch["features"].flatten().to_numpy().reshape(len(batch), -1)
+            cells, sums = batch.select(["fold", "label"]).to_pandas(), []
+            for fold, rows in cells.groupby("fold").indices.items():
+                sums.append({"fold": fold, "label": None, "totals": (features[rows].T @ features[rows]).ravel()})
+            for (fold, label), rows in cells.groupby(["fold", "label"]).indices.items():
+                sums.append({"fold": fold, "label": label, "totals": np.append(len(rows), features[rows].sum(axis=0))})
+            yield pa.RecordBatch.from_pylist(sums)
+
+    return (
+        examples.select("fold", "label", "features")
+        .dropna()
+        .mapInArrow(sum_batches, "fold bigint, label string, totals array<double>")
+        .selectExpr("fold", "label", "posexplode(totals) AS (place, part)")
+        .groupBy("fold", "label", "place")
+        .agg(F.sum("part").alias("total"))
+        .groupBy("fold", "label")
+        .agg(F.sort_array(F.collect_list(F.struct("place", "total")))["total"].alias("totals"))
+        .collect()
     )
-    if len(sums) > _MOST_SUMS:
-        raise ValueError("The corrected images are filed under too many different labels")
-    return sums
 
 
 def fit_colour_model(sums: Sequence[Row], model_version: str) -> ColourModel:
     """The model for some or all folds of ``feature_sums``; without any, one that knows no label."""
     if not sums:
         return ColourModel(model_version, [], np.empty(0))
-    size = max(cell.second for cell in sums) + 1
-    products, per_label = np.zeros((size, size)), defaultdict(lambda: np.zeros(size))
+    per_label = defaultdict(float)
     for cell in sums:
-        (per_label[cell.label] if cell.first == 0 else products[cell.first])[cell.second] += cell.total
+        per_label[cell.label] += np.array(cell.totals)
+    products = per_label.pop(None)
 
     labels = sorted(per_label)
     totals = np.array([per_label[label] for label in labels])
     counts, means = totals[:, 0], totals[:, 1:] / totals[:, :1]
-    scatter = (products + np.triu(products, 1).T)[1:, 1:] - totals[:, 1:].T @ means
-    covariance = scatter / counts.sum()
-    covariance += np.eye(size - 1) * (_SHRINKAGE * covariance.diagonal().mean() + _LEAST_VARIANCE)
+    covariance = (products.reshape(means.shape[1], -1) - totals[:, 1:].T @ means) / counts.sum()
+    covariance += np.eye(len(covariance)) * (_SHRINKAGE * covariance.diagonal().mean() + _LEAST_VARIANCE)
     slopes = np.linalg.solve(covariance, means.T).T
     intercepts = np.log(counts) - (slopes * means).sum(axis=1) / 2
     return ColourModel(model_version, labels, np.column_stack([intercepts, slopes]))

@@ -16,8 +16,8 @@ import json
 import numpy as np
 from pyspark.sql import SparkSession
 
-from leafline.models.classifiers import STUB_FALLBACK_VERSION, Classifier, FilenameClassifier, PerImageClassifier
-from leafline.models.pixel_models import ColourModel, OnnxModel, PixelModel, Preprocessing
+from leafline.models.classifiers import STUB_FALLBACK_VERSION, Classifier, FilenameClassifier
+from leafline.models.pixel_models import ColourModel, OnnxModel, PixelClassifier, PixelModel, Preprocessing
 from leafline.settings import Settings
 from leafline.sources import filesystem
 
@@ -51,4 +51,4 @@ def load_classifier(spark: SparkSession, settings: Settings) -> Classifier:
         return FilenameClassifier()
     if settings.model_path is None:
         return FilenameClassifier(STUB_FALLBACK_VERSION)
-    return PerImageClassifier(load_package(spark, settings.model_path), needs_content=True)
+    return PixelClassifier(load_package(spark, settings.model_path))

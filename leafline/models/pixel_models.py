@@ -1,16 +1,21 @@
-"""Models that look at an image's pixels and nothing else. Each is an ``ImageModel`` that needs ``content``."""
+"""Models that look at an image's pixels and nothing else."""
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import Any
 
 import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from leafline.functions.pixels import colour_statistics, decode_pixels, resized
+from leafline.functions.pixels import colour_statistics, resized
+from leafline.models.classifiers import ANSWER_TYPE, Classifier, ask, payload
 from leafline.schemas import UNKNOWN
+from leafline.sources.decoding import with_pixel_summary
 
 SOURCE_TYPE = "model"
 
@@ -27,10 +32,6 @@ class PixelModel(ABC):
         self.model_version = model_version
         self.labels = list(labels)
 
-    def predict(self, image_info: dict[str, Any]) -> dict[str, Any]:
-        pixels = decode_pixels(image_info["content"])
-        return UNDECODABLE if pixels is None else self.predict_pixels(pixels)
-
     @abstractmethod
     def predict_pixels(self, pixels: np.ndarray) -> dict[str, Any]:
         """The raw answer for rows of 8-bit RGB pixels."""
@@ -41,6 +42,22 @@ class PixelModel(ABC):
         return {"predicted_class": self.labels[best], "confidence": confidence, "source_type": SOURCE_TYPE}
 
 
+class PixelClassifier(Classifier):
+    """Runs a ``PixelModel`` in the tasks that decode the images. What it raises for one becomes that row's ``failure``."""
+
+    needs_content = True
+
+    def __init__(self, model: PixelModel) -> None:
+        self.model = model
+        self.model_version = model.model_version
+
+    def answer(self, images: DataFrame) -> DataFrame:
+        answered = with_pixel_summary(images, "answer", partial(ask, self.model.predict_pixels), ANSWER_TYPE)
+        undecodable = payload(**{name: str(value) for name, value in UNDECODABLE.items()})
+        answers = {"payload": F.nvl2("answer", "answer.payload", undecodable), "failure": F.col("answer.failure")}
+        return answered.withColumns(answers).drop("answer", "digest")
+
+
 class ColourModel(PixelModel):
     """A linear model of ``colour_statistics``. Each label has a row of ``weights``, its intercept first."""
 

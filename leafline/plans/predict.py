@@ -27,10 +27,11 @@ def predict_paths(
 ) -> DataFrame:
     """A prediction or an ``error`` for each distinct ``path`` of ``wanted``.
 
-    Paths are resolved first. All those that lead outside the storage share one row with a null path.
+    Paths are resolved first. A file outside a folder storage is named with its scheme, as in ``file:/tmp/a.jpg``;
+    all other paths that lead outside share one row with a null path.
     """
     classifier = classifier or load_classifier(wanted.sparkSession, settings)
-    resolved = wanted.select(paths.normalize("path").alias("path")).distinct()
+    resolved = wanted.select(paths.resolve("path").alias("path")).distinct()
     return predict_images(storage.images_at(resolved, content=classifier.needs_content), settings, classifier)
 
 

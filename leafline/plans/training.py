@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from leafline.functions import paths
-from leafline.functions.pixels import colour_statistics, decode_pixels
+from leafline.functions.pixels import colour_statistics
 from leafline.functions.times import utc_now
 from leafline.models.classifiers import PAYLOAD_TYPE
 from leafline.models.crossfit import FOLDS, fold_of
@@ -21,6 +21,7 @@ from leafline.models.pixel_models import UNDECODABLE, ColourModel
 from leafline.operators.scoring import complete_answers
 from leafline.operators.validation import is_valid, validate
 from leafline.settings import Settings
+from leafline.sources.decoding import with_pixel_summary
 from leafline.sources.shared import materialize
 from leafline.sources.storage import ImageStorage
 
@@ -53,24 +54,14 @@ def train_package(
 def corrected_images(storage: ImageStorage, settings: Settings = Settings()) -> DataFrame:
     """The valid images at ``<corrected>/<label>/<name>``, with ``label``, ``fold`` and ``features``.
 
-    Images are decoded where they are read; the features of a damaged one are null. The fold follows
-    from the bytes, so copies of an image are never split between training and test.
+    The features of a damaged one are null. The fold follows from the bytes, so copies of an image are
+    never split between training and test.
     """
-
-    def describe(contents: pa.Array) -> pa.Array:
-        decoded = (decode_pixels(content.as_py()) for content in contents)
-        features = [None if pixels is None else colour_statistics(pixels) for pixels in decoded]
-        return pa.array(features, pa.list_(pa.float64()))
-
     extensions = settings.supported_extensions
-    images = storage.images_in(settings.corrected_dir, extensions, depth=2, content=True)
-    valid = validate(images, extensions).where(is_valid())
-    return valid.select(
-        "path",
-        paths.filename(paths.folder("path")).alias("label"),
-        fold_of("content").alias("fold"),
-        F.arrow_udf(describe, "array<double>")("content").alias("features"),
-    )
+    valid = validate(storage.images_in(settings.corrected_dir, extensions, depth=2, content=True), extensions).where(is_valid())
+    described = with_pixel_summary(valid, "features", colour_statistics, pa.list_(pa.float64()))
+    label = paths.filename(paths.folder("path")).alias("label")
+    return described.select("path", label, fold_of("digest").alias("fold"), "features")
 
 
 def _answer_by_fold(examples: DataFrame, models: list[ColourModel]) -> DataFrame:

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leafline.models.calibration import calibrate_confidence, recommend_thresholds
-from leafline.models.classifiers import PerImageClassifier
 from leafline.models.package import load_classifier
+from leafline.models.pixel_models import PixelClassifier
 from leafline.models.priority import overturn_probabilities
 from leafline.operators.keyed import union_all
 from leafline.plans.predict import predict_folder
@@ -41,7 +41,7 @@ def pixel_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save a pixel model; gives its inbox predictions and held-out ones for the labelled images."""
     storage = table_storage(spark, data_dir)
     training = train_package(storage, scratch_dir(spark, "model"), PIXEL_MODEL_VERSION)
-    inbox = predict_folder(storage, Settings(), PerImageClassifier(training.model, needs_content=True))
+    inbox = predict_folder(storage, Settings(), PixelClassifier(training.model))
     scored = union_all([inbox.where(F.isnull("error")), training.held_out])
     return scored.select("path", "label", "predicted_class", "confidence", "is_low_confidence")
 

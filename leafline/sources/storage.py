@@ -1,22 +1,25 @@
 """Where images live: packed as rows of a table, or as files below a root folder (see ``folders``).
 
 Both give *image rows*: ``path``, ``kind`` (null if nothing is there), ``size_bytes``, ``is_locked``
-and ``header`` (null if unreadable). Image bytes come along as ``content`` only on request, so
-they are never shuffled for the sake of bookkeeping.
+and ``header`` (null if unreadable). An ``image_content`` comes along as ``content`` only on request,
+so bytes are never shuffled for the sake of bookkeeping.
 """
 
 from __future__ import annotations
 
+import io
 import operator
 from abc import ABC, abstractmethod
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
+from typing import BinaryIO
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leafline.functions import paths
 from leafline.functions.headers import image_header
+from leafline.sources import filesystem
 from leafline.sources.filesystem import FILE
 from leafline.sources.shared import spread
 
@@ -33,6 +36,16 @@ def lock_error() -> Column:
     return F.when(F.col("is_locked"), F.concat(F.lit("File is held by another process: "), "path"))
 
 
+def image_content(data: Column | None = None, location: Column | None = None) -> Column:
+    """An image's bytes if a table holds them, or else where its file is. The task that needs them opens it."""
+    return F.struct(F.lit(data).cast("binary").alias("data"), F.lit(location).cast("string").alias("location"))
+
+
+def open_content(content: Mapping[str, bytes | str | None]) -> BinaryIO:
+    """Open the value of an ``image_content``."""
+    return filesystem.open_file(content["location"]) if content["location"] else io.BytesIO(content["data"])
+
+
 class ImageStorage(ABC):
     """What a run needs from the place that holds its images."""
 
@@ -57,11 +70,16 @@ class ImageStorage(ABC):
     def images_at(self, wanted: DataFrame, *, content: bool = False) -> DataFrame:
         """Each row of ``wanted``, joined with the image row for its ``path``."""
 
+    def linked_images_in(self, folder: str, extensions: Iterable[str], *, content: bool = False) -> DataFrame:
+        """``images_in``, with the links that lead to a file as well. ``source_path`` is the file behind each entry."""
+        raise NotImplementedError(f"{type(self).__name__} cannot follow links")
+
     @abstractmethod
     def transfer(self, routes: DataFrame) -> DataFrame:
         """Follow each row's ``review_path``, ``destination`` and ``archive_path``.
 
         Adds ``review_error`` and ``move_error``, null where the step worked or was not called for.
+        ``destination`` and ``archive_path`` become null where no file came to lie there.
         Evaluating the result a second time does no harm and gives the same answer.
         """
 
@@ -108,5 +126,5 @@ class TableStorage(ImageStorage):
 
 def inspect_entries(entries: DataFrame, *, content: bool = False) -> DataFrame:
     """Turn storage entries into image rows."""
-    images = entries.withColumn("header", image_header(F.col("content"))).drop("link_target")
-    return images if content else images.drop("content")
+    images = entries.withColumn("header", image_header("content")).drop("link_target")
+    return images.withColumn("content", image_content(data=F.col("content"))) if content else images.drop("content")

@@ -2,15 +2,18 @@
 
 import io
 import random
-import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from leafline.functions import pixels
-from leafline.functions.headers import read_header
-from leafline.functions.jpeg import decode_jpeg
-from leafline.functions.png import decode_png
+from leafline.functions.headers import image_header, read_header
+from leafline.operators.validation import validate
+from leafline.schemas import STORAGE_ENTRIES
+from leafline.sources.decoding import with_pixel_summary
+from leafline.sources.storage import inspect_entries
+from tests.builders import entry, frame, values
 from tests.images import (
     BROWN,
     NOT_AN_IMAGE,
@@ -20,9 +23,7 @@ from tests.images import (
     jpeg_header,
     jpeg_segment,
     png,
-    png_chunk,
     png_header,
-    png_of_lines,
 )
 
 HEADERS = {
@@ -39,6 +40,7 @@ HEADERS = {
     "fill bytes": (jpeg_header(12, 10, 4, before=b"\xff\xff"), (12, 10, "JPEG", "CMYK")),
     "thumbnail": (jpeg_header(12, 10, before=jpeg_segment(0xE1, jpeg_header(2, 2))), (12, 10, "JPEG", "RGB")),
     "long preamble": (jpeg_header(12, 10, before=jpeg_segment(0xE2, bytes(60_000)) * 3), (12, 10, "JPEG", "RGB")),
+    "many segments": (jpeg_header(12, 10, before=jpeg_segment(0xFE, b"") * 3000), (12, 10, "JPEG", "RGB")),
     "huffman table for a frame": (jpeg_header(12, 10, marker=0xC4), None),
     "scan before the frame": (jpeg_header(12, 10, before=jpeg_segment(0xDA, b"")), None),
     "two components": (jpeg_header(12, 10, 2), None),
@@ -53,72 +55,56 @@ def test_header(content, header):
     assert read_header(io.BytesIO(content)) == header
 
 
-def decoded_by_spark(spark, file, content) -> np.ndarray:
-    file.write_bytes(content)
-    image = spark.read.format("image").load(str(file)).first().image
-    planes = np.frombuffer(image.data, np.uint8).reshape(image.height, image.width, image.nChannels)
-    return planes[..., [2, 1, 0] if image.nChannels >= 3 else [0, 0, 0]]
-
-
-@pytest.mark.parametrize("interlaced", [False, True])
-@pytest.mark.parametrize("layout", ["3BYTE_BGR", "4BYTE_ABGR", "BYTE_GRAY", "BYTE_INDEXED", "BYTE_BINARY"])
-def test_png_pixels_equal_sparks(spark, tmp_path, layout, interlaced):
-    content = encoded_by_java(spark, gradient(), "png", layout, interlaced)
-    assert np.array_equal(decode_png(content), decoded_by_spark(spark, tmp_path / "a.png", content))
-
-
-def test_every_png_filter(spark, tmp_path):
-    chance = random.Random(3)
-    content = png_of_lines(9, [bytes([line % 5]) + chance.randbytes(27) for line in range(4, 24)])
-    assert np.array_equal(decode_png(content), decoded_by_spark(spark, tmp_path / "a.png", content))
-
-
-@pytest.mark.parametrize(("progressive", "mean_error"), [(False, 2), (True, 5)])
-@pytest.mark.parametrize("layout", ["3BYTE_BGR", "BYTE_GRAY"])
-def test_jpeg_pixels_are_close_to_sparks(spark, tmp_path, layout, progressive, mean_error):
-    content = encoded_by_java(spark, gradient(), "jpeg", layout, progressive)
-    difference = decode_jpeg(content).astype(int) - decoded_by_spark(spark, tmp_path / "a.jpg", content)
-    assert np.abs(difference).mean() < mean_error
+def damaged(wholes, count):
+    chance = random.Random(4)
+    for whole in wholes:
+        for _ in range(count):
+            place = chance.randrange(len(whole))
+            yield whole[:place] + bytes([chance.choice([0, 1, 0xFF, chance.randrange(256)])]) + whole[place + 1 :]
+            yield whole[:place]
 
 
-@pytest.mark.parametrize("transform", [0, 1])
-def test_a_jpeg_with_restart_markers(spark, tmp_path, transform):
-    content = flat_jpeg([(20 * number, 128, 100 + 5 * number) for number in range(11)], transform)
-    difference = decode_jpeg(content).astype(int) - decoded_by_spark(spark, tmp_path / "a.jpg", content)
-    assert np.abs(difference).max() <= 1
+def test_the_column_reads_headers_as_an_open_file_does(spark):
+    cases = [content for content, _ in HEADERS.values()]
+    cases += damaged([content for content in cases if 0 < len(content) < 100], 60)
+    found = values(frame(spark, "content binary", [(content,) for content in [*cases, None]]), image_header("content"))
+    assert [header and tuple(header) for header in found] == [*(read_header(io.BytesIO(each)) for each in cases), None]
 
 
-def test_a_jpeg_of_inverted_inks():
-    content = flat_jpeg([(255, 255, 255, 255), (50, 200, 100, 255), (250, 250, 0, 51)], transform=0)
-    assert decode_jpeg(content)[0, ::8].tolist() == [[255, 255, 255], [50, 200, 100], [50, 50, 0]]
+def decoded(spark, contents) -> list[np.ndarray | None]:
+    entries = frame(spark, STORAGE_ENTRIES, [entry(f"_{n:04}.png", content) for n, content in enumerate(contents)])
+    images, cube = validate(inspect_entries(entries, content=True)), pa.list_(pa.list_(pa.list_(pa.int32())))
+    described = with_pixel_summary(images, "pixels", np.ndarray.tolist, cube)
+    return [None if rows is None else np.array(rows) for rows in values(described.orderBy("path"), "pixels")]
 
 
-@pytest.mark.parametrize(("depth", "line"), [(16, b"\x00\xff\x55\x00\xff\x01"), (4, b"\x05\xf0"), (2, b"\x1c")])
-def test_other_png_depths_become_eight_bits(depth, line):
-    content = png_header(3, 1, 0, depth) + png_chunk(b"IDAT", zlib.compress(b"\x00" + line))
-    assert decode_png(content)[0, :, 0].tolist() == [0, 85, 255]
+def test_lossless_pixels_come_back_in_order_and_as_rgb(spark):
+    variants = [(layout, interlaced) for layout in ("3BYTE_BGR", "4BYTE_ABGR") for interlaced in (False, True)]
+    *gradients, brown = decoded(spark, [*(encoded_by_java(spark, gradient(), "png", *each) for each in variants), png(BROWN)])
+    assert all(np.array_equal(image, gradient()) for image in gradients) and (brown == BROWN).all()
 
 
-@pytest.mark.parametrize("image_format", ["png", "jpeg"])
-def test_damage_never_raises(spark, image_format):
-    chance = random.Random(4)
-    for progressive in (False, True):
-        whole = encoded_by_java(spark, gradient(), image_format, progressive=progressive)
-        assert pixels.decode_pixels(whole[:100]) is None
-        for _ in range(300):
-            damaged = bytearray(whole)
-            damaged[chance.randrange(len(whole))] = chance.randrange(256)
-            decoded = pixels.decode_pixels(bytes(damaged))
-            assert decoded is None or len(pixels.colour_statistics(decoded)) == 25
+def test_a_progressive_jpeg_is_read_to_its_last_scan(spark):
+    plain, progressive = decoded(spark, [encoded_by_java(spark, gradient(), "jpeg", progressive=on) for on in (False, True)])
+    assert np.array_equal(plain, progressive) and np.abs(plain - gradient()).mean() < 3
 
 
-def test_a_header_cannot_claim_all_memory():
-    assert pixels.decode_pixels(png_header(60_000, 60_000)) is None
+def test_grey_and_ink_jpegs(spark):
+    inks = flat_jpeg([(255, 255, 255, 255), (255, 0, 0, 255), (255, 255, 255, 0)], transform=0)
+    grey, inked = decoded(spark, [flat_jpeg([(40,), (200,)], transform=0), inks])
+    assert grey[0, ::8].tolist() == [[40] * 3, [200] * 3]
+    assert inked[0, ::8].tolist() == [[255, 255, 255], [255, 0, 0], [0, 0, 0]]
 
 
-def test_pillow_agrees_with_the_built_in_decoder():
-    pytest.importorskip("PIL")
-    assert np.array_equal(pixels.decode_pixels(png(BROWN)), decode_png(png(BROWN)))
+def test_damage_never_raises_and_a_header_cannot_claim_all_memory(spark):
+    wholes = [encoded_by_java(spark, gradient(), kind, progressive=on) for kind in ("png", "jpeg") for on in (False, True)]
+    entries = [entry(f"{n}.png", each) for n, each in enumerate([png_header(25_000, 25_000), *damaged(wholes, 40)])]
+    images = validate(inspect_entries(frame(spark, STORAGE_ENTRIES, entries), content=True))
+    described = with_pixel_summary(images, "features", pixels.colour_statistics, pa.list_(pa.float64()))
+    features = dict(values(described, "path", "features"))
+    assert features["0.png"] is None and len(features) == len(entries)
+    assert {len(own) for own in features.values() if own} == {25}
+    assert decoded(spark, [NOT_AN_IMAGE]) == [None]
 
 
 def test_resizing_averages_or_repeats():

@@ -103,6 +103,7 @@ def test_a_packaged_model_answers_with_the_usual_fields(spark, data_root):
 
 def test_a_trained_package_goes_by_pixels_and_not_by_names(spark, tmp_path):
     images = {"inbox/healthy.png": png(BROWN), "inbox/rust.png": png(GREEN), "inbox/cut.png": png_header(4, 4)}
+    images["inbox/large.png"] = png(BROWN, width=12_000, height=9_000)
     for label, (red, green, blue) in {"healthy": GREEN, "rust": BROWN}.items():
         images |= {f"corrected/{label}/{shade}.png": png((red + shade, green, blue)) for shade in range(12)}
     storage, package = FolderStorage(spark, lay_out(tmp_path, images)), tmp_path / "model"
@@ -111,8 +112,12 @@ def test_a_trained_package_goes_by_pixels_and_not_by_names(spark, tmp_path):
 
     settings = Settings(use_stub_model=False, model_path=package)
     scored = predict_folder(storage, settings, load_classifier(spark, settings))
-    expected = [("cut.png", "unknown", True), ("healthy.png", "rust", False), ("rust.png", "healthy", False)]
-    assert bag(scored, "filename", "predicted_class", "is_low_confidence") == expected
+    assert bag(scored, "filename", "predicted_class", "is_low_confidence") == [
+        ("cut.png", "unknown", True),
+        ("healthy.png", "rust", False),
+        ("large.png", "rust", False),
+        ("rust.png", "healthy", False),
+    ]
     with pytest.raises(FileExistsError):
         train_package(storage, package, "colour-2")
 
@@ -146,7 +151,7 @@ def test_an_onnx_package(spark, tmp_path):
 def test_a_model_runs_where_the_package_is_not_installed(tmp_path):
     pytest.importorskip("onnxruntime")
     model = OnnxModel("net-1", ["rust", "healthy", "scab"], mean_colour_network(), Preprocessing(2, 2))
-    task = cloudpickle.dumps(partial(model.predict, {"content": png(BROWN)}))
+    task = cloudpickle.dumps(partial(model.predict_pixels, np.uint8([[BROWN]])))
     worker = "import pickle, sys; sys.modules['leafline'] = None; print(pickle.load(sys.stdin.buffer)())"
     assert b"'rust'" in subprocess.check_output([sys.executable, "-c", worker], input=task, cwd=tmp_path)
 

@@ -10,9 +10,8 @@ from leafline.operators.scoring import with_confidence
 from leafline.plans.predict import manifest_of, predict_paths
 from leafline.schemas import STORAGE_ENTRIES
 from leafline.settings import Settings
-from leafline.sources import folders
 from leafline.sources.folders import FolderStorage
-from leafline.sources.storage import TableStorage
+from leafline.sources.storage import TableStorage, open_content
 from tests.builders import bag, entry, frame, lay_out, values
 from tests.images import NOT_AN_IMAGE, png
 
@@ -60,13 +59,12 @@ def test_the_first_failing_check_names_the_error(spark, storage):
     assert outcomes == expected | {None: (None, "Image file not found: ")}
 
 
-def test_image_bytes_come_whole_and_a_few_at_a_time(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(folders, "CONTENT_BYTES_PER_BATCH", 200)
-    images = {f"inbox/{width}.png": png(width=width) if width % 5 else NOT_AN_IMAGE for width in range(1, 90)}
-    rows = FolderStorage(spark, lay_out(tmp_path, images)).images_in("inbox", [".png"], content=True)
-    readable = {path: None if content == NOT_AN_IMAGE else content for path, content in images.items()}
-    assert dict(values(rows, "path", "content")) == readable
-    assert all(path == f"inbox/{width}.png" for path, width in values(rows.dropna(), "path", "header.width"))
+def test_a_file_too_long_for_a_row_can_still_be_read_by_a_model(spark, tmp_path):
+    with (lay_out(tmp_path, {"inbox/huge.png": png()}) / "inbox/huge.png").open("r+b") as sparse:
+        sparse.truncate(3 * 2**30)
+    image = FolderStorage(spark, tmp_path).images_in("inbox", [".png"], content=True).first()
+    with open_content(image.content) as source:
+        assert (image.size_bytes, source.read(len(png()))) == (3 * 2**30, png())
 
 
 def test_the_built_in_model_stands_in_when_no_other_is_given(spark, storage):
