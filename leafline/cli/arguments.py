@@ -42,14 +42,15 @@ def _add_ingestion(add_command: AddCommand) -> None:
     init = add_command(Commands.init)
     init.add_argument("--history", metavar="DIR", help="also load the five <table>.parquet in this folder")
 
-    add_command(Commands.predict).add_argument("paths", nargs="+", metavar="PATH", help="files of the storage")
+    add_command(Commands.predict).add_argument("paths", nargs="+", metavar="PATH", help="below the root, or in full")
 
     run = add_command(Commands.run)
     source = run.add_mutually_exclusive_group()
-    source.add_argument("--input-dir", metavar="DIR", help="a folder of the storage (default: the inbox)")
+    source.add_argument("--input-dir", metavar="DIR", help="below the storage root, or in full (default: the inbox)")
     source.add_argument("--paths", nargs="+", metavar="PATH", help="these files, in this order")
     source.add_argument("--manifest", metavar="PARQUET", help="a table of ordinal and path")
     run.add_argument("--archive", action="store_true", help="keep a copy of each moved file")
+    run.add_argument("--follow-links", action="store_true", help="score the files that symbolic links lead to")
     run.add_argument("--run-id", help="name the run, or finish the stopped run of this name")
 
     watch = add_command(Commands.watch)
@@ -67,6 +68,7 @@ def _add_ingestion(add_command: AddCommand) -> None:
     arrivals.add_argument("--run-once", action="store_true", help="record what has arrived so far and stop")
 
     add_command(Commands.ingest_outputs).add_argument("location", metavar="PARQUET")
+    add_command(Commands.merge_history).add_argument("location", metavar="DIR")
 
 
 def _add_analysis(add_command: AddCommand) -> None:
@@ -116,7 +118,8 @@ def _add_upkeep(add_command: AddCommand) -> None:
     purge = add_command(Commands.purge_runs)
     purge.add_argument("--before", required=True, type=datetime.fromisoformat, help="ISO-8601, in UTC by default")
     add_command(Commands.purge_failed_files)
-    add_command(Commands.unused_files)
+    add_command(Commands.compact)
+    add_command(Commands.unused_folders)
 
 
 def _positive(text: str, kind: type = float) -> float:

@@ -19,7 +19,7 @@ from leafline.models import audit, calibration
 from leafline.operators import predictions
 from leafline.operators.decisions import APPLIED
 from leafline.plans import history as history_jobs
-from leafline.plans import reporting, review
+from leafline.plans import merging, reporting, review
 from leafline.plans.batch import BatchJob
 from leafline.plans.model_outputs import ingest_model_outputs
 from leafline.plans.predict import manifest_of, predict_paths
@@ -47,7 +47,7 @@ class Commands:
         self.spark = spark
         self.settings = settings
         self.storage = FolderStorage(spark, settings.storage_root)
-        self.store = TableStore(spark, settings.store_dir)
+        self.store = TableStore(spark, settings.store_dir, settings.store_buckets)
 
     def init(self, history: str | None) -> None:
         """Create the lineage store. Existing data is kept."""
@@ -64,9 +64,19 @@ class Commands:
         return int(any(row["error"] is not None for row in rows))
 
     def run(
-        self, input_dir: str | None, paths: list[str] | None, manifest: str | None, archive: bool, run_id: str | None
+        self,
+        input_dir: str | None,
+        paths: list[str] | None,
+        manifest: str | None,
+        archive: bool,
+        follow_links: bool,
+        run_id: str | None,
     ) -> None:
         """Score, flag and file a folder or a list of images, and record that as one run."""
+        if follow_links and (paths or manifest):
+            raise ValueError("Links are followed only in a run over a whole folder")
+        if outside := [path for path in map(self.storage.relative, paths or ()) if filesystem.is_absolute(path)]:
+            raise ValueError(f"{outside[0]} is not below the storage root; give its folder as --input-dir")
         if paths is not None:
             run = self._job().run_paths(self._manifest(paths), run_id=run_id, archive=archive)
         elif manifest is not None:
@@ -74,7 +84,7 @@ class Commands:
             run = self._job().run_paths(lines, run_id=run_id, archive=archive)
         else:
             folder = self.storage.relative(self.settings.inbox_dir if input_dir is None else input_dir)
-            run = self._job().run_folder(folder, run_id=run_id, archive=archive)
+            run = self._job().run_folder(folder, run_id=run_id, archive=archive, follow_links=follow_links)
         _print_json(json.loads(filesystem.read_text(run.summary_path)))
 
     def watch(self, stable_seconds: float, poll_seconds: float) -> None:
@@ -102,6 +112,11 @@ class Commands:
         outputs = self.spark.read.schema(MODEL_OUTPUTS.schema).parquet(location)
         ingest_model_outputs(self.store, outputs, self.settings.low_confidence_threshold)
 
+    def merge_history(self, location: str) -> None:
+        """Add the runs of another site's store, or of its five <table>.parquet, under new ids."""
+        outcomes = merging.merge_history(self.store, merging.read_history(self.spark, location))
+        _print_json(dict(outcomes.groupBy("outcome").count().collect()))
+
     def report(self, run_id: str | None) -> None:
         """Write one run's summary, text, tables and charts."""
         report = reporting.export_run_report(self.store.lineage(), self.settings.outputs_dir, run_id)
@@ -146,7 +161,7 @@ class Commands:
         """Keep a monitoring table up to date from growing Parquet tables, then print or export it."""
         monitor = MONITORS[table]
         # A store of its own, so that its frequent commits never overtake those of the runs.
-        store = TableStore(self.spark, f"{self.store.root}/monitors/{table}")
+        store = TableStore(self.spark, f"{self.store.root}/monitors/{table}", self.settings.store_buckets)
         streams = [stream_table(self.spark, data_dir, source) for source in monitor.sources]
         options = {"threshold": self.settings.low_confidence_threshold} if monitor.table == MODEL_HEALTH else {}
         _wait_for(monitor.start(*streams, store, interval_seconds, **options))
@@ -187,10 +202,14 @@ class Commands:
         """Delete the records of failed files, with their predictions and flags."""
         _print_json(dict(history_jobs.purge_failed_files(self.store).groupBy("table_name").count().collect()))
 
-    def unused_files(self) -> None:
-        """List the store's data files that its tables no longer use."""
-        for file in self.store.unused_files():
-            print(file)
+    def compact(self) -> None:
+        """Rewrite the lineage, which gains a few files with every run, into few large ones."""
+        history_jobs.compact(self.store)
+
+    def unused_folders(self) -> None:
+        """List the store's folders that its tables no longer use."""
+        for folder in self.store.unused_folders():
+            print(folder)
 
     def _manifest(self, paths: Sequence[str]) -> DataFrame:
         return manifest_of(self.spark, map(self.storage.relative, paths))

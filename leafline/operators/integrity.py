@@ -40,9 +40,8 @@ def row_counts(lineage: Lineage) -> DataFrame:
 
 def integrity_violations(lineage: Lineage) -> DataFrame:
     """One row per broken ``primary_key``, ``not_null``, ``fk_run`` or ``fk_file`` constraint."""
-    tables = dict(lineage.tables())
-    keys = union_all(_keys_of(table, rows) for table, rows in tables.items())
-    return union_all(_violations(keys, tables))
+    keys = union_all(_keys_of(table, rows) for table, rows in lineage.tables())
+    return union_all(_violations(keys, dict(lineage.whole.tables())))
 
 
 def _keys_of(table: Table, rows: DataFrame) -> DataFrame:

@@ -37,6 +37,7 @@ ATTEMPTS = Table(
         "run_id": "string",
         "ordinal": "bigint",
         "path": "string",
+        "source_path": "string",
         "filename": "string",
         "size_bytes": "bigint",
         "discovered_at": "timestamp_ntz",
@@ -62,6 +63,7 @@ MOVES = Table(
     "file_moves",
     {"file_id": "bigint", "run_id": "string", "destination": "string", "archive_path": "string"},
     key=("file_id",),
+    dealt_by="run_id",
 )
 
 RESULTS = Table(
@@ -101,8 +103,8 @@ def repeat_attempts(first_attempts: DataFrame, lines: DataFrame) -> DataFrame:
     gone after its first attempt, so later ones find nothing to validate or to move.
     """
     attempts = lines.join(first_attempts.withColumnRenamed("ordinal", "first_ordinal"), "path")
-    gone = (F.col("ordinal") > F.col("first_ordinal")) & F.col("move_error").isNull()
-    cleared = ("size_bytes", "failure", "review_error", *PREDICTION_FIELDS)
+    gone = (F.col("ordinal") > F.col("first_ordinal")) & F.isnotnull("destination")
+    cleared = ("size_bytes", "failure", "review_error", "destination", "archive_path", *PREDICTION_FIELDS)
     changes = {name: F.when(~gone, F.col(name)) for name in cleared}
     for name in ("validation_error", "move_error"):
         changes[name] = F.when(gone, not_found_error()).otherwise(F.col(name))
@@ -169,7 +171,7 @@ def flag_records(numbered: DataFrame, last_review_id: int, last_file_id: int, th
 
 def move_records(numbered: DataFrame, last_file_id: int) -> DataFrame:
     """Where each moved file is now, so that a renamed one can still be found from its record."""
-    return MOVES.conform(numbered.where("move_error IS NULL"), file_id=f"files_so_far + {last_file_id}")
+    return MOVES.conform(numbered.where("destination IS NOT NULL"), file_id=f"files_so_far + {last_file_id}")
 
 
 def as_pending_flags(predictions: DataFrame, threshold: float, created_at: Column) -> DataFrame:

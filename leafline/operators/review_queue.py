@@ -71,7 +71,7 @@ def pending_reviews(lineage: Lineage) -> DataFrame:
     unanswered = queue.join(answered.select("review_id").distinct(), "review_id", "left_anti")
     shown = ["review_id", "prediction_id", *RUN_AND_FILE, "filename", "predicted_class", "confidence"]
     return (
-        with_filename(union_all([answered, unanswered]), lineage.files)
+        with_filename(union_all([answered, unanswered]), lineage.whole.files)
         .select(*shown, *_FLAG_DETAILS)
         .orderBy(*newest_flag_first(), F.desc("prediction_id"))
     )
@@ -86,7 +86,7 @@ def unflagged_low_confidence(lineage: Lineage) -> DataFrame:
     """Predictions that are marked low but never reached the queue, newest first."""
     missed = without_flag(lineage.predictions.where("is_low_confidence"), lineage.flags)
     shown = ["prediction_id", *RUN_AND_FILE, "filename", "predicted_class", "confidence", "processed_at"]
-    return newest_first(with_filename(missed, lineage.files).select(shown))
+    return newest_first(with_filename(missed, lineage.whole.files).select(shown))
 
 
 def labelling_sheet(lineage: Lineage) -> DataFrame | None:

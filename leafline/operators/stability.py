@@ -38,6 +38,14 @@ STRETCHES = Table(
     key=("path", "sequence"),
 )
 
+# Each path's last stretch, with when the path was first seen and when any of its stretches first was ready.
+OPEN_STRETCHES = Table(
+    "open_stretches",
+    {**STRETCHES.columns, "first_seen": "timestamp_ntz", "settled_at": "timestamp_ntz"},
+    key=("path",),
+    dealt_by="path",
+)
+
 PENDING_UPLOADS = Table(
     "pending_uploads",
     {
@@ -150,16 +158,24 @@ def releases(stretches: DataFrame) -> DataFrame:
     return per_key(settled, ["path"], first.alias("first")).select("path", "first.*")
 
 
-def unsettled(stretches: DataFrame) -> DataFrame:
-    """The ``PENDING_UPLOADS``: paths that are still there but were never released."""
-    last = {"last_change_at": "since", **{name: name for name in SIGNATURE}}
-    histories = stretches.groupBy("path").agg(
-        F.min("since").alias("first_seen"),
-        F.max("last_seen").alias("last_seen"),
-        F.count("ready_at").alias("times_settled"),
-        *(F.max_by(column, "sequence").alias(name) for name, column in last.items()),
-    )
-    return PENDING_UPLOADS.conform(histories.where((F.col("times_settled") == 0) & is_present()))
+def closed(stretches: DataFrame) -> DataFrame:
+    """All stretches but each path's last."""
+    last = per_key(stretches, ["path"], F.max("sequence").alias("last"))
+    return stretches.join(last, "path").where("sequence < last").drop("last")
+
+
+def still_open(stretches: DataFrame, *earlier: DataFrame) -> DataFrame:
+    """The ``OPEN_STRETCHES``. Rows that were open ``earlier`` stand in for the stretches up to their time."""
+    last = F.struct(*(name for name in STRETCHES.columns if name != "path")).alias("last")
+    own = stretches.select("path", last, F.col("since").alias("first_seen"), F.col("ready_at").alias("settled_at"))
+    summed_up = union_all([own, *(rows.select("path", "first_seen", "settled_at") for rows in earlier)])
+    firsts = [F.min(name).alias(name) for name in ("first_seen", "settled_at")]
+    return OPEN_STRETCHES.conform(summed_up.groupBy("path").agg(F.max("last").alias("last"), *firsts).select("*", "last.*"))
+
+
+def unsettled(open_stretches: DataFrame) -> DataFrame:
+    """The ``PENDING_UPLOADS``: paths that are still there but have never settled."""
+    return PENDING_UPLOADS.conform(open_stretches.where(F.isnull("settled_at") & is_present()), last_change_at="since")
 
 
 def ignored_uploads(stretches: DataFrame) -> DataFrame:

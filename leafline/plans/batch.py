@@ -97,15 +97,22 @@ class BatchJob:
         only: DataFrame | None = None,
         run_id: str | None = None,
         archive: bool = False,
+        follow_links: bool = False,
     ) -> FinishedRun:
         """Take the supported files directly in a folder, by default the inbox, in order of path.
 
-        ``only`` narrows the run to those of them that it lists by ``path``.
+        ``only`` narrows the run to those of them that it lists by ``path``. With ``follow_links``, a symbolic
+        link is scored by the file that it leads to and under its own name, and is itself what moves.
         """
+        if follow_links and only is not None:
+            raise ValueError("Links are followed only in a run over a whole folder")
         folder = self.settings.inbox_dir if folder is None else folder
 
         def attempts(batch: Batch) -> DataFrame:
-            if only is None:
+            if follow_links:
+                extensions = self.settings.supported_extensions
+                images = self.storage.linked_images_in(folder, extensions, content=self.classifier.needs_content)
+            elif only is None:
                 images = self.images_in(folder)
             else:
                 images = self._images_at(only.select("path").where(paths.directly_in("path", folder)).distinct())
@@ -175,7 +182,8 @@ class BatchJob:
             return routing.plan_copies(moves, settings, archive=archive)
 
         routed = batch.stage("routed", routes, accept=partial(routing.stamps_are_free, mark_taken=mark_taken))
-        attempts = ATTEMPTS.conform(self.storage.transfer(routed))
+        source = "source_path" if "source_path" in routed.columns else "path"
+        attempts = ATTEMPTS.conform(self.storage.transfer(routed), source_path=source)
         return batch.stage("transferred", lambda: attempts) if self.storage.moves_files else attempts
 
     @retry_on_conflict
@@ -209,7 +217,7 @@ class BatchJob:
             FLAGS: lineage.flag_records(numbered, base.last_id(FLAGS), last_file, threshold),
             MOVES: lineage.move_records(numbered, last_file),
         }
-        changes = [*(Change(table, rows) for table, rows in added.items()), *also]
+        changes = [*(Change(table, rows, is_grouped=True) for table, rows in added.items()), *also]
         self.store.commit(base, changes, stream_batch, alongside=exporting)
         batch.close(kept_step=_LAST_STEP)
 
@@ -222,7 +230,7 @@ class BatchJob:
         fields = {name: F.col(name) for name in (*RUNS.columns, "input_dir")}
         fields |= {f"results_{file_format}": beside(name) for file_format, name in _RESULT_FILES.items()}
         path = F.concat_ws("/", "run_id", F.lit(_SUMMARY_FILE)).alias("path")
-        exports.write_few_documents(runs.select(path, exports.json_document(fields).alias("body")), self.results_dir)
+        exports.write_documents(runs.select(path, exports.json_document(fields).alias("body")), self.results_dir)
 
     def _run(self, input_dirs: Mapping[str, str], attempts: Callable[[Batch], DataFrame]) -> list[FinishedRun]:
         """Do whatever is still missing of the runs of one batch, which is named after the first."""

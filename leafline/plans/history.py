@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from leafline.functions.times import time_literal
 from leafline.operators.keyed import per_key, union_all
 from leafline.operators.lineage import MOVES
-from leafline.schemas import ERRORS, FAILED_STATUSES, FILES, FLAGS, PREDICTIONS, RUNS, Lineage, Table
+from leafline.schemas import ERRORS, FAILED_STATUSES, FILES, FLAGS, LINEAGE_TABLES, PREDICTIONS, RUNS, Lineage, Table
 from leafline.session import concurrently
 from leafline.sources.changes import Change
 from leafline.sources.shared import as_table, temporary_tables
@@ -40,35 +40,27 @@ def load_history(store: TableStore, tables: Mapping[Table, DataFrame]) -> TableS
 
 
 @retry_on_conflict
-def attach_history(store: TableStore, locations: Mapping[Table, str]) -> TableStore:
-    """Start empty tables from existing Parquet, without copying it.
-
-    The store then behaves as a copy would: a change rewrites the files it touches into the store,
-    and the originals stay as they are.
-    """
+def compact(store: TableStore, tables: Sequence[Table] = (*LINEAGE_TABLES, MOVES)) -> None:
+    """Write tables anew as one version each, so that readers need not list the files of every earlier run."""
     base = store.snapshot()
-    if filled := [table.name for table in locations if not base.is_empty(table)]:
-        raise ValueError(f"Only new tables can be attached to, but these were written already: {', '.join(filled)}")
-    parts = concurrently(store.spark, [partial(store.attach, *item) for item in locations.items()])
-    store.commit(base, [Change(table, part) for table, part in zip(locations, parts, strict=True)])
-    return store
+    store.commit(base, [Change(table, base.read(table), keep_stored=False) for table in tables])
 
 
 def run_sql(lineage: Lineage, sql: str, parameters: Sequence[Any] | Mapping[str, Any] = ()) -> DataFrame:
-    """Answer Spark SQL over the five tables, which become temporary views under their names.
+    """Answer a Spark SQL query over the five tables under their names. The session's own views stay as they are.
 
     ``parameters`` fill the ``?`` or ``:name`` markers. They are bound as values, never as SQL text.
     """
-    for table, rows in lineage.tables():
-        for name in {table.name, _ALIASES.get(table.name, table.name)}:
-            rows.createOrReplaceTempView(name)
 
     def bind(value: Any) -> Any:
         return time_literal(value) if isinstance(value, datetime) else value
 
-    if isinstance(parameters, Mapping):
-        return lineage.runs.sparkSession.sql(sql, {name: bind(value) for name, value in parameters.items()})
-    return lineage.runs.sparkSession.sql(sql, [bind(value) for value in parameters])
+    tables = {name: rows for table, rows in lineage.tables() for name in (table.name, _ALIASES.get(table.name, table.name))}
+    named = ", ".join(f"{name} AS (TABLE {{{name}}})" for name in tables)
+    query = sql.strip().removesuffix(";").replace("{", "{{").replace("}", "}}")
+    is_named = isinstance(parameters, Mapping)
+    values = {name: bind(value) for name, value in parameters.items()} if is_named else list(map(bind, parameters))
+    return lineage.runs.sparkSession.sql(f"WITH {named} (\n{query}\n)", values, **tables)
 
 
 @retry_on_conflict

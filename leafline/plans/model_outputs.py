@@ -48,7 +48,7 @@ def ingest_model_outputs(store: TableStore, outputs: DataFrame, threshold: float
     with temporary_tables(store.spark) as keep:
         judged = _with_ids(materialize(_judge(outputs, base, threshold, now)), base, keep)
         errors = ERRORS.conform(judged.where(_is(ERROR)), stage="'predict'", error_message="failure", created_at=clock)
-        set_aside = outputs.distinct().join(judged.where(_is(QUARANTINED)), "output_id", "left_semi")
+        set_aside = outputs.join(judged.where(_is(QUARANTINED)), "output_id", "left_semi").distinct()
         changes = [
             Change(PREDICTIONS, judged.where(_is(ACCEPTED, FLAGGED))),
             Change(ERRORS, errors),

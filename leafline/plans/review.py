@@ -6,14 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leafline.functions.times import utc_now
-from leafline.operators.decisions import APPLIED, applied_updates, decisions_on_sheet, flag_updates, judge_decisions
+from leafline.operators import sheets
+from leafline.operators.decisions import APPLIED, applied_updates, flag_updates, judge_decisions
 from leafline.operators.review_outcomes import corrected_labels
 from leafline.operators.review_queue import LABELLING_SHEET, labelling_sheet, missing_flags
 from leafline.schemas import DECISIONS, FLAGS, Lineage, Table
 from leafline.settings import DEFAULT_THRESHOLD
 from leafline.sources import exports
-from leafline.sources.changes import Change
-from leafline.sources.shared import temporary_tables
+from leafline.sources.changes import Change, selected
+from leafline.sources.shared import as_table, temporary_tables
 from leafline.sources.store import TableStore, retry_on_conflict
 
 IMPORTED_DECISIONS = Table(
@@ -59,20 +60,33 @@ def import_decisions(store: TableStore, decisions: DataFrame) -> DataFrame:
     """
     base = store.snapshot()
     unseen = decisions.join(base.read(IMPORTED_DECISIONS), "decision_id", "left_anti")
-    judged = store.write(IMPORTED_DECISIONS, judge_decisions(base.read(FLAGS), unseen))
-    store.commit(base, [Change(FLAGS, update=applied_updates(judged.rows)), Change(IMPORTED_DECISIONS, judged)])
-    return judged.rows
+    judged = as_table(IMPORTED_DECISIONS.conform(judge_decisions(base.read(FLAGS), unseen)))
+    store.commit(base, [Change(FLAGS, update=applied_updates(judged)), Change(IMPORTED_DECISIONS, judged)])
+    return judged
 
 
-def import_decision_sheets(store: TableStore, sheets: str, line_end: str | None = "\n") -> DataFrame:
+def import_decision_sheets(store: TableStore, source: str, line_end: str | None = "\n") -> DataFrame:
     """``import_decisions`` from CSV with the columns of ``DECISIONS``."""
-    return import_decisions(store, exports.read_csv(store.spark, sheets, DECISIONS.schema, line_end))
+    return import_decisions(store, exports.read_csv(store.spark, source, DECISIONS.schema, line_end))
 
 
-def import_labelling_sheet(store: TableStore, sheet: str) -> DataFrame:
-    """``import_decisions`` from an exported labelling sheet whose labels and statuses were filled in."""
-    lines = exports.read_csv(store.spark, sheet, LABELLING_SHEET.schema, line_end=None)
-    return import_decisions(store, decisions_on_sheet(lines, utc_now()))
+@retry_on_conflict
+def import_labelling_sheet(store: TableStore, sheet: str, line_end: str | None = None) -> DataFrame:
+    """Take back filled-in sheets: close their flags, and add closed ones for the files that had none.
+
+    Each line that was filled in is kept with its outcome in ``SHEET_LINES``, in the same commit, and
+    returned. Taking a sheet back again changes nothing.
+    """
+    base, now, is_applied = store.snapshot(), utc_now(), F.col("outcome") == APPLIED
+    with temporary_tables(store.spark) as keep:
+        lines = keep(sheets.filled_in(exports.read_csv(store.spark, sheet, LABELLING_SHEET.schema, line_end)))
+        earlier = base.read(sheets.SHEET_LINES)
+        unapplied = selected(lines, LABELLING_SHEET.conform(earlier.where(is_applied)), keep=False)
+        judged = as_table(sheets.judge_lines(unapplied, base.read(FLAGS), base.read(PREDICTIONS)))
+    flags = Change(FLAGS, sheets.added_flags(judged, base.last_id(FLAGS), now), update=sheets.closed_flags(judged, now))
+    newly_refused = selected(judged.where(~is_applied), LABELLING_SHEET.conform(earlier), keep=False)
+    store.commit(base, [flags, Change(sheets.SHEET_LINES, judged.where(is_applied).union(newly_refused))])
+    return judged
 
 
 def quarantined_decisions(store: TableStore) -> DataFrame:

@@ -13,13 +13,11 @@ from leafline.sources.shared import scratch_dir
 from leafline.sources.tables import stream_table
 from leafline.streaming import monitors
 from leafline.streaming.arrivals import ArrivalSchedule
-from leafline.streaming.watcher import InboxWatcher
+from leafline.streaming.watcher import RELEASES, InboxWatcher
 
 
 def _caught_up_watcher(spark: SparkSession, data_dir: str) -> InboxWatcher:
-    watcher = InboxWatcher(spark, scratch_dir(spark, "watcher"))
-    watcher.follow(stream_table(spark, data_dir, OBSERVATIONS)).awaitTermination()
-    return watcher
+    return InboxWatcher(spark, scratch_dir(spark, "watcher")).catch_up(stream_table(spark, data_dir, OBSERVATIONS))
 
 
 def observe_inbox(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,11 +69,11 @@ def watched_inbox_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest each upload once it has settled; gives each one's outcome from the lineage written."""
     job = new_job(spark, table_storage(spark, data_dir))
     watcher = InboxWatcher.ingesting(job, scratch_dir(spark, "watcher"))
-    watcher.follow(stream_table(spark, data_dir, OBSERVATIONS)).awaitTermination()
+    watcher.catch_up(stream_table(spark, data_dir, OBSERVATIONS))
     stored = job.store.lineage()
     return (
         stored.files.withColumnsRenamed({"original_path": "path", "status": "file_status"})
-        .join(stability.releases(watcher.stretches()), "path")
+        .join(watcher.state.read(RELEASES), "path", "left")
         .join(stored.predictions.select("file_id", "predicted_class", "confidence"), "file_id", "left")
         .join(stored.flags.select("file_id", "review_id"), "file_id", "left")
         .withColumn("review_flagged", F.isnotnull("review_id"))

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 from leafline.plans.batch import BatchJob
-from leafline.plans.history import attach_history
+from leafline.plans.history import load_history
 from leafline.schemas import STORAGE_ENTRIES, Table
 from leafline.sources.shared import scratch_dir
 from leafline.sources.storage import ImageStorage, TableStorage
 from leafline.sources.store import TableStore
-from leafline.sources.tables import read_table, table_path
+from leafline.sources.tables import read_table
 
 
 def table_storage(spark: SparkSession, data_dir: str) -> TableStorage:
@@ -26,8 +26,8 @@ def new_store(spark: SparkSession) -> TableStore:
 
 
 def store_with(spark: SparkSession, data_dir: str, *tables: Table) -> TableStore:
-    """A new store with some of the data folder's lineage tables; their files are copied as they are changed."""
-    return attach_history(new_store(spark), {table: table_path(data_dir, table) for table in tables})
+    """A new store with a copy of some of the data folder's lineage tables."""
+    return load_history(new_store(spark), {table: read_table(spark, data_dir, table) for table in tables})
 
 
 def new_job(spark: SparkSession, storage: ImageStorage) -> BatchJob:

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, field
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,12 +14,14 @@ class Table:
     """A table's name, its columns with their SQL types, and the columns that identify a row.
 
     The key of a ``numbered`` table is an id that grows in insertion order and is never reused.
+    A store deals the rows into buckets by the column ``dealt_by``, and without one keeps them in one.
     """
 
     name: str
     columns: Mapping[str, str] = field(hash=False)
     key: tuple[str, ...] = ()
     numbered: bool = False
+    dealt_by: str | None = None
 
     @property
     def schema(self) -> str:
@@ -49,6 +50,7 @@ RUNS = Table(
         "notes": "string",
     },
     key=("run_id",),
+    dealt_by="run_id",
 )
 
 FILES = Table(
@@ -66,6 +68,7 @@ FILES = Table(
     },
     key=("file_id",),
     numbered=True,
+    dealt_by="run_id",
 )
 
 PREDICTIONS = Table(
@@ -83,6 +86,7 @@ PREDICTIONS = Table(
     },
     key=("prediction_id",),
     numbered=True,
+    dealt_by="run_id",
 )
 
 ERRORS = Table(
@@ -97,6 +101,7 @@ ERRORS = Table(
     },
     key=("error_id",),
     numbered=True,
+    dealt_by="run_id",
 )
 
 FLAGS = Table(
@@ -114,6 +119,7 @@ FLAGS = Table(
     },
     key=("review_id",),
     numbered=True,
+    dealt_by="run_id",
 )
 
 LINEAGE_TABLES = (RUNS, FILES, PREDICTIONS, ERRORS, FLAGS)
@@ -137,6 +143,7 @@ PATH_MANIFEST = Table("path_manifest", {"ordinal": "bigint", "path": "string"},
 OBSERVATIONS = Table(
     "inbox_observations",
     {"path": "string", "size_bytes": "bigint", "mtime_ns": "bigint", "observed_at": "timestamp_ntz"},
+    dealt_by="path",
 )
 
 MODEL_OUTPUTS = Table(
@@ -179,27 +186,39 @@ HEALTHY = "healthy"
 UNKNOWN = "unknown"
 
 
-class Lineage(NamedTuple):
-    """The five tables that record what every run did, in the order of ``LINEAGE_TABLES``."""
+@dataclass(frozen=True)
+class Lineage:
+    """The five tables that record what every run did, in the order of ``LINEAGE_TABLES``.
+
+    ``read_near``, if there is one, reads only the partitions of a table that can hold a given run.
+    """
 
     runs: DataFrame
     files: DataFrame
     predictions: DataFrame
     errors: DataFrame
     flags: DataFrame
+    read_near: Callable[[Table, str], DataFrame] | None = None
+    narrowed_from: Lineage | None = None
 
     @classmethod
-    def load(cls, read: Callable[[Table], DataFrame]) -> Lineage:
-        return cls(*map(read, LINEAGE_TABLES))
+    def load(cls, read: Callable[[Table], DataFrame], read_near: Callable[[Table, str], DataFrame] | None = None) -> Lineage:
+        return cls(*map(read, LINEAGE_TABLES), read_near)
+
+    def __iter__(self) -> Iterator[DataFrame]:
+        return iter((self.runs, self.files, self.predictions, self.errors, self.flags))
 
     def tables(self) -> Iterator[tuple[Table, DataFrame]]:
         return zip(LINEAGE_TABLES, self, strict=True)
 
-    def of_run(self, run_id: str | None) -> Lineage:
-        """Narrow every table to one run, or keep all runs for ``None``.
+    @property
+    def whole(self) -> Lineage:
+        """The history of all runs, in which parents are looked up: a run may score or flag an earlier run's file."""
+        return self.narrowed_from or self
 
-        The filter reaches the Parquet scans, so any analysis of the result skips other runs' files.
-        """
+    def of_run(self, run_id: str | None) -> Lineage:
+        """Narrow every table to one run, or keep all runs for ``None``. The filter reaches the Parquet scans."""
         if run_id is None:
             return self
-        return Lineage(*(rows.where(F.col("run_id") == run_id) for rows in self))
+        near = (self.read_near(table, run_id) if self.read_near else rows for table, rows in self.tables())
+        return Lineage(*(rows.where(F.col("run_id") == run_id) for rows in near), narrowed_from=self.whole)

@@ -11,10 +11,13 @@ from pathlib import Path
 
 DEFAULT_THRESHOLD = 0.6
 DEFAULT_EXTENSIONS = (".png", ".jpg", ".jpeg")
+DEFAULT_BUCKETS = 8
 
 ENVIRONMENT_PREFIX = "LEAFLINE_"
 
 _LOCATIONS = ("storage_root", "store_dir", "outputs_dir", "model_path")
+# The suffixes of common image formats that cannot be read.
+_OTHER_FORMATS = frozenset(".avif .bmp .dng .gif .heic .heif .jp2 .jxl .tif .tiff .webp".split())
 _YES, _NO = ("1", "true", "yes", "on"), ("0", "false", "no", "off")
 
 
@@ -34,6 +37,9 @@ class Settings:
     review_dir: str = "review"
     corrected_dir: str = "corrected"
 
+    # Into how many partitions a new store deals each table. A change rewrites those that it touches.
+    store_buckets: int = DEFAULT_BUCKETS
+
     # For the command line; the library's jobs take their locations as arguments.
     storage_root: str = "images"
     store_dir: str = "store"
@@ -45,6 +51,10 @@ class Settings:
             raise ValueError(f"The threshold must lie in 0 to 1, not {self.low_confidence_threshold}")
         if not all(re.fullmatch(r"\.[^./]+", extension) for extension in self.supported_extensions):
             raise ValueError(f"Each extension must look like '.jpg': {self.supported_extensions}")
+        if unreadable := _OTHER_FORMATS.intersection(map(str.lower, self.supported_extensions)):
+            raise ValueError(f"Only PNG and JPEG can be read, so every {min(unreadable)} file would be filed as invalid")
+        if self.store_buckets < 1:
+            raise ValueError(f"A store needs at least one bucket, not {self.store_buckets}")
         for folder in (self.inbox_dir, self.processed_dir, self.archive_dir, self.review_dir, self.corrected_dir):
             if folder.startswith("/") or ":/" in folder:
                 raise ValueError(f"The storage's folders are named relative to its root, unlike {folder}")
@@ -83,6 +93,7 @@ def _yes_or_no(text: str) -> bool:
 
 _FROM_TEXT: dict[type, Callable[[str], object]] = {
     bool: _yes_or_no,
+    int: int,
     float: float,
     tuple: lambda text: tuple(item.strip() for item in text.split(",")),
 }

@@ -11,34 +11,22 @@ from pyspark.sql import functions as F
 from leafline.schemas import Table
 
 
-@dataclass(frozen=True)
-class Part:
-    """A Parquet file or folder with rows for a table. A commit takes it in without writing it again.
-
-    Only the parts of numbered tables are scanned, for their last id; any other is taken to have rows.
-    """
-
-    location: str
-    size_bytes: int
-    rows: DataFrame
-    has_rows: bool = True
-    last_id: int = 0
-
-
 @dataclass(frozen=True)
 class Change:
     """Rows to ``remove`` from a table, to ``update`` in it and to ``add`` to it, in that order.
 
     Each item of ``remove`` is a condition, or a table of values for some of the columns. ``update``
     has one row per key, with new values for any other columns. Without ``keep_stored``, the added
-    rows replace the whole table.
+    rows replace the whole table. ``is_grouped`` says that the added rows of one bucket lie together
+    already, as a run's do, which spares a shuffle.
     """
 
     table: Table
-    add: DataFrame | Part | None = None
+    add: DataFrame | None = None
     remove: Sequence[Column | DataFrame] = ()
     update: DataFrame | None = None
     keep_stored: bool = True
+    is_grouped: bool = False
 
     @property
     def selections(self) -> list[Column | DataFrame]:

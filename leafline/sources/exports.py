@@ -1,25 +1,28 @@
 """CSV, JSON and text outputs that other tools can read. Executors write whatever grows with the data.
 
-A table is exported as a folder of numbered part files. Exporting again replaces those files one by
-one once the new ones are complete, and empties any that are left over. Nothing else in the folder
-is touched, and a failed export leaves the earlier one as it was.
+A table is exported as a folder of numbered part files. It is written beside its place and then
+renamed into it, so a failed export leaves the earlier one as it was, and old and new parts never
+mix. The earlier one is not deleted but set aside in ``_replaced``, next to it.
 """
 
 from __future__ import annotations
 
 import posixpath
 import re
-from collections.abc import Iterator, Mapping
+import uuid
+from collections.abc import Callable, Iterator, Mapping
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leafline.sources import filesystem
-from leafline.sources.shared import task_count
+from leafline.sources.shared import spread, task_count
 
 CSV, JSON = "csv", "json"
+REPLACED = "_replaced"
 
+_OWN_PART = re.compile(rf"part-\d{{6,}}\.({CSV}|{JSON})")
 _WRITTEN_TIME = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'+00:00'"}
 _ACCEPTED_TIME = {"timestampNTZFormat": "yyyy-MM-dd['T'][ ]HH:mm:ss[.SSSSSS]['+00:00']['Z']"}
 
@@ -42,9 +45,9 @@ def export_table(rows: DataFrame, destination: str, file_format: str = CSV) -> N
     Sorted rows stay sorted across the parts. In CSV, null and empty text are both an empty field.
     """
     destination = filesystem.qualify(rows.sparkSession, destination)
-    with filesystem.temporary_folder(destination) as staging:
+    with filesystem.temporary_folder(posixpath.dirname(destination)) as staging:
         rows.write.save(staging, file_format, **_WRITE_OPTIONS[file_format])
-        _publish_parts(staging, destination, file_format)
+        _publish(staging, destination, file_format)
 
 
 def export_per_run(rows: DataFrame, order_by: str, root: str, name: str, file_format: str = CSV) -> None:
@@ -57,21 +60,37 @@ def export_per_run(rows: DataFrame, order_by: str, root: str, name: str, file_fo
     in_order = rows.repartitionByRange(task_count(spark), *keys).sortWithinPartitions(keys).drop(order_by)
     with filesystem.temporary_folder(root) as staging:
         in_order.write.save(staging, file_format, partitionBy="run_id", **_WRITE_OPTIONS[file_format])
-        for folder in [found for found, _ in filesystem.scan(staging) if found.startswith("run_id=")]:
-            destination = f"{root}/{folder.removeprefix('run_id=')}/{name}"
-            _publish_parts(f"{staging}/{folder}", destination, file_format)
 
-
-def _publish_parts(staging: str, destination: str, file_format: str) -> None:
-    own_part = re.compile(rf"part-\d{{6}}\.{file_format}")
-    left_over = {name for name, _ in filesystem.scan(destination) if own_part.fullmatch(name)}
-    parts = map(posixpath.basename, filesystem.data_files(staging))
-    for number, part in enumerate(sorted(parts, key=lambda part: (int(part.split("-")[1]), part))):
-        name = f"part-{number:06d}.{file_format}"
-        filesystem.rename(f"{staging}/{part}", f"{destination}/{name}")
-        left_over.discard(name)
-    for name in left_over:
-        filesystem.write_bytes(f"{destination}/{name}", b"")
+        def publish(run_id: str) -> None:
+            _publish(f"{staging}/run_id={run_id}", f"{root}/{run_id}/{name}", file_format)
+
+        _for_each_row(spread(rows.select("run_id").distinct(), "run_id"), publish)
+
+
+def _publish(written: str, destination: str, file_format: str) -> None:
+    """Number the parts that Spark has written and put them in place, by renames alone. Safe to repeat at any point."""
+    ready = f"{written}/ready"
+    parts = [name for name, _ in filesystem.scan(written) if name.startswith("part-")]
+    parts.sort(key=lambda part: (int(part.split("-")[1]), part))
+    for number, part in enumerate(parts, start=sum(1 for _ in filesystem.scan(ready))):
+        filesystem.rename(f"{written}/{part}", f"{ready}/part-{number:06d}.{file_format}")
+    if not filesystem.exists(ready):
+        return
+
+    parent, name = posixpath.split(destination)
+    set_aside = f"{parent}/{REPLACED}/{name}-{uuid.uuid4().hex[:12]}"
+    present = [entry for entry, _ in filesystem.scan(destination)]
+    earlier = [entry for entry in present if _OWN_PART.fullmatch(entry)]
+    if earlier == present:
+        if filesystem.stat(destination)[0] == filesystem.DIR:
+            filesystem.rename(destination, set_aside)
+        filesystem.move_once(ready, destination)
+        return
+    # The folder holds other files too, and must stay where it is.
+    for part in earlier:
+        filesystem.rename(f"{destination}/{part}", f"{set_aside}/{part}")
+    for part, _ in list(filesystem.scan(ready)):
+        filesystem.rename(f"{ready}/{part}", f"{destination}/{part}")
 
 
 def read_csv(spark: SparkSession, source: str, schema: str, line_end: str | None = "\n") -> DataFrame:
@@ -108,19 +127,17 @@ def write_documents(documents: DataFrame, root: str) -> None:
     Spark's writers cannot name files. Each one is replaced whole, so a retried task does no harm.
     """
     root = filesystem.qualify(documents.sparkSession, root)
+    files = documents.select("path", F.col("body").cast("binary"))
+    _for_each_row(files, lambda path, body: filesystem.write_bytes(f"{root}/{path}", body))
 
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for path, body in zip(*batch.columns, strict=True):
-                filesystem.write_bytes(f"{root}/{path.as_py()}", body.as_py())
-            yield pa.record_batch({"written": [batch.num_rows]})
 
-    files = documents.select("path", F.col("body").cast("binary"))
-    files.mapInArrow(write, "written bigint").write.format("noop").mode("append").save()
+def _for_each_row(rows: DataFrame, action: Callable[..., None]) -> None:
+    """Have the tasks call ``action`` with the values of each row."""
 
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for values in zip(*batch.columns, strict=True):
+                action(*(value.as_py() for value in values))
+            yield pa.record_batch({"done": [batch.num_rows]})
 
-def write_few_documents(documents: DataFrame, root: str) -> None:
-    """``write_documents`` for the handful that belong to one batch or report, without starting Python workers."""
-    root = filesystem.qualify(documents.sparkSession, root)
-    for path, body in documents.select("path", "body").collect():
-        filesystem.write_text(f"{root}/{path}", body)
+    rows.mapInArrow(apply, "done bigint").write.format("noop").mode("append").save()

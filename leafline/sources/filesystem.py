@@ -9,6 +9,7 @@ import io
 import os
 import posixpath
 import re
+import shutil
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager, suppress
@@ -100,16 +101,6 @@ def _kind_of(entry: os.DirEntry) -> str | None:
     return FILE if entry.is_file() else None
 
 
-def data_files(location: str) -> dict[str, int]:
-    """The locations and sizes of a file, or of the files directly in a folder that Spark would read."""
-    system, path = _locate(location)
-    if (itself := system.get_file_info(path)).is_file:
-        return {location: itself.size}
-    found = system.get_file_info(arrow_fs.FileSelector(path))
-    visible = (info for info in found if info.is_file and not info.base_name.startswith((".", "_")))
-    return {f"{location}/{info.base_name}": info.size for info in visible}
-
-
 def open_file(uri: str) -> BinaryIO:
     """Open for reading with seeks, so that a header costs one small read however large the file is."""
     system, path = _locate(uri)
@@ -179,16 +170,40 @@ def remember(uri: str, make: Callable[[], str]) -> str:
 
 
 def copy_once(source: str, destination: str) -> None:
-    """Copy within one file system, unless an earlier attempt of the task already has."""
-    system, target = _locate(destination)
-    if not exists(destination):
+    """Copy a file, unless an earlier attempt of the task already has."""
+    (origin, path), (system, target) = _locate(source), _locate(destination)
+    if exists(destination):
+        return
+    if origin is system:
         partial = _partial_beside(system, target)
-        system.copy_file(_locate(source)[1], partial)
+        system.copy_file(path, partial)
         system.move(partial, target)
+    else:
+        with open_file(source) as reading, create_file(destination) as sink:
+            shutil.copyfileobj(reading, sink)
+
+
+def link_chain(uri: str) -> list[str] | None:
+    """The locations that a symbolic link leads through, up to the first that is no link; ``None`` for a ring."""
+    chain: dict[str, None] = {}
+    while stat(uri)[0] == LINK:
+        path = _locate(uri)[1]
+        folder, name = posixpath.split(posixpath.join(posixpath.dirname(path), os.readlink(path)))
+        uri = f"{without_links(folder)}/{name}"
+        if uri in chain:
+            return None
+        chain[uri] = None
+    return list(chain)
+
+
+def without_links(folder: str) -> str:
+    """The one location of a folder that passes through no symbolic link."""
+    system, path = _locate(folder)
+    return f"file:{os.path.realpath(path)}".rstrip("/") if system.type_name == "local" else folder
 
 
 def rename(source: str, destination: str) -> None:
-    """Rename a file within one file system, creating missing folders."""
+    """Rename a file or folder within one file system, creating missing folders."""
     system, target = _locate(destination)
     system.create_dir(posixpath.dirname(target))
     system.move(_locate(source)[1], target)

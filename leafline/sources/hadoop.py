@@ -22,6 +22,7 @@ class HadoopFiles:
     type_name = "hadoop"
 
     def __init__(self, spark: SparkSession, root: str) -> None:
+        self._java = spark.sparkContext._gateway
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._path(root).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
@@ -45,12 +46,13 @@ class HadoopFiles:
         self._system.mkdirs(self._path(path))
 
     def move(self, source: str, destination: str) -> None:
+        """A rename that may replace a file, in one step wherever the file system can."""
         if not self.move_if_absent(source, destination):
-            # Hadoop renames only onto free names, so an earlier version is overwritten in place.
-            reading = closing(self._system.open(self._path(source)))
-            with reading as new_version, self.open_output_stream(destination, None) as sink:
-                new_version.transferTo(sink)
-            self.delete_file(source)
+            rename = getattr(self._java.jvm, "org.apache.hadoop.fs.Options$Rename")
+            options = self._java.new_array(rename, 1)
+            options[0] = rename.OVERWRITE
+            utilities = getattr(self._java.jvm, "org.apache.hadoop.fs.FileUtil")
+            utilities.rename(self._system, self._path(source), self._path(destination), options)
 
     def move_if_absent(self, source: str, destination: str) -> bool:
         target = self._path(destination)

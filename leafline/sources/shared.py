@@ -21,12 +21,12 @@ Keep = Callable[[DataFrame], DataFrame]
 def shared_root(spark: SparkSession) -> str:
     """This application's folder below ``spark.checkpoint.dir``.
 
-    Only a single-machine session may leave the setting out; it then gets a temporary folder.
+    Only a session that runs in one process may leave the setting out; it then gets a temporary folder.
     """
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         configured = spark.conf.get(CHECKPOINT_SETTING, None)
-        if configured is None and not context.master.startswith("local"):
+        if configured is None and _is_cluster(spark):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
         context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="leafline-"))
     return context.getCheckpointDir()
@@ -66,10 +66,13 @@ def temporary_tables(spark: SparkSession) -> Iterator[Keep]:
 def task_count(spark: SparkSession) -> int:
     """Enough tasks to keep every core busy. A cluster may still be growing, so it also goes by its settings."""
     cores, configured = spark.sparkContext.defaultParallelism, spark.conf.get("spark.sql.shuffle.partitions")
-    is_cluster = spark.sparkContext.master.partition("[")[0] != "local"
-    return max(cores, int(configured)) if is_cluster and configured.isdigit() else cores
+    return max(cores, int(configured)) if _is_cluster(spark) and configured.isdigit() else cores
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Use every core for rows that are small but stand for much work, which Spark cannot know."""
     return rows.repartition(task_count(rows.sparkSession), *keys)
+
+
+def _is_cluster(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] != "local"

@@ -1,8 +1,8 @@
 """Scheduled ingestion from a stream of storage entries, timed by when each upload ended.
 
-A file belongs to the first cycle at or after its ``modified_at``, or to the next one if that cycle
-is on record already. Each cycle is one run. All cycles of a micro-batch are worked out together, so
-catching up on a backlog costs a few Spark jobs rather than a few for every cycle.
+A file belongs to the first cycle at or after its ``modified_at``, or, if that very cycle is on
+record already, to the next that is not. Each cycle is one run. All cycles of a micro-batch are worked
+out together, so catching up on a backlog costs a few Spark jobs rather than a few for every cycle.
 """
 
 from __future__ import annotations
@@ -13,9 +13,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from leafline.functions import times
+from leafline.functions import paths, times
 from leafline.models.classifiers import Classifier
 from leafline.models.package import load_classifier
+from leafline.operators.keyed import union_all
 from leafline.operators.lineage import ATTEMPTS
 from leafline.operators.ordering import with_position
 from leafline.plans.batch import BatchJob
@@ -24,7 +25,7 @@ from leafline.schemas import RUNS, STORAGE_ENTRIES, Table
 from leafline.settings import Settings
 from leafline.sources import filesystem
 from leafline.sources.changes import Change
-from leafline.sources.shared import spread
+from leafline.sources.shared import as_table, spread
 from leafline.sources.storage import TableStorage
 from leafline.sources.store import Snapshot, TableStore
 from leafline.sources.tables import empty_table
@@ -32,13 +33,14 @@ from leafline.streaming.scheduled import DEFAULT_INTERVAL_SECONDS
 from leafline.streaming.triggers import every, start_stream
 
 # The cycles that had an arrival. A cycle's ordinal is its time in seconds since 1970.
-CYCLES = Table(
-    "ingest_cycles", {"ordinal": "bigint", "run_id": "string", "batch_id": "bigint"}, ("ordinal",), numbered=True
-)
+CYCLES = Table("ingest_cycles", {"ordinal": "bigint", "run_id": "string", "batch_id": "bigint"}, key=("ordinal",))
 
 # The first attempt at each file that could not be moved, and that every later cycle finds again.
 UNMOVED = Table("unmoved_files", ATTEMPTS.columns, key=("path",))
 
+# The entries that the stream has shown in the processed folder, whose names no later file may take.
+OCCUPIED = Table("occupied_paths", {"path": "string"}, key=("path",))
+
 _STREAM, _TICKS = "arrivals", "arrival_ticks"
 
 
@@ -76,7 +78,8 @@ class ArrivalSchedule:
         """Record what has arrived. If nothing has, the run is of the unmoved files alone, or else empty."""
         before = self.store.snapshot()
         self.start(run_once=True).awaitTermination()
-        if self.store.snapshot().last_id(CYCLES) != before.last_id(CYCLES) or before.has_batch(_TICKS, number):
+        new_cycles = self.store.read(CYCLES).where(F.col("batch_id") > before.last_batch(_STREAM))
+        if before.has_batch(_TICKS, number) or not new_cycles.isEmpty():
             return
         job, batch = self._job(empty_table(self.store.spark, STORAGE_ENTRIES)), Batch(self.store, times.new_run_id())
         retries = ATTEMPTS.conform(before.read(UNMOVED), run_id=F.lit(batch.name), ordinal="0")
@@ -89,23 +92,34 @@ class ArrivalSchedule:
         return snapshot.read(CYCLES).select(cycle_at, "run_id").join(snapshot.read(RUNS), "run_id")
 
     def _record_arrivals(self, entries: DataFrame, batch_id: int) -> None:
-        job, base = self._job(entries), self.store.snapshot()
+        base = self.store.snapshot()
+        job = self._job(union_all([entries, base.read(OCCUPIED)]))
         if not base.has_batch(_STREAM, batch_id):
             batch = Batch(self.store, f"{_STREAM}-{self._token}-{batch_id}")
-            images = job.images_in(self.settings.inbox_dir).withColumn("ordinal", self._cycle_of_entry(base))
+            images = self._with_cycles(job.images_in(self.settings.inbox_dir), base)
             first_attempts = job.attempt(batch, images.withColumn("run_id", self._run_of_cycle()))
             due = first_attempts.select("ordinal", "run_id").distinct()
             cycles = with_position(due, ["ordinal"], keep=batch.keep_as("cycles"))
             unmoved = first_attempts.where(F.isnotnull("move_error"))
             retries = _retries(_dated_anew(base.read(UNMOVED), batch).unionByName(unmoved), cycles)
             also = [Change(CYCLES, cycles.withColumn("batch_id", F.lit(batch_id))), Change(UNMOVED, unmoved)]
+            also.append(Change(OCCUPIED, entries.where(paths.directly_in("path", self.settings.processed_dir))))
             job.record(batch, first_attempts.unionByName(retries), cycles, also, {_STREAM: batch_id})
         recorded = self.store.read(CYCLES).where(F.col("batch_id") == batch_id)
         self._summarize(job, self.store.read(RUNS).join(recorded, "run_id", "left_semi"))
 
-    def _cycle_of_entry(self, base: Snapshot) -> Column:
-        due = times.unix_seconds(times.ceil_time(F.col("modified_at"), self.interval_seconds))
-        return due if base.is_empty(CYCLES) else F.greatest(due, F.lit(base.last_id(CYCLES) + self.interval_seconds))
+    def _with_cycles(self, images: DataFrame, base: Snapshot) -> DataFrame:
+        """Add the ``ordinal`` of each image's cycle."""
+        step = self.interval_seconds
+        due = images.withColumn("ordinal", times.unix_seconds(times.ceil_time(F.col("modified_at"), step)))
+        if base.is_empty(CYCLES):
+            return due
+        # Along an unbroken series of recorded cycles, the ordinal and the position rise in step.
+        recorded = base.read(CYCLES).select("ordinal").where(F.col("ordinal") >= due.agg(F.min("ordinal")).first()[0])
+        series = with_position(recorded, ["ordinal"]).withColumn("series", F.col("ordinal") - F.col("position") * step)
+        ends = series.groupBy("series").agg((F.max("ordinal") + step).alias("next_free"))
+        postponed = due.join(as_table(series.join(ends, "series").select("ordinal", "next_free")), "ordinal", "left")
+        return postponed.withColumn("ordinal", F.coalesce("next_free", "ordinal")).drop("next_free")
 
     def _run_of_cycle(self) -> Column:
         digits = F.sha2(F.concat_ws("-", F.lit(self._token), "ordinal"), 256).substr(1, 8)
@@ -123,7 +137,8 @@ def _retries(unmoved: DataFrame, cycles: DataFrame) -> DataFrame:
     next_cycle, last_cycle = F.zeroifnull("position") + 1, F.lit(cycles.count())
     waiting = unmoved.join(cycles.drop("run_id"), "ordinal", "left").where(next_cycle <= last_cycle)
     again = spread(waiting, "path").withColumn("position", F.explode(F.sequence(next_cycle, last_cycle)))
-    return ATTEMPTS.conform(again.drop("ordinal", "run_id").join(cycles, "position"))
+    again = again.withColumnRenamed("ordinal", "first_ordinal").drop("run_id").join(cycles, "position")
+    return ATTEMPTS.conform(again.where("ordinal > first_ordinal"))
 
 
 def _dated_anew(attempts: DataFrame, batch: Batch) -> DataFrame:

@@ -1,8 +1,9 @@
 """The inbox watcher: release each upload once it has stopped changing, and ingest it once.
 
-Its state is a table of stretches rather than per-key streaming state. A late observation can split
+Its state is tables of stretches rather than per-key streaming state. A late observation can split
 a stretch that ended long ago, which a table can take in exactly, and a path that is rewritten all
-the time need not pass through a single task.
+the time need not pass through a single task. The tables are dealt by path. Observations that arrive
+in order need only their paths' open stretches; the closed ones and the log are read for late ones alone.
 """
 
 from __future__ import annotations
@@ -17,20 +18,28 @@ from pyspark.sql.streaming import StreamingQuery
 from leafline.functions import paths
 from leafline.functions.times import new_run_id, time_literal
 from leafline.operators import stability
-from leafline.operators.stability import DEFAULT_STABLE_SECONDS, PENDING_UPLOADS, STRETCHES
+from leafline.operators.stability import DEFAULT_STABLE_SECONDS, OPEN_STRETCHES, STRETCHES
 from leafline.plans.batch import BatchJob, FinishedRun
 from leafline.schemas import OBSERVATIONS, Table
 from leafline.settings import Settings
 from leafline.sources import filesystem
-from leafline.sources.changes import Change, Part
+from leafline.sources.changes import Change
 from leafline.sources.folders import FolderStorage
 from leafline.sources.shared import Keep, temporary_tables
 from leafline.sources.store import Snapshot, TableStore
 from leafline.streaming.polling import DEFAULT_POLL_SECONDS, poll_inbox
 from leafline.streaming.triggers import start_stream, ticks
 
-# Each path's release as it was announced, which happens once and is never taken back.
-RELEASES = Table("releases", {"path": "string", "ready_at": "timestamp_ntz", "batch_id": "bigint"}, key=("path",))
+CLOSED_STRETCHES = Table("closed_stretches", STRETCHES.columns, STRETCHES.key, dealt_by="path")
+
+# Each path's release as it was announced, which happens once and cannot be taken back.
+RELEASES = Table(
+    "releases", {"path": "string", "ready_at": "timestamp_ntz", "batch_id": "bigint"}, ("path",), dealt_by="path"
+)
+
+# The releases that observations which came too late have shown to be wrong. ``settled_at`` is when
+# the path should have been released, or null if it should not have been yet.
+OVERTURNED_RELEASES = Table("overturned_releases", {**RELEASES.columns, "settled_at": "timestamp_ntz"}, ("path",))
 
 LAST_POLL = Table("last_poll", OBSERVATIONS.columns, key=("path",))
 
@@ -38,8 +47,8 @@ LAST_POLL = Table("last_poll", OBSERVATIONS.columns, key=("path",))
 class InboxWatcher:
     """Follows one source of observations of an inbox, keeping all that it knows in ``state_dir``.
 
-    ``on_release`` gets the ``RELEASES`` of each micro-batch that has any, and that batch's id. After
-    a stop it may get the same ones under the same id again.
+    ``on_release`` gets the ``RELEASES`` that are made together, and their ``batch_id``. After a stop it
+    may get the same ones under the same id again.
     """
 
     def __init__(
@@ -51,7 +60,7 @@ class InboxWatcher:
         on_release: Callable[[DataFrame, int], object] | None = None,
     ) -> None:
         self.spark = spark
-        self.state = TableStore(spark, state_dir)
+        self.state = TableStore(spark, state_dir, settings.store_buckets)
         self.settings = settings
         self.stable_seconds = stable_seconds
         self.on_release = on_release
@@ -62,16 +71,21 @@ class InboxWatcher:
         run_ids_dir = f"{filesystem.qualify(job.spark, state_dir)}/run_ids"
         return cls(job.spark, state_dir, job.settings, stable_seconds, partial(_ingest, job, run_ids_dir))
 
-    def follow(self, observations: DataFrame, poll_seconds: float | None = None) -> StreamingQuery:
-        """Take in a stream of observations every ``poll_seconds``, or without it those that have arrived so far."""
+    def catch_up(self, observations: DataFrame) -> InboxWatcher:
+        """Take in all that a stream of observations holds so far, in however many micro-batches, and only then release."""
         in_inbox = paths.directly_in("path", self.settings.inbox_dir)
         watched = observations.where(in_inbox & paths.has_extension("path", self.settings.supported_extensions))
-        return start_stream(watched, self._take_in, f"{self.state.root}/stream", poll_seconds)
+        start_stream(watched, self._take_in, f"{self.state.root}/stream").awaitTermination()
+        self._release()
+        return self
+
+    def follow(self, observations: DataFrame, poll_seconds: float = DEFAULT_POLL_SECONDS) -> StreamingQuery:
+        """``catch_up`` at every interval, until the query is stopped."""
+        return self._every(poll_seconds, lambda _: self.catch_up(observations))
 
     def watch(self, storage: FolderStorage, poll_seconds: float = DEFAULT_POLL_SECONDS) -> StreamingQuery:
         """``poll`` a real inbox at every interval, until the query is stopped."""
-        checkpoint_dir = f"{self.state.root}/stream"
-        return start_stream(ticks(self.spark), lambda _, tick: self.poll(storage, tick), checkpoint_dir, poll_seconds)
+        return self._every(poll_seconds, partial(self.poll, storage))
 
     def poll(self, storage: FolderStorage, batch_id: int) -> None:
         """Look at a real inbox once, as the micro-batch with this id."""
@@ -79,55 +93,83 @@ class InboxWatcher:
             looks = poll_inbox(storage, self.settings, self.state.read(LAST_POLL), keep)
             if not looks.isEmpty():
                 self._take_in(looks, batch_id, also=[Change(LAST_POLL, looks, keep_stored=False)])
+        self._release()
 
     def stretches(self) -> DataFrame:
         """The stretches of all observations so far, in whatever order and batches those arrived."""
-        return self.state.read(STRETCHES)
+        state = self.state.snapshot()
+        return state.read(CLOSED_STRETCHES).union(STRETCHES.conform(state.read(OPEN_STRETCHES)))
 
     def pending(self) -> DataFrame:
         """The uploads that are being held back. A path leaves this table when it is released or gone."""
-        return self.state.read(PENDING_UPLOADS)
+        state = self.state.snapshot()
+        return stability.unsettled(state.read(OPEN_STRETCHES)).join(state.read(OVERTURNED_RELEASES), "path", "left_anti")
+
+    def _every(self, seconds: float, step: Callable[[int], object]) -> StreamingQuery:
+        return start_stream(ticks(self.spark), lambda _, tick: step(tick), f"{self.state.root}/ticks", seconds)
 
     def _take_in(self, observations: DataFrame, batch_id: int, also: Sequence[Change] = ()) -> None:
-        state = self.state.snapshot()
-        if not state.has_batch(OBSERVATIONS.name, batch_id):
+        base = self.state.snapshot()
+        if not base.has_batch(OBSERVATIONS.name, batch_id):
             with temporary_tables(self.spark) as keep:
-                changes = self._changes(state, self.state.write(OBSERVATIONS, observations), batch_id, keep)
-                state = self.state.commit(state, [*changes, *also], {OBSERVATIONS.name: batch_id})
-        released = state.read(RELEASES).where(F.col("batch_id") == batch_id)
-        if self.on_release is not None and not released.isEmpty():
-            self.on_release(released, batch_id)
-
-    def _changes(self, base: Snapshot, arrivals: Part, batch_id: int, keep: Keep) -> list[Change]:
-        """What new observations do to the state. Only the rows of their own paths are shuffled or replaced."""
-        if base.is_empty(STRETCHES):
-            revised = self.state.write(STRETCHES, stability.find_stretches(arrivals.rows, self.stable_seconds))
-            current, announced, outdated, touched = revised.rows, base.read(RELEASES), [], []
-        else:
-            seen = keep(arrivals.rows.select("path").distinct())
-            earlier = keep(base.read(STRETCHES).join(seen, "path", "left_semi"))
-            points = keep(stability.reopen_points(earlier, arrivals.rows))
-            found = stability.revised_stretches(arrivals.rows, points, _log_for(base, points), self.stable_seconds)
-            revised = self.state.write(STRETCHES, found)
-            replaced = keep(stability.outdated_stretches(earlier, points))
-            current = earlier.join(replaced, replaced.columns, "left_anti").unionByName(revised.rows)
-            announced, outdated, touched = base.read(RELEASES).join(seen, "path", "left_semi"), [replaced], [seen]
-        first_time = stability.releases(current).join(announced, "path", "left_anti")
+                changes = [Change(OBSERVATIONS, observations), *self._revisions(base, observations, keep), *also]
+                self.state.commit(base, changes, {OBSERVATIONS.name: batch_id})
+
+    def _revisions(self, base: Snapshot, arrivals: DataFrame, keep: Keep) -> list[Change]:
+        """What new observations do to the stretches of their paths."""
+        if base.is_empty(OPEN_STRETCHES):
+            found = keep(stability.find_stretches(arrivals, self.stable_seconds))
+            return [Change(CLOSED_STRETCHES, stability.closed(found)), Change(OPEN_STRETCHES, stability.still_open(found))]
+
+        seen = keep(arrivals.groupBy("path").agg(F.min("observed_at").alias("earliest")))
+        ongoing = keep(base.read_matching(OPEN_STRETCHES, seen.select("path")).join(seen, "path"))
+        late = ongoing.where("last_seen >= earliest").select("path")
+        earlier = STRETCHES.conform(ongoing).union(base.read_matching(CLOSED_STRETCHES, late))
+        points = keep(stability.reopen_points(earlier, arrivals))
+        revised = keep(stability.revised_stretches(arrivals, points, _log_for(base, points), self.stable_seconds))
+        outdated = stability.outdated_stretches(earlier, points.where("is_late"))
+
+        # A late path's stretches are all at hand. For the others, the open one sums up those before it.
+        untouched = earlier.join(late, "path", "left_semi").join(outdated, outdated.columns, "left_anti")
+        now_open = stability.still_open(revised.unionByName(untouched), ongoing.where("last_seen < earliest"))
         return [
-            Change(OBSERVATIONS, arrivals),
-            Change(STRETCHES, revised, remove=outdated),
-            Change(PENDING_UPLOADS, stability.unsettled(current), remove=touched),
-            Change(RELEASES, first_time.withColumn("batch_id", F.lit(batch_id))),
+            Change(CLOSED_STRETCHES, stability.closed(revised), remove=[outdated]),
+            Change(OPEN_STRETCHES, now_open, remove=[ongoing.select("path")]),
         ]
 
+    def _release(self) -> None:
+        """Release the paths that have settled by all that was taken in, and note which earlier releases were wrong."""
+        base = self.state.snapshot()
+        self._announce(base)
+        batch_id = base.last_batch(OBSERVATIONS.name)
+        if not base.has_batch(RELEASES.name, batch_id):
+            verdicts, released = base.read(OPEN_STRETCHES).select("path", "settled_at"), base.read(RELEASES)
+            due = verdicts.dropna().join(released, "path", "left_anti")
+            changes = [Change(RELEASES, RELEASES.conform(due, ready_at="settled_at", batch_id=F.lit(batch_id)))]
+            if not base.is_empty(RELEASES):
+                wrong = released.join(verdicts, "path").where("NOT settled_at <=> ready_at")
+                changes.append(Change(OVERTURNED_RELEASES, wrong, keep_stored=False))
+            self._announce(self.state.commit(base, changes, {RELEASES.name: batch_id}))
+
+    def _announce(self, state: Snapshot) -> None:
+        """Hand the newest releases to ``on_release``, unless that has succeeded before."""
+        batch_id, note = state.last_batch(RELEASES.name), f"{self.state.root}/announced"
+        if self.on_release is None or (filesystem.exists(note) and filesystem.read_text(note) == str(batch_id)):
+            return
+        if not (released := state.read(RELEASES).where(F.col("batch_id") == batch_id)).isEmpty():
+            self.on_release(released, batch_id)
+        filesystem.write_text(note, str(batch_id))
+
 
 def _log_for(base: Snapshot, points: DataFrame) -> DataFrame:
     """The part of the observation log that late arrivals reach back to; usually none of it."""
-    earliest = points.where("is_late").agg(F.min("replay_from")).first()[0]
-    log = base.read(OBSERVATIONS)
-    return log.limit(0) if earliest is None else log.where(F.col("observed_at") >= time_literal(earliest))
+    late = points.where("is_late")
+    earliest = late.agg(F.min("replay_from")).first()[0]
+    if earliest is None:
+        return base.read(OBSERVATIONS, buckets=())
+    return base.read(OBSERVATIONS, base.buckets_of(OBSERVATIONS, late)).where(F.col("observed_at") >= time_literal(earliest))
 
 
 def _ingest(job: BatchJob, run_ids_dir: str, released: DataFrame, batch_id: int) -> FinishedRun:
-    """A micro-batch keeps its run id, so one that is replayed finishes the same run."""
+    """Releases keep their run id, so those that are announced again finish the same run."""
     return job.run_folder(only=released, run_id=filesystem.remember(f"{run_ids_dir}/{batch_id}", new_run_id))

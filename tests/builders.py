@@ -40,7 +40,7 @@ def bag(rows: DataFrame, *columns) -> list:
 
 def history(spark: SparkSession, **rows: Iterable[tuple | Mapping]) -> Lineage:
     """The five lineage tables, given by their names in ``Lineage``."""
-    tables = zip(Lineage._fields, LINEAGE_TABLES, strict=True)
+    tables = zip(("runs", "files", "predictions", "errors", "flags"), LINEAGE_TABLES, strict=True)
     return Lineage(*(frame(spark, table, rows.get(name, [])) for name, table in tables))
 
 

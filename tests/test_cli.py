@@ -31,7 +31,14 @@ def test_the_environment_overrides_the_file_and_the_file_the_defaults(tmp_path):
 
 
 @pytest.mark.parametrize(
-    "line", ["treshold = 0.5", "low_confidence_threshold = 60", 'supported_extensions = ["jpg"]', 'inbox_dir = "/in"']
+    "line",
+    [
+        "treshold = 0.5",
+        "low_confidence_threshold = 60",
+        'supported_extensions = ["jpg"]',
+        'supported_extensions = [".WebP"]',
+        'inbox_dir = "/in"',
+    ],
 )
 def test_a_mistake_in_the_settings_stops_the_command(tmp_path, line):
     lay_out(tmp_path, {"site.toml": line.encode()})
@@ -65,8 +72,10 @@ def test_a_days_work(command, tmp_path):
     assert command("predict", tmp_path / "images/inbox/pepper_healthy.jpg")[0]["predicted_class"] == "healthy"
     assert command("predict", "inbox/broken.jpg", status=1)[0]["error"] == "Invalid image file: inbox/broken.jpg"
 
+    elsewhere = lay_out(tmp_path / "images_elsewhere", {"rust.jpg": png()}) / "rust.jpg"
+    assert command("predict", elsewhere)[0]["predicted_class"] == "rust"
     with pytest.raises(ValueError, match="not below the storage root"):
-        command("run", "--input-dir", tmp_path / "images_elsewhere")
+        command("run", "--paths", elsewhere)
     run = command("run")
     assert (run["total_files"], run["successful_files"]) == (3, 2)
     assert files_below(tmp_path / "images/processed") == images
@@ -84,12 +93,13 @@ def test_a_days_work(command, tmp_path):
 
     assert command("purge-failed-files") == {"run_files": 1}
     command("purge-runs", "--before", "2999-01-01")
-    assert run["run_id"] not in command("show", "runs") and "run_files-" in command("unused-files")
+    assert run["run_id"] not in command("show", "runs") and "/run_files/" in command("unused-folders")
 
 
 def test_taking_over_an_existing_history(command, data_root, tmp_path):
     data_dir = data_root / "sf0.001"
     command("init", "--history", data_dir)
+    assert "merged" not in command("merge-history", data_dir)
     command("ingest-outputs", data_dir / "model_outputs.parquet")
     command("ingest-arrivals", data_dir, "--interval-seconds", 3600, "--run-once")
     assert "stale_low_mark" in command("audit-predictions", "--rows", 1000)

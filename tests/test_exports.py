@@ -45,6 +45,14 @@ def test_a_new_export_replaces_the_old_one_and_nothing_else(spark, tmp_path):
     assert files_below(tmp_path) == before
 
 
+def test_a_repeated_export_leaves_no_old_or_empty_part(spark, tmp_path):
+    exports.export_table(spark.range(8, numPartitions=4), tmp_path / "ids.csv")
+    exports.export_table(spark.range(1, numPartitions=1), tmp_path / "ids.csv")
+    assert files_below(tmp_path / "ids.csv") == {"part-000000.csv": b"id\n0\n"}
+    (earlier,) = (tmp_path / exports.REPLACED).iterdir()
+    assert len(csv_lines(earlier)) == 8
+
+
 def test_an_empty_export_has_its_header(spark, tmp_path):
     exports.export_table(frame(spark, SCHEMA, []), tmp_path)
     assert files_below(tmp_path) == {"part-000000.csv": b"text,id,time\n"}

@@ -3,9 +3,10 @@
 import pytest
 
 from leafline.operators.integrity import integrity_violations
-from leafline.plans import model_outputs
+from leafline.plans import merging, model_outputs
 from leafline.plans.history import load_history, purge_failed_files, purge_runs, run_sql
-from leafline.schemas import FILES, MODEL_OUTPUTS
+from leafline.plans.views import VIEWS
+from leafline.schemas import FILES, MODEL_OUTPUTS, PREDICTIONS
 from tests.builders import at, bag, frame, history, stored, values
 
 
@@ -74,6 +75,58 @@ def test_sql_parameters_are_values(lineage):
     assert values(run_sql(lineage, joined, {"start": at()})) == [2]
 
 
+def test_sql_leaves_the_sessions_views_alone(spark, lineage):
+    spark.range(7).createTempView("runs")
+    try:
+        statement = "WITH own AS (SELECT '{' || run_id AS name FROM runs) SELECT * FROM own ORDER BY name; "
+        assert values(run_sql(lineage, statement)) == ["{new", "{old", "{undated"]
+        assert spark.table("runs").count() == 7 and not spark.catalog.tableExists("files")
+    finally:
+        spark.catalog.dropTempView("runs")
+
+
+def test_a_run_finds_the_files_that_earlier_runs_recorded(spark):
+    run = history(
+        spark,
+        runs=[("old",), ("new",)],
+        files=[{"file_id": number, "run_id": "old", "filename": f"{number}.jpg"} for number in (1, 2)],
+        predictions=[{"prediction_id": 1, "run_id": "new", "file_id": 2, "is_low_confidence": True}],
+        flags=[{"review_id": number, "run_id": "new", "file_id": number, "status": "pending"} for number in (1, 9)],
+    ).of_run("new")
+    assert values(VIEWS["pending_reviews"](run), "filename") == values(VIEWS["review_queue"](run), "filename") == [None, "1.jpg"]
+    assert values(VIEWS["unflagged"](run), "filename") == ["2.jpg"]
+    assert values(integrity_violations(run)) == [("review_flags", "9", "fk_file", "9")] and run.files.isEmpty()
+
+
+def test_another_sites_history_is_renumbered_and_merged_once(spark, lineage, tmp_path):
+    site = history(
+        spark,
+        runs=[("east 1",), ("east 2",), ("old",)],
+        files=[(7, "east 1", "b.jpg"), (3, "east 1", "a.jpg"), (5, "old"), (6, "nowhere")],
+        predictions=[(1, "east 2", 7), (2, "east 2", 5), (3, "old", 3), (4, "east 1", 3)],
+        errors=[(1, "east 2")],
+    )
+    store, incoming = stored(lineage, tmp_path / "central"), merging.read_history(spark, stored(site, tmp_path / "east").root)
+    assert bag(merging.merge_history(store, incoming).drop("run_id")) == [
+        ("predictions", 1, "merged", 5, 6),
+        ("predictions", 2, "no_file", None, None),
+        ("predictions", 3, "known", None, None),
+        ("predictions", 4, "merged", 6, 5),
+        ("run_errors", 1, "merged", 3, None),
+        ("run_files", 3, "merged", 5, None),
+        ("run_files", 5, "known", None, None),
+        ("run_files", 6, "no_run", None, None),
+        ("run_files", 7, "merged", 6, None),
+    ]
+    assert merging.merge_history(store, incoming).where("outcome = 'merged'").isEmpty()
+    after = store.lineage()
+    assert keys(store)[:3] == [["east 1", "east 2", "new", "old", "undated"], *[[1, 2, 3, 4, 5, 6]] * 2]
+    tied = after.predictions.join(after.files, "file_id").where("prediction_id > 4")
+    assert bag(tied, "prediction_id", "original_path") == [(5, "b.jpg"), (6, "a.jpg")]
+    assert values(store.read(merging.QUARANTINES[FILES]), "file_id", "outcome") == [(6, "no_run")]
+    assert values(store.read(merging.QUARANTINES[PREDICTIONS]), "prediction_id", "outcome") == [(2, "no_file")]
+
+
 def test_model_outputs_are_merged_once(spark, lineage, tmp_path):
     def output(output_id, file_id, confidence=None, failure=None):
         return output_id, file_id, "m1", confidence and {"confidence": confidence, "notes": "kept"}, failure

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from leafline.operators import classes
 from leafline.operators.keyed import per_key
 from leafline.queries import files, images, review, runs, scoring, statistics
+from leafline.queries.reports import BACKLOG_RUN
 from leafline.sources.tables import read_lineage
+from tests.builders import stored
 
 
 @pytest.fixture
@@ -31,9 +33,9 @@ def nodes(plan: str, name: str) -> int:
 
 
 @pytest.mark.parametrize("query", [scoring.predict_images, images.image_metadata, images.validate_images])
-def test_scoring_parses_each_header_once_and_shuffles_nothing(spark, small_dir, plan_of, query):
+def test_scoring_parses_headers_without_python_and_shuffles_nothing(spark, small_dir, plan_of, query):
     plan = plan_of(query(spark, small_dir))
-    assert (nodes(plan, "Scan"), nodes(plan, "ArrowEvalPython"), nodes(plan, "Exchange")) == (1, 1, 0)
+    assert (nodes(plan, "Scan"), nodes(plan, "ArrowEvalPython"), nodes(plan, "Exchange")) == (1, 0, 0)
 
 
 @pytest.mark.parametrize("query", [scoring.stub_classify, images.unprocessed_inbox_files, images.select_input_paths])
@@ -47,6 +49,13 @@ def test_narrowing_to_a_run_reaches_the_scan(spark, small_dir, plan_of):
     assert "EqualTo(run_id,nightly)" in plan and "ReadSchema: struct<run_id:string,predicted_class:string>" in plan
 
 
+def test_one_run_is_read_from_one_partition_of_a_store(spark, small_dir, plan_of, tmp_path):
+    lineage = read_lineage(spark, small_dir)
+    run = stored(lineage, tmp_path).lineage().of_run(BACKLOG_RUN)
+    assert re.search(r"PartitionFilters: .*\(bucket#\d+ = \d\)", plan_of(run.predictions))
+    assert run.predictions.count() == lineage.of_run(BACKLOG_RUN).predictions.count() > 0
+
+
 @pytest.mark.usefixtures("many_partitions")
 @pytest.mark.parametrize(
     "query", [files.file_audit_trail, files.retry_candidates, review.unflagged_low_confidence, runs.run_level_summaries]

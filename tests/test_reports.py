@@ -4,11 +4,12 @@ import json
 import random
 import re
 from collections import Counter
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
 
-from leafline.operators.charts import CHARTS, chart_points, run_charts
+from leafline.operators.charts import CHARTS, NO_CLASS, chart_points, run_charts
 from leafline.operators.reports import REPORT_TABLES
 from leafline.operators.tallies import condense
 from leafline.plans import reporting
@@ -61,7 +62,8 @@ def test_a_runs_whole_report(lineage, tmp_path):
     written = files_below(tmp_path).keys()
     forgotten = reporting.export_run_report(lineage.of_run("../second"), tmp_path, "first")
     assert values(forgotten.summary(), "total_files", "average_confidence", "top_classes") == [(0, 0.0, [])]
-    assert forgotten.table("disease_counts").isEmpty() and files_below(tmp_path).keys() == written
+    assert forgotten.table("disease_counts").isEmpty()
+    assert {path for path in files_below(tmp_path) if "/_replaced/" not in path} == written
 
 
 def test_no_run_gives_no_report(spark, tmp_path):
@@ -77,13 +79,22 @@ def test_a_run_id_cannot_lead_a_report_out_of_its_folder(lineage, tmp_path):
     assert "Finish: N/A" in text and "| _No predictions_ | 0 |" in text
 
 
-def test_charts_count_every_prediction_however_many_classes_there_are(spark):
+def test_reporting_on_all_runs_keeps_a_full_reports_links(lineage, tmp_path):
+    reporting.export_run_report(lineage, tmp_path, "first")
+    before = files_below(tmp_path)
+    reporting.export_all_reports(lineage, tmp_path)
+    assert before.items() <= files_below(tmp_path).items()
+    artifacts = re.findall(r"(?:chart|table): `(.+)`", (tmp_path / "reports/%2E.%2Fsecond_report.md").read_text())
+    assert len(artifacts) == len(CHARTS) and all((tmp_path / path).exists() for path in artifacts)
+
+
+def test_charts_draw_every_class_however_many_there_are(spark):
     rows = [(number, "r", number, f"class {number % 50}", 0.5, "m", False, None, at()) for number in range(120)]
-    points = chart_points(history(spark, predictions=rows).predictions)
-    totals = values(points.groupBy("chart").agg(F.sum("value"), F.count("*")))
-    sizes = {chart: (total, count) for chart, total, count in totals}
-    assert sizes["class_counts"] == (120, 21)
-    assert sizes["confidence_histogram"] == sizes["prediction_timeline"] == (120, 1)
+    lineage = history(spark, runs=[("r",)], predictions=rows)
+    totals = values(chart_points(lineage.predictions).groupBy("chart").agg(F.sum("value"), F.count("*")))
+    pages = dict(values(run_charts(lineage.runs, lineage.predictions), "chart", "html"))
+    for chart, mark in {"class_counts": "<i ", "confidence_histogram": "<i ", "prediction_timeline": "<polyline"}.items():
+        assert (chart, 120, 50) in totals and pages[chart].count(mark) == 50
 
 
 def test_charts_show_what_a_plain_count_gives(spark):
@@ -98,7 +109,7 @@ def test_charts_show_what_a_plain_count_gives(spark):
         return {(label, series): float(value) for label, series, value in cells}
 
     def counted(label_of):
-        marks = ((label_of(row), row[3] if row[3] in names[:2] else "other") for row in rows)
+        marks = ((label_of(row), NO_CLASS if row[3] is None else row[3]) for row in rows)
         return Counter(mark for mark in marks if mark[0])
 
     bins = {0.0: "0.00 to 0.05", 0.6: "0.60 to 0.65", 1.0: "0.95 to 1.00"}
@@ -110,7 +121,7 @@ def test_charts_show_what_a_plain_count_gives(spark):
 
 def test_condensed_predictions_give_the_same_tables(spark, data_root):
     lineage = read_lineage(spark, str(data_root / "sf0.001"))
-    condensed = lineage._replace(predictions=condense(lineage.predictions))
+    condensed = replace(lineage, predictions=condense(lineage.predictions))
     for name in REPORT_TABLES.keys() - {"review_queue"}:
         expected = [pytest.approx(row) for row in values(REPORT_TABLES[name](lineage))]
         assert values(REPORT_TABLES[name](condensed)) == expected

@@ -1,12 +1,15 @@
 """Handing work to human review and taking its results back."""
 
 import csv
+from dataclasses import replace
 
 import pytest
 
-from leafline.operators.review_queue import labelling_sheet
+from leafline.operators.review_queue import LABELLING_SHEET, labelling_sheet
+from leafline.operators.sheets import SHEET_LINES
 from leafline.plans import review
 from leafline.schemas import DECISIONS, FLAGS
+from leafline.sources.exports import export_table
 from tests.builders import at, bag, frame, history, stored, values
 
 OUTCOME = ("review_id", "human_label", "status", "reviewed_at")
@@ -79,10 +82,38 @@ def test_a_sheet_saved_by_a_spreadsheet_program_closes_its_flags(lineage, tmp_pa
     assert values(store.read(FLAGS).where("status = 'reviewed'"), "review_id", "human_label") == [(2, 'blight, "late"')]
 
 
+def test_both_kinds_of_line_become_stored_labels_once(spark, lineage, tmp_path):
+    answers = {
+        (1, 1, "scab", "reviewed"): "applied",
+        (1, 1, "\u2003scab\t", "reviewed"): "applied",
+        (1, 1, "rust", "pending"): "bad_status",
+        (2, 2, "scab", "reviewed"): "conflict",
+        (2, 2, "scab", "rejected"): "conflict",
+        (3, 3, " ", "reviewed"): "blank_label",
+        (4, 4, "scab", "reviewed"): "not_pending",
+        (5, 5, "scab", "reviewed"): "unknown_flag",
+        (None, 5, 'two\n"lines"', "rejected"): "applied",
+        (None, 3, "scab", "reviewed"): "not_listed",
+        (None, 6, "scab", "reviewed"): "not_listed",
+    }
+    lines = [(flag, "r", file, None, None, None, *answer) for flag, file, *answer in [*answers, (3, 3, None, "pending")]]
+    export_table(frame(spark, LABELLING_SHEET, lines * 2), tmp_path / "filled")
+    store = stored(lineage, tmp_path / "store")
+    for _ in range(2):
+        review.import_labelling_sheet(store, str(tmp_path / "filled"))
+        assert bag(store.read(FLAGS).where("reviewed_at IS NOT NULL"), "review_id", "suggested_label", *OUTCOME[1:3]) == [
+            (1, "rust", "scab", "reviewed"),
+            (5, "rust", 'two\n"lines"', "rejected"),
+        ]
+        kept = bag(store.read(SHEET_LINES), "review_id", "file_id", "human_label", "status", "outcome")
+        assert kept == sorted(((*line, outcome) for line, outcome in answers.items()), key=repr)
+    assert values(labelling_sheet(store.lineage()), "review_id") == [3, 2]
+
+
 def test_without_a_queue_the_sheet_lists_what_was_missed_or_is_not_written(lineage, tmp_path):
-    nothing_pending = lineage._replace(flags=lineage.flags.replace("pending", "reviewed"))
+    nothing_pending = replace(lineage, flags=lineage.flags.replace("pending", "reviewed"))
     assert values(labelling_sheet(nothing_pending), "review_id", "file_id", "status") == [(None, 5, "pending")]
-    nothing_missed = nothing_pending._replace(predictions=lineage.predictions.where("file_id != 5"))
+    nothing_missed = replace(nothing_pending, predictions=lineage.predictions.where("file_id != 5"))
     assert not review.export_labelling_sheet(nothing_missed, tmp_path / "sheet") and not any(tmp_path.iterdir())
 
 

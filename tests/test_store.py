@@ -7,15 +7,15 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from leafline.plans.history import attach_history
+from leafline.plans.history import compact
 from leafline.schemas import LINEAGE_TABLES, Table
 from leafline.sources import exports, filesystem, shared
-from leafline.sources import store as store_module
 from leafline.sources.changes import Change
+from leafline.sources.hadoop import HadoopFiles
 from leafline.sources.store import ConcurrentCommit, TableStore, retry_on_conflict
-from tests.builders import bag, deliver, files_below, frame, lay_out
+from tests.builders import bag, files_below, frame, lay_out
 
-NOTES = Table("notes", {"id": "bigint", "text": "string"}, key=("id",), numbered=True)
+NOTES = Table("notes", {"id": "bigint", "text": "string"}, key=("id",), numbered=True, dealt_by="id")
 OTHER = Table("other", NOTES.columns, key=("id",))
 
 
@@ -42,7 +42,7 @@ def test_a_failed_commit_shows_nothing(store, notes):
     with pytest.raises(OSError, match="made-up"):
         store.commit(store.snapshot(), [Change(NOTES, notes((1, "a"))), Change(OTHER, notes((1,)))], alongside=[fail])
     assert store.read(NOTES).isEmpty() and store.read(OTHER).isEmpty()
-    assert len(store.unused_files()) == 2
+    assert len(store.unused_folders()) == 2
 
 
 def test_the_loser_of_a_race_starts_again_from_the_winners_commit(spark, store, notes):
@@ -69,42 +69,50 @@ def test_removal_and_update_leave_earlier_snapshots_and_the_last_id(store, notes
     assert before.read(NOTES).count() == 5 and after.last_id(NOTES) == 9
 
 
-def test_only_files_with_an_altered_row_are_rewritten(store, notes, tmp_path, monkeypatch):
-    monkeypatch.setattr(store_module, "SMALL_PART_BYTES", 1)
-    for number in range(3):
-        deliver(tmp_path, NOTES, [(number, "old"), (number + 10, "old")])
-    original = tmp_path / "notes.parquet"
-    (original / "part-1.parquet").rename(original / "part 1%.parquet")
-    untouched = files_below(original)
+def test_only_buckets_with_an_altered_row_are_replaced(spark, store, notes):
+    before = store.commit(store.snapshot(), [Change(NOTES, spark.range(100).withColumn("text", F.lit("old")))])
+    after = store.commit(before, [Change(NOTES, update=notes((1, "new")))])
+    assert bag(after.read(NOTES).where("text = 'new'")) == [(1, "new")] and after.read(NOTES).count() == 100
+    assert sorted(after.since["notes"]) == [1] * 7 + [2] and len(store.unused_folders()) == 1
+    assert store.commit(after, [Change(NOTES, remove=[F.lit(True)])]).is_empty(NOTES)
 
-    attach_history(store, {NOTES: original})
-    after = store.commit(store.snapshot(), [Change(NOTES, update=notes((1, "new")))])
-    assert bag(after.read(NOTES).where("text = 'new'")) == [(1, "new")] and after.read(NOTES).count() == 6
-    kept = sorted(Path(part).name for part in after.parts["notes"] if not part.startswith(store.root))
-    assert kept == ["part-0.parquet", "part-2.parquet"] and files_below(original) == untouched
-    with pytest.raises(ValueError, match="notes"):
-        attach_history(store, {NOTES: original})
 
+def test_a_commit_costs_the_same_however_many_came_before(spark, store, notes, monkeypatch):
+    def file_operations() -> int:
+        calls = []
+        with monkeypatch.context() as patch:
+            patch.setattr(filesystem, "_locate", lambda uri, locate=filesystem._locate: calls.append(uri) or locate(uri))
+            store.commit(store.snapshot(), [Change(NOTES, notes((1, "a")))])
+        return len(calls)
 
-def test_a_partitioned_folder_keeps_its_partition_column(store, notes, tmp_path):
-    notes((1, "a"), (2, "b")).write.partitionBy("text").parquet(str(tmp_path / "by_text"))
-    attach_history(store, {NOTES: tmp_path / "by_text"})
-    assert bag(store.commit(store.snapshot(), [Change(NOTES, notes((3, "c")))]).read(NOTES), "text") == ["a", "b", "c"]
+    costs = [file_operations() for _ in range(6)]
+    markers = [len(content) for _, content in sorted(files_below(Path(store.root[5:]) / "commits").items())]
+    assert costs[1] == costs[-1] and markers[0] == markers[-1]
+    assert TableStore(spark, store.root).read(NOTES).count() == 6
 
 
-def test_small_parts_are_merged_and_a_store_can_be_copied(spark, store, notes, tmp_path, monkeypatch):
-    monkeypatch.setattr(store_module, "MOST_SMALL_PARTS", 3)
+def test_a_reader_finishes_a_commit_whose_writer_stopped_after_the_marker(spark, store, notes, monkeypatch):
+    monkeypatch.setattr(store, "_put_in_place", lambda _: None)
+    store.commit(store.snapshot(), [Change(NOTES, notes((1, "a"))), Change(OTHER, notes((2, "b")))])
+    reader = TableStore(spark, store.root)
+    assert (bag(reader.read(NOTES)), bag(reader.read(OTHER))) == ([(1, "a")], [(2, "b")])
+
+
+def test_a_compacted_store_can_be_copied_without_its_unused_folders(spark, store, notes, tmp_path):
     for number in range(4):
         store.commit(store.snapshot(), [Change(NOTES, notes((number, "a")))])
-    assert len(store.snapshot().parts["notes"]) == 2
+    compact(store, [NOTES])
+    unused = store.unused_folders()
 
-    unused = shutil.ignore_patterns(*(Path(file).name for file in store.unused_files()))
-    copy = TableStore(spark, shutil.copytree(tmp_path / "a store", tmp_path / "copy", ignore=unused))
-    assert len(store.unused_files()) == 3 and bag(copy.read(NOTES), "id") == [0, 1, 2, 3]
-    assert all("/copy/" in file for file in copy.read(NOTES).inputFiles())
+    def left_out(folder, names):
+        return [name for name in names if f"file:{folder}/{name}" in unused]
 
+    copy = TableStore(spark, shutil.copytree(tmp_path / "a store", tmp_path / "copy", ignore=left_out), buckets=99)
+    assert len(unused) == 4 and bag(copy.read(NOTES), "id") == [0, 1, 2, 3] and copy.snapshot().buckets == 8
+    assert all("/copy/data/notes/version=5/" in file for file in copy.read(NOTES).inputFiles())
 
-def test_a_store_and_exports_on_a_file_system_that_only_spark_can_reach(spark, notes, tmp_path):
+
+def test_a_store_and_exports_on_a_file_system_that_only_spark_can_reach(spark, notes, tmp_path, monkeypatch):
     spark.conf.set("fs.viewfs.mounttable.tests.link./shared", tmp_path.as_uri())
     store = TableStore(spark, "viewfs://tests/shared/a store")
     stale = store.snapshot()
@@ -113,7 +121,14 @@ def test_a_store_and_exports_on_a_file_system_that_only_spark_can_reach(spark, n
     with pytest.raises(ConcurrentCommit):
         store.commit(stale, [])
 
-    for rows in (notes((7, "to be replaced")), store.read(NOTES)):
+    for text in ("first", "second"):
+        filesystem.write_text("viewfs://tests/shared/note.txt", text)
+    assert (tmp_path / "note.txt").read_text() == "second"
+
+    # An export must do without reading or writing any bytes outside its tasks.
+    monkeypatch.delattr(HadoopFiles, "open_input_file")
+    monkeypatch.delattr(HadoopFiles, "open_output_stream")
+    for rows in (spark.range(8, numPartitions=4), store.read(NOTES)):
         exports.export_table(rows, "viewfs://tests/shared/notes.csv")
     assert [file.read_text() for file in (tmp_path / "notes.csv").glob("[!.]*")] == ["id,text\n1,b\n"]
 
@@ -125,8 +140,9 @@ def test_temporary_tables_are_gone_afterwards(spark):
     assert not any(map(filesystem.exists, files))
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    cluster = SimpleNamespace(sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None), conf={})
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_its_shared_folder(master):
+    cluster = SimpleNamespace(sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None), conf={})
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared.shared_root(cluster)
 

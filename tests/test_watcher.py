@@ -8,12 +8,13 @@ import pytest
 
 from leafline.operators import ordered_groups, stability
 from leafline.plans.batch import BatchJob
-from leafline.schemas import OBSERVATIONS
+from leafline.schemas import OBSERVATIONS, STORAGE_ENTRIES
 from leafline.sources.folders import FolderStorage
-from leafline.sources.store import TableStore
+from leafline.sources.storage import TableStorage
+from leafline.sources.store import Snapshot, TableStore
 from leafline.sources.tables import stream_table
-from leafline.streaming.watcher import RELEASES, InboxWatcher
-from tests.builders import at, bag, deliver, files_below, frame, lay_out, values
+from leafline.streaming.watcher import CLOSED_STRETCHES, OVERTURNED_RELEASES, RELEASES, InboxWatcher
+from tests.builders import at, bag, deliver, entry, files_below, frame, lay_out, values
 from tests.images import png
 
 
@@ -64,17 +65,58 @@ def test_restarts_and_late_rows_do_not_change_the_result(spark, tmp_path, late_s
         ignored = [(path, 1, 1, at(start)) for path in ("inbox/a.txt", "inbox/sub/a.jpg")]
         deliver(tmp_path, OBSERVATIONS, arriving[start : start + len(rows) // 3] + ignored)
         watcher = InboxWatcher(spark, tmp_path, on_release=lambda new, _: announced.extend(values(new, "path")))
-        watcher.follow(stream_table(spark, tmp_path, OBSERVATIONS)).awaitTermination()
+        watcher.catch_up(stream_table(spark, tmp_path, OBSERVATIONS))
 
     events, releases = walk(rows)
     assert bag(stability.file_events(watcher.stretches())) == events
     assert bag(stability.releases(watcher.stretches())) == releases
-    assert bag(watcher.pending()) == bag(stability.unsettled(watcher.stretches())) != []
-    assert len(announced) == len(set(announced)) and set(announced) >= {release[0] for release in releases}
+    overturned = watcher.state.read(OVERTURNED_RELEASES)
+    unsettled = stability.unsettled(stability.still_open(watcher.stretches()))
+    assert bag(watcher.pending()) == [row for row in bag(unsettled) if row[0] not in announced] != []
+    assert sorted(announced) == sorted({release[0] for release in releases} | set(values(overturned, "path")))
     if not late_share:
         assert bag(watcher.state.read(RELEASES), "path", "ready_at") == [(row[0], row[3]) for row in releases]
 
 
+# Looks that release a path, and one that comes late and shows that it had changed in between.
+SETTLING, LATE = [("inbox/a.jpg", 1, 1, at(0)), ("inbox/a.jpg", 1, 1, at(4))], [("inbox/a.jpg", 2, 2, at(2))]
+
+
+def test_a_release_that_a_late_look_overturns_is_on_record(spark, tmp_path):
+    storage = TableStorage(frame(spark, STORAGE_ENTRIES, [entry("inbox/a.jpg", png())]))
+    job = BatchJob(storage, TableStore(spark, tmp_path / "store"), tmp_path / "outputs")
+    for looks in (SETTLING, LATE):
+        deliver(tmp_path, OBSERVATIONS, looks)
+        watcher = InboxWatcher.ingesting(job, tmp_path / "state").catch_up(stream_table(spark, tmp_path, OBSERVATIONS))
+    assert values(job.store.lineage().files, "original_path") == ["inbox/a.jpg"]
+    assert values(watcher.state.read(OVERTURNED_RELEASES)) == [("inbox/a.jpg", at(4), 0, None)]
+    assert stability.releases(watcher.stretches()).isEmpty() and watcher.pending().isEmpty()
+
+
+def test_a_backlog_is_taken_in_whole_before_anything_is_released(spark, tmp_path):
+    for name, looks in {"b": SETTLING, "c": LATE}.items():
+        deliver(tmp_path, OBSERVATIONS, [*looks, *((f"inbox/{name}.jpg", *look[1:]) for look in SETTLING)])
+    announced = []
+    watcher = InboxWatcher(spark, tmp_path / "state", on_release=lambda new, _: announced.append(bag(new, "path")))
+    watcher.catch_up(stream_table(spark, tmp_path, OBSERVATIONS, maxFilesPerTrigger="1"))
+    assert announced == [["inbox/b.jpg", "inbox/c.jpg"]]
+
+
+def test_looks_that_arrive_in_order_read_no_history(spark, tmp_path, monkeypatch):
+    tables_read, read = set(), Snapshot.read
+
+    def noting(snapshot, table, buckets=None):
+        if (rows := read(snapshot, table, buckets)).inputFiles():
+            tables_read.add(table)
+        return rows
+
+    monkeypatch.setattr(Snapshot, "read", noting)
+    for seconds, is_late in [(range(5), False), (range(5, 9), False), ([2.5], True)]:
+        deliver(tmp_path, OBSERVATIONS, [("inbox/a.jpg", int(2 * second), 1, at(second)) for second in seconds])
+        InboxWatcher(spark, tmp_path / "state").catch_up(stream_table(spark, tmp_path, OBSERVATIONS))
+        assert (CLOSED_STRETCHES in tables_read, OBSERVATIONS in tables_read) == (is_late, is_late)
+
+
 def test_a_polled_folder_is_ingested_once_it_settles(spark, tmp_path, monkeypatch):
     root = lay_out(tmp_path / "images", {"inbox/img_1.jpg": png(), "inbox/slow.png": b"", "inbox/brief.png": b""})
     job = BatchJob(FolderStorage(spark, root), TableStore(spark, tmp_path / "store"), tmp_path / "outputs")
