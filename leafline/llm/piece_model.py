@@ -10,6 +10,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer, models, normalizers, pre_tokenizers
 
+from leafline.llm.word_cache import separators_outside
+
 MARKER = "▁"
 
 # The kinds of pieces and of models, as numbered in sentencepiece_model.proto.
@@ -89,9 +91,8 @@ class PieceModel:
         return tokenizer
 
     def separators(self) -> str:
-        """Those of space and line feed that no piece joins to the word before them."""
-        inner = {character for piece in self._normal_scores() for character in piece.lstrip(MARKER)[1:]}
-        return "".join(plain for plain, marked in ((" ", MARKER), ("\n", "\n")) if marked not in inner)
+        """The characters that no piece joins to the word before them."""
+        return separators_outside(piece.replace(MARKER, " ") for piece in self._normal_scores())
 
     def surfaces(self) -> list[bytes]:
         """What each id contributes to a decoded text."""

@@ -6,7 +6,6 @@ belong to it: each attempt of a task writes under new names, so a lost one can s
 
 from __future__ import annotations
 
-import json
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial
@@ -18,12 +17,13 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from leafline.llm.batches import as_binary, as_lists, offsets_of, per_worker, runs_of, slices
 from leafline.llm.documents import IDENTITY, Documents
 from leafline.llm.frames import work_tables
 from leafline.llm.seekable import DOCUMENT, TokenFileReader, TokenFileWriter
-from leafline.llm.word_cache import WordCache, use_threads
+from leafline.llm.word_cache import WordCache, separators_outside, use_threads
 from leafline.operators.ordering import with_running_totals
 from leafline.sources import filesystem
 from leafline.sources.shared import spread, task_count
@@ -109,17 +109,17 @@ def read_token_files(
 
 def _word_cache(description: str) -> WordCache:
     """Texts are cut into words only for plain byte-level tokenizers, whose own pattern cuts there anyway."""
-    settings, tokenizer = json.loads(description), Tokenizer.from_str(description)
+    tokenizer = Tokenizer.from_str(description)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    splitter = settings["pre_tokenizer"] or {}
+    splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
     cuts_at_words = (
-        settings["normalizer"] is None
-        and (splitter.get("type"), splitter.get("use_regex", True), splitter.get("add_prefix_space")) == ("ByteLevel", True, False)
-        and not settings["model"].get("dropout")
-        and all(token["content"].split() == [token["content"]] and not token["rstrip"] for token in settings["added_tokens"])
+        isinstance(splitter, ByteLevel)
+        and splitter.use_regex
+        and not (splitter.add_prefix_space or tokenizer.normalizer or getattr(tokenizer.model, "dropout", None))
+        and not any(token.rstrip or token.single_word for token in added)
     )
-    return WordCache(tokenizer, " \n" if cuts_at_words else "")
+    return WordCache(tokenizer, separators_outside(token.content for token in added) if cuts_at_words else "")
 
 
 def _encoded(cache: Callable[[], WordCache], end_id: int, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:

@@ -7,6 +7,9 @@ word, the ids of a text are those of its words in turn, and looking them up is m
 from __future__ import annotations
 
 import os
+import re
+import string
+from collections.abc import Iterable
 from itertools import chain
 
 import numpy as np
@@ -25,14 +28,26 @@ def use_threads(threads: int) -> None:
     os.environ["RAYON_NUM_THREADS"] = str(threads)
 
 
+def separators_outside(tokens: Iterable[str]) -> str:
+    """The separators for a ``WordCache`` that never cut one of these tokens."""
+    inside = re.compile(r"(?<=[^\x00-\x20])[ \n]|(?<=[A-Za-z])[^A-Za-z]")
+    joined = {character for token in tokens for character in inside.findall(token)}
+    return "".join(character for character in f" \n{string.punctuation}" if character not in joined)
+
+
 class WordCache:
-    """``separators`` are the ASCII characters before which a text may be cut where they follow a word.
+    """``separators`` are the ASCII characters before which a text may be cut: white space where it follows
+    anything else, and punctuation where it follows a letter from A to Z.
 
     Without any, whole texts go to the tokenizer. ``capacity`` is in bytes, and never changes the result.
     """
 
     def __init__(self, tokenizer: Tokenizer, separators: str, capacity: int = 64 << 20) -> None:
-        self._tokenizer, self._separators, self._capacity = tokenizer, separators.encode(), capacity
+        self._tokenizer, self._capacity = tokenizer, capacity
+        self._cuts_between = np.zeros((256, 256), bool)
+        for separator in separators:
+            before = slice(0x21, None) if separator.isspace() else list(string.ascii_letters.encode())
+            self._cuts_between[ord(separator), before] = True
         self._words, self._ids = pa.array([], pa.large_binary()), pa.array([], pa.list_(pa.int32()))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -45,11 +60,9 @@ class WordCache:
 
     def _word_borders(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         is_border = np.zeros(len(data) + 1, bool)
-        for separator in self._separators:
-            is_border[:-1] |= data == separator
-        # Not after white space of any kind, nor after U+2581. All of those that are not ASCII
-        # begin with the byte C2, E1, E2 or E3, and cutting less often is always safe.
-        is_border[1:] &= data > 0x20
+        is_border[1:-1] = self._cuts_between.ravel()[data[1:].astype(np.uint16) << 8 | data[:-1]]
+        # Not after white space beyond ASCII either, nor after U+2581. All of those begin with
+        # the byte C2, E1, E2 or E3, and cutting less often is always safe.
         is_border[2:] &= data[:-1] != 0xC2
         is_border[3:] &= (data[:-2] < 0xE1) | (data[:-2] > 0xE3)
         is_border[offsets] = True
