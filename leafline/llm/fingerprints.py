@@ -7,13 +7,13 @@ task is known to be shared; its postings are spread over all buckets, so that no
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from leafline.llm.batches import as_lists, mixed, runs_of
+from leafline.llm.batches import HASH_STEP, as_lists, mixed, runs_of
 from leafline.llm.frames import share_count
 
 # Equally long arrays of 64-bit integers. ``key`` is a fingerprint, ``owner`` the document that has it,
@@ -34,14 +34,17 @@ def shared_fingerprints(
     postings_of: Callable[[Iterator[pa.RecordBatch]], Iterator[Postings]],
     expected: float,
     fields: Sequence[str],
+    describe: Callable[[Postings], Mapping[str, np.ndarray]],
+    schema: str,
 ) -> DataFrame:
-    """Per ``owner``, arrays that describe those of its postings whose key another owner has too, ordered by tag.
+    """The columns that ``describe`` makes of the postings whose key another owner has too.
 
     ``source`` has an ``owner`` column, and ``postings_of`` makes about ``expected`` postings of it.
-    ``fields`` chooses among ``key``, ``tag``, ``holders`` (the number of the key's postings), and
-    ``first_owner`` and ``first_tag`` (its smallest posting, or for a ``COMMON`` key the key and 0).
-    The last three are the same for all postings of a key. No shared posting is missed. A few more may
-    come back: a key's lowest bit is ignored, and a key that one owner repeats often counts as common.
+    ``describe`` gets all shared postings of some owners, in order of ``owner`` and ``tag``. ``fields`` adds
+    to those two any of ``key``, ``holders`` (the number of the key's postings), and ``first_owner`` and
+    ``first_tag`` (its smallest posting, or for a ``COMMON`` key the key and 0). These are the same for
+    all postings of a key. No shared posting is missed. A few more may come back: a key's lowest bit is
+    ignored, and a key that one owner repeats often counts as common.
     """
     buckets = share_count(source.sparkSession, expected, _PER_BUCKET)
 
@@ -58,21 +61,20 @@ def shared_fingerprints(
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for postings in _in_lots(map(_flattened, batches), np.inf):
-            order = np.lexsort((postings["tag"], postings["owner"]))
-            yield _grouped("owner", postings["owner"], order, {name: postings[name] for name in fields})
+            yield pa.record_batch(describe(_picked(postings, np.lexsort((postings["tag"], postings["owner"])))))
 
-    def schema(key: str, arrays: Iterable[str]) -> str:
-        return ", ".join([key, *(f"{name} array<long>" for name in arrays)])
+    def in_buckets(arrays: Iterable[str]) -> str:
+        return ", ".join(["bucket int", *(f"{name} array<long>" for name in arrays)])
 
-    returned = list(dict.fromkeys(["owner", "tag", *fields]))
+    returned = ["owner", "tag", *fields]
     return (
         # Sorted, so that a task that is run again sees the same lots and finds the same keys common.
         source.sortWithinPartitions("owner")
-        .mapInArrow(send, schema("bucket int", ["key", "owner", "tag"]))
+        .mapInArrow(send, in_buckets(["key", "owner", "tag"]))
         .repartitionById(buckets, "bucket")
-        .mapInArrow(match, schema("bucket int", returned))
+        .mapInArrow(match, in_buckets(returned))
         .repartitionById(buckets, "bucket")
-        .mapInArrow(gather, schema("owner long", fields))
+        .mapInArrow(gather, schema)
     )
 
 
@@ -101,16 +103,12 @@ def _flattened(batch: pa.RecordBatch) -> Postings:
     return {name: batch[name].flatten().to_numpy() for name in batch.schema.names if name != "bucket"}
 
 
-def _grouped(key: str, keys: np.ndarray, order: np.ndarray, postings: Postings) -> pa.RecordBatch:
-    starts, _ = runs_of(keys[order])
-    lists = {name: as_lists(values[order], np.append(starts, len(keys))) for name, values in postings.items()}
-    return pa.record_batch({key: keys[order[starts]], **lists})
-
-
 def _dealt(postings: Postings, by: np.ndarray, buckets: int) -> pa.RecordBatch:
     bucket = mixed(by.view(np.uint64)) % buckets
     order = np.argsort(bucket.astype(np.min_scalar_type(buckets)), kind="stable")
-    return _grouped("bucket", bucket.astype(np.int32), order, postings)
+    starts, _ = runs_of(bucket[order])
+    lists = {name: as_lists(values[order], np.append(starts, len(order))) for name, values in postings.items()}
+    return pa.record_batch({"bucket": bucket[order[starts]].astype(np.int32), **lists})
 
 
 def _flag_common(keys: np.ndarray, least: int) -> np.ndarray:
@@ -118,7 +116,10 @@ def _flag_common(keys: np.ndarray, least: int) -> np.ndarray:
 
     The one that is left carries the flag to the key's other postings.
     """
-    order = np.argsort(keys)
+    # Counting by some of their bits rules out nearly all keys, and is much cheaper than sorting them.
+    cells = (keys.view(np.uint64) >> 1) * HASH_STEP >> (64 - len(keys).bit_length())
+    order = (np.bincount(cells.view(np.int64)) >= least)[cells].nonzero()[0]
+    order = order[np.argsort(keys[order])]
     starts, counts = runs_of(keys[order] >> 1)
     is_common = (counts >= least).repeat(counts)
     keys[order[is_common]] |= 1

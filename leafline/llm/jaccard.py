@@ -15,7 +15,7 @@ Shingles are compared by 64-bit hashes, and sets by 128-bit ones.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
@@ -28,7 +28,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from leafline.llm.batches import HASH_STEP, as_lists, items_of, mixed, offsets_of, runs_of, slices, whole_groups
+from leafline.llm.batches import HASH_STEP, as_lists, items_of, mixed, offsets_of, ranges, runs_of, slices, whole_groups
 from leafline.llm.components import smallest_reachable
 from leafline.llm.divide_skip import similar_pairs
 from leafline.llm.documents import IDENTITY, Documents, id_of
@@ -101,11 +101,6 @@ class JaccardJoin:
     def _ratio(self) -> Fraction:
         return Fraction(self.threshold).limit_denominator(1_000_000)
 
-    def _prefix_length(self) -> Column:
-        """One more than the number of a set's shingles that a partner may lack."""
-        top, bottom = self._ratio.as_integer_ratio()
-        return F.expr(f"n_shingles * {bottom - top} DIV {bottom} + 1")
-
     def _components(self, corpus: Documents) -> DataFrame:
         """Per row, its ``IDENTITY``, ``n_shingles``, and the identity of the ``first`` document of its group."""
         with work_tables(corpus.spark) as keep:
@@ -127,12 +122,9 @@ class JaccardJoin:
         """The rows' sets, the distinct sets, those of them that may link (in full), and their buckets."""
         sieved = keep(self._shingled(corpus.texts, share=_SIEVE_MARGIN * float(1 - self._ratio)))
         worded = sieved.where("n_shingles > 0").withColumn("owner", F.xxhash64("digest"))
-        described = ["digest", "owner", "n_shingles", "n_listed"]
-        classes = keep(worded.groupBy(*described).agg(F.min(F.struct(*IDENTITY)).alias("first")))
-        n_own = F.col("n_listed") - F.size("tag")
-        may_link = keep(
-            classes.join(_shared_shingles(worded, ["tag"]), "owner").where(n_own < self._prefix_length()).select("first.*")
-        )
+        classes = keep(worded.groupBy("digest", "owner").agg(F.min(F.struct(*IDENTITY)).alias("first")))
+        passing = self._shared_prefixes(worded, _distinct_owners, "owner long")
+        may_link = keep(classes.join(passing, "owner").select("first.*"))
 
         texts = corpus.texts.join(may_link, IDENTITY, "left_semi").dropDuplicates(IDENTITY)
         sets = keep(self._shingled(texts, share=1.0).withColumn("node", F.monotonically_increasing_id()))
@@ -144,14 +136,21 @@ class JaccardJoin:
             "doc_order long, doc_key long, digest binary, n_shingles long, n_listed long, shingles array<long>",
         )
 
+    def _shared_prefixes(self, sets: DataFrame, describe: Callable[[Postings], dict], schema: str) -> DataFrame:
+        """What ``describe`` makes of the prefix shingles, among those listed, that another set has too."""
+        ratio = self._ratio
+        return shared_fingerprints(
+            sets.select("owner", "n_shingles", "shingles"),
+            _listed_postings,
+            expected=sets.agg(F.zeroifnull(F.sum("n_listed"))).first()[0],
+            fields=["key", "holders"],
+            describe=lambda shared: describe(_in_prefix(shared, ratio)),
+            schema=schema,
+        )
+
     def _buckets(self, sets: DataFrame, keep: Keep) -> DataFrame:
         """``bucket``, ``node`` and ``weight``, such that any two similar sets share a bucket, and the bucket's ``blocks``."""
-        owners = sets.withColumn("owner", F.col("node"))
-        shared = owners.drop("shingles").join(_shared_shingles(owners, ["holders", "key"]), "owner")
-        beyond_own = F.greatest(self._prefix_length() - F.col("n_shingles") + F.size("key"), F.lit(0)).cast("int")
-        prefix = F.slice(F.sort_array(F.arrays_zip("holders", "key")), 1, beyond_own)["key"]
-        weight = (F.col("n_shingles") + _SET_OVERHEAD).alias("weight")
-        postings = keep(shared.select("node", weight, F.explode(prefix).alias("shingle")))
+        postings = keep(self._shared_prefixes(sets.withColumnRenamed("node", "owner"), _as_rows, "node long, weight long, shingle long"))
         lists = postings.groupBy("shingle").agg(F.min("node").alias("bucket"), F.count("*").alias("sets"))
         buckets = keep(postings.join(keep(lists.where("sets > 1")), "shingle").select("bucket", "node", "weight").distinct())
         sizes = buckets.groupBy("bucket").agg(self._block_count(F.lit(True)).alias("blocks"))
@@ -201,16 +200,35 @@ def _with_settled(buckets: DataFrame, roots: DataFrame, keep: Keep) -> DataFrame
     return keep(labelled.join(keep(largest), "bucket").withColumn("is_settled", F.col("label") == F.col("largest")))
 
 
-def _shared_shingles(sets: DataFrame, fields: list[str]) -> DataFrame:
-    def postings(batches: Iterator[pa.RecordBatch]) -> Iterator[Postings]:
-        for batch in slices(batches, "shingles", _SHINGLES_AT_ONCE):
-            keys, offsets = items_of(batch["shingles"])
-            sizes = np.diff(offsets)
-            places = np.arange(len(keys)) - offsets[:-1].repeat(sizes)
-            yield {"key": keys, "owner": batch["owner"].to_numpy().repeat(sizes), "tag": places}
+def _prefix_length(sizes: np.ndarray | int, threshold: Fraction) -> np.ndarray | int:
+    """One more than the number of a set's shingles that a partner may lack."""
+    return sizes * (threshold.denominator - threshold.numerator) // threshold.denominator + 1
+
+
+def _listed_postings(batches: Iterator[pa.RecordBatch]) -> Iterator[Postings]:
+    """Each listed shingle, tagged with its set's size and with how many of the set's shingles are listed."""
+    for batch in slices(batches, "shingles", _SHINGLES_AT_ONCE):
+        keys, offsets = items_of(batch["shingles"])
+        listed = np.diff(offsets)
+        tags = batch["n_shingles"].to_numpy() << 32 | listed
+        yield {"key": keys, "owner": batch["owner"].to_numpy().repeat(listed), "tag": tags.repeat(listed)}
+
+
+def _in_prefix(shared: Postings, threshold: Fraction) -> Postings:
+    """A set's own shingles are its rarest, and have first claim to its prefix. The shared ones fill what is left."""
+    starts, counts = runs_of(shared["owner"])
+    sizes, listed = np.divmod(shared["tag"][starts], 1 << 32)
+    room = (_prefix_length(sizes, threshold) - (listed - counts)).clip(0, counts)
+    chosen = np.lexsort((shared["key"], shared["holders"], shared["owner"]))[ranges(starts, room)]
+    return {name: values[chosen] for name, values in shared.items()}
+
+
+def _distinct_owners(postings: Postings) -> dict[str, np.ndarray]:
+    return {"owner": np.unique(postings["owner"])}
+
 
-    expected = sets.agg(F.zeroifnull(F.sum("n_listed"))).first()[0]
-    return shared_fingerprints(sets.select("owner", "shingles"), postings, expected, fields)
+def _as_rows(postings: Postings) -> dict[str, np.ndarray]:
+    return {"node": postings["owner"], "weight": (postings["tag"] >> 32) + _SET_OVERHEAD, "shingle": postings["key"]}
 
 
 def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -226,7 +244,6 @@ def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def _shingle_sets(batches: Iterator[pa.RecordBatch], words: int, threshold: Fraction, share: float) -> Iterator[pa.RecordBatch]:
     """Each text's set, of which the ``shingles`` in the lowest ``share`` of hashes are listed, a prefix's worth at least."""
     highest = np.uint64(min(int(share * 2**64), 2**64 - 1))
-    top, bottom = threshold.as_integer_ratio()
     for batch in slices(batches, "text", _BYTES_AT_ONCE):
         hashes, offsets = _word_hashes(batch["text"])
         # Zeros after each text keep shingles from reaching into the next, and fill up that of a short text.
@@ -242,7 +259,7 @@ def _shingle_sets(batches: Iterator[pa.RecordBatch], words: int, threshold: Frac
             own = own[runs_of(own)[0]]
             digests.append(xxhash.xxh3_128_digest(own))
             sizes.append(len(own))
-            listed.append(own[: max(own.searchsorted(highest, "right"), len(own) * (bottom - top) // bottom + 1)])
+            listed.append(own[: max(own.searchsorted(highest, "right"), _prefix_length(len(own), threshold))])
         n_listed = np.fromiter(map(len, listed), np.int64)
         lists = as_lists(np.concatenate(listed).view(np.int64), offsets_of(n_listed))
         found = {"digest": digests, "n_shingles": sizes, "n_listed": n_listed, "shingles": lists}

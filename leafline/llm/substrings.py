@@ -19,14 +19,15 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leafline.llm.batches import HASH_STEP, as_binary, bytes_of, mixed, ranges, runs_of, slices, whole_groups
 from leafline.llm.documents import IDENTITY, Documents
 from leafline.llm.fingerprints import Postings, shared_fingerprints
-from leafline.llm.frames import around, indexes, let, merged, stored, work_tables
+from leafline.llm.frames import around, merged, stored, work_tables
 from leafline.llm.suffix_array import suffix_arrays
+from leafline.sources.shared import Keep
 
 _HASHED_AT_ONCE = 1 << 16
 _SORTED_AT_ONCE = 1 << 21
@@ -55,10 +56,12 @@ def remove_repeated_substrings(
         raise ValueError("min_bytes and shard_bytes must be positive")
     corpus = Documents(docs, id_col, text_col)
     with work_tables(corpus.spark) as keep:
-        pieces = _in_shards(keep(_suspect_pieces(corpus, min_bytes)), shard_bytes)
+        pieces = _in_shards(keep(_suspect_pieces(corpus, min_bytes)), shard_bytes, keep)
         piece = F.substring(F.col("text").cast("binary"), F.col("start") + 1, F.col("length"))
         judged = keep(
-            corpus.texts.join(pieces, IDENTITY)
+            corpus.texts.join(pieces, "doc_key")
+            # Two documents with one key would get each other's pieces as well, which is harmless where they fit.
+            .where(F.col("start") + F.col("length") <= F.octet_length("text"))
             .select("shard", "shard_size", "is_part", *IDENTITY, "start", piece.alias("piece"))
             .repartition("shard")
             # Shards of like size take a like number of steps, so they are sorted together.
@@ -87,41 +90,31 @@ def remove_repeated_substrings(
 
 def _suspect_pieces(corpus: Documents, width: int) -> DataFrame:
     """The stretches of documents whose windows may be repeated: ``start``, ``length`` and the ``route`` they take."""
-    shared = shared_fingerprints(
+    return shared_fingerprints(
         corpus.rows.select(F.col("doc_key").alias("owner"), "text"),
         partial(_minimizer_postings, width=width),
         expected=corpus.text_bytes() * 2 / (width - _anchor_length(width) + 2),
-        fields=["tag", "first_owner", "first_tag"],
+        fields=["first_owner", "first_tag"],
+        describe=partial(_as_pieces, width=width),
+        schema="doc_key long, route long, start int, length int",
     )
 
-    def start(i: Column) -> Column:
-        return F.shiftright(F.col("tag")[i], 32).cast("int")
 
-    def stop(i: Column) -> Column:
-        return F.col("tag")[i].bitwiseAND(0xFFFFFFFF).cast("int")
+def _as_pieces(shared: Postings, width: int) -> dict[str, np.ndarray]:
+    """Join the runs of windows that follow each other in a document and take the same route."""
+    starts, stops = (shared["tag"] >> 32).astype(np.int32), shared["tag"].astype(np.int32)
+    routes = shared["first_owner"] + (shared["first_tag"] >> (32 + _SHARD_SPAN_BITS))
+    gaps_so_far = np.append(0, starts[1:] != stops[:-1]).cumsum()
+    firsts, counts = runs_of(shared["owner"], routes, gaps_so_far, starts >> _PIECE_SPAN_BITS)
+    lengths = stops[firsts + counts - 1] - starts[firsts] + width - 1
+    return {"doc_key": shared["owner"][firsts], "route": routes[firsts], "start": starts[firsts], "length": lengths}
 
-    def route(i: Column) -> Column:
-        return F.xxhash64(F.col("first_owner")[i], F.shiftright(F.col("first_tag")[i], 32 + _SHARD_SPAN_BITS))
 
-    def continues(i: Column) -> Column:
-        same_span = F.shiftright(start(i), _PIECE_SPAN_BITS) == F.shiftright(start(i - 1), _PIECE_SPAN_BITS)
-        return F.when(i > 0, (start(i) == stop(i - 1)) & same_span & (route(i) == route(i - 1))).otherwise(False)
-
-    def piece(first: Column, following: Column) -> Column:
-        length = stop(F.coalesce(following, F.size("tag")) - 1) - start(first) + width - 1
-        return F.struct(route(first).alias("route"), start(first).alias("start"), length.alias("length"))
-
-    openings = F.filter(indexes(F.size("tag")), lambda i: ~continues(i))
-    pieces = let(openings, lambda firsts: F.transform(firsts, lambda first, n: piece(first, F.get(firsts, n + 1))))
-    per_document = shared.select(F.col("owner").alias("doc_key"), pieces.alias("pieces"))
-    return per_document.join(corpus.rows.select(IDENTITY).distinct(), "doc_key").select(*IDENTITY, F.inline("pieces"))
-
-
-def _in_shards(pieces: DataFrame, shard_bytes: int) -> DataFrame:
+def _in_shards(pieces: DataFrame, shard_bytes: int, keep: Keep) -> DataFrame:
     """Give each piece its route's ``shard``, or one of several if the route holds more than ``shard_bytes``."""
     sizes = pieces.groupBy("route").agg(F.sum("length").alias("route_size"))
     parts = F.ceil(F.col("route_size") / shard_bytes)
-    return pieces.join(stored(sizes), "route").withColumns(
+    return pieces.join(keep(sizes), "route").withColumns(
         {
             "shard": F.xxhash64("route", F.pmod(F.xxhash64("doc_key", "start"), parts)),
             "shard_size": F.col("route_size") / parts,

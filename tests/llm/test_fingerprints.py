@@ -6,7 +6,7 @@ import pytest
 from leafline.llm import fingerprints
 from leafline.llm.fingerprints import COMMON, shared_fingerprints
 
-FIELDS = ["key", "tag", "holders", "first_owner", "first_tag"]
+FIELDS = ["key", "holders", "first_owner", "first_tag"]
 
 
 @pytest.mark.parametrize("limits", [{}, {"_COMMON_IN_SENDER": 10**6, "_COMMON_IN_BUCKET": 30, "_PER_BUCKET": 100}])
@@ -22,11 +22,12 @@ def test_all_postings_of_a_key_are_told_the_same(spark, monkeypatch, limits):
     expected, found, answers = defaultdict(list), defaultdict(list), defaultdict(set)
     for key, *posting in rows:
         expected[key].append(tuple(posting))
-    for owner, *lists in shared_fingerprints(source, postings_of, 400, FIELDS).collect():
-        assert lists[1] == sorted(lists[1])
-        for key, tag, *answer in zip(*lists):
-            found[key].append((owner, tag))
-            answers[key].add(tuple(answer))
+    names = ["owner", "tag", *FIELDS]
+    schema = ", ".join(f"{name} long" for name in names)
+    shared = shared_fingerprints(source, postings_of, 400, FIELDS, lambda own: {name: own[name] for name in names}, schema)
+    for owner, tag, key, *answer in shared.collect():
+        found[key].append((owner, tag))
+        answers[key].add(tuple(answer))
 
     assert answers[2] == {(COMMON, 2, 0)}
     assert {key: sorted(set(own)) for key, own in found.items()} == {key: own for key, own in expected.items() if own[0][0] != own[-1][0]}
