@@ -83,9 +83,9 @@ def similar_pairs(
 ) -> Iterator[tuple[int, int, int]]:
     """``(earlier, later, overlap)`` for the sets of different ``labels`` whose Jaccard similarity reaches the threshold.
 
-    With ``spanning``, each link unites two labels, so only as many links are sought as connect the same sets.
+    With ``spanning``, each link unites two labels in place, so only as many links are sought as connect the same sets.
     """
-    lists, labels = InvertedLists(tokens, offsets), labels.copy()
+    lists = InvertedLists(tokens, offsets)
     top, bottom = threshold.as_integer_ratio()
     for query in range(1, len(labels)):
         required = -(-top * (lists.sizes[:query] + lists.sizes[query]) // (top + bottom))

@@ -28,6 +28,11 @@ def id_of(order: Column) -> Column:
     return F.when(order != LAST_ORDER, order)
 
 
+def with_facts(texts: DataFrame, facts: DataFrame, how: str = "inner") -> DataFrame:
+    """Join rows that hold texts to a table with one short row per document, without sorting the texts."""
+    return texts.join(facts.hint("shuffle_hash"), IDENTITY, how)
+
+
 class Documents:
     """Renames a table's columns so that none can clash with an operator's own, and names them back afterwards.
 

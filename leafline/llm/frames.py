@@ -16,6 +16,7 @@ from leafline.sources.shared import Keep, as_table, task_count, temporary_tables
 # Once a table is written, nothing reads the shuffles that led to it. Left alone, they would fill
 # the executors' disks until the next garbage collection.
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_ROWS_PER_FILE = 1_000_000
 
 
 def stored(rows: DataFrame, keep: Keep = as_table) -> DataFrame:
@@ -31,6 +32,16 @@ def work_tables(spark: SparkSession) -> Iterator[Keep]:
         yield partial(stored, keep=keep)
 
 
+def in_few_files(keep: Keep, about_rows: int) -> Keep:
+    """For tables of short rows, which would otherwise leave a tiny file for each of the corpus's shuffle partitions."""
+
+    def keep_few(rows: DataFrame) -> DataFrame:
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        return keep(rows.coalesce(max(cores, math.ceil(about_rows / _ROWS_PER_FILE))))
+
+    return keep_few
+
+
 def share_count(spark: SparkSession, amount: float, per_share: float) -> int:
     """Into how many shares to cut an amount so that none is too large and every core has one."""
     return max(task_count(spark), math.ceil(amount / per_share))

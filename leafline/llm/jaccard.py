@@ -15,6 +15,7 @@ Shingles are compared by 64-bit hashes, and sets by 128-bit ones.
 
 from __future__ import annotations
 
+from collections import deque
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
@@ -31,9 +32,9 @@ from pyspark.sql import functions as F
 from leafline.llm.batches import HASH_STEP, as_lists, items_of, mixed, offsets_of, ranges, runs_of, slices, whole_groups
 from leafline.llm.components import smallest_reachable
 from leafline.llm.divide_skip import similar_pairs
-from leafline.llm.documents import IDENTITY, Documents, id_of
+from leafline.llm.documents import IDENTITY, Documents, id_of, with_facts
 from leafline.llm.fingerprints import Postings, shared_fingerprints
-from leafline.llm.frames import indexes, stored, work_tables
+from leafline.llm.frames import in_few_files, indexes, stored, work_tables
 from leafline.sources.shared import Keep, spread
 
 _BYTES_AT_ONCE = 2 << 20
@@ -42,6 +43,8 @@ _SHINGLES_AT_ONCE = 1 << 18
 _SET_OVERHEAD = 50
 # The first look covers this many times the share of a set's shingles that a partner may lack.
 _SIEVE_MARGIN = 2.5
+# A set as the end of a link: its first document, and its number.
+_SET = "struct<doc_order: long, doc_key: long, node: long>"
 
 
 @dataclass(frozen=True)
@@ -72,30 +75,24 @@ class JaccardJoin:
         """
         corpus = Documents(docs, self.id_col, self.text_col)
         with work_tables(corpus.spark) as keep:
-            members, classes, sets, buckets = self._prepare(corpus, keep)
+            members, sets, buckets, keep = self._prepare(corpus, keep)
             tiles = self._paired_blocks(buckets.withColumns({"label": F.col("node"), "is_settled": F.lit(False)}), keep)
-            links = self._search(tiles, sets, spanning=False).distinct()
-            for side in ("left", "right"):
-                links = links.join(sets.select(F.col("node").alias(side), F.col("doc_order").alias(f"{side}_order")), side)
-            ends = [id_of(pick("left_order", "right_order")) for pick in (F.least, F.greatest)]
-            links = links.select(ends[0].alias("left_id"), ends[1].alias("right_id"), "overlap", "similarity")
-            representative = id_of(F.coalesce("first.doc_order", "doc_order")).alias("representative_id")
-            members = members.join(classes.select("digest", "first"), "digest", "left")
-            return stored(links), stored(members.select(id_of(F.col("doc_order")).alias("doc_id"), "n_shingles", representative))
+            links = self._search(tiles, sets, _all_links, ", overlap long, similarity double").distinct()
+            ends = [id_of(F.col(side)["doc_order"]).alias(f"{side}_id") for side in ("left", "right")]
+            members = _with_ids(members, "representative_id")
+            return stored(links.select(*ends, "overlap", "similarity")), stored(members)
 
     def groups(self, docs: DataFrame) -> DataFrame:
         """Per row: ``doc_id``, ``n_shingles``, and ``component_id``, the smallest id that links lead to, or its own."""
-        return self._components(Documents(docs, self.id_col, self.text_col)).select(
-            id_of(F.col("doc_order")).alias("doc_id"), "n_shingles", id_of(F.col("first.doc_order")).alias("component_id")
-        )
+        return _with_ids(self._components(Documents(docs, self.id_col, self.text_col)), "component_id")
 
     def deduplicate(self, docs: DataFrame) -> DataFrame:
         """One row of each group, that with the smallest id. Of rows that agree in id and text, one stays."""
         corpus = Documents(docs, self.id_col, self.text_col)
-        others = self._components(corpus).where(F.col("first") != F.struct(*IDENTITY))
+        others = self._components(corpus).where(F.col("first") != F.struct(*IDENTITY)).select(IDENTITY).distinct()
         as_text = (F.col(name).cast("string") for name in corpus.rows.columns if name.startswith("carried_"))
         turn = F.row_number().over(Window.partitionBy(*IDENTITY).orderBy(*as_text))
-        return corpus.restore(corpus.rows.join(others, IDENTITY, "left_anti").withColumn("turn", turn).where("turn = 1"))
+        return corpus.restore(with_facts(corpus.rows, others, "left_anti").withColumn("turn", turn).where("turn = 1"))
 
     @property
     def _ratio(self) -> Fraction:
@@ -104,31 +101,35 @@ class JaccardJoin:
     def _components(self, corpus: Documents) -> DataFrame:
         """Per row, its ``IDENTITY``, ``n_shingles``, and the identity of the ``first`` document of its group."""
         with work_tables(corpus.spark) as keep:
-            members, classes, sets, buckets = self._prepare(corpus, keep)
-            links = self._search(self._block_tree(buckets), sets, spanning=True)
-            roots = smallest_reachable(links, keep)
+            members, sets, buckets, keep = self._prepare(corpus, keep)
+            roots = smallest_reachable(self._search(self._block_tree(buckets), sets, _connecting_links), keep)
             if not (large := buckets.where("blocks > 1")).isEmpty():
-                links = self._search(self._paired_blocks(_with_settled(large, roots, keep), keep), sets, spanning=True)
-                roots = smallest_reachable(links.select("left", "right").union(roots), keep)
-
-            nodes = keep(sets.join(roots, "node", "left").select("digest", *IDENTITY, F.coalesce("root", "node").alias("root")))
-            leaders = keep(nodes.groupBy("root").agg(F.min(F.struct(*IDENTITY)).alias("leader")))
-            led = nodes.join(leaders, "root").select("digest", "leader")
-            firsts = keep(classes.join(led, "digest", "left").select("digest", F.coalesce("leader", "first").alias("first")))
-            first = F.coalesce("first", F.struct(*IDENTITY)).alias("first")
-            return stored(members.join(firsts, "digest", "left").select(*IDENTITY, "n_shingles", first))
-
-    def _prepare(self, corpus: Documents, keep: Keep) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
-        """The rows' sets, the distinct sets, those of them that may link (in full), and their buckets."""
+                tiles = self._paired_blocks(_with_settled(large, roots, keep), keep)
+                roots = smallest_reachable(self._search(tiles, sets, _connecting_links).union(roots), keep)
+            leaders = roots.select(*(F.col(end).dropFields("node") for end in roots.columns)).toDF("first", "leader")
+            led = members.join(leaders, "first", "left")
+            return stored(led.select(*IDENTITY, "n_shingles", F.coalesce("leader", "first").alias("first")))
+
+    def _prepare(self, corpus: Documents, keep: Keep) -> tuple[DataFrame, DataFrame, DataFrame, Keep]:
+        """Each row with the ``first`` document that has its set, the sets that may link, and their buckets.
+
+        The last result keeps further tables that are about as long as the buckets.
+        """
         sieved = keep(self._shingled(corpus.texts, share=_SIEVE_MARGIN * float(1 - self._ratio)))
         worded = sieved.where("n_shingles > 0").withColumn("owner", F.xxhash64("digest"))
-        classes = keep(worded.groupBy("digest", "owner").agg(F.min(F.struct(*IDENTITY)).alias("first")))
+        keep_short = in_few_files(keep, sieved.count())
+        classes = keep_short(worded.groupBy("digest", "owner").agg(F.min(F.struct(*IDENTITY)).alias("first")))
         passing = self._shared_prefixes(worded, _distinct_owners, "owner long")
-        may_link = keep(classes.join(passing, "owner").select("first.*"))
+        may_link = keep_short(classes.join(passing, "owner").select("first.*"))
+        first = F.coalesce("first", F.struct(*IDENTITY)).alias("first")
+        members = sieved.join(classes, "digest", "left").select(*IDENTITY, "n_shingles", first)
 
-        texts = corpus.texts.join(may_link, IDENTITY, "left_semi").dropDuplicates(IDENTITY)
+        texts = with_facts(corpus.texts, may_link, "left_semi").dropDuplicates(IDENTITY)
         sets = keep(self._shingled(texts, share=1.0).withColumn("node", F.monotonically_increasing_id()))
-        return sieved.drop("shingles"), classes, sets, self._buckets(sets, keep)
+        prefixes = self._shared_prefixes(sets.withColumnRenamed("node", "owner"), _as_rows, "node long, weight long, shingle long")
+        prefixes = keep(prefixes)
+        buckets = self._buckets(prefixes, in_few_files(keep, prefixes.count()))
+        return members, sets, buckets, in_few_files(keep, buckets.count())
 
     def _shingled(self, texts: DataFrame, share: float) -> DataFrame:
         return texts.mapInArrow(
@@ -148,9 +149,8 @@ class JaccardJoin:
             schema=schema,
         )
 
-    def _buckets(self, sets: DataFrame, keep: Keep) -> DataFrame:
+    def _buckets(self, postings: DataFrame, keep: Keep) -> DataFrame:
         """``bucket``, ``node`` and ``weight``, such that any two similar sets share a bucket, and the bucket's ``blocks``."""
-        postings = keep(self._shared_prefixes(sets.withColumnRenamed("node", "owner"), _as_rows, "node long, weight long, shingle long"))
         lists = postings.groupBy("shingle").agg(F.min("node").alias("bucket"), F.count("*").alias("sets"))
         buckets = keep(postings.join(keep(lists.where("sets > 1")), "shingle").select("bucket", "node", "weight").distinct())
         sizes = buckets.groupBy("bucket").agg(self._block_count(F.lit(True)).alias("blocks"))
@@ -181,19 +181,24 @@ class JaccardJoin:
         is_needed = (block != F.col("partner")) | F.expr("open_blocks + settled_blocks = 1")
         return paired.where(is_needed).select(tile.alias("tile"), "node", "label")
 
-    def _search(self, tiles: DataFrame, sets: DataFrame, spanning: bool) -> DataFrame:
+    def _search(self, tiles: DataFrame, sets: DataFrame, search: Callable[..., dict], more_columns: str = "") -> DataFrame:
+        """The links that ``search`` finds in each tile, from a ``left`` to a later ``right`` set."""
+        listed = sets.select("node", "shingles", F.struct(*IDENTITY, "node").alias("set"))
         return (
-            spread(tiles.join(sets.select("node", "shingles"), "node"), "tile")
-            .sortWithinPartitions("tile", F.size("shingles"), "node")
-            .mapInArrow(
-                partial(_search_tiles, threshold=self._ratio, spanning=spanning),
-                "left long, right long, overlap long, similarity double",
-            )
+            spread(tiles.join(listed, "node"), "tile")
+            .sortWithinPartitions("tile", "set")
+            .mapInArrow(partial(_search_tiles, partial(search, self._ratio)), f"left {_SET}, right {_SET}{more_columns}")
         )
 
 
+def _with_ids(members: DataFrame, first_as: str) -> DataFrame:
+    ids = id_of(F.col("doc_order")), id_of(F.col("first.doc_order"))
+    return members.select(ids[0].alias("doc_id"), "n_shingles", ids[1].alias(first_as))
+
+
 def _with_settled(buckets: DataFrame, roots: DataFrame, keep: Keep) -> DataFrame:
     """Label each set with its component so far. The sets of a bucket's largest component are settled."""
+    roots = roots.selectExpr("node.node AS node", "root.node AS root")
     labelled = keep(buckets.join(roots, "node", "left").withColumn("label", F.coalesce("root", "node")))
     sizes = labelled.groupBy("bucket", "label").agg(F.sum("weight").alias("weight"))
     largest = sizes.groupBy("bucket").agg(F.max(F.struct("weight", "label"))["label"].alias("largest"))
@@ -266,15 +271,27 @@ def _shingle_sets(batches: Iterator[pa.RecordBatch], words: int, threshold: Frac
         yield pa.record_batch({name: batch[name] for name in IDENTITY} | found)
 
 
-def _search_tiles(batches: Iterator[pa.RecordBatch], threshold: Fraction, spanning: bool) -> Iterator[pa.RecordBatch]:
+def _search_tiles(search: Callable[..., dict], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in whole_groups(batches, "tile", "shingles", _SHINGLES_AT_ONCE):
-        (tokens, offsets), labels = items_of(batch["shingles"]), batch["label"].to_numpy()
+        (tokens, offsets), labels = items_of(batch["shingles"]), batch["label"].to_numpy().copy()
         found = []
         for first, count in zip(*runs_of(batch["tile"].to_numpy())):
             own = offsets[first : first + count + 1]
-            pairs = similar_pairs(tokens[own[0] : own[-1]], own - own[0], threshold, labels[first : first + count], spanning)
-            found.append(np.fromiter(pairs, (np.int64, 3)) + (first, first, 0))
-        (left, right, overlap), sizes = np.concatenate(found).T.copy(), np.diff(offsets)
-        similarity = overlap / (sizes[left] + sizes[right] - overlap)
-        nodes = {"left": batch["node"].take(left), "right": batch["node"].take(right)}
-        yield pa.record_batch(nodes | {"overlap": overlap, "similarity": similarity})
+            links = search(tokens[own[0] : own[-1]], own - own[0], labels[first : first + count])
+            found.append(links | {side: first + links[side] for side in ("left", "right")})
+        links = {name: np.concatenate([each[name] for each in found]) for name in found[0]}
+        yield pa.record_batch(links | {side: batch["set"].take(links[side]) for side in ("left", "right")})
+
+
+def _all_links(threshold: Fraction, tokens: np.ndarray, offsets: np.ndarray, labels: np.ndarray) -> dict:
+    pairs = similar_pairs(tokens, offsets, threshold, labels, spanning=False)
+    (left, right, overlap), sizes = np.fromiter(pairs, (np.int64, 3)).T, np.diff(offsets)
+    return {"left": left, "right": right, "overlap": overlap, "similarity": overlap / (sizes[left] + sizes[right] - overlap)}
+
+
+def _connecting_links(threshold: Fraction, tokens: np.ndarray, offsets: np.ndarray, labels: np.ndarray) -> dict:
+    """Ties each set straight to the first of the tile that it is connected with."""
+    deque(similar_pairs(tokens, offsets, threshold, labels, spanning=True), maxlen=0)
+    _, firsts, components = np.unique(labels, return_index=True, return_inverse=True)
+    later = (firsts[components] < np.arange(len(labels))).nonzero()[0]
+    return {"left": firsts[components[later]], "right": later}
