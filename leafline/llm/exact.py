@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leafline.llm.batches import bytes_of
-from leafline.llm.documents import IDENTITY, Documents, id_of
+from leafline.llm.documents import IDENTITY, Documents, id_of, with_facts
 from leafline.llm.frames import share_count, stored, work_tables
 from leafline.llm.perfect_hash import PerfectHash
 
@@ -104,8 +104,8 @@ def find_exact_copies(
         contested = found.where(~F.col("is_alone"))
         suspects = rows.join(contested, "digest", "left_semi").select(*IDENTITY, "digest").dropDuplicates(IDENTITY)
         claim = F.struct("doc_order", F.monotonically_increasing_id().alias("row_number")).alias("claim")
-        fetched = keep(corpus.rows.join(suspects, IDENTITY).select("doc_id", "digest", content, claim))
-        winners = past.texts.join(contested, IDENTITY).dropDuplicates(IDENTITY).select("digest", content, "doc_order")
+        fetched = keep(with_facts(corpus.rows, suspects).select("doc_id", "digest", content, claim))
+        winners = with_facts(past.texts, contested).dropDuplicates(IDENTITY).select("digest", content, "doc_order")
         groups = keep(
             fetched.groupBy("digest", "content")
             .agg(F.count("*").alias("group_size"), F.min("claim").alias("first"))

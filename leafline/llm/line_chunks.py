@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leafline.llm.documents import IDENTITY, WORD, Documents
+from leafline.llm.documents import IDENTITY, WORD, Documents, with_facts
 from leafline.llm.frames import around, indexes, let, merged, stored, work_tables
 
 
@@ -41,14 +41,14 @@ def remove_repeated_chunks(
         def with_contents(own: Column) -> Column:
             return F.transform("spans", lambda span: span.withField("content", F.array_join(_of(own, span), "\n")))
 
-        contents = keep(corpus.texts.join(suspects, IDENTITY).select(*IDENTITY, F.inline(let(lines, with_contents))))
+        contents = keep(with_facts(corpus.texts, suspects).select(*IDENTITY, F.inline(let(lines, with_contents))))
         firsts = keep(contents.groupBy("content").agg(F.min(place).alias("first")))
         repeats = contents.join(firsts, "content").where(place != F.col("first"))
         cuts = stored(repeats.groupBy(*IDENTITY).agg(merged(_spans()).alias("cuts")))
 
     remaining = let(lines, lambda own: F.flatten(around(F.col("cuts"), F.size(own), lambda at, n: F.slice(own, at, n))))
     removed = F.aggregate("cuts", F.lit(0), lambda total, span: total + span["stop"] - span["start"])
-    result = corpus.rows.join(cuts, IDENTITY, "left").withColumns(
+    result = with_facts(corpus.rows, cuts, "left").withColumns(
         {"text": F.nvl2("cuts", F.array_join(remaining, "\n"), "text"), "lines_removed": F.zeroifnull(removed)}
     )
     return corpus.restore(result, "lines_removed")

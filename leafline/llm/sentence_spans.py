@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leafline.llm.documents import IDENTITY, Documents
+from leafline.llm.documents import IDENTITY, Documents, with_facts
 from leafline.llm.frames import around, indexes, let, merged, stored, work_tables
 
 _TERMINAL, _CLOSERS = ".!?…", "\"')\\]»”’"
@@ -55,7 +55,7 @@ def remove_repeated_spans(
         return F.array_join(F.flatten(around(F.col("cuts"), F.size(own), lambda at, n: F.slice(own, at, n))), "")
 
     removed = F.aggregate("cuts", F.lit(0), lambda total, span: total + span["stop"] - span["start"])
-    result = corpus.rows.join(cuts, IDENTITY, "left").withColumns(
+    result = with_facts(corpus.rows, cuts, "left").withColumns(
         {
             "text": F.nvl2("cuts", let(sentences, remaining), "text"),
             "sentences_removed": F.zeroifnull(removed),

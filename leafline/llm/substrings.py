@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leafline.llm.batches import HASH_STEP, as_binary, bytes_of, mixed, ranges, runs_of, slices, whole_groups
-from leafline.llm.documents import IDENTITY, Documents
+from leafline.llm.documents import IDENTITY, Documents, with_facts
 from leafline.llm.fingerprints import Postings, shared_fingerprints
 from leafline.llm.frames import around, merged, stored, work_tables
 from leafline.llm.suffix_array import suffix_arrays
@@ -80,7 +80,7 @@ def remove_repeated_substrings(
     content = F.coalesce("text", F.lit("")).cast("binary")
     parts = around(F.col("removed_spans"), F.col("n_bytes"), lambda at, n: F.substring(content, at, n).cast("string"))
     result = (
-        corpus.rows.join(cuts, IDENTITY, "left")
+        with_facts(corpus.rows, cuts, "left")
         .withColumns({"n_bytes": F.length(content), "removed_spans": F.coalesce("cuts", F.array())})
         .withColumn("kept_bytes", F.array_join(parts, "").cast("binary"))
         .withColumn("text", F.when(F.isnotnull("text"), F.make_valid_utf8(F.col("kept_bytes").cast("string"))))
