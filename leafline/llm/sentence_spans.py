@@ -14,7 +14,7 @@ _WIDE_TERMINAL = "。！？"
 # other closing punctuation that white space follows. The matches cover a text without gaps.
 SENTENCE = (
     rf"(?=[\s\S])\s*+(?:[^{_TERMINAL}{_WIDE_TERMINAL}\n]++|[{_TERMINAL}]++[{_CLOSERS}]*+(?=\S))*+"
-    rf"[{_TERMINAL}{_WIDE_TERMINAL}]*+[{_CLOSERS}]*+\s*+"
+    rf"(?:[{_WIDE_TERMINAL}]++|[{_TERMINAL}]*+)[{_CLOSERS}]*+\s*+"
 )
 _WHITE_SPACE = " \t\n\v\f\r"
 
