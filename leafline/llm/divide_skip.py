@@ -81,7 +81,7 @@ def _merge_skip(
 def similar_pairs(
     tokens: np.ndarray, offsets: np.ndarray, threshold: Fraction, labels: np.ndarray, spanning: bool
 ) -> Iterator[tuple[int, int, int]]:
-    """``(earlier, later, overlap)`` for the sets of different ``labels`` whose Jaccard similarity reaches the threshold.
+    """``(earlier, later, overlap)`` for the sets of different ``labels`` that are similar enough.
 
     With ``spanning``, each link unites two labels in place, so only as many links are sought as connect the same sets.
     """

@@ -39,7 +39,7 @@ def shared_fingerprints(
 ) -> DataFrame:
     """The columns that ``describe`` makes of the postings whose key another owner has too.
 
-    ``source`` has an ``owner`` column, and ``postings_of`` makes about ``expected`` postings of it.
+    Rows of ``source`` with one ``owner`` are copies. ``postings_of`` makes about ``expected`` postings of them.
     ``describe`` gets all shared postings of some owners, in order of ``owner`` and ``tag``. ``fields`` adds
     to those two any of ``key``, ``holders`` (the number of the key's postings), and ``first_owner`` and
     ``first_tag`` (its smallest posting, or for a ``COMMON`` key the key and 0). These are the same for
@@ -49,7 +49,7 @@ def shared_fingerprints(
     buckets = share_count(source.sparkSession, expected, _PER_BUCKET)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for postings in _in_lots(postings_of(batches), _SENT_AT_ONCE):
+        for postings in _in_lots(postings_of(_once_each(batches)), _SENT_AT_ONCE):
             postings["key"] &= ~1
             spread = _flag_common(postings["key"], _COMMON_IN_SENDER)
             yield _dealt(postings, postings["key"] >> 1 ^ np.where(spread, postings["owner"], 0), buckets)
@@ -78,6 +78,17 @@ def shared_fingerprints(
     )
 
 
+def _once_each(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per owner of sorted rows, so that a great many copies send their postings once from each task."""
+    previous = None
+    for batch in batches:
+        owners = batch["owner"].to_numpy()
+        firsts, _ = runs_of(owners)
+        if len(firsts := firsts[owners[firsts] != previous]):
+            previous = owners[-1]
+            yield batch if len(firsts) == len(batch) else batch.take(firsts)
+
+
 def _picked(postings: Postings, which: np.ndarray) -> Postings:
     return {name: values[which] for name, values in postings.items()}
 

@@ -126,7 +126,9 @@ class JaccardJoin:
 
         texts = with_facts(corpus.texts, may_link, "left_semi").dropDuplicates(IDENTITY)
         sets = keep(self._shingled(texts, share=1.0).withColumn("node", F.monotonically_increasing_id()))
-        prefixes = self._shared_prefixes(sets.withColumnRenamed("node", "owner"), _as_rows, "node long, weight long, shingle long")
+        prefixes = self._shared_prefixes(
+            sets.withColumnRenamed("node", "owner"), _as_rows, "node long, weight long, shingle long"
+        )
         prefixes = keep(prefixes)
         buckets = self._buckets(prefixes, in_few_files(keep, prefixes.count()))
         return members, sets, buckets, in_few_files(keep, buckets.count())
@@ -150,9 +152,11 @@ class JaccardJoin:
         )
 
     def _buckets(self, postings: DataFrame, keep: Keep) -> DataFrame:
-        """``bucket``, ``node`` and ``weight``, such that any two similar sets share a bucket, and the bucket's ``blocks``."""
+        """``bucket``, ``node``, ``weight`` and the bucket's ``blocks``. Any two similar sets share a bucket."""
         lists = postings.groupBy("shingle").agg(F.min("node").alias("bucket"), F.count("*").alias("sets"))
-        buckets = keep(postings.join(keep(lists.where("sets > 1")), "shingle").select("bucket", "node", "weight").distinct())
+        buckets = keep(
+            postings.join(keep(lists.where("sets > 1")), "shingle").select("bucket", "node", "weight").distinct()
+        )
         sizes = buckets.groupBy("bucket").agg(self._block_count(F.lit(True)).alias("blocks"))
         return keep(buckets.join(keep(sizes), "bucket"))
 
@@ -181,13 +185,17 @@ class JaccardJoin:
         is_needed = (block != F.col("partner")) | F.expr("open_blocks + settled_blocks = 1")
         return paired.where(is_needed).select(tile.alias("tile"), "node", "label")
 
-    def _search(self, tiles: DataFrame, sets: DataFrame, search: Callable[..., dict], more_columns: str = "") -> DataFrame:
+    def _search(
+        self, tiles: DataFrame, sets: DataFrame, search: Callable[..., dict], more_columns: str = ""
+    ) -> DataFrame:
         """The links that ``search`` finds in each tile, from a ``left`` to a later ``right`` set."""
         listed = sets.select("node", "shingles", F.struct(*IDENTITY, "node").alias("set"))
         return (
             spread(tiles.join(listed, "node"), "tile")
             .sortWithinPartitions("tile", "set")
-            .mapInArrow(partial(_search_tiles, partial(search, self._ratio)), f"left {_SET}, right {_SET}{more_columns}")
+            .mapInArrow(
+                partial(_search_tiles, partial(search, self._ratio)), f"left {_SET}, right {_SET}{more_columns}"
+            )
         )
 
 
@@ -246,8 +254,10 @@ def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return hashes[words.indices.to_numpy()], offsets_of(split.value_lengths().fill_null(0).to_numpy())
 
 
-def _shingle_sets(batches: Iterator[pa.RecordBatch], words: int, threshold: Fraction, share: float) -> Iterator[pa.RecordBatch]:
-    """Each text's set, of which the ``shingles`` in the lowest ``share`` of hashes are listed, a prefix's worth at least."""
+def _shingle_sets(
+    batches: Iterator[pa.RecordBatch], words: int, threshold: Fraction, share: float
+) -> Iterator[pa.RecordBatch]:
+    """Each text's set. Its ``shingles`` in the lowest ``share`` of hashes are listed, a prefix's worth at least."""
     highest = np.uint64(min(int(share * 2**64), 2**64 - 1))
     for batch in slices(batches, "text", _BYTES_AT_ONCE):
         hashes, offsets = _word_hashes(batch["text"])
@@ -286,7 +296,9 @@ def _search_tiles(search: Callable[..., dict], batches: Iterator[pa.RecordBatch]
 def _all_links(threshold: Fraction, tokens: np.ndarray, offsets: np.ndarray, labels: np.ndarray) -> dict:
     pairs = similar_pairs(tokens, offsets, threshold, labels, spanning=False)
     (left, right, overlap), sizes = np.fromiter(pairs, (np.int64, 3)).T, np.diff(offsets)
-    return {"left": left, "right": right, "overlap": overlap, "similarity": overlap / (sizes[left] + sizes[right] - overlap)}
+    return {
+        "left": left, "right": right, "overlap": overlap, "similarity": overlap / (sizes[left] + sizes[right] - overlap)
+    }
 
 
 def _connecting_links(threshold: Fraction, tokens: np.ndarray, offsets: np.ndarray, labels: np.ndarray) -> dict:

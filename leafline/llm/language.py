@@ -123,7 +123,9 @@ def fit_language_model(
     )
     languages, owners = np.unique(np.array(fitted["lang"].to_pylist(), object), return_inverse=True)
     centroids = items_of(fitted["centroid"].combine_chunks())[0].reshape(-1, _FEATURES).T.copy()
-    model = LanguageModel(list(languages), longest_ngram, idf, centroids, owners, np.zeros((len(languages), _LENGTH_CLASSES)))
+    model = LanguageModel(
+        list(languages), longest_ngram, idf, centroids, owners, np.zeros((len(languages), _LENGTH_CLASSES))
+    )
     return replace(model, typical=_typical_cosines(rows, model))
 
 
@@ -180,7 +182,9 @@ def _sample(rows: DataFrame, distinct_texts: dict[str, int], size: int) -> DataF
         F.lit([(1.25 * size + 50) / count for count in distinct_texts.values()]).cast("array<double>"),
     )
     likely = rows.where(F.col("draw") < chances[F.col("lang")]).distinct()
-    return likely.withColumn("turn", F.row_number().over(Window.partitionBy("lang").orderBy("draw"))).where(F.col("turn") <= size)
+    return likely.withColumn("turn", F.row_number().over(Window.partitionBy("lang").orderBy("draw"))).where(
+        F.col("turn") <= size
+    )
 
 
 def _clustered(vectors: pa.Table, count: int, rounds: int = 8) -> pa.Table:
@@ -203,7 +207,9 @@ def _classified(docs: DataFrame, model: LanguageModel, closeness: float, text_co
 
     def classify(texts: pa.Array) -> list[pa.Array]:
         known, counter = tools()
-        verdicts = pa.RecordBatch.from_pylist([_verdict(known, *counted, closeness) for counted in counter.count(texts)])
+        verdicts = pa.RecordBatch.from_pylist(
+            [_verdict(known, *counted, closeness) for counted in counter.count(texts)]
+        )
         return verdicts.select(fields).columns
 
     types = {name: _VERDICT_FIELDS[name] for name in fields}

@@ -76,7 +76,7 @@ def _rolling(hashes: Column, window: int) -> Column:
 
 
 def _chunk_starts(rolling: Column, min_lines: int) -> Column:
-    """Line 0, and each line after a strict local minimum. No two, nor the last and the end, are closer than ``min_lines``."""
+    """Line 0, and each line after a strict local minimum. No cut leaves a chunk shorter than ``min_lines``."""
 
     def opens(i: Column) -> Column:
         condition = i.between(min_lines, F.size(rolling) - min_lines)
@@ -101,7 +101,9 @@ def _chunks(lines: Column, min_lines: int, window: int) -> Column:
         return F.size(F.filter(_of(lines, span), lambda line: line.rlike(WORD))) >= min_lines
 
     def hashed(hashes: Column) -> Column:
-        chunks = F.filter(let(let(_rolling(hashes, window), lambda r: _chunk_starts(r, min_lines)), spans), has_enough_text)
+        chunks = F.filter(
+            let(let(_rolling(hashes, window), lambda r: _chunk_starts(r, min_lines)), spans), has_enough_text
+        )
         return F.transform(chunks, lambda span: span.withField("chunk_hash", F.xxhash64(_of(hashes, span))))
 
     return let(F.transform(lines, lambda line: F.xxhash64(line)), hashed)

@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +21,7 @@ from leafline.llm.router import Router
 
 RESULT_SCHEMA = "query_id long, rank int, vec_id long, score double"
 
+_FOUND_SCHEMA = "query_id long, query_key long, probe int, vec_id long, score double"
 _VALUES_AT_ONCE = 1 << 18
 _SAMPLED_PER_PARTITION = 64
 
@@ -105,12 +105,14 @@ class NeighbourIndex:
             dealt = rows.withColumn(own, F.pmod(F.hash("id", "vector"), counts[own]))
             return dealt.withColumn(other, F.explode(indexes(counts[other]))).groupBy("part", *counts)
 
-        counts = {"row_block": blocks(self.part_sizes), "query_block": blocks(_count_by_part(visits, self.router.parts))}
-        rerank = partial(_best_in_tile, k=k, width=self.width)
+        counts = {
+            "row_block": blocks(self.part_sizes), "query_block": blocks(_count_by_part(visits, self.router.parts))
+        }
+        width = self.width
         found = (
             tiled(visits, "query_block", "row_block")
             .cogroup(tiled(self.rows, "row_block", "query_block"))
-            .applyInArrow(lambda own, rows: rerank(own, rows), "query_id long, query_key long, probe int, vec_id long, score double")
+            .applyInArrow(lambda own, rows: _best_in_tile(own, rows, k, width), _FOUND_SCHEMA)
         )
         best_first = Window.partitionBy("query_id", "query_key").orderBy(F.desc("score"), "vec_id")
         return found.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= k)
@@ -126,7 +128,9 @@ def nearest_neighbours(
 
 
 def _usable(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
-    rows = rows.select(column(id_col).cast("long").alias("id"), column(vector_col).cast("array<double>").alias("vector"))
+    rows = rows.select(
+        column(id_col).cast("long").alias("id"), column(vector_col).cast("array<double>").alias("vector")
+    )
     is_finite = F.forall("vector", lambda value: F.abs(value) < float("inf"))
     return rows.where(F.isnotnull("id") & is_finite & F.exists("vector", lambda value: value != 0))
 

@@ -32,7 +32,9 @@ class PerfectHash:
             cells = _cells(keys, len(levels), size)
             levels.append(np.bincount(cells, minlength=size) == 1)
             keys = keys[~levels[-1][cells]]
-        return cls(np.packbits(np.concatenate([np.zeros(0, bool), *levels])).tobytes(), [len(level) for level in levels])
+        return cls(
+            np.packbits(np.concatenate([np.zeros(0, bool), *levels])).tobytes(), [len(level) for level in levels]
+        )
 
     def slots(self, keys: np.ndarray) -> np.ndarray:
         """Each key's slot. A key that the function was not built over gets -1, or the slot of some other key."""

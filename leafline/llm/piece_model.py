@@ -66,7 +66,9 @@ class PieceModel:
         """The steps that need a whole text: the character map, extra spaces and the dummy prefix."""
         texts = texts.cast(pa.string()).fill_null("")
         if self.character_map:
-            texts = pa.array(map(normalizers.Precompiled(self.character_map).normalize_str, texts.to_pylist()), pa.string())
+            texts = pa.array(
+                map(normalizers.Precompiled(self.character_map).normalize_str, texts.to_pylist()), pa.string()
+            )
         if self.removes_extra_spaces:
             texts = pc.utf8_rtrim(pc.utf8_ltrim(pc.replace_substring_regex(texts, " {2,}", " "), " "), f" {MARKER}")
         if self.adds_dummy_prefix:
@@ -81,11 +83,16 @@ class PieceModel:
         if self.algorithm == UNIGRAM:
             lowest = min(self._normal_scores().values(), default=0.0)
             # Byte pieces must keep their names, so they are made dearer than spelling the name out.
-            scores = [{NORMAL: score, BYTE: 6 * (lowest - 10)}.get(kind, lowest) for score, kind in zip(self.scores, self.kinds)]
+            scores = [
+                {NORMAL: score, BYTE: 6 * (lowest - 10)}.get(kind, lowest)
+                for score, kind in zip(self.scores, self.kinds)
+            ]
             model = models.Unigram(list(zip(names, scores)), unknown, self.byte_fallback)
         else:
             ids = {name: number for number, name in enumerate(names)}
-            model = models.BPE(ids, self._merges(), unk_token=names[unknown], fuse_unk=True, byte_fallback=self.byte_fallback)
+            model = models.BPE(
+                ids, self._merges(), unk_token=names[unknown], fuse_unk=True, byte_fallback=self.byte_fallback
+            )
         tokenizer = Tokenizer(model)
         tokenizer.pre_tokenizer = pre_tokenizers.Metaspace(MARKER, prepend_scheme="never", split=False)
         return tokenizer

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from functools import cached_property, partial
 
 import numpy as np
@@ -85,22 +85,31 @@ def _codec(spark: SparkSession, model_path: str, threads: int) -> Callable[[], P
 
 
 def encode_pieces(
-    docs: DataFrame, model_path: str, *, verify: bool = False, threads: int = 2, text_col: str = "text"
+    docs: DataFrame,
+    model_path: str,
+    *,
+    check_parity: bool = False,
+    check_round_trip: bool = False,
+    threads: int = 2,
+    text_col: str = "text",
 ) -> DataFrame:
     """Add each whole text's ``token_ids``, without start or end ids. A unigram or a BPE model will do.
 
-    Each task encodes on ``threads`` threads. With ``verify``, every row also gets ``has_parity`` (the
+    Each task encodes on ``threads`` threads. The checks give every row ``has_parity`` (the
     sentencepiece library gives the same ids) and ``round_trips`` (the ids decode to the text itself).
     A null text has null ids and passes both checks; an empty text has no ids. Rows are never
     compared, so ids and repeats do not matter. A new column replaces one of the same name.
     """
     codec = _codec(docs.sparkSession, model_path, threads)
-    fields = {"token_ids": "array<int>"} | ({"has_parity": "boolean", "round_trips": "boolean"} if verify else {})
+    checks = {"has_parity": check_parity, "round_trips": check_round_trip}
+    fields = {"token_ids": "array<int>"} | {name: "boolean" for name, is_wanted in checks.items() if is_wanted}
 
     def encode(texts: pa.Array) -> list[pa.Array]:
         results = [ids := codec().encode(texts)]
-        if verify:
-            results += [pa.array(codec().has_parity(texts, ids)), pc.equal(codec().decode(ids), texts).fill_null(True)]
+        if check_parity:
+            results.append(pa.array(codec().has_parity(texts, ids)))
+        if check_round_trip:
+            results.append(pc.equal(codec().decode(ids), texts).fill_null(True))
         return results
 
     return with_computed(docs, column(text_col).cast("string"), encode, fields, at_once=4 << 20)

@@ -80,12 +80,14 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def sentencepiece_ids(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's SentencePiece ids, whether the sentencepiece library agrees, and whether they decode to it."""
     docs = read_documents(spark, data_dir).select("doc_id", "text")
-    encoded = encode_pieces(docs, tokenizer_file(PIECE_MODEL, tokenizer_dir), verify=True)
-    return encoded.select("doc_id", F.array_size("token_ids").alias("n_tokens"), "token_ids", "has_parity", "round_trips")
+    encoded = encode_pieces(docs, tokenizer_file(PIECE_MODEL, tokenizer_dir), check_parity=True, check_round_trip=True)
+    return encoded.select(
+        "doc_id", F.array_size("token_ids").alias("n_tokens"), "token_ids", "has_parity", "round_trips"
+    )
 
 
 def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each vector whose id is a multiple of 20, the 20 others with the largest inner product that the index finds."""
+    """For each vector whose id is a multiple of 20, the 20 others with the largest inner products found."""
     vectors = spark.read.parquet(f"{data_dir}/embeddings.parquet")
     return nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"), k=20)
 

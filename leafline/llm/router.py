@@ -97,7 +97,9 @@ class Router:
         for step in range(1, steps + 1):
             batch = random.integers(len(points), size=_ROWS_AT_ONCE)
             rate = 0.03 * (1 - step / steps) * np.sqrt(1 - 0.999**step) / (1 - 0.9**step)
-            for weight, mean, square, slope in zip(weights, means, squares, router._slopes(points[batch], targets[batch])):
+            for weight, mean, square, slope in zip(
+                weights, means, squares, router._slopes(points[batch], targets[batch])
+            ):
                 mean += 0.1 * (slope - mean)
                 square += 0.001 * (slope**2 - square)
                 weight -= float(rate) * mean / (np.sqrt(square) + 1e-8)

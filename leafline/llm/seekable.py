@@ -98,7 +98,9 @@ class TokenFileReader:
         """The ids of one of the ``documents``. Read in ascending order, no frame is unpacked twice."""
         start, stop = self.starts[row : row + 2] * self._id_bytes
         parts = []
-        for frame in range(self._content_starts.searchsorted(start, "right") - 1, self._content_starts.searchsorted(stop)):
+        for frame in range(
+            self._content_starts.searchsorted(start, "right") - 1, self._content_starts.searchsorted(stop)
+        ):
             base = self._content_starts[frame]
             parts.append(self._content(frame)[max(start - base, 0) : stop - base])
         return np.frombuffer(b"".join(parts), f"<u{self._id_bytes}")

@@ -68,7 +68,9 @@ def remove_repeated_spans(
 def _hashed(sentence: Column) -> Column:
     def describe(bare: Column) -> Column:
         size = F.octet_length(bare)
-        return F.struct(F.xxhash64(bare).alias("hash"), F.xxhash64(size, bare).alias("second_hash"), size.alias("bytes"))
+        return F.struct(
+            F.xxhash64(bare).alias("hash"), F.xxhash64(size, bare).alias("second_hash"), size.alias("bytes")
+        )
 
     return let(F.btrim(sentence.cast("binary"), F.lit(_WHITE_SPACE.encode())), describe)
 

@@ -72,8 +72,12 @@ def remove_repeated_substrings(
             )
         )
         undecided = judged.where(F.isnotnull("undecided"))
-        earliest = undecided.groupBy("undecided").agg(F.min("doc_order").alias("earliest"), F.max("doc_order").alias("latest"))
-        across_parts = undecided.join(keep(earliest.where("earliest < latest")), "undecided").where("doc_order > earliest")
+        earliest = undecided.groupBy("undecided").agg(
+            F.min("doc_order").alias("earliest"), F.max("doc_order").alias("latest")
+        )
+        across_parts = undecided.join(keep(earliest.where("earliest < latest")), "undecided").where(
+            "doc_order > earliest"
+        )
         spans = judged.where(F.isnull("undecided")).unionByName(across_parts.select(judged.columns))
         cuts = stored(spans.groupBy(*IDENTITY).agg(merged(F.collect_set(F.struct("start", "stop"))).alias("cuts")))
 

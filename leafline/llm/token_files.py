@@ -157,7 +157,9 @@ def _write_files(
         yield pa.record_batch({"file": [name]} | {key: pa.array([value], pa.int64()) for key, value in numbers.items()})
 
 
-def _documents_of(reader: TokenFileReader, start: int, wanted: np.ndarray | None, packed: bool) -> Iterator[pa.RecordBatch]:
+def _documents_of(
+    reader: TokenFileReader, start: int, wanted: np.ndarray | None, packed: bool
+) -> Iterator[pa.RecordBatch]:
     rows = np.arange(len(reader.documents))
     if wanted is not None:
         rows = rows[np.isin(reader.documents["doc_id"], wanted) & ~reader.documents["id_is_null"]]

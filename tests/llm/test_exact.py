@@ -53,17 +53,33 @@ def test_a_stored_index_serves_a_later_delivery(spark, tmp_path):
 
 
 def test_colliding_digests_never_remove_a_text(spark):
-    history, delivery = table(spark, [(1, "aa")]), table(spark, [(2, "aa"), (3, "bb"), (4, "bb"), (5, "ccc"), (6, "ddd")])
+    history, delivery = table(spark, [(1, "aa")]), table(
+        spark, [(2, "aa"), (3, "bb"), (4, "bb"), (5, "ccc"), (6, "ddd")]
+    )
     found = find_exact_copies(delivery, history, digest=lambda text: sha256(F.length(text).cast("string")))
     assert dict(found.select("doc_id", "keep_id").collect()) == {2: 1, 3: 3, 4: 3, 5: 5, 6: 6}
 
 
 def test_odd_rows(spark):
     long = prose(1, 200_000)
-    rows = [(1, None), (2, ""), (3, " "), (4, long), (5, long), (6, long + "!"), (7, "x"), (7, "x"), (7, "y"), (None, "y"), (None, "z")]
+    rows = [
+        (1, None),
+        (2, ""),
+        (3, " "),
+        (4, long),
+        (5, long),
+        (6, long + "!"),
+        (7, "x"),
+        (7, "x"),
+        (7, "y"),
+        (None, "y"),
+        (None, "z"),
+    ]
     found = find_exact_copies(table(spark, rows), table(spark, rows[:4]))
     old = [(1, 1, 2, True), (2, 1, 2, False), (3, 3, 1, True), (4, 4, 2, True), (5, 4, 2, False)]
-    new = [(6, 6, 1, True), (7, 7, 2, True), (7, 7, 2, False), (7, 7, 2, True), (None, 7, 2, False), (None, None, 1, True)]
+    new = [
+        (6, 6, 1, True), (7, 7, 2, True), (7, 7, 2, False), (7, 7, 2, True), (None, 7, 2, False), (None, None, 1, True)
+    ]
     assert decisions(found) == in_any_order([*((*row, True) for row in old), *((*row, False) for row in new)])
 
 

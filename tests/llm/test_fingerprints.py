@@ -24,11 +24,15 @@ def test_all_postings_of_a_key_are_told_the_same(spark, monkeypatch, limits):
         expected[key].append(tuple(posting))
     names = ["owner", "tag", *FIELDS]
     schema = ", ".join(f"{name} long" for name in names)
-    shared = shared_fingerprints(source, postings_of, 400, FIELDS, lambda own: {name: own[name] for name in names}, schema)
+    shared = shared_fingerprints(
+        source, postings_of, 400, FIELDS, lambda own: {name: own[name] for name in names}, schema
+    )
     for owner, tag, key, *answer in shared.collect():
         found[key].append((owner, tag))
         answers[key].add(tuple(answer))
 
     assert answers[2] == {(COMMON, 2, 0)}
-    assert {key: sorted(set(own)) for key, own in found.items()} == {key: own for key, own in expected.items() if own[0][0] != own[-1][0]}
+    assert {key: sorted(set(own)) for key, own in found.items()} == {
+        key: own for key, own in expected.items() if own[0][0] != own[-1][0]
+    }
     assert all(answers[key] in ({(COMMON, key, 0)}, {(len(expected[key]), *expected[key][0])}) for key in found)

@@ -53,7 +53,9 @@ ODD_ROWS = [
 def test_search_finds_exactly_the_sets_with_enough_overlap(seed):
     chooser = random.Random(seed)
     sets = [set(chooser.choices(range(40), range(1, 41), k=chooser.randint(1, 40))) for _ in range(60)]
-    lists = InvertedLists(np.array([token for own in sets for token in own]), offsets_of(np.array(list(map(len, sets)))))
+    lists = InvertedLists(
+        np.array([token for own in sets for token in own]), offsets_of(np.array(list(map(len, sets))))
+    )
     for query in range(5, 60):
         least, wanted = chooser.randint(1, 12), sorted(chooser.sample(range(query), chooser.randint(1, query)))
         overlaps = [(other, len(sets[other] & sets[query])) for other in wanted]

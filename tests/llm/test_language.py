@@ -12,7 +12,9 @@ from tests.llm.corpora import assert_carried, table
 
 @pytest.fixture(scope="module")
 def model_without_spanish(spark, corpus_dir):
-    return fit_language_model(queries.read_documents(spark, corpus_dir).where("lang != 'es'"), clustered_per_language=200)
+    return fit_language_model(
+        queries.read_documents(spark, corpus_dir).where("lang != 'es'"), clustered_per_language=200
+    )
 
 
 def test_query_is_accurate_on_held_out_documents(spark, corpus_dir, corpus):
@@ -27,7 +29,8 @@ def test_query_is_accurate_on_held_out_documents(spark, corpus_dir, corpus):
 
 def test_an_unknown_language_is_rejected(spark, corpus_dir, model_without_spanish):
     docs = queries.read_documents(spark, corpus_dir).dropna()
-    shares = dict(identify_languages(docs, model_without_spanish).selectExpr("lang", "int(rejected) AS n").groupBy("lang").avg("n").collect())
+    verdicts = identify_languages(docs, model_without_spanish).selectExpr("lang", "int(rejected) AS n")
+    shares = dict(verdicts.groupBy("lang").avg("n").collect())
     assert shares.pop("es") > 0.9
     assert max(shares.values()) < 0.02
 
@@ -36,7 +39,15 @@ def test_odd_rows(spark, corpus, model_without_spanish):
     german = " ".join(row["text"] or "" for row in corpus if row["lang"] == "de")
     # Noise that is made up for the test.
     noise = "".join(random.Random(0).choices("qxzjkvw ", k=2000))
-    rows = [(1, None), (2, ""), (3, "12 + 3 ́"), (4, noise), (5, "葉の病気" * 50), (None, german * 5), *[(6, german[:400].upper())] * 2]
+    rows = [
+        (1, None),
+        (2, ""),
+        (3, "12 + 3 ́"),
+        (4, noise),
+        (5, "葉の病気" * 50),
+        (None, german * 5),
+        *[(6, german[:400].upper())] * 2,
+    ]
     result = identify_languages(table(spark, rows, "Score long, text string"), model_without_spanish)
     found = [(row.lang_pred, row.rejected) for row in result.select("lang_pred", "rejected").collect()]
     assert found[:3] == [("und", True)] * 3

@@ -42,7 +42,9 @@ def test_the_mix_comes_near_its_targets_however_it_is_partitioned(spark, monkeyp
         assert taken == pytest.approx(target, rel=0.05)
     monkeypatch.setattr(mixing, "_BROADCAST_BYTES", 0)
     salted = emit_copies(plan_mix(docs.repartition(5), weights))
-    assert in_any_order(salted.select("doc_id", "copy").collect()) == in_any_order(mix.select("doc_id", "copy").collect())
+    assert in_any_order(salted.select("doc_id", "copy").collect()) == in_any_order(
+        mix.select("doc_id", "copy").collect()
+    )
 
 
 def test_odd_rows(spark):
@@ -50,7 +52,13 @@ def test_odd_rows(spark):
     rows += [(4, "e " * 500_000, "unnamed")]
     plan = plan_mix(table(spark, rows, SCHEMA), {"empty": 1, None: 1, "x": 1}, max_repeats=3)
     assert in_any_order(plan.select("doc_id", "size", "source_size", "target", "copies").collect()) == in_any_order(
-        [(1, 0, 0, 0.0, 0), (2, 0, 0, 0.0, 0), (3, 2, 2, 6.0, 3), *[(None, 2, 4, 12.0, 3)] * 2, (4, 500_000, 500_000, 0.0, 0)]
+        [
+            (1, 0, 0, 0.0, 0),
+            (2, 0, 0, 0.0, 0),
+            (3, 2, 2, 6.0, 3),
+            *[(None, 2, 4, 12.0, 3)] * 2,
+            (4, 500_000, 500_000, 0.0, 0),
+        ]
     )
     assert_carried(emit_copies(plan))
 
@@ -59,7 +67,9 @@ def test_token_counts_can_be_given_and_results_replace_columns(spark):
     docs = table(spark, [(1, "a", "x", 30), (2, "b", "y", 10), (3, "c", "y", None)], f"{SCHEMA}, Size int")
     plan = plan_mix(docs, [1], size_col="Size")
     assert "Size" not in plan.columns
-    assert in_any_order(plan.select("doc_id", "size", "target").collect()) == [(1, 30, 20.0), (2, 10, 20.0), (3, 0, 20.0)]
+    assert in_any_order(plan.select("doc_id", "size", "target").collect()) == [
+        (1, 30, 20.0), (2, 10, 20.0), (3, 0, 20.0)
+    ]
 
 
 def test_empty_table(spark):

@@ -65,7 +65,9 @@ def test_empty_tables(spark):
 def test_query_recalls_nine_in_ten_with_exact_scores(spark, data_root):
     folder = str(data_root / "sf0.1")
     rows = [(row["vec_id"], row["embedding"]) for row in pq.read_table(f"{folder}/embeddings.parquet").to_pylist()]
-    truth = {(query, other, score) for query, _, other, score in brute_force(rows, [n for n, _ in rows if n % 20 == 0], 20)}
+    truth = {
+        (query, other, score) for query, _, other, score in brute_force(rows, [n for n, _ in rows if n % 20 == 0], 20)
+    }
     found = {(row.query_id, row.vec_id, row.score) for row in queries.embedding_neighbours(spark, folder).collect()}
     assert len(found) == len(truth)
     assert len(found & truth) >= 0.9 * len(truth)

@@ -14,7 +14,27 @@ from leafline.llm.piece_model import PieceModel
 from leafline.llm.pieces import PieceCodec, decode_pieces, encode_pieces
 from tests.llm.corpora import assert_carried, prose, table
 
-FRAGMENTS = [" ", "  ", "\n", "\t", "\r\n", "the", "ing", "Leaf", "é", "葉", "🌿", "▁", "<s>", "<0x41>", "12", "...", "ﬁ", " ", "\0"]
+FRAGMENTS = [
+    " ",
+    "  ",
+    "\n",
+    "\t",
+    "\r\n",
+    "the",
+    "ing",
+    "Leaf",
+    "é",
+    "葉",
+    "🌿",
+    "▁",
+    "<s>",
+    "<0x41>",
+    "12",
+    "...",
+    "ﬁ",
+    " ",
+    "\0",
+]
 TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=12).map("".join), min_size=1, max_size=6)
 
 
@@ -86,7 +106,9 @@ def test_odd_rows_make_the_round_trip(spark):
     result = decode_pieces(encoded, model_path())
     assert "Token_IDs" not in result.columns
     found = result.collect()
-    assert [(row.decoded_text, row.has_parity, row.round_trips) for row in found] == [(text, True, True) for _, text in rows]
+    assert [(row.decoded_text, row.has_parity, row.round_trips) for row in found] == [
+        (text, True, True) for _, text in rows
+    ]
     assert [row.token_ids for row in found[:2]] == [None, []]
     assert_carried(result)
 
@@ -97,5 +119,7 @@ def test_empty_table(spark):
 
 def test_query_matches_the_sentencepiece_library(spark, corpus_dir, corpus):
     original, found = variant("as given")[1], queries.sentencepiece_ids(spark, corpus_dir).toArrow().sort_by("doc_id")
-    assert found["token_ids"].to_pylist() == [None if row["text"] is None else original.encode(row["text"]) for row in corpus]
+    assert found["token_ids"].to_pylist() == [
+        None if row["text"] is None else original.encode(row["text"]) for row in corpus
+    ]
     assert all(found["has_parity"].to_pylist()) and all(found["round_trips"].to_pylist())

@@ -15,7 +15,9 @@ def stage_by_stage(spark, docs, folder):
 
 
 def test_each_stage_takes_effect(spark, corpus, tmp_path):
-    english = {row["text"][:60]: row["text"] for row in corpus if row["lang"] == "en" and 2000 < len(row["text"] or "") < 5000}
+    english = {
+        row["text"][:60]: row["text"] for row in corpus if row["lang"] == "en" and 2000 < len(row["text"] or "") < 5000
+    }
     one, other, *rest = (" ".join(text.split()) for text in english.values() if len(set(text.split())) > 200)
     two_lines = f"{other[:900]}\n{other[900:]}"
     texts = [None, "", "葉の病気" * 200, one, edited(one, 0, 1), two_lines, two_lines, *rest[:20]]

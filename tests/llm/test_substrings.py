@@ -12,6 +12,8 @@ from leafline.llm.substrings import remove_repeated_substrings
 from leafline.llm.suffix_array import suffix_arrays
 from tests.llm.corpora import assert_carried, edited, in_any_order, order, prose, table
 
+TEXTS = st.lists(st.sampled_from([b"\0", b"a", b"ab", b"\xff"]), max_size=40).map(b"".join)
+
 
 def brute_force(rows, width):
     """Per row: its id, its removed runs and its remaining bytes."""
@@ -36,7 +38,7 @@ def assert_exact(spark, rows, width, **options):
 
 
 @settings(deadline=None, database=None, max_examples=300)
-@given(st.lists(st.lists(st.sampled_from([b"\0", b"a", b"ab", b"\xff"]), max_size=40).map(b"".join), min_size=1, max_size=4))
+@given(st.lists(TEXTS, min_size=1, max_size=4))
 def test_suffix_arrays_equal_a_plain_sort(texts):
     expected, base = [], 0
     for text in texts:
@@ -54,14 +56,19 @@ def test_texts_of_two_letters(spark, width, shard_bytes):
 
 def test_a_passage_in_most_documents_is_compared_across_shards(spark, many_partitions):
     passage = prose(0, 60)
-    rows = [(900 - seed, f"{prose(seed, seed % 9)} {edited(passage, seed, seed % 3)} {prose(seed + 999, 5)}") for seed in range(1, 200)]
+    rows = [
+        (900 - seed, f"{prose(seed, seed % 9)} {edited(passage, seed, seed % 3)} {prose(seed + 999, 5)}")
+        for seed in range(1, 200)
+    ]
     assert_exact(spark, rows, 50, shard_bytes=2000)
 
 
 def test_odd_rows(spark):
     long, line = prose(1, 40_000), prose(2, 30)
     rows = [(1, None), (2, ""), (3, long), (4, edited(long, 1, 30)), (5, line[:49]), (6, line[:50]), (7, line[:51])]
-    rows += [(8, prose(3, 30) * 2), (8, prose(3, 30) * 2), (8, prose(3, 20)), (None, prose(3, 25)), (None, prose(4, 30))]
+    rows += [
+        (8, prose(3, 30) * 2), (8, prose(3, 30) * 2), (8, prose(3, 20)), (None, prose(3, 25)), (None, prose(4, 30))
+    ]
     rows += [(9, "z" * 70_000), (10, "z" * 300), (11, prose(5, 30) + "é"), (12, prose(5, 30) + "è!")]
     result = assert_exact(spark, rows, 50)
     texts = dict(result.where("doc_id IN (1, 2, 10, 12)").select("doc_id", "text").collect())

@@ -18,7 +18,9 @@ from leafline.llm.token_files import read_token_files, write_token_files
 from leafline.llm.word_cache import WordCache, separators_outside
 from tests.llm.corpora import prose, table
 
-FRAGMENTS = [" ", "  ", "\n", "\t", "'s", "'", "the", "é", "葉", "🌿", "12", "!", "<|endoftext|>", " ", " ", "　", "\x85", "\x1c"]
+FRAGMENTS = [
+    " ", "  ", "\n", "\t", "'s", "'", "the", "é", "葉", "🌿", "12", "!", "<|endoftext|>", " ", " ", "　", "\x85", "\x1c"
+]
 LENGTHS = [3, 250, 1, 46, 700]
 
 
@@ -33,7 +35,9 @@ def ids_of(text, name=queries.BYTE_TOKENIZER):
 
 def small_file():
     """Documents 0 to 4, whose ids count from 0 to 999, in frames of 100."""
-    sink, documents = io.BytesIO(), np.array([(number, False, length) for number, length in enumerate(LENGTHS)], DOCUMENT)
+    sink, documents = io.BytesIO(), np.array(
+        [(number, False, length) for number, length in enumerate(LENGTHS)], DOCUMENT
+    )
     writer = TokenFileWriter(sink, id_bytes=2, frame_tokens=100, level=1)
     writer.add(documents[:2], np.arange(253))
     writer.add(documents[2:], np.arange(253, 1000))
@@ -80,7 +84,9 @@ def test_odd_rows_make_the_round_trip(spark, tmp_path, name, end_id):
     starts = accumulate(map(len, lists), initial=0)
     expected = [(doc_id, start, len(ids), ids) for (doc_id, _), start, ids in zip(rows, starts, lists)]
     assert list(map(tuple, read_token_files(spark, folder).orderBy("start").collect())) == expected
-    assert list(map(tuple, read_token_files(spark, folder, [8, 0, 99]).orderBy("start").collect())) == [expected[1], expected[5]]
+    assert list(map(tuple, read_token_files(spark, folder, [8, 0, 99]).orderBy("start").collect())) == [
+        expected[1], expected[5]
+    ]
     with pytest.raises(FileExistsError):
         write_token_files(table(spark, rows), folder, path, end_id=end_id)
 
