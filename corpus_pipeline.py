@@ -49,9 +49,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The SentencePiece ids of every row of the mix."""
-    encoded = encode_pieces(docs.select("doc_id", "lang", "source", "text"), tokenizer_file(PIECE_MODEL))
-    return encoded.select("doc_id", "lang", "source", F.array_size("token_ids").alias("n_tokens"), "token_ids")
+    """The SentencePiece ids of every row of the mix, and whether they decode to its text."""
+    encoded = encode_pieces(docs.select(COLUMNS), tokenizer_file(PIECE_MODEL), check_round_trip=True)
+    n_tokens = F.array_size("token_ids").alias("n_tokens")
+    return encoded.select("doc_id", "lang", "source", n_tokens, "token_ids", "round_trips")
 
 
 STAGES = [
