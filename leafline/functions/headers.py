@@ -6,7 +6,7 @@ Bytes in a table are parsed by a Spark expression, and an open file by a few sma
 from __future__ import annotations
 
 import struct
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from typing import BinaryIO
 
 import pyarrow as pa
@@ -35,38 +35,42 @@ _JPEG_MODES = {1: "L", 3: "RGB", 4: "CMYK"}
 
 def image_header(content: str) -> Column:
     """``struct<width, height, format, mode>`` of the binary column of this name, or null if it is unreadable."""
-
-    def number(offset: object, size: int) -> str:
-        return f"bigint(conv(hex(substr(image, {offset} + 1, {size})), 16, 10))"
-
-    def header(width: str, height: str, image_format: str, code: str, modes: Mapping[int, str]) -> str:
-        mode = " ".join(f"WHEN {value} THEN '{name}'" for value, name in modes.items())
-        return f"struct({width} AS width, {height} AS height, '{image_format}' AS format, CASE {code} {mode} END AS mode)"
-
-    def is_among(markers: frozenset[int]) -> str:
-        return f"substr(image, at + 1, 2) IN ({', '.join(_literal(bytes([0xFF, marker])) for marker in sorted(markers))})"
-
+    png = _header("PNG", _number(16, 4), _number(20, 4), _number(25, 1), _PNG_MODES)
+    jpeg = _header("JPEG", _number("7 - stop", 2), _number("5 - stop", 2), _number("9 - stop", 1), _JPEG_MODES)
     # The walk's state is the offset of the next segment, the negated offset of the frame header, or 0 at a dead end.
+    length = _number("at + 2", 2)
     step = f"""CASE WHEN at <= 0 THEN at
-        WHEN substr(image, at + 1, 2) = X'FFFF' THEN at + 1
-        WHEN {is_among(_BARE_MARKERS)} THEN at + 2
-        WHEN substr(image, at + 1, 1) != X'FF' OR {is_among(_DEAD_END_MARKERS)} OR at + 4 > length(image) THEN 0
-        WHEN {number("at + 2", 2)} NOT BETWEEN 2 AND length(image) - at - 2 THEN 0
-        WHEN {is_among(_FRAME_MARKERS)} THEN if({number("at + 2", 2)} < 8, 0, -at)
-        ELSE at + 2 + int({number("at + 2", 2)}) END"""
+        WHEN {_has_marker([0xFF])} THEN at + 1
+        WHEN {_has_marker(_BARE_MARKERS)} THEN at + 2
+        WHEN substr(image, at + 1, 1) != X'FF' OR {_has_marker(_DEAD_END_MARKERS)} OR at + 4 > length(image) THEN 0
+        WHEN {length} NOT BETWEEN 2 AND length(image) - at - 2 THEN 0
+        WHEN {_has_marker(_FRAME_MARKERS)} THEN if({length} < 8, 0, -at)
+        ELSE at + 2 + int({length}) END"""
     # An aggregate cannot stop early, so the steps come in stints. The last has one for every byte.
     walk = f"""aggregate(array(8, 32, 1024, length(image)), 2,
         (start, steps) -> if(start <= 0, start, aggregate(array_repeat(0, steps), start, (at, unused) -> {step})),
-        stop -> if(stop = 0, NULL, {header(number("7 - stop", 2), number("5 - stop", 2), "JPEG", number("9 - stop", 1), _JPEG_MODES)}))"""
-    found = f"""CASE WHEN substr(image, 1, {len(_JPEG_START)}) = {_literal(_JPEG_START)} THEN {walk}
-        WHEN substr(image, 1, {len(_PNG_START)}) = {_literal(_PNG_START)} AND length(image) >= {_PNG_HEADER_BYTES}
-        THEN {header(number(16, 4), number(20, 4), "PNG", number(25, 1), _PNG_MODES)} END"""
-    plausible = f"it.mode IS NOT NULL AND least(it.width, it.height) > 0 AND greatest(it.width, it.height) <= {_LARGEST_SIDE}"
+        stop -> if(stop = 0, NULL, {jpeg}))"""
+    found = f"""CASE WHEN startswith(image, {_literal(_JPEG_START)}) THEN {walk}
+        WHEN startswith(image, {_literal(_PNG_START)}) AND length(image) >= {_PNG_HEADER_BYTES} THEN {png} END"""
+    has_sides = f"least(it.width, it.height) > 0 AND greatest(it.width, it.height) <= {_LARGEST_SIDE}"
     # Bound to a lambda's variable, the bytes are taken from the row once rather than at every use.
-    headers = f"filter(transform(array(`{content}`), image -> {found}), it -> {plausible})"
+    headers = f"filter(transform(array(`{content}`), image -> {found}), it -> it.mode IS NOT NULL AND {has_sides})"
     return F.expr(f"CAST(get({headers}, 0) AS struct<width: int, height: int, format: string, mode: string>)")
 
 
+def _number(offset: int | str, size: int) -> str:
+    return f"bigint(conv(hex(substr(image, {offset} + 1, {size})), 16, 10))"
+
+
+def _header(image_format: str, width: str, height: str, code: str, modes: Mapping[int, str]) -> str:
+    mode = " ".join(f"WHEN {value} THEN '{name}'" for value, name in modes.items())
+    return f"struct({width} AS width, {height} AS height, '{image_format}' AS format, CASE {code} {mode} END AS mode)"
+
+
+def _has_marker(markers: Iterable[int]) -> str:
+    return f"substr(image, at + 1, 2) IN ({', '.join(_literal(bytes([0xFF, marker])) for marker in sorted(markers))})"
+
+
 def _literal(content: bytes) -> str:
     return f"X'{content.hex()}'"
 

@@ -43,7 +43,7 @@ class PixelModel(ABC):
 
 
 class PixelClassifier(Classifier):
-    """Runs a ``PixelModel`` in the tasks that decode the images. What it raises for one becomes that row's ``failure``."""
+    """Runs a ``PixelModel`` where the images are decoded. What it raises becomes that row's ``failure``."""
 
     needs_content = True
 

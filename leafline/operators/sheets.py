@@ -70,5 +70,7 @@ def added_flags(judged: DataFrame, last_review_id: int, now: datetime) -> DataFr
 
 
 def _answers(judged: DataFrame, item: list[str], now: datetime) -> DataFrame:
-    answers = judged.where(F.col("outcome") == APPLIED).select(*item, strip_to_null("human_label").alias("human_label"), "status")
+    answers = judged.where(F.col("outcome") == APPLIED).select(
+        *item, strip_to_null("human_label").alias("human_label"), "status"
+    )
     return answers.distinct().withColumn("reviewed_at", time_literal(now.replace(microsecond=0)))

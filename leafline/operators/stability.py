@@ -170,7 +170,9 @@ def still_open(stretches: DataFrame, *earlier: DataFrame) -> DataFrame:
     own = stretches.select("path", last, F.col("since").alias("first_seen"), F.col("ready_at").alias("settled_at"))
     summed_up = union_all([own, *(rows.select("path", "first_seen", "settled_at") for rows in earlier)])
     firsts = [F.min(name).alias(name) for name in ("first_seen", "settled_at")]
-    return OPEN_STRETCHES.conform(summed_up.groupBy("path").agg(F.max("last").alias("last"), *firsts).select("*", "last.*"))
+    return OPEN_STRETCHES.conform(
+        summed_up.groupBy("path").agg(F.max("last").alias("last"), *firsts).select("*", "last.*")
+    )
 
 
 def unsettled(open_stretches: DataFrame) -> DataFrame:

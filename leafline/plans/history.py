@@ -55,7 +55,9 @@ def run_sql(lineage: Lineage, sql: str, parameters: Sequence[Any] | Mapping[str,
     def bind(value: Any) -> Any:
         return time_literal(value) if isinstance(value, datetime) else value
 
-    tables = {name: rows for table, rows in lineage.tables() for name in (table.name, _ALIASES.get(table.name, table.name))}
+    tables = {
+        name: rows for table, rows in lineage.tables() for name in (table.name, _ALIASES.get(table.name, table.name))
+    }
     named = ", ".join(f"{name} AS (TABLE {{{name}}})" for name in tables)
     query = sql.strip().removesuffix(";").replace("{", "{{").replace("}", "}}")
     is_named = isinstance(parameters, Mapping)

@@ -49,11 +49,15 @@ def merge_history(store: TableStore, incoming: Lineage) -> DataFrame:
             return _renumbered(base, table, rows.withColumn("new_file_id", F.lit(None).cast("bigint")))
         is_merged, new_file_id = F.col("outcome") == MERGED, F.col("new_file_id")
         outcome = F.when(is_merged & new_file_id.isNull(), NO_FILE).otherwise(F.col("outcome"))
-        tied = rows.join(files, "file_id", "left").withColumns({"outcome": outcome, "new_file_id": F.when(is_merged, new_file_id)})
+        tied = rows.join(files, "file_id", "left").withColumns(
+            {"outcome": outcome, "new_file_id": F.when(is_merged, new_file_id)}
+        )
         return _renumbered(base, table, tied)
 
     def judge_together(*together: Table, files: DataFrame | None = None) -> dict[Table, DataFrame]:
-        return dict(zip(together, concurrently(store.spark, [partial(judge, table, files) for table in together]), strict=True))
+        return dict(
+            zip(together, concurrently(store.spark, [partial(judge, table, files) for table in together]), strict=True)
+        )
 
     judged = judge_together(FILES, ERRORS)
     judged |= judge_together(PREDICTIONS, FLAGS, files=judged[FILES].selectExpr("file_id", "new_id AS new_file_id"))
@@ -65,7 +69,9 @@ def merge_history(store: TableStore, incoming: Lineage) -> DataFrame:
         changes.append(Change(quarantine, selected(orphans, base.read(quarantine).select(*quarantine.key), keep=False)))
     store.commit(base, changes)
     return union_all(
-        rows.selectExpr(f"'{table.name}' AS table_name", f"{table.key[0]} AS old_id", "run_id", "outcome", "new_id", "new_file_id")
+        rows.selectExpr(
+            f"'{table.name}' AS table_name", f"{table.key[0]} AS old_id", "run_id", "outcome", "new_id", "new_file_id"
+        )
         for table, rows in judged.items()
     )
 

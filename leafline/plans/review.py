@@ -10,7 +10,7 @@ from leafline.operators import sheets
 from leafline.operators.decisions import APPLIED, applied_updates, flag_updates, judge_decisions
 from leafline.operators.review_outcomes import corrected_labels
 from leafline.operators.review_queue import LABELLING_SHEET, labelling_sheet, missing_flags
-from leafline.schemas import DECISIONS, FLAGS, Lineage, Table
+from leafline.schemas import DECISIONS, FLAGS, PREDICTIONS, Lineage, Table
 from leafline.settings import DEFAULT_THRESHOLD
 from leafline.sources import exports
 from leafline.sources.changes import Change, selected

@@ -202,7 +202,9 @@ class Lineage:
     narrowed_from: Lineage | None = None
 
     @classmethod
-    def load(cls, read: Callable[[Table], DataFrame], read_near: Callable[[Table, str], DataFrame] | None = None) -> Lineage:
+    def load(
+        cls, read: Callable[[Table], DataFrame], read_near: Callable[[Table, str], DataFrame] | None = None
+    ) -> Lineage:
         return cls(*map(read, LINEAGE_TABLES), read_near)
 
     def __iter__(self) -> Iterator[DataFrame]:

@@ -52,7 +52,9 @@ class Settings:
         if not all(re.fullmatch(r"\.[^./]+", extension) for extension in self.supported_extensions):
             raise ValueError(f"Each extension must look like '.jpg': {self.supported_extensions}")
         if unreadable := _OTHER_FORMATS.intersection(map(str.lower, self.supported_extensions)):
-            raise ValueError(f"Only PNG and JPEG can be read, so every {min(unreadable)} file would be filed as invalid")
+            raise ValueError(
+                f"Only PNG and JPEG can be read, so every {min(unreadable)} file would be filed as invalid"
+            )
         if self.store_buckets < 1:
             raise ValueError(f"A store needs at least one bucket, not {self.store_buckets}")
         for folder in (self.inbox_dir, self.processed_dir, self.archive_dir, self.review_dir, self.corrected_dir):

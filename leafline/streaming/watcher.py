@@ -72,7 +72,7 @@ class InboxWatcher:
         return cls(job.spark, state_dir, job.settings, stable_seconds, partial(_ingest, job, run_ids_dir))
 
     def catch_up(self, observations: DataFrame) -> InboxWatcher:
-        """Take in all that a stream of observations holds so far, in however many micro-batches, and only then release."""
+        """Take in all observations that have arrived, in however many micro-batches, and only then release."""
         in_inbox = paths.directly_in("path", self.settings.inbox_dir)
         watched = observations.where(in_inbox & paths.has_extension("path", self.settings.supported_extensions))
         start_stream(watched, self._take_in, f"{self.state.root}/stream").awaitTermination()
@@ -103,7 +103,9 @@ class InboxWatcher:
     def pending(self) -> DataFrame:
         """The uploads that are being held back. A path leaves this table when it is released or gone."""
         state = self.state.snapshot()
-        return stability.unsettled(state.read(OPEN_STRETCHES)).join(state.read(OVERTURNED_RELEASES), "path", "left_anti")
+        return stability.unsettled(state.read(OPEN_STRETCHES)).join(
+            state.read(OVERTURNED_RELEASES), "path", "left_anti"
+        )
 
     def _every(self, seconds: float, step: Callable[[int], object]) -> StreamingQuery:
         return start_stream(ticks(self.spark), lambda _, tick: step(tick), f"{self.state.root}/ticks", seconds)
@@ -119,7 +121,9 @@ class InboxWatcher:
         """What new observations do to the stretches of their paths."""
         if base.is_empty(OPEN_STRETCHES):
             found = keep(stability.find_stretches(arrivals, self.stable_seconds))
-            return [Change(CLOSED_STRETCHES, stability.closed(found)), Change(OPEN_STRETCHES, stability.still_open(found))]
+            return [
+                Change(CLOSED_STRETCHES, stability.closed(found)), Change(OPEN_STRETCHES, stability.still_open(found))
+            ]
 
         seen = keep(arrivals.groupBy("path").agg(F.min("observed_at").alias("earliest")))
         ongoing = keep(base.read_matching(OPEN_STRETCHES, seen.select("path")).join(seen, "path"))
@@ -167,7 +171,9 @@ def _log_for(base: Snapshot, points: DataFrame) -> DataFrame:
     earliest = late.agg(F.min("replay_from")).first()[0]
     if earliest is None:
         return base.read(OBSERVATIONS, buckets=())
-    return base.read(OBSERVATIONS, base.buckets_of(OBSERVATIONS, late)).where(F.col("observed_at") >= time_literal(earliest))
+    return base.read(OBSERVATIONS, base.buckets_of(OBSERVATIONS, late)).where(
+        F.col("observed_at") >= time_literal(earliest)
+    )
 
 
 def _ingest(job: BatchJob, run_ids_dir: str, released: DataFrame, batch_id: int) -> FinishedRun:

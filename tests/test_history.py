@@ -93,7 +93,8 @@ def test_a_run_finds_the_files_that_earlier_runs_recorded(spark):
         predictions=[{"prediction_id": 1, "run_id": "new", "file_id": 2, "is_low_confidence": True}],
         flags=[{"review_id": number, "run_id": "new", "file_id": number, "status": "pending"} for number in (1, 9)],
     ).of_run("new")
-    assert values(VIEWS["pending_reviews"](run), "filename") == values(VIEWS["review_queue"](run), "filename") == [None, "1.jpg"]
+    for view in ("pending_reviews", "review_queue"):
+        assert values(VIEWS[view](run), "filename") == [None, "1.jpg"]
     assert values(VIEWS["unflagged"](run), "filename") == ["2.jpg"]
     assert values(integrity_violations(run)) == [("review_flags", "9", "fk_file", "9")] and run.files.isEmpty()
 
@@ -106,7 +107,9 @@ def test_another_sites_history_is_renumbered_and_merged_once(spark, lineage, tmp
         predictions=[(1, "east 2", 7), (2, "east 2", 5), (3, "old", 3), (4, "east 1", 3)],
         errors=[(1, "east 2")],
     )
-    store, incoming = stored(lineage, tmp_path / "central"), merging.read_history(spark, stored(site, tmp_path / "east").root)
+    store, incoming = stored(lineage, tmp_path / "central"), merging.read_history(
+        spark, stored(site, tmp_path / "east").root
+    )
     assert bag(merging.merge_history(store, incoming).drop("run_id")) == [
         ("predictions", 1, "merged", 5, 6),
         ("predictions", 2, "no_file", None, None),

@@ -80,12 +80,16 @@ def decoded(spark, contents) -> list[np.ndarray | None]:
 
 def test_lossless_pixels_come_back_in_order_and_as_rgb(spark):
     variants = [(layout, interlaced) for layout in ("3BYTE_BGR", "4BYTE_ABGR") for interlaced in (False, True)]
-    *gradients, brown = decoded(spark, [*(encoded_by_java(spark, gradient(), "png", *each) for each in variants), png(BROWN)])
+    *gradients, brown = decoded(
+        spark, [*(encoded_by_java(spark, gradient(), "png", *each) for each in variants), png(BROWN)]
+    )
     assert all(np.array_equal(image, gradient()) for image in gradients) and (brown == BROWN).all()
 
 
 def test_a_progressive_jpeg_is_read_to_its_last_scan(spark):
-    plain, progressive = decoded(spark, [encoded_by_java(spark, gradient(), "jpeg", progressive=on) for on in (False, True)])
+    plain, progressive = decoded(
+        spark, [encoded_by_java(spark, gradient(), "jpeg", progressive=on) for on in (False, True)]
+    )
     assert np.array_equal(plain, progressive) and np.abs(plain - gradient()).mean() < 3
 
 
@@ -97,7 +101,9 @@ def test_grey_and_ink_jpegs(spark):
 
 
 def test_damage_never_raises_and_a_header_cannot_claim_all_memory(spark):
-    wholes = [encoded_by_java(spark, gradient(), kind, progressive=on) for kind in ("png", "jpeg") for on in (False, True)]
+    wholes = [
+        encoded_by_java(spark, gradient(), kind, progressive=on) for kind in ("png", "jpeg") for on in (False, True)
+    ]
     entries = [entry(f"{n}.png", each) for n, each in enumerate([png_header(25_000, 25_000), *damaged(wholes, 40)])]
     images = validate(inspect_entries(frame(spark, STORAGE_ENTRIES, entries), content=True))
     described = with_pixel_summary(images, "features", pixels.colour_statistics, pa.list_(pa.float64()))

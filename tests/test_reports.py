@@ -93,7 +93,9 @@ def test_charts_draw_every_class_however_many_there_are(spark):
     lineage = history(spark, runs=[("r",)], predictions=rows)
     totals = values(chart_points(lineage.predictions).groupBy("chart").agg(F.sum("value"), F.count("*")))
     pages = dict(values(run_charts(lineage.runs, lineage.predictions), "chart", "html"))
-    for chart, mark in {"class_counts": "<i ", "confidence_histogram": "<i ", "prediction_timeline": "<polyline"}.items():
+    for chart, mark in {
+        "class_counts": "<i ", "confidence_histogram": "<i ", "prediction_timeline": "<polyline"
+    }.items():
         assert (chart, 120, 50) in totals and pages[chart].count(mark) == 50
 
 

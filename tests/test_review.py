@@ -96,12 +96,16 @@ def test_both_kinds_of_line_become_stored_labels_once(spark, lineage, tmp_path):
         (None, 3, "scab", "reviewed"): "not_listed",
         (None, 6, "scab", "reviewed"): "not_listed",
     }
-    lines = [(flag, "r", file, None, None, None, *answer) for flag, file, *answer in [*answers, (3, 3, None, "pending")]]
+    lines = [
+        (flag, "r", file, None, None, None, *answer) for flag, file, *answer in [*answers, (3, 3, None, "pending")]
+    ]
     export_table(frame(spark, LABELLING_SHEET, lines * 2), tmp_path / "filled")
     store = stored(lineage, tmp_path / "store")
     for _ in range(2):
         review.import_labelling_sheet(store, str(tmp_path / "filled"))
-        assert bag(store.read(FLAGS).where("reviewed_at IS NOT NULL"), "review_id", "suggested_label", *OUTCOME[1:3]) == [
+        assert bag(
+            store.read(FLAGS).where("reviewed_at IS NOT NULL"), "review_id", "suggested_label", *OUTCOME[1:3]
+        ) == [
             (1, "rust", "scab", "reviewed"),
             (5, "rust", 'two\n"lines"', "rejected"),
         ]

@@ -81,7 +81,9 @@ def test_a_commit_costs_the_same_however_many_came_before(spark, store, notes, m
     def file_operations() -> int:
         calls = []
         with monkeypatch.context() as patch:
-            patch.setattr(filesystem, "_locate", lambda uri, locate=filesystem._locate: calls.append(uri) or locate(uri))
+            patch.setattr(
+                filesystem, "_locate", lambda uri, locate=filesystem._locate: calls.append(uri) or locate(uri)
+            )
             store.commit(store.snapshot(), [Change(NOTES, notes((1, "a")))])
         return len(calls)
 
