@@ -8,14 +8,14 @@ from __future__ import annotations
 
 import hashlib
 import shutil
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from contextlib import suppress
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from leafline.session import defaults
 from leafline.sources import filesystem
@@ -37,7 +37,7 @@ def with_pixel_summary(
     ``summarize`` gets rows of 8-bit RGB pixels. The summary of an invalid or damaged image is null.
     Copies are decoded once, and neither bytes nor pixels are shuffled.
     """
-    spark = images.sparkSession
+    spark, described = images.sparkSession, pa.schema({"origin": pa.string(), name: summary_type})
     has_its_data = F.col("header.width").cast("bigint") * F.col("header.height") <= _PIXELS_PER_BYTE * F.coalesce(
         F.length("content.data").cast("bigint"), "size_bytes"
     )
@@ -47,15 +47,17 @@ def with_pixel_summary(
         def stage(contents: pa.Array) -> pa.Array:
             return pa.array([_stage(folder, content.as_py()) for content in contents], pa.string())
 
-        def describe(decoded: pa.Array) -> pa.Array:
-            return pa.array([summarize(_as_pixels(image)) for image in decoded], summary_type)
+        def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                found = pa.array([summarize(_as_pixels(image)) for image in batch["image"]], summary_type)
+                yield pa.record_batch([batch["image"].field("origin"), found], described)
 
         # Spark refuses a folder that does not exist, as it would not if no image were valid.
         filesystem.write_text(f"{folder}/_started", "")
         staged = as_table(images.withColumn("digest", F.arrow_udf(stage, "string")(wanted)).drop("content"))
         files = spark.read.load(folder, "image", dropInvalid=True, recursiveFileLookup=True)
-        summary = F.arrow_udf(describe, from_arrow_type(summary_type))("image").alias(name)
-        summaries = as_table(files.select(F.substring_index("image.origin", "/", -1).alias("digest"), summary))
+        summaries = files.mapInArrow(describe, from_arrow_schema(described))
+        summaries = as_table(summaries.select(F.substring_index("origin", "/", -1).alias("digest"), name))
     # Rows without a digest join on their paths, so that they do not all meet in one task.
     return staged.join(summaries, F.coalesce(staged.digest, "path") == summaries.digest, "left").drop(summaries.digest)
 
