@@ -15,6 +15,8 @@ from leafline.llm.batches import runs_of
 _GRAPH_NEIGHBOURS = 15
 _IMBALANCE = 1.05
 _HIDDEN_UNITS = 256
+# Keeps the hidden layer from learning the sample by heart.
+_WEIGHT_DECAY = 2.0
 _ROWS_AT_ONCE = 512
 
 
@@ -103,6 +105,8 @@ class Router:
                 mean += 0.1 * (slope - mean)
                 square += 0.001 * (slope**2 - square)
                 weight -= float(rate) * mean / (np.sqrt(square) + 1e-8)
+            for weight in (router.hidden, router.output):
+                weight *= 1 - float(rate) * _WEIGHT_DECAY
         return router
 
     def ranked_parts(self, vectors: np.ndarray) -> np.ndarray:
