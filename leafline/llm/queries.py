@@ -13,10 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leafline.llm.exact import find_exact_copies
+from leafline.llm.frames import stored
 from leafline.llm.jaccard import JaccardJoin
 from leafline.llm.language import fit_language_model, identify_languages
 from leafline.llm.line_chunks import remove_repeated_chunks
-from leafline.llm.mixing import plan_mix
+from leafline.llm.mixing import emit_copies, plan_mix
 from leafline.llm.neighbours import nearest_neighbours
 from leafline.llm.pieces import encode_pieces
 from leafline.llm.sentence_spans import remove_repeated_spans
@@ -73,8 +74,11 @@ SELECT doc_id, n AS n_shingles, min(target) AS component_id FROM sizes JOIN reac
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the standard mix takes of each document, beside its source's size and target."""
+    shown = ["doc_id", "size", "source_size", "target"]
     plan = plan_mix(read_documents(spark, data_dir), **STANDARD_MIX)
-    return plan.selectExpr("doc_id", "size", "source_size", "target", "size * copies AS taken", "source", "copies")
+    plan = stored(plan.select(*shown, "source", "copies", F.monotonically_increasing_id().alias("row")))
+    emitted = emit_copies(plan).groupBy("row").agg(F.sum("size").alias("taken"))
+    return plan.join(emitted, "row", "left").select(*shown, F.zeroifnull("taken").alias("taken"), "source", "copies")
 
 
 def sentencepiece_ids(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
