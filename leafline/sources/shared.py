@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
@@ -28,7 +30,7 @@ def shared_root(spark: SparkSession) -> str:
         configured = spark.conf.get(CHECKPOINT_SETTING, None)
         if configured is None and _is_cluster(spark):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="leafline-"))
+        context.setCheckpointDir(configured or _folder_until_exit())
     return context.getCheckpointDir()
 
 
@@ -74,5 +76,11 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(task_count(rows.sparkSession), *keys)
 
 
+def _folder_until_exit() -> str:
+    folder = tempfile.mkdtemp(prefix="leafline-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return folder
+
+
 def _is_cluster(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] != "local"
