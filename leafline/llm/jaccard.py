@@ -126,10 +126,8 @@ class JaccardJoin:
 
         texts = with_facts(corpus.texts, may_link, "left_semi").dropDuplicates(IDENTITY)
         sets = keep(self._shingled(texts, share=1.0).withColumn("node", F.monotonically_increasing_id()))
-        prefixes = self._shared_prefixes(
-            sets.withColumnRenamed("node", "owner"), _as_rows, "node long, weight long, shingle long"
-        )
-        prefixes = keep(prefixes)
+        owners = sets.withColumnRenamed("node", "owner")
+        prefixes = keep(self._shared_prefixes(owners, _as_rows, "node long, weight long, shingle long"))
         buckets = self._buckets(prefixes, in_few_files(keep, prefixes.count()))
         return members, sets, buckets, in_few_files(keep, buckets.count())
 

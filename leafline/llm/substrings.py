@@ -19,13 +19,13 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leafline.llm.batches import HASH_STEP, as_binary, bytes_of, mixed, ranges, runs_of, slices, whole_groups
 from leafline.llm.documents import IDENTITY, Documents, with_facts
 from leafline.llm.fingerprints import Postings, shared_fingerprints
-from leafline.llm.frames import around, merged, stored, work_tables
+from leafline.llm.frames import around, let, merged, stored, work_tables
 from leafline.llm.suffix_array import suffix_arrays
 from leafline.sources.shared import Keep
 
@@ -57,12 +57,8 @@ def remove_repeated_substrings(
     corpus = Documents(docs, id_col, text_col)
     with work_tables(corpus.spark) as keep:
         pieces = _in_shards(keep(_suspect_pieces(corpus, min_bytes)), shard_bytes, keep)
-        piece = F.substring(F.col("text").cast("binary"), F.col("start") + 1, F.col("length"))
         judged = keep(
-            corpus.texts.join(pieces, "doc_key")
-            # Two documents with one key would get each other's pieces as well, which is harmless where they fit.
-            .where(F.col("start") + F.col("length") <= F.octet_length("text"))
-            .select("shard", "shard_size", "is_part", *IDENTITY, "start", piece.alias("piece"))
+            _cut_out(corpus, pieces)
             .repartition("shard")
             # Shards of like size take a like number of steps, so they are sorted together.
             .sortWithinPartitions("shard_size", "shard")
@@ -71,23 +67,20 @@ def remove_repeated_substrings(
                 "doc_order long, doc_key long, start int, stop int, undecided binary",
             )
         )
-        undecided = judged.where(F.isnotnull("undecided"))
-        earliest = undecided.groupBy("undecided").agg(
-            F.min("doc_order").alias("earliest"), F.max("doc_order").alias("latest")
-        )
-        across_parts = undecided.join(keep(earliest.where("earliest < latest")), "undecided").where(
-            "doc_order > earliest"
-        )
-        spans = judged.where(F.isnull("undecided")).unionByName(across_parts.select(judged.columns))
+        repeats = _repeats_across_parts(judged.where(F.isnotnull("undecided")), keep)
+        spans = judged.where(F.isnull("undecided")).unionByName(repeats)
         cuts = stored(spans.groupBy(*IDENTITY).agg(merged(F.collect_set(F.struct("start", "stop"))).alias("cuts")))
 
-    content = F.coalesce("text", F.lit("")).cast("binary")
-    parts = around(F.col("removed_spans"), F.col("n_bytes"), lambda at, n: F.substring(content, at, n).cast("string"))
+    def remaining(content: Column) -> Column:
+        parts = around(F.col("cuts"), F.length(content), lambda at, n: F.substring(content, at, n).cast("string"))
+        return F.array_join(parts, "").cast("binary")
+
+    whole = F.coalesce("text", F.lit("")).cast("binary")
     result = (
         with_facts(corpus.rows, cuts, "left")
-        .withColumns({"n_bytes": F.length(content), "removed_spans": F.coalesce("cuts", F.array())})
-        .withColumn("kept_bytes", F.array_join(parts, "").cast("binary"))
-        .withColumn("text", F.when(F.isnotnull("text"), F.make_valid_utf8(F.col("kept_bytes").cast("string"))))
+        .withColumns({"n_bytes": F.length(whole), "removed_spans": F.coalesce("cuts", F.array())})
+        .withColumn("kept_bytes", F.nvl2("cuts", let(whole, remaining), whole))
+        .withColumn("text", F.nvl2("cuts", F.make_valid_utf8(F.col("kept_bytes").cast("string")), "text"))
     )
     return corpus.restore(result, "n_bytes", "removed_spans", "kept_bytes")
 
@@ -127,6 +120,27 @@ def _in_shards(pieces: DataFrame, shard_bytes: int, keep: Keep) -> DataFrame:
     )
 
 
+def _cut_out(corpus: Documents, pieces: DataFrame) -> DataFrame:
+    """Each piece with its document's identity and its bytes. A document is read once for all of its pieces."""
+
+    def with_bytes(content: Column) -> Column:
+        # Two documents with one key would get each other's pieces as well, which is harmless where they fit.
+        fitting = F.filter("pieces", lambda one: one["start"] + one["length"] <= F.length(content))
+        return F.transform(fitting, lambda one: one.withField("piece", content.substr(one["start"] + 1, one["length"])))
+
+    listed = F.collect_list(F.struct("shard", "shard_size", "is_part", "start", "length")).alias("pieces")
+    per_document = pieces.groupBy("doc_key").agg(listed).hint("shuffle_hash")
+    joined = corpus.texts.join(per_document, "doc_key")
+    return joined.select(*IDENTITY, F.inline(let(F.col("text").cast("binary"), with_bytes))).drop("length")
+
+
+def _repeats_across_parts(undecided: DataFrame, keep: Keep) -> DataFrame:
+    """Of the windows that are first within their part of a shard, those that another part has earlier."""
+    holders = undecided.groupBy("undecided").agg(F.min("doc_order").alias("earliest"), F.count("*").alias("times"))
+    later = undecided.join(keep(holders.where("times > 1")), "undecided").where("doc_order > earliest")
+    return later.select(undecided.columns)
+
+
 def _anchor_length(width: int) -> int:
     """Longer anchors are shared by chance less often, but a document has more minimizers of them."""
     return (width + 1) // 2
