@@ -6,6 +6,8 @@ return the columns of ``documents``.
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from leafline.llm.line_chunks import remove_repeated_chunks
 from leafline.llm.mixing import emit_copies, plan_mix
 from leafline.llm.pieces import encode_pieces
 from leafline.llm.queries import PIECE_MODEL, STANDARD_MIX, read_documents, tokenizer_file
+from leafline.session import session_builder
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -73,3 +76,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             docs = keep(stage(spark, docs, sf_dir))
         docs = stored(next_to_last(spark, docs, sf_dir))
     return last(spark, docs, sf_dir)
+
+
+def main() -> None:
+    parser = ArgumentParser(description="Turn documents into the token ids of a training mix.")
+    parser.add_argument("data_dir", help="the folder with documents.parquet")
+    parser.add_argument("destination", help="a new folder for the ids, as Parquet")
+    arguments = parser.parse_args()
+    run(session_builder("corpus-pipeline").getOrCreate(), arguments.data_dir).write.parquet(arguments.destination)
+
+
+if __name__ == "__main__":
+    main()
