@@ -126,5 +126,6 @@ class TableStorage(ImageStorage):
 
 def inspect_entries(entries: DataFrame, *, content: bool = False) -> DataFrame:
     """Turn storage entries into image rows."""
-    images = entries.withColumn("header", image_header("content")).drop("link_target")
+    # No filter is pushed below a generator, so one on the header does not parse each image again.
+    images = entries.withColumn("header", F.explode(F.array(image_header("content")))).drop("link_target")
     return images.withColumn("content", image_content(data=F.col("content"))) if content else images.drop("content")

@@ -33,9 +33,10 @@ def nodes(plan: str, name: str) -> int:
 
 
 @pytest.mark.parametrize("query", [scoring.predict_images, images.image_metadata, images.validate_images])
-def test_scoring_parses_headers_without_python_and_shuffles_nothing(spark, small_dir, plan_of, query):
+def test_scoring_parses_each_header_once_without_python_and_shuffles_nothing(spark, small_dir, plan_of, query):
     plan = plan_of(query(spark, small_dir))
     assert (nodes(plan, "Scan"), nodes(plan, "ArrowEvalPython"), nodes(plan, "Exchange")) == (1, 0, 0)
+    assert plan.count("array_repeat") == 1
 
 
 @pytest.mark.parametrize("query", [scoring.stub_classify, images.unprocessed_inbox_files, images.select_input_paths])
