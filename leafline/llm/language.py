@@ -134,10 +134,11 @@ def identify_languages(
 ) -> DataFrame:
     """Add each whole text's nearest language ``lang_pred``, its cosine ``score`` and whether it is ``rejected``.
 
-    A text is rejected if its score is under ``least_closeness`` times what is typical of that language
-    at its length. A text that is null or has no letter is ``und`` with score 0, and is rejected. A model
-    that knows no language calls every text ``und`` and rejects only those. Nothing but the text is looked
-    at and nothing is shuffled. A new column replaces one of the same name.
+    A text is rejected if its score is under ``least_closeness`` times what is typical of that language at
+    its length, by more than the noise of so few n-grams: one over the root of their number. A text that is
+    null or has no letter is ``und`` with score 0, and is rejected. A model that knows no language calls
+    every text ``und`` and rejects only those. Nothing but the text is looked at and nothing is shuffled.
+    A new column replaces one of the same name.
     """
     return _classified(docs, model, least_closeness, text_col, ["lang_pred", "score", "rejected"])
 
@@ -217,13 +218,14 @@ def _classified(docs: DataFrame, model: LanguageModel, closeness: float, text_co
 
 
 def _verdict(model: LanguageModel, features: np.ndarray, counts: np.ndarray, closeness: float) -> dict:
-    length_class = int(counts.sum()).bit_length()
+    length = int(counts.sum())
+    length_class = length.bit_length()
     if not len(features) or not model.languages:
         return {"lang_pred": UNDETERMINED, "score": 0.0, "rejected": not len(features), "length_class": length_class}
     cosines = _unit_weights(features, counts, model.idf) @ model.centroids.take(features, axis=0)
     nearest = cosines.argmax()
     language, score = model.owners[nearest], min(float(cosines[nearest]), 1.0)
-    is_far = score < closeness * float(model.typical[language, length_class])
+    is_far = score < closeness * float(model.typical[language, length_class]) - length**-0.5
     return {"lang_pred": model.languages[language], "score": score, "rejected": is_far, "length_class": length_class}
 
 

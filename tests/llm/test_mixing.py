@@ -77,5 +77,6 @@ def test_empty_table(spark):
 
 
 def test_documents_are_neither_shuffled_nor_sent_to_python(spark, corpus_dir, capsys):
-    plan = plan_of(queries.source_mix(spark, corpus_dir), capsys)
+    plan = plan_of(emit_copies(plan_mix(queries.read_documents(spark, corpus_dir), **queries.STANDARD_MIX)), capsys)
+    assert "documents.parquet" in plan
     assert not any(node in plan for node in ("hashpartitioning", "Python", "Arrow"))
