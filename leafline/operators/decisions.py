@@ -38,7 +38,8 @@ def winning_decisions(decisions: DataFrame) -> DataFrame:
 
 def flag_updates(flags: DataFrame, decisions: DataFrame) -> DataFrame:
     """Per flag that the decisions close, its new label, status and review time in whole seconds."""
-    return _as_updates(winning_decisions(decisions).join(pending(flags), "review_id", "left_semi"))
+    waiting = pending(flags).select("review_id", "run_id")
+    return _as_updates(winning_decisions(decisions).join(waiting, "review_id"), "run_id")
 
 
 def judge_decisions(flags: DataFrame, decisions: DataFrame) -> DataFrame:
@@ -69,6 +70,6 @@ def applied_updates(judged: DataFrame) -> DataFrame:
     return _as_updates(judged.where(F.col("outcome") == APPLIED))
 
 
-def _as_updates(winners: DataFrame) -> DataFrame:
+def _as_updates(winners: DataFrame, *kept: str) -> DataFrame:
     reviewed_at = floor_time(F.col("reviewed_at")).alias("reviewed_at")
-    return winners.select("review_id", F.col("label").alias("human_label"), "status", reviewed_at)
+    return winners.select("review_id", *kept, F.col("label").alias("human_label"), "status", reviewed_at)

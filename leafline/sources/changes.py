@@ -15,10 +15,11 @@ from leafline.schemas import Table
 class Change:
     """Rows to ``remove`` from a table, to ``update`` in it and to ``add`` to it, in that order.
 
-    Each item of ``remove`` is a condition, or a table of values for some of the columns. ``update``
-    has one row per key, with new values for any other columns. Without ``keep_stored``, the added
-    rows replace the whole table. ``is_grouped`` says that the added rows of one bucket lie together
-    already, as a run's do, which spares a shuffle.
+    Each item of ``remove`` is a condition, or a table of values for some of the columns. ``update`` has
+    one row per key, with new values for any other columns. It cannot change the column that deals the
+    table, but giving that spares a search for the rows. Without ``keep_stored``, the added rows replace
+    the whole table. ``is_grouped`` says that the added rows of one bucket lie together already, as a
+    run's do, which spares a shuffle.
     """
 
     table: Table
@@ -31,7 +32,11 @@ class Change:
     @property
     def selections(self) -> list[Column | DataFrame]:
         """What picks the stored rows that this change alters; nothing for a plain append."""
-        return [*self.remove, *([] if self.update is None else [self.update.select(*self.table.key)])]
+        return [*self.remove, *([] if self.update is None else [self.update.select(self._update_key)])]
+
+    @property
+    def _update_key(self) -> list[str]:
+        return [name for name in self.update.columns if name in (*self.table.key, self.table.dealt_by)]
 
     def edited(self, stored: DataFrame) -> DataFrame:
         """Stored rows as they are after the removals and updates."""
@@ -39,7 +44,7 @@ class Change:
             stored = selected(stored, selection, keep=False)
         if self.update is None:
             return stored
-        key = list(self.table.key)
+        key = self._update_key
         columns = [name for name in self.update.columns if name not in key]
         matched = stored.join(self.update.select(*key, F.struct(columns).alias("new")), key, "left")
         return self.table.conform(matched, **{name: f"if(new IS NULL, {name}, new.{name})" for name in columns})
