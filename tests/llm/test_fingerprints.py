@@ -1,6 +1,7 @@
 import random
 from collections import defaultdict
 
+import numpy as np
 import pytest
 
 from leafline.llm import fingerprints
@@ -12,13 +13,16 @@ FIELDS = ["key", "holders", "first_owner", "first_tag"]
 @pytest.mark.parametrize("limits", [{}, {"_COMMON_IN_SENDER": 10**6, "_COMMON_IN_BUCKET": 30, "_PER_BUCKET": 100}])
 def test_all_postings_of_a_key_are_told_the_same(spark, monkeypatch, limits):
     def postings_of(batches):
-        return ({name: batch[name].to_numpy() for name in batch.schema.names} for batch in batches)
+        for batch in batches:
+            keys, owners = batch["keys"].flatten().to_numpy(), batch["owner"].to_numpy()
+            yield {"key": keys, "owner": owners.repeat(10), "tag": np.arange(len(keys)) % 10}
 
     for name, value in limits.items():
         monkeypatch.setattr(fingerprints, name, value)
     chooser = random.Random(0)
     rows = [(2 * int(chooser.paretovariate(0.3)) % 2**60, owner, tag) for owner in range(300) for tag in range(10)]
-    source = spark.createDataFrame(rows + rows[:50], "key long, owner long, tag long")
+    per_owner = [(owner, [key for key, other, _ in rows if other == owner]) for owner in range(300)]
+    source = spark.createDataFrame(per_owner + per_owner[:5] * 40, "owner long, keys array<long>").repartition(3)
     expected, found, answers = defaultdict(list), defaultdict(list), defaultdict(set)
     for key, *posting in rows:
         expected[key].append(tuple(posting))

@@ -102,7 +102,8 @@ def test_models_that_cannot_be_matched_are_refused():
 
 def test_odd_rows_make_the_round_trip(spark):
     rows = [(1, None), (2, ""), (3, " "), (None, "größer\n葉 🌿"), (4, "twice"), (4, "twice"), (5, prose(1, 200_000))]
-    encoded = encode_pieces(table(spark, rows).withColumnRenamed("doc_id", "Token_IDs"), model_path(), verify=True)
+    docs = table(spark, rows).withColumnRenamed("doc_id", "Token_IDs")
+    encoded = encode_pieces(docs, model_path(), check_parity=True, check_round_trip=True)
     result = decode_pieces(encoded, model_path())
     assert "Token_IDs" not in result.columns
     found = result.collect()
