@@ -69,28 +69,33 @@ def export_per_run(rows: DataFrame, order_by: str, root: str, name: str, file_fo
 
 def _publish(written: str, destination: str, file_format: str) -> None:
     """Number the parts that Spark has written and put them in place, by renames alone. Safe to repeat at any point."""
-    ready = f"{written}/ready"
+    numbered, ready = f"{written}/numbered", f"{written}/ready"
     parts = [name for name, _ in filesystem.scan(written) if name.startswith("part-")]
     parts.sort(key=lambda part: (int(part.split("-")[1]), part))
-    for number, part in enumerate(parts, start=sum(1 for _ in filesystem.scan(ready))):
-        filesystem.rename(f"{written}/{part}", f"{ready}/part-{number:06d}.{file_format}")
-    if not filesystem.exists(ready):
-        return
-
+    for number, part in enumerate(parts, start=sum(1 for _ in filesystem.scan(numbered))):
+        filesystem.rename(f"{written}/{part}", f"{numbered}/part-{number:06d}.{file_format}")
+    if filesystem.exists(numbered):
+        _set_aside(destination)
+        # From here on, a second attempt must not take the parts in the destination for earlier ones.
+        filesystem.rename(numbered, ready)
+    if filesystem.exists(destination):
+        for part, _ in list(filesystem.scan(ready)):
+            filesystem.rename(f"{ready}/{part}", f"{destination}/{part}")
+    elif filesystem.exists(ready):
+        filesystem.rename(ready, destination)
+
+
+def _set_aside(destination: str) -> None:
+    """Move an earlier export out of the way: as a whole folder if that holds nothing else, and otherwise by parts."""
     parent, name = posixpath.split(destination)
-    set_aside = f"{parent}/{REPLACED}/{name}-{uuid.uuid4().hex[:12]}"
+    kept_at = f"{parent}/{REPLACED}/{name}-{uuid.uuid4().hex[:12]}"
     present = [entry for entry, _ in filesystem.scan(destination)]
     earlier = [entry for entry in present if _OWN_PART.fullmatch(entry)]
-    if earlier == present:
-        if filesystem.stat(destination)[0] == filesystem.DIR:
-            filesystem.rename(destination, set_aside)
-        filesystem.move_once(ready, destination)
-        return
-    # The folder holds other files too, and must stay where it is.
-    for part in earlier:
-        filesystem.rename(f"{destination}/{part}", f"{set_aside}/{part}")
-    for part, _ in list(filesystem.scan(ready)):
-        filesystem.rename(f"{ready}/{part}", f"{destination}/{part}")
+    if earlier and earlier == present:
+        filesystem.rename(destination, kept_at)
+    else:
+        for part in earlier:
+            filesystem.rename(f"{destination}/{part}", f"{kept_at}/{part}")
 
 
 def read_csv(spark: SparkSession, source: str, schema: str, line_end: str | None = "\n") -> DataFrame:

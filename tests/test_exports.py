@@ -2,11 +2,12 @@
 
 import csv
 import random
+from contextlib import suppress
 
 import pytest
 from pyspark.sql import functions as F
 
-from leafline.sources import exports
+from leafline.sources import exports, filesystem
 from tests.builders import at, files_below, frame, lay_out, values
 
 SCHEMA = "text string, id int, time timestamp_ntz"
@@ -53,6 +54,19 @@ def test_a_repeated_export_leaves_no_old_or_empty_part(spark, tmp_path):
     assert len(csv_lines(earlier)) == 8
 
 
+@pytest.mark.parametrize("others", [{}, {"README": b"not ours"}])
+@pytest.mark.parametrize("renames", range(9))
+def test_publishing_can_be_repeated_after_a_stop_at_any_rename(tmp_path, monkeypatch, others, renames):
+    written = lay_out(tmp_path / "written", {f"part-0000{number}-x.csv": b"%d" % number for number in range(3)})
+    destination = lay_out(tmp_path / "ids.csv", others | {"part-000000.csv": b"old", "part-000007.csv": b"old"})
+    allowed = [filesystem.rename] * renames
+    with monkeypatch.context() as patch, suppress(IndexError):
+        patch.setattr(filesystem, "rename", lambda *ends: allowed.pop()(*ends))
+        exports._publish(str(written), str(destination), exports.CSV)
+    exports._publish(str(written), str(destination), exports.CSV)
+    assert files_below(destination) == others | {f"part-00000{number}.csv": b"%d" % number for number in range(3)}
+
+
 def test_an_empty_export_has_its_header(spark, tmp_path):
     exports.export_table(frame(spark, SCHEMA, []), tmp_path)
     assert files_below(tmp_path) == {"part-000000.csv": b"text,id,time\n"}
