@@ -21,8 +21,8 @@ HEADER_TYPE = pa.struct(
 _LARGEST_SIDE = 2**31 - 1
 
 # PNG: the signature, the start of the IHDR chunk, and the colour mode of each colour type.
-_PNG_START = b"\x89PNG\r\n\x1a\n\x00\x00\x00\x0dIHDR"
-_PNG_HEADER_BYTES = 33
+PNG_START = b"\x89PNG\r\n\x1a\n\x00\x00\x00\x0dIHDR"
+PNG_HEADER_BYTES = 33
 _PNG_MODES = {0: "L", 2: "RGB", 3: "P", 4: "LA", 6: "RGBA"}
 
 # JPEG: the signature, the markers that matter, and the colour mode for each number of components.
@@ -51,7 +51,7 @@ def image_header(content: str) -> Column:
         (start, steps) -> if(start <= 0, start, aggregate(array_repeat(0, steps), start, (at, unused) -> {step})),
         stop -> if(stop = 0, NULL, {jpeg}))"""
     found = f"""CASE WHEN startswith(image, {_literal(_JPEG_START)}) THEN {walk}
-        WHEN startswith(image, {_literal(_PNG_START)}) AND length(image) >= {_PNG_HEADER_BYTES} THEN {png} END"""
+        WHEN startswith(image, {_literal(PNG_START)}) AND length(image) >= {PNG_HEADER_BYTES} THEN {png} END"""
     has_sides = f"least(it.width, it.height) > 0 AND greatest(it.width, it.height) <= {_LARGEST_SIDE}"
     # Bound to a lambda's variable, the bytes are taken from the row once rather than at every use.
     headers = f"filter(transform(array(`{content}`), image -> {found}), it -> it.mode IS NOT NULL AND {has_sides})"
@@ -77,9 +77,9 @@ def _literal(content: bytes) -> str:
 
 def read_header(image: BinaryIO) -> Header | None:
     """The header of an open image, or ``None``. Content alone decides the format."""
-    start = image.read(_PNG_HEADER_BYTES)
-    if start.startswith(_PNG_START) and len(start) == _PNG_HEADER_BYTES:
-        width, height, colour_type = struct.unpack_from(">IIxB", start, len(_PNG_START))
+    start = image.read(PNG_HEADER_BYTES)
+    if start.startswith(PNG_START) and len(start) == PNG_HEADER_BYTES:
+        width, height, colour_type = struct.unpack_from(">IIxB", start, len(PNG_START))
         image_format, mode = "PNG", _PNG_MODES.get(colour_type)
     elif start.startswith(_JPEG_START) and (frame := _jpeg_frame(image)):
         height, width, components = struct.unpack_from(">xHHB", frame)

@@ -7,9 +7,13 @@ first copy each distinct image into a scratch folder, under the digest of its by
 from __future__ import annotations
 
 import hashlib
+import os
+import posixpath
 import shutil
+import zlib
 from collections.abc import Callable, Iterator
 from contextlib import suppress
+from typing import BinaryIO
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from leafline.functions.headers import PNG_HEADER_BYTES, PNG_START
 from leafline.session import defaults
 from leafline.sources import filesystem
 from leafline.sources.shared import as_table, shared_root
@@ -27,6 +32,10 @@ from leafline.sources.storage import open_content
 _PIXELS_PER_BYTE = 8 * 1032
 # Left alone, Spark would give a task only 32 files, however small.
 _MANY_SMALL_FILES = {"spark.sql.files.openCostInBytes": "65536"}
+# Bit depth and colour type of 16-bit grey PNG, without and with alpha, and of the 8-bit pixels of the same size.
+_EIGHT_BIT_LAYOUTS = {(16, 0): (8, 4), (16, 4): (8, 6)}
+# Ends the name of a folder of such images, in which only the first plane counts.
+_GREY_SUFFIX = "-grey"
 
 
 def with_pixel_summary(
@@ -70,15 +79,38 @@ def _stage(folder: str, content: dict | None) -> str | None:
         return None
     with source:
         digest = hashlib.file_digest(source, "sha256").hexdigest()
-        if not filesystem.exists(copy := f"{folder}/{digest[:2]}/{digest}"):
-            source.seek(0)
+        start = _eight_bit_start(source)
+        if not filesystem.exists(copy := f"{folder}/{digest[:2]}{_GREY_SUFFIX if start else ''}/{digest}"):
             with filesystem.create_file(copy) as sink:
+                sink.write(start)
                 shutil.copyfileobj(source, sink)
     return digest
 
 
+def _eight_bit_start(source: BinaryIO) -> bytes:
+    """A new start for a 16-bit grey PNG, and nothing for other images. Leaves the file where its rest begins.
+
+    Spark would keep the low byte of each grey level. Declared as 8-bit pixels with twice the planes, the
+    same compressed data gives the high bytes as the first plane.
+    """
+    source.seek(0)
+    header = source.read(PNG_HEADER_BYTES)
+    layout = _EIGHT_BIT_LAYOUTS.get(tuple(header[24:26]))
+    if layout is None or not header.startswith(PNG_START):
+        source.seek(0)
+        return b""
+    # The chunks before the pixels describe the old layout, and are left out.
+    chunk_start = b""
+    with suppress(OSError):
+        while len(chunk_start := source.read(8)) == 8 and not chunk_start.endswith(b"IDAT"):
+            source.seek(int.from_bytes(chunk_start[:4]) + 4, os.SEEK_CUR)
+    fields = header[12:24] + bytes(layout) + header[26:29]
+    return header[:12] + fields + zlib.crc32(fields).to_bytes(4) + chunk_start
+
+
 def _as_pixels(image: pa.StructScalar) -> np.ndarray:
     """A view, not a copy, of Spark's grey, BGR or BGRA bytes."""
     height, width = image["height"].as_py(), image["width"].as_py()
     planes = np.frombuffer(image["data"].as_buffer(), np.uint8).reshape(height, width, -1)
-    return np.broadcast_to(planes[..., 2::-1], (height, width, 3))
+    is_grey = posixpath.dirname(image["origin"].as_py()).endswith(_GREY_SUFFIX)
+    return np.broadcast_to(planes[..., 2::-1][..., : 1 if is_grey else 3], (height, width, 3))

@@ -2,6 +2,7 @@
 
 import io
 import random
+import zlib
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,7 @@ from tests.images import (
     jpeg_header,
     jpeg_segment,
     png,
+    png_chunk,
     png_header,
 )
 
@@ -86,6 +88,21 @@ def test_lossless_pixels_come_back_in_order_and_as_rgb(spark):
     assert all(np.array_equal(image, gradient()) for image in gradients) and (brown == BROWN).all()
 
 
+def test_sixteen_bit_pngs_give_their_high_bytes(spark):
+    samples = np.random.default_rng(0).integers(2**16, size=(5, 7, 4)).astype(">u2")
+
+    def deep(colour_type, planes, extra=b""):
+        data = zlib.compress(b"".join(b"\x00" + row.tobytes() for row in samples[..., :planes]))
+        return png_header(7, 5, colour_type, depth=16) + extra + png_chunk(b"IDAT", data) + png_chunk(b"IEND", b"")
+
+    transparent, endless = png_chunk(b"tRNS", bytes(2)), b"\x7f\xff\xff\xfftEXt"
+    *greys, colour, broken = decoded(
+        spark, [deep(0, 1), deep(0, 1, transparent), deep(4, 2), deep(2, 3), deep(0, 1, endless)]
+    )
+    assert all(np.array_equal(image, (samples[..., :1] >> 8).repeat(3, axis=2)) for image in greys)
+    assert np.abs(colour - (samples[..., :3] >> 8)).max() <= 1 and broken is None
+
+
 def test_a_progressive_jpeg_is_read_to_its_last_scan(spark):
     plain, progressive = decoded(
         spark, [encoded_by_java(spark, gradient(), "jpeg", progressive=on) for on in (False, True)]
