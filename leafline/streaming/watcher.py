@@ -4,6 +4,7 @@ Its state is tables of stretches rather than per-key streaming state. A late obs
 a stretch that ended long ago, which a table can take in exactly, and a path that is rewritten all
 the time need not pass through a single task. The tables are dealt by path. Observations that arrive
 in order need only their paths' open stretches; the closed ones and the log are read for late ones alone.
+A release looks only at the paths whose verdict those observations have changed.
 """
 
 from __future__ import annotations
@@ -41,6 +42,9 @@ RELEASES = Table(
 # the path should have been released, or null if it should not have been yet.
 OVERTURNED_RELEASES = Table("overturned_releases", {**RELEASES.columns, "settled_at": "timestamp_ntz"}, ("path",))
 
+# The paths that have settled, or settled otherwise than was thought, since the last release. They may repeat.
+CHANGED_VERDICTS = Table("changed_verdicts", {"path": "string"})
+
 LAST_POLL = Table("last_poll", OBSERVATIONS.columns, key=("path",))
 
 
@@ -135,10 +139,12 @@ class InboxWatcher:
 
         # A late path's stretches are all at hand. For the others, the open one sums up those before it.
         untouched = earlier.join(late, "path", "left_semi").join(outdated, outdated.columns, "left_anti")
-        now_open = stability.still_open(revised.unionByName(untouched), ongoing.where("last_seen < earliest"))
+        now_open = keep(stability.still_open(revised.unionByName(untouched), ongoing.where("last_seen < earliest")))
+        before = ongoing.select("path", F.col("settled_at").alias("settled_before"))
         return [
             Change(CLOSED_STRETCHES, stability.closed(revised), remove=[outdated]),
             Change(OPEN_STRETCHES, now_open, remove=[ongoing.select("path")]),
+            Change(CHANGED_VERDICTS, now_open.join(before, "path", "left").where("NOT settled_at <=> settled_before")),
         ]
 
     def _release(self) -> None:
@@ -146,13 +152,7 @@ class InboxWatcher:
         base = self.state.snapshot()
         self._announce(base)
         batch_id = base.last_batch(OBSERVATIONS.name)
-        if not base.has_batch(RELEASES.name, batch_id):
-            verdicts, released = base.read(OPEN_STRETCHES).select("path", "settled_at"), base.read(RELEASES)
-            due = verdicts.dropna().join(released, "path", "left_anti")
-            changes = [Change(RELEASES, RELEASES.conform(due, ready_at="settled_at", batch_id=F.lit(batch_id)))]
-            if not base.is_empty(RELEASES):
-                wrong = released.join(verdicts, "path").where("NOT settled_at <=> ready_at")
-                changes.append(Change(OVERTURNED_RELEASES, wrong, keep_stored=False))
+        if not base.has_batch(RELEASES.name, batch_id) and (changes := _release_changes(base, batch_id)):
             self._announce(self.state.commit(base, changes, {RELEASES.name: batch_id}))
 
     def _announce(self, state: Snapshot) -> None:
@@ -165,6 +165,25 @@ class InboxWatcher:
         filesystem.write_text(note, str(batch_id))
 
 
+def _release_changes(base: Snapshot, batch_id: int) -> list[Change]:
+    """The first release judges every path. Later ones judge the ``CHANGED_VERDICTS``, if there are any."""
+
+    def releasing(verdicts: DataFrame) -> list[Change]:
+        due = RELEASES.conform(verdicts.dropna(subset="settled_at"), ready_at="settled_at", batch_id=F.lit(batch_id))
+        return [Change(RELEASES, due), Change(CHANGED_VERDICTS, keep_stored=False)]
+
+    if base.is_empty(RELEASES):
+        return releasing(base.read(OPEN_STRETCHES))
+    if base.is_empty(CHANGED_VERDICTS):
+        return []
+    changed = base.read(CHANGED_VERDICTS)
+    verdicts = base.read_matching(OPEN_STRETCHES, changed).select("path", "settled_at")
+    released = base.read_matching(RELEASES, changed)
+    wrong = released.join(verdicts, "path").where("NOT settled_at <=> ready_at")
+    overturning = Change(OVERTURNED_RELEASES, wrong, remove=[changed])
+    return [*releasing(verdicts.join(released, "path", "left_anti")), overturning]
+
+
 def _log_for(base: Snapshot, points: DataFrame) -> DataFrame:
     """The part of the observation log that late arrivals reach back to; usually none of it."""
     late = points.where("is_late")

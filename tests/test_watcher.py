@@ -117,6 +117,27 @@ def test_looks_that_arrive_in_order_read_no_history(spark, tmp_path, monkeypatch
         assert (CLOSED_STRETCHES in tables_read, OBSERVATIONS in tables_read) == (is_late, is_late)
 
 
+def test_a_release_reads_only_the_buckets_of_the_paths_that_settled(spark, tmp_path, monkeypatch):
+    buckets_read, read = {}, Snapshot.read
+
+    def noting(snapshot, table, buckets=None):
+        buckets_read.setdefault(table, set()).update(range(snapshot.buckets) if buckets is None else buckets)
+        return read(snapshot, table, buckets)
+
+    def cost_of(names, seconds):
+        buckets_read.clear()
+        deliver(tmp_path, OBSERVATIONS, [(f"inbox/{name}.jpg", 1, 1, at(time)) for name in names for time in seconds])
+        watcher.catch_up(stream_table(spark, tmp_path, OBSERVATIONS))
+        return [len(buckets_read.get(table, ())) for table in (stability.OPEN_STRETCHES, RELEASES)]
+
+    monkeypatch.setattr(Snapshot, "read", noting)
+    watcher = InboxWatcher(spark, tmp_path / "state")
+    cost_of(range(40), [0, 4])
+    assert cost_of(["new"], [5]) == [1, 0]
+    assert cost_of(["new"], [9]) == [1, 1]
+    assert bag(watcher.state.read(RELEASES), "batch_id") == [0] * 40 + [2]
+
+
 def test_a_polled_folder_is_ingested_once_it_settles(spark, tmp_path, monkeypatch):
     root = lay_out(tmp_path / "images", {"inbox/img_1.jpg": png(), "inbox/slow.png": b"", "inbox/brief.png": b""})
     job = BatchJob(FolderStorage(spark, root), TableStore(spark, tmp_path / "store"), tmp_path / "outputs")
