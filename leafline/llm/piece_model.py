@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import re
 import struct
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from tokenizers import Tokenizer, models, normalizers, pre_tokenizers
+from tokenizers import AddedToken, Tokenizer, models, normalizers, pre_tokenizers
 
 from leafline.llm.word_cache import separators_outside
 
@@ -17,6 +19,8 @@ MARKER = "▁"
 # The kinds of pieces and of models, as numbered in sentencepiece_model.proto.
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = range(1, 7)
 UNIGRAM, BPE = 1, 2
+# What a unigram model scores for each byte of a user-defined piece after the first.
+_USER_DEFINED_BONUS = 0.1
 
 
 @dataclass(frozen=True)
@@ -53,7 +57,7 @@ class PieceModel:
         unsupported = {
             "no unknown piece": UNKNOWN not in model.kinds,
             "a word or character algorithm": model.algorithm not in (UNIGRAM, BPE),
-            "user-defined or unused pieces": USER_DEFINED in model.kinds or UNUSED in model.kinds,
+            "unused pieces": UNUSED in model.kinds,
             "white space as a suffix": trainer.get(24, False),
             "unescaped white space": not normalizer.get(5, True),
             "a denormalizer": denormalizer.get(2),
@@ -62,13 +66,17 @@ class PieceModel:
             raise ValueError(f"Cannot use a SentencePiece model with {' and '.join(found)}")
         return model
 
+    @cached_property
+    def user_defined(self) -> list[str]:
+        """The pieces that are taken whole wherever a text spells them, the longest first."""
+        pieces = (piece for piece, kind in zip(self.pieces, self.kinds) if kind == USER_DEFINED)
+        return sorted(pieces, key=len, reverse=True)
+
     def normalise(self, texts: pa.Array) -> pa.Array:
         """The steps that need a whole text: the character map, extra spaces and the dummy prefix."""
         texts = texts.cast(pa.string()).fill_null("")
         if self.character_map:
-            texts = pa.array(
-                map(normalizers.Precompiled(self.character_map).normalize_str, texts.to_pylist()), pa.string()
-            )
+            texts = pa.array(self._mapped(texts.to_pylist()), pa.string())
         if self.removes_extra_spaces:
             texts = pc.utf8_rtrim(pc.utf8_ltrim(pc.replace_substring_regex(texts, " {2,}", " "), " "), f" {MARKER}")
         if self.adds_dummy_prefix:
@@ -81,13 +89,7 @@ class PieceModel:
         # No text may spell a control piece. After the marker is put in, none can spell a name with a space.
         names = [f" {piece}" if kind in (UNKNOWN, CONTROL) else piece for piece, kind in zip(self.pieces, self.kinds)]
         if self.algorithm == UNIGRAM:
-            lowest = min(self._normal_scores().values(), default=0.0)
-            # Byte pieces must keep their names, so they are made dearer than spelling the name out.
-            scores = [
-                {NORMAL: score, BYTE: 6 * (lowest - 10)}.get(kind, lowest)
-                for score, kind in zip(self.scores, self.kinds)
-            ]
-            model = models.Unigram(list(zip(names, scores)), unknown, self.byte_fallback)
+            model = models.Unigram(list(zip(names, self._unigram_scores())), unknown, self.byte_fallback)
         else:
             ids = {name: number for number, name in enumerate(names)}
             model = models.BPE(
@@ -95,11 +97,16 @@ class PieceModel:
             )
         tokenizer = Tokenizer(model)
         tokenizer.pre_tokenizer = pre_tokenizers.Metaspace(MARKER, prepend_scheme="never", split=False)
+        if self.algorithm == BPE and self.user_defined:
+            # Added tokens are cut out before any merge, and keep the ids that the vocabulary has for them.
+            tokenizer.normalizer = normalizers.Replace(" ", MARKER)
+            reachable = (piece for piece in self.user_defined if " " not in piece)
+            tokenizer.add_tokens([AddedToken(piece, normalized=True) for piece in reachable])
         return tokenizer
 
     def separators(self) -> str:
         """The characters that no piece joins to the word before them."""
-        return separators_outside(piece.replace(MARKER, " ") for piece in self._normal_scores())
+        return separators_outside(piece.replace(MARKER, " ") for piece in [*self._normal_scores(), *self.user_defined])
 
     def surfaces(self) -> list[bytes]:
         """What each id contributes to a decoded text."""
@@ -111,6 +118,22 @@ class PieceModel:
 
         return list(map(surface, self.pieces, self.kinds))
 
+    def _mapped(self, texts: list[str]) -> Iterator[str]:
+        """The texts after the character map, which leaves user-defined pieces as they are."""
+        apply_map = normalizers.Precompiled(self.character_map).normalize_str
+        protected = re.compile(f"({'|'.join(map(re.escape, self.user_defined))})")
+        for text in texts:
+            parts = protected.split(text) if self.user_defined else [text]
+            parts[::2] = map(apply_map, parts[::2])
+            yield "".join(parts)
+
+    def _unigram_scores(self) -> Iterator[float]:
+        """Byte pieces must keep their names, so they are made dearer than spelling the name out."""
+        lowest = min(self._normal_scores().values(), default=0.0)
+        for piece, score, kind in zip(self.pieces, self.scores, self.kinds):
+            bonus = _USER_DEFINED_BONUS * (len(piece.encode()) - 1)
+            yield {NORMAL: score, USER_DEFINED: bonus, BYTE: 6 * (lowest - 10)}.get(kind, lowest)
+
     def _normal_scores(self) -> dict[str, float]:
         return {piece: score for piece, score, kind in zip(self.pieces, self.scores, self.kinds) if kind == NORMAL}
 

@@ -34,7 +34,8 @@ class PieceCodec:
 
     @cached_property
     def _words(self) -> WordCache:
-        words, probes = WordCache(self._model.tokenizer(), self._model.separators()), pa.array(_PROBES)
+        words = WordCache(self._model.tokenizer(), self._model.separators())
+        probes = pa.array([*_PROBES, *(f"a{piece}b" for piece in self._model.user_defined)])
         if not all(self.has_parity(probes, as_lists(*words.encode(self._model.normalise(probes))))):
             raise ValueError("The rebuilt tokenizer does not encode this model as SentencePiece does")
         return words

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 
 from leafline.llm import queries
-from leafline.llm.piece_model import PieceModel
+from leafline.llm.piece_model import USER_DEFINED, PieceModel
 from leafline.llm.pieces import PieceCodec, decode_pieces, encode_pieces
 from tests.llm.corpora import assert_carried, prose, table
 
@@ -62,7 +62,7 @@ def as_unigram(model):
 
 
 @cache
-def variant(name):
+def variant(name, user_defined=()):
     """The given model's vocabulary under other settings: our codec, and the sentencepiece library's."""
     given = Path(model_path()).read_bytes()
     normaliser = SentencePieceNormalizer(rule_name="nmt_nfkc").serialized_normalizer_spec()
@@ -72,6 +72,7 @@ def variant(name):
         "normalising": given + message(3, normaliser + b"\x18\x01\x20\x01\x28\x01"),
         "unigram": as_unigram(PieceModel.parse(given)),
     }[name]
+    content += b"".join(message(1, message(1, piece.encode()) + bytes([0x18, USER_DEFINED])) for piece in user_defined)
     return PieceCodec(content), SentencePieceProcessor(model_proto=content)
 
 
@@ -85,6 +86,20 @@ def test_parity_with_the_sentencepiece_library(name, texts):
     assert codec.decode(ids).to_pylist() == [original.decode(own) for own in ids.to_pylist()]
 
 
+# Markers that are made up for the test. They begin alike, hold a space, or hold what a normaliser would change.
+MARKERS = ("<turn>", "<turn>!", "<end▁of▁turn>", "[ﬁn]", "\n\n")
+
+
+@pytest.mark.parametrize("name", ["as given", "normalising", "unigram"])
+@settings(deadline=None, database=None, derandomize=True, max_examples=300)
+@given(parts=st.lists(st.sampled_from(FRAGMENTS) | st.sampled_from([*MARKERS, "<end of turn>", "<turn"]), max_size=12))
+def test_user_defined_pieces_are_taken_whole(name, parts):
+    (codec, original), text = variant(name, MARKERS), "".join(parts)
+    ids = codec.encode(pa.array([text, "a<turn>b"]))
+    assert ids[0].as_py() == original.encode(text) and original.piece_to_id("<turn>") in ids[1].as_py()
+    assert codec.decode(ids)[0].as_py() == original.decode(original.encode(text))
+
+
 @settings(deadline=None, database=None, derandomize=True, max_examples=300)
 @given(st.lists(st.integers(0, 300) | st.integers(0, 31_999), max_size=8))
 def test_any_ids_decode_as_in_the_sentencepiece_library(ids):
