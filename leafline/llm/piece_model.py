@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 import struct
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -12,6 +11,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import AddedToken, Tokenizer, models, normalizers, pre_tokenizers
 
+from leafline.llm.character_map import CharacterMap
 from leafline.llm.word_cache import separators_outside
 
 MARKER = "▁"
@@ -68,15 +68,14 @@ class PieceModel:
 
     @cached_property
     def user_defined(self) -> list[str]:
-        """The pieces that are taken whole wherever a text spells them, the longest first."""
-        pieces = (piece for piece, kind in zip(self.pieces, self.kinds) if kind == USER_DEFINED)
-        return sorted(pieces, key=len, reverse=True)
+        """The pieces that are taken whole wherever a text spells them."""
+        return [piece for piece, kind in zip(self.pieces, self.kinds) if kind == USER_DEFINED]
 
     def normalise(self, texts: pa.Array) -> pa.Array:
         """The steps that need a whole text: the character map, extra spaces and the dummy prefix."""
         texts = texts.cast(pa.string()).fill_null("")
         if self.character_map:
-            texts = pa.array(self._mapped(texts.to_pylist()), pa.string())
+            texts = pa.array(map(self._replacements.apply, texts.to_pylist()), pa.string())
         if self.removes_extra_spaces:
             texts = pc.utf8_rtrim(pc.utf8_ltrim(pc.replace_substring_regex(texts, " {2,}", " "), " "), f" {MARKER}")
         if self.adds_dummy_prefix:
@@ -118,14 +117,9 @@ class PieceModel:
 
         return list(map(surface, self.pieces, self.kinds))
 
-    def _mapped(self, texts: list[str]) -> Iterator[str]:
-        """The texts after the character map, which leaves user-defined pieces as they are."""
-        apply_map = normalizers.Precompiled(self.character_map).normalize_str
-        protected = re.compile(f"({'|'.join(map(re.escape, self.user_defined))})")
-        for text in texts:
-            parts = protected.split(text) if self.user_defined else [text]
-            parts[::2] = map(apply_map, parts[::2])
-            yield "".join(parts)
+    @cached_property
+    def _replacements(self) -> CharacterMap:
+        return CharacterMap(self.character_map, protected=self.user_defined)
 
     def _unigram_scores(self) -> Iterator[float]:
         """Byte pieces must keep their names, so they are made dearer than spelling the name out."""

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 
 from leafline.llm import queries
-from leafline.llm.piece_model import USER_DEFINED, PieceModel
+from leafline.llm.piece_model import MARKER, USER_DEFINED, PieceModel
 from leafline.llm.pieces import PieceCodec, decode_pieces, encode_pieces
 from tests.llm.corpora import assert_carried, prose, table
 
@@ -34,6 +34,7 @@ FRAGMENTS = [
     "ﬁ",
     " ",
     "\0",
+    "\N{COMBINING ACUTE ACCENT}",
 ]
 TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=12).map("".join), min_size=1, max_size=6)
 
@@ -51,6 +52,11 @@ def message(number, content):
     return bytes([number << 3 | 2, *length, size]) + content
 
 
+def normalising(normaliser):
+    """Settings with this normaliser's rules, a dummy prefix and no extra spaces."""
+    return message(3, normaliser.serialized_normalizer_spec() + b"\x18\x01\x20\x01\x28\x01")
+
+
 def as_unigram(model):
     """The model's pieces with byte fallback, and with log probabilities that are made up for the test."""
     chooser = random.Random(0)
@@ -65,11 +71,10 @@ def as_unigram(model):
 def variant(name, user_defined=()):
     """The given model's vocabulary under other settings: our codec, and the sentencepiece library's."""
     given = Path(model_path()).read_bytes()
-    normaliser = SentencePieceNormalizer(rule_name="nmt_nfkc").serialized_normalizer_spec()
     content = {
         "as given": given,
         "no dummy prefix": given + message(3, b"\x18\x00"),
-        "normalising": given + message(3, normaliser + b"\x18\x01\x20\x01\x28\x01"),
+        "normalising": given + normalising(SentencePieceNormalizer(rule_name="nmt_nfkc")),
         "unigram": as_unigram(PieceModel.parse(given)),
     }[name]
     content += b"".join(message(1, message(1, piece.encode()) + bytes([0x18, USER_DEFINED])) for piece in user_defined)
@@ -86,6 +91,17 @@ def test_parity_with_the_sentencepiece_library(name, texts):
     assert codec.decode(ids).to_pylist() == [original.decode(own) for own in ids.to_pylist()]
 
 
+@pytest.mark.parametrize("rule_name", ["nmt_nfkc", "nfkc_cf"])
+def test_the_character_map_takes_the_longest_rule_and_loses_no_mark(rule_name):
+    original, chooser = SentencePieceNormalizer(rule_name=rule_name), random.Random(0)
+    model = PieceModel.parse(Path(model_path()).read_bytes() + normalising(original))
+    characters = "aE <\n\r\x7f\xa0²™ﬁＡｶﾞ葉🌿\u0301\u0302\u0323\u0338\u1100\u1161\u11a8\u200d\ufe0f"
+    texts = ["".join(chooser.choices(characters, k=chooser.randrange(9))) for _ in range(5000)]
+    texts.append("".join(map(chr, [*range(0xD800), *range(0xE000, 0x30000)])))
+    normalised = [text.replace(" ", MARKER) for text in model.normalise(pa.array(texts)).to_pylist()]
+    assert normalised == list(map(original.normalize, texts))
+
+
 # Markers that are made up for the test. They begin alike, hold a space, or hold what a normaliser would change.
 MARKERS = ("<turn>", "<turn>!", "<end▁of▁turn>", "[ﬁn]", "\n\n")
 
