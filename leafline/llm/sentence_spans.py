@@ -31,9 +31,10 @@ def remove_repeated_spans(
     """Remove the sentences that a repeated span covers, except at its first place by id and position.
 
     A span is any run of ``span_sentences`` sentences, compared by 128 hash bits without the white space
-    around each. Spans under ``min_span_bytes`` recur by chance and are ignored. A shorter run that has
-    ``long_span_bytes`` is a span too, so that a passage of few, long sentences is caught. A repeat
-    within one document goes like any other.
+    around each. Under ``min_span_bytes`` it would recur by chance, so it takes in further sentences until
+    it has as many. Fewer sentences are a span too if they have ``long_span_bytes``, alone or filled up
+    from the adjoining end of one neighbour. That catches passages of few, long sentences, and those that
+    begin or end in the middle of one. Only whole sentences go. A repeat within one document goes like any other.
 
     Returns every row with its remaining sentences as the text, ``sentences_removed``, and
     ``removed_spans``, the maximal removed runs as half-open sentence numbers. Null and empty texts
@@ -44,9 +45,15 @@ def remove_repeated_spans(
     corpus = Documents(docs, id_col, text_col)
     sentences = F.regexp_extract_all("text", F.lit(SENTENCE), 0)
     content, place = ["hash", "second_hash"], F.struct(*IDENTITY, "start")
+    bare = F.transform(sentences, lambda sentence: F.btrim(sentence, F.lit(_WHITE_SPACE)).cast("binary"))
+
+    def hashed_spans(own: Column) -> Column:
+        sizes = F.transform(own, lambda sentence: F.octet_length(sentence))
+        outlines = let(sizes, lambda known: _outlines(known, span_sentences, min_span_bytes, long_span_bytes))
+        return F.transform(outlines, lambda outline: _hashed(own, outline))
+
     with work_tables(corpus.spark) as keep:
-        hashed = let(F.transform(sentences, _hashed), lambda own: _spans(own, span_sentences, long_span_bytes))
-        spans = keep(corpus.texts.select(*IDENTITY, F.inline(hashed)).where(F.col("bytes") >= min_span_bytes))
+        spans = keep(corpus.texts.select(*IDENTITY, F.inline(let(bare, hashed_spans))))
         counted = spans.groupBy(*content).agg(F.min(place).alias("first"), F.count("*").alias("occurrences"))
         repeats = spans.join(keep(counted.where("occurrences > 1")), content).where(place != F.col("first"))
         cuts = stored(repeats.groupBy(*IDENTITY).agg(merged(F.collect_set(F.struct("start", "stop"))).alias("cuts")))
@@ -65,29 +72,45 @@ def remove_repeated_spans(
     return corpus.restore(result, "sentences_removed", "removed_spans")
 
 
-def _hashed(sentence: Column) -> Column:
-    def describe(bare: Column) -> Column:
-        size = F.octet_length(bare)
-        return F.struct(
-            F.xxhash64(bare).alias("hash"), F.xxhash64(size, bare).alias("second_hash"), size.alias("bytes")
-        )
+def _outlines(sizes: Column, full_length: int, min_bytes: int, long_bytes: int) -> Column:
+    """The spans over sentences of these sizes: ``start``, ``stop``, and the bytes taken ``before`` and ``after``."""
 
-    return let(F.btrim(sentence.cast("binary"), F.lit(_WHITE_SPACE.encode())), describe)
+    def starting_at(start: Column) -> Column:
+        def size(length: int) -> Column:
+            return sum((F.get(sizes, start + n) for n in range(1, length)), sizes[start])
 
+        def outline(length: Column | int, before: Column | int = 0, after: Column | int = 0) -> Column:
+            margins = F.lit(before).alias("before"), F.lit(after).alias("after")
+            return F.struct(start.alias("start"), (start + length).alias("stop"), *margins)
 
-def _spans(sentences: Column, full_length: int, long_bytes: int) -> Column:
-    """For each of the ``_hashed`` sentences, the span that starts with it; null where the text ends too soon."""
+        fewer = range(1, full_length)
+        enough = _count_to_reach(F.slice(sizes, start + 1, min_bytes), min_bytes)
+        full = F.when(size(full_length) >= min_bytes, full_length).when(size(full_length) < min_bytes, enough)
+        outlines = [outline(F.coalesce(*(F.when(size(length) >= long_bytes, length) for length in fewer), full))]
+        for length in fewer:
+            lacking = long_bytes - size(length)
+            outlines.append(F.when(lacking.between(1, F.get(sizes, start - 1)), outline(length, before=lacking)))
+            outlines.append(F.when(lacking.between(1, F.get(sizes, start + length)), outline(length, after=lacking)))
+        return F.filter(F.array(*outlines), lambda one: one["stop"].isNotNull())
 
-    def starting_at(start: Column) -> Column:
-        def size(length: int) -> Column:
-            return sum((F.get(sentences, start + n)["bytes"] for n in range(1, length)), sentences[start]["bytes"])
+    return F.flatten(F.transform(indexes(F.size(sizes)), starting_at))
+
+
+def _count_to_reach(sizes: Column, total: int) -> Column:
+    """How many of the first sizes add up to the total; null if all of them do not."""
 
-        def span(length: int) -> Column:
-            own = [F.get(sentences, start + n) for n in range(length)]
-            hashes = (F.xxhash64(*(one[name] for one in own)).alias(name) for name in ("hash", "second_hash"))
-            return F.struct(start.alias("start"), (start + length).alias("stop"), size(length).alias("bytes"), *hashes)
+    def take(state: Column, size: Column) -> Column:
+        return F.when(state[1] < total, F.array(state[0] + 1, state[1] + size)).otherwise(state)
 
-        shorter = (F.when(size(length) >= long_bytes, span(length)) for length in range(1, full_length))
-        return F.coalesce(*shorter, F.when(start + full_length <= F.size(sentences), span(full_length)))
+    return F.aggregate(sizes, F.lit([0, 0]), take, lambda state: F.when(state[1] >= total, state[0]))
 
-    return F.transform(indexes(F.size(sentences)), starting_at)
+
+def _hashed(sentences: Column, outline: Column) -> Column:
+    start, stop, before, after = (outline[name] for name in ("start", "stop", "before", "after"))
+    parts = (
+        F.when(before > 0, F.substring(F.get(sentences, start - 1), -before, before)).otherwise(F.lit(b"")),
+        F.slice(sentences, start + 1, stop - start),
+        F.when(after > 0, F.substring(F.get(sentences, stop), 1, after)).otherwise(F.lit(b"")),
+    )
+    hashes = F.xxhash64(*parts).alias("hash"), F.xxhash64(stop - start, *parts).alias("second_hash")
+    return F.struct(start.alias("start"), stop.alias("stop"), *hashes)

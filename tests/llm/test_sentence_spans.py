@@ -7,18 +7,29 @@ from leafline.llm.sentence_spans import SENTENCE, remove_repeated_spans
 from tests.llm.corpora import assert_carried, in_any_order, order, prose, table
 
 
+def spans_at(bare, start):
+    """Each span as the bytes before it, its sentences, and the bytes after it."""
+    for stop in range(start + 1, len(bare) + 1):
+        run = tuple(bare[start:stop])
+        lacking = (200 if len(run) < 3 else 50) - sum(map(len, run))
+        if lacking <= 0:
+            yield b"", run, b""
+            return
+        if len(run) < 3 and start > 0 and len(bare[start - 1]) >= lacking:
+            yield bare[start - 1][-lacking:], run, b""
+        if len(run) < 3 and stop < len(bare) and len(bare[stop]) >= lacking:
+            yield b"", run, bare[stop][:lacking]
+
+
 def brute_force(rows):
     seen, results = set(), {}
     for doc_id, text in sorted(set(rows), key=lambda row: order(row[0])):
         sentences = re.findall(SENTENCE, text or "", re.ASCII)
         bare, gone = [sentence.encode().strip() for sentence in sentences], set()
         for start in range(len(bare)):
-            for length, least in ((1, 200), (2, 200), (3, 50)):
-                span = tuple(bare[start : start + length])
-                if len(span) == length and sum(map(len, span)) >= least:
-                    gone.update(range(start, start + length) if span in seen else ())
-                    seen.add(span)
-                    break
+            for span in spans_at(bare, start):
+                gone.update(range(start, start + len(span[1])) if span in seen else ())
+                seen.add(span)
         kept = "".join(sentence for number, sentence in enumerate(sentences) if number not in gone)
         results[doc_id, text] = (doc_id, text and kept, len(gone))
     return in_any_order(results[row] for row in rows)
@@ -56,6 +67,25 @@ def test_later_copies_of_a_passage_go_and_the_rest_stays(spark, many_partitions)
     ]
 
 
+def test_a_passage_of_very_short_sentences_goes(spark):
+    terse = passage(1, 60, words=1)
+    rows = [(1, terse), (2, passage(2, 1) + terse + passage(3, 1))]
+    expected = [(1, terse, 0), (2, passage(2, 1) + passage(3, 1), 60)]
+    assert outcome(remove_repeated_spans(table(spark, rows))) == expected
+
+
+def test_a_passage_that_begins_and_ends_within_sentences_loses_its_whole_ones(spark):
+    lead, inner, tail = f"{prose(1, 40)}. ", passage(2, 1), prose(3, 40)
+    rows = [(1, f"One {lead}{inner}{tail} ends."), (2, f"Two {lead}{inner}Other."), (3, f"Own. {inner}{tail} stops.")]
+    rows.append((4, f"{prose(4, 40)}. {inner}{prose(5, 40)}."))
+    assert outcome(remove_repeated_spans(table(spark, rows))) == [
+        (1, rows[0][1], 0),
+        (2, f"Two {lead}Other.", 1),
+        (3, f"Own. {tail} stops.", 1),
+        (4, rows[3][1], 0),
+    ]
+
+
 def test_odd_rows(spark):
     long, text = passage(1, 20_000), passage(2, 4)
     rows = [(1, None), (2, ""), (3, " \n "), (4, long), (5, "New. " + long), (6, text), (6, text), (None, text)]
