@@ -2,8 +2,9 @@
 
 Cutting every n lines would miss a block that begins one line later in another document. Here a cut
 follows each line at which a rolling hash of the line hashes is a local minimum, so the same lines are
-cut in the same places wherever they stand. Everything here is DataFrame functions; no Python runs on
-the executors.
+cut in the same places wherever they stand. Near a block's edges the cuts depend on its neighbours too, so
+every window of a few lines is compared as well, which finds short blocks and the edges of long ones.
+Everything here is DataFrame functions; no Python runs on the executors.
 """
 
 from __future__ import annotations
@@ -20,10 +21,10 @@ from leafline.llm.frames import around, indexes, let, merged, stored, work_table
 def remove_repeated_chunks(
     docs: DataFrame, *, min_lines: int = 2, hash_window: int = 2, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """Keep the first occurrence of each chunk of lines, by id and then position, and remove the others.
+    """Keep the first occurrence of each block of lines, by id and then position, and remove the others.
 
-    Lines end at line feeds. A chunk has ``2 * min_lines - 1`` lines on average, and counts only if at least
-    ``min_lines`` of them are not blank. Hashes find the suspects; equal bytes decide.
+    Lines end at line feeds. A block counts if at least ``min_lines`` of its lines are not blank, wherever
+    the cuts fall. Hashes find the suspects; equal bytes decide.
 
     Returns every row with its remaining lines as the text, and ``lines_removed``. A text may become
     empty. Null and empty texts stay as they are; see ``documents`` for null ids and repeated rows.
@@ -31,12 +32,12 @@ def remove_repeated_chunks(
     if min_lines < 2 or not 1 <= hash_window <= 64:
         raise ValueError("min_lines must be at least 2, and hash_window from 1 to 64")
     corpus, lines = Documents(docs, id_col, text_col), F.split("text", "\n")
-    place = F.struct(*IDENTITY, "start")
+    place = F.struct(*IDENTITY, "start", "stop")
     with work_tables(corpus.spark) as keep:
-        cut = let(lines, lambda own: _chunks(own, min_lines, hash_window))
-        chunks = keep(corpus.texts.select(*IDENTITY, F.inline(cut)))
-        repeated = keep(chunks.groupBy("chunk_hash").count().where("count > 1"))
-        suspects = chunks.join(repeated, "chunk_hash", "left_semi").groupBy(*IDENTITY).agg(_spans().alias("spans"))
+        cut = let(lines, lambda own: _blocks(own, min_lines, hash_window))
+        blocks = keep(corpus.texts.select(*IDENTITY, F.inline(cut)))
+        repeated = keep(blocks.groupBy("block_hash").count().where("count > 1"))
+        suspects = blocks.join(repeated, "block_hash", "left_semi").groupBy(*IDENTITY).agg(_spans().alias("spans"))
 
         def with_contents(own: Column) -> Column:
             return F.transform("spans", lambda span: span.withField("content", F.array_join(_of(own, span), "\n")))
@@ -44,6 +45,9 @@ def remove_repeated_chunks(
         contents = keep(with_facts(corpus.texts, suspects).select(*IDENTITY, F.inline(let(lines, with_contents))))
         firsts = keep(contents.groupBy("content").agg(F.min(place).alias("first")))
         repeats = contents.join(firsts, "content").where(place != F.col("first"))
+        # Where lines repeat back to back, a block can overlap its own first occurrence, which must stay whole.
+        is_with_first = F.struct(*IDENTITY) == F.struct(*(f"first.{name}" for name in IDENTITY))
+        repeats = repeats.withColumn("start", F.greatest("start", F.when(is_with_first, F.col("first.stop"))))
         cuts = stored(repeats.groupBy(*IDENTITY).agg(merged(_spans()).alias("cuts")))
 
     remaining = let(lines, lambda own: F.flatten(around(F.col("cuts"), F.size(own), lambda at, n: F.slice(own, at, n))))
@@ -54,6 +58,10 @@ def remove_repeated_chunks(
     return corpus.restore(result, "lines_removed")
 
 
+def _span(start: Column, stop: Column) -> Column:
+    return F.struct(start.alias("start"), stop.alias("stop"))
+
+
 def _spans() -> Column:
     return F.collect_set(F.struct("start", "stop"))
 
@@ -88,22 +96,20 @@ def _chunk_starts(rolling: Column, min_lines: int) -> Column:
     return F.filter(indexes(F.size(rolling)), opens)
 
 
-def _chunks(lines: Column, min_lines: int, window: int) -> Column:
-    """``start``, ``stop`` and ``chunk_hash`` of the chunks that have enough lines of text."""
-
-    def spans(starts: Column) -> Column:
-        def span(start: Column, n: Column) -> Column:
-            return F.struct(start.alias("start"), F.coalesce(F.get(starts, n + 1), F.size(lines)).alias("stop"))
-
-        return F.transform(starts, span)
+def _blocks(lines: Column, min_lines: int, window: int) -> Column:
+    """``start``, ``stop`` and ``block_hash`` of every window of ``min_lines`` lines, and of the longer chunks."""
 
     def has_enough_text(span: Column) -> Column:
         return F.size(F.filter(_of(lines, span), lambda line: line.rlike(WORD))) >= min_lines
 
+    def longer_chunks(starts: Column) -> Column:
+        chunks = F.transform(starts, lambda start, n: _span(start, F.coalesce(F.get(starts, n + 1), F.size(lines))))
+        return F.filter(chunks, lambda span: span["stop"] - span["start"] > min_lines)
+
     def hashed(hashes: Column) -> Column:
-        chunks = F.filter(
-            let(let(_rolling(hashes, window), lambda r: _chunk_starts(r, min_lines)), spans), has_enough_text
-        )
-        return F.transform(chunks, lambda span: span.withField("chunk_hash", F.xxhash64(_of(hashes, span))))
+        chunks = let(let(_rolling(hashes, window), lambda r: _chunk_starts(r, min_lines)), longer_chunks)
+        windows = F.transform(indexes(F.size(lines) - min_lines + 1), lambda start: _span(start, start + min_lines))
+        blocks = F.filter(F.concat(chunks, windows), has_enough_text)
+        return F.transform(blocks, lambda span: span.withField("block_hash", F.xxhash64(_of(hashes, span))))
 
     return let(F.transform(lines, lambda line: F.xxhash64(line)), hashed)

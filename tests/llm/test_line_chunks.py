@@ -1,14 +1,15 @@
 from itertools import pairwise
 
+import pytest
 import xxhash
+from pyspark.sql import functions as F
 
-from leafline.llm import queries
+from leafline.llm import line_chunks, queries
 from leafline.llm.line_chunks import remove_repeated_chunks
 from tests.llm.corpora import assert_carried, in_any_order, order, prose, table
 
 
-def chunks_of(text, least):
-    lines = text.split("\n")
+def chunks_of(lines, least):
     hashes = [xxhash.xxh64_intdigest(line, seed=42) for line in lines]
     rolling = [(own ^ (before << 1 | before >> 63)) % 2**64 ^ 2**63 for before, own in pairwise([0, *hashes])]
     cuts = [
@@ -16,17 +17,19 @@ def chunks_of(text, least):
         for at in range(least, len(lines) - least + 1)
         if all(rolling[at - 1] < rolling[other] for other in range(at - least, at + least - 1) if other != at - 1)
     ]
-    return [tuple(lines[start:stop]) for start, stop in pairwise([0, *cuts, len(lines)])]
+    return list(pairwise([0, *cuts, len(lines)]))
 
 
 def brute_force(rows, least=2):
-    seen, results = set(), {}
+    firsts, results = {}, {}
     for doc_id, text in sorted(set(rows), key=lambda row: order(row[0])):
-        kept = []
-        for chunk in chunks_of(text or "", least):
-            if chunk not in seen or sum(bool(line.encode().strip()) for line in chunk) < least:
-                kept += chunk
-            seen.add(chunk)
+        own, gone = (text or "").split("\n"), set()
+        windows = [(start, start + least) for start in range(len(own) - least + 1)]
+        for start, stop in sorted({*chunks_of(own, least), *windows}):
+            if sum(bool(line.encode().strip()) for line in own[start:stop]) >= least:
+                places = {(len(results), at) for at in range(start, stop)}
+                gone |= {at for _, at in places - firsts.setdefault(tuple(own[start:stop]), places)}
+        kept = [line for at, line in enumerate(own) if at not in gone]
         results[doc_id, text] = (doc_id, text and "\n".join(kept), (text or "").count("\n") + 1 - len(kept))
     return in_any_order(results[row] for row in rows)
 
@@ -44,10 +47,38 @@ def test_a_block_is_found_at_any_offset(spark, many_partitions):
     rows = [(shift, f"{lines(shift, shift)}\n{block}\n{lines(50 + shift, 2)}") for shift in range(1, 12)]
     found = outcome(remove_repeated_chunks(table(spark, rows)))
     assert found == brute_force(rows)
-    assert all(removed == 0 if doc_id == 1 else 28 <= removed <= 40 for doc_id, _, removed in found)
+    assert all(removed == (0 if doc_id == 1 else 40) for doc_id, _, removed in found)
     assert outcome(remove_repeated_chunks(table(spark, rows), min_lines=3)) == brute_force(rows, 3)
 
 
+@pytest.mark.parametrize("least", [2, 3])
+def test_short_blocks_go_whatever_their_neighbours(spark, least):
+    rows, expected = [], []
+    for size in range(2, 7):
+        for copy in range(12):
+            doc_id = size * 100 + copy
+            before, after = lines(doc_id, 1 + copy % 5), lines(1000 + doc_id, 1 + copy % 3)
+            rows.append((doc_id, f"{before}\n{lines(size, size)}\n{after}"))
+            expected.append((doc_id, f"{before}\n{after}", size) if copy and size >= least else (*rows[-1], 0))
+    assert outcome(remove_repeated_chunks(table(spark, rows), min_lines=least)) == in_any_order(expected)
+
+
+def test_a_block_that_overlaps_itself_keeps_its_first_occurrence(spark):
+    rows = [(1, "a\na\na\na\na"), (2, "b\nc\nb\nc\nb"), (3, "a\na\na")]
+    assert outcome(remove_repeated_chunks(table(spark, rows))) == [(1, "a\na", 3), (2, "b\nc", 3), (3, "", 3)]
+
+
+def test_bytes_decide_when_all_hashes_collide(spark, monkeypatch):
+    blocks = line_chunks._blocks
+
+    def colliding(*arguments):
+        return F.transform(blocks(*arguments), lambda block: block.withField("block_hash", F.lit(0)))
+
+    monkeypatch.setattr(line_chunks, "_blocks", colliding)
+    rows = [(1, "a\nb\nc"), (2, "d\nb\nc\ne")]
+    assert outcome(remove_repeated_chunks(table(spark, rows))) == [(1, "a\nb\nc", 0), (2, "d\ne", 2)]
+
+
 def test_odd_rows(spark):
     long = lines(1, 20_000)
     rows = [(1, None), (2, ""), (3, "\n\n"), (4, "\n\n"), (5, "one line"), (6, "one line"), (7, "a\nb"), (7, "a\nb")]
