@@ -23,8 +23,9 @@ def remove_repeated_chunks(
 ) -> DataFrame:
     """Keep the first occurrence of each block of lines, by id and then position, and remove the others.
 
-    Lines end at line feeds. A block counts if at least ``min_lines`` of its lines are not blank, wherever
-    the cuts fall. Hashes find the suspects; equal bytes decide.
+    Lines end at line feeds. A block is ``min_lines`` or more successive lines that are not blank, wherever
+    the cuts fall. Hashes find the suspects; equal bytes in those lines decide. A blank line stays or goes
+    with the line before it, and those that open a text with the line after them.
 
     Returns every row with its remaining lines as the text, and ``lines_removed``. A text may become
     empty. Null and empty texts stay as they are; see ``documents`` for null ids and repeated rows.
@@ -32,9 +33,10 @@ def remove_repeated_chunks(
     if min_lines < 2 or not 1 <= hash_window <= 64:
         raise ValueError("min_lines must be at least 2, and hash_window from 1 to 64")
     corpus, lines = Documents(docs, id_col, text_col), F.split("text", "\n")
+    filled = F.filter(lines, _is_filled)
     place = F.struct(*IDENTITY, "start", "stop")
     with work_tables(corpus.spark) as keep:
-        cut = let(lines, lambda own: _blocks(own, min_lines, hash_window))
+        cut = let(filled, lambda own: _blocks(own, min_lines, hash_window))
         blocks = keep(corpus.texts.select(*IDENTITY, F.inline(cut)))
         repeated = keep(blocks.groupBy("block_hash").count().where("count > 1"))
         suspects = blocks.join(repeated, "block_hash", "left_semi").groupBy(*IDENTITY).agg(_spans().alias("spans"))
@@ -42,7 +44,7 @@ def remove_repeated_chunks(
         def with_contents(own: Column) -> Column:
             return F.transform("spans", lambda span: span.withField("content", F.array_join(_of(own, span), "\n")))
 
-        contents = keep(with_facts(corpus.texts, suspects).select(*IDENTITY, F.inline(let(lines, with_contents))))
+        contents = keep(with_facts(corpus.texts, suspects).select(*IDENTITY, F.inline(let(filled, with_contents))))
         firsts = keep(contents.groupBy("content").agg(F.min(place).alias("first")))
         repeats = contents.join(firsts, "content").where(place != F.col("first"))
         # Where lines repeat back to back, a block can overlap its own first occurrence, which must stay whole.
@@ -52,12 +54,30 @@ def remove_repeated_chunks(
 
     remaining = let(lines, lambda own: F.flatten(around(F.col("cuts"), F.size(own), lambda at, n: F.slice(own, at, n))))
     removed = F.aggregate("cuts", F.lit(0), lambda total, span: total + span["stop"] - span["start"])
-    result = with_facts(corpus.rows, cuts, "left").withColumns(
+    widened = F.when(F.isnotnull("cuts"), let(lines, lambda own: _with_blank_lines(F.col("cuts"), own)))
+    marked = with_facts(corpus.rows, cuts, "left").withColumn("cuts", widened)
+    result = marked.withColumns(
         {"text": F.nvl2("cuts", F.array_join(remaining, "\n"), "text"), "lines_removed": F.zeroifnull(removed)}
     )
     return corpus.restore(result, "lines_removed")
 
 
+def _is_filled(line: Column) -> Column:
+    return line.rlike(WORD)
+
+
+def _with_blank_lines(spans: Column, lines: Column) -> Column:
+    """Spans that count only the filled lines, as spans of all ``lines``."""
+
+    def edges(filled: Column) -> Column:
+        return F.array_append(F.transform(filled, lambda at, n: F.when(n > 0, at).otherwise(0)), F.size(lines))
+
+    def widened(at: Column) -> Column:
+        return F.transform(spans, lambda span: _span(F.get(at, span["start"]), F.get(at, span["stop"])))
+
+    return let(edges(F.filter(indexes(F.size(lines)), lambda i: _is_filled(F.get(lines, i)))), widened)
+
+
 def _span(start: Column, stop: Column) -> Column:
     return F.struct(start.alias("start"), stop.alias("stop"))
 
@@ -99,9 +119,6 @@ def _chunk_starts(rolling: Column, min_lines: int) -> Column:
 def _blocks(lines: Column, min_lines: int, window: int) -> Column:
     """``start``, ``stop`` and ``block_hash`` of every window of ``min_lines`` lines, and of the longer chunks."""
 
-    def has_enough_text(span: Column) -> Column:
-        return F.size(F.filter(_of(lines, span), lambda line: line.rlike(WORD))) >= min_lines
-
     def longer_chunks(starts: Column) -> Column:
         chunks = F.transform(starts, lambda start, n: _span(start, F.coalesce(F.get(starts, n + 1), F.size(lines))))
         return F.filter(chunks, lambda span: span["stop"] - span["start"] > min_lines)
@@ -109,7 +126,7 @@ def _blocks(lines: Column, min_lines: int, window: int) -> Column:
     def hashed(hashes: Column) -> Column:
         chunks = let(let(_rolling(hashes, window), lambda r: _chunk_starts(r, min_lines)), longer_chunks)
         windows = F.transform(indexes(F.size(lines) - min_lines + 1), lambda start: _span(start, start + min_lines))
-        blocks = F.filter(F.concat(chunks, windows), has_enough_text)
+        blocks = F.concat(chunks, windows)
         return F.transform(blocks, lambda span: span.withField("block_hash", F.xxhash64(_of(hashes, span))))
 
     return let(F.transform(lines, lambda line: F.xxhash64(line)), hashed)

@@ -1,4 +1,4 @@
-from itertools import pairwise
+from itertools import accumulate, compress, pairwise
 
 import pytest
 import xxhash
@@ -23,13 +23,15 @@ def chunks_of(lines, least):
 def brute_force(rows, least=2):
     firsts, results = {}, {}
     for doc_id, text in sorted(set(rows), key=lambda row: order(row[0])):
-        own, gone = (text or "").split("\n"), set()
+        every = (text or "").split("\n")
+        is_filled = [bool(line.encode().strip()) for line in every]
+        own, gone = list(compress(every, is_filled)), set()
         windows = [(start, start + least) for start in range(len(own) - least + 1)]
         for start, stop in sorted({*chunks_of(own, least), *windows}):
-            if sum(bool(line.encode().strip()) for line in own[start:stop]) >= least:
+            if stop - start >= least:
                 places = {(len(results), at) for at in range(start, stop)}
                 gone |= {at for _, at in places - firsts.setdefault(tuple(own[start:stop]), places)}
-        kept = [line for at, line in enumerate(own) if at not in gone]
+        kept = [line for line, n in zip(every, accumulate(is_filled), strict=True) if max(n - 1, 0) not in gone]
         results[doc_id, text] = (doc_id, text and "\n".join(kept), (text or "").count("\n") + 1 - len(kept))
     return in_any_order(results[row] for row in rows)
 
@@ -79,6 +81,21 @@ def test_bytes_decide_when_all_hashes_collide(spark, monkeypatch):
     assert outcome(remove_repeated_chunks(table(spark, rows))) == [(1, "a\nb\nc", 0), (2, "d\ne", 2)]
 
 
+def test_a_copy_with_blank_lines_between_its_paragraphs_is_emptied(spark):
+    gaps = ["\n\n", "\n\n\n", "\n \t\n", "\r\n\r\n"]
+    texts = [lines(size, size).replace("\n", gaps[size % 4]) for size in range(2, 30)]
+    texts = ["\n" * (n % 3) + text + "\n" * (n % 5) for n, text in enumerate(texts)]
+    rows = [*enumerate(texts), *enumerate(texts, 100)]
+    expected = [(n, text, 0) if n < 100 else (n, "", text.count("\n") + 1) for n, text in rows]
+    assert outcome(remove_repeated_chunks(table(spark, rows))) == in_any_order(expected)
+
+
+def test_blank_lines_go_with_the_line_before_them(spark):
+    rows = [(1, "a\n\nb"), (2, "\nc\n\na\n\nb\n\n\nd\n"), (3, "a\nb\ne"), (4, "a\n\n"), (5, "a\n\n")]
+    expected = [(1, "a\n\nb", 0), (2, "\nc\n\nd\n", 5), (3, "e", 2), (4, "a\n\n", 0), (5, "a\n\n", 0)]
+    assert outcome(remove_repeated_chunks(table(spark, rows))) == expected == brute_force(rows)
+
+
 def test_odd_rows(spark):
     long = lines(1, 20_000)
     rows = [(1, None), (2, ""), (3, "\n\n"), (4, "\n\n"), (5, "one line"), (6, "one line"), (7, "a\nb"), (7, "a\nb")]
