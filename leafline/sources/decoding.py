@@ -1,7 +1,8 @@
 """Decoding images with Spark's own ``image`` source, so that every machine sees the same pixels.
 
 That source reads files, skips hidden ones and cannot be told from a table which to read. So tasks
-first copy each distinct image into a scratch folder, under the digest of its bytes.
+first copy each distinct image into a scratch folder, under the digest of its bytes. The source also
+holds the list of all that it loads in one process, so the copies are loaded a group of folders at a time.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ import shutil
 import zlib
 from collections.abc import Callable, Iterator
 from contextlib import suppress
+from itertools import groupby
 from typing import BinaryIO
 
 import numpy as np
@@ -24,7 +26,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from leafline.functions.headers import PNG_HEADER_BYTES, PNG_START
 from leafline.session import defaults
 from leafline.sources import filesystem
-from leafline.sources.shared import as_table, shared_root
+from leafline.sources.shared import as_table, scratch_dir, shared_root
 from leafline.sources.storage import open_content
 
 # Deflate packs at most 1032 bytes into one, and a pixel takes at least a bit; JPEG packs less. A header
@@ -32,10 +34,11 @@ from leafline.sources.storage import open_content
 _PIXELS_PER_BYTE = 8 * 1032
 # Left alone, Spark would give a task only 32 files, however small.
 _MANY_SMALL_FILES = {"spark.sql.files.openCostInBytes": "65536"}
+_FILES_PER_LOAD = 50_000
 # Bit depth and colour type of 16-bit grey PNG, without and with alpha, and of the 8-bit pixels of the same size.
 _EIGHT_BIT_LAYOUTS = {(16, 0): (8, 4), (16, 4): (8, 6)}
-# Ends the name of a folder of such images, in which only the first plane counts.
-_GREY_SUFFIX = "-grey"
+# Ends the location of a folder of such images, in which only the first plane counts.
+_GREY_SUFFIX = "/grey"
 
 
 def with_pixel_summary(
@@ -61,16 +64,42 @@ def with_pixel_summary(
                 found = pa.array([summarize(_as_pixels(image)) for image in batch["image"]], summary_type)
                 yield pa.record_batch([batch["image"].field("origin"), found], described)
 
-        # Spark refuses a folder that does not exist, as it would not if no image were valid.
-        filesystem.write_text(f"{folder}/_started", "")
         staged = as_table(images.withColumn("digest", F.arrow_udf(stage, "string")(wanted)).drop("content"))
-        files = spark.read.load(folder, "image", dropInvalid=True, recursiveFileLookup=True)
-        summaries = files.mapInArrow(describe, from_arrow_schema(described))
-        summaries = as_table(summaries.select(F.substring_index("origin", "/", -1).alias("digest"), name))
+        table, schema = scratch_dir(spark, "summaries"), from_arrow_schema(described)
+        # Spark refuses a folder that does not exist, as it would not if no image were valid.
+        filesystem.write_text(f"{table}/_started", "")
+        for group in _folder_groups(folder, staged):
+            files = spark.read.load(group, "image", dropInvalid=True, recursiveFileLookup=True)
+            files.mapInArrow(describe, schema).write.parquet(table, mode="append")
+    digest = F.substring_index("origin", "/", -1).alias("digest")
+    summaries = spark.read.schema(schema).parquet(table).select(digest, name)
     # Rows without a digest join on their paths, so that they do not all meet in one task.
     return staged.join(summaries, F.coalesce(staged.digest, "path") == summaries.digest, "left").drop(summaries.digest)
 
 
+def _folder_groups(folder: str, staged: DataFrame) -> Iterator[list[str]]:
+    """All staged folders, in groups of at most ``_FILES_PER_LOAD`` files.
+
+    The first two bytes of a digest name an outer and an inner folder, so there are at most 65,536 counts.
+    An outer folder with too many files is taken apart. An inner one with too many is a group of its own.
+    """
+    outer, inner = F.substring("digest", 1, 2).alias("outer"), F.substring("digest", 3, 2).alias("inner")
+    counts = staged.where(F.isnotnull("digest")).groupBy(outer, inner).agg(F.count_distinct("digest").alias("files"))
+    group, held = [], 0
+    for name, rows in groupby(sorted(counts.collect()), lambda row: row.outer):
+        parts = {f"{folder}/{name}/{row.inner}": row.files for row in rows}
+        if (total := sum(parts.values())) <= _FILES_PER_LOAD:
+            parts = {f"{folder}/{name}": total}
+        for location, files in parts.items():
+            if group and held + files > _FILES_PER_LOAD:
+                yield group
+                group, held = [], 0
+            group.append(location)
+            held += files
+    if group:
+        yield group
+
+
 def _stage(folder: str, content: dict | None) -> str | None:
     source = None
     with suppress(OSError):
@@ -80,7 +109,8 @@ def _stage(folder: str, content: dict | None) -> str | None:
     with source:
         digest = hashlib.file_digest(source, "sha256").hexdigest()
         start = _eight_bit_start(source)
-        if not filesystem.exists(copy := f"{folder}/{digest[:2]}{_GREY_SUFFIX if start else ''}/{digest}"):
+        copy = f"{folder}/{digest[:2]}/{digest[2:4]}{_GREY_SUFFIX if start else ''}/{digest}"
+        if not filesystem.exists(copy):
             with filesystem.create_file(copy) as sink:
                 sink.write(start)
                 shutil.copyfileobj(source, sink)

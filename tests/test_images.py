@@ -1,5 +1,6 @@
 """Reading headers and decoding pixels. Damaged images here are made up for the tests."""
 
+import hashlib
 import io
 import random
 import zlib
@@ -88,6 +89,23 @@ def test_lossless_pixels_come_back_in_order_and_as_rgb(spark):
     assert all(np.array_equal(image, gradient()) for image in gradients) and (brown == BROWN).all()
 
 
+def test_every_image_is_decoded_once_in_loads_of_bounded_size(spark, monkeypatch):
+    load, listed = type(spark.read).load, []
+
+    def counting(reader, *arguments, **options):
+        files = load(reader, *arguments, **options)
+        listed.append(len(files.inputFiles()))
+        return files
+
+    monkeypatch.setattr(type(spark.read), "load", counting)
+    monkeypatch.setattr("leafline.sources.decoding._FILES_PER_LOAD", 3)
+    palette = [(red, green, 7) for red in range(64) for green in range(64)]
+    in_one_folder = [colour for colour in palette if hashlib.sha256(png(colour)).digest()[0] == 0][:5]
+    colours = [*in_one_folder, *palette[:5]] * 2
+    assert [tuple(image[0, 0]) for image in decoded(spark, map(png, colours))] == colours
+    assert len(in_one_folder) == 5 and max(listed) <= 3 and sum(listed) == len(set(colours))
+
+
 def test_sixteen_bit_pngs_give_their_high_bytes(spark):
     samples = np.random.default_rng(0).integers(2**16, size=(5, 7, 4)).astype(">u2")
 
