@@ -12,6 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leafline.llm.alignment import TokenizerAlignment
 from leafline.llm.exact import find_exact_copies
 from leafline.llm.frames import stored
 from leafline.llm.jaccard import JaccardJoin
@@ -19,6 +20,7 @@ from leafline.llm.language import fit_language_model, identify_languages
 from leafline.llm.line_chunks import remove_repeated_chunks
 from leafline.llm.mixing import emit_copies, plan_mix
 from leafline.llm.neighbours import nearest_neighbours
+from leafline.llm.ngram_model import fit_ngram_model, score_texts
 from leafline.llm.pieces import encode_pieces
 from leafline.llm.sentence_spans import remove_repeated_spans
 from leafline.llm.substrings import remove_repeated_substrings
@@ -40,6 +42,13 @@ def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> str:
     return f"{tokenizer_dir or os.environ['TOKENIZER_DIR']}/{name}"
 
 
+def crc32_sql(number: str) -> str:
+    """DuckDB's SQL for the CRC-32 of a number's decimal text, worked out bit by bit."""
+    bits = f"flatten([[ascii(digit) >> place & 1 FOR place IN range(8)] FOR digit IN split({number}::VARCHAR, '')])"
+    step = f"lambda crc, low: xor(crc >> 1, (xor(crc, low) & 1) * {0xEDB88320})"
+    return f"xor(list_reduce({bits}, {step}, {0xFFFFFFFF}), {0xFFFFFFFF})"
+
+
 def jaccard_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near copies: those connected by a similarity of 0.9 on 3-word shingles."""
     return JaccardJoin(shingle_words=3, threshold=0.9).groups(read_documents(spark, data_dir))
@@ -151,3 +160,39 @@ def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("removed_spans").cast("long").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
     )
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How each document's byte-level tokens line up with its SentencePiece tokens, and how usual those links are."""
+    docs = read_documents(spark, data_dir).select("doc_id", "text")
+    tokenizers = TokenizerAlignment(spark, *(tokenizer_file(n, tokenizer_dir) for n in (BYTE_TOKENIZER, PIECE_MODEL)))
+    return tokenizers.summarize(docs, tokenizers.count_links(docs)).drop("text")
+
+
+def ngram_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is by a trigram model that has not seen the fifth of them marked ``held_out``."""
+    is_held_out = (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(1).alias("held_out")
+    docs = read_documents(spark, data_dir)
+    model = fit_ngram_model(docs.where(~is_held_out))
+    train_tokens = F.lit(model.n_tokens).cast("long").alias("train_tokens")
+    return score_texts(docs, model).select(
+        "doc_id", is_held_out, "n_tokens", "n_known", train_tokens, "base_score", "score", "perplexity"
+    )
+
+
+# The columns of ``ngram_scores`` that rest on exact counts.
+WORD_SCORES_SQL = rf"""
+WITH tokens AS (
+    SELECT doc_id, {crc32_sql("doc_id")} % 5 = 1 AS held_out, unnest(list_append(regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x20\x09-\x0D]+'), '')) AS token
+    FROM documents
+), counts AS (
+    SELECT token, count(*) AS n FROM tokens WHERE NOT held_out GROUP BY token
+), totals AS (
+    SELECT coalesce(sum(n), 0)::BIGINT AS train_tokens, count(*) AS vocabulary FROM counts
+)
+SELECT doc_id, held_out, count(*) AS n_tokens, count(n) AS n_known, train_tokens,
+       fsum(log10((coalesce(n, 0) + 0.5) / (train_tokens + 0.5 * (vocabulary + 1)))) AS base_score
+FROM tokens LEFT JOIN counts USING (token), totals GROUP BY doc_id, held_out, train_tokens
+"""

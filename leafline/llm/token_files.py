@@ -67,7 +67,7 @@ def write_token_files(
     write = partial(
         _write_files,
         folder=folder,
-        encode=partial(_encoded, per_worker(spark, partial(_word_cache, description)), end_id),
+        encode=partial(_encoded, per_worker(spark, partial(word_cache, description)), end_id),
         open_writer=partial(TokenFileWriter, id_bytes=id_bytes, frame_tokens=frame_tokens, level=level),
         file_tokens=file_tokens,
     )
@@ -107,7 +107,7 @@ def read_token_files(
     return spread(read_manifest(spark, folder)).mapInArrow(read, schema)
 
 
-def _word_cache(description: str) -> WordCache:
+def word_cache(description: str) -> WordCache:
     """Texts are cut into words only for plain byte-level tokenizers, whose own pattern cuts there anyway."""
     tokenizer = Tokenizer.from_str(description)
     tokenizer.no_truncation()
