@@ -5,6 +5,7 @@ import sys
 from pyspark import cloudpickle
 
 from leafline.models.classifiers import PerImageClassifier
+from leafline.models.pixel_models import PixelClassifier
 from leafline.plans.batch import BatchJob
 from leafline.schemas import Lineage
 from leafline.settings import Settings
@@ -12,7 +13,16 @@ from leafline.sources.folders import FolderStorage
 from leafline.sources.storage import TableStorage
 from leafline.sources.store import TableStore
 
-__all__ = ["BatchJob", "FolderStorage", "Lineage", "PerImageClassifier", "Settings", "TableStorage", "TableStore"]
+__all__ = [
+    "BatchJob",
+    "FolderStorage",
+    "Lineage",
+    "PerImageClassifier",
+    "PixelClassifier",
+    "Settings",
+    "TableStorage",
+    "TableStore",
+]
 
 # The few functions that run in Python workers travel with their tasks, so executors need no
 # installed copy of this package.

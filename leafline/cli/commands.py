@@ -75,8 +75,6 @@ class Commands:
         """Score, flag and file a folder or a list of images, and record that as one run."""
         if follow_links and (paths or manifest):
             raise ValueError("Links are followed only in a run over a whole folder")
-        if outside := [path for path in map(self.storage.relative, paths or ()) if filesystem.is_absolute(path)]:
-            raise ValueError(f"{outside[0]} is not below the storage root; give its folder as --input-dir")
         if paths is not None:
             run = self._job().run_paths(self._manifest(paths), run_id=run_id, archive=archive)
         elif manifest is not None:
@@ -124,11 +122,7 @@ class Commands:
 
     def report_all(self) -> None:
         """Write every run's summary, text and charts, and the charts of the whole history."""
-        lineage, outputs = self.store.lineage(), self.settings.outputs_dir
-        reporting.export_summaries(lineage, outputs)
-        reporting.export_markdown(lineage, outputs)
-        reporting.export_charts(lineage.runs, lineage.predictions, outputs)
-        reporting.export_history_charts(lineage.predictions, outputs)
+        reporting.export_all_reports(self.store.lineage(), self.settings.outputs_dir)
 
     def show(self, view: str, run_id: str | None, rows: int, csv: str | None) -> None:
         """Print or export one of the standard analyses."""

@@ -5,6 +5,7 @@ Bytes in a table are parsed by a Spark expression, and an open file by a few sma
 
 from __future__ import annotations
 
+import os
 import struct
 from collections.abc import Iterable, Mapping
 from typing import BinaryIO
@@ -20,9 +21,10 @@ HEADER_TYPE = pa.struct(
 
 _LARGEST_SIDE = 2**31 - 1
 
-# PNG: the signature, the start of the IHDR chunk, and the colour mode of each colour type.
+# PNG: the signature with the start of the IHDR chunk, the IEND chunk, and the colour mode of each colour type.
 PNG_START = b"\x89PNG\r\n\x1a\n\x00\x00\x00\x0dIHDR"
 PNG_HEADER_BYTES = 33
+_PNG_END = b"\x00\x00\x00\x00IEND\xaeB`\x82"
 _PNG_MODES = {0: "L", 2: "RGB", 3: "P", 4: "LA", 6: "RGBA"}
 
 # JPEG: the signature, the markers that matter, and the colour mode for each number of components.
@@ -90,6 +92,21 @@ def read_header(image: BinaryIO) -> Header | None:
     return (width, height, image_format, mode) if plausible else None
 
 
+def png_has_end(image: BinaryIO) -> bool:
+    """Whether an open PNG has its end marker. Its chunks are followed only if the file does not stop with that."""
+    size = image.seek(-len(_PNG_END), os.SEEK_END) + len(_PNG_END)
+    if image.read() == _PNG_END:
+        return True
+    position = PNG_HEADER_BYTES
+    while position + 8 <= size:
+        image.seek(position)
+        length, kind = struct.unpack(">I4s", image.read(8))
+        if kind == b"IEND":
+            return True
+        position += length + 12
+    return False
+
+
 def _jpeg_frame(image: BinaryIO) -> bytes | None:
     """Follow the segment lengths to the frame header; searching for it would find thumbnails."""
     image.seek(len(_JPEG_START))

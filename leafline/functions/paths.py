@@ -87,9 +87,16 @@ def normalize(typed: Column | str) -> Column:
     return F.when(typed.rlike(f"{_UNTIDY}|{URI_ORIGIN}"), resolved).otherwise(typed)
 
 
-def resolve(typed: str) -> Column:
-    """``normalize``, except that a location with its scheme, which may lie anywhere, stays as it is."""
-    return F.when(F.col(typed).rlike(URI_ORIGIN), F.col(typed)).otherwise(normalize(typed))
+def resolve_in_full(typed: str, root: str, default_origin: str) -> Column:
+    """``normalize`` for paths that may also be given in full. Those below ``root`` become relative to it.
+
+    The others keep their scheme, or get the ``default_origin`` if they have none.
+    """
+    prefix, origin = folder_prefix(root).replace(":///", ":/", 1), F.regexp_extract(typed, URI_ORIGIN, 0)
+    rest = F.regexp_replace(typed, rf"(?:{URI_ORIGIN}|\A/)/*", "")
+    start = F.when(origin == "", default_origin).otherwise(F.replace(origin, F.lit(":///"), F.lit(":/")))
+    named = F.regexp_replace(F.concat(start, normalize(rest)), rf"\A{re.escape(prefix)}", "")
+    return F.when(rest == F.col(typed), normalize(typed)).otherwise(named)
 
 
 def safe_segment(text: Column | str) -> Column:

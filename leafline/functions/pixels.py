@@ -1,35 +1,71 @@
-"""Reducing one image's pixels to what a model takes."""
+"""Reducing one image's pixels to what a model takes, a strip at a time."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from dataclasses import dataclass
+
 import numpy as np
 
 _LEVELS = np.arange(256)
 _QUANTILES = (0.05, 0.5, 0.95)
-_PIXELS_PER_STRIP = 2**20
 
 
-def colour_statistics(pixels: np.ndarray) -> np.ndarray:
+@dataclass(frozen=True)
+class Pixels:
+    """An image as it is being decoded. ``format`` and ``mode`` are those of its file.
+
+    ``strips`` gives its rows once, from the top, as arrays of rows by columns by 8-bit red, green and blue.
+    A strip has about a million pixels, however large the image is.
+    """
+
+    width: int
+    height: int
+    format: str
+    mode: str
+    strips: Iterator[np.ndarray]
+
+    @classmethod
+    def of(cls, rows: np.ndarray) -> Pixels:
+        """Pixels that are in memory already, to try a model on."""
+        return cls(rows.shape[1], rows.shape[0], "PNG", "RGB", iter([rows]))
+
+
+def colour_totals(image: Pixels) -> np.ndarray:
+    """The sums of red, green and blue over all pixels."""
+    return sum(strip.sum(axis=0, dtype=np.uint32).sum(axis=0, dtype=np.int64) for strip in image.strips)
+
+
+def colour_statistics(image: Pixels) -> np.ndarray:
     """Mean, spread and three quantiles of red, green, blue and two contrasts between them, from 0 to 1.
 
     The outer quantiles pick up lesions that cover only a small part of a leaf.
     """
-    shares, lines = np.zeros((5, 256)), -(-_PIXELS_PER_STRIP // pixels.shape[1])
-    for top in range(0, len(pixels), lines):
-        red, green, blue = (pixels[top : top + lines, :, channel].astype(np.int16).ravel() for channel in range(3))
+    shares = np.zeros((5, 256))
+    for strip in image.strips:
+        red, green, blue = (strip[..., channel].astype(np.int16).ravel() for channel in range(3))
         planes = red, green, blue, (red - green + 255) >> 1, (blue - green + 255) >> 1
         shares += [np.bincount(plane, minlength=256) for plane in planes]
-    shares /= pixels.shape[0] * pixels.shape[1]
+    shares /= image.height * image.width
     mean = shares @ _LEVELS
     spread = np.sqrt(np.maximum(shares @ _LEVELS**2 - mean**2, 0))
     below = shares.cumsum(axis=1)
     return np.concatenate([mean, spread, *((below < quantile).sum(axis=1) for quantile in _QUANTILES)]) / 255
 
 
-def resized(pixels: np.ndarray, height: int, width: int) -> np.ndarray:
+def resized(image: Pixels, height: int, width: int) -> np.ndarray:
     """The image at another size. Each new pixel is the mean of those it covers, or else the nearest one."""
-    for size in (height, width):
-        starts = np.arange(size) * len(pixels) // size
-        stops = np.maximum(np.append(starts[1:], len(pixels)), starts + 1)
-        pixels = np.stack([pixels[start:stop].mean(axis=0) for start, stop in zip(starts, stops, strict=True)], axis=1)
-    return pixels
+    (tops, bottoms), (lefts, rights) = _covered(image.height, height), _covered(image.width, width)
+    sums, top = np.zeros((height, width, 3), np.int64), 0
+    for strip in image.strips:
+        narrowed = np.add.reduceat(strip, lefts, axis=1, dtype=np.int64)
+        above = np.concatenate([np.zeros_like(narrowed[:1]), narrowed.cumsum(axis=0)])
+        sums += above[(bottoms - top).clip(0, len(strip))] - above[(tops - top).clip(0, len(strip))]
+        top += len(strip)
+    return sums / np.outer(bottoms - tops, rights - lefts)[..., None]
+
+
+def _covered(old: int, new: int) -> tuple[np.ndarray, np.ndarray]:
+    """Along one side, where each new pixel starts and stops among the old ones."""
+    starts = np.arange(new) * old // new
+    return starts, np.maximum(np.append(starts[1:], old), starts + 1)

@@ -24,7 +24,8 @@ STUB_FALLBACK_VERSION = "stub-fallback-v1"
 PAYLOAD_FIELDS = ("predicted_class", "confidence", "source_type", "notes")
 _TEXT_FIELDS = dict.fromkeys(PAYLOAD_FIELDS, pa.string())
 PAYLOAD_TYPE = pa.struct(_TEXT_FIELDS | {"confidence": pa.float64()})
-ANSWER_TYPE = pa.struct({"payload": pa.struct(_TEXT_FIELDS), "failure": pa.string()})
+TEXT_PAYLOAD_TYPE = pa.struct(_TEXT_FIELDS)
+ANSWER_TYPE = pa.struct({"payload": TEXT_PAYLOAD_TYPE, "failure": pa.string()})
 
 
 class KeywordRule(NamedTuple):
@@ -172,10 +173,14 @@ def _as_dicts(structs: pa.StructArray) -> Iterator[dict[str, Any] | None]:
         yield dict(zip(names, next(rows), strict=True)) if is_present else None
 
 
+def text_payload(raw: Mapping[str, Any]) -> dict[str, str]:
+    """A model's raw answer as a value of ``TEXT_PAYLOAD_TYPE``."""
+    return {name: str(raw[name]) for name in PAYLOAD_FIELDS if raw.get(name) is not None}
+
+
 def ask(predict: Callable[[Any], Mapping[str, Any]], image: Any) -> tuple[dict[str, str] | None, str | None]:
     """A value of ``ANSWER_TYPE``: what a model says about one image, or what it raised."""
     try:
-        raw = predict(image)
-        return {name: str(raw[name]) for name in PAYLOAD_FIELDS if raw.get(name) is not None}, None
+        return text_payload(predict(image)), None
     except Exception as error:
         return None, str(error) or type(error).__name__

@@ -2,20 +2,18 @@
 
 from __future__ import annotations
 
-from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
-from typing import Any
+from typing import Any, Protocol
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leafline.functions.pixels import colour_statistics, resized
-from leafline.models.classifiers import ANSWER_TYPE, Classifier, ask, payload
-from leafline.schemas import UNKNOWN
-from leafline.sources.decoding import with_pixel_summary
+from leafline.functions.pixels import Pixels, colour_statistics, colour_totals, resized
+from leafline.models.classifiers import TEXT_PAYLOAD_TYPE, Classifier, payload, text_payload
+from leafline.schemas import HEALTHY, UNKNOWN
+from leafline.sources import decoding
 
 SOURCE_TYPE = "model"
 
@@ -25,40 +23,67 @@ UNDECODABLE = {**_NO_ANSWER, "notes": "The pixels could not be decoded."}
 UNTRAINED = {**_NO_ANSWER, "notes": "There were no labelled images to learn from."}
 
 
-class PixelModel(ABC):
-    """``labels`` names the class of each of the model's outputs."""
+class PixelModel(Protocol):
+    """A model that answers for one image's pixels at a time. It must be picklable."""
 
-    def __init__(self, model_version: str, labels: Sequence[str]) -> None:
-        self.model_version = model_version
-        self.labels = list(labels)
+    model_version: str
 
-    @abstractmethod
-    def predict_pixels(self, pixels: np.ndarray) -> dict[str, Any]:
-        """The raw answer for rows of 8-bit RGB pixels."""
-
-    def _likeliest(self, probabilities: np.ndarray) -> dict[str, Any]:
-        best = probabilities.argmax()
-        confidence = float(probabilities[best])
-        return {"predicted_class": self.labels[best], "confidence": confidence, "source_type": SOURCE_TYPE}
+    def predict_pixels(self, image: Pixels) -> Mapping[str, Any]:
+        """Any of the payload fields. A model that wants the image whole can have it ``resized``."""
 
 
 class PixelClassifier(Classifier):
-    """Runs a ``PixelModel`` where the images are decoded. What it raises becomes that row's ``failure``."""
+    """Runs a ``PixelModel`` where the images are read. What it or the decoder raises is that row's ``failure``.
+
+    With ``review_undecodable``, an image that cannot be decoded is answered as unknown instead, for people to look at.
+    """
 
     needs_content = True
 
-    def __init__(self, model: PixelModel) -> None:
+    def __init__(self, model: PixelModel, *, review_undecodable: bool = False) -> None:
         self.model = model
         self.model_version = model.model_version
+        self.review_undecodable = review_undecodable
 
     def answer(self, images: DataFrame) -> DataFrame:
-        answered = with_pixel_summary(images, "answer", partial(ask, self.model.predict_pixels), ANSWER_TYPE)
-        undecodable = payload(**{name: str(value) for name, value in UNDECODABLE.items()})
-        answers = {"payload": F.nvl2("answer", "answer.payload", undecodable), "failure": F.col("answer.failure")}
-        return answered.withColumns(answers).drop("answer", "digest")
+        model = self.model
+        answered = decoding.with_pixel_summary(
+            images, "payload", lambda image: text_payload(model.predict_pixels(image)), TEXT_PAYLOAD_TYPE
+        )
+        if not self.review_undecodable:
+            return answered
+        is_undecodable = F.col("failure").startswith(decoding.UNDECODABLE)
+        unknown = F.when(is_undecodable, payload(**text_payload(UNDECODABLE))).otherwise(F.col("payload"))
+        return answered.withColumns({"payload": unknown, "failure": F.when(~is_undecodable, F.col("failure"))})
+
+
+class GreenShareModel:
+    """A baseline that needs no training: a leaf is as likely to be healthy as green outweighs red in its image."""
+
+    model_version = "green-v1"
+
+    def predict_pixels(self, image: Pixels) -> dict[str, Any]:
+        if image.mode == "CMYK":
+            raise ValueError("Printing inks say nothing about a leaf's colour")
+        red, green, _ = colour_totals(image).tolist()
+        confidence = green / (red + green) if red + green else 0.5
+        return {"predicted_class": HEALTHY, "confidence": confidence, "source_type": SOURCE_TYPE}
+
+
+class LabelledModel:
+    """``labels`` names the class of each of the model's outputs."""
+
+    def __init__(self, model_version: str, labels: Sequence[str]) -> None:
+        self.model_version = model_version
+        self.labels = list(labels)
+
+    def _likeliest(self, probabilities: np.ndarray) -> dict[str, Any]:
+        best = probabilities.argmax()
+        confidence = float(probabilities[best])
+        return {"predicted_class": self.labels[best], "confidence": confidence, "source_type": SOURCE_TYPE}
 
 
-class ColourModel(PixelModel):
+class ColourModel(LabelledModel):
     """A linear model of ``colour_statistics``. Each label has a row of ``weights``, its intercept first."""
 
     def __init__(self, model_version: str, labels: Sequence[str], weights: np.ndarray) -> None:
@@ -67,8 +92,8 @@ class ColourModel(PixelModel):
             raise ValueError(f"The model has {len(weights)} outputs, but there are {len(labels)} labels")
         self.weights = weights
 
-    def predict_pixels(self, pixels: np.ndarray) -> dict[str, Any]:
-        return self.predict_features(colour_statistics(pixels))
+    def predict_pixels(self, image: Pixels) -> dict[str, Any]:
+        return self.predict_features(colour_statistics(image))
 
     def predict_features(self, features: Sequence[float]) -> dict[str, Any]:
         """The raw answer for an image whose ``colour_statistics`` are known already."""
@@ -87,13 +112,13 @@ class Preprocessing:
     mean: Sequence[float] = (0.0, 0.0, 0.0)
     std: Sequence[float] = (1.0, 1.0, 1.0)
 
-    def tensor(self, pixels: np.ndarray) -> np.ndarray:
+    def tensor(self, pixels: Pixels) -> np.ndarray:
         """The network's input: a batch of this one image."""
         image = (resized(pixels, self.height, self.width) / 255 - self.mean) / self.std
         return np.ascontiguousarray([image.transpose(2, 0, 1) if self.channels_first else image], np.float32)
 
 
-class OnnxModel(PixelModel):
+class OnnxModel(LabelledModel):
     """An image network that was trained elsewhere, run by ONNX Runtime on the one core that a task has.
 
     It is tried out as it is loaded, so a package that does not fit together fails the job before any
@@ -117,18 +142,18 @@ class OnnxModel(PixelModel):
         options = onnxruntime.SessionOptions()
         options.intra_op_num_threads = 1
         self._session = onnxruntime.InferenceSession(network, options, ["CPUExecutionProvider"])
-        if (outputs := len(self._scores(np.zeros((1, 1, 3), np.uint8)))) != len(labels):
+        if (outputs := len(self._scores(Pixels.of(np.zeros((1, 1, 3), np.uint8))))) != len(labels):
             raise ValueError(f"The model has {outputs} outputs, but there are {len(labels)} labels")
 
     def __reduce__(self) -> tuple:
         """A session cannot be pickled, so each task opens its own."""
         return type(self), (self.model_version, self.labels, self.network, self.preprocessing, self.gives_probabilities)
 
-    def predict_pixels(self, pixels: np.ndarray) -> dict[str, Any]:
-        scores = self._scores(pixels)
+    def predict_pixels(self, image: Pixels) -> dict[str, Any]:
+        scores = self._scores(image)
         return self._likeliest(scores if self.gives_probabilities else _softmax(scores))
 
-    def _scores(self, pixels: np.ndarray) -> np.ndarray:
+    def _scores(self, pixels: Pixels) -> np.ndarray:
         image_input = self._session.get_inputs()[0].name
         return self._session.run(None, {image_input: self.preprocessing.tensor(pixels)})[0].ravel()
 

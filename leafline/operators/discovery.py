@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leafline.functions import paths
@@ -30,10 +30,14 @@ def split_paths(entries: DataFrame) -> DataFrame:
     return entries.select("path", *(part("path").alias(part.__name__) for part in parts))
 
 
-def resolve_manifest(manifest: DataFrame, extensions: Iterable[str] = DEFAULT_EXTENSIONS) -> DataFrame:
-    """The lines of a path list that stay inside the storage and have a supported suffix, resolved."""
+def resolve_manifest(
+    manifest: DataFrame,
+    extensions: Iterable[str] = DEFAULT_EXTENSIONS,
+    resolve: Callable[[str], Column] = paths.normalize,
+) -> DataFrame:
+    """The lines of a path list that a storage can reach and that have a supported suffix, resolved."""
     # A one-element array binds the resolved path, which the filter would otherwise work out anew at each use.
-    resolved = F.array(paths.normalize("path"))
+    resolved = F.array(resolve("path"))
     supported = F.filter(resolved, lambda path: paths.has_extension(path, extensions))
     return manifest.select("ordinal", F.explode(supported).alias("path"))
 

@@ -138,11 +138,13 @@ class BatchJob:
     def run_paths(self, manifest: DataFrame, *, run_id: str | None = None, archive: bool = False) -> FinishedRun:
         """Take the lines of a path list in order of ``ordinal``, repeats included.
 
-        Lines that name no supported file are dropped silently. Each file is read only once.
+        Lines that name no supported file are dropped silently. Each file is read only once. For a folder
+        storage, a path that is given in full may lie outside the root; its file is filed inside like any other.
         """
 
         def attempts(batch: Batch) -> DataFrame:
-            lines = batch.stage("lines", lambda: resolve_manifest(manifest, self.settings.supported_extensions))
+            extensions = self.settings.supported_extensions
+            lines = batch.stage("lines", lambda: resolve_manifest(manifest, extensions, self.storage.resolve))
             images = self._images_at(lines.groupBy("path").agg(F.min("ordinal").alias("ordinal")))
             first_attempts = self.attempt(batch, images.withColumn("run_id", F.lit(batch.name)), archive=archive)
             return lineage.repeat_attempts(first_attempts, lines)

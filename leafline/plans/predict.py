@@ -7,7 +7,6 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leafline.functions import paths
 from leafline.functions.times import utc_now
 from leafline.models.classifiers import Classifier
 from leafline.models.package import load_classifier
@@ -27,11 +26,11 @@ def predict_paths(
 ) -> DataFrame:
     """A prediction or an ``error`` for each distinct ``path`` of ``wanted``.
 
-    Paths are resolved first. A file outside a folder storage is named with its scheme, as in ``file:/tmp/a.jpg``;
-    all other paths that lead outside share one row with a null path.
+    Paths are resolved first. A file outside a folder storage is given in full, and named with its scheme, as in
+    ``file:/tmp/a.jpg``. All other paths that lead outside share one row with a null path.
     """
     classifier = classifier or load_classifier(wanted.sparkSession, settings)
-    resolved = wanted.select(paths.resolve("path").alias("path")).distinct()
+    resolved = wanted.select(storage.resolve("path").alias("path")).distinct()
     return predict_images(storage.images_at(resolved, content=classifier.needs_content), settings, classifier)
 
 

@@ -54,7 +54,7 @@ def train_package(
 def corrected_images(storage: ImageStorage, settings: Settings = Settings()) -> DataFrame:
     """The valid images at ``<corrected>/<label>/<name>``, with ``label``, ``fold`` and ``features``.
 
-    The features of a damaged one are null. The fold follows from the bytes, so copies of an image are
+    The features of a damaged one are null. The fold follows from the features, so copies of an image are
     never split between training and test.
     """
     extensions = settings.supported_extensions
@@ -62,7 +62,7 @@ def corrected_images(storage: ImageStorage, settings: Settings = Settings()) ->
     valid = validate(images, extensions).where(is_valid())
     described = with_pixel_summary(valid, "features", colour_statistics, pa.list_(pa.float64()))
     label = paths.filename(paths.folder("path")).alias("label")
-    return described.select("path", label, fold_of("digest").alias("fold"), "features")
+    return described.select("path", label, fold_of("features").alias("fold"), "features")
 
 
 def _answer_by_fold(examples: DataFrame, models: list[ColourModel]) -> DataFrame:

@@ -41,7 +41,7 @@ def pixel_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save a pixel model; gives its inbox predictions and held-out ones for the labelled images."""
     storage = table_storage(spark, data_dir)
     training = train_package(storage, scratch_dir(spark, "model"), PIXEL_MODEL_VERSION)
-    inbox = predict_folder(storage, Settings(), PixelClassifier(training.model))
+    inbox = predict_folder(storage, Settings(), PixelClassifier(training.model, review_undecodable=True))
     scored = union_all([inbox.where(F.isnull("error")), training.held_out])
     return scored.select("path", "label", "predicted_class", "confidence", "is_low_confidence")
 

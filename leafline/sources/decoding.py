@@ -1,146 +1,172 @@
-"""Decoding images with Spark's own ``image`` source, so that every machine sees the same pixels.
+"""Decoding images where they are read, in strips, with the PNG and JPEG decoders of the executors' own Java.
 
-That source reads files, skips hidden ones and cannot be told from a table which to read. So tasks
-first copy each distinct image into a scratch folder, under the digest of its bytes. The source also
-holds the list of all that it loads in one process, so the copies are loaded a group of folders at a time.
+Spark's ``image`` source uses the same decoders, but holds a whole image in a row, so a large one fails the job
+or is dropped, depending on the heap. Here each task runs them in a small process of its own, with a fixed
+heap. An image gives the same pixels on any cluster, and whatever it does to that process befalls it alone.
 """
 
 from __future__ import annotations
 
 import hashlib
 import os
-import posixpath
-import shutil
-import zlib
+import struct
+import subprocess
+from collections import deque
 from collections.abc import Callable, Iterator
-from contextlib import suppress
-from itertools import groupby
-from typing import BinaryIO
+from contextlib import closing, suppress
+from functools import cache
+from importlib import resources
+from typing import Any, BinaryIO
 
 import numpy as np
 import pyarrow as pa
+from pyspark import SparkContext, SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_type
 
-from leafline.functions.headers import PNG_HEADER_BYTES, PNG_START
-from leafline.session import defaults
+from leafline.functions.headers import png_has_end
+from leafline.functions.pixels import Pixels
 from leafline.sources import filesystem
-from leafline.sources.shared import as_table, scratch_dir, shared_root
 from leafline.sources.storage import open_content
 
-# Deflate packs at most 1032 bytes into one, and a pixel takes at least a bit; JPEG packs less. A header
-# that claims more pixels lacks their data, and must not make the decoder reserve memory for them.
-_PIXELS_PER_BYTE = 8 * 1032
-# Left alone, Spark would give a task only 32 files, however small.
-_MANY_SMALL_FILES = {"spark.sql.files.openCostInBytes": "65536"}
-_FILES_PER_LOAD = 50_000
-# Bit depth and colour type of 16-bit grey PNG, without and with alpha, and of the 8-bit pixels of the same size.
-_EIGHT_BIT_LAYOUTS = {(16, 0): (8, 4), (16, 4): (8, 6)}
-# Ends the location of a folder of such images, in which only the first plane counts.
-_GREY_SUFFIX = "/grey"
+UNDECODABLE = "Image could not be decoded"
+
+_PROGRAM = "StripDecoder"
+_WANTS_BLOCK, _STRIP, _DONE, _FAILED = b"B", b"S", b"D", b"F"
+_BLOCK_BYTES = 1 << 20
+# The most of an image that is ever held decoded, and a heap with room for that and for rows of millions of pixels.
+_HELD_BYTES = 128 << 20
+_JAVA_OPTIONS = "-Xms16m -Xmx384m -XX:+UseSerialGC -XX:-UsePerfData -Djava.awt.headless=true -Duser.language=en"
+_QUIET = "-Xlog:disable -XX:+DisplayVMOutputToStderr -XX:+SuppressFatalErrorMessage"
+
+
+class DecodingError(Exception):
+    """An image is damaged, or beyond what the decoder can do."""
+
+    def __str__(self) -> str:
+        return f"{UNDECODABLE}: {self.args[0]}"
+
+
+class _DecoderEnded(DecodingError):
+    """The process ended in the middle of an image, which may or may not be that image's fault."""
 
 
 def with_pixel_summary(
-    images: DataFrame, name: str, summarize: Callable[[np.ndarray], object], summary_type: pa.DataType
+    images: DataFrame, name: str, summarize: Callable[[Pixels], object], summary_type: pa.DataType
 ) -> DataFrame:
-    """Replace the ``content`` of validated image rows by its ``digest`` and by what ``summarize`` makes of its pixels.
+    """Replace the ``content`` of validated image rows by what ``summarize`` makes of their pixels, and a ``failure``.
 
-    ``summarize`` gets rows of 8-bit RGB pixels. The summary of an invalid or damaged image is null.
-    Copies are decoded once, and neither bytes nor pixels are shuffled.
+    A valid image has one of the two. It fails if it is damaged or lacks its end marker, or if ``summarize``
+    raises an error. Nothing is shuffled, staged or listed.
     """
-    spark, described = images.sparkSession, pa.schema({"origin": pa.string(), name: summary_type})
-    has_its_data = F.col("header.width").cast("bigint") * F.col("header.height") <= _PIXELS_PER_BYTE * F.coalesce(
-        F.length("content.data").cast("bigint"), "size_bytes"
-    )
-    wanted = F.when(F.isnull("validation_error") & has_its_data, F.col("content"))
-    with filesystem.temporary_folder(shared_root(spark)) as folder, defaults(spark, _MANY_SMALL_FILES):
-
-        def stage(contents: pa.Array) -> pa.Array:
-            return pa.array([_stage(folder, content.as_py()) for content in contents], pa.string())
+    program, held_bytes = _compiled(images.sparkSession.sparkContext), _HELD_BYTES
+    outcome_type = pa.struct({name: summary_type, "failure": pa.string()})
 
-        def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def describe(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        with closing(_Decoder(program, held_bytes)) as decoder:
             for batch in batches:
-                found = pa.array([summarize(_as_pixels(image)) for image in batch["image"]], summary_type)
-                yield pa.record_batch([batch["image"].field("origin"), found], described)
-
-        staged = as_table(images.withColumn("digest", F.arrow_udf(stage, "string")(wanted)).drop("content"))
-        table, schema = scratch_dir(spark, "summaries"), from_arrow_schema(described)
-        # Spark refuses a folder that does not exist, as it would not if no image were valid.
-        filesystem.write_text(f"{table}/_started", "")
-        for group in _folder_groups(folder, staged):
-            files = spark.read.load(group, "image", dropInvalid=True, recursiveFileLookup=True)
-            files.mapInArrow(describe, schema).write.parquet(table, mode="append")
-    digest = F.substring_index("origin", "/", -1).alias("digest")
-    summaries = spark.read.schema(schema).parquet(table).select(digest, name)
-    # Rows without a digest join on their paths, so that they do not all meet in one task.
-    return staged.join(summaries, F.coalesce(staged.digest, "path") == summaries.digest, "left").drop(summaries.digest)
-
-
-def _folder_groups(folder: str, staged: DataFrame) -> Iterator[list[str]]:
-    """All staged folders, in groups of at most ``_FILES_PER_LOAD`` files.
-
-    The first two bytes of a digest name an outer and an inner folder, so there are at most 65,536 counts.
-    An outer folder with too many files is taken apart. An inner one with too many is a group of its own.
-    """
-    outer, inner = F.substring("digest", 1, 2).alias("outer"), F.substring("digest", 3, 2).alias("inner")
-    counts = staged.where(F.isnotnull("digest")).groupBy(outer, inner).agg(F.count_distinct("digest").alias("files"))
-    group, held = [], 0
-    for name, rows in groupby(sorted(counts.collect()), lambda row: row.outer):
-        parts = {f"{folder}/{name}/{row.inner}": row.files for row in rows}
-        if (total := sum(parts.values())) <= _FILES_PER_LOAD:
-            parts = {f"{folder}/{name}": total}
-        for location, files in parts.items():
-            if group and held + files > _FILES_PER_LOAD:
-                yield group
-                group, held = [], 0
-            group.append(location)
-            held += files
-    if group:
-        yield group
-
-
-def _stage(folder: str, content: dict | None) -> str | None:
-    source = None
-    with suppress(OSError):
-        source = content and open_content(content)
-    if source is None:
-        return None
-    with source:
-        digest = hashlib.file_digest(source, "sha256").hexdigest()
-        start = _eight_bit_start(source)
-        copy = f"{folder}/{digest[:2]}/{digest[2:4]}{_GREY_SUFFIX if start else ''}/{digest}"
-        if not filesystem.exists(copy):
-            with filesystem.create_file(copy) as sink:
-                sink.write(start)
-                shutil.copyfileobj(source, sink)
-    return digest
-
-
-def _eight_bit_start(source: BinaryIO) -> bytes:
-    """A new start for a 16-bit grey PNG, and nothing for other images. Leaves the file where its rest begins.
-
-    Spark would keep the low byte of each grey level. Declared as 8-bit pixels with twice the planes, the
-    same compressed data gives the high bytes as the first plane.
-    """
-    source.seek(0)
-    header = source.read(PNG_HEADER_BYTES)
-    layout = _EIGHT_BIT_LAYOUTS.get(tuple(header[24:26]))
-    if layout is None or not header.startswith(PNG_START):
-        source.seek(0)
-        return b""
-    # The chunks before the pixels describe the old layout, and are left out.
-    chunk_start = b""
-    with suppress(OSError):
-        while len(chunk_start := source.read(8)) == 8 and not chunk_start.endswith(b"IDAT"):
-            source.seek(int.from_bytes(chunk_start[:4]) + 4, os.SEEK_CUR)
-    fields = header[12:24] + bytes(layout) + header[26:29]
-    return header[:12] + fields + zlib.crc32(fields).to_bytes(4) + chunk_start
-
-
-def _as_pixels(image: pa.StructScalar) -> np.ndarray:
-    """A view, not a copy, of Spark's grey, BGR or BGRA bytes."""
-    height, width = image["height"].as_py(), image["width"].as_py()
-    planes = np.frombuffer(image["data"].as_buffer(), np.uint8).reshape(height, width, -1)
-    is_grey = posixpath.dirname(image["origin"].as_py()).endswith(_GREY_SUFFIX)
-    return np.broadcast_to(planes[..., 2::-1][..., : 1 if is_grey else 3], (height, width, 3))
+                rows = (row.as_py() for row in batch)
+                yield pa.array([image and decoder.outcome(summarize, **image) for image in rows], outcome_type)
+
+    valid = F.when(F.isnull("validation_error"), F.struct("content", "header"))
+    outcome = F.arrow_udf(describe, from_arrow_type(outcome_type)).asNondeterministic()(valid)
+    return images.withColumn("outcome", outcome).select(*images.drop("content").columns, "outcome.*")
+
+
+@cache
+def _compiled(context: SparkContext) -> bytes:
+    """The decoding program's class file. Spark brings this compiler, so no machine needs a JDK."""
+    compiler = context._jvm.org.codehaus.janino.SimpleCompiler()
+    compiler.cook(resources.files(__package__).joinpath(f"{_PROGRAM}.java").read_text())
+    return bytes(compiler.getBytecodes()[_PROGRAM])
+
+
+class _Decoder:
+    """One task's decoding process. It is started when it is first needed, and again after it has ended."""
+
+    def __init__(self, program: bytes, held_bytes: int) -> None:
+        self._program, self._held_bytes = program, held_bytes
+        self._process: subprocess.Popen | None = None
+
+    def outcome(
+        self, summarize: Callable[[Pixels], object], content: dict[str, Any], header: dict[str, Any], tries: int = 2
+    ) -> tuple[object, str | None]:
+        """An image's summary, or else why it has none. Only a process that cannot be started is raised as an error."""
+        self._start()
+        try:
+            with open_content(content) as source:
+                return self._summary(summarize, source, header), None
+        except Exception as error:
+            if isinstance(error, _DecoderEnded) and tries > 1:
+                return self.outcome(summarize, content, header, tries - 1)
+            return None, str(error) or type(error).__name__
+
+    def close(self) -> None:
+        if self._process is not None:
+            with suppress(BrokenPipeError), self._process:
+                self._process.kill()
+            self._process = None
+
+    def _start(self) -> None:
+        if self._process is not None:
+            return
+        # Beside the other code that Spark has shipped to this executor.
+        folder = f"{SparkFiles.getRootDirectory()}/{_PROGRAM}-{hashlib.sha256(self._program).hexdigest()[:12]}"
+        if not filesystem.exists(class_file := f"{folder}/{_PROGRAM}.class"):
+            filesystem.write_bytes(class_file, self._program)
+        java = f"{home}/bin/java" if (home := os.environ.get("JAVA_HOME")) else "java"
+        command = [java, *_JAVA_OPTIONS.split(), *_QUIET.split(), "-cp", folder, _PROGRAM, str(self._held_bytes)]
+        environment = {key: value for key, value in os.environ.items() if not ("JAVA" in key and "OPTIONS" in key)}
+        self._process = subprocess.Popen(command, stdin=subprocess.PIPE, stdout=subprocess.PIPE, env=environment)
+        try:
+            self._exchange()
+        except _DecoderEnded as error:
+            raise RuntimeError(f"{java} could not start the image decoder; see this executor's log") from error
+
+    def _summary(self, summarize: Callable[[Pixels], object], source: BinaryIO, header: dict[str, Any]) -> object:
+        """The image is always read to its end, so damage fails it even if ``summarize`` stops early or catches that."""
+        if header["format"] == "PNG" and not png_has_end(source):
+            raise DecodingError("It lacks its end marker")
+        errors: list[Exception] = []
+        strips = self._strips(source, header["width"], errors)
+        try:
+            return summarize(Pixels(**header, strips=strips))
+        finally:
+            deque(strips, maxlen=0)
+            if errors:
+                raise errors[0]
+
+    def _strips(self, source: BinaryIO, width: int, errors: list[Exception]) -> Iterator[np.ndarray]:
+        kind = None
+        try:
+            kind, content = self._exchange(b"\1" + _block(source, 0))
+            while kind != _DONE:
+                if kind == _FAILED:
+                    raise DecodingError(content.decode())
+                if kind == _STRIP:
+                    yield np.frombuffer(content, np.uint8).reshape(-1, width, 3)
+                kind, content = self._exchange(_block(source, int.from_bytes(content)) if kind == _WANTS_BLOCK else b"")
+        except Exception as error:
+            errors.append(error)
+            raise
+        finally:
+            if kind not in (_DONE, _FAILED):
+                self.close()
+
+    def _exchange(self, request: bytes = b"") -> tuple[bytes, bytes]:
+        """Send some bytes, and wait for the next message's kind and content."""
+        with suppress(BrokenPipeError, struct.error):
+            self._process.stdin.write(request)
+            self._process.stdin.flush()
+            kind, length = struct.unpack(">cI", self._process.stdout.read(5))
+            if len(content := self._process.stdout.read(length)) == length:
+                return kind, content
+        raise _DecoderEnded(f"The decoder ended with status {self._process.wait()}")
+
+
+def _block(source: BinaryIO, position: int) -> bytes:
+    """The file's next bytes from a position, after their number; none from beyond its end."""
+    source.seek(min(position, source.seek(0, os.SEEK_END)))
+    content = source.read(_BLOCK_BYTES)
+    return len(content).to_bytes(4) + content

@@ -1,7 +1,7 @@
 """Spark's own file system clients, with the few methods of a PyArrow file system that ``filesystem`` uses.
 
 Whatever Spark can write to, with whatever credentials it was given, can thus hold a store. PySpark
-has no public way to these clients, so this is the one module that reaches into the JVM.
+has no public way to these clients, so this module reaches into the JVM.
 """
 
 from __future__ import annotations

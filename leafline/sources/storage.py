@@ -51,6 +51,10 @@ class ImageStorage(ABC):
 
     moves_files: bool
 
+    def resolve(self, typed: str) -> Column:
+        """The paths in the column of this name as the storage names them; null for one that it cannot reach."""
+        return paths.normalize(typed)
+
     @abstractmethod
     def entries_in(self, folder: str) -> DataFrame:
         """``path`` and ``kind`` of everything directly in a folder; no rows if it is missing."""

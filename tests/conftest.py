@@ -14,8 +14,8 @@ def spark(tmp_path_factory):
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.checkpoint.dir", tmp_path_factory.mktemp("shared").as_uri())
         .config("spark.ui.showConsoleProgress", "false")
-        # Enough to decode the one test image of over 100 megapixels.
-        .config("spark.driver.memory", "6g")
+        # Less than the largest test image would take if it were ever held whole.
+        .config("spark.driver.memory", "1800m")
         # A zone with daylight saving, so that any dependence on the session's zone shows.
         .config("spark.sql.session.timeZone", "America/Los_Angeles")
         .getOrCreate()

@@ -1,5 +1,6 @@
 """Images and a network that are made up for the tests."""
 
+import random
 import struct
 import zlib
 
@@ -29,6 +30,29 @@ def png(colour=GREEN, width: int = 8, height: int = 6) -> bytes:
     return png_of_lines(width, [b"\x00" + bytes(colour) * width] * height)
 
 
+def banded_png(side: int, upper: bytes, lower: bytes, colour_type: int, depth: int, palette: bytes = b"") -> bytes:
+    """A square of any size, whose last quarter has another line than the rest. No line is compressed twice."""
+    blocks, checksum = [], zlib.adler32(b"")
+    for line, count in ((b"\x00" + upper, side - side // 4), (b"\x00" + lower, side // 4)):
+        packer = zlib.compressobj(wbits=-15)
+        blocks.append((packer.compress(line) + packer.flush(zlib.Z_FULL_FLUSH)) * count)
+        for _ in range(count):
+            checksum = zlib.adler32(line, checksum)
+    data = b"\x78\x9c" + b"".join(blocks) + zlib.compress(b"", wbits=-15) + checksum.to_bytes(4)
+    chunks = png_chunk(b"PLTE", palette) if palette else b"", png_chunk(b"IDAT", data), png_chunk(b"IEND", b"")
+    return png_header(side, side, colour_type, depth) + b"".join(chunks)
+
+
+def damaged(wholes: list[bytes], count: int):
+    """Copies of images with one byte changed, and copies that are cut short."""
+    chance = random.Random(4)
+    for whole in wholes:
+        for _ in range(count):
+            place = chance.randrange(len(whole))
+            yield whole[:place] + bytes([chance.choice([0, 1, 0xFF, chance.randrange(256)])]) + whole[place + 1 :]
+            yield whole[:place]
+
+
 def jpeg_segment(marker: int, data: bytes) -> bytes:
     return struct.pack(">BBH", 0xFF, marker, len(data) + 2) + data
 
@@ -38,8 +62,8 @@ def jpeg_header(width: int, height: int, components: int = 3, marker: int = 0xC0
     return b"\xff\xd8" + before + jpeg_segment(marker, frame)
 
 
-def flat_jpeg(blocks: list[tuple[int, ...]], transform: int) -> bytes:
-    """A row of flat blocks with the given level in each plane, and a restart marker after every block."""
+def flat_jpeg(blocks: list[tuple[int, ...]], transform: int, rows: int = 1) -> bytes:
+    """Equal rows of flat blocks with the given level in each plane, and a restart marker after every block."""
 
     def coded(levels: tuple[int, ...]) -> bytes:
         bits = ""
@@ -49,17 +73,19 @@ def flat_jpeg(blocks: list[tuple[int, ...]], transform: int) -> bytes:
         bits += "1" * (-len(bits) % 8)
         return int(bits, 2).to_bytes(len(bits) // 8).replace(b"\xff", b"\xff\x00")
 
-    planes = range(len(blocks[0]))
+    planes, size = range(len(blocks[0])), (8 * rows, 8 * len(blocks))
     segments = {
         0xEE: b"Adobe" + bytes(6) + bytes([transform]),
         0xDB: bytes([0] + [8] * 64),
-        0xC0: struct.pack(">BHHB", 8, 8, 8 * len(blocks), len(planes)) + b"".join(bytes([n, 0x11, 0]) for n in planes),
+        0xC0: struct.pack(">BHHB", 8, *size, len(planes)) + b"".join(bytes([n, 0x11, 0]) for n in planes),
         0xC4: bytes([0x00, 0, 0, 0, 12, *bytes(12), *range(12), 0x10, 1, *bytes(15), 0]),
         0xDD: b"\x00\x01",
         0xDA: bytes([len(planes), *(byte for n in planes for byte in (n, 0)), 0, 63, 0]),
     }
     scan = b"".join(coded(levels) + bytes([0xFF, 0xD0 + number % 8]) for number, levels in enumerate(blocks))
-    return b"\xff\xd8" + b"".join(jpeg_segment(*segment) for segment in segments.items()) + scan[:-2] + b"\xff\xd9"
+    assert rows == 1 or len(blocks) % 8 == 0
+    head = b"".join(jpeg_segment(*segment) for segment in segments.items())
+    return b"\xff\xd8" + head + (scan * rows)[:-2] + b"\xff\xd9"
 
 
 def gradient(width: int = 37, height: int = 29) -> np.ndarray:
@@ -71,7 +97,7 @@ def gradient(width: int = 37, height: int = 29) -> np.ndarray:
 def encoded_by_java(
     spark: SparkSession, pixels: np.ndarray, image_format: str, layout: str = "3BYTE_BGR", progressive: bool = False
 ) -> bytes:
-    """The pixels as Java's own image writers encode them, which owe nothing to the library's decoders."""
+    """The pixels as Java's own image writers encode them."""
     java = spark._jvm
     io, height, width = java.javax.imageio.ImageIO, *pixels.shape[:2]
     source = png_of_lines(width, [b"\x00" + row.tobytes() for row in pixels])

@@ -74,12 +74,15 @@ def test_a_days_work(command, tmp_path):
 
     elsewhere = lay_out(tmp_path / "images_elsewhere", {"rust.jpg": png()}) / "rust.jpg"
     assert command("predict", elsewhere)[0]["predicted_class"] == "rust"
-    with pytest.raises(ValueError, match="not below the storage root"):
-        command("run", "--paths", elsewhere)
     run = command("run")
     assert (run["total_files"], run["successful_files"]) == (3, 2)
     assert files_below(tmp_path / "images/processed") == images
     assert command("report")["report_markdown"].endswith(f"outputs/reports/{run['run_id']}_report.md")
+    reported = files_below(tmp_path / "outputs/reports")
+    command("report-all")
+    assert files_below(tmp_path / "outputs/reports") == reported
+    assert len(json.loads(reported[f"{run['run_id']}_summary.json"])["plots"]) == 5
+    assert b"/disease_counts.csv" in reported[f"{run['run_id']}_report.md"]
     assert "leaf_spot" in command("show", "disease_counts", "--run-id", run["run_id"])
     assert "58.00%" in command("search", "IMG_[0-9]", "--class", "leaf_spot")
     command("sql", "SELECT filename FROM files WHERE file_id = ?", 2, "--csv", tmp_path / "answer")
@@ -91,6 +94,9 @@ def test_a_days_work(command, tmp_path):
     assert command("decide", 1, "scab", status=1)["outcome"] == "not_pending"
     assert command("backfill-flags") == {"flags_added": 0}
 
+    assert command("run", "--paths", elsewhere)["successful_files"] == 1
+    assert (tmp_path / "images/processed/rust.jpg").exists() and not elsewhere.exists()
+
     assert command("purge-failed-files") == {"run_files": 1}
     command("purge-runs", "--before", "2999-01-01")
     assert run["run_id"] not in command("show", "runs") and "/run_files/" in command("unused-folders")

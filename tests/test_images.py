@@ -1,33 +1,12 @@
-"""Reading headers and decoding pixels. Damaged images here are made up for the tests."""
+"""Reading headers. Damaged images here are made up for the tests."""
 
-import hashlib
 import io
-import random
-import zlib
 
-import numpy as np
-import pyarrow as pa
 import pytest
 
-from leafline.functions import pixels
 from leafline.functions.headers import image_header, read_header
-from leafline.operators.validation import validate
-from leafline.schemas import STORAGE_ENTRIES
-from leafline.sources.decoding import with_pixel_summary
-from leafline.sources.storage import inspect_entries
-from tests.builders import entry, frame, values
-from tests.images import (
-    BROWN,
-    NOT_AN_IMAGE,
-    encoded_by_java,
-    flat_jpeg,
-    gradient,
-    jpeg_header,
-    jpeg_segment,
-    png,
-    png_chunk,
-    png_header,
-)
+from tests.builders import frame, values
+from tests.images import NOT_AN_IMAGE, damaged, jpeg_header, jpeg_segment, png_header
 
 HEADERS = {
     "grey png": (png_header(3, 2, 0), (3, 2, "PNG", "L")),
@@ -58,97 +37,8 @@ def test_header(content, header):
     assert read_header(io.BytesIO(content)) == header
 
 
-def damaged(wholes, count):
-    chance = random.Random(4)
-    for whole in wholes:
-        for _ in range(count):
-            place = chance.randrange(len(whole))
-            yield whole[:place] + bytes([chance.choice([0, 1, 0xFF, chance.randrange(256)])]) + whole[place + 1 :]
-            yield whole[:place]
-
-
 def test_the_column_reads_headers_as_an_open_file_does(spark):
     cases = [content for content, _ in HEADERS.values()]
     cases += damaged([content for content in cases if 0 < len(content) < 100], 60)
     found = values(frame(spark, "content binary", [(content,) for content in [*cases, None]]), image_header("content"))
     assert [header and tuple(header) for header in found] == [*(read_header(io.BytesIO(each)) for each in cases), None]
-
-
-def decoded(spark, contents) -> list[np.ndarray | None]:
-    entries = frame(spark, STORAGE_ENTRIES, [entry(f"_{n:04}.png", content) for n, content in enumerate(contents)])
-    images, cube = validate(inspect_entries(entries, content=True)), pa.list_(pa.list_(pa.list_(pa.int32())))
-    described = with_pixel_summary(images, "pixels", np.ndarray.tolist, cube)
-    return [None if rows is None else np.array(rows) for rows in values(described.orderBy("path"), "pixels")]
-
-
-def test_lossless_pixels_come_back_in_order_and_as_rgb(spark):
-    variants = [(layout, interlaced) for layout in ("3BYTE_BGR", "4BYTE_ABGR") for interlaced in (False, True)]
-    *gradients, brown = decoded(
-        spark, [*(encoded_by_java(spark, gradient(), "png", *each) for each in variants), png(BROWN)]
-    )
-    assert all(np.array_equal(image, gradient()) for image in gradients) and (brown == BROWN).all()
-
-
-def test_every_image_is_decoded_once_in_loads_of_bounded_size(spark, monkeypatch):
-    load, listed = type(spark.read).load, []
-
-    def counting(reader, *arguments, **options):
-        files = load(reader, *arguments, **options)
-        listed.append(len(files.inputFiles()))
-        return files
-
-    monkeypatch.setattr(type(spark.read), "load", counting)
-    monkeypatch.setattr("leafline.sources.decoding._FILES_PER_LOAD", 3)
-    palette = [(red, green, 7) for red in range(64) for green in range(64)]
-    in_one_folder = [colour for colour in palette if hashlib.sha256(png(colour)).digest()[0] == 0][:5]
-    colours = [*in_one_folder, *palette[:5]] * 2
-    assert [tuple(image[0, 0]) for image in decoded(spark, map(png, colours))] == colours
-    assert len(in_one_folder) == 5 and max(listed) <= 3 and sum(listed) == len(set(colours))
-
-
-def test_sixteen_bit_pngs_give_their_high_bytes(spark):
-    samples = np.random.default_rng(0).integers(2**16, size=(5, 7, 4)).astype(">u2")
-
-    def deep(colour_type, planes, extra=b""):
-        data = zlib.compress(b"".join(b"\x00" + row.tobytes() for row in samples[..., :planes]))
-        return png_header(7, 5, colour_type, depth=16) + extra + png_chunk(b"IDAT", data) + png_chunk(b"IEND", b"")
-
-    transparent, endless = png_chunk(b"tRNS", bytes(2)), b"\x7f\xff\xff\xfftEXt"
-    *greys, colour, broken = decoded(
-        spark, [deep(0, 1), deep(0, 1, transparent), deep(4, 2), deep(2, 3), deep(0, 1, endless)]
-    )
-    assert all(np.array_equal(image, (samples[..., :1] >> 8).repeat(3, axis=2)) for image in greys)
-    assert np.abs(colour - (samples[..., :3] >> 8)).max() <= 1 and broken is None
-
-
-def test_a_progressive_jpeg_is_read_to_its_last_scan(spark):
-    plain, progressive = decoded(
-        spark, [encoded_by_java(spark, gradient(), "jpeg", progressive=on) for on in (False, True)]
-    )
-    assert np.array_equal(plain, progressive) and np.abs(plain - gradient()).mean() < 3
-
-
-def test_grey_and_ink_jpegs(spark):
-    inks = flat_jpeg([(255, 255, 255, 255), (255, 0, 0, 255), (255, 255, 255, 0)], transform=0)
-    grey, inked = decoded(spark, [flat_jpeg([(40,), (200,)], transform=0), inks])
-    assert grey[0, ::8].tolist() == [[40] * 3, [200] * 3]
-    assert inked[0, ::8].tolist() == [[255, 255, 255], [255, 0, 0], [0, 0, 0]]
-
-
-def test_damage_never_raises_and_a_header_cannot_claim_all_memory(spark):
-    wholes = [
-        encoded_by_java(spark, gradient(), kind, progressive=on) for kind in ("png", "jpeg") for on in (False, True)
-    ]
-    entries = [entry(f"{n}.png", each) for n, each in enumerate([png_header(25_000, 25_000), *damaged(wholes, 40)])]
-    images = validate(inspect_entries(frame(spark, STORAGE_ENTRIES, entries), content=True))
-    described = with_pixel_summary(images, "features", pixels.colour_statistics, pa.list_(pa.float64()))
-    features = dict(values(described, "path", "features"))
-    assert features["0.png"] is None and len(features) == len(entries)
-    assert {len(own) for own in features.values() if own} == {25}
-    assert decoded(spark, [NOT_AN_IMAGE]) == [None]
-
-
-def test_resizing_averages_or_repeats():
-    image = np.arange(24, dtype=np.uint8).reshape(2, 4, 3)
-    assert pixels.resized(image, 1, 2)[..., 0].tolist() == [[7.5, 13.5]]
-    assert np.array_equal(pixels.resized(image, 4, 4), image.repeat(2, axis=0))

@@ -13,9 +13,10 @@ import numpy as np
 import pytest
 from pyspark import cloudpickle
 
+from leafline.functions.pixels import Pixels
 from leafline.models.calibration import calibrate_confidence, recommend_thresholds
 from leafline.models.package import load_classifier, load_package
-from leafline.models.pixel_models import OnnxModel, Preprocessing
+from leafline.models.pixel_models import OnnxModel, PixelClassifier, Preprocessing
 from leafline.models.priority import overturn_probabilities
 from leafline.operators.scoring import PREDICTION_FIELDS
 from leafline.plans.predict import predict_folder
@@ -26,7 +27,7 @@ from leafline.settings import Settings
 from leafline.sources.folders import FolderStorage
 from leafline.sources.storage import TableStorage
 from tests.builders import at, bag, deliver, entry, frame, history, lay_out, values
-from tests.images import BROWN, GREEN, mean_colour_network, png, png_header
+from tests.images import BROWN, GREEN, banded_png, mean_colour_network, png, png_header
 
 
 def isotonic(points: list[tuple[int, int]]) -> list[float]:
@@ -104,6 +105,8 @@ def test_a_packaged_model_answers_with_the_usual_fields(spark, data_root):
 def test_a_trained_package_goes_by_pixels_and_not_by_names(spark, tmp_path):
     images = {"inbox/healthy.png": png(BROWN), "inbox/rust.png": png(GREEN), "inbox/cut.png": png_header(4, 4)}
     images["inbox/large.png"] = png(BROWN, width=12_000, height=9_000)
+    deep_line = bytes(level for level in (*GREEN, 255) for _ in range(2)) * 15_500
+    images["inbox/deep.png"] = banded_png(15_500, deep_line, deep_line, colour_type=6, depth=16)
     for label, (red, green, blue) in {"healthy": GREEN, "rust": BROWN}.items():
         images |= {f"corrected/{label}/{shade}.png": png((red + shade, green, blue)) for shade in range(12)}
     storage, package = FolderStorage(spark, lay_out(tmp_path, images)), tmp_path / "model"
@@ -113,11 +116,15 @@ def test_a_trained_package_goes_by_pixels_and_not_by_names(spark, tmp_path):
     settings = Settings(use_stub_model=False, model_path=package)
     scored = predict_folder(storage, settings, load_classifier(spark, settings))
     assert bag(scored, "filename", "predicted_class", "is_low_confidence") == [
-        ("cut.png", "unknown", True),
+        ("cut.png", None, None),
+        ("deep.png", "healthy", False),
         ("healthy.png", "rust", False),
         ("large.png", "rust", False),
         ("rust.png", "healthy", False),
     ]
+    cut = TableStorage(frame(spark, STORAGE_ENTRIES, [entry("inbox/cut.png", images["inbox/cut.png"])]))
+    for_review = predict_folder(cut, settings, PixelClassifier(training.model, review_undecodable=True))
+    assert values(for_review, "predicted_class", "is_low_confidence", "error") == [("unknown", True, None)]
     with pytest.raises(FileExistsError):
         train_package(storage, package, "colour-2")
 
@@ -151,7 +158,7 @@ def test_an_onnx_package(spark, tmp_path):
 def test_a_model_runs_where_the_package_is_not_installed(tmp_path):
     pytest.importorskip("onnxruntime")
     model = OnnxModel("net-1", ["rust", "healthy", "scab"], mean_colour_network(), Preprocessing(2, 2))
-    task = cloudpickle.dumps(partial(model.predict_pixels, np.uint8([[BROWN]])))
+    task = cloudpickle.dumps(partial(model.predict_pixels, Pixels.of(np.uint8([[BROWN]]))))
     worker = "import pickle, sys; sys.modules['leafline'] = None; print(pickle.load(sys.stdin.buffer)())"
     assert b"'rust'" in subprocess.check_output([sys.executable, "-c", worker], input=task, cwd=tmp_path)
 
