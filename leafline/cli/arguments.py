@@ -96,7 +96,13 @@ def _add_analysis(add_command: AddCommand) -> None:
     monitor.add_argument("data_dir", metavar="DIR", help="the folder with its sources as <table>.parquet")
     monitor.add_argument("--interval-seconds", type=_positive, help="default: catch up once and stop")
 
-    for command in (show, search, sql, advise, monitor, add_command(Commands.audit_predictions)):
+    uploads = add_command(Commands.uploads)
+    uploads.add_argument("view", choices=["events", "settled", "pending", "overturned", "ignored_uploads"])
+
+    evaluate = add_command(Commands.evaluate_models)
+    evaluate.add_argument("location", metavar="PARQUET")
+
+    for command in (show, search, sql, advise, monitor, uploads, evaluate, add_command(Commands.audit_predictions)):
         command.add_argument("--rows", type=int, default=50, help="how many rows to print")
         command.add_argument("--csv", metavar="DIR", help="export all rows here instead of printing some")
 
@@ -109,6 +115,7 @@ def _add_review(add_command: AddCommand) -> None:
     decide.add_argument("label")
     decide.add_argument("--status", choices=CLOSED_STATUSES, default=REVIEWED)
     add_command(Commands.backfill_flags)
+    add_command(Commands.file_corrections).add_argument("--corrected-dir", metavar="DIR", help="default: the setting")
     train = add_command(Commands.train)
     train.add_argument("package_dir", metavar="DIR")
     train.add_argument("--model-version", required=True)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import json
-import logging
 import secrets
 import signal
 import threading
@@ -15,12 +14,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from leafline.functions.times import time_literal, utc_now
-from leafline.models import audit, calibration
+from leafline.models import audit, calibration, evaluation
 from leafline.operators import predictions
 from leafline.operators.decisions import APPLIED
 from leafline.plans import history as history_jobs
 from leafline.plans import merging, reporting, review
 from leafline.plans.batch import BatchJob
+from leafline.plans.corrections import write_back_corrections
 from leafline.plans.model_outputs import ingest_model_outputs
 from leafline.plans.predict import manifest_of, predict_paths
 from leafline.plans.training import train_package
@@ -37,8 +37,6 @@ from leafline.streaming.scheduled import schedule_inbox, schedule_report
 from leafline.streaming.triggers import stop_between_batches
 from leafline.streaming.watcher import InboxWatcher
 
-logger = logging.getLogger(__name__)
-
 
 class Commands:
     """The jobs on the storage, store and outputs that the settings name."""
@@ -47,7 +45,8 @@ class Commands:
         self.spark = spark
         self.settings = settings
         self.storage = FolderStorage(spark, settings.storage_root)
-        self.store = TableStore(spark, settings.store_dir, settings.store_buckets)
+        self.store = TableStore(spark, settings.store_dir)
+        self._watcher_dir = f"{self.store.root}/streams/watcher"
 
     def init(self, history: str | None) -> None:
         """Create the lineage store. Existing data is kept."""
@@ -87,8 +86,12 @@ class Commands:
 
     def watch(self, stable_seconds: float, poll_seconds: float) -> None:
         """Ingest each upload to the inbox once it has stopped changing, until interrupted."""
-        watcher = InboxWatcher.ingesting(self._job(), f"{self.store.root}/streams/watcher", stable_seconds)
-        _wait_for(watcher.watch(self.storage, poll_seconds))
+        watcher = InboxWatcher.ingesting(self._job(), self._watcher_dir, stable_seconds)
+        _wait_for(*watcher.follow(watcher.polls_of(self.storage), poll_seconds))
+
+    def uploads(self, view: str, rows: int, csv: str | None) -> None:
+        """Print or export what the watcher knows of the uploads."""
+        _deliver(getattr(InboxWatcher(self.spark, self._watcher_dir), view)().orderBy(1, 2), rows, csv)
 
     def schedule(self, job: str, interval_seconds: float, run_once: bool) -> None:
         """Run the inbox, or report on the newest run, at an interval until interrupted."""
@@ -155,7 +158,7 @@ class Commands:
         """Keep a monitoring table up to date from growing Parquet tables, then print or export it."""
         monitor = MONITORS[table]
         # A store of its own, so that its frequent commits never overtake those of the runs.
-        store = TableStore(self.spark, f"{self.store.root}/monitors/{table}", self.settings.store_buckets)
+        store = TableStore(self.spark, f"{self.store.root}/monitors/{table}")
         streams = [stream_table(self.spark, data_dir, source) for source in monitor.sources]
         options = {"threshold": self.settings.low_confidence_threshold} if monitor.table == MODEL_HEALTH else {}
         _wait_for(monitor.start(*streams, store, interval_seconds, **options))
@@ -183,6 +186,18 @@ class Commands:
         added = review.backfill_flags(self.store, self.store.read(PREDICTIONS), self.settings.low_confidence_threshold)
         _print_json({"flags_added": added.count()})
 
+    def file_corrections(self, corrected_dir: str | None) -> None:
+        """Copy each image that a reviewer has labelled to that label's folder, and count the outcomes."""
+        folder = self.storage.relative(corrected_dir or self.settings.corrected_dir)
+        outcomes = write_back_corrections(self.store, self.storage, folder, self.settings)
+        _print_json(dict(outcomes.groupBy("outcome").count().collect()))
+
+    def evaluate_models(self, location: str, rows: int, csv: str | None) -> None:
+        """Measure the model versions in a table of raw answers against reviewers' labels, and keep their metadata."""
+        outputs = self.spark.read.schema(MODEL_OUTPUTS.schema).parquet(location)
+        metrics = evaluation.evaluate_candidates(outputs, self.store.lineage(), f"{self.settings.outputs_dir}/models")
+        _deliver(metrics.orderBy(F.desc("accuracy"), "model_version"), rows, csv)
+
     def train(self, package_dir: str, model_version: str) -> None:
         """Learn a colour model from the corrected images, and save it as a new package."""
         training = train_package(self.storage, package_dir, model_version, self.settings)
@@ -202,7 +217,7 @@ class Commands:
 
     def unused_folders(self) -> None:
         """List the store's folders that its tables no longer use."""
-        for folder in self.store.unused_folders():
+        for folder in history_jobs.unused_folders(self.store):
             print(folder)
 
     def _manifest(self, paths: Sequence[str]) -> DataFrame:
@@ -212,16 +227,16 @@ class Commands:
         return BatchJob(self.storage, self.store.create(), self.settings.outputs_dir, self.settings)
 
 
-def _wait_for(query: StreamingQuery) -> None:
-    """Block until the query fails, or stop it on Ctrl-C or SIGTERM. The next start resumes where it was."""
+def _wait_for(*queries: StreamingQuery) -> None:
+    """Block until a query ends or fails, or until Ctrl-C or SIGTERM; then stop them all. The next start resumes."""
     stopping = threading.Event()
     handlers = {number: signal.signal(number, lambda *_: stopping.set()) for number in (signal.SIGINT, signal.SIGTERM)}
     try:
-        while not query.awaitTermination(1):
-            if stopping.is_set():
-                logger.info("Stopping after the current cycle")
-                stop_between_batches(query)
+        while not stopping.is_set() and not any(query.awaitTermination(1) for query in queries):
+            pass
     finally:
+        for query in queries:
+            stop_between_batches(query)
         for number, handler in handlers.items():
             signal.signal(number, handler)
 

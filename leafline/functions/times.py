@@ -41,18 +41,27 @@ def micros_between(start: Column, end: Column) -> Column:
     return ((end - start).cast("decimal(18,6)") * MICROS_PER_SECOND).cast("bigint")
 
 
+def unix_micros(time: Column) -> Column:
+    """Microseconds since 1970."""
+    return micros_between(time_literal(_EPOCH), time)
+
+
+def from_unix_micros(micros: Column) -> Column:
+    return add_micros(time_literal(_EPOCH), micros)
+
+
 def unix_seconds(time: Column) -> Column:
     """Whole seconds since 1970."""
     return (time - time_literal(_EPOCH)).cast("bigint")
 
 
 def from_unix_seconds(seconds: Column) -> Column:
-    return add_micros(time_literal(_EPOCH), seconds * MICROS_PER_SECOND)
+    return from_unix_micros(seconds * MICROS_PER_SECOND)
 
 
 def floor_time(time: Column, seconds: int = 1) -> Column:
     """The last multiple of ``seconds`` since 1970 at or before the time."""
-    past = F.pmod(micros_between(time_literal(_EPOCH), time), seconds * MICROS_PER_SECOND)
+    past = F.pmod(unix_micros(time), seconds * MICROS_PER_SECOND)
     return add_micros(time, -past)
 
 

@@ -63,9 +63,13 @@ MOVES = Table(
     "file_moves",
     {"file_id": "bigint", "run_id": "string", "destination": "string", "archive_path": "string"},
     key=("file_id",),
-    dealt_by="run_id",
+    by_run_day=True,
+    looked_up_by="destination",
 )
 
+# The entries that a stream has shown in the processed folder, whose names no later file may take.
+OCCUPIED = Table("occupied_paths", {"path": "string"}, key=("path",), looked_up_by="path")
+
 RESULTS = Table(
     "results",
     {

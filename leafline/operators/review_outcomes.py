@@ -18,17 +18,22 @@ def labelled_flags(flags: DataFrame) -> DataFrame:
     return flags.where(F.col("status") == REVIEWED).withColumns(labels).where(F.isnotnull("human_label"))
 
 
+def human_labels(flags: DataFrame) -> DataFrame:
+    """Each ``file_id`` that review has labelled, with its latest ``human_label``."""
+    human = latest(["reviewed_at", "review_id"], "human_label")["human_label"]
+    return labelled_flags(flags).groupBy("file_id").agg(human.alias("human_label"))
+
+
 def corrected_labels(lineage: Lineage) -> DataFrame:
     """Each file's best known label: the latest human one, or else the latest prediction."""
     predicted = latest(["processed_at", "prediction_id"], "predicted_class")["predicted_class"]
-    human = latest(["reviewed_at", "review_id"], "human_label")["human_label"]
     source = (
         F.when(F.isnotnull("human_label"), "human").when(F.isnotnull("predicted_class"), "model").otherwise("none")
     )
     return (
         lineage.files.select("file_id")
         .join(lineage.predictions.groupBy("file_id").agg(predicted.alias("predicted_class")), "file_id", "left")
-        .join(labelled_flags(lineage.flags).groupBy("file_id").agg(human.alias("human_label")), "file_id", "left")
+        .join(human_labels(lineage.flags), "file_id", "left")
         .withColumns({"final_label": F.coalesce("human_label", "predicted_class"), "label_source": source})
     )
 

@@ -1,9 +1,8 @@
 """Telling from repeated looks at a path when its upload has stopped changing.
 
 A file's *signature* is its size and modification time; if either is missing, the file is gone. A
-*stretch* is an unbroken series of observations with one signature, or with the file gone. Every
-question that the watcher answers is a question about stretches, so observations are put in order
-only once, and that without gathering a constantly rewritten path in one task.
+*stretch* is an unbroken series of observations with one signature, or with the file gone. Observations
+are put in order without gathering a constantly rewritten path in one task.
 """
 
 from __future__ import annotations
@@ -11,10 +10,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leafline.functions.times import MICROS_PER_SECOND, add_micros
+from leafline.functions.times import MICROS_PER_SECOND, add_micros, unix_micros
 from leafline.operators.keyed import per_key, union_all
-from leafline.operators.ordered_groups import MAX, SUM, WholeGroups, ordered_groups
-from leafline.schemas import OBSERVATIONS, Table
+from leafline.operators.ordered_groups import MAX, SUM, ordered_groups
+from leafline.schemas import DELIVERIES, OBSERVATIONS, Table
 
 DEFAULT_STABLE_SECONDS = 3.0
 
@@ -38,111 +37,77 @@ STRETCHES = Table(
     key=("path", "sequence"),
 )
 
-# Each path's last stretch, with when the path was first seen and when any of its stretches first was ready.
-OPEN_STRETCHES = Table(
-    "open_stretches",
-    {**STRETCHES.columns, "first_seen": "timestamp_ntz", "settled_at": "timestamp_ntz"},
-    key=("path",),
-    dealt_by="path",
-)
-
-PENDING_UPLOADS = Table(
-    "pending_uploads",
-    {
-        "path": "string",
-        "first_seen": "timestamp_ntz",
-        "last_change_at": "timestamp_ntz",
-        "last_seen": "timestamp_ntz",
-        "size_bytes": "bigint",
-        "mtime_ns": "bigint",
-    },
-    key=("path",),
-)
-
 
 def is_present() -> Column:
     """Whether a row's signature shows the file to be there."""
     return F.isnotnull("size_bytes") & F.isnotnull("mtime_ns")
 
 
+def wait_micros(stable_seconds: float) -> int:
+    """Never 0: a look cannot confirm itself, so exact repeats change nothing even when there is no wait."""
+    return max(1, round(stable_seconds * MICROS_PER_SECOND))
+
+
 def find_stretches(observations: DataFrame, stable_seconds: float = DEFAULT_STABLE_SECONDS) -> DataFrame:
     """Cut observations into ``STRETCHES``.
 
     ``ready_at`` is the first look that found the signature unchanged for ``stable_seconds``; time
     passing without a look proves nothing.
     """
-    # A look cannot confirm itself, so exact repeats change nothing even when there is no wait.
-    wait_micros = max(1, round(stable_seconds * MICROS_PER_SECOND))
-    parts = ordered_groups(OBSERVATIONS.conform(observations), "path", OBSERVATION_ORDER)
-    return union_all(_stretches_of(paths, wait_micros) for paths in parts)
-
-
-def _stretches_of(paths: WholeGroups, wait_micros: int) -> DataFrame:
-    signature, time = F.when(is_present(), F.struct(SIGNATURE)), F.col("observed_at")
-    begins = ~signature.eqNullSafe(F.col("previous"))
-    looks = paths.with_previous("previous", signature).with_running(
-        sequence=(SUM, begins.cast("int")), clock=(MAX, F.when(begins, time))
-    )
-    stretches = looks.rows.groupBy("path", "sequence").agg(
-        *(F.max(F.when(begins, F.col(name))).alias(name) for name in SIGNATURE),
+    figures = [
+        *(F.max(F.when(F.col("begins"), F.col(name))).alias(name) for name in SIGNATURE),
         F.bool_or(F.isnull("previous")).alias("was_gone"),
-        F.min(time).alias("since"),
-        F.min(F.when(is_present() & (time >= add_micros("clock", wait_micros)), time)).alias("ready_at"),
-        F.max(time).alias("last_seen"),
-    )
+        F.min("observed_at").alias("since"),
+        F.min(F.when(F.col("is_ready"), F.col("observed_at"))).alias("ready_at"),
+        F.max("observed_at").alias("last_seen"),
+    ]
     event = (
         F.when(F.col("sequence") == 0, None)
         .when(~is_present(), "vanished")
         .when(F.col("was_gone"), "created")
         .otherwise("modified")
     )
-    return STRETCHES.conform(stretches, event=event)
+    parts = _clocked(OBSERVATIONS.conform(observations), stable_seconds)
+    return STRETCHES.conform(union_all(part.groupBy("path", "sequence").agg(*figures) for part in parts), event=event)
 
 
-def reopen_points(stretches: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """For each path with new observations, where its stored stretches stop being certain.
+def path_digests(deliveries: DataFrame, stable_seconds: float) -> DataFrame:
+    """One short row per path with all that its looks can do to a clock that is already running. Times are in microseconds.
 
-    ``reopened`` is the last stretch that began before all of the new observations, if there is one.
-    ``is_late`` says that some of them fall among those seen earlier, which then have to be gone
-    through again from ``replay_from`` on.
+    ``release`` is the first look that is ready by these looks alone. ``lead`` has the looks of the opening
+    stretch, up to the first that is ready, and ``is_unbroken`` says that no other stretch follows. ``since``
+    is the start of the last stretch. ``is_orderly`` says that no look was delivered after a later one.
     """
-    earliest = per_key(arrivals, ["path"], F.min("observed_at").alias("earliest"))
-    stretch = F.struct(*(name for name in STRETCHES.columns if name != "path"))
-    reopened = F.max(F.when(F.col("since") < F.col("earliest"), stretch))
-    return per_key(
-        stretches.join(earliest, "path"),
-        ["path"],
-        reopened.alias("reopened"),
-        F.coalesce(reopened["since"], F.min("since")).alias("replay_from"),
-        F.bool_or(F.col("last_seen") >= F.col("earliest")).alias("is_late"),
-    )
-
-
-def outdated_stretches(stretches: DataFrame, points: DataFrame) -> DataFrame:
-    """The keys of the stored stretches that ``revised_stretches`` replaces."""
-    from_reopened = F.col("sequence") >= F.zeroifnull("reopened.sequence")
-    return stretches.join(points, "path").where(from_reopened).select(*STRETCHES.key)
-
-
-def revised_stretches(arrivals: DataFrame, points: DataFrame, log: DataFrame, stable_seconds: float) -> DataFrame:
-    """The stretches of the paths in ``arrivals``, from their reopen points on.
-
-    When a path's observations arrive in order, three earlier ones stand in for its whole history:
-    the first, the releasing and the last of the open stretch. Only late ones need the ``log``.
-    """
-    moments = F.array_compact(F.array("reopened.since", "reopened.ready_at", "reopened.last_seen"))
-    signature = [f"reopened.{name}" for name in SIGNATURE]
-    stand_ins = points.where(~F.col("is_late")).select("path", *signature, F.explode(moments).alias("observed_at"))
-    start = F.struct(F.col("reopened.since").alias("observed_at"), *signature)
-    replayed = log.join(points.where("is_late"), "path").where(F.struct(OBSERVATION_ORDER) >= start)
-    fresh = find_stretches(union_all(map(OBSERVATIONS.conform, (arrivals, stand_ins, replayed))), stable_seconds)
-
-    # Found afresh, the reopened stretch is number 1, or number 0 if the file was gone in it.
-    reopened_as = (F.isnotnull(signature[0]) & F.isnotnull(signature[1])).cast("int")
-    sequence = F.col("sequence") + F.zeroifnull(F.col("reopened.sequence") - reopened_as)
-    # How it began is known only from before.
-    beginning = {name: f"if(sequence = reopened.sequence, reopened.{name}, {name})" for name in ("event", *SIGNATURE)}
-    return STRETCHES.conform(fresh.join(points, "path", "left").withColumn("sequence", sequence), **beginning)
+    times = {"ready_at": "observed_at", "released_at": "delivered_at", "stable_since": "clock"}
+    ready_at, *other_times = (unix_micros(F.col(source)).alias(name) for name, source in times.items())
+    look, is_ready = F.struct(ready_at, *SIGNATURE, *other_times), F.col("is_ready")
+    opens = F.col("sequence") == 1
+    waiting, ready = F.collect_list(F.when(opens & ~is_ready, look)), F.min(F.when(opens & is_ready, look))
+    last = F.max(F.struct(OBSERVATION_ORDER))
+    figures = [
+        unix_micros(F.min("observed_at")).alias("first_seen"),
+        unix_micros(last["observed_at"]).alias("last_seen"),
+        unix_micros(F.max("clock")).alias("since"),
+        *(last[name].alias(name) for name in SIGNATURE),
+        F.min(F.when(is_ready, look)).alias("release"),
+        F.when(F.min("sequence") == 1, F.array_compact(F.array_append(F.sort_array(waiting), ready))).alias("lead"),
+        F.bool_and(opens).alias("is_unbroken"),
+        unix_micros(F.min("delivered_at")).alias("first_delivered"),
+        F.bool_and(F.col("delivered_at").eqNullSafe(F.col("last_delivery"))).alias("is_orderly"),
+    ]
+    parts = _clocked(DELIVERIES.conform(deliveries), stable_seconds, last_delivery=(MAX, F.col("delivered_at")))
+    return union_all(part.groupBy("path").agg(*figures) for part in parts)
+
+
+def _clocked(looks: DataFrame, stable_seconds: float, **running: tuple) -> list[DataFrame]:
+    """Each look with its stretch's ``sequence`` and ``clock``, and whether it ``begins`` that and ``is_ready``."""
+    signature, time = F.when(is_present(), F.struct(SIGNATURE)), F.col("observed_at")
+    begins = ~signature.eqNullSafe(F.col("previous"))
+    running |= {"sequence": (SUM, begins.cast("int")), "clock": (MAX, F.when(begins, time))}
+    marks = {"begins": begins, "is_ready": is_present() & (time >= add_micros("clock", wait_micros(stable_seconds)))}
+    order = [*OBSERVATION_ORDER, *(name for name in looks.columns if name not in OBSERVATIONS.columns)]
+    parts = ordered_groups(looks, "path", order)
+    return [part.with_previous("previous", signature).with_running(**running).rows.withColumns(marks) for part in parts]
 
 
 def file_events(stretches: DataFrame) -> DataFrame:
@@ -155,42 +120,20 @@ def releases(stretches: DataFrame) -> DataFrame:
     """Per path, the first stretch that lasted long enough. A path is released only this once."""
     first = F.min(F.struct("sequence", F.col("since").alias("stable_since"), "ready_at", *SIGNATURE))
     settled = stretches.where(F.isnotnull("ready_at"))
-    return per_key(settled, ["path"], first.alias("first")).select("path", "first.*")
-
-
-def closed(stretches: DataFrame) -> DataFrame:
-    """All stretches but each path's last."""
-    last = per_key(stretches, ["path"], F.max("sequence").alias("last"))
-    return stretches.join(last, "path").where("sequence < last").drop("last")
-
-
-def still_open(stretches: DataFrame, *earlier: DataFrame) -> DataFrame:
-    """The ``OPEN_STRETCHES``. Rows that were open ``earlier`` stand in for the stretches up to their time."""
-    last = F.struct(*(name for name in STRETCHES.columns if name != "path")).alias("last")
-    own = stretches.select("path", last, F.col("since").alias("first_seen"), F.col("ready_at").alias("settled_at"))
-    summed_up = union_all([own, *(rows.select("path", "first_seen", "settled_at") for rows in earlier)])
-    firsts = [F.min(name).alias(name) for name in ("first_seen", "settled_at")]
-    return OPEN_STRETCHES.conform(
-        summed_up.groupBy("path").agg(F.max("last").alias("last"), *firsts).select("*", "last.*")
-    )
-
-
-def unsettled(open_stretches: DataFrame) -> DataFrame:
-    """The ``PENDING_UPLOADS``: paths that are still there but have never settled."""
-    return PENDING_UPLOADS.conform(open_stretches.where(F.isnull("settled_at") & is_present()), last_change_at="since")
+    return per_key(settled, ["path"], first.alias("first")).select("path", "first.*").drop("sequence")
 
 
-def ignored_uploads(stretches: DataFrame) -> DataFrame:
+def ignored_uploads(observations: DataFrame, released: DataFrame) -> DataFrame:
     """The released paths that later held other content, which was not queued again."""
-    released = releases(stretches).select("path", F.struct("sequence", "ready_at", *SIGNATURE).alias("release"))
+    release = F.struct(F.col("ready_at").alias("observed_at"), *SIGNATURE).alias("release")
     differs = F.struct(SIGNATURE) != F.struct(*(f"release.{name}" for name in SIGNATURE))
-    later = stretches.where(is_present()).join(released, "path").where("sequence > release.sequence")
+    looks = observations.where(is_present()).join(released.select("path", release), "path")
     versions = per_key(
-        later.where(differs),
+        looks.where(differs & (F.struct(OBSERVATION_ORDER) > F.col("release"))),
         ["path", *SIGNATURE],
-        F.max("release.ready_at").alias("ready_at"),
-        F.min("since").alias("since"),
-        F.max("last_seen").alias("last_seen"),
+        F.max("release.observed_at").alias("ready_at"),
+        F.min("observed_at").alias("since"),
+        F.max("observed_at").alias("last_seen"),
     )
     return versions.groupBy("path", "ready_at").agg(
         F.count("*").alias("ignored_versions"),

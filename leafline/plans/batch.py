@@ -23,13 +23,15 @@ from leafline.models.package import load_classifier
 from leafline.operators import lineage, routing
 from leafline.operators.discovery import resolve_manifest
 from leafline.operators.keyed import union_all
-from leafline.operators.lineage import ATTEMPTS, MOVES, RESULTS
+from leafline.operators.lineage import ATTEMPTS, MOVES, OCCUPIED, RESULTS
 from leafline.operators.scoring import score_images
 from leafline.plans.staging import Batch, plain_name
 from leafline.schemas import ERRORS, FILES, FLAGS, PREDICTIONS, RUNS, Table
 from leafline.settings import Settings
 from leafline.sources import exports, filesystem
 from leafline.sources.changes import Change
+from leafline.sources.lookups import narrowed
+from leafline.sources.partitions import day_name, on_day
 from leafline.sources.storage import ImageStorage, is_image_file
 from leafline.sources.store import TableStore, retry_on_conflict
 
@@ -116,7 +118,7 @@ class BatchJob:
                 images = self.images_in(folder)
             else:
                 images = self._images_at(only.select("path").where(paths.directly_in("path", folder)).distinct())
-            return self.attempt(batch, _in_run(images, batch.name), archive=archive, names_differ=True)
+            return self.attempt(batch, _in_run(images, batch.name), archive=archive, names_differ=True, listed=only)
 
         return self._run({run_id or new_run_id(): folder}, attempts)[0]
 
@@ -146,8 +148,8 @@ class BatchJob:
             extensions = self.settings.supported_extensions
             lines = batch.stage("lines", lambda: resolve_manifest(manifest, extensions, self.storage.resolve))
             images = self._images_at(lines.groupBy("path").agg(F.min("ordinal").alias("ordinal")))
-            first_attempts = self.attempt(batch, images.withColumn("run_id", F.lit(batch.name)), archive=archive)
-            return lineage.repeat_attempts(first_attempts, lines)
+            images = images.withColumn("run_id", F.lit(batch.name))
+            return lineage.repeat_attempts(self.attempt(batch, images, archive=archive, listed=lines), lines)
 
         return self._run({run_id or new_run_id(): self.settings.inbox_dir}, attempts)[0]
 
@@ -166,21 +168,28 @@ class BatchJob:
         return self.storage.images_in(folder, extensions, content=self.classifier.needs_content)
 
     def attempt(
-        self, batch: Batch, images: DataFrame, *, archive: bool = False, names_differ: bool = False
+        self,
+        batch: Batch,
+        images: DataFrame,
+        *,
+        archive: bool = False,
+        names_differ: bool = False,
+        listed: DataFrame | None = None,
     ) -> DataFrame:
-        """Score, route and transfer image rows that have a ``run_id`` and an ``ordinal``."""
+        """Score, route and transfer image rows that have a ``run_id`` and an ``ordinal``.
+
+        ``listed`` has all of their paths, if those can be had more cheaply than from the images.
+        """
         settings = self.settings
-        mark_taken = partial(
-            self.storage.mark_taken,
-            folders=[settings.processed_dir, *([settings.archive_dir] if archive else [])],
-            on_record=self.store.read(MOVES).select(F.col("destination").alias("path")),
-        )
+        folders = [settings.processed_dir, *([settings.archive_dir] if archive else [])]
+        mark_taken = partial(self._mark_taken, folders=folders)
+        own_names = (images if listed is None else listed).select(paths.filename("path").alias("name"))
 
         def routes() -> DataFrame:
             found = images.withColumn("discovered_at", time_literal(batch.started_at))
             scored = score_images(found, self.classifier, settings, utc_now())
             files = scored.withColumn("namesake", F.lit(0)) if names_differ else routing.number_namesakes(scored)
-            moves = routing.plan_moves(files, mark_taken, settings.processed_dir, utc_now())
+            moves = routing.plan_moves(files, partial(mark_taken, among=own_names), settings.processed_dir, utc_now())
             return routing.plan_copies(moves, settings, archive=archive)
 
         routed = batch.stage("routed", routes, accept=partial(routing.stamps_are_free, mark_taken=mark_taken))
@@ -207,7 +216,8 @@ class BatchJob:
             run_ids = self.spark.range(1, numPartitions=1).select(F.explode(F.lit(list(run_ids))).alias("run_id"))
 
         base, now, threshold = self.store.snapshot(), utc_now(), self.settings.low_confidence_threshold
-        if not base.is_empty(RUNS) and not base.read(RUNS).join(run_ids, "run_id", "left_semi").isEmpty():
+        same_day = on_day(base.partitions(RUNS), day := day_name(batch.started_at))
+        if same_day and not base.read(RUNS, same_day).join(run_ids, "run_id", "left_semi").isEmpty():
             logger.warning("Another job has just recorded batch %s", batch.name)
             return
         last_file = base.last_id(FILES)
@@ -219,7 +229,7 @@ class BatchJob:
             FLAGS: lineage.flag_records(numbered, base.last_id(FLAGS), last_file, threshold),
             MOVES: lineage.move_records(numbered, last_file),
         }
-        changes = [*(Change(table, rows, is_grouped=True) for table, rows in added.items()), *also]
+        changes = [*(Change(table, rows, run_day=day) for table, rows in added.items()), *also]
         self.store.commit(base, changes, stream_batch, alongside=exporting)
         batch.close(kept_step=_LAST_STEP)
 
@@ -249,6 +259,16 @@ class BatchJob:
         logger.info("Recorded %s", ", ".join(run_ids))
         return runs
 
+    def _mark_taken(self, rows: DataFrame, folders: Sequence[str], among: DataFrame | None = None) -> DataFrame:
+        """Where files never really move, the history tells which names are taken. Only those ``among`` are read."""
+        base = self.store.snapshot()
+        tables = [] if self.storage.moves_files else [table for table in (MOVES, OCCUPIED) if not base.is_empty(table)]
+        if not tables:
+            return self.storage.mark_taken(rows, folders)
+        on_record = union_all(base.read(table).select(F.col(table.looked_up_by).alias("path")) for table in tables)
+        wanted = (rows if among is None else among).select(paths.child(folders[0], "name").alias("path"))
+        return self.storage.mark_taken(rows, folders, narrowed(on_record, "path", wanted))
+
     def _outputs_of(self, run_id: str, batch: Batch) -> FinishedRun:
         return FinishedRun(run_id, f"{self.results_dir}/{run_id}", batch)
 
@@ -260,14 +280,13 @@ class BatchJob:
         """A few runs are exported one by one, empty ones included; a table of them in one job."""
         if isinstance(run_ids, DataFrame):
             rows = results.select("run_id", "files_so_far", *EXPORTED_RESULTS.columns)
-            export = partial(exports.export_per_run, rows, "files_so_far", self.results_dir)
-            return [partial(export, name, file_format) for file_format, name in _RESULT_FILES.items()]
+            return [partial(exports.export_per_run, rows, "files_so_far", self.results_dir, *_RESULT_FILES.values())]
 
-        def export_run(run_id: str, file_format: str) -> None:
+        def export_run(run_id: str) -> None:
             rows = EXPORTED_RESULTS.conform(results.where(F.col("run_id") == run_id).orderBy("files_so_far"))
-            exports.export_table(rows, f"{self.results_dir}/{run_id}/{_RESULT_FILES[file_format]}", file_format)
+            exports.export_formats(rows, f"{self.results_dir}/{run_id}", *_RESULT_FILES.values())
 
-        return [partial(export_run, run_id, file_format) for run_id in run_ids for file_format in _RESULT_FILES]
+        return [partial(export_run, run_id) for run_id in run_ids]
 
 
 def _in_run(images: DataFrame, run_id: str, ordinal: int = 0) -> DataFrame:

@@ -15,7 +15,9 @@ from leafline.operators.keyed import per_key, union_all
 from leafline.operators.lineage import MOVES
 from leafline.schemas import ERRORS, FAILED_STATUSES, FILES, FLAGS, LINEAGE_TABLES, PREDICTIONS, RUNS, Lineage, Table
 from leafline.session import concurrently
+from leafline.sources import filesystem
 from leafline.sources.changes import Change
+from leafline.sources.partitions import day_name, day_of, folders_in, on_day
 from leafline.sources.shared import as_table, temporary_tables
 from leafline.sources.store import TableStore, retry_on_conflict
 
@@ -41,9 +43,25 @@ def load_history(store: TableStore, tables: Mapping[Table, DataFrame]) -> TableS
 
 @retry_on_conflict
 def compact(store: TableStore, tables: Sequence[Table] = (*LINEAGE_TABLES, MOVES)) -> None:
-    """Write tables anew as one version each, so that readers need not list the files of every earlier run."""
+    """Write each partition anew as one version, so that readers need not list the files of every earlier run."""
     base = store.snapshot()
-    store.commit(base, [Change(table, base.read(table), keep_stored=False) for table in tables])
+    store.commit(base, [Change(table, base.read(table), drop=base.partitions(table)) for table in tables])
+
+
+def unused_folders(store: TableStore) -> list[str]:
+    """The folders of replaced and purged rows, and what failed commits have left.
+
+    Whoever runs the store may remove them while no job is reading or writing it.
+    """
+    tables = store.snapshot().since
+    unused = [f"{store.root}/staged/{name}" for name, _ in filesystem.scan(f"{store.root}/staged")]
+    for table, since in tables.items():
+        for name, folder in folders_in(f"{store.root}/data/{table}").items():
+            if name in since:
+                unused += [location for version, location in folders_in(folder).items() if int(version) < since[name]]
+            else:
+                unused.append(folder)
+    return sorted(unused)
 
 
 def run_sql(lineage: Lineage, sql: str, parameters: Sequence[Any] | Mapping[str, Any] = ()) -> DataFrame:
@@ -70,20 +88,34 @@ def purge_runs(store: TableStore, started_before: datetime) -> None:
     """Delete the runs that started before a time, with everything that depends on them.
 
     That includes the predictions and flags which later runs added to their files. It is all one
-    commit, so no reader ever finds a row whose parent has gone.
+    commit, so no reader ever finds a row whose parent has gone. Earlier days are dropped whole. Rows are
+    written anew only for the cut-off's own day, and for partitions that lose such a later row.
     """
-    base = store.snapshot()
+    base, last_day = store.snapshot(), day_name(started_before)
     is_old = F.col("started_at") < time_literal(started_before)
+
+    def earlier(table: Table) -> list[str]:
+        return [name for name in base.partitions(table) if day_of(name) < last_day]
+
+    def boundary(table: Table) -> list[str]:
+        return on_day(base.partitions(table), last_day)
+
+    def old_rows(table: Table) -> DataFrame:
+        return base.read(table, earlier(table) + boundary(table))
+
+    def later_uses(table: Table) -> DataFrame:
+        return base.read(table, set(base.partitions(table)).difference(earlier(table))).select("run_id", "file_id")
+
     with temporary_tables(store.spark) as keep:
-        runs = keep(base.read(RUNS).where(is_old).select("run_id"))
+        runs = keep(old_rows(RUNS).where(is_old).select("run_id"))
         # Few old files are used by a run that stays, and finding those by id spares shuffling whole rows.
-        uses = union_all(base.read(table).select("run_id", "file_id") for table in (PREDICTIONS, FLAGS))
+        uses = union_all(map(later_uses, (PREDICTIONS, FLAGS)))
         still_used = per_key(uses.join(runs, "run_id", "left_anti"), ["file_id"])
-        old_files = base.read(FILES).join(runs, "run_id", "left_semi").select("file_id")
+        old_files = old_rows(FILES).join(runs, "run_id", "left_semi").select("file_id")
         files = keep(old_files.join(still_used, "file_id", "left_semi"))
-        changes = [Change(RUNS, remove=[is_old])]
-        changes += [Change(table, remove=[runs]) for table in (FILES, ERRORS, MOVES)]
-        changes += [Change(table, remove=[runs, files]) for table in (PREDICTIONS, FLAGS)]
+        changes = [Change(table, remove=[runs, files], drop=earlier(table)) for table in (PREDICTIONS, FLAGS)]
+        for table, gone in {RUNS: is_old, FILES: runs, ERRORS: runs, MOVES: runs}.items():
+            changes.append(Change(table, remove=[gone], drop=earlier(table), within=boundary(table)))
         store.commit(base, changes)
 
 

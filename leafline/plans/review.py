@@ -12,10 +12,10 @@ from leafline.operators.review_outcomes import corrected_labels
 from leafline.operators.review_queue import LABELLING_SHEET, labelling_sheet, missing_flags
 from leafline.schemas import DECISIONS, FLAGS, PREDICTIONS, Lineage, Table
 from leafline.settings import DEFAULT_THRESHOLD
-from leafline.sources import exports
+from leafline.sources import exports, partitions
 from leafline.sources.changes import Change, selected
 from leafline.sources.shared import as_table, temporary_tables
-from leafline.sources.store import TableStore, retry_on_conflict
+from leafline.sources.store import Snapshot, TableStore, retry_on_conflict
 
 IMPORTED_DECISIONS = Table(
     "imported_decisions",
@@ -37,9 +37,11 @@ CORRECTED_LABELS = Table(
 
 
 def export_labelling_sheet(lineage: Lineage, destination: str) -> bool:
-    """Replace the CSV sheet at ``destination``. Returns False, and writes nothing, if it would be empty."""
+    """Replace the CSV sheet at ``destination``. If it would be empty, only withdraw the old one and return False."""
     sheet = labelling_sheet(lineage)
-    if sheet is not None:
+    if sheet is None:
+        exports.withdraw_table(lineage.flags.sparkSession, destination)
+    else:
         exports.export_table(sheet, destination)
     return sheet is not None
 
@@ -49,7 +51,12 @@ def apply_decisions(store: TableStore, decisions: DataFrame) -> None:
     """Close the pending flags that have a usable decision. Predictions stay as the model made them."""
     base = store.snapshot()
     with temporary_tables(store.spark) as keep:
-        store.commit(base, [Change(FLAGS, update=keep(flag_updates(base.read(FLAGS), decisions)))])
+        store.commit(base, [Change(FLAGS, update=keep(flag_updates(_flags_near(base, decisions), decisions)))])
+
+
+def _flags_near(base: Snapshot, decisions: DataFrame) -> DataFrame:
+    """The flags in the ranges of ids that the decisions name."""
+    return base.read(FLAGS, partitions.with_ids(base.partitions(FLAGS), FLAGS, decisions))
 
 
 @retry_on_conflict
@@ -60,7 +67,7 @@ def import_decisions(store: TableStore, decisions: DataFrame) -> DataFrame:
     """
     base = store.snapshot()
     unseen = decisions.join(base.read(IMPORTED_DECISIONS), "decision_id", "left_anti")
-    judged = as_table(IMPORTED_DECISIONS.conform(judge_decisions(base.read(FLAGS), unseen)))
+    judged = as_table(IMPORTED_DECISIONS.conform(judge_decisions(_flags_near(base, decisions), unseen)))
     store.commit(base, [Change(FLAGS, update=applied_updates(judged)), Change(IMPORTED_DECISIONS, judged)])
     return judged
 
@@ -106,5 +113,6 @@ def backfill_flags(store: TableStore, predictions: DataFrame, threshold: float =
 @retry_on_conflict
 def publish_corrected_labels(lineage: Lineage, store: TableStore) -> DataFrame:
     """Replace the store's table of each file's best known label, and return it."""
-    labels = Change(CORRECTED_LABELS, corrected_labels(lineage), keep_stored=False)
-    return store.commit(store.snapshot(), [labels]).read(CORRECTED_LABELS)
+    base = store.snapshot()
+    labels = Change(CORRECTED_LABELS, corrected_labels(lineage), drop=base.partitions(CORRECTED_LABELS))
+    return store.commit(base, [labels]).read(CORRECTED_LABELS)

@@ -5,15 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leafline.operators import stability
 from leafline.queries.sql_parts import RUN_COUNTERS, WITH_IMAGES, WITH_LOOKS, WITH_OUTPUTS, stripped
 from leafline.queries.workspace import new_job, new_outputs, new_store, table_storage
-from leafline.schemas import DECISIONS, FLAGS, MODEL_OUTPUTS, OBSERVATIONS, PREDICTIONS, STORAGE_ENTRIES
+from leafline.schemas import DECISIONS, DELIVERIES, FLAGS, MODEL_OUTPUTS, OBSERVATIONS, PREDICTIONS, STORAGE_ENTRIES
 from leafline.sources.shared import scratch_dir
 from leafline.sources.tables import stream_table
 from leafline.streaming import monitors
 from leafline.streaming.arrivals import ArrivalSchedule
-from leafline.streaming.watcher import RELEASES, InboxWatcher
+from leafline.streaming.watcher import InboxWatcher
 
 
 def _caught_up_watcher(spark: SparkSession, data_dir: str) -> InboxWatcher:
@@ -22,7 +21,9 @@ def _caught_up_watcher(spark: SparkSession, data_dir: str) -> InboxWatcher:
 
 def observe_inbox(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log of inbox files appearing, changing and vanishing."""
-    return stability.file_events(_caught_up_watcher(spark, data_dir).stretches())
+    watcher = InboxWatcher(spark, scratch_dir(spark, "watcher"))
+    watcher.start_intake(stream_table(spark, data_dir, OBSERVATIONS)).awaitTermination()
+    return watcher.events()
 
 
 OBSERVE_INBOX_SQL = f"""{WITH_LOOKS}
@@ -34,7 +35,7 @@ FROM looks WHERE changed"""
 
 def stable_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each upload's release, once it had stayed unchanged for three seconds."""
-    return stability.releases(_caught_up_watcher(spark, data_dir).stretches()).drop("sequence")
+    return _caught_up_watcher(spark, data_dir).settled()
 
 
 STABLE_FILES_SQL = f"""{WITH_LOOKS}
@@ -55,7 +56,7 @@ QUALIFY turn = max(turn) OVER (PARTITION BY path) AND signature IS NOT NULL"""
 
 def process_once(spark: SparkSession, data_dir: str) -> DataFrame:
     """The paths whose later uploads were ignored, because a released path is never queued again."""
-    return stability.ignored_uploads(_caught_up_watcher(spark, data_dir).stretches())
+    return _caught_up_watcher(spark, data_dir).ignored_uploads()
 
 
 PROCESS_ONCE_SQL = f"""{WITH_LOOKS}
@@ -65,6 +66,39 @@ FROM looks JOIN released USING (path)
 WHERE looks.turn > released.turn AND looks.signature <> released.signature GROUP BY ALL"""
 
 
+def overturned_releases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The releases that were made on what had been delivered so far, and that a late look then proved wrong."""
+    watcher = InboxWatcher(spark, scratch_dir(spark, "watcher"))
+    return watcher.catch_up(stream_table(spark, data_dir, DELIVERIES)).overturned()
+
+
+OVERTURNED_RELEASES_SQL = r"""
+WITH delivered AS (
+    SELECT path, observed_at, size_bytes, mtime_ns, min(delivered_at) AS delivered_at,
+        CASE WHEN size_bytes IS NOT NULL AND mtime_ns IS NOT NULL THEN [size_bytes, mtime_ns] END AS signature
+    FROM observation_deliveries WHERE regexp_full_match(path, 'inbox/[^/]+\.(?i:png|jpg|jpeg)') GROUP BY ALL
+), known AS (
+    SELECT *, row_number() OVER in_order AS turn, lag(signature) OVER in_order AS previous
+    FROM (SELECT DISTINCT path, delivered_at AS known_at FROM delivered) JOIN delivered USING (path)
+    WHERE delivered_at <= known_at
+    WINDOW in_order AS (PARTITION BY path, known_at ORDER BY observed_at, size_bytes NULLS FIRST, mtime_ns NULLS FIRST)
+), ready AS (
+    FROM known QUALIFY signature = previous AND observed_at - INTERVAL 3 SECOND >= max(observed_at)
+        FILTER (signature IS DISTINCT FROM previous) OVER (PARTITION BY path, known_at ORDER BY turn)
+), made AS (
+    SELECT DISTINCT ON (path) * FROM ready ORDER BY known_at, turn
+), final AS (
+    SELECT DISTINCT ON (path) * FROM ready
+    WHERE known_at = (SELECT max(delivered_at) FROM delivered WHERE path = ready.path) ORDER BY turn
+)
+SELECT path,
+    CASE WHEN final.turn IS NULL THEN 'never_stable' WHEN final.signature <> made.signature THEN 'other_version'
+        WHEN final.observed_at > made.observed_at THEN 'too_early' END AS verdict,
+    made.known_at AS released_at, made.observed_at AS ready_at, made.size_bytes, made.mtime_ns,
+    final.observed_at AS final_ready_at, final.size_bytes AS final_size_bytes, final.mtime_ns AS final_mtime_ns
+FROM made LEFT JOIN final USING (path) WHERE verdict IS NOT NULL"""
+
+
 def watched_inbox_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest each upload once it has settled; gives each one's outcome from the lineage written."""
     job = new_job(spark, table_storage(spark, data_dir))
@@ -73,7 +107,7 @@ def watched_inbox_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = job.store.lineage()
     return (
         stored.files.withColumnsRenamed({"original_path": "path", "status": "file_status"})
-        .join(watcher.state.read(RELEASES), "path", "left")
+        .join(watcher.releases.read(), "path", "left")
         .join(stored.predictions.select("file_id", "predicted_class", "confidence"), "file_id", "left")
         .join(stored.flags.select("file_id", "review_id"), "file_id", "left")
         .withColumn("review_flagged", F.isnotnull("review_id"))

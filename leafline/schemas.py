@@ -14,14 +14,17 @@ class Table:
     """A table's name, its columns with their SQL types, and the columns that identify a row.
 
     The key of a ``numbered`` table is an id that grows in insertion order and is never reused.
-    A store deals the rows into buckets by the column ``dealt_by``, and without one keeps them in one.
+    A store partitions the rows ``by_run_day``, ``by_id_range`` or both. If they are ``looked_up_by`` a column,
+    their files get Bloom filters of it.
     """
 
     name: str
     columns: Mapping[str, str] = field(hash=False)
     key: tuple[str, ...] = ()
     numbered: bool = False
-    dealt_by: str | None = None
+    by_run_day: bool = False
+    by_id_range: bool = False
+    looked_up_by: str | None = None
 
     @property
     def schema(self) -> str:
@@ -50,7 +53,7 @@ RUNS = Table(
         "notes": "string",
     },
     key=("run_id",),
-    dealt_by="run_id",
+    by_run_day=True,
 )
 
 FILES = Table(
@@ -68,7 +71,7 @@ FILES = Table(
     },
     key=("file_id",),
     numbered=True,
-    dealt_by="run_id",
+    by_run_day=True,
 )
 
 PREDICTIONS = Table(
@@ -86,7 +89,7 @@ PREDICTIONS = Table(
     },
     key=("prediction_id",),
     numbered=True,
-    dealt_by="run_id",
+    by_run_day=True,
 )
 
 ERRORS = Table(
@@ -101,7 +104,7 @@ ERRORS = Table(
     },
     key=("error_id",),
     numbered=True,
-    dealt_by="run_id",
+    by_run_day=True,
 )
 
 FLAGS = Table(
@@ -119,7 +122,8 @@ FLAGS = Table(
     },
     key=("review_id",),
     numbered=True,
-    dealt_by="run_id",
+    by_run_day=True,
+    by_id_range=True,
 )
 
 LINEAGE_TABLES = (RUNS, FILES, PREDICTIONS, ERRORS, FLAGS)
@@ -143,9 +147,10 @@ PATH_MANIFEST = Table("path_manifest", {"ordinal": "bigint", "path": "string"},
 OBSERVATIONS = Table(
     "inbox_observations",
     {"path": "string", "size_bytes": "bigint", "mtime_ns": "bigint", "observed_at": "timestamp_ntz"},
-    dealt_by="path",
 )
 
+DELIVERIES = Table("observation_deliveries", {**OBSERVATIONS.columns, "delivered_at": "timestamp_ntz"})
+
 MODEL_OUTPUTS = Table(
     "model_outputs",
     {
@@ -188,24 +193,18 @@ UNKNOWN = "unknown"
 
 @dataclass(frozen=True)
 class Lineage:
-    """The five tables that record what every run did, in the order of ``LINEAGE_TABLES``.
-
-    ``read_near``, if there is one, reads only the partitions of a table that can hold a given run.
-    """
+    """The five tables that record what every run did, in the order of ``LINEAGE_TABLES``."""
 
     runs: DataFrame
     files: DataFrame
     predictions: DataFrame
     errors: DataFrame
     flags: DataFrame
-    read_near: Callable[[Table, str], DataFrame] | None = None
     narrowed_from: Lineage | None = None
 
     @classmethod
-    def load(
-        cls, read: Callable[[Table], DataFrame], read_near: Callable[[Table, str], DataFrame] | None = None
-    ) -> Lineage:
-        return cls(*map(read, LINEAGE_TABLES), read_near)
+    def load(cls, read: Callable[[Table], DataFrame]) -> Lineage:
+        return cls(*map(read, LINEAGE_TABLES))
 
     def __iter__(self) -> Iterator[DataFrame]:
         return iter((self.runs, self.files, self.predictions, self.errors, self.flags))
@@ -218,9 +217,13 @@ class Lineage:
         """The history of all runs, in which parents are looked up: a run may score or flag an earlier run's file."""
         return self.narrowed_from or self
 
+    @property
+    def newest_runs(self) -> DataFrame:
+        """Some runs among which the newest is."""
+        return self.runs
+
     def of_run(self, run_id: str | None) -> Lineage:
         """Narrow every table to one run, or keep all runs for ``None``. The filter reaches the Parquet scans."""
         if run_id is None:
             return self
-        near = (self.read_near(table, run_id) if self.read_near else rows for table, rows in self.tables())
-        return Lineage(*(rows.where(F.col("run_id") == run_id) for rows in near), narrowed_from=self.whole)
+        return Lineage(*(rows.where(F.col("run_id") == run_id) for rows in self), narrowed_from=self.whole)

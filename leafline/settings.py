@@ -11,7 +11,6 @@ from pathlib import Path
 
 DEFAULT_THRESHOLD = 0.6
 DEFAULT_EXTENSIONS = (".png", ".jpg", ".jpeg")
-DEFAULT_BUCKETS = 8
 
 ENVIRONMENT_PREFIX = "LEAFLINE_"
 
@@ -37,8 +36,8 @@ class Settings:
     review_dir: str = "review"
     corrected_dir: str = "corrected"
 
-    # Into how many partitions a new store deals each table. A change rewrites those that it touches.
-    store_buckets: int = DEFAULT_BUCKETS
+    # Among how many tasks the watcher shares the files of each poll.
+    poll_tasks: int = 4
 
     # For the command line; the library's jobs take their locations as arguments.
     storage_root: str = "images"
@@ -55,8 +54,8 @@ class Settings:
             raise ValueError(
                 f"Only PNG and JPEG can be read, so every {min(unreadable)} file would be filed as invalid"
             )
-        if self.store_buckets < 1:
-            raise ValueError(f"A store needs at least one bucket, not {self.store_buckets}")
+        if self.poll_tasks < 1:
+            raise ValueError(f"A poll needs at least one task, not {self.poll_tasks}")
         for folder in (self.inbox_dir, self.processed_dir, self.archive_dir, self.review_dir, self.corrected_dir):
             if folder.startswith("/") or ":/" in folder:
                 raise ValueError(f"The storage's folders are named relative to its root, unlike {folder}")

@@ -1,53 +1,88 @@
-"""What a job wants done to a stored table, expressed as DataFrames."""
+"""What a job wants done to a stored table, expressed as DataFrames, and which partitions that replaces."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from typing import TYPE_CHECKING, NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leafline.schemas import Table
+from leafline.schemas import RUNS, Table
+from leafline.sources import partitions
+from leafline.sources.partitions import PARTITION
+
+if TYPE_CHECKING:
+    from leafline.sources.store import Snapshot
+
+
+class Written(NamedTuple):
+    """The partitions whose earlier rows no longer count, those that got rows, and the largest id added."""
+
+    table: Table
+    replaced: set[str]
+    filled: Sequence[str] = ()
+    last_id: int | None = None
 
 
 @dataclass(frozen=True)
 class Change:
-    """Rows to ``remove`` from a table, to ``update`` in it and to ``add`` to it, in that order.
+    """Partitions to ``drop`` unread, and rows to ``remove`` from a table, to ``update`` in it and to ``add`` to it.
 
-    Each item of ``remove`` is a condition, or a table of values for some of the columns. ``update`` has
-    one row per key, with new values for any other columns. It cannot change the column that deals the
-    table, but giving that spares a search for the rows. Without ``keep_stored``, the added rows replace
-    the whole table. ``is_grouped`` says that the added rows of one bucket lie together already, as a
-    run's do, which spares a shuffle.
+    Each item of ``remove`` is a condition, or a table of values for some of the columns. ``update`` has one
+    row per key, with new values for any columns but the run. Those rows are looked for only in the
+    partitions ``within``, if that is given. ``run_day`` says that all added rows are of runs of that one
+    day and lie together already, which spares a join and a shuffle.
     """
 
     table: Table
     add: DataFrame | None = None
     remove: Sequence[Column | DataFrame] = ()
     update: DataFrame | None = None
-    keep_stored: bool = True
-    is_grouped: bool = False
+    drop: Collection[str] = ()
+    within: Collection[str] | None = None
+    run_day: str | None = None
 
-    @property
-    def selections(self) -> list[Column | DataFrame]:
-        """What picks the stored rows that this change alters; nothing for a plain append."""
-        return [*self.remove, *([] if self.update is None else [self.update.select(self._update_key)])]
+    def write(self, base: Snapshot, together: Collection[Change], folder: str) -> Written:
+        """Write the added rows, and all that stay of the altered partitions, as one of several changes."""
+        table, altered = self.table, self._altered(base)
+        parts = [self._edited(base.read_placed(table, altered))] if altered else []
+        if self.add is not None:
+            runs = (self.run_day or _run_starts(base, together)) if table.by_run_day else None
+            parts.append(partitions.placed(table, self.add, runs))
+        if not parts:
+            return Written(table, set(self.drop))
+        rows, last_id = reduce(DataFrame.unionByName, parts), None
+        is_scattered = (table.by_run_day or table.by_id_range) and not self.run_day
+        filled = partitions.write(table, rows.hint("rebalance", PARTITION) if is_scattered else rows, folder)
+        if filled and table.numbered and self.add is not None:
+            last_id = self.add.agg(F.max(table.key[0])).first()[0]
+        return Written(table, altered.union(self.drop), filled, last_id)
 
-    @property
-    def _update_key(self) -> list[str]:
-        return [name for name in self.update.columns if name in (*self.table.key, self.table.dealt_by)]
+    def _altered(self, base: Snapshot) -> set[str]:
+        """The partitions that hold a row to remove or update."""
+        table, altered = self.table, set()
+        for selection in [*self.remove, *([] if self.update is None else [self.update.select(*table.key)])]:
+            unknown = set(base.partitions(table) if self.within is None else self.within).difference(self.drop, altered)
+            if isinstance(selection, DataFrame) and table.by_id_range and table.key[0] in selection.columns:
+                unknown = partitions.with_ids(unknown, table, selection)
+            if unknown:
+                found = selected(base.read_placed(table, unknown), selection).select(PARTITION).distinct()
+                altered |= {name for (name,) in found.collect()}
+        return altered
 
-    def edited(self, stored: DataFrame) -> DataFrame:
-        """Stored rows as they are after the removals and updates."""
+    def _edited(self, stored: DataFrame) -> DataFrame:
         for selection in self.remove:
             stored = selected(stored, selection, keep=False)
         if self.update is None:
             return stored
-        key = self._update_key
-        columns = [name for name in self.update.columns if name not in key]
-        matched = stored.join(self.update.select(*key, F.struct(columns).alias("new")), key, "left")
-        return self.table.conform(matched, **{name: f"if(new IS NULL, {name}, new.{name})" for name in columns})
+        key = list(self.table.key)
+        kinds = {name: self.table.columns[name] for name in self.update.columns if name not in key}
+        matched = stored.join(self.update.select(*key, F.struct(*kinds).alias("new")), key, "left")
+        updated = {name: F.nvl2("new", f"new.{name}", name).cast(kind) for name, kind in kinds.items()}
+        return matched.withColumns(updated).drop("new")
 
 
 def selected(rows: DataFrame, selection: Column | DataFrame, *, keep: bool = True) -> DataFrame:
@@ -57,3 +92,9 @@ def selected(rows: DataFrame, selection: Column | DataFrame, *, keep: bool = Tru
     wanted = selection.toDF(*(f"wanted_{name}" for name in selection.columns))
     same = " AND ".join(f"{name} <=> wanted_{name}" for name in selection.columns)
     return rows.join(wanted, F.expr(same), "left_semi" if keep else "left_anti")
+
+
+def _run_starts(base: Snapshot, changes: Collection[Change]) -> DataFrame:
+    """The stored runs, and those that are being added."""
+    added = (RUNS.conform(change.add) for change in changes if change.table == RUNS and change.add is not None)
+    return reduce(DataFrame.union, added, base.runs)

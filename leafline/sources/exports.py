@@ -11,13 +11,15 @@ import posixpath
 import re
 import uuid
 from collections.abc import Callable, Iterator, Mapping
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leafline.session import concurrently
 from leafline.sources import filesystem
-from leafline.sources.shared import spread, task_count
+from leafline.sources.shared import materialize, spread, task_count
 
 CSV, JSON = "csv", "json"
 REPLACED = "_replaced"
@@ -50,39 +52,61 @@ def export_table(rows: DataFrame, destination: str, file_format: str = CSV) -> N
         _publish(staging, destination, file_format)
 
 
-def export_per_run(rows: DataFrame, order_by: str, root: str, name: str, file_format: str = CSV) -> None:
-    """Export the rows of many runs in one job, each to ``<root>/<run_id>/<name>`` and in the order of one column.
+def withdraw_table(spark: SparkSession, destination: str) -> None:
+    """Set an earlier export aside without putting another in its place."""
+    _set_aside(filesystem.qualify(spark, destination))
+
+
+def export_formats(rows: DataFrame, folder: str, *names: str) -> None:
+    """``export_table`` to each ``<folder>/<name>``, in the format of its suffix. The rows are sorted only once."""
+    kept = materialize(rows)
+    concurrently(rows.sparkSession, [partial(export_table, kept, f"{folder}/{name}", _format(name)) for name in names])
+
+
+def export_per_run(rows: DataFrame, order_by: str, root: str, *names: str) -> None:
+    """``export_formats`` for many runs in one job, each to ``<root>/<run_id>`` and in the order of one column.
 
     That column and ``run_id`` are left out. A large run is shared between tasks.
     """
     spark = rows.sparkSession
     root, keys = filesystem.qualify(spark, root), ["run_id", order_by]
-    in_order = rows.repartitionByRange(task_count(spark), *keys).sortWithinPartitions(keys).drop(order_by)
+    in_order = materialize(rows.repartitionByRange(task_count(spark), *keys).sortWithinPartitions(keys)).drop(order_by)
     with filesystem.temporary_folder(root) as staging:
-        in_order.write.save(staging, file_format, partitionBy="run_id", **_WRITE_OPTIONS[file_format])
+
+        def write(name: str) -> None:
+            options = _WRITE_OPTIONS[_format(name)]
+            in_order.write.save(f"{staging}/{name}", _format(name), partitionBy="run_id", **options)
 
         def publish(run_id: str) -> None:
-            _publish(f"{staging}/run_id={run_id}", f"{root}/{run_id}/{name}", file_format)
+            for name in names:
+                _publish(f"{staging}/{name}/run_id={run_id}", f"{root}/{run_id}/{name}", _format(name))
 
+        concurrently(spark, [partial(write, name) for name in names])
         _for_each_row(spread(rows.select("run_id").distinct(), "run_id"), publish)
 
 
+def _format(name: str) -> str:
+    return name.rpartition(".")[2]
+
+
 def _publish(written: str, destination: str, file_format: str) -> None:
     """Number the parts that Spark has written and put them in place, by renames alone. Safe to repeat at any point."""
-    numbered, ready = f"{written}/numbered", f"{written}/ready"
+    numbered, is_cleared = f"{written}/numbered", f"{written}/_cleared"
     parts = [name for name, _ in filesystem.scan(written) if name.startswith("part-")]
     parts.sort(key=lambda part: (int(part.split("-")[1]), part))
     for number, part in enumerate(parts, start=sum(1 for _ in filesystem.scan(numbered))):
         filesystem.rename(f"{written}/{part}", f"{numbered}/part-{number:06d}.{file_format}")
-    if filesystem.exists(numbered):
+    if not filesystem.exists(numbered):
+        return
+    if not filesystem.exists(is_cleared):
         _set_aside(destination)
         # From here on, a second attempt must not take the parts in the destination for earlier ones.
-        filesystem.rename(numbered, ready)
-    if filesystem.exists(destination):
-        for part, _ in list(filesystem.scan(ready)):
-            filesystem.rename(f"{ready}/{part}", f"{destination}/{part}")
-    elif filesystem.exists(ready):
-        filesystem.rename(ready, destination)
+        filesystem.make_folder(is_cleared)
+    if filesystem.renames_folders(destination) and not filesystem.exists(destination):
+        filesystem.rename(numbered, destination)
+    else:
+        for part, _ in list(filesystem.scan(numbered)):
+            filesystem.rename(f"{numbered}/{part}", f"{destination}/{part}")
 
 
 def _set_aside(destination: str) -> None:
@@ -91,7 +115,7 @@ def _set_aside(destination: str) -> None:
     kept_at = f"{parent}/{REPLACED}/{name}-{uuid.uuid4().hex[:12]}"
     present = [entry for entry, _ in filesystem.scan(destination)]
     earlier = [entry for entry in present if _OWN_PART.fullmatch(entry)]
-    if earlier and earlier == present:
+    if earlier and earlier == present and filesystem.renames_folders(destination):
         filesystem.rename(destination, kept_at)
     else:
         for part in earlier:

@@ -76,10 +76,26 @@ def exists(uri: str) -> bool:
     return stat(uri)[0] is not None
 
 
+def is_mounted(uri: str) -> bool:
+    """Whether a location is reached through the operating system."""
+    return uri.startswith("file:") or not _URI.fullmatch(uri)
+
+
+def renames_folders(uri: str) -> bool:
+    """Whether a whole folder can be renamed there. PyArrow's clients for object stores move only files."""
+    return _locate(uri)[0].type_name in ("local", "hdfs", HadoopFiles.type_name)
+
+
+def make_folder(uri: str) -> None:
+    system, path = _locate(uri)
+    system.create_dir(path)
+
+
 def scan(folder: str) -> Iterator[tuple[str, str | None]]:
     """Name and kind of everything directly in a folder; nothing if there is no such folder.
 
-    A mounted folder is streamed without a look at each file, which is left to parallel tasks.
+    A mounted folder is streamed without a look at each file, which is left to parallel tasks. A remote
+    one comes page by page outside tasks, and whole inside them.
     """
     system, path = _locate(folder)
     if system.get_file_info(path).type != arrow_fs.FileType.Directory:
@@ -88,6 +104,8 @@ def scan(folder: str) -> Iterator[tuple[str, str | None]]:
         with os.scandir(os.fsencode(path)) as entries:
             for entry in entries:
                 yield entry.name.decode(errors="replace"), _kind_of(entry)
+    elif isinstance(system, HadoopFiles):
+        yield from ((name, DIR if is_folder else FILE) for name, is_folder in system.entries(path))
     else:
         for info in system.get_file_info(arrow_fs.FileSelector(path)):
             yield info.base_name, _KINDS.get(info.type)

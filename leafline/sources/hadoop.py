@@ -12,7 +12,7 @@ from contextlib import closing, contextmanager
 from typing import BinaryIO
 
 from py4j.java_gateway import JavaObject
-from pyarrow.fs import FileInfo, FileSelector, FileType
+from pyarrow.fs import FileInfo, FileType
 from pyspark.sql import SparkSession
 
 
@@ -26,9 +26,14 @@ class HadoopFiles:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._path(root).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
-    def get_file_info(self, target: str | FileSelector) -> FileInfo | list[FileInfo]:
-        if isinstance(target, FileSelector):
-            return [_as_info(status) for status in self._system.listStatus(self._path(target.base_dir))]
+    def entries(self, folder: str) -> Iterator[tuple[str, bool]]:
+        """Each name in a folder, and whether it is a folder. The next page is fetched only when it is needed."""
+        listing = self._system.listStatusIterator(self._path(folder))
+        while listing.hasNext():
+            status = listing.next()
+            yield status.getPath().getName(), status.isDirectory()
+
+    def get_file_info(self, target: str) -> FileInfo:
         if not self._system.exists(self._path(target)):
             return FileInfo(target, FileType.NotFound)
         return _as_info(self._system.getFileStatus(self._path(target)))

@@ -16,8 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from leafline.functions import paths, times
 from leafline.models.classifiers import Classifier
 from leafline.models.package import load_classifier
-from leafline.operators.keyed import union_all
-from leafline.operators.lineage import ATTEMPTS
+from leafline.operators.lineage import ATTEMPTS, OCCUPIED
 from leafline.operators.ordering import with_position
 from leafline.plans.batch import BatchJob
 from leafline.plans.staging import Batch
@@ -38,9 +37,6 @@ CYCLES = Table("ingest_cycles", {"ordinal": "bigint", "run_id": "string", "batch
 # The first attempt at each file that could not be moved, and that every later cycle finds again.
 UNMOVED = Table("unmoved_files", ATTEMPTS.columns, key=("path",))
 
-# The entries that the stream has shown in the processed folder, whose names no later file may take.
-OCCUPIED = Table("occupied_paths", {"path": "string"}, key=("path",))
-
 _STREAM, _TICKS = "arrivals", "arrival_ticks"
 
 
@@ -79,7 +75,7 @@ class ArrivalSchedule:
         before = self.store.snapshot()
         self.start(run_once=True).awaitTermination()
         new_cycles = self.store.read(CYCLES).where(F.col("batch_id") > before.last_batch(_STREAM))
-        if before.has_batch(_TICKS, number) or not new_cycles.isEmpty():
+        if number <= before.last_batch(_TICKS) or not new_cycles.isEmpty():
             return
         job, batch = self._job(empty_table(self.store.spark, STORAGE_ENTRIES)), Batch(self.store, times.new_run_id())
         retries = ATTEMPTS.conform(before.read(UNMOVED), run_id=F.lit(batch.name), ordinal="0")
@@ -93,11 +89,12 @@ class ArrivalSchedule:
 
     def _record_arrivals(self, entries: DataFrame, batch_id: int) -> None:
         base = self.store.snapshot()
-        job = self._job(union_all([entries, base.read(OCCUPIED)]))
-        if not base.has_batch(_STREAM, batch_id):
+        job = self._job(entries)
+        if batch_id > base.last_batch(_STREAM):
             batch = Batch(self.store, f"{_STREAM}-{self._token}-{batch_id}")
             images = self._with_cycles(job.images_in(self.settings.inbox_dir), base)
-            first_attempts = job.attempt(batch, images.withColumn("run_id", self._run_of_cycle()))
+            listed = job.storage.entries_in(self.settings.inbox_dir)
+            first_attempts = job.attempt(batch, images.withColumn("run_id", self._run_of_cycle()), listed=listed)
             due = first_attempts.select("ordinal", "run_id").distinct()
             cycles = with_position(due, ["ordinal"], keep=batch.keep_as("cycles"))
             unmoved = first_attempts.where(F.isnotnull("move_error"))

@@ -67,7 +67,7 @@ REVIEW_QUEUE = Table(
         "refused_decisions": "bigint",
     },
     key=("review_id",),
-    dealt_by="review_id",
+    by_id_range=True,
 )
 
 

@@ -1,28 +1,143 @@
-"""A polled folder as a source of observations.
+"""A polled folder as a streaming source of observations.
 
-Spark's file source reports a path once and never reports an empty file, so it cannot tell whether
-an upload is still growing. A poll looks at every file anew, including those that were there first.
+Spark's file source reports a path once and never reports an empty file, so it cannot tell whether an upload
+is still growing. Here each offset is one poll, which tasks carry out, each for a share of the names. A poll
+reports only what is news: a file that appeared, changed or vanished, and, once, a file that has now stayed
+the same for long enough. A poll that finds nothing new gives no rows and writes nothing.
+
+Each share notes what it last reported, and in which poll, before it hands that over. A poll that Spark
+repeats after a stop therefore gives the same looks again, whatever has become of the folder.
 """
 
 from __future__ import annotations
 
+import json
+import posixpath
+import zlib
+from collections.abc import Iterator
+from dataclasses import asdict, dataclass
+from datetime import datetime, timedelta
+from typing import NamedTuple
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
+from pyspark.sql.types import StructType
 
-from leafline.functions.times import time_literal, utc_now
-from leafline.operators.stability import is_present
+from leafline.functions.paths import folder_prefix
+from leafline.functions.times import utc_now
+from leafline.operators.stability import wait_micros
 from leafline.schemas import OBSERVATIONS
 from leafline.settings import Settings
+from leafline.sources import filesystem
 from leafline.sources.folders import FolderStorage
-from leafline.sources.shared import Keep
 
 DEFAULT_POLL_SECONDS = 1.0
 
+_GONE = None, None
+
+
+class _Report(NamedTuple):
+    """The last look that was reported of a file, and since when that has had its signature."""
+
+    path: str
+    size_bytes: int | None
+    mtime_ns: int | None
+    observed_at: datetime
+    since: datetime
+    poll: str
+
+    @property
+    def signature(self) -> tuple[int | None, int | None]:
+        return self.size_bytes, self.mtime_ns
 
-def poll_inbox(storage: FolderStorage, settings: Settings, last_poll: DataFrame, keep: Keep) -> DataFrame:
-    """Each supported file's signature, and an empty one for each file that has gone since the last poll.
 
-    All of them carry the time at which the poll ended.
+_REPORT_TYPE = pa.struct(
+    zip(_Report._fields, [pa.string(), pa.int64(), pa.int64(), pa.timestamp("us"), pa.timestamp("us"), pa.string()])
+)
+
+
+def poll_inbox(storage: FolderStorage, settings: Settings, notes_dir: str, stable_seconds: float) -> DataFrame:
+    """The stream of ``OBSERVATIONS`` of the inbox's supported files, those that were there first and empty ones too.
+
+    ``notes_dir`` belongs to the stream as its checkpoint does. It holds one file for each of the ``poll_tasks``.
     """
-    present = storage.signatures_in(settings.inbox_dir, settings.supported_extensions)
-    looks = keep(present.join(last_poll.where(is_present()).select("path"), "path", "full"))
-    return OBSERVATIONS.conform(looks, observed_at=time_literal(utc_now()))
+    reader = _PollReader(
+        folder=storage.locate(settings.inbox_dir),
+        prefix=folder_prefix(settings.inbox_dir),
+        extensions=[extension.lower() for extension in settings.supported_extensions],
+        notes_dir=filesystem.qualify(storage.spark, notes_dir),
+        shares=settings.poll_tasks,
+        wait_micros=wait_micros(stable_seconds),
+    )
+    storage.spark.dataSource.register(FolderPolls)
+    return storage.spark.readStream.load(format=FolderPolls.name(), reader=json.dumps(asdict(reader)))
+
+
+class FolderPolls(DataSource):
+    def schema(self) -> str:
+        return OBSERVATIONS.schema
+
+    def streamReader(self, schema: StructType) -> DataSourceStreamReader:
+        return _PollReader(**json.loads(self.options["reader"]))
+
+
+@dataclass(frozen=True)
+class _PollReader(DataSourceStreamReader):
+    folder: str
+    prefix: str
+    extensions: list[str]
+    notes_dir: str
+    shares: int
+    wait_micros: int
+
+    def initialOffset(self) -> dict:
+        return {"poll": ""}
+
+    def latestOffset(self) -> dict:
+        """A poll is named by the time at which it was called for."""
+        return {"poll": utc_now().isoformat()}
+
+    def partitions(self, start: dict, end: dict) -> list[InputPartition]:
+        return [InputPartition((share, end["poll"])) for share in range(self.shares)]
+
+    def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
+        share, poll = partition.value
+        note = f"{self.notes_dir}/{share}-of-{self.shares}.arrow"
+        reports = _read_note(note)
+        if not any(report.poll == poll for report in reports):
+            reports = list(self._look(share, poll, {report.path: report for report in reports}))
+            if any(report.poll == poll for report in reports):
+                filesystem.write_bytes(note, _as_batch(reports).serialize())
+        if news := [report for report in reports if report.poll == poll]:
+            yield _as_batch(news).select(list(OBSERVATIONS.columns))
+
+    def _look(self, share: int, poll: str, earlier: dict[str, _Report]) -> Iterator[_Report]:
+        """A change is dated at the poll's end and its absence at the start, so a slow poll never shortens the wait."""
+        started, found, ended = utc_now(), dict(self._signatures(share)), utc_now()
+        for path in found.keys() | earlier.keys():
+            before, signature = earlier.get(path), found.get(path, _GONE)
+            if before is None or before.signature != signature:
+                yield _Report(path, *signature, observed_at=ended, since=ended, poll=poll)
+            elif signature != _GONE:
+                has_settled = before.observed_at < before.since + timedelta(microseconds=self.wait_micros) <= started
+                yield before._replace(observed_at=started, poll=poll) if has_settled else before
+
+    def _signatures(self, share: int) -> Iterator[tuple[str, tuple[int, int]]]:
+        for name, _ in filesystem.scan(self.folder):
+            stem, dot, suffix = name.rpartition(".")
+            if stem and dot + suffix.lower() in self.extensions and zlib.crc32(name.encode()) % self.shares == share:
+                kind, size_bytes, mtime_ns = filesystem.stat(posixpath.join(self.folder, name))
+                if kind == filesystem.FILE:
+                    yield self.prefix + name, (size_bytes, mtime_ns)
+
+
+def _as_batch(reports: list[_Report]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_struct_array(pa.array(reports, _REPORT_TYPE))
+
+
+def _read_note(location: str) -> list[_Report]:
+    if not filesystem.exists(location):
+        return []
+    batch = pa.ipc.read_record_batch(pa.py_buffer(filesystem.read_bytes(location)), pa.schema(_REPORT_TYPE))
+    return [_Report(**row) for row in batch.to_pylist()]

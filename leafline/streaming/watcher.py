@@ -1,58 +1,67 @@
 """The inbox watcher: release each upload once it has stopped changing, and ingest it once.
 
-Its state is tables of stretches rather than per-key streaming state. A late observation can split
-a stretch that ended long ago, which a table can take in exactly, and a path that is rewritten all
-the time need not pass through a single task. The tables are dealt by path. Observations that arrive
-in order need only their paths' open stretches; the closed ones and the log are read for late ones alone.
-A release looks only at the paths whose verdict those observations have changed.
+Two streams work in a row, and keep all that they know below one folder:
+
+    intake   appends each micro-batch of looks to ``looks/``, and reduces it to one digest per path
+    release  folds the digests into each path's keyed state (``path_state``), and appends to ``releases/``
+
+A micro-batch thus costs what its own looks cost, and a path that is rewritten all the time is reduced by
+many tasks before it meets its key. A look is *late* if it is no newer than one of an earlier intake. Only
+then is the log read: the looks of that path are digested anew, which is exact however late the look is.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import json
+from collections.abc import Callable
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from leafline.functions import paths
-from leafline.functions.times import new_run_id, time_literal
+from leafline.functions.times import new_run_id, unix_micros
 from leafline.operators import stability
-from leafline.operators.stability import DEFAULT_STABLE_SECONDS, OPEN_STRETCHES, STRETCHES
+from leafline.operators.deliveries import first_releases
+from leafline.operators.stability import DEFAULT_STABLE_SECONDS, SIGNATURE
 from leafline.plans.batch import BatchJob, FinishedRun
-from leafline.schemas import OBSERVATIONS, Table
+from leafline.schemas import DELIVERIES, Table
+from leafline.session import STATE_ON_DISK, defaults
 from leafline.settings import Settings
 from leafline.sources import filesystem
-from leafline.sources.changes import Change
 from leafline.sources.folders import FolderStorage
+from leafline.sources.lookups import narrowed
 from leafline.sources.shared import Keep, temporary_tables
-from leafline.sources.store import Snapshot, TableStore
+from leafline.streaming import path_state
+from leafline.streaming.batch_log import BatchLog
+from leafline.streaming.path_state import DIGESTS, as_digests
 from leafline.streaming.polling import DEFAULT_POLL_SECONDS, poll_inbox
-from leafline.streaming.triggers import start_stream, ticks
+from leafline.streaming.triggers import start_stream
 
-CLOSED_STRETCHES = Table("closed_stretches", STRETCHES.columns, STRETCHES.key, dealt_by="path")
+LOOKS = Table("looks", DELIVERIES.columns, looked_up_by="path")
 
 # Each path's release as it was announced, which happens once and cannot be taken back.
-RELEASES = Table(
-    "releases", {"path": "string", "ready_at": "timestamp_ntz", "batch_id": "bigint"}, ("path",), dealt_by="path"
-)
+RELEASES = Table("releases", {"path": "string", "ready_at": "timestamp_ntz"}, key=("path",))
 
-# The releases that observations which came too late have shown to be wrong. ``settled_at`` is when
-# the path should have been released, or null if it should not have been yet.
-OVERTURNED_RELEASES = Table("overturned_releases", {**RELEASES.columns, "settled_at": "timestamp_ntz"}, ("path",))
+_NEVER = -(2**63)
 
-# The paths that have settled, or settled otherwise than was thought, since the last release. They may repeat.
-CHANGED_VERDICTS = Table("changed_verdicts", {"path": "string"})
 
-LAST_POLL = Table("last_poll", OBSERVATIONS.columns, key=("path",))
+class _Progress(NamedTuple):
+    """The last intake, and the newest times so far in microseconds."""
+
+    intake: int = -1
+    observed_at: int = _NEVER
+    delivered_at: int = _NEVER
 
 
 class InboxWatcher:
-    """Follows one source of observations of an inbox, keeping all that it knows in ``state_dir``.
+    """Follows one stream of observations of an inbox, keeping all that it knows in ``state_dir``.
 
-    ``on_release`` gets the ``RELEASES`` that are made together, and their ``batch_id``. After a stop it
-    may get the same ones under the same id again.
+    ``on_release`` gets the ``RELEASES`` that are made together, and their ``batch_id``. After a stop it may get
+    the same ones under the same id again. If the observations have a ``delivered_at``, a release is made as
+    of the first delivery that called for it, however the stream is cut.
     """
 
     def __init__(
@@ -64,10 +73,12 @@ class InboxWatcher:
         on_release: Callable[[DataFrame, int], object] | None = None,
     ) -> None:
         self.spark = spark
-        self.state = TableStore(spark, state_dir, settings.store_buckets)
+        self.root = filesystem.qualify(spark, state_dir)
         self.settings = settings
         self.stable_seconds = stable_seconds
         self.on_release = on_release
+        self.looks, self.releases = (BatchLog(spark, self.root, table) for table in (LOOKS, RELEASES))
+        self._digests_dir, self._state_dir = f"{self.root}/{DIGESTS.name}", f"{self.root}/release"
 
     @classmethod
     def ingesting(cls, job: BatchJob, state_dir: str, stable_seconds: float = DEFAULT_STABLE_SECONDS) -> InboxWatcher:
@@ -75,124 +86,93 @@ class InboxWatcher:
         run_ids_dir = f"{filesystem.qualify(job.spark, state_dir)}/run_ids"
         return cls(job.spark, state_dir, job.settings, stable_seconds, partial(_ingest, job, run_ids_dir))
 
+    def polls_of(self, storage: FolderStorage) -> DataFrame:
+        """A real inbox as a stream of observations. Each of its micro-batches is one poll."""
+        return poll_inbox(storage, self.settings, f"{self.root}/polls", self.stable_seconds)
+
     def catch_up(self, observations: DataFrame) -> InboxWatcher:
         """Take in all observations that have arrived, in however many micro-batches, and only then release."""
-        in_inbox = paths.directly_in("path", self.settings.inbox_dir)
-        watched = observations.where(in_inbox & paths.has_extension("path", self.settings.supported_extensions))
-        start_stream(watched, self._take_in, f"{self.state.root}/stream").awaitTermination()
-        self._release()
+        self.start_intake(observations).awaitTermination()
+        self.start_release().awaitTermination()
         return self
 
-    def follow(self, observations: DataFrame, poll_seconds: float = DEFAULT_POLL_SECONDS) -> StreamingQuery:
-        """``catch_up`` at every interval, until the query is stopped."""
-        return self._every(poll_seconds, lambda _: self.catch_up(observations))
+    def follow(self, observations: DataFrame, poll_seconds: float = DEFAULT_POLL_SECONDS) -> list[StreamingQuery]:
+        """Keep both streams running until they are stopped. Looks go on being taken in while a release is ingested."""
+        return [self.start_intake(observations, poll_seconds), self.start_release(poll_seconds)]
 
-    def watch(self, storage: FolderStorage, poll_seconds: float = DEFAULT_POLL_SECONDS) -> StreamingQuery:
-        """``poll`` a real inbox at every interval, until the query is stopped."""
-        return self._every(poll_seconds, partial(self.poll, storage))
+    def start_intake(self, observations: DataFrame, interval_seconds: float | None = None) -> StreamingQuery:
+        in_inbox = paths.directly_in("path", self.settings.inbox_dir)
+        watched = observations.where(in_inbox & paths.has_extension("path", self.settings.supported_extensions))
+        looks = watched if "delivered_at" in watched.columns else LOOKS.conform(watched, delivered_at="NULL")
+        return start_stream(looks, self._take_in, f"{self.root}/intake", interval_seconds)
 
-    def poll(self, storage: FolderStorage, batch_id: int) -> None:
-        """Look at a real inbox once, as the micro-batch with this id."""
-        with temporary_tables(self.spark) as keep:
-            looks = poll_inbox(storage, self.settings, self.state.read(LAST_POLL), keep)
-            if not looks.isEmpty():
-                self._take_in(looks, batch_id, also=[Change(LAST_POLL, looks, keep_stored=False)])
-        self._release()
+    def start_release(self, interval_seconds: float | None = None) -> StreamingQuery:
+        """Spark sets the digests that it has used aside, so that it need not list them again."""
+        filesystem.make_folder(self._digests_dir)
+        source = self.spark.readStream.options(cleanSource="archive", sourceArchiveDir=f"{self.root}/used_digests")
+        released = path_state.new_releases(source.schema(DIGESTS.schema).parquet(self._digests_dir), self.stable_seconds)
+        with defaults(self.spark, STATE_ON_DISK):
+            return start_stream(released, self._announce, self._state_dir, interval_seconds)
+
+    def events(self) -> DataFrame:
+        """The log of files appearing, changing and vanishing. It is numbered when read, as late looks renumber it."""
+        return stability.file_events(stability.find_stretches(self.looks.read()))
 
-    def stretches(self) -> DataFrame:
-        """The stretches of all observations so far, in whatever order and batches those arrived."""
-        state = self.state.snapshot()
-        return state.read(CLOSED_STRETCHES).union(STRETCHES.conform(state.read(OPEN_STRETCHES)))
+    def settled(self) -> DataFrame:
+        """Each path's release by all observations so far, in whatever order and batches those arrived."""
+        return path_state.settled(self._states())
 
     def pending(self) -> DataFrame:
         """The uploads that are being held back. A path leaves this table when it is released or gone."""
-        state = self.state.snapshot()
-        return stability.unsettled(state.read(OPEN_STRETCHES)).join(
-            state.read(OVERTURNED_RELEASES), "path", "left_anti"
-        )
-
-    def _every(self, seconds: float, step: Callable[[int], object]) -> StreamingQuery:
-        return start_stream(ticks(self.spark), lambda _, tick: step(tick), f"{self.state.root}/ticks", seconds)
-
-    def _take_in(self, observations: DataFrame, batch_id: int, also: Sequence[Change] = ()) -> None:
-        base = self.state.snapshot()
-        if not base.has_batch(OBSERVATIONS.name, batch_id):
-            with temporary_tables(self.spark) as keep:
-                changes = [Change(OBSERVATIONS, observations), *self._revisions(base, observations, keep), *also]
-                self.state.commit(base, changes, {OBSERVATIONS.name: batch_id})
-
-    def _revisions(self, base: Snapshot, arrivals: DataFrame, keep: Keep) -> list[Change]:
-        """What new observations do to the stretches of their paths."""
-        if base.is_empty(OPEN_STRETCHES):
-            found = keep(stability.find_stretches(arrivals, self.stable_seconds))
-            return [
-                Change(CLOSED_STRETCHES, stability.closed(found)), Change(OPEN_STRETCHES, stability.still_open(found))
-            ]
-
-        seen = keep(arrivals.groupBy("path").agg(F.min("observed_at").alias("earliest")))
-        ongoing = keep(base.read_matching(OPEN_STRETCHES, seen.select("path")).join(seen, "path"))
-        late = ongoing.where("last_seen >= earliest").select("path")
-        earlier = STRETCHES.conform(ongoing).union(base.read_matching(CLOSED_STRETCHES, late))
-        points = keep(stability.reopen_points(earlier, arrivals))
-        revised = keep(stability.revised_stretches(arrivals, points, _log_for(base, points), self.stable_seconds))
-        outdated = stability.outdated_stretches(earlier, points.where("is_late"))
-
-        # A late path's stretches are all at hand. For the others, the open one sums up those before it.
-        untouched = earlier.join(late, "path", "left_semi").join(outdated, outdated.columns, "left_anti")
-        now_open = keep(stability.still_open(revised.unionByName(untouched), ongoing.where("last_seen < earliest")))
-        before = ongoing.select("path", F.col("settled_at").alias("settled_before"))
-        return [
-            Change(CLOSED_STRETCHES, stability.closed(revised), remove=[outdated]),
-            Change(OPEN_STRETCHES, now_open, remove=[ongoing.select("path")]),
-            Change(CHANGED_VERDICTS, now_open.join(before, "path", "left").where("NOT settled_at <=> settled_before")),
-        ]
-
-    def _release(self) -> None:
-        """Release the paths that have settled by all that was taken in, and note which earlier releases were wrong."""
-        base = self.state.snapshot()
-        self._announce(base)
-        batch_id = base.last_batch(OBSERVATIONS.name)
-        if not base.has_batch(RELEASES.name, batch_id) and (changes := _release_changes(base, batch_id)):
-            self._announce(self.state.commit(base, changes, {RELEASES.name: batch_id}))
-
-    def _announce(self, state: Snapshot) -> None:
-        """Hand the newest releases to ``on_release``, unless that has succeeded before."""
-        batch_id, note = state.last_batch(RELEASES.name), f"{self.state.root}/announced"
-        if self.on_release is None or (filesystem.exists(note) and filesystem.read_text(note) == str(batch_id)):
+        return path_state.pending(self._states())
+
+    def overturned(self) -> DataFrame:
+        """The releases that observations which came too late have shown to be wrong."""
+        return path_state.overturned(self._states())
+
+    def ignored_uploads(self) -> DataFrame:
+        """The released paths that later held other content, which was not queued again."""
+        return stability.ignored_uploads(self.looks.read(), self.settled())
+
+    def _states(self) -> DataFrame:
+        return path_state.read_states(self.spark, self._state_dir)
+
+    def _take_in(self, arrivals: DataFrame, intake: int) -> None:
+        """Safe to repeat: the looks are written once, and the state skips a digest that it has had."""
+        note = f"{self.root}/progress.json"
+        before = _Progress(**json.loads(filesystem.read_text(note))) if filesystem.exists(note) else _Progress()
+        if intake <= before.intake or (looks := self.looks.append(arrivals.sortWithinPartitions("path"), intake)) is None:
             return
-        if not (released := state.read(RELEASES).where(F.col("batch_id") == batch_id)).isEmpty():
-            self.on_release(released, batch_id)
-        filesystem.write_text(note, str(batch_id))
-
-
-def _release_changes(base: Snapshot, batch_id: int) -> list[Change]:
-    """The first release judges every path. Later ones judge the ``CHANGED_VERDICTS``, if there are any."""
-
-    def releasing(verdicts: DataFrame) -> list[Change]:
-        due = RELEASES.conform(verdicts.dropna(subset="settled_at"), ready_at="settled_at", batch_id=F.lit(batch_id))
-        return [Change(RELEASES, due), Change(CHANGED_VERDICTS, keep_stored=False)]
-
-    if base.is_empty(RELEASES):
-        return releasing(base.read(OPEN_STRETCHES))
-    if base.is_empty(CHANGED_VERDICTS):
-        return []
-    changed = base.read(CHANGED_VERDICTS)
-    verdicts = base.read_matching(OPEN_STRETCHES, changed).select("path", "settled_at")
-    released = base.read_matching(RELEASES, changed)
-    wrong = released.join(verdicts, "path").where("NOT settled_at <=> ready_at")
-    overturning = Change(OVERTURNED_RELEASES, wrong, remove=[changed])
-    return [*releasing(verdicts.join(released, "path", "left_anti")), overturning]
-
-
-def _log_for(base: Snapshot, points: DataFrame) -> DataFrame:
-    """The part of the observation log that late arrivals reach back to; usually none of it."""
-    late = points.where("is_late")
-    earliest = late.agg(F.min("replay_from")).first()[0]
-    if earliest is None:
-        return base.read(OBSERVATIONS, buckets=())
-    return base.read(OBSERVATIONS, base.buckets_of(OBSERVATIONS, late)).where(
-        F.col("observed_at") >= time_literal(earliest)
-    )
+        times = F.min("observed_at"), F.max("observed_at"), F.max("delivered_at")
+        oldest, newest, last_delivery = looks.agg(*map(unix_micros, times)).first()
+        with temporary_tables(self.spark) as keep:
+            found = stability.path_digests(looks, self.stable_seconds)
+            if oldest > before.observed_at and last_delivery is None:
+                digests = as_digests(found, intake, is_replay=False)
+            else:
+                digests = self._with_replays(keep(found), before._replace(intake=intake), last_delivery is not None, keep)
+            digests.write.parquet(self._digests_dir, mode="append")
+        reached = intake, newest, _NEVER if last_delivery is None else last_delivery
+        filesystem.write_text(note, json.dumps(_Progress(*map(max, before, reached))._asdict()))
+
+    def _with_replays(self, found: DataFrame, progress: _Progress, has_deliveries: bool, keep: Keep) -> DataFrame:
+        """The digests that were ``found``, with those of all their looks instead for the paths that have a late one."""
+        is_behind = (F.col("first_seen") <= progress.observed_at) | (F.col("first_delivered") < progress.delivered_at)
+        is_late = is_behind.eqNullSafe(True) | ~F.col("is_orderly")
+        late = found.where(is_late).select("path")
+        looks = keep(narrowed(self.looks.read(), "path", late).join(late, "path", "left_semi"))
+        replayed = stability.path_digests(looks, self.stable_seconds)
+        if has_deliveries:
+            times = (unix_micros(F.col(name)).alias(name) for name in ("ready_at", "released_at", "stable_since"))
+            made = first_releases(looks, self.stable_seconds, keep).withColumn("made", F.struct(*times, *SIGNATURE))
+            replayed = replayed.join(made.select("path", "made"), "path", "left")
+        in_order = as_digests(found.where(~is_late), progress.intake, is_replay=False)
+        return in_order.union(as_digests(replayed, progress.intake, is_replay=True))
+
+    def _announce(self, released: DataFrame, batch_id: int) -> None:
+        recorded = self.releases.append(released, batch_id)
+        if recorded is not None and self.on_release is not None:
+            self.on_release(recorded, batch_id)
 
 
 def _ingest(job: BatchJob, run_ids_dir: str, released: DataFrame, batch_id: int) -> FinishedRun:

@@ -92,7 +92,10 @@ def test_a_days_work(command, tmp_path):
     assert command("import-sheet", tmp_path / "sheet") == {}
     assert command("decide", 1, "rust")["outcome"] == "applied"
     assert command("decide", 1, "scab", status=1)["outcome"] == "not_pending"
+    assert command("export-sheet", tmp_path / "sheet") == {"written": False} and not files_below(tmp_path / "sheet")
     assert command("backfill-flags") == {"flags_added": 0}
+    assert command("file-corrections") == {"filed": 1} and (tmp_path / "images/corrected/rust/img_5.jpg").exists()
+    assert "last_change_at" in command("uploads", "pending")
 
     assert command("run", "--paths", elsewhere)["successful_files"] == 1
     assert (tmp_path / "images/processed/rust.jpg").exists() and not elsewhere.exists()
@@ -109,6 +112,7 @@ def test_taking_over_an_existing_history(command, data_root, tmp_path):
     command("ingest-outputs", data_dir / "model_outputs.parquet")
     command("ingest-arrivals", data_dir, "--interval-seconds", 3600, "--run-once")
     assert "stale_low_mark" in command("audit-predictions", "--rows", 1000)
+    assert "macro_f1" in command("evaluate-models", data_dir / "model_outputs.parquet")
     assert "review_share" in command("advise-thresholds")
     assert "hour_start" in command("monitor", "model_health", data_dir)
 

@@ -56,7 +56,15 @@ def test_a_repeated_export_leaves_no_old_or_empty_part(spark, tmp_path):
 
 @pytest.mark.parametrize("others", [{}, {"README": b"not ours"}])
 @pytest.mark.parametrize("renames", range(9))
-def test_publishing_can_be_repeated_after_a_stop_at_any_rename(tmp_path, monkeypatch, others, renames):
+@pytest.mark.parametrize("files_only", [False, True])
+def test_publishing_can_be_repeated_after_a_stop_at_any_rename(tmp_path, monkeypatch, others, renames, files_only):
+    def rename_file(source, destination, rename=filesystem.rename):
+        assert filesystem.stat(source)[0] == filesystem.FILE
+        rename(source, destination)
+
+    if files_only:
+        monkeypatch.setattr(filesystem, "renames_folders", lambda _: False)
+        monkeypatch.setattr(filesystem, "rename", rename_file)
     written = lay_out(tmp_path / "written", {f"part-0000{number}-x.csv": b"%d" % number for number in range(3)})
     destination = lay_out(tmp_path / "ids.csv", others | {"part-000000.csv": b"old", "part-000007.csv": b"old"})
     allowed = [filesystem.rename] * renames

@@ -50,10 +50,10 @@ def test_narrowing_to_a_run_reaches_the_scan(spark, small_dir, plan_of):
     assert "EqualTo(run_id,nightly)" in plan and "ReadSchema: struct<run_id:string,predicted_class:string>" in plan
 
 
-def test_one_run_is_read_from_one_partition_of_a_store(spark, small_dir, plan_of, tmp_path):
+def test_one_run_is_read_from_its_days_partition_of_a_store(spark, small_dir, tmp_path):
     lineage = read_lineage(spark, small_dir)
     run = stored(lineage, tmp_path).lineage().of_run(BACKLOG_RUN)
-    assert re.search(r"PartitionFilters: .*\(bucket#\d+ = \d\)", plan_of(run.predictions))
+    assert all(re.search("part=(2026-04-06|undated)_", file) for file in run.predictions.inputFiles())
     assert run.predictions.count() == lineage.of_run(BACKLOG_RUN).predictions.count() > 0
 
 

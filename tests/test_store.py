@@ -1,21 +1,22 @@
 """The table store, the shared folder and single-file operations."""
 
 import shutil
+import sys
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
-from leafline.plans.history import compact
+from leafline.plans.history import compact, unused_folders
 from leafline.schemas import LINEAGE_TABLES, Table
-from leafline.sources import exports, filesystem, shared
+from leafline.sources import exports, filesystem, partitions, shared
 from leafline.sources.changes import Change
 from leafline.sources.hadoop import HadoopFiles
 from leafline.sources.store import ConcurrentCommit, TableStore, retry_on_conflict
 from tests.builders import bag, files_below, frame, lay_out
 
-NOTES = Table("notes", {"id": "bigint", "text": "string"}, key=("id",), numbered=True, dealt_by="id")
+NOTES = Table("notes", {"id": "bigint", "text": "string"}, key=("id",), numbered=True, by_id_range=True)
 OTHER = Table("other", NOTES.columns, key=("id",))
 
 
@@ -42,7 +43,7 @@ def test_a_failed_commit_shows_nothing(store, notes):
     with pytest.raises(OSError, match="made-up"):
         store.commit(store.snapshot(), [Change(NOTES, notes((1, "a"))), Change(OTHER, notes((1,)))], alongside=[fail])
     assert store.read(NOTES).isEmpty() and store.read(OTHER).isEmpty()
-    assert len(store.unused_folders()) == 2
+    assert len(unused_folders(store)) == 1
 
 
 def test_the_loser_of_a_race_starts_again_from_the_winners_commit(spark, store, notes):
@@ -69,11 +70,12 @@ def test_removal_and_update_leave_earlier_snapshots_and_the_last_id(store, notes
     assert before.read(NOTES).count() == 5 and after.last_id(NOTES) == 9
 
 
-def test_only_buckets_with_an_altered_row_are_replaced(spark, store, notes):
+def test_only_partitions_with_an_altered_row_are_replaced(spark, store, notes, monkeypatch):
+    monkeypatch.setattr(partitions, "IDS_PER_RANGE", 13)
     before = store.commit(store.snapshot(), [Change(NOTES, spark.range(100).withColumn("text", F.lit("old")))])
     after = store.commit(before, [Change(NOTES, update=notes((1, "new")))])
     assert bag(after.read(NOTES).where("text = 'new'")) == [(1, "new")] and after.read(NOTES).count() == 100
-    assert sorted(after.since["notes"]) == [1] * 7 + [2] and len(store.unused_folders()) == 1
+    assert sorted(after.since["notes"].values()) == [1] * 7 + [2] and len(unused_folders(store)) == 1
     assert store.commit(after, [Change(NOTES, remove=[F.lit(True)])]).is_empty(NOTES)
 
 
@@ -94,8 +96,9 @@ def test_a_commit_costs_the_same_however_many_came_before(spark, store, notes, m
 
 
 def test_a_reader_finishes_a_commit_whose_writer_stopped_after_the_marker(spark, store, notes, monkeypatch):
-    monkeypatch.setattr(store, "_put_in_place", lambda _: None)
-    store.commit(store.snapshot(), [Change(NOTES, notes((1, "a"))), Change(OTHER, notes((2, "b")))])
+    monkeypatch.setattr(store, "_put_in_place", sys.exit)
+    with pytest.raises(SystemExit):
+        store.commit(store.snapshot(), [Change(NOTES, notes((1, "a"))), Change(OTHER, notes((2, "b")))])
     reader = TableStore(spark, store.root)
     assert (bag(reader.read(NOTES)), bag(reader.read(OTHER))) == ([(1, "a")], [(2, "b")])
 
@@ -104,14 +107,14 @@ def test_a_compacted_store_can_be_copied_without_its_unused_folders(spark, store
     for number in range(4):
         store.commit(store.snapshot(), [Change(NOTES, notes((number, "a")))])
     compact(store, [NOTES])
-    unused = store.unused_folders()
+    unused = unused_folders(store)
 
     def left_out(folder, names):
         return [name for name in names if f"file:{folder}/{name}" in unused]
 
-    copy = TableStore(spark, shutil.copytree(tmp_path / "a store", tmp_path / "copy", ignore=left_out), buckets=99)
-    assert len(unused) == 4 and bag(copy.read(NOTES), "id") == [0, 1, 2, 3] and copy.snapshot().buckets == 8
-    assert all("/copy/data/notes/version=5/" in file for file in copy.read(NOTES).inputFiles())
+    copy = TableStore(spark, shutil.copytree(tmp_path / "a store", tmp_path / "copy", ignore=left_out))
+    assert len(unused) == 4 and bag(copy.read(NOTES), "id") == [0, 1, 2, 3]
+    assert all("/copy/data/notes/part=all_0/version=5/" in file for file in copy.read(NOTES).inputFiles())
 
 
 def test_a_store_and_exports_on_a_file_system_that_only_spark_can_reach(spark, notes, tmp_path, monkeypatch):

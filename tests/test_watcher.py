@@ -1,20 +1,24 @@
 """The inbox watcher, against a plain walk through the observations."""
 
 import random
+import time
 from datetime import timedelta
 from itertools import groupby
 
 import pytest
+from pyspark.sql import functions as F
 
-from leafline.operators import ordered_groups, stability
+from leafline.operators import deliveries, ordered_groups, stability
 from leafline.plans.batch import BatchJob
-from leafline.schemas import OBSERVATIONS, STORAGE_ENTRIES
+from leafline.schemas import DELIVERIES, OBSERVATIONS, STORAGE_ENTRIES
 from leafline.sources.folders import FolderStorage
 from leafline.sources.storage import TableStorage
-from leafline.sources.store import Snapshot, TableStore
+from leafline.sources.store import TableStore
 from leafline.sources.tables import stream_table
-from leafline.streaming.watcher import CLOSED_STRETCHES, OVERTURNED_RELEASES, RELEASES, InboxWatcher
-from tests.builders import at, bag, deliver, entry, files_below, frame, lay_out, values
+from leafline.streaming.batch_log import BatchLog
+from leafline.streaming.triggers import stop_between_batches
+from leafline.streaming.watcher import InboxWatcher
+from tests.builders import at, bag, deliver, entry, files_below, forget_last_commit, frame, lay_out, values
 from tests.images import png
 
 
@@ -31,51 +35,103 @@ def random_observations(seed: int) -> list[tuple]:
     return rows
 
 
-def walk(observations: list[tuple]) -> tuple[list, list]:
-    """The events and the releases."""
-    events, releases = [], {}
-    in_order = sorted(set(observations), key=lambda row: (row[0], row[3], *(-1 if n is None else n for n in row[1:3])))
+def random_deliveries(seed: int) -> list[tuple]:
+    """Flickering files with long pauses, whose looks come early, late and twice. Every fourth has them in order."""
+    chance, rows = random.Random(seed), []
+    for number in range(120):
+        second = 0
+        for _ in range(200 if number == 1 else 7):
+            second += chance.choice([0, 1, 1, 2, 3, 20])
+            look = f"inbox/{number}.png", chance.choice([None, 1, 1, 1, 2]), 2**60 + 1, at(second)
+            delays = chance.choices([-9, 0, 0, 0, 5, 70], k=chance.choice([1, 1, 2])) if number % 4 else [0]
+            rows += [(*look, at((second + delay) // 2 * 2)) for delay in delays]
+    return rows
+
+
+def walk(observations: list[tuple]) -> tuple[list, list, list]:
+    """The events, the releases, and the paths that are still held back."""
+    events, releases, held = [], {}, []
+    distinct = {row[:4] for row in observations}
+    in_order = sorted(distinct, key=lambda row: (row[0], row[3], *(-1 if n is None else n for n in row[1:3])))
     for path, looks in groupby(in_order, key=lambda row: row[0]):
-        previous, since, count = None, None, 0
-        for _, size, mtime, time in looks:
-            signature = None if None in (size, mtime) else (size, mtime)
+        previous, since, count, first_seen = None, None, 0, None
+        for _, size, mtime, moment in looks:
+            signature, first_seen = None if None in (size, mtime) else (size, mtime), first_seen or moment
             if signature != previous:
                 event = "vanished" if signature is None else "modified" if previous else "created"
-                previous, since, count = signature, time, count + 1
-                events.append((path, count, event, time, size, mtime))
-            elif signature and time - since >= timedelta(seconds=3):
-                releases.setdefault(path, (path, count, since, time, size, mtime))
-    return sorted(events, key=repr), sorted(releases.values(), key=repr)
+                previous, since, count = signature, moment, count + 1
+                events.append((path, count, event, moment, size, mtime))
+            elif signature and moment - since >= timedelta(seconds=3):
+                releases.setdefault(path, (path, since, moment, size, mtime))
+        if signature and path not in releases:
+            held.append((path, first_seen, since, moment, size, mtime))
+    return tuple(sorted(rows, key=repr) for rows in (events, releases.values(), held))
+
+
+def releases_as_made(rows: list[tuple]) -> dict[str, tuple]:
+    """By a walk after every delivery: each path's first release, followed by the time of that delivery."""
+    made = {}
+    for moment in sorted({row[4] for row in rows}):
+        known = [row for row in rows if row[4] <= moment and row[0] not in made]
+        made |= {release[0]: (*release, moment) for release in walk(known)[1]}
+    return made
 
 
 @pytest.mark.usefixtures("many_partitions")
-def test_a_path_that_is_split_between_tasks(spark, monkeypatch):
+def test_a_path_that_is_split_between_tasks_meets_its_key_as_one_row(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(ordered_groups, "LARGE_GROUP_ROWS", 20)
     rows = random_observations(1) + [("inbox/still.png", 5, 5, at(tenth / 10)) for tenth in range(150)]
-    stretches = stability.find_stretches(frame(spark, OBSERVATIONS, rows))
-    assert (bag(stability.file_events(stretches)), bag(stability.releases(stretches))) == walk(rows)
+    deliver(tmp_path, OBSERVATIONS, rows)
+    watcher = InboxWatcher(spark, tmp_path / "state")
+    watcher.start_intake(stream_table(spark, tmp_path, OBSERVATIONS)).awaitTermination()
+    (release := watcher.start_release()).awaitTermination()
+    assert (bag(watcher.events()), bag(watcher.settled()), bag(watcher.pending())) == walk(rows)
+    assert release.lastProgress.numInputRows == len({row[0] for row in rows})
 
 
 @pytest.mark.parametrize("late_share", [0, 0.3])
-def test_restarts_and_late_rows_do_not_change_the_result(spark, tmp_path, late_share):
+def test_restarts_replays_and_late_rows_do_not_change_the_result(spark, tmp_path, late_share):
     rows, chance = random_observations(2), random.Random(3)
     arriving = sorted(rows, key=lambda row: row[3] + timedelta(seconds=15 * (chance.random() < late_share)))
-    announced = []
+    announced = {}
     for start in range(0, len(rows), len(rows) // 3):
         ignored = [(path, 1, 1, at(start)) for path in ("inbox/a.txt", "inbox/sub/a.jpg")]
         deliver(tmp_path, OBSERVATIONS, arriving[start : start + len(rows) // 3] + ignored)
-        watcher = InboxWatcher(spark, tmp_path, on_release=lambda new, _: announced.extend(values(new, "path")))
+        watcher = InboxWatcher(spark, tmp_path, on_release=lambda new, n: announced.update({n: values(new, "path")}))
         watcher.catch_up(stream_table(spark, tmp_path, OBSERVATIONS))
+        for stream in ("intake", "release") if start == 0 else ():
+            forget_last_commit(tmp_path / stream)
 
-    events, releases = walk(rows)
-    assert bag(stability.file_events(watcher.stretches())) == events
-    assert bag(stability.releases(watcher.stretches())) == releases
-    overturned = watcher.state.read(OVERTURNED_RELEASES)
-    unsettled = stability.unsettled(stability.still_open(watcher.stretches()))
-    assert bag(watcher.pending()) == [row for row in bag(unsettled) if row[0] not in announced] != []
-    assert sorted(announced) == sorted({release[0] for release in releases} | set(values(overturned, "path")))
+    (events, releases, held), told = walk(rows), [path for paths in announced.values() for path in paths]
+    assert (bag(watcher.events()), bag(watcher.settled())) == (events, releases)
+    assert bag(watcher.pending()) == [row for row in held if row[0] not in told] != []
+    assert sorted(told) == sorted({release[0] for release in releases} | set(values(watcher.overturned(), "path")))
     if not late_share:
-        assert bag(watcher.state.read(RELEASES), "path", "ready_at") == [(row[0], row[3]) for row in releases]
+        assert bag(watcher.releases.read(), "path", "ready_at") == [(row[0], row[2]) for row in releases]
+
+
+def test_first_releases_are_found_across_slices_of_time(spark, monkeypatch):
+    monkeypatch.setattr(deliveries, "_SLICE_SECONDS", 1)
+    rows = random_deliveries(4)
+    found = deliveries.first_releases(frame(spark, DELIVERIES, rows), stable_seconds=3)
+    assert bag(found) == sorted(releases_as_made(rows).values(), key=repr)
+
+
+@pytest.mark.parametrize("is_in_order", [True, False])
+def test_overturned_releases_do_not_depend_on_how_deliveries_are_cut(spark, tmp_path, is_in_order):
+    rows = random_deliveries(5)
+    arriving = sorted(rows, key=lambda row: row[4]) if is_in_order else random.Random(6).sample(rows, len(rows))
+    for piece in (arriving[:300], arriving[300:]):
+        deliver(tmp_path, DELIVERIES, piece)
+        watcher = InboxWatcher(spark, tmp_path / "state").catch_up(stream_table(spark, tmp_path, DELIVERIES))
+
+    expected, finals = [], {path: release for path, _, *release in walk(rows)[1]}
+    for path, _, *made, released_at in releases_as_made(rows).values():
+        final = finals.get(path, [None] * 3)
+        verdict = "never_stable" if path not in finals else "other_version" if final[1:] != made[1:] else "too_early"
+        if verdict != "too_early" or final[0] > made[0]:
+            expected.append((path, verdict, released_at, *made, *final))
+    assert bag(watcher.overturned()) == sorted(expected, key=repr) and len({row[1] for row in expected}) == 3
 
 
 # Looks that release a path, and one that comes late and shows that it had changed in between.
@@ -89,8 +145,8 @@ def test_a_release_that_a_late_look_overturns_is_on_record(spark, tmp_path):
         deliver(tmp_path, OBSERVATIONS, looks)
         watcher = InboxWatcher.ingesting(job, tmp_path / "state").catch_up(stream_table(spark, tmp_path, OBSERVATIONS))
     assert values(job.store.lineage().files, "original_path") == ["inbox/a.jpg"]
-    assert values(watcher.state.read(OVERTURNED_RELEASES)) == [("inbox/a.jpg", at(4), 0, None)]
-    assert stability.releases(watcher.stretches()).isEmpty() and watcher.pending().isEmpty()
+    assert values(watcher.overturned(), "path", "verdict", "ready_at") == [("inbox/a.jpg", "never_stable", at(4))]
+    assert watcher.settled().isEmpty() and watcher.pending().isEmpty()
 
 
 def test_a_backlog_is_taken_in_whole_before_anything_is_released(spark, tmp_path):
@@ -102,70 +158,103 @@ def test_a_backlog_is_taken_in_whole_before_anything_is_released(spark, tmp_path
     assert announced == [["inbox/b.jpg", "inbox/c.jpg"]]
 
 
-def test_looks_that_arrive_in_order_read_no_history(spark, tmp_path, monkeypatch):
-    tables_read, read = set(), Snapshot.read
-
-    def noting(snapshot, table, buckets=None):
-        if (rows := read(snapshot, table, buckets)).inputFiles():
-            tables_read.add(table)
-        return rows
+def test_a_watcher_that_has_seen_nothing(spark, tmp_path):
+    deliver(tmp_path, OBSERVATIONS, [])
+    watcher = InboxWatcher(spark, tmp_path / "state").catch_up(stream_table(spark, tmp_path, OBSERVATIONS))
+    views = watcher.events, watcher.pending, watcher.overturned, watcher.ignored_uploads, watcher.releases.read
+    assert all(view().isEmpty() for view in views)
 
-    monkeypatch.setattr(Snapshot, "read", noting)
-    for seconds, is_late in [(range(5), False), (range(5, 9), False), ([2.5], True)]:
-        deliver(tmp_path, OBSERVATIONS, [("inbox/a.jpg", int(2 * second), 1, at(second)) for second in seconds])
-        InboxWatcher(spark, tmp_path / "state").catch_up(stream_table(spark, tmp_path, OBSERVATIONS))
-        assert (CLOSED_STRETCHES in tables_read, OBSERVATIONS in tables_read) == (is_late, is_late)
 
+def test_new_looks_write_their_own_state_rows_and_read_no_history(spark, tmp_path, monkeypatch):
+    watcher, tables_read, read = InboxWatcher(spark, tmp_path / "state"), [], BatchLog.read
+    monkeypatch.setattr(BatchLog, "read", lambda log: tables_read.append(log.table.name) or read(log))
 
-def test_a_release_reads_only_the_buckets_of_the_paths_that_settled(spark, tmp_path, monkeypatch):
-    buckets_read, read = {}, Snapshot.read
+    def state_rows_written(names, seconds) -> int:
+        deliver(tmp_path, OBSERVATIONS, [(f"inbox/{name}.jpg", 1, 1, at(each)) for name in names for each in seconds])
+        watcher.start_intake(stream_table(spark, tmp_path, OBSERVATIONS)).awaitTermination()
+        (release := watcher.start_release()).awaitTermination()
+        return release.lastProgress.stateOperators[0].numRowsUpdated
 
-    def noting(snapshot, table, buckets=None):
-        buckets_read.setdefault(table, set()).update(range(snapshot.buckets) if buckets is None else buckets)
-        return read(snapshot, table, buckets)
-
-    def cost_of(names, seconds):
-        buckets_read.clear()
-        deliver(tmp_path, OBSERVATIONS, [(f"inbox/{name}.jpg", 1, 1, at(time)) for name in names for time in seconds])
-        watcher.catch_up(stream_table(spark, tmp_path, OBSERVATIONS))
-        return [len(buckets_read.get(table, ())) for table in (stability.OPEN_STRETCHES, RELEASES)]
-
-    monkeypatch.setattr(Snapshot, "read", noting)
-    watcher = InboxWatcher(spark, tmp_path / "state")
-    cost_of(range(40), [0, 4])
-    assert cost_of(["new"], [5]) == [1, 0]
-    assert cost_of(["new"], [9]) == [1, 1]
-    assert bag(watcher.state.read(RELEASES), "batch_id") == [0] * 40 + [2]
+    assert state_rows_written(range(20_000), [0, 4]) == 20_000
+    assert state_rows_written(range(19_990, 20_020), [5]) == 30
+    assert state_rows_written(range(19_990, 20_020), [8]) == 30 and tables_read == []
+    assert state_rows_written([7], [2]) == 1 and tables_read == ["looks"]
+    assert bag(watcher.releases.read().groupBy("batch_id").count()) == [(0, 20_000), (2, 20)]
 
 
 def test_a_polled_folder_is_ingested_once_it_settles(spark, tmp_path, monkeypatch):
-    root = lay_out(tmp_path / "images", {"inbox/img_1.jpg": png(), "inbox/slow.png": b"", "inbox/brief.png": b""})
+    first = {"inbox/img_1.jpg": png(), "inbox/slow.png": b"", "inbox/_brief.png": b""}
+    root = lay_out(tmp_path / "images", first)
     job = BatchJob(FolderStorage(spark, root), TableStore(spark, tmp_path / "store"), tmp_path / "outputs")
 
-    def restart_and_poll(*batch_ids) -> InboxWatcher:
+    def restart_and_poll() -> InboxWatcher:
         watcher = InboxWatcher.ingesting(job, tmp_path / "state", stable_seconds=0.01)
-        for batch_id in batch_ids:
-            watcher.poll(job.storage, batch_id)
-        return watcher
+        return watcher.catch_up(watcher.polls_of(job.storage))
 
     def stop(_):
         raise InterruptedError("made-up stop")
 
-    watcher = restart_and_poll(0)
-    assert watcher.pending().count() == 3 and job.store.lineage().runs.isEmpty()
+    watcher = restart_and_poll()
+    assert bag(watcher.pending(), "path") == sorted(first) and job.store.lineage().runs.isEmpty()
 
     lay_out(root, {"inbox/slow.png": png()})
-    (root / "inbox/brief.png").unlink()
+    (root / "inbox/_brief.png").unlink()
     with monkeypatch.context() as patch, pytest.raises(Exception, match="made-up stop"):
         patch.setattr(job.store, "publish", stop)
-        restart_and_poll(1)
+        restart_and_poll()
 
     lay_out(root, {"inbox/img_1.jpg": png(width=1)})
-    watcher = restart_and_poll(1, 2)
+    watcher = restart_and_poll()
     lineage = job.store.lineage()
     assert bag(lineage.files, "file_id", "filename") == [(1, "img_1.jpg"), (2, "slow.png")]
     assert values(lineage.runs, "successful_files") == [1, 1]
     assert files_below(root / "review").keys() == set(map("/".join, values(lineage.files, "run_id", "filename")))
     assert files_below(root / "inbox") == {"img_1.jpg": png(width=1)}
-    assert values(stability.ignored_uploads(watcher.stretches()), "path") == ["inbox/img_1.jpg"]
-    assert values(watcher.stretches().where("event = 'vanished'"), "path") == ["inbox/brief.png"]
+    assert values(watcher.ignored_uploads(), "path") == ["inbox/img_1.jpg"]
+    assert values(watcher.events().where("event = 'vanished'"), "path") == ["inbox/_brief.png"]
+
+
+def test_a_repeated_poll_gives_the_same_looks_and_an_idle_one_writes_nothing(spark, tmp_path, monkeypatch):
+    root = lay_out(tmp_path / "images", {f"inbox/{name}": b"" for name in ("a.PNG", ".png", "a.txt", "sub.png/b.png")})
+    watcher = InboxWatcher(spark, tmp_path / "state", stable_seconds=3600)
+    polls = watcher.polls_of(FolderStorage(spark, root))
+
+    def stop_after_reading(looks, _):
+        raise InterruptedError(f"made-up stop after {looks.count()}")
+
+    def tables() -> set:
+        own = (path for path in (tmp_path / "state").glob("*/**/*") if "intake" not in path.parts)
+        return {(path, path.stat().st_mtime_ns) for path in own}
+
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="made-up stop after 1"):
+        patch.setattr(watcher.looks, "append", stop_after_reading)
+        watcher.start_intake(polls).awaitTermination()
+    (root / "inbox/a.PNG").unlink()
+    query = watcher.start_intake(polls, interval_seconds=0.1)
+    wait_until(lambda: len(query.recentProgress) >= 2)
+    before = tables()
+    wait_until(lambda: len(query.recentProgress) >= 4)
+    stop_between_batches(query)
+    assert bag(watcher.events(), "path", "event") == [("inbox/a.PNG", "created"), ("inbox/a.PNG", "vanished")]
+    assert tables() == before
+
+
+def test_a_live_watcher_releases_a_file_after_its_wait(spark, tmp_path):
+    announced, storage = [], FolderStorage(spark, lay_out(tmp_path / "images", {"inbox/a.png": b""}))
+    watcher = InboxWatcher(spark, tmp_path, stable_seconds=2, on_release=lambda new, _: announced.extend(values(new)))
+    queries = watcher.follow(watcher.polls_of(storage), poll_seconds=0.2)
+    try:
+        wait_until(lambda: announced)
+    finally:
+        for query in queries:
+            stop_between_batches(query)
+    ((path, waited),) = values(watcher.settled(), "path", F.col("ready_at") - F.col("stable_since"))
+    assert [path] == [row[0] for row in announced] == ["inbox/a.png"] and waited >= timedelta(seconds=2)
+    assert watcher.looks.read().count() == 2
+
+
+def wait_until(condition) -> None:
+    deadline = time.monotonic() + 120
+    while not condition():
+        assert time.monotonic() < deadline
+        time.sleep(0.05)
