@@ -47,6 +47,11 @@ def share_count(spark: SparkSession, amount: float, per_share: float) -> int:
     return max(task_count(spark), math.ceil(amount / per_share))
 
 
+def task_cores(spark: SparkSession) -> int:
+    """How many threads a task may keep busy."""
+    return int(spark.conf.get("spark.task.cpus", "1"))
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with the value computed once. Used inside a lambda, it would be computed for every element."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]
@@ -71,6 +76,11 @@ def merged(spans: Column) -> Column:
     return let(ends("start"), lambda starts: let(ends("stop"), lambda stops: runs(starts, stops)))
 
 
+def covered_length(runs: Column) -> Column:
+    """The total length of spans that do not overlap. Null counts as no spans."""
+    return F.zeroifnull(F.aggregate(runs, F.lit(0), lambda total, run: total + run["stop"] - run["start"]))
+
+
 def around(runs: Column, length: Column, part: Callable[[Column, Column], Column]) -> Column:
     """``part(position from 1, length)`` for the stretches before, between and after ``merged`` runs."""
     starts, stops = F.concat(F.array(F.lit(0)), runs["stop"]), F.concat(runs["start"], F.array(length))

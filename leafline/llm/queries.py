@@ -147,8 +147,12 @@ def token_file_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str
 
 
 def sentence_span_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without the runs of three sentences that stand earlier in the corpus."""
-    return remove_repeated_spans(read_documents(spark, data_dir)).select("doc_id", "text", "sentences_removed")
+    """Each document without the runs of three sentences that stand earlier in the corpus.
+
+    Repeated passages of fewer sentences but 200 bytes go as well, and are counted apart.
+    """
+    docs = read_documents(spark, data_dir).select("doc_id", "text")
+    return remove_repeated_spans(docs, long_passage_bytes=200).drop("removed_spans")
 
 
 def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leafline.llm.documents import IDENTITY, Documents, with_facts
-from leafline.llm.frames import around, indexes, let, merged, stored, work_tables
+from leafline.llm.frames import around, covered_length, indexes, let, merged, stored, work_tables
 
 _TERMINAL, _CLOSERS = ".!?…", "\"')\\]»”’"
 _WIDE_TERMINAL = "。！？"
@@ -23,22 +23,24 @@ def remove_repeated_spans(
     docs: DataFrame,
     *,
     span_sentences: int = 3,
-    min_span_bytes: int = 50,
-    long_span_bytes: int = 200,
+    long_passage_bytes: int | None = None,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
     """Remove the sentences that a repeated span covers, except at its first place by id and position.
 
-    A span is any run of ``span_sentences`` sentences, compared by 128 hash bits without the white space
-    around each. Under ``min_span_bytes`` it would recur by chance, so it takes in further sentences until
-    it has as many. Fewer sentences are a span too if they have ``long_span_bytes``, alone or filled up
-    from the adjoining end of one neighbour. That catches passages of few, long sentences, and those that
-    begin or end in the middle of one. Only whole sentences go. A repeat within one document goes like any other.
+    Every run of ``span_sentences`` sentences is a span, whatever its size. Spans are compared by 128 hash
+    bits, without the white space around each sentence. A repeat within one document goes like any other.
 
-    Returns every row with its remaining sentences as the text, ``sentences_removed``, and
-    ``removed_spans``, the maximal removed runs as half-open sentence numbers. Null and empty texts
-    stay as they are; see ``documents`` for null ids and repeated rows.
+    Runs miss a passage of fewer, long sentences, or one that begins or ends within a sentence. So
+    ``long_passage_bytes`` adds a second rule: fewer sentences go too if that many bytes repeat, in them alone
+    or together with the adjoining end of one neighbour. It never keeps what the runs remove.
+
+    Returns every row with its remaining sentences as the text, and ``sentences_removed``, of which
+    ``in_repeated_runs`` went by the first rule and ``in_long_passages`` by the second alone. ``removed_spans``
+    has the maximal removed runs as half-open sentence numbers. Null and empty texts stay as they are, and an
+    empty table gives no rows; see ``documents`` for null ids, repeated rows and other columns. A very long
+    text's spans are held in one row, at about 50 bytes each.
     """
     if span_sentences < 1:
         raise ValueError("span_sentences must be positive")
@@ -49,62 +51,51 @@ def remove_repeated_spans(
 
     def hashed_spans(own: Column) -> Column:
         sizes = F.transform(own, lambda sentence: F.octet_length(sentence))
-        outlines = let(sizes, lambda known: _outlines(known, span_sentences, min_span_bytes, long_span_bytes))
+        outlines = let(sizes, lambda known: _outlines(known, span_sentences, long_passage_bytes))
         return F.transform(outlines, lambda outline: _hashed(own, outline))
 
     with work_tables(corpus.spark) as keep:
         spans = keep(corpus.texts.select(*IDENTITY, F.inline(let(bare, hashed_spans))))
         counted = spans.groupBy(*content).agg(F.min(place).alias("first"), F.count("*").alias("occurrences"))
         repeats = spans.join(keep(counted.where("occurrences > 1")), content).where(place != F.col("first"))
-        cuts = stored(repeats.groupBy(*IDENTITY).agg(merged(F.collect_set(F.struct("start", "stop"))).alias("cuts")))
+        span = F.struct("start", "stop")
+        runs = F.collect_set(F.when(F.col("stop") - F.col("start") == span_sentences, span))
+        covered = merged(F.collect_set(span)).alias("cuts"), covered_length(merged(runs)).alias("in_repeated_runs")
+        cuts = stored(repeats.groupBy(*IDENTITY).agg(*covered))
 
     def remaining(own: Column) -> Column:
         return F.array_join(F.flatten(around(F.col("cuts"), F.size(own), lambda at, n: F.slice(own, at, n))), "")
 
-    removed = F.aggregate("cuts", F.lit(0), lambda total, span: total + span["stop"] - span["start"])
-    result = with_facts(corpus.rows, cuts, "left").withColumns(
-        {
-            "text": F.nvl2("cuts", let(sentences, remaining), "text"),
-            "sentences_removed": F.zeroifnull(removed),
-            "removed_spans": F.coalesce("cuts", F.array()),
-        }
-    )
-    return corpus.restore(result, "sentences_removed", "removed_spans")
+    results = {
+        "sentences_removed": covered_length(F.col("cuts")),
+        "in_repeated_runs": F.zeroifnull("in_repeated_runs"),
+        "in_long_passages": covered_length(F.col("cuts")) - F.zeroifnull("in_repeated_runs"),
+        "removed_spans": F.coalesce("cuts", F.array()),
+    }
+    text = F.nvl2("cuts", let(sentences, remaining), "text")
+    return corpus.restore(with_facts(corpus.rows, cuts, "left").withColumns({"text": text, **results}), *results)
 
 
-def _outlines(sizes: Column, full_length: int, min_bytes: int, long_bytes: int) -> Column:
+def _outlines(sizes: Column, run_length: int, long_bytes: int | None) -> Column:
     """The spans over sentences of these sizes: ``start``, ``stop``, and the bytes taken ``before`` and ``after``."""
 
     def starting_at(start: Column) -> Column:
-        def size(length: int) -> Column:
-            return sum((F.get(sizes, start + n) for n in range(1, length)), sizes[start])
-
-        def outline(length: Column | int, before: Column | int = 0, after: Column | int = 0) -> Column:
+        def outline(length: int, before: Column | int = 0, after: Column | int = 0) -> Column:
             margins = F.lit(before).alias("before"), F.lit(after).alias("after")
             return F.struct(start.alias("start"), (start + length).alias("stop"), *margins)
 
-        fewer = range(1, full_length)
-        enough = _count_to_reach(F.slice(sizes, start + 1, min_bytes), min_bytes)
-        full = F.when(size(full_length) >= min_bytes, full_length).when(size(full_length) < min_bytes, enough)
-        outlines = [outline(F.coalesce(*(F.when(size(length) >= long_bytes, length) for length in fewer), full))]
-        for length in fewer:
-            lacking = long_bytes - size(length)
+        outlines = [F.when(start + run_length <= F.size(sizes), outline(run_length))]
+        lacking = F.lit(long_bytes)
+        for length in range(1, run_length) if long_bytes else ():
+            was_short, lacking = lacking > 0, lacking - F.get(sizes, start + length - 1)
+            outlines.append(F.when(was_short & (lacking <= 0), outline(length)))
             outlines.append(F.when(lacking.between(1, F.get(sizes, start - 1)), outline(length, before=lacking)))
             outlines.append(F.when(lacking.between(1, F.get(sizes, start + length)), outline(length, after=lacking)))
-        return F.filter(F.array(*outlines), lambda one: one["stop"].isNotNull())
+        return F.filter(F.array(*outlines), lambda one: one.isNotNull())
 
     return F.flatten(F.transform(indexes(F.size(sizes)), starting_at))
 
 
-def _count_to_reach(sizes: Column, total: int) -> Column:
-    """How many of the first sizes add up to the total; null if all of them do not."""
-
-    def take(state: Column, size: Column) -> Column:
-        return F.when(state[1] < total, F.array(state[0] + 1, state[1] + size)).otherwise(state)
-
-    return F.aggregate(sizes, F.lit([0, 0]), take, lambda state: F.when(state[1] >= total, state[0]))
-
-
 def _hashed(sentences: Column, outline: Column) -> Column:
     start, stop, before, after = (outline[name] for name in ("start", "stop", "before", "after"))
     parts = (

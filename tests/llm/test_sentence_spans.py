@@ -1,4 +1,5 @@
 import re
+from itertools import product
 
 from pyspark.sql import functions as F
 
@@ -7,34 +8,42 @@ from leafline.llm.sentence_spans import SENTENCE, remove_repeated_spans
 from tests.llm.corpora import assert_carried, in_any_order, order, prose, table
 
 
-def spans_at(bare, start):
-    """Each span as the bytes before it, its sentences, and the bytes after it."""
-    for stop in range(start + 1, len(bare) + 1):
-        run = tuple(bare[start:stop])
-        lacking = (200 if len(run) < 3 else 50) - sum(map(len, run))
-        if lacking <= 0:
-            yield b"", run, b""
-            return
-        if len(run) < 3 and start > 0 and len(bare[start - 1]) >= lacking:
-            yield bare[start - 1][-lacking:], run, b""
-        if len(run) < 3 and stop < len(bare) and len(bare[stop]) >= lacking:
-            yield b"", run, bare[stop][:lacking]
+def sentences_of(text):
+    return re.findall(SENTENCE, text or "", re.ASCII)
 
 
 def brute_force(rows):
+    """Every run of three sentences in turn, against all that came before."""
     seen, results = set(), {}
     for doc_id, text in sorted(set(rows), key=lambda row: order(row[0])):
-        sentences = re.findall(SENTENCE, text or "", re.ASCII)
-        bare, gone = [sentence.encode().strip() for sentence in sentences], set()
-        for start in range(len(bare)):
-            for span in spans_at(bare, start):
-                gone.update(range(start, start + len(span[1])) if span in seen else ())
-                seen.add(span)
+        sentences, gone = sentences_of(text), set()
+        for start in range(len(sentences) - 2):
+            run = tuple(sentence.encode().strip() for sentence in sentences[start : start + 3])
+            gone.update(range(start, start + 3) if run in seen else ())
+            seen.add(run)
         kept = "".join(sentence for number, sentence in enumerate(sentences) if number not in gone)
         results[doc_id, text] = (doc_id, text and kept, len(gone))
     return in_any_order(results[row] for row in rows)
 
 
+def with_long_passages(rows):
+    """The same, where one or two sentences with a margin that fills them up to 200 bytes count too."""
+    seen, results = set(), []
+    for doc_id, text in sorted(rows):
+        bare, gone = [sentence.encode().strip() for sentence in sentences_of(text)], set()
+        for start, length in product(range(len(bare)), (1, 2, 3)):
+            run, before, after = tuple(bare[start : start + length]), bare[:start][-1:], bare[start + length :][:1]
+            lacking = 200 - sum(map(len, run)) if length < 3 else 0
+            spans = {(run,)} if lacking <= 0 else {(each[-lacking:], run) for each in before if len(each) >= lacking}
+            spans |= {(run, each[:lacking]) for each in after if 0 < lacking <= len(each)}
+            if len(run) == length:
+                gone.update(range(start, start + length) if spans & seen else ())
+                seen |= spans
+        kept = "".join(sentence for number, sentence in enumerate(sentences_of(text)) if number not in gone)
+        results.append((doc_id, text and kept, len(gone)))
+    return in_any_order(results)
+
+
 def passage(seed, count, words=6):
     return "".join(f"{prose(seed * 100_000 + number, words)}. " for number in range(count))
 
@@ -58,19 +67,22 @@ def test_later_copies_of_a_passage_go_and_the_rest_stays(spark, many_partitions)
         (4, passage(9, 1) + long + passage(10, 1)),
         (5, passage(11, 3) + passage(12, 1) + passage(11, 3)),
     ]
-    assert outcome(remove_repeated_spans(table(spark, rows))) == [
-        (1, rows[1][1], 0),
-        (2, passage(4, 2) + passage(5, 1), 5),
-        (3, rows[2][1], 0),
-        (4, passage(9, 1) + passage(10, 1), 1),
-        (5, passage(11, 3) + passage(12, 1), 3),
+    assert outcome(remove_repeated_spans(table(spark, rows))) == brute_force(rows)
+    both = remove_repeated_spans(table(spark, rows), long_passage_bytes=200)
+    assert in_any_order(both.select("doc_id", "text", "in_repeated_runs", "in_long_passages").collect()) == [
+        (1, rows[1][1], 0, 0),
+        (2, passage(4, 2) + passage(5, 1), 5, 0),
+        (3, passage(7, 1) + pair + passage(8, 1), 3, 0),
+        (4, passage(9, 1) + passage(10, 1), 0, 1),
+        (5, passage(11, 3) + passage(12, 1), 3, 0),
     ]
 
 
 def test_a_passage_of_very_short_sentences_goes(spark):
     terse = passage(1, 60, words=1)
     rows = [(1, terse), (2, passage(2, 1) + terse + passage(3, 1))]
-    expected = [(1, terse, 0), (2, passage(2, 1) + passage(3, 1), 60)]
+    rows += [(doc_id, "Buy now. Click here. Sign up. Log in.") for doc_id in (3, 4)]
+    expected = [(1, terse, 0), (2, passage(2, 1) + passage(3, 1), 60), (*rows[2], 0), (4, "", 4)]
     assert outcome(remove_repeated_spans(table(spark, rows))) == expected
 
 
@@ -78,7 +90,7 @@ def test_a_passage_that_begins_and_ends_within_sentences_loses_its_whole_ones(sp
     lead, inner, tail = f"{prose(1, 40)}. ", passage(2, 1), prose(3, 40)
     rows = [(1, f"One {lead}{inner}{tail} ends."), (2, f"Two {lead}{inner}Other."), (3, f"Own. {inner}{tail} stops.")]
     rows.append((4, f"{prose(4, 40)}. {inner}{prose(5, 40)}."))
-    assert outcome(remove_repeated_spans(table(spark, rows))) == [
+    assert outcome(remove_repeated_spans(table(spark, rows), long_passage_bytes=200)) == [
         (1, rows[0][1], 0),
         (2, f"Two {lead}Other.", 1),
         (3, f"Own. {tail} stops.", 1),
@@ -100,5 +112,7 @@ def test_empty_table(spark):
 
 
 def test_query_matches_brute_force(spark, corpus_dir, corpus):
-    expected = brute_force([(row["doc_id"], row["text"]) for row in corpus])
-    assert outcome(queries.sentence_span_dedup(spark, corpus_dir)) == expected
+    rows, found = [(row["doc_id"], row["text"]) for row in corpus], queries.sentence_span_dedup(spark, corpus_dir)
+    by_runs = [(doc_id, removed) for doc_id, _, removed in brute_force(rows)]
+    assert in_any_order(found.select("doc_id", "in_repeated_runs").collect()) == in_any_order(by_runs)
+    assert outcome(found) == with_long_passages(rows)
