@@ -2,8 +2,9 @@
 
 Cutting every n lines would miss a block that begins one line later in another document. Here a cut
 follows each line at which a rolling hash of the line hashes is a local minimum, so the same lines are
-cut in the same places wherever they stand. Near a block's edges the cuts depend on its neighbours too, so
-every window of a few lines is compared as well, which finds short blocks and the edges of long ones.
+cut in the same places wherever they stand, and the chunks that repeat are removed. Near a block's edges
+the cuts depend on its neighbours too. So a second step compares the windows of a few lines that lie in no
+removed chunk, which finds short blocks and the edges of long ones.
 Everything here is DataFrame functions; no Python runs on the executors.
 """
 
@@ -15,7 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leafline.llm.documents import IDENTITY, WORD, Documents, with_facts
-from leafline.llm.frames import around, indexes, let, merged, stored, work_tables
+from leafline.llm.frames import around, covered_length, indexes, let, merged, stored, work_tables
+from leafline.sources.shared import Keep
 
 
 def remove_repeated_chunks(
@@ -27,39 +29,62 @@ def remove_repeated_chunks(
     the cuts fall. Hashes find the suspects; equal bytes in those lines decide. A blank line stays or goes
     with the line before it, and those that open a text with the line after them.
 
-    Returns every row with its remaining lines as the text, and ``lines_removed``. A text may become
-    empty. Null and empty texts stay as they are; see ``documents`` for null ids and repeated rows.
+    Returns every row with its remaining lines as the text, and ``lines_removed``, of which ``in_chunks`` went
+    with repeated chunks and ``at_edges`` by the second step. A text may become empty. Null and empty texts stay
+    as they are, and an empty table gives no rows; see ``documents`` for null ids, repeated rows and other
+    columns. A very long text's blocks are held in one row, at about 60 bytes for each line.
     """
     if min_lines < 2 or not 1 <= hash_window <= 64:
         raise ValueError("min_lines must be at least 2, and hash_window from 1 to 64")
     corpus, lines = Documents(docs, id_col, text_col), F.split("text", "\n")
     filled = F.filter(lines, _is_filled)
-    place = F.struct(*IDENTITY, "start", "stop")
+    span, is_chunk, kind_and_hash = F.struct("start", "stop"), F.col("is_chunk"), ["is_chunk", "block_hash"]
     with work_tables(corpus.spark) as keep:
         cut = let(filled, lambda own: _blocks(own, min_lines, hash_window))
         blocks = keep(corpus.texts.select(*IDENTITY, F.inline(cut)))
-        repeated = keep(blocks.groupBy("block_hash").count().where("count > 1"))
-        suspects = blocks.join(repeated, "block_hash", "left_semi").groupBy(*IDENTITY).agg(_spans().alias("spans"))
+        repeated = keep(blocks.groupBy(kind_and_hash).count().where("count > 1"))
+        kinds = {"chunks": F.when(is_chunk, span), "windows": F.when(~is_chunk, F.col("start"))}
+        suspects = blocks.join(repeated, kind_and_hash, "left_semi").groupBy(*IDENTITY)
+        suspects = suspects.agg(*(F.collect_set(own).alias(name) for name, own in kinds.items()))
+        fetched = keep(with_facts(corpus.texts, suspects).withColumn("lines", filled).drop("text"))
 
-        def with_contents(own: Column) -> Column:
-            return F.transform("spans", lambda span: span.withField("content", F.array_join(_of(own, span), "\n")))
+        chunk_cuts = keep(_later_copies(fetched, F.col("chunks"), "chunk_cuts", keep))
+        windows = _windows_outside(F.col("windows"), F.col("chunk_cuts"), min_lines)
+        edge_cuts = _later_copies(with_facts(fetched, chunk_cuts, "left"), windows, "edge_cuts", keep)
+        both = merged(F.flatten(F.array_compact(F.array("chunk_cuts", "edge_cuts")))).alias("cuts")
+        cuts = stored(chunk_cuts.join(edge_cuts, IDENTITY, "full").select(*IDENTITY, "chunk_cuts", both))
 
-        contents = keep(with_facts(corpus.texts, suspects).select(*IDENTITY, F.inline(let(filled, with_contents))))
-        firsts = keep(contents.groupBy("content").agg(F.min(place).alias("first")))
-        repeats = contents.join(firsts, "content").where(place != F.col("first"))
-        # Where lines repeat back to back, a block can overlap its own first occurrence, which must stay whole.
-        is_with_first = F.struct(*IDENTITY) == F.struct(*(f"first.{name}" for name in IDENTITY))
-        repeats = repeats.withColumn("start", F.greatest("start", F.when(is_with_first, F.col("first.stop"))))
-        cuts = stored(repeats.groupBy(*IDENTITY).agg(merged(_spans()).alias("cuts")))
+    def widened(name: str) -> Column:
+        return F.when(F.isnotnull(name), let(lines, lambda own: _with_blank_lines(F.col(name), own)))
 
     remaining = let(lines, lambda own: F.flatten(around(F.col("cuts"), F.size(own), lambda at, n: F.slice(own, at, n))))
-    removed = F.aggregate("cuts", F.lit(0), lambda total, span: total + span["stop"] - span["start"])
-    widened = F.when(F.isnotnull("cuts"), let(lines, lambda own: _with_blank_lines(F.col("cuts"), own)))
-    marked = with_facts(corpus.rows, cuts, "left").withColumn("cuts", widened)
-    result = marked.withColumns(
-        {"text": F.nvl2("cuts", F.array_join(remaining, "\n"), "text"), "lines_removed": F.zeroifnull(removed)}
-    )
-    return corpus.restore(result, "lines_removed")
+    removed, in_chunks = covered_length(F.col("cuts")), covered_length(F.col("chunk_cuts"))
+    counts = {"lines_removed": removed, "in_chunks": in_chunks, "at_edges": removed - in_chunks}
+    marked = with_facts(corpus.rows, cuts, "left").withColumns({name: widened(name) for name in ("cuts", "chunk_cuts")})
+    result = marked.withColumns({"text": F.nvl2("cuts", F.array_join(remaining, "\n"), "text"), **counts})
+    return corpus.restore(result, *counts)
+
+
+def _later_copies(texts: DataFrame, spans: Column, name: str, keep: Keep) -> DataFrame:
+    """Per text, those of the spans of its ``lines`` whose very bytes another of the spans has before."""
+
+    def with_content(span: Column) -> Column:
+        return span.withField("content", F.array_join(_of(F.col("lines"), span), "\n"))
+
+    place = F.struct(*IDENTITY, "start", "stop")
+    contents = keep(texts.select(*IDENTITY, F.inline(F.transform(spans, with_content))))
+    firsts = keep(contents.groupBy("content").agg(F.min(place).alias("first")))
+    repeats = contents.join(firsts, "content").where(place != F.col("first"))
+    # Where lines repeat back to back, a window can overlap its own first occurrence, which must stay whole.
+    is_with_first = F.struct(*IDENTITY) == F.struct(*(f"first.{part}" for part in IDENTITY))
+    start = F.greatest("start", F.when(is_with_first, F.col("first.stop")))
+    return repeats.groupBy(*IDENTITY).agg(F.collect_set(_span(start, F.col("stop"))).alias(name))
+
+
+def _windows_outside(starts: Column, chunks: Column, length: int) -> Column:
+    """The windows with these starts, except those that lie within one of the chunks."""
+    inside = F.flatten(F.transform(chunks, lambda chunk: F.sequence(chunk["start"], chunk["stop"] - length)))
+    return F.transform(F.coalesce(F.array_except(starts, inside), starts), lambda start: _span(start, start + length))
 
 
 def _is_filled(line: Column) -> Column:
@@ -82,10 +107,6 @@ def _span(start: Column, stop: Column) -> Column:
     return F.struct(start.alias("start"), stop.alias("stop"))
 
 
-def _spans() -> Column:
-    return F.collect_set(F.struct("start", "stop"))
-
-
 def _of(items: Column, span: Column) -> Column:
     return F.slice(items, span["start"] + 1, span["stop"] - span["start"])
 
@@ -117,16 +138,20 @@ def _chunk_starts(rolling: Column, min_lines: int) -> Column:
 
 
 def _blocks(lines: Column, min_lines: int, window: int) -> Column:
-    """``start``, ``stop`` and ``block_hash`` of every window of ``min_lines`` lines, and of the longer chunks."""
+    """``start``, ``stop``, ``is_chunk`` and ``block_hash`` of every chunk and every window of ``min_lines`` lines."""
 
-    def longer_chunks(starts: Column) -> Column:
+    def chunks_from(starts: Column) -> Column:
         chunks = F.transform(starts, lambda start, n: _span(start, F.coalesce(F.get(starts, n + 1), F.size(lines))))
-        return F.filter(chunks, lambda span: span["stop"] - span["start"] > min_lines)
+        return F.filter(chunks, lambda span: span["stop"] - span["start"] >= min_lines)
 
     def hashed(hashes: Column) -> Column:
-        chunks = let(let(_rolling(hashes, window), lambda r: _chunk_starts(r, min_lines)), longer_chunks)
+        chunks = let(let(_rolling(hashes, window), lambda r: _chunk_starts(r, min_lines)), chunks_from)
         windows = F.transform(indexes(F.size(lines) - min_lines + 1), lambda start: _span(start, start + min_lines))
-        blocks = F.concat(chunks, windows)
-        return F.transform(blocks, lambda span: span.withField("block_hash", F.xxhash64(_of(hashes, span))))
+
+        def described(spans: Column, is_chunk: bool) -> Column:
+            marked = F.transform(spans, lambda span: span.withField("is_chunk", F.lit(is_chunk)))
+            return F.transform(marked, lambda span: span.withField("block_hash", F.xxhash64(_of(hashes, span))))
+
+        return F.concat(described(chunks, True), described(windows, False))
 
     return let(F.transform(lines, lambda line: F.xxhash64(line)), hashed)

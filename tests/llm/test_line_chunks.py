@@ -21,16 +21,15 @@ def chunks_of(lines, least):
 
 
 def brute_force(rows, least=2):
+    """Knows nothing of chunks: a line goes if it lies in a window that stands earlier, and not in that first one."""
     firsts, results = {}, {}
     for doc_id, text in sorted(set(rows), key=lambda row: order(row[0])):
         every = (text or "").split("\n")
         is_filled = [bool(line.encode().strip()) for line in every]
         own, gone = list(compress(every, is_filled)), set()
-        windows = [(start, start + least) for start in range(len(own) - least + 1)]
-        for start, stop in sorted({*chunks_of(own, least), *windows}):
-            if stop - start >= least:
-                places = {(len(results), at) for at in range(start, stop)}
-                gone |= {at for _, at in places - firsts.setdefault(tuple(own[start:stop]), places)}
+        for start in range(len(own) - least + 1):
+            places = {(len(results), at) for at in range(start, start + least)}
+            gone |= {at for _, at in places - firsts.setdefault(tuple(own[start : start + least]), places)}
         kept = [line for line, n in zip(every, accumulate(is_filled), strict=True) if max(n - 1, 0) not in gone]
         results[doc_id, text] = (doc_id, text and "\n".join(kept), (text or "").count("\n") + 1 - len(kept))
     return in_any_order(results[row] for row in rows)
@@ -53,6 +52,18 @@ def test_a_block_is_found_at_any_offset(spark, many_partitions):
     assert outcome(remove_repeated_chunks(table(spark, rows), min_lines=3)) == brute_force(rows, 3)
 
 
+def test_chunks_decide_first_and_windows_take_only_the_edges(spark):
+    rows = [(shift, f"{lines(shift, shift)}\n{lines(0, 60)}\n{lines(50 + shift, 2)}") for shift in range(1, 12)]
+    seen, expected = set(), []
+    for doc_id, text in rows:
+        chunks = [tuple(text.split("\n")[start:stop]) for start, stop in chunks_of(text.split("\n"), 2)]
+        in_chunks = sum(len(chunk) for chunk in chunks if chunk in seen)
+        expected.append((doc_id, in_chunks, 60 * (doc_id > 1) - in_chunks))
+        seen.update(chunks)
+    found = remove_repeated_chunks(table(spark, rows)).select("doc_id", "in_chunks", "at_edges")
+    assert sorted(map(tuple, found.collect())) == expected and all(row[1] >= 48 for row in expected[1:])
+
+
 @pytest.mark.parametrize("least", [2, 3])
 def test_short_blocks_go_whatever_their_neighbours(spark, least):
     rows, expected = [], []
