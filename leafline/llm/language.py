@@ -12,6 +12,7 @@ import unicodedata
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,7 @@ from pyspark.sql.window import Window
 
 from leafline.llm.batches import as_lists, items_of, offsets_of, per_worker, runs_of, slices, with_computed
 from leafline.llm.documents import column
+from leafline.llm.frames import work_tables
 
 UNDETERMINED = "und"
 
@@ -30,7 +32,8 @@ _FEATURES = 1 << _FEATURE_BITS
 # A text's length class is the number of binary digits in its count of n-grams.
 _LENGTH_CLASSES = 40
 _CHARACTERS_AT_ONCE = 1 << 20
-_MODEL_BYTES = 1 << 29
+# A column with more values than this holds something other than languages.
+_MOST_LABELS = 50_000
 _SPACE, _MULTIPLIER = ord(" "), np.uint32(0x9E3779B1)
 
 
@@ -74,14 +77,16 @@ class NgramCounter:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``centroids`` has a row per feature and a unit column per centroid, whose language ``owners`` numbers.
+    """``centroids`` has a unit column per centroid, whose language ``owners`` numbers.
 
+    It has a row only for the features that some centroid has; ``feature_rows`` leads the others to one of zeros.
     ``typical`` is the median cosine of a language's training texts, per language and length class.
     """
 
     languages: Sequence[str]
     longest_ngram: int
     idf: np.ndarray
+    feature_rows: np.ndarray
     centroids: np.ndarray
     owners: np.ndarray
     typical: np.ndarray
@@ -93,6 +98,7 @@ def fit_language_model(
     centroids_per_language: int = 4,
     clustered_per_language: int = 2000,
     longest_ngram: int = 3,
+    model_bytes: int = 1 << 29,
     lang_col: str = "lang",
     text_col: str = "text",
 ) -> LanguageModel:
@@ -100,15 +106,15 @@ def fit_language_model(
 
     Document frequencies and typical distances are taken over all of these. The centroids are fitted
     on at most ``clustered_per_language`` distinct whole texts per language, chosen by hash. Without any
-    such rows, the model knows no language. A model too large to broadcast is refused.
+    such rows, the model knows no language. The model is broadcast, at four bytes for each centroid and
+    each feature in use, and is refused if it turns out larger than ``model_bytes``.
     """
     rows = labelled.select(column(lang_col).cast("string").alias("lang"), column(text_col).cast("string").alias("text"))
     rows = rows.where(F.isnotnull("lang") & F.col("text").rlike(r"\p{L}"))
     rows = rows.withColumn("draw", F.shiftrightunsigned(F.xxhash64("text"), 11) / 2**53)
-    most_languages = _MODEL_BYTES // (4 * _FEATURES * centroids_per_language)
-    sizes = rows.groupBy("lang").agg(F.approx_count_distinct("draw")).limit(most_languages + 1).collect()
-    if len(sizes) > most_languages:
-        raise ValueError(f"Over {most_languages} languages need fewer than {centroids_per_language} centroids each")
+    sizes = rows.groupBy("lang").agg(F.approx_count_distinct("draw")).limit(_MOST_LABELS + 1).collect()
+    if len(sizes) > _MOST_LABELS:
+        raise ValueError(f"{lang_col} has over {_MOST_LABELS} values, which cannot all be languages")
 
     counter = per_worker(rows.sparkSession, partial(NgramCounter, longest_ngram))
     idf = _inverse_frequencies(rows, counter)
@@ -117,15 +123,17 @@ def fit_language_model(
         with_computed(sample, F.col("text"), partial(_vectors, counter, idf), _VECTOR_FIELDS, _CHARACTERS_AT_ONCE)
         .drop("text")
         .groupBy("lang")
-        .applyInArrow(lambda vectors: _clustered(vectors, centroids_per_language), "lang string, centroid array<float>")
-        .toArrow()
-        .sort_by("lang")
+        .applyInArrow(lambda vectors: _clustered(vectors, centroids_per_language), _CENTROID_SCHEMA)
     )
+    with work_tables(rows.sparkSession) as keep:
+        fitted = keep(fitted)
+        used = fitted.select(F.explode("features")).distinct().count()
+        if (size := 4 * used * fitted.count()) > model_bytes:
+            raise ValueError(f"The model needs {size} bytes: raise model_bytes, or fit fewer centroids per language")
+        fitted = fitted.toArrow().sort_by("lang")
     languages, owners = np.unique(np.array(fitted["lang"].to_pylist(), object), return_inverse=True)
-    centroids = items_of(fitted["centroid"].combine_chunks())[0].reshape(-1, _FEATURES).T.copy()
-    model = LanguageModel(
-        list(languages), longest_ngram, idf, centroids, owners, np.zeros((len(languages), _LENGTH_CLASSES))
-    )
+    typical = np.zeros((len(languages), _LENGTH_CLASSES))
+    model = LanguageModel(list(languages), longest_ngram, idf, *_as_matrix(fitted), owners, typical)
     return replace(model, typical=_typical_cosines(rows, model))
 
 
@@ -138,12 +146,14 @@ def identify_languages(
     its length, by more than the noise of so few n-grams: one over the root of their number. A text that is
     null or has no letter is ``und`` with score 0, and is rejected. A model that knows no language calls
     every text ``und`` and rejects only those. Nothing but the text is looked at and nothing is shuffled.
-    A new column replaces one of the same name.
+    A tie goes to the language whose name sorts first, and an empty table gives no rows. A very long text
+    takes about twenty bytes for each character. A new column replaces one of the same name.
     """
     return _classified(docs, model, least_closeness, text_col, ["lang_pred", "score", "rejected"])
 
 
 _VECTOR_FIELDS = {"features": "array<long>", "weights": "array<float>"}
+_CENTROID_SCHEMA = "lang string, features array<long>, weights array<float>"
 _VERDICT_FIELDS = {"lang_pred": "string", "score": "double", "rejected": "boolean", "length_class": "long"}
 
 
@@ -199,8 +209,18 @@ def _clustered(vectors: pa.Table, count: int, rounds: int = 8) -> pa.Table:
         sums = sums[np.unique(clusters)]
         centroids = sums / np.linalg.norm(sums, axis=1, keepdims=True).clip(min=1e-30)
         clusters = np.argmax([np.bincount(rows, one[features] * weights, len(vectors)) for one in centroids], axis=0)
-    flat = as_lists(centroids.astype(np.float32).ravel(), np.arange(len(centroids) + 1) * _FEATURES)
-    return pa.table({"lang": vectors["lang"].take([0] * len(centroids)), "centroid": flat})
+    used, borders = centroids.nonzero(), offsets_of(np.count_nonzero(centroids, axis=1))
+    sparse = {"features": as_lists(used[1], borders), "weights": as_lists(centroids[used].astype(np.float32), borders)}
+    return pa.table({"lang": vectors["lang"].take([0] * len(centroids))} | sparse)
+
+
+def _as_matrix(sparse: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """A model's ``feature_rows`` and ``centroids``."""
+    (features, offsets), (weights, _) = (items_of(sparse[name].combine_chunks()) for name in _VECTOR_FIELDS)
+    is_used = np.bincount(features, minlength=_FEATURES) > 0
+    feature_rows, centroids = is_used.cumsum() * is_used, np.zeros((is_used.sum() + 1, len(sparse)), np.float32)
+    centroids[feature_rows[features], np.arange(len(sparse)).repeat(np.diff(offsets))] = weights
+    return feature_rows, centroids
 
 
 def _classified(docs: DataFrame, model: LanguageModel, closeness: float, text_col: str, fields: list[str]) -> DataFrame:
@@ -222,7 +242,7 @@ def _verdict(model: LanguageModel, features: np.ndarray, counts: np.ndarray, clo
     length_class = length.bit_length()
     if not len(features) or not model.languages:
         return {"lang_pred": UNDETERMINED, "score": 0.0, "rejected": not len(features), "length_class": length_class}
-    cosines = _unit_weights(features, counts, model.idf) @ model.centroids.take(features, axis=0)
+    cosines = _unit_weights(features, counts, model.idf) @ model.centroids.take(model.feature_rows[features], axis=0)
     nearest = cosines.argmax()
     language, score = model.owners[nearest], min(float(cosines[nearest]), 1.0)
     is_far = score < closeness * float(model.typical[language, length_class]) - length**-0.5
@@ -236,7 +256,7 @@ def _typical_cosines(rows: DataFrame, model: LanguageModel) -> np.ndarray:
     histogram = scored.groupBy("lang", "length_class", F.round("score", 3).alias("score")).count()
     medians = histogram.groupBy("lang", "length_class").agg(F.percentile("score", 0.5, F.col("count"))).collect()
     typical, classes = model.typical.copy(), np.arange(_LENGTH_CLASSES)
-    for number, language in enumerate(model.languages):
-        seen, values = zip(*sorted(row[1:] for row in medians if row.lang == language))
+    for number, (_, own) in enumerate(groupby(sorted(medians), lambda row: row.lang)):
+        _, seen, values = zip(*own)
         typical[number] = np.interp(classes, seen, values) * np.sqrt(2.0 ** np.minimum(classes - seen[0], 0))
     return typical

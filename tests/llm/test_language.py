@@ -1,5 +1,6 @@
 import random
 import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -66,6 +67,40 @@ def test_a_long_text_is_counted_whole(monkeypatch):
     assert counts.sum() == 3 * (len(" ".join(texts[0].as_py().replace(",", " ").split())) + 2) - 3
 
 
+def test_scores_are_cosines_of_tf_idf_vectors(spark):
+    training = [("dry leaf", "en"), ("a dry root", "en"), ("das blatt", "de"), ("das laub", "de")]
+
+    def ngrams(text):
+        return Counter(f" {text} "[at : at + size] for size in (1, 2, 3) for at in range(len(text) + 3 - size))
+
+    def unit(weights):
+        return Counter({gram: weight / np.linalg.norm(list(weights.values())) for gram, weight in weights.items()})
+
+    def vector(text):
+        holders = Counter(gram for known, _ in training for gram in ngrams(known))
+        return unit({gram: n**0.5 * (np.log(5 / (1 + holders[gram])) + 1) for gram, n in ngrams(text).items()})
+
+    def nearest(text):
+        sums = {lang: sum((vector(known) for known, own in training if own == lang), Counter()) for _, lang in training}
+        cosines = {lang: sum(unit(sums[lang])[gram] * weight for gram, weight in vector(text).items()) for lang in sums}
+        return max(cosines, key=cosines.get), pytest.approx(max(cosines.values()), abs=1e-6)
+
+    model = fit_language_model(table(spark, training, "text string, lang string"), centroids_per_language=1)
+    texts = ["dry dry leaves", "blau das", "zebra"]
+    found = identify_languages(table(spark, list(enumerate(texts))), model).select("lang_pred", "score")
+    assert list(map(tuple, found.collect())) == list(map(nearest, texts))
+
+
+def test_hundreds_of_languages_and_a_tie_between_two(spark):
+    # Scripts of two letters each, made up for the test.
+    rows = [(chr(0x4E00 + number) * 3 + chr(0x6000 + number), f"lang{number}") for number in range(600)]
+    docs = table(spark, [*rows, ("same", "y"), ("same", "x")], "text string, lang string")
+    found = identify_languages(docs, fit_language_model(docs)).select("lang_pred")
+    assert [lang for (lang,) in found.collect()] == [lang for _, lang in rows] + ["x", "x"]
+    with pytest.raises(ValueError, match="raise model_bytes"):
+        fit_language_model(docs.limit(3), model_bytes=100)
+
+
 def test_one_example_is_enough_to_learn_from(spark):
     docs = table(spark, [("green leaves", "en"), ("123", "xx"), (None, "yy")], "text string, lang string")
     assert fit_language_model(docs).languages == ["en"]
