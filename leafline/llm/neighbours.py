@@ -1,43 +1,43 @@
 """Approximate nearest neighbours by inner product, over learned partitions.
 
-A ``Router`` puts every vector in its most probable partition and sends each query to several. Queries
+A ``RouterTree`` puts every vector in its most probable partition and sends each query to several. Queries
 and vectors then meet in tiles of bounded size, where the true inner products are ranked.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from leafline.llm.batches import as_lists, items_of, per_worker, runs_of, slices
+from leafline.llm.batches import runs_of
 from leafline.llm.documents import column
-from leafline.llm.frames import indexes, stored
-from leafline.llm.router import Router
+from leafline.llm.frames import indexes, stored, work_tables
+from leafline.llm.router_tree import QUERY, VALUES_AT_ONCE, RouterTree, as_matrix, block_counts, drawn
+from leafline.sources.shared import Keep
 
 RESULT_SCHEMA = "query_id long, rank int, vec_id long, score double"
 
-_FOUND_SCHEMA = "query_id long, query_key long, probe int, vec_id long, score double"
-_VALUES_AT_ONCE = 1 << 18
-_SAMPLED_PER_PARTITION = 64
+_FOUND_SCHEMA = "id long, key long, probe int, vec_id long, score double"
+_ALL_PARTS = 2**31 - 1
+_TILE_ROWS = 4096
 
 
 @dataclass(frozen=True)
 class NeighbourIndex:
-    """Every usable vector with its ``part``, stored in the shared folder, and the router that chose the parts.
+    """Every usable vector with its ``part``, stored in the shared folder, and the routers that chose the parts.
 
     A row is usable if it has an id and a vector that is not zero and holds only finite numbers. A shorter
-    vector counts as filled up with zeros. Repeated rows are separate candidates.
+    vector counts as filled up with zeros. Repeated rows are separate candidates. An empty table, of vectors or
+    of queries, gives no rows.
     """
 
     rows: DataFrame
-    router: Router | None
-    width: int
-    part_sizes: list[int]
+    tree: RouterTree | None
     id_col: str
     vector_col: str
 
@@ -48,73 +48,80 @@ class NeighbourIndex:
         *,
         sample_size: int = 8192,
         partitions: int | None = None,
+        part_rows: int = 512,
         seed: int = 0,
         id_col: str = "vec_id",
         vector_col: str = "embedding",
     ) -> NeighbourIndex:
-        """Fit the router on at most ``sample_size`` rows chosen by hash, and index all rows.
+        """Fit the first router on at most ``sample_size`` rows chosen by hash, and index all rows.
 
-        By default there is a partition for every 64 distinct vectors of the sample.
+        By default it has a partition for every 64 distinct vectors of the sample. One with over ``part_rows``
+        is cut again, by a router fitted on about 2,048 of them at most.
         """
         usable = _usable(vectors, id_col, vector_col)
         width = usable.agg(F.max(F.size("vector"))).first()[0]
         if width is None:
-            return cls(usable, None, 0, [], id_col, vector_col)
-        sample = _drawn(usable, sample_size, seed).toArrow()["vector"].combine_chunks()
-        sample = np.unique(_matrix(sample, width), axis=0)
-        router = Router.fit(sample, min(partitions or max(len(sample) // _SAMPLED_PER_PARTITION, 1), len(sample)), seed)
-        rows = stored(_routed(usable, router, width, 1).select("id", "vector", F.col("parts")[0].alias("part")))
-        return cls(rows, router, width, _count_by_part(rows, router.parts), id_col, vector_col)
-
-    def search(self, queries: DataFrame, k: int, probes: int, *, tile_rows: int = 4096) -> DataFrame:
+            return cls(usable, None, id_col, vector_col)
+        tree, rows = RouterTree.fit(usable, width, sample_size, partitions, part_rows, seed)
+        return cls(rows, tree, id_col, vector_col)
+
+    def search(self, queries: DataFrame, k: int, probes: int, *, tile_rows: int = _TILE_ROWS) -> DataFrame:
         """Each query's ``k`` best rows in its ``probes`` most probable partitions, other than rows of its own id.
 
         Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the inner product in double precision;
         ties go to the smaller id. Unusable queries have no rows, and a repeated query is answered once.
         """
-        return self._ranked(_usable(queries, self.id_col, self.vector_col), k, probes, tile_rows).select(
-            "query_id", "rank", "vec_id", "score"
-        )
+        if min(k, probes, tile_rows) < 1:
+            raise ValueError("k, probes and tile_rows must be positive")
+        if self.tree is None:
+            return queries.sparkSession.createDataFrame([], RESULT_SCHEMA)
+        with work_tables(queries.sparkSession) as keep:
+            ranked = self._ranked(keep(self._asked(queries)), k, probes, tile_rows, keep)
+            return stored(ranked.select(F.col("id").alias("query_id"), "rank", "vec_id", "score"))
+
+    def rows_per_query(self, queries: DataFrame, probes: int) -> float:
+        """With how many rows a search compares a query on average, which is its cost."""
+        if self.tree is None:
+            return 0.0
+        with work_tables(queries.sparkSession) as keep:
+            asked = keep(self._asked(queries))
+            met = self.tree.likeliest_parts(asked, probes, keep).join(self.rows.groupBy("part").count(), "part")
+            return (met.agg(F.sum("count")).first()[0] or 0) / max(asked.count(), 1)
 
     def recall_by_probes(self, queries: DataFrame, k: int, *, sample_size: int = 256, seed: int = 1) -> list[float]:
-        """The share of true neighbours found with 1, 2, ... probes.
+        """The share of true neighbours found with 1, 2, ... probes, up to as many as find all.
 
         At most ``sample_size`` queries, chosen by hash, are compared with every row to measure it.
         """
-        if self.router is None:
+        if self.tree is None:
             return [1.0]
-        sample = _drawn(_usable(queries, self.id_col, self.vector_col), sample_size, seed)
-        exact = self._ranked(sample, k, self.router.parts, 4096)
-        found = np.cumsum(_count_by_part(exact.select(F.col("probe").alias("part")), self.router.parts))
-        return (found / found[-1]).tolist() if found[-1] else [1.0]
+        with work_tables(queries.sparkSession) as keep:
+            exact = self._ranked(keep(drawn(self._asked(queries), sample_size, seed)), k, _ALL_PARTS, _TILE_ROWS, keep)
+            probes = exact.select("probe").toArrow()["probe"].to_numpy()
+        return (np.bincount(probes).cumsum() / len(probes)).tolist() or [1.0]
 
-    def _ranked(self, queries: DataFrame, k: int, probes: int, tile_rows: int) -> DataFrame:
+    def _asked(self, queries: DataFrame) -> DataFrame:
+        return _usable(queries, self.id_col, self.vector_col).distinct().withColumn("key", F.xxhash64("vector"))
+
+    def _ranked(self, queries: DataFrame, k: int, probes: int, tile_rows: int, keep: Keep) -> DataFrame:
         """The result of a search, and with which ``probe``, from 0, each neighbour was found."""
-        if min(k, probes, tile_rows) < 1:
-            raise ValueError("k, probes and tile_rows must be positive")
-        if self.router is None:
-            return queries.sparkSession.createDataFrame([], f"{RESULT_SCHEMA}, probe int")
-        routed = stored(_routed(queries.distinct(), self.router, self.width, probes))
-        visits = routed.select("id", "vector", F.posexplode("parts").alias("probe", "part"))
-        visits = visits.withColumn("query_key", F.xxhash64("vector"))
-
-        def blocks(sizes: list[int]) -> Column:
-            return F.lit([-(-size // tile_rows) for size in sizes])[F.col("part")]
-
-        def tiled(rows: DataFrame, own: str, other: str):
-            dealt = rows.withColumn(own, F.pmod(F.hash("id", "vector"), counts[own]))
-            return dealt.withColumn(other, F.explode(indexes(counts[other]))).groupBy("part", *counts)
-
-        counts = {
-            "row_block": blocks(self.part_sizes), "query_block": blocks(_count_by_part(visits, self.router.parts))
-        }
-        width = self.width
+        cells = self.rows.select("part", "cell").distinct()
+        probed = self.tree.likeliest_parts(queries, probes, keep).join(cells, "part")
+        visits = keep(probed.groupBy(*QUERY, "cell").agg(F.collect_list(F.struct("part", "probe")).alias("probes")))
+        blocks = block_counts(visits, "cell", tile_rows, "query_block")
+        blocks = keep(blocks.join(block_counts(self.rows, "cell", tile_rows, "row_block"), "cell"))
+
+        def tiled(rows: DataFrame, own: str, other: str) -> GroupedData:
+            dealt = rows.join(blocks, "cell").withColumn(own, F.pmod(F.hash("id", "vector"), own))
+            return dealt.withColumn(other, F.explode(indexes(F.col(other)))).groupBy(blocks.columns)
+
+        width = self.tree.width
         found = (
-            tiled(visits, "query_block", "row_block")
+            tiled(visits.join(queries, QUERY), "query_block", "row_block")
             .cogroup(tiled(self.rows, "row_block", "query_block"))
             .applyInArrow(lambda own, rows: _best_in_tile(own, rows, k, width), _FOUND_SCHEMA)
         )
-        best_first = Window.partitionBy("query_id", "query_key").orderBy(F.desc("score"), "vec_id")
+        best_first = Window.partitionBy(QUERY).orderBy(F.desc("score"), "vec_id")
         return found.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= k)
 
 
@@ -135,48 +142,31 @@ def _usable(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     return rows.where(F.isnotnull("id") & is_finite & F.exists("vector", lambda value: value != 0))
 
 
-def _drawn(rows: DataFrame, size: int, seed: int) -> DataFrame:
-    return rows.orderBy(F.xxhash64(F.lit(seed), "id", "vector")).limit(size)
-
-
-def _count_by_part(rows: DataFrame, parts: int) -> list[int]:
-    counts = dict(rows.groupBy("part").count().collect())
-    return [counts.get(part, 0) for part in range(parts)]
-
-
-def _matrix(vectors: pa.Array, width: int) -> np.ndarray:
-    """The vectors as rows of one width. What a query has beyond it would only meet zeros."""
-    values, offsets = items_of(vectors)
-    lengths = np.diff(offsets)
-    matrix = np.zeros((len(lengths), max(width, lengths.max(initial=0))))
-    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = values
-    return matrix[:, :width]
-
-
-def _routed(rows: DataFrame, router: Router, width: int, count: int) -> DataFrame:
-    """Add each vector's ``count`` most probable ``parts``."""
-    shared: Callable[[], Router] = per_worker(rows.sparkSession, lambda: router)
+def _best_in_tile(visits: pa.Table, rows: pa.Table, k: int, width: int) -> pa.Table:
+    """Per query of a tile, its ``k`` best rows in each of the parts that it probes there."""
+    probes = visits["probes"].combine_chunks()
+    visitors, (parts, numbers) = probes.value_parent_indices(), probes.flatten().flatten()
 
-    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "vector", _VALUES_AT_ONCE):
-            parts = shared().ranked_parts(_matrix(batch["vector"], width))[:, :count].astype(np.int32)
-            yield batch.append_column("parts", as_lists(parts.ravel(), np.arange(len(parts) + 1) * parts.shape[1]))
+    def in_part(part: int) -> pa.Table:
+        is_own = pc.equal(parts, part)
+        queries = visits.drop("probes").take(visitors.filter(is_own)).append_column("probe", numbers.filter(is_own))
+        return _best_in_part(queries, rows.filter(pc.equal(rows["part"], part)), k, width)
 
-    return rows.mapInArrow(route, "id long, vector array<double>, parts array<int>")
+    return pa.concat_tables(map(in_part, parts.unique().to_pylist() or [0]))
 
 
-def _best_in_tile(queries: pa.Table, rows: pa.Table, k: int, width: int) -> pa.Table:
-    """Per query of a tile, its ``k`` best rows.
+def _best_in_part(queries: pa.Table, rows: pa.Table, k: int, width: int) -> pa.Table:
+    """Per query, the ``k`` best of the rows.
 
     A matrix product rounds differently from place to place, which would break ties between equal
     vectors. So it only makes a shortlist, wide enough for its error, that is summed again in order.
     """
     rows = rows.sort_by("id")
     query_ids, row_ids = queries["id"].to_numpy(), rows["id"].to_numpy()
-    asked, held = (_matrix(side["vector"].combine_chunks(), width) for side in (queries, rows))
+    asked, held = (as_matrix(side["vector"], width) for side in (queries, rows))
     errors = 4 * width * np.finfo(float).eps * np.abs(asked) @ np.abs(held).max(axis=0, initial=0)
     found = [(np.zeros(0, int), np.zeros(0, int), np.zeros(0))]
-    step = max(_VALUES_AT_ONCE // max(len(rows), 1), 1)
+    step = max(VALUES_AT_ONCE // max(len(rows), 1), 1)
     for base in range(0, len(queries) if len(rows) else 0, step):
         own = slice(base, base + step)
         is_other = query_ids[own, None] != row_ids
@@ -191,5 +181,5 @@ def _best_in_tile(queries: pa.Table, rows: pa.Table, k: int, width: int) -> pa.T
         best = order[np.arange(len(order)) - starts.repeat(counts) < k]
         found.append((base + query[best], row[best], scores[best]))
     query, row, scores = map(np.concatenate, zip(*found))
-    asking = queries.select(["id", "query_key", "probe"]).take(query).rename_columns({"id": "query_id"})
+    asking = queries.select([*QUERY, "probe"]).take(query)
     return asking.append_column("vec_id", pa.array(row_ids[row])).append_column("score", pa.array(scores))

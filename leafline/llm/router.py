@@ -78,20 +78,21 @@ class Router:
     output: np.ndarray
     output_bias: np.ndarray
 
-    @property
-    def parts(self) -> int:
-        return len(self.output_bias)
-
     @classmethod
-    def fit(cls, sample: np.ndarray, parts: int, seed: int = 0, steps: int = 600) -> Router:
-        """Train by Adam towards the share of each point's neighbours that lies in each part."""
+    def fit(cls, sample: np.ndarray, parts: int, seed: int = 0, steps: int = 600, zoom: bool = False) -> Router:
+        """Train by Adam towards the share of each point's neighbours that lies in each part.
+
+        ``zoom`` suits a sample that lies close together: it is learned as if centred and spread out.
+        """
         random, points = np.random.default_rng(seed), directions(sample)
         graph = neighbour_graph(points)
         labels = balanced_partition(points, graph, parts, random)
         targets = np.zeros((len(points), parts), np.float32)
         np.add.at(targets, (np.arange(len(points))[:, None], labels[graph]), 1 / graph.shape[1])
 
-        width = points.shape[1]
+        width, centre = points.shape[1], points.mean(axis=0) * zoom
+        scale = 1 / max(float(np.linalg.norm(points - centre, axis=1).mean()), 1e-6) if zoom else 1.0
+        points = (points - centre) * scale
         shapes = [(width, parts), (width, _HIDDEN_UNITS), _HIDDEN_UNITS, (_HIDDEN_UNITS, parts), parts]
         weights, means, squares = ([np.zeros(shape, np.float32) for shape in shapes] for _ in range(3))
         weights[1] += random.normal(size=shapes[1])
@@ -107,11 +108,15 @@ class Router:
                 weight -= float(rate) * mean / (np.sqrt(square) + 1e-8)
             for weight in (router.hidden, router.output):
                 weight *= 1 - float(rate) * _WEIGHT_DECAY
+        for weight, bias in ((router.direct, router.output_bias), (router.hidden, router.hidden_bias)):
+            weight *= scale
+            bias -= centre @ weight
         return router
 
-    def ranked_parts(self, vectors: np.ndarray) -> np.ndarray:
-        """Per vector, all parts from the most to the least probable."""
-        return np.argsort(-self._forward(directions(vectors).astype(np.float64))[1], axis=1, kind="stable")
+    def log_probabilities(self, vectors: np.ndarray) -> np.ndarray:
+        """A row for each vector and a column for each part."""
+        logits = self._forward(directions(vectors).astype(np.float64))[1]
+        return logits - np.logaddexp.reduce(logits, axis=1, keepdims=True)
 
     def _forward(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         active = np.maximum(points @ self.hidden + self.hidden_bias, 0)

@@ -1,7 +1,9 @@
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 
 from leafline.llm import queries
+from leafline.llm.frames import stored
 from leafline.llm.neighbours import NeighbourIndex, nearest_neighbours
 from leafline.llm.router import balanced_partition, directions, neighbour_graph
 from tests.llm.corpora import table
@@ -34,16 +36,34 @@ def test_probing_every_partition_is_exact_with_many_copies(spark, many_partition
     vectors = clustered(600) * np.random.default_rng(1).uniform(0.2, 3, size=(600, 1))
     vectors[::3] = vectors[0]
     rows = list(enumerate(vectors.tolist()))
-    index = NeighbourIndex.build(table(spark, rows, SCHEMA), sample_size=300, partitions=4)
-    found = index.search(table(spark, rows[:70], SCHEMA), k=7, probes=4, tile_rows=50)
-    assert sum(index.part_sizes) == 600
+    index = NeighbourIndex.build(table(spark, rows, SCHEMA), sample_size=300, partitions=2, part_rows=40)
+    found = index.search(table(spark, rows[:70], SCHEMA), k=7, probes=99, tile_rows=50)
+    assert index.rows.count() == 600 and len(index.tree.levels) > 1
     assert sorted(map(tuple, found.collect())) == list(brute_force(rows, range(70), 7))
 
 
 def test_few_probes_suffice_for_clustered_vectors(spark):
     vectors = table(spark, list(enumerate(clustered(4000).tolist())), SCHEMA)
     recalls = NeighbourIndex.build(vectors, sample_size=2000, partitions=30).recall_by_probes(vectors, 10)
-    assert recalls[4] > 0.9 and recalls[-1] == 1
+    assert recalls[:5][-1] > 0.9 and recalls[-1] == 1
+
+
+def test_a_query_costs_about_the_same_among_ten_times_the_vectors(spark):
+    def cost(count):
+        random = np.random.default_rng(count)
+        points = random.normal(size=(count // 100, 32)).repeat(100, axis=0) + 0.3 * random.normal(size=(count, 32))
+        rows = list(enumerate(directions(points).astype(float)))
+        vectors = spark.createDataFrame(pa.table(dict(zip(["vec_id", "embedding"], zip(*rows)))))
+        index, asked = NeighbourIndex.build(stored(vectors)), vectors.where(f"vec_id % {count // 100} = 0")
+        probes = 1 + sum(recall < 0.93 for recall in index.recall_by_probes(asked, 10))
+        found = {(row.query_id, row.vec_id) for row in index.search(asked, 10, probes).collect()}
+        truth = {(query, other) for query, _, other, _ in brute_force(rows, range(0, count, count // 100), 10)}
+        assert len(found & truth) >= 0.9 * len(truth)
+        assert index.rows.groupBy("part").count().where("count > 512").isEmpty()
+        return index.rows_per_query(asked, probes)
+
+    few, many = cost(10_000), cost(100_000)
+    assert many < 2 * few
 
 
 def test_odd_rows(spark):
