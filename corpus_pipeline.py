@@ -1,7 +1,8 @@
 """From raw documents to the token ids of a training mix, in five stages.
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the one before it kept. All but the last
-return the columns of ``documents``.
+return the columns of ``documents``; other columns are dropped. An empty table passes through all stages as
+an empty table, and a very long text is always handled whole.
 """
 
 from __future__ import annotations
@@ -25,13 +26,20 @@ COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages of the labelled documents, and drop the documents that are far from all of them."""
+    """Learn the languages of the labelled documents, and drop the documents that are far from all of them.
+
+    A text that is null or has no letter goes. A null label only keeps its row out of training. Repeated rows
+    stay or go together.
+    """
     docs = docs.select(COLUMNS)
     return identify_languages(docs, fit_language_model(docs)).where(~F.col("rejected")).select(COLUMNS)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove chunks of lines that stand earlier in the corpus, and the documents that had nothing else."""
+    """Remove chunks of lines that stand earlier in the corpus, and the documents that had nothing else.
+
+    Null, empty and blank texts stay as they are. A null id comes last, and repeated rows are treated alike.
+    """
     is_changed = F.col("lines_removed") > 0
     return (
         remove_repeated_chunks(docs.select(COLUMNS))
@@ -42,17 +50,26 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group that is connected by a similarity of 0.8 on 5-word shingles."""
+    """Keep the first document of each group that is connected by a similarity of 0.8 on 5-word shingles.
+
+    Null and blank texts are like no other, and stay. A null id comes last, and of repeated rows one stays.
+    """
     return JaccardJoin(shingle_words=5, threshold=0.8).deduplicate(docs.select(COLUMNS))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each document as often as the standard mix calls for. Copies keep their document's id."""
+    """Take each document as often as the standard mix calls for. Copies keep their document's id.
+
+    A null source is one of its own, a null text has no words, and repeated rows each count.
+    """
     return emit_copies(plan_mix(docs.select(COLUMNS), **STANDARD_MIX)).select(COLUMNS)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The SentencePiece ids of every row of the mix, and whether they decode to its text."""
+    """The SentencePiece ids of every row of the mix, and whether they decode to its text.
+
+    A null text has null ids and an empty one has none. Each repeated row is encoded.
+    """
     encoded = encode_pieces(docs.select(COLUMNS), tokenizer_file(PIECE_MODEL), check_round_trip=True)
     n_tokens = F.array_size("token_ids").alias("n_tokens")
     return encoded.select("doc_id", "lang", "source", n_tokens, "token_ids", "round_trips")

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from leafline.llm.batches import as_lists, items_of, offsets_of, per_worker, slices, with_computed
 from leafline.llm.documents import column
-from leafline.llm.frames import work_tables
+from leafline.llm.frames import task_cores, work_tables
 from leafline.llm.perfect_hash import PerfectHash
 from leafline.llm.piece_model import PieceModel
 from leafline.llm.token_pairs import Aligner, Alignment
@@ -97,8 +97,7 @@ class TokenizerAlignment:
         description, piece_model = filesystem.read_text(a_path), filesystem.read_bytes(b_path)
         if not PieceModel.parse(piece_model).adds_dummy_prefix:
             raise ValueError("The SentencePiece model must put a space before each text")
-        threads = int(spark.conf.get("spark.task.cpus", "1"))
-        self._aligner = per_worker(spark, partial(Aligner, description, piece_model, threads))
+        self._aligner = per_worker(spark, partial(Aligner, description, piece_model, task_cores(spark)))
         self._text_col = text_col
 
     @property

@@ -2,7 +2,8 @@
 
 A document is its id together with its text. Rows that agree in both are one document given several
 times, and get the same result unless an operator says otherwise. Rows that share only an id are
-different documents. Wherever the smallest id wins, a null id comes after all others.
+different documents. Wherever the smallest id wins, a null id comes after all others. Other columns
+pass through, except that a result replaces one of its own name. An empty table gives no rows.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 # Two columns that are never null and together name a document; sorting by them puts the smallest id first.
 IDENTITY = ["doc_order", "doc_key"]
+# A null id shares this order with the largest id, whose keys are all made negative while its own never are.
 LAST_ORDER = 2**63 - 1
 
 # A word is a run of anything but ASCII white space.
@@ -23,9 +25,10 @@ def column(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
-def id_of(order: Column) -> Column:
-    """The id that a ``doc_order`` stands for."""
-    return F.when(order != LAST_ORDER, order)
+def id_of(identity: Column) -> Column:
+    """The id that a struct with the ``IDENTITY`` stands for."""
+    order, key = (identity[name] for name in IDENTITY)
+    return F.when((order != LAST_ORDER) | (key < 0), order)
 
 
 def with_facts(texts: DataFrame, facts: DataFrame, how: str = "inner") -> DataFrame:
@@ -47,7 +50,9 @@ class Documents:
         }
         doc_id, text = self.carried(id_col).cast("long"), self.carried(text_col).cast("string")
         order = F.coalesce(doc_id, F.lit(LAST_ORDER))
-        identity = {"doc_order": order, "doc_key": F.xxhash64(order, text)}
+        key = F.xxhash64(order, text)
+        last_key = F.nvl2(doc_id, key.bitwiseOR(-LAST_ORDER - 1), key.bitwiseAND(LAST_ORDER))
+        identity = {"doc_order": order, "doc_key": F.when(order != LAST_ORDER, key).otherwise(last_key)}
         self.rows = table.toDF(*self._names).withColumns({**identity, "doc_id": doc_id, "text": text})
         self.texts = self.rows.select(*IDENTITY, "text")
 

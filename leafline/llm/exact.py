@@ -88,7 +88,8 @@ def find_exact_copies(
 
     Returns per row: ``doc_id``, ``keep_id``, ``group_size`` (rows of ``docs`` with this text), ``kept``,
     ``digest`` and ``in_history``. A null text counts as empty, a null id comes last, and of rows that
-    agree in id and text only one is kept.
+    agree in id and text only one is kept. An empty table gives no rows. A very long text costs one hash,
+    and is compared only if its digest recurs.
     """
     corpus, past = Documents(docs, id_col, text_col), Documents(history, id_col, text_col)
     content = normalised(F.col("text")).alias("content")
@@ -103,9 +104,9 @@ def find_exact_copies(
         # Only rows that share a digest, and the winners that they hit, have their texts fetched.
         contested = found.where(~F.col("is_alone"))
         suspects = rows.join(contested, "digest", "left_semi").select(*IDENTITY, "digest").dropDuplicates(IDENTITY)
-        claim = F.struct("doc_order", F.monotonically_increasing_id().alias("row_number")).alias("claim")
+        claim = F.struct(*IDENTITY, F.monotonically_increasing_id().alias("row_number")).alias("claim")
         fetched = keep(with_facts(corpus.rows, suspects).select("doc_id", "digest", content, claim))
-        winners = with_facts(past.texts, contested).dropDuplicates(IDENTITY).select("digest", content, "doc_order")
+        winners = with_facts(past.texts, contested).dropDuplicates(IDENTITY).select("digest", content, *IDENTITY)
         groups = keep(
             fetched.groupBy("digest", "content")
             .agg(F.count("*").alias("group_size"), F.min("claim").alias("first"))
@@ -113,10 +114,10 @@ def find_exact_copies(
         )
 
         in_history = F.isnotnull("doc_order").alias("in_history")
-        keeper = F.coalesce("doc_order", "first.doc_order")
-        is_kept = (F.col("claim") == F.col("first")) & (F.col("claim.doc_order") == keeper)
+        keep_id = F.nvl2("doc_order", id_of(F.struct(*IDENTITY)), id_of(F.col("first")))
+        is_kept = (F.col("claim") == F.col("first")) & F.col("doc_id").eqNullSafe(keep_id)
         grouped = fetched.join(groups, ["digest", "content"]).select(
-            "doc_id", id_of(keeper).alias("keep_id"), "group_size", is_kept.alias("kept"), "digest", in_history
+            "doc_id", keep_id.alias("keep_id"), "group_size", is_kept.alias("kept"), "digest", in_history
         )
         alone = rows.select("doc_id", "digest").join(found.where("is_alone"), "digest")
         return stored(grouped.union(alone.select("doc_id", "doc_id", F.lit(1), F.lit(True), "digest", in_history)))

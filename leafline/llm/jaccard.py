@@ -54,7 +54,8 @@ class JaccardJoin:
     Words are runs of anything but ASCII white space, with A-Z lower-cased. A text with fewer words has the
     whole sequence as its one shingle. A null or blank text has none, and links with nothing. See
     ``documents`` for null ids and repeated rows. ``block_shingles`` bounds a task's inverted lists and
-    never changes the result.
+    never changes the result. An empty table gives no rows. A very long text's set is one row, of eight
+    bytes per shingle.
     """
 
     shingle_words: int = 5
@@ -78,7 +79,7 @@ class JaccardJoin:
             members, sets, buckets, keep = self._prepare(corpus, keep)
             tiles = self._paired_blocks(buckets.withColumns({"label": F.col("node"), "is_settled": F.lit(False)}), keep)
             links = self._search(tiles, sets, _all_links, ", overlap long, similarity double").distinct()
-            ends = [id_of(F.col(side)["doc_order"]).alias(f"{side}_id") for side in ("left", "right")]
+            ends = [id_of(F.col(side)).alias(f"{side}_id") for side in ("left", "right")]
             members = _with_ids(members, "representative_id")
             return stored(links.select(*ends, "overlap", "similarity")), stored(members)
 
@@ -198,7 +199,7 @@ class JaccardJoin:
 
 
 def _with_ids(members: DataFrame, first_as: str) -> DataFrame:
-    ids = id_of(F.col("doc_order")), id_of(F.col("first.doc_order"))
+    ids = id_of(F.struct(*IDENTITY)), id_of(F.col("first"))
     return members.select(ids[0].alias("doc_id"), "n_shingles", ids[1].alias(first_as))
 
 

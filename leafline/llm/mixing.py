@@ -43,7 +43,8 @@ def plan_mix(
 
     A size is the number of words, or the token count in ``size_col``; null and negative count as 0. A
     null source is a source of its own. A source that a mapping does not name, or whose size is 0,
-    gives nothing. Repeated rows each count, and get the same number of copies.
+    gives nothing. Repeated rows each count, and get the same number of copies. An empty table gives no rows,
+    and a very long text costs one pass over it.
 
     Returns every row with ``size``, ``source_size``, ``target``, ``rate`` and ``copies``.
     """

@@ -15,6 +15,7 @@ from sentencepiece import SentencePieceProcessor
 
 from leafline.llm.batches import as_lists, bytes_of, items_of, per_worker, with_computed
 from leafline.llm.documents import column
+from leafline.llm.frames import task_cores
 from leafline.llm.piece_model import CONTROL, MARKER, PieceModel
 from leafline.llm.word_cache import WordCache, use_threads
 from leafline.sources import filesystem
@@ -91,17 +92,18 @@ def encode_pieces(
     *,
     check_parity: bool = False,
     check_round_trip: bool = False,
-    threads: int = 2,
+    threads: int | None = None,
     text_col: str = "text",
 ) -> DataFrame:
     """Add each whole text's ``token_ids``, without start or end ids. A unigram or a BPE model will do.
 
-    Each task encodes on ``threads`` threads. The checks give every row ``has_parity`` (the
-    sentencepiece library gives the same ids) and ``round_trips`` (the ids decode to the text itself).
-    A null text has null ids and passes both checks; an empty text has no ids. Rows are never
-    compared, so ids and repeats do not matter. A new column replaces one of the same name.
+    Each task encodes on ``threads`` threads, by default as many as ``spark.task.cpus`` gives it. The checks give
+    every row ``has_parity`` (the sentencepiece library gives the same ids) and ``round_trips`` (the ids decode
+    to the text itself). A null text has null ids and passes both checks; an empty text has no ids, and a very
+    long one takes some twenty times its size. Rows are never compared, so ids and repeats do not matter, and an
+    empty table gives no rows. A new column replaces one of the same name.
     """
-    codec = _codec(docs.sparkSession, model_path, threads)
+    codec = _codec(docs.sparkSession, model_path, threads or task_cores(docs.sparkSession))
     checks = {"has_parity": check_parity, "round_trips": check_round_trip}
     fields = {"token_ids": "array<int>"} | {name: "boolean" for name, is_wanted in checks.items() if is_wanted}
 

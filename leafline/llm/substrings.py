@@ -50,7 +50,8 @@ def remove_repeated_substrings(
 
     Returns every row, with ``n_bytes``, ``removed_spans`` (the maximal removed runs as half-open byte
     offsets) and ``kept_bytes``. The text becomes those bytes, with U+FFFD for a character that was cut.
-    A null text counts as empty and stays null; see ``documents`` for null ids and repeated rows.
+    A null text counts as empty and stays null; see ``documents`` for null ids and repeated rows. An empty
+    table gives no rows. A very long text is cut into pieces for many shards, and its removed runs are one row.
     """
     if min_bytes < 1 or shard_bytes < 1:
         raise ValueError("min_bytes and shard_bytes must be positive")

@@ -1,3 +1,5 @@
+import hashlib
+import random
 import re
 
 import duckdb
@@ -8,7 +10,7 @@ from pyspark.sql import functions as F
 from leafline.llm import queries
 from leafline.llm.exact import find_exact_copies, index_history, normalised, sha256
 from leafline.llm.perfect_hash import PerfectHash
-from tests.llm.corpora import in_any_order, prose, table
+from tests.llm.corpora import in_any_order, order, prose, table
 
 
 def decisions(found):
@@ -83,6 +85,19 @@ def test_odd_rows(spark):
     assert decisions(found) == in_any_order([*((*row, True) for row in old), *((*row, False) for row in new)])
 
 
+def test_any_history_gives_what_comparing_all_pairs_does(spark):
+    chance, ids = random.Random(0), [*range(300), 2**63 - 1, None]
+    rows = [(doc_id, "".join(chance.choices(["a", "A", "é", " ", "\t", "\r\n"], k=4))) for doc_id in ids[:-2]]
+    rows += [(doc_id, "the last two") for doc_id in ids[-2:]]
+    squeezed = [(doc_id, re.sub("[ \t-\r]+", " ", text)) for doc_id, text in rows]
+    expected = []
+    for doc_id, text in squeezed:
+        first, *others = sorted((other for other, own in squeezed if own == text), key=order)
+        expected.append((doc_id, first, 1 + len(others), doc_id == first, hashlib.sha256(text.encode()).digest()))
+    found = find_exact_copies(table(spark, rows), table(spark, rows[:90])).drop("in_history")
+    assert in_any_order((*row[:-1], bytes(row.digest)) for row in found.collect()) == in_any_order(expected)
+
+
 def test_empty_tables(spark):
     nothing, something = table(spark, []), table(spark, [(1, "a"), (2, "a")])
     assert find_exact_copies(nothing, something).isEmpty()

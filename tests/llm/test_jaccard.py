@@ -44,6 +44,7 @@ ODD_ROWS = [
     *[(1, None), (2, ""), (3, " \t\n"), (4, ""), (5, "One"), (6, " oNE\v"), (7, "one two"), (8, "ÉTÉ"), (9, "Été")],
     *[(10, "a b"), (11, "a b"), (12, LONG), (13, edited(LONG, 1, 40)), (14, "x " * 500), (15, "x x x")],
     *[(16, prose(4, 50)), (16, prose(4, 50)), (16, prose(5, 50)), (None, prose(5, 50)), (None, prose(6, 50))],
+    *[(2**63 - 1, prose(6, 50)), (-(2**63), ""), (None, prose(10, 50))],
     # Exactly at the threshold, 9 of 10 shingles, and just under it.
     *[(20, prose(7, 12)), (21, prose(7, 11)), (22, prose(8, 11)), (23, prose(8, 10))],
 ]
@@ -92,7 +93,7 @@ def test_odd_rows(spark):
 def test_one_row_of_each_group_stays(spark):
     kept = JaccardJoin(3, 0.9).deduplicate(table(spark, ODD_ROWS))
     ids = sorted((row.doc_id for row in kept.select("doc_id").collect()), key=order)
-    assert ids == [1, 2, 3, 4, 5, 7, 8, 9, 10, 11, 12, 14, 16, 16, 20, 22, 23, None]
+    assert ids == [-(2**63), 1, 2, 3, 4, 5, 7, 8, 9, 10, 11, 12, 14, 16, 16, 20, 22, 23, 2**63 - 1, None]
     assert_carried(kept)
 
 

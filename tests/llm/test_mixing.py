@@ -1,6 +1,7 @@
 from collections import Counter
 
 import pytest
+import xxhash
 
 from leafline.llm import mixing, queries
 from leafline.llm.mixing import emit_copies, plan_mix
@@ -21,7 +22,14 @@ def shared_out(sizes, weights, total_factor, max_repeats):
         full |= over
 
 
-def test_query_has_the_shared_out_targets(spark, corpus_dir, corpus):
+def draw(doc_id, text):
+    """Spark's xxhash64 hashes its arguments in turn, each with the hash so far as the seed."""
+    key = xxhash.xxh64_intdigest(doc_id.to_bytes(8, "little", signed=True), 42)
+    key = key if text is None else xxhash.xxh64_intdigest(text, key)
+    return (xxhash.xxh64_intdigest(key.to_bytes(8, "little"), xxhash.xxh64_intdigest(bytes(4), 42)) >> 11) / 2**53
+
+
+def test_query_has_the_shared_out_targets_and_the_drawn_copies(spark, corpus_dir, corpus):
     sizes = Counter()
     for row in corpus:
         sizes[row["source"]] += len((row["text"] or "").encode().split())
@@ -31,7 +39,13 @@ def test_query_has_the_shared_out_targets(spark, corpus_dir, corpus):
     assert len(rows) == len(corpus)
     assert {row.source: row.source_size for row in rows} == sizes
     assert {row.source: row.target for row in rows} == pytest.approx(targets)
-    assert all(row.taken in (0, row.size, 2 * row.size) for row in rows)
+    taken = {}
+    for row in corpus:
+        whole, fraction = divmod(targets[row["source"]] / sizes[row["source"]], 1)
+        copies = whole + (draw(row["doc_id"], row["text"]) < fraction)
+        taken[row["doc_id"]] = copies * len((row["text"] or "").encode().split())
+    assert {row.doc_id: row.taken for row in rows} == taken
+    assert sum(taken.values()) == pytest.approx(1.5 * sizes.total(), rel=0.05)
 
 
 def test_the_mix_comes_near_its_targets_however_it_is_partitioned(spark, monkeypatch, many_partitions):

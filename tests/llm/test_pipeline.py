@@ -20,7 +20,7 @@ def test_each_stage_takes_effect(spark, corpus, tmp_path):
     }
     one, other, *rest = (" ".join(text.split()) for text in english.values() if len(set(text.split())) > 200)
     two_lines = f"{other[:900]}\n{other[900:]}"
-    texts = [None, "", "葉の病気" * 200, one, edited(one, 0, 1), two_lines, two_lines, *rest[:20]]
+    texts = [None, "", "葉の病気" * 200, one, edited(one, 0, 1), two_lines, two_lines, *rest[:20], " ".join(rest[21:] * 8)]
     rows = [(n, text, None if n == 2 else "en", [None, "web"][n % 2], len(text or "")) for n, text in enumerate(texts)]
     rows += [rows[7], (None, rest[20], None, None, None)]
     table(spark, rows, SCHEMA).write.parquet(str(tmp_path / "documents.parquet"))
@@ -31,6 +31,7 @@ def test_each_stage_takes_effect(spark, corpus, tmp_path):
     assert {row[0] for row in rows} - set(known) == {0, 1, 2}
     assert set(known) - set(lined) == {6}
     assert 3 in distinct and 4 not in distinct and None in distinct and len(distinct) == len(set(distinct))
+    assert len(texts[-1]) > 1_000_000 and len(texts) - 1 in distinct
     assert set(mixed) <= set(distinct) and len(mixed) > len(distinct)
 
     original = SentencePieceProcessor(model_file=queries.tokenizer_file(queries.PIECE_MODEL))
