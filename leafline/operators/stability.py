@@ -72,11 +72,12 @@ def find_stretches(observations: DataFrame, stable_seconds: float = DEFAULT_STAB
 
 
 def path_digests(deliveries: DataFrame, stable_seconds: float) -> DataFrame:
-    """One short row per path with all that its looks can do to a clock that is already running. Times are in microseconds.
+    """One short row per path with all that its looks can do to a clock that is already running.
 
     ``release`` is the first look that is ready by these looks alone. ``lead`` has the looks of the opening
     stretch, up to the first that is ready, and ``is_unbroken`` says that no other stretch follows. ``since``
     is the start of the last stretch. ``is_orderly`` says that no look was delivered after a later one.
+    Times are microseconds since 1970.
     """
     times = {"ready_at": "observed_at", "released_at": "delivered_at", "stable_since": "clock"}
     ready_at, *other_times = (unix_micros(F.col(source)).alias(name) for name, source in times.items())
@@ -93,6 +94,7 @@ def path_digests(deliveries: DataFrame, stable_seconds: float) -> DataFrame:
         F.when(F.min("sequence") == 1, F.array_compact(F.array_append(F.sort_array(waiting), ready))).alias("lead"),
         F.bool_and(opens).alias("is_unbroken"),
         unix_micros(F.min("delivered_at")).alias("first_delivered"),
+        unix_micros(F.max("delivered_at")).alias("last_delivered"),
         F.bool_and(F.col("delivered_at").eqNullSafe(F.col("last_delivery"))).alias("is_orderly"),
     ]
     parts = _clocked(DELIVERIES.conform(deliveries), stable_seconds, last_delivery=(MAX, F.col("delivered_at")))

@@ -31,7 +31,6 @@ from leafline.settings import Settings
 from leafline.sources import exports, filesystem
 from leafline.sources.changes import Change
 from leafline.sources.lookups import narrowed
-from leafline.sources.partitions import day_name, on_day
 from leafline.sources.storage import ImageStorage, is_image_file
 from leafline.sources.store import TableStore, retry_on_conflict
 
@@ -216,8 +215,7 @@ class BatchJob:
             run_ids = self.spark.range(1, numPartitions=1).select(F.explode(F.lit(list(run_ids))).alias("run_id"))
 
         base, now, threshold = self.store.snapshot(), utc_now(), self.settings.low_confidence_threshold
-        same_day = on_day(base.partitions(RUNS), day := day_name(batch.started_at))
-        if same_day and not base.read(RUNS, same_day).join(run_ids, "run_id", "left_semi").isEmpty():
+        if not base.is_empty(RUNS) and not batch.same_day_runs(base).join(run_ids, "run_id", "left_semi").isEmpty():
             logger.warning("Another job has just recorded batch %s", batch.name)
             return
         last_file = base.last_id(FILES)
@@ -229,7 +227,7 @@ class BatchJob:
             FLAGS: lineage.flag_records(numbered, base.last_id(FLAGS), last_file, threshold),
             MOVES: lineage.move_records(numbered, last_file),
         }
-        changes = [*(Change(table, rows, run_day=day) for table, rows in added.items()), *also]
+        changes = [*(Change(table, rows, run_day=batch.day) for table, rows in added.items()), *also]
         self.store.commit(base, changes, stream_batch, alongside=exporting)
         batch.close(kept_step=_LAST_STEP)
 

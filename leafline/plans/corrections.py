@@ -56,7 +56,8 @@ def write_back_corrections(
         traced = keep(_traced(store.lineage(), storage, settings, labels, keep))
         sources = keep(storage.with_sha256(traced.where(F.isnull("outcome")), "source_path", "sha256"))
         plan = keep(_with_destinations(sources, storage, corrected_dir, keep))
-        copies = storage.with_sha256(keep(storage.copy(plan, "source_path", "destination")), "destination", "copy_sha256")
+        copied = keep(storage.copy(plan, "source_path", "destination"))
+        copies = storage.with_sha256(copied, "destination", "copy_sha256")
         is_verified = F.col("copy_sha256") == F.col("sha256")
         results = {name: F.when(is_verified, F.col(name)) for name in ("destination", "copy_sha256")}
         results["outcome"] = F.coalesce("outcome", F.when(is_verified, FILED).otherwise(COPY_FAILED))
@@ -107,7 +108,8 @@ def _with_destinations(sources: DataFrame, storage: FolderStorage, corrected_dir
         F.when(F.col("file_id") == F.col("first_id"), F.col("path"))
         .when(F.isnull("outcome"), paths.child(corrected_dir, "label", other_name))
     )
-    return wanting.join(firsts.join(entries, "path", "left_anti"), "path", "left").withColumn("destination", destination)
+    free = firsts.join(entries, "path", "left_anti")
+    return wanting.join(free, "path", "left").withColumn("destination", destination)
 
 
 @retry_on_conflict

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from leafline.functions.times import time_literal
 from leafline.operators.keyed import per_key, union_all
-from leafline.operators.lineage import MOVES
+from leafline.operators.lineage import MOVES, OCCUPIED
 from leafline.schemas import ERRORS, FAILED_STATUSES, FILES, FLAGS, LINEAGE_TABLES, PREDICTIONS, RUNS, Lineage, Table
 from leafline.session import concurrently
 from leafline.sources import filesystem
@@ -42,10 +42,16 @@ def load_history(store: TableStore, tables: Mapping[Table, DataFrame]) -> TableS
 
 
 @retry_on_conflict
-def compact(store: TableStore, tables: Sequence[Table] = (*LINEAGE_TABLES, MOVES)) -> None:
-    """Write each partition anew as one version, so that readers need not list the files of every earlier run."""
+def compact(store: TableStore, tables: Sequence[Table] = (*LINEAGE_TABLES, MOVES, OCCUPIED)) -> None:
+    """Write anew, as one version each, the partitions that several commits have added to. Others are left alone."""
     base = store.snapshot()
-    store.commit(base, [Change(table, base.read(table), drop=base.partitions(table)) for table in tables])
+
+    def rewriting(table: Table) -> Change:
+        folders, since = folders_in(f"{store.root}/data/{table.name}"), base.since.get(table.name, {})
+        crowded = [name for name, first in since.items() if max(map(int, folders_in(folders[name]))) > first]
+        return Change(table, base.read(table, crowded) if crowded else None, drop=crowded)
+
+    store.commit(base, list(map(rewriting, tables)))
 
 
 def unused_folders(store: TableStore) -> list[str]:

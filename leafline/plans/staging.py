@@ -10,10 +10,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from leafline.functions.times import utc_now
+from leafline.schemas import RUNS
 from leafline.sources import filesystem
 from leafline.sources.filesystem import OwnFolder
+from leafline.sources.partitions import day_name, on_day
 from leafline.sources.shared import Keep
-from leafline.sources.store import TableStore
+from leafline.sources.store import Snapshot, TableStore
 
 _PLAIN_NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9_.-]{0,199}")
 
@@ -39,6 +41,15 @@ class Batch:
         """When the batch was first started, however often it has been resumed since."""
         return datetime.fromisoformat(filesystem.remember(f"{self.folder}/started_at", utc_now().isoformat))
 
+    @property
+    def day(self) -> str:
+        """The day in whose partitions the batch's runs lie."""
+        return day_name(self.started_at)
+
+    def same_day_runs(self, snapshot: Snapshot) -> DataFrame:
+        """Stored runs among which the batch's own are, once it is committed."""
+        return snapshot.read(RUNS, on_day(snapshot.partitions(RUNS), self.day))
+
     def stage(
         self, step: str, build: Callable[[], DataFrame], accept: Callable[[DataFrame], bool] | None = None
     ) -> DataFrame:

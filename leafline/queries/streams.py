@@ -107,7 +107,7 @@ def watched_inbox_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = job.store.lineage()
     return (
         stored.files.withColumnsRenamed({"original_path": "path", "status": "file_status"})
-        .join(watcher.releases.read(), "path", "left")
+        .join(watcher.releases(), "path", "left")
         .join(stored.predictions.select("file_id", "predicted_class", "confidence"), "file_id", "left")
         .join(stored.flags.select("file_id", "review_id"), "file_id", "left")
         .withColumn("review_flagged", F.isnotnull("review_id"))

@@ -80,7 +80,7 @@ class ArrivalSchedule:
         job, batch = self._job(empty_table(self.store.spark, STORAGE_ENTRIES)), Batch(self.store, times.new_run_id())
         retries = ATTEMPTS.conform(before.read(UNMOVED), run_id=F.lit(batch.name), ordinal="0")
         job.record(batch, _dated_anew(retries, batch), [batch.name], stream_batch={_TICKS: number})
-        self._summarize(job, self.store.read(RUNS).where(F.col("run_id") == batch.name))
+        self._summarize(job, batch.same_day_runs(self.store.snapshot()).where(F.col("run_id") == batch.name))
 
     def cycles(self) -> DataFrame:
         """The time, as ``cycle_at``, and the run of each cycle that had an arrival."""
@@ -89,9 +89,8 @@ class ArrivalSchedule:
 
     def _record_arrivals(self, entries: DataFrame, batch_id: int) -> None:
         base = self.store.snapshot()
-        job = self._job(entries)
+        job, batch = self._job(entries), Batch(self.store, f"{_STREAM}-{self._token}-{batch_id}")
         if batch_id > base.last_batch(_STREAM):
-            batch = Batch(self.store, f"{_STREAM}-{self._token}-{batch_id}")
             images = self._with_cycles(job.images_in(self.settings.inbox_dir), base)
             listed = job.storage.entries_in(self.settings.inbox_dir)
             first_attempts = job.attempt(batch, images.withColumn("run_id", self._run_of_cycle()), listed=listed)
@@ -103,7 +102,7 @@ class ArrivalSchedule:
             also.append(Change(OCCUPIED, entries.where(paths.directly_in("path", self.settings.processed_dir))))
             job.record(batch, first_attempts.unionByName(retries), cycles, also, {_STREAM: batch_id})
         recorded = self.store.read(CYCLES).where(F.col("batch_id") == batch_id)
-        self._summarize(job, self.store.read(RUNS).join(recorded, "run_id", "left_semi"))
+        self._summarize(job, batch.same_day_runs(self.store.snapshot()).join(recorded, "run_id", "left_semi"))
 
     def _with_cycles(self, images: DataFrame, base: Snapshot) -> DataFrame:
         """Add the ``ordinal`` of each image's cycle."""

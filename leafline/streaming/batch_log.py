@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,12 +30,17 @@ class BatchLog:
             numbered.write.options(**lookup_options(self.table)).parquet(staging, partitionBy="batch_id")
             if filesystem.exists(f"{staging}/{name}") and not filesystem.exists(f"{self.folder}/{name}"):
                 filesystem.rename(f"{staging}/{name}", f"{self.folder}/{name}")
-        return self._read(f"{self.folder}/{name}") if filesystem.exists(f"{self.folder}/{name}") else None
+        return self.read_batches([batch_id])
+
+    def read_batches(self, batch_ids: Iterable[int]) -> DataFrame | None:
+        """The rows of some micro-batches, without listing the others; ``None`` if there are none."""
+        folders = list(filter(filesystem.exists, (f"{self.folder}/batch_id={batch_id}" for batch_id in batch_ids)))
+        return self._read(folders) if folders else None
 
     def read(self) -> DataFrame:
         """All rows so far, each with its ``batch_id``."""
         filesystem.make_folder(self.folder)
-        return self._read(self.folder)
+        return self._read([self.folder])
 
-    def _read(self, location: str) -> DataFrame:
-        return self.spark.read.load(location, "parquet", f"{self.table.schema}, batch_id bigint", basePath=self.folder)
+    def _read(self, folders: list[str]) -> DataFrame:
+        return self.spark.read.load(folders, "parquet", f"{self.table.schema}, batch_id bigint", basePath=self.folder)

@@ -1,15 +1,17 @@
 """What the watcher knows of each path, as one row of Spark's own keyed streaming state.
 
-A row holds the path's running clock, the release that its looks call for, and the release that was made.
-It changes by *digests* (see ``stability.path_digests``), so however often a path is looked at, its key gets
-one short row per intake. The state lies in RocksDB, which writes only the rows that change, and answers
-for a path that it has never seen from its Bloom filters. All times in it are microseconds since 1970.
+A row holds the path's running clock, the release that its looks call for, the release that was made, and
+where in the log its looks lie. It changes by *digests* (see ``stability.path_digests``), so however often a
+path is looked at, its key gets one short row per intake. The state lies in RocksDB, which writes only the rows
+that change. Its Bloom filters answer for a path that was never seen, and a hit is checked against the key
+itself, so no earlier release is read for a new path. All times here are microseconds since 1970.
 """
 
 from __future__ import annotations
 
 import json
 from collections.abc import Iterator, Mapping
+from dataclasses import dataclass, field, fields
 from operator import itemgetter
 from typing import Any, NamedTuple
 
@@ -24,9 +26,27 @@ from leafline.schemas import Table
 from leafline.sources import filesystem
 from leafline.sources.tables import empty_table
 
-# A digest travels as JSON, since pandas would round the nanoseconds of a column that has nulls.
+# Digests and notices travel as JSON, since pandas would round the nanoseconds of a column that has nulls.
 DIGESTS = Table("digests", {"path": "string", "digest": "string"})
 
+# A path is released at ``ready_at``, or asks to have its looks replayed: those from a time on, in some
+# ranges of intakes of which the last ends with ``intake``.
+NOTICES = Table(
+    "notices",
+    {
+        "path": "string",
+        "ready_at": "bigint",
+        "replay_from": "bigint",
+        "intake": "bigint",
+        "ranges": "array<array<bigint>>",
+    },
+)
+
+_EVER = -(2**63)
+_MOST_RANGES = 24
+
+Digest = Mapping[str, Any]
+
 
 class Release(NamedTuple):
     ready_at: int
@@ -36,71 +56,144 @@ class Release(NamedTuple):
     stable_since: int
 
 
-class PathState(NamedTuple):
-    """``settled`` is the release by all looks so far. ``made`` is the first there was, which no late look changes."""
+class Intakes(NamedTuple):
+    """A range of intakes, and the times of the earliest and the latest look at a path in them."""
 
-    intake: int = -1
-    first_seen: int | None = None
-    last_seen: int | None = None
-    since: int | None = None
-    size_bytes: int | None = None
-    mtime_ns: int | None = None
+    first: int
+    last: int
+    earliest: int
+    latest: int
+
+
+@dataclass
+class PathState:
+    """``settled`` is the release by all looks so far. ``made`` is the first there was, which no late look changes.
+
+    ``since`` and the signature are the running clock, which stops once the path has settled. While ``late_from``
+    is set, all that follows that time is in doubt, and the path waits for a replay.
+    """
+
+    intakes: list[Intakes] = field(default_factory=list)
     settled: Release | None = None
     made: Release | None = None
     is_announced: bool = False
-
-    def after(self, digest: Mapping[str, Any], wait: int) -> PathState:
-        """The state after a digest of newer looks, or after one that replays all looks. A repeated digest is skipped."""
-        if digest["intake"] <= self.intake:
-            return self
-        earlier = PathState() if digest["is_replay"] else self
+    since: int | None = None
+    size_bytes: int | None = None
+    mtime_ns: int | None = None
+    last_delivered: int | None = None
+    late_from: int | None = None
+
+    @classmethod
+    def of_row(cls, intakes: list, settled: tuple | None, made: tuple | None, *rest: int | None) -> PathState:
+        return cls([Intakes(*each) for each in intakes], settled and Release(*settled), made and Release(*made), *rest)
+
+    def as_row(self) -> tuple:
+        intakes, settled, made, *rest = vars(self).values()
+        return list(map(tuple, intakes)), settled and tuple(settled), made and tuple(made), *rest
+
+    def take(self, digest: Digest, wait: int) -> None:
+        """Take in the digest of a further intake, or of a replay. One that is repeated or out of date is skipped."""
+        last_intake = self.intakes[-1].last if self.intakes else -1
+        if not digest["is_replay"] and digest["intake"] > last_intake:
+            self._add(digest, wait)
+            self._note(digest)
+        elif digest["is_replay"] and digest["intake"] == last_intake and self.late_from is not None:
+            self._restate(digest)
+
+    def notice(self, wait: int) -> dict[str, Any] | None:
+        """What the path has to tell once all digests at hand are taken in. It tells of its release only once."""
+        if self.late_from is not None:
+            # The stretch before a late look had not settled, so it began less than the wait before any look in it.
+            earlier = [time for each in self.intakes for time in (each.earliest, each.latest) if time < self.late_from]
+            start = max(earlier) - wait if earlier else _EVER
+            ranges = [(each.first, each.last) for each in self.intakes if each.latest >= start]
+            return {"replay_from": start, "intake": self.intakes[-1].last, "ranges": ranges}
+        self.made = self.made or self.settled
+        if self.is_announced or self.made is None:
+            return None
+        self.is_announced = True
+        return {"ready_at": self.made.ready_at}
+
+    def _add(self, digest: Digest, wait: int) -> None:
+        first_seen, deliveries = digest["first_seen"], (digest["first_delivered"], self.last_delivered)
+        delivery_gap = 1 if None in deliveries else deliveries[0] - deliveries[1]
+        is_late = not digest["is_orderly"] or any(each.latest >= first_seen for each in self.intakes)
+        if delivery_gap < 0 or (delivery_gap == 0 and is_late):
+            self.late_from = _EVER
+        elif self.late_from is not None:
+            self.late_from = min(self.late_from, first_seen)
+        elif is_late and not (self.settled and self.settled.ready_at < first_seen):
+            self.late_from = first_seen
+        elif not self.settled:
+            self._run_clock(digest, wait)
+
+    def _run_clock(self, digest: Digest, wait: int) -> None:
         release, since, lead = digest["release"], digest["since"], digest["lead"]
-        if lead and itemgetter(*SIGNATURE)(lead[0]) == (earlier.size_bytes, earlier.mtime_ns):
+        if lead and itemgetter(*SIGNATURE)(lead[0]) == (self.size_bytes, self.mtime_ns):
             ready = (look | {"stable_since": self.since} for look in lead if look["ready_at"] >= self.since + wait)
             release, since = next(ready, release), self.since if digest["is_unbroken"] else since
-        return self._replace(
-            **{name: digest[name] for name in ("intake", "last_seen", *SIGNATURE)},
-            first_seen=digest["first_seen"] if earlier.first_seen is None else earlier.first_seen,
-            since=since,
-            settled=earlier.settled or _as_release(release),
-            made=_as_release(digest["made"]) if "made" in digest else self.made,
-        )
+        self._adopt({**digest, "release": release, "since": since})
+
+    def _restate(self, digest: Digest) -> None:
+        """Only a replay of deliveries tells which release was ``made``, and only a whole one can overrule that."""
+        if "made" in digest:
+            earlier = None if self.late_from == _EVER else self.made or self.settled
+            self.made = earlier or _as_release(digest["made"])
+        self._adopt(digest)
+        self.late_from = None
+
+    def _adopt(self, digest: Digest) -> None:
+        self.settled = _as_release(digest["release"])
+        self.since, self.size_bytes, self.mtime_ns = itemgetter("since", *SIGNATURE)(digest)
+
+    def _note(self, digest: Digest) -> None:
+        """Ranges merge as they age, so a row stays short and a replay reaches back about as far as it has to."""
+        now, known = digest["intake"], self.intakes
+        known.append(Intakes(now, now, digest["first_seen"], digest["last_seen"]))
+        if len(known) > _MOST_RANGES:
+            at = min(range(_MOST_RANGES), key=lambda n: (known[n + 1].last - known[n].first) / (now - known[n].first))
+            first, last, earliest, latest = zip(*known[at : at + 2], strict=True)
+            known[at : at + 2] = [Intakes(min(first), max(last), min(earliest), max(latest))]
+        self.last_delivered = max({self.last_delivered, digest["last_delivered"]} - {None}, default=None)
+
+
+def _struct_of(numbers: type) -> str:
+    return f"struct<{', '.join(f'{name}: bigint' for name in numbers._fields)}>"
 
 
-_RELEASE_TYPE = f"struct<{', '.join(f'{name}: bigint' for name in Release._fields)}>"
 _STATE = Table(
     "path_state",
-    dict.fromkeys(PathState._fields, "bigint")
-    | {"settled": _RELEASE_TYPE, "made": _RELEASE_TYPE, "is_announced": "boolean"},
+    {each.name: "bigint" for each in fields(PathState)}
+    | dict.fromkeys(["settled", "made"], _struct_of(Release))
+    | {"intakes": f"array<{_struct_of(Intakes)}>", "is_announced": "boolean"},
 )
 
 
-def as_digests(rows: DataFrame, intake: int, *, is_replay: bool) -> DataFrame:
-    """``DIGESTS`` of rows from ``path_digests``. A replay may restate which release was ``made``."""
-    marked = rows.withColumns({"intake": F.lit(intake), "is_replay": F.lit(is_replay)})
+def as_digests(rows: DataFrame, *, is_replay: bool) -> DataFrame:
+    """``DIGESTS`` of rows from ``path_digests`` that also have their ``intake``."""
+    marked = rows.withColumn("is_replay", F.lit(is_replay))
     digest = F.to_json(F.struct(marked.drop("path").columns), {"ignoreNullFields": "false"})
     return marked.select("path", digest.alias("digest"))
 
 
-def new_releases(digests: DataFrame, stable_seconds: float) -> DataFrame:
-    """From a stream of ``DIGESTS``, each path with its ``ready_at``, in the one micro-batch that first releases it."""
+def notices(digests: DataFrame, stable_seconds: float) -> DataFrame:
+    """The stream of ``NOTICES`` to which a stream of ``DIGESTS`` gives rise."""
     wait = wait_micros(stable_seconds)
 
     def advance(key: tuple[str], frames: Iterator[pd.DataFrame], kept: GroupState) -> Iterator[pd.DataFrame]:
-        state = PathState(*kept.get) if kept.exists else PathState()
-        digests = (json.loads(text) for frame in frames for text in frame["digest"].to_numpy())
-        for digest in sorted(digests, key=itemgetter("intake")):
-            state = state.after(digest, wait)
-        made = state.made or state.settled
-        plain = {"settled": state.settled and tuple(state.settled), "made": made and tuple(made)}
-        kept.update(tuple(state._replace(**plain, is_announced=state.is_announced or made is not None)))
-        if made and not state.is_announced:
-            yield pd.DataFrame({"path": [key[0]], "ready_at": [Release(*made).ready_at]})
-
-    released = digests.groupBy("path").applyInPandasWithState(
-        advance, "path string, ready_at bigint", _STATE.schema, "append", GroupStateTimeout.NoTimeout
+        state = PathState.of_row(*kept.get) if kept.exists else PathState()
+        arrived = (json.loads(text) for frame in frames for _, text in frame.to_numpy())
+        for digest in sorted(arrived, key=itemgetter("intake", "is_replay")):
+            state.take(digest, wait)
+        notice = state.notice(wait)
+        kept.update(state.as_row())
+        if notice:
+            yield pd.DataFrame({"notice": [json.dumps({"path": key[0], **notice})]})
+
+    told = digests.groupBy("path").applyInPandasWithState(
+        advance, "notice string", _STATE.schema, "append", GroupStateTimeout.NoTimeout
     )
-    return released.select("path", _time("ready_at"))
+    return told.select(F.inline(F.array(F.from_json("notice", NOTICES.schema))))
 
 
 def read_states(spark: SparkSession, checkpoint_dir: str) -> DataFrame:
@@ -118,8 +211,9 @@ def settled(states: DataFrame) -> DataFrame:
 
 def pending(states: DataFrame) -> DataFrame:
     """The paths that are still there and were never released."""
-    waiting = states.where(F.isnull("made") & is_present())
-    return waiting.select("path", _time("first_seen"), _time("since", "last_change_at"), _time("last_seen"), *SIGNATURE)
+    ends = {"first_seen": F.array_min("intakes.earliest"), "last_seen": F.array_max("intakes.latest")}
+    seen = states.where(F.isnull("made") & is_present()).withColumns(ends)
+    return seen.select("path", _time("first_seen"), _time("since", "last_change_at"), _time("last_seen"), *SIGNATURE)
 
 
 def overturned(states: DataFrame) -> DataFrame:

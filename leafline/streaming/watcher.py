@@ -3,26 +3,24 @@
 Two streams work in a row, and keep all that they know below one folder:
 
     intake   appends each micro-batch of looks to ``looks/``, and reduces it to one digest per path
-    release  folds the digests into each path's keyed state (``path_state``), and appends to ``releases/``
+    release  folds the digests into each path's keyed state (``path_state``), and appends to ``notices/``
 
 A micro-batch thus costs what its own looks cost, and a path that is rewritten all the time is reduced by
-many tasks before it meets its key. A look is *late* if it is no newer than one of an earlier intake. Only
-then is the log read: the looks of that path are digested anew, which is exact however late the look is.
+many tasks before it meets its key. The log of looks is read only when a path's state finds a look to be late,
+and asks for a replay. That covers the path's looks from shortly before the late one, and is exact however late.
 """
 
 from __future__ import annotations
 
-import json
 from collections.abc import Callable
 from functools import partial
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from leafline.functions import paths
-from leafline.functions.times import new_run_id, unix_micros
+from leafline.functions.times import from_unix_micros, new_run_id, unix_micros
 from leafline.operators import stability
 from leafline.operators.deliveries import first_releases
 from leafline.operators.stability import DEFAULT_STABLE_SECONDS, SIGNATURE
@@ -33,35 +31,22 @@ from leafline.settings import Settings
 from leafline.sources import filesystem
 from leafline.sources.folders import FolderStorage
 from leafline.sources.lookups import narrowed
-from leafline.sources.shared import Keep, temporary_tables
+from leafline.sources.shared import temporary_tables
 from leafline.streaming import path_state
 from leafline.streaming.batch_log import BatchLog
-from leafline.streaming.path_state import DIGESTS, as_digests
+from leafline.streaming.path_state import DIGESTS, NOTICES, as_digests
 from leafline.streaming.polling import DEFAULT_POLL_SECONDS, poll_inbox
 from leafline.streaming.triggers import start_stream
 
 LOOKS = Table("looks", DELIVERIES.columns, looked_up_by="path")
 
-# Each path's release as it was announced, which happens once and cannot be taken back.
-RELEASES = Table("releases", {"path": "string", "ready_at": "timestamp_ntz"}, key=("path",))
-
-_NEVER = -(2**63)
-
-
-class _Progress(NamedTuple):
-    """The last intake, and the newest times so far in microseconds."""
-
-    intake: int = -1
-    observed_at: int = _NEVER
-    delivered_at: int = _NEVER
-
 
 class InboxWatcher:
     """Follows one stream of observations of an inbox, keeping all that it knows in ``state_dir``.
 
-    ``on_release`` gets the ``RELEASES`` that are made together, and their ``batch_id``. After a stop it may get
-    the same ones under the same id again. If the observations have a ``delivered_at``, a release is made as
-    of the first delivery that called for it, however the stream is cut.
+    ``on_release`` gets the ``releases`` that are made together, and an id for them. After a stop it may get the
+    same ones under the same id again. If the observations have a ``delivered_at``, a release is made as of
+    the first delivery that called for it, however the stream is cut.
     """
 
     def __init__(
@@ -77,8 +62,9 @@ class InboxWatcher:
         self.settings = settings
         self.stable_seconds = stable_seconds
         self.on_release = on_release
-        self.looks, self.releases = (BatchLog(spark, self.root, table) for table in (LOOKS, RELEASES))
+        self.looks, self._notices = (BatchLog(spark, self.root, table) for table in (LOOKS, NOTICES))
         self._digests_dir, self._state_dir = f"{self.root}/{DIGESTS.name}", f"{self.root}/release"
+        self._has_new_digests = False
 
     @classmethod
     def ingesting(cls, job: BatchJob, state_dir: str, stable_seconds: float = DEFAULT_STABLE_SECONDS) -> InboxWatcher:
@@ -93,7 +79,10 @@ class InboxWatcher:
     def catch_up(self, observations: DataFrame) -> InboxWatcher:
         """Take in all observations that have arrived, in however many micro-batches, and only then release."""
         self.start_intake(observations).awaitTermination()
-        self.start_release().awaitTermination()
+        self._has_new_digests = True
+        while self._has_new_digests:
+            self._has_new_digests = False
+            self.start_release().awaitTermination()
         return self
 
     def follow(self, observations: DataFrame, poll_seconds: float = DEFAULT_POLL_SECONDS) -> list[StreamingQuery]:
@@ -110,9 +99,14 @@ class InboxWatcher:
         """Spark sets the digests that it has used aside, so that it need not list them again."""
         filesystem.make_folder(self._digests_dir)
         source = self.spark.readStream.options(cleanSource="archive", sourceArchiveDir=f"{self.root}/used_digests")
-        released = path_state.new_releases(source.schema(DIGESTS.schema).parquet(self._digests_dir), self.stable_seconds)
+        notices = path_state.notices(source.schema(DIGESTS.schema).parquet(self._digests_dir), self.stable_seconds)
+        act = partial(self._act_on, is_catching_up=interval_seconds is None)
         with defaults(self.spark, STATE_ON_DISK):
-            return start_stream(released, self._announce, self._state_dir, interval_seconds)
+            return start_stream(notices, act, self._state_dir, interval_seconds)
+
+    def releases(self) -> DataFrame:
+        """Each ``path`` with its ``ready_at`` as it was announced, which happens once and cannot be taken back."""
+        return _releases(self._notices.read())
 
     def events(self) -> DataFrame:
         """The log of files appearing, changing and vanishing. It is numbered when read, as late looks renumber it."""
@@ -139,40 +133,49 @@ class InboxWatcher:
 
     def _take_in(self, arrivals: DataFrame, intake: int) -> None:
         """Safe to repeat: the looks are written once, and the state skips a digest that it has had."""
-        note = f"{self.root}/progress.json"
-        before = _Progress(**json.loads(filesystem.read_text(note))) if filesystem.exists(note) else _Progress()
-        if intake <= before.intake or (looks := self.looks.append(arrivals.sortWithinPartitions("path"), intake)) is None:
-            return
-        times = F.min("observed_at"), F.max("observed_at"), F.max("delivered_at")
-        oldest, newest, last_delivery = looks.agg(*map(unix_micros, times)).first()
+        looks = self.looks.append(arrivals.sortWithinPartitions("path"), intake)
+        if looks is not None:
+            digests = stability.path_digests(looks, self.stable_seconds).withColumn("intake", F.lit(intake))
+            as_digests(digests, is_replay=False).write.parquet(self._digests_dir, mode="append")
+
+    def _act_on(self, notices: DataFrame, batch_id: int, is_catching_up: bool) -> None:
+        """While catching up, releases wait for the replays, so that all of a backlog's are made together."""
+        recorded = self._notices.append(notices, batch_id)
+        requests = recorded and recorded.where(F.isnotnull("intake")).drop("batch_id")
+        if requests and not requests.isEmpty():
+            self._replay(requests)
+            self._has_new_digests = True
+            if is_catching_up:
+                return
+        if self.on_release is not None:
+            self._announce(batch_id)
+
+    def _replay(self, requests: DataFrame) -> None:
+        ranges = requests.select(F.explode("ranges").alias("ends")).distinct()
+        intakes = ranges.selectExpr("explode(sequence(ends[0], ends[1]))").distinct().collect()
+        log = narrowed(self.looks.read_batches(intake for (intake,) in intakes), "path", requests)
+        is_wanted = (unix_micros(F.col("observed_at")) >= F.col("replay_from")) & (F.col("batch_id") <= F.col("intake"))
         with temporary_tables(self.spark) as keep:
-            found = stability.path_digests(looks, self.stable_seconds)
-            if oldest > before.observed_at and last_delivery is None:
-                digests = as_digests(found, intake, is_replay=False)
-            else:
-                digests = self._with_replays(keep(found), before._replace(intake=intake), last_delivery is not None, keep)
-            digests.write.parquet(self._digests_dir, mode="append")
-        reached = intake, newest, _NEVER if last_delivery is None else last_delivery
-        filesystem.write_text(note, json.dumps(_Progress(*map(max, before, reached))._asdict()))
-
-    def _with_replays(self, found: DataFrame, progress: _Progress, has_deliveries: bool, keep: Keep) -> DataFrame:
-        """The digests that were ``found``, with those of all their looks instead for the paths that have a late one."""
-        is_behind = (F.col("first_seen") <= progress.observed_at) | (F.col("first_delivered") < progress.delivered_at)
-        is_late = is_behind.eqNullSafe(True) | ~F.col("is_orderly")
-        late = found.where(is_late).select("path")
-        looks = keep(narrowed(self.looks.read(), "path", late).join(late, "path", "left_semi"))
-        replayed = stability.path_digests(looks, self.stable_seconds)
-        if has_deliveries:
-            times = (unix_micros(F.col(name)).alias(name) for name in ("ready_at", "released_at", "stable_since"))
-            made = first_releases(looks, self.stable_seconds, keep).withColumn("made", F.struct(*times, *SIGNATURE))
-            replayed = replayed.join(made.select("path", "made"), "path", "left")
-        in_order = as_digests(found.where(~is_late), progress.intake, is_replay=False)
-        return in_order.union(as_digests(replayed, progress.intake, is_replay=True))
-
-    def _announce(self, released: DataFrame, batch_id: int) -> None:
-        recorded = self.releases.append(released, batch_id)
-        if recorded is not None and self.on_release is not None:
-            self.on_release(recorded, batch_id)
+            looks = keep(LOOKS.conform(log.join(requests, "path").where(is_wanted)))
+            digests = stability.path_digests(looks, self.stable_seconds).join(requests.select("path", "intake"), "path")
+            if not looks.where(F.isnotnull("delivered_at")).isEmpty():
+                times = (unix_micros(F.col(name)).alias(name) for name in ("ready_at", "released_at", "stable_since"))
+                made = first_releases(looks, self.stable_seconds, keep).withColumn("made", F.struct(*times, *SIGNATURE))
+                digests = digests.join(made.select("path", "made"), "path", "left")
+            as_digests(digests, is_replay=True).write.parquet(self._digests_dir, mode="append")
+
+    def _announce(self, batch_id: int) -> None:
+        """Hand over the releases of all micro-batches since the last for which that succeeded."""
+        note = f"{self.root}/announced"
+        first = int(filesystem.read_text(note)) + 1 if filesystem.exists(note) else 0
+        notices = self._notices.read_batches(range(first, batch_id + 1))
+        if notices and not _releases(notices).isEmpty():
+            self.on_release(_releases(notices), batch_id)
+        filesystem.write_text(note, str(batch_id))
+
+
+def _releases(notices: DataFrame) -> DataFrame:
+    return notices.dropna(subset="ready_at").select("path", from_unix_micros(F.col("ready_at")).alias("ready_at"))
 
 
 def _ingest(job: BatchJob, run_ids_dir: str, released: DataFrame, batch_id: int) -> FinishedRun:

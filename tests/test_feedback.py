@@ -69,4 +69,5 @@ def test_candidates_are_measured_by_their_newest_outputs(spark, tmp_path):
     assert bag(metrics) == [("a/1", 4, 1, 0.5, 0.5, 1, 1, pytest.approx(0.5)), ("b", 1, 0, 0.0, 1.0, 0, 1, 0.0)]
     written = {path: json.loads(content) for path, content in files_below(tmp_path).items()}
     assert written.keys() == {"a%2F1/evaluation.json", "b/evaluation.json"}
-    assert written["a%2F1/evaluation.json"] == metrics.orderBy(1).first().asDict() | {"answered_classes": ["moss", "rust"]}
+    expected = metrics.orderBy("model_version").first().asDict() | {"answered_classes": ["moss", "rust"]}
+    assert written["a%2F1/evaluation.json"] == expected

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from leafline.operators.discovery import discover_images
 from leafline.operators.lineage import MOVES
 from leafline.plans.batch import BatchJob
-from leafline.plans.history import load_history, purge_runs
+from leafline.plans.history import compact, load_history, purge_runs
 from leafline.plans.reporting import export_run_report
 from leafline.plans.review import apply_decisions, import_decisions
 from leafline.schemas import DECISIONS, FILES, FLAGS, LINEAGE_TABLES, RUNS, STORAGE_ENTRIES
@@ -65,6 +65,12 @@ def test_a_purge_rewrites_only_the_boundary_day_and_the_days_with_cascaded_rows(
     assert [rows.count() for rows in store.lineage()] == [9] * 5
 
 
+def test_compaction_rewrites_only_the_days_that_were_added_to(spark, tmp_path):
+    store = stored(daily_history(spark, range(4)), tmp_path)
+    compact(load_history(store, {FILES: frame(spark, FILES, [(9, "day1-0")])}))
+    assert [last_written(store, table) for table in LINEAGE_TABLES] == [[], [2, 3, 9], [], [], []]
+
+
 def test_rows_that_were_stored_before_their_run_still_belong_to_it(spark, tmp_path):
     store = load_history(TableStore(spark, tmp_path), {FILES: frame(spark, FILES, [(1, "late"), (2, "lost")])})
     load_history(store, {RUNS: frame(spark, RUNS, [("late", at())]), FILES: frame(spark, FILES, [(3, "late")])})
@@ -102,9 +108,10 @@ def test_an_old_run_is_found_by_the_day_in_its_id(spark, tmp_path, listed):
 
 @pytest.mark.usefixtures("many_partitions")
 @pytest.mark.parametrize("most_listed", [500, 0])
-def test_earlier_moves_are_narrowed_to_a_runs_names_before_any_shuffle(spark, tmp_path, monkeypatch, capsys, most_listed):
+def test_earlier_moves_are_narrowed_before_any_shuffle(spark, tmp_path, monkeypatch, capsys, most_listed):
     monkeypatch.setattr(lookups, "_MOST_LISTED", most_listed)
-    earlier = {"file_id": "id", "run_id": "'old'", "destination": "'processed/' || id || '.png'", "archive_path": "NULL"}
+    moved_to = "'processed/' || id || '.png'"
+    earlier = {"file_id": "id", "run_id": "'old'", "destination": moved_to, "archive_path": "NULL"}
     store = TableStore(spark, tmp_path / "store")
     store.commit(store.snapshot(), [Change(MOVES, MOVES.conform(spark.range(50_000), **earlier))])
     storage = TableStorage(frame(spark, STORAGE_ENTRIES, [entry(f"inbox/{name}.png", png()) for name in (7, 8, "new")]))
@@ -130,8 +137,8 @@ def test_a_remote_folder_is_listed_a_page_at_a_time(spark, tmp_path, monkeypatch
     names = [".hidden.png", "_empty.jpg", "a b%20.png", *(f"leaf{number}.png" for number in range(6))]
     lay_out(tmp_path, {f"inbox/{name}": b"" for name in [*names, "notes.txt", "plot=7/inner.png"]})
     spark.conf.set("fs.viewfs.mounttable.listing.link./images", tmp_path.as_uri())
-    storage, entries, create = FolderStorage(spark, "viewfs://listing/images"), HadoopFiles.entries, spark.createDataFrame
-    held = [0]
+    storage, held = FolderStorage(spark, "viewfs://listing/images"), [0]
+    entries, create = HadoopFiles.entries, spark.createDataFrame
 
     def counting(system, folder):
         for found in entries(system, folder):

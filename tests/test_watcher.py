@@ -1,20 +1,22 @@
 """The inbox watcher, against a plain walk through the observations."""
 
 import random
+import re
 import time
 from datetime import timedelta
-from itertools import groupby
+from itertools import accumulate, groupby
 
 import pytest
 from pyspark.sql import functions as F
 
-from leafline.operators import deliveries, ordered_groups, stability
+from leafline.operators import deliveries, ordered_groups
 from leafline.plans.batch import BatchJob
 from leafline.schemas import DELIVERIES, OBSERVATIONS, STORAGE_ENTRIES
 from leafline.sources.folders import FolderStorage
 from leafline.sources.storage import TableStorage
 from leafline.sources.store import TableStore
 from leafline.sources.tables import stream_table
+from leafline.streaming import path_state
 from leafline.streaming.batch_log import BatchLog
 from leafline.streaming.triggers import stop_between_batches
 from leafline.streaming.watcher import InboxWatcher
@@ -107,7 +109,7 @@ def test_restarts_replays_and_late_rows_do_not_change_the_result(spark, tmp_path
     assert bag(watcher.pending()) == [row for row in held if row[0] not in told] != []
     assert sorted(told) == sorted({release[0] for release in releases} | set(values(watcher.overturned(), "path")))
     if not late_share:
-        assert bag(watcher.releases.read(), "path", "ready_at") == [(row[0], row[2]) for row in releases]
+        assert bag(watcher.releases()) == [(row[0], row[2]) for row in releases]
 
 
 def test_first_releases_are_found_across_slices_of_time(spark, monkeypatch):
@@ -152,34 +154,78 @@ def test_a_release_that_a_late_look_overturns_is_on_record(spark, tmp_path):
 def test_a_backlog_is_taken_in_whole_before_anything_is_released(spark, tmp_path):
     for name, looks in {"b": SETTLING, "c": LATE}.items():
         deliver(tmp_path, OBSERVATIONS, [*looks, *((f"inbox/{name}.jpg", *look[1:]) for look in SETTLING)])
+    for look in reversed(SETTLING):
+        deliver(tmp_path, OBSERVATIONS, [("inbox/d.jpg", *look[1:])])
     announced = []
     watcher = InboxWatcher(spark, tmp_path / "state", on_release=lambda new, _: announced.append(bag(new, "path")))
     watcher.catch_up(stream_table(spark, tmp_path, OBSERVATIONS, maxFilesPerTrigger="1"))
-    assert announced == [["inbox/b.jpg", "inbox/c.jpg"]]
+    assert announced == [["inbox/b.jpg", "inbox/c.jpg", "inbox/d.jpg"]]
 
 
 def test_a_watcher_that_has_seen_nothing(spark, tmp_path):
     deliver(tmp_path, OBSERVATIONS, [])
     watcher = InboxWatcher(spark, tmp_path / "state").catch_up(stream_table(spark, tmp_path, OBSERVATIONS))
-    views = watcher.events, watcher.pending, watcher.overturned, watcher.ignored_uploads, watcher.releases.read
+    views = watcher.events, watcher.pending, watcher.overturned, watcher.ignored_uploads, watcher.releases
     assert all(view().isEmpty() for view in views)
 
 
 def test_new_looks_write_their_own_state_rows_and_read_no_history(spark, tmp_path, monkeypatch):
-    watcher, tables_read, read = InboxWatcher(spark, tmp_path / "state"), [], BatchLog.read
-    monkeypatch.setattr(BatchLog, "read", lambda log: tables_read.append(log.table.name) or read(log))
+    watcher, folders_read, read = InboxWatcher(spark, tmp_path / "state"), [], BatchLog._read
+    monkeypatch.setattr(BatchLog, "_read", lambda log, folders: folders_read.extend(folders) or read(log, folders))
 
-    def state_rows_written(names, seconds) -> int:
+    def cost_of(names, seconds) -> tuple[int, set[int]]:
+        """The state rows written, and the micro-batches whose looks or releases were read."""
+        folders_read.clear()
         deliver(tmp_path, OBSERVATIONS, [(f"inbox/{name}.jpg", 1, 1, at(each)) for name in names for each in seconds])
         watcher.start_intake(stream_table(spark, tmp_path, OBSERVATIONS)).awaitTermination()
         (release := watcher.start_release()).awaitTermination()
-        return release.lastProgress.stateOperators[0].numRowsUpdated
-
-    assert state_rows_written(range(20_000), [0, 4]) == 20_000
-    assert state_rows_written(range(19_990, 20_020), [5]) == 30
-    assert state_rows_written(range(19_990, 20_020), [8]) == 30 and tables_read == []
-    assert state_rows_written([7], [2]) == 1 and tables_read == ["looks"]
-    assert bag(watcher.releases.read().groupBy("batch_id").count()) == [(0, 20_000), (2, 20)]
+        batches = {int(re.fullmatch(r".*/batch_id=(\d+)", folder).group(1)) for folder in folders_read}
+        return release.lastProgress.stateOperators[0].numRowsUpdated, batches
+
+    assert cost_of(range(20_000), [0, 4]) == (20_000, {0})
+    assert cost_of(range(20_000, 20_030), [1]) == (30, {1})
+    assert cost_of(range(19_990, 20_020), [8]) == (30, {2})
+    assert cost_of([20_025], [0]) == (1, {1, 3})
+    monkeypatch.undo()
+    assert watcher.releases().count() == 20_020
+
+
+@pytest.mark.parametrize("has_deliveries", [False, True])
+def test_replays_are_exact_and_reach_back_only_about_as_far_as_looks_are_late(has_deliveries):
+    def digest_of(looks, intake, is_replay):
+        """What ``path_digests`` gives for looks of a time in seconds, a size and a time of delivery."""
+        looks, clocked = sorted(looks), []
+        for number, (moment, size, delivered) in enumerate(looks):
+            since = clocked[-1]["stable_since"] if number and looks[number - 1][1] == size else moment
+            clocked.append(path_state.Release(moment, size, 1, delivered, since)._asdict())
+        release = next((look for look in clocked if look["ready_at"] - look["stable_since"] >= 3), None)
+        lead = list(next(groupby(clocked, key=lambda look: look["size_bytes"]))[1])
+        delivered = [look[2] for look in looks if has_deliveries]
+        return {
+            **clocked[-1],
+            **{"intake": intake, "is_replay": is_replay, "first_seen": looks[0][0], "last_seen": looks[-1][0]},
+            **{"since": clocked[-1]["stable_since"], "release": release, "lead": lead, "is_unbroken": lead == clocked},
+            **{"first_delivered": min(delivered, default=None), "last_delivered": max(delivered, default=None)},
+            "is_orderly": delivered == sorted(delivered),
+            **({"made": release and release | {"released_at": intake}} if is_replay and has_deliveries else {}),
+        }
+
+    for seed in range(30):
+        chance, state, log, made = random.Random(seed), path_state.PathState(), [], None
+        sizes = list(accumulate(number % 3 == 0 and chance.random() < 0.99 for number in range(400)))
+        arriving = sorted(range(400), key=lambda moment: moment + 40 * (chance.random() < 0.1))
+        for intake, moment in enumerate(arriving):
+            log.append((moment, -1 if chance.random() < 0.3 else sizes[moment], intake))
+            state.take(digest_of(log[-1:], intake, is_replay=False), wait=3)
+            if "ranges" in (notice := state.notice(wait=3) or {}):
+                read = [look for first, last in notice["ranges"] for look in log[first : last + 1]]
+                state.take(digest_of([look for look in read if look[0] >= notice["replay_from"]], intake, True), wait=3)
+                state.notice(wait=3)
+                assert len(read) < 200 and len(state.intakes) <= 24
+            settled = digest_of(log, intake, is_replay=False)["release"]
+            made = made or settled
+            assert (state.settled and state.settled._asdict()) == settled
+            assert (state.made and state.made.ready_at) == (made and made["ready_at"])
 
 
 def test_a_polled_folder_is_ingested_once_it_settles(spark, tmp_path, monkeypatch):
