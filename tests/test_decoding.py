@@ -27,6 +27,8 @@ from tests.images import (
     encoded_by_java,
     flat_jpeg,
     gradient,
+    jpeg_header,
+    jpeg_segment,
     png,
     png_chunk,
     png_header,
@@ -146,9 +148,11 @@ def test_every_pixel_of_a_very_large_image_counts(spark):
 
 def test_an_image_beyond_the_decoders_reach_is_that_files_error(spark):
     data = png_chunk(b"IDAT", zlib.compress(bytes(1000))) + END
-    found = totals(spark, [png_header(50_000, 50_000) + data, png_header(200_000_000, 1) + data, png()], tasks=1)
+    scan = jpeg_segment(0xDA, b"\x01\x01\x00\x00\x00\x00") + bytes(99)
+    in_scans = jpeg_header(40_000, 40_000, marker=0xC2) + scan + b"\xff\xd9"
+    found = totals(spark, [png_header(50_000, 50_000) + data, png_header(200_000_000, 1) + data, in_scans, png()], 1)
     reasons = [failure and failure.removeprefix(f"{decoding.UNDECODABLE}: ") for _, failure in found]
-    assert reasons == ["It has 2^31 pixels or more", "Java heap space", None]
+    assert reasons == ["It has 2^31 pixels or more", "Java heap space", "Its scans would need over 4 GB", None]
 
 
 def test_a_model_can_neither_hide_damage_nor_upset_the_next_image(spark):
