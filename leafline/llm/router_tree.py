@@ -116,7 +116,7 @@ def _inner_routers(rows: DataFrame, width: int, part_rows: int, seed: int, keep:
 
     samples = rows.join(large, "part").where(F.pmod(_draw(seed), "count") < _INNER_SAMPLE).distinct()
     routers = spread(samples, "part").groupBy("part").applyInArrow(fit, "part long, count long, router binary")
-    routers = stored(routers.select("part", "router", F.when(F.col("count") <= _CELL_ROWS, F.col("part")).alias("cell")))
+    routers = stored(routers.withColumn("cell", F.when(F.col("count") <= _CELL_ROWS, F.col("part"))).drop("count"))
     return None if routers.isEmpty() else routers
 
 
