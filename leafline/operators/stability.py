@@ -81,24 +81,23 @@ def path_digests(deliveries: DataFrame, stable_seconds: float) -> DataFrame:
     """
     times = {"ready_at": "observed_at", "released_at": "delivered_at", "stable_since": "clock"}
     ready_at, *other_times = (unix_micros(F.col(source)).alias(name) for name, source in times.items())
-    look, is_ready = F.struct(ready_at, *SIGNATURE, *other_times), F.col("is_ready")
-    opens = F.col("sequence") == 1
-    waiting, ready = F.collect_list(F.when(opens & ~is_ready, look)), F.min(F.when(opens & is_ready, look))
-    last = F.max(F.struct(OBSERVATION_ORDER))
-    figures = [
-        unix_micros(F.min("observed_at")).alias("first_seen"),
-        unix_micros(last["observed_at"]).alias("last_seen"),
-        unix_micros(F.max("clock")).alias("since"),
-        *(last[name].alias(name) for name in SIGNATURE),
-        F.min(F.when(is_ready, look)).alias("release"),
-        F.when(F.min("sequence") == 1, F.array_compact(F.array_append(F.sort_array(waiting), ready))).alias("lead"),
-        F.bool_and(opens).alias("is_unbroken"),
-        unix_micros(F.min("delivered_at")).alias("first_delivered"),
-        unix_micros(F.max("delivered_at")).alias("last_delivered"),
-        F.bool_and(F.col("delivered_at").eqNullSafe(F.col("last_delivery"))).alias("is_orderly"),
-    ]
+    figures = {
+        "first_seen": "min(look.ready_at)",
+        "last_seen": "max(look).ready_at",
+        "since": "max(look).stable_since",
+        **{name: f"max(look).{name}" for name in SIGNATURE},
+        "release": "min(look) FILTER (WHERE is_ready)",
+        "lead": """if(min(sequence) = 1, array_compact(array_append(
+            sort_array(collect_list(look) FILTER (WHERE sequence = 1 AND NOT is_ready)),
+            min(look) FILTER (WHERE sequence = 1 AND is_ready))), NULL)""",
+        "is_unbroken": "bool_and(sequence = 1)",
+        "first_delivered": "min(look.released_at)",
+        "last_delivered": "max(look.released_at)",
+        "is_orderly": "bool_and(delivered_at <=> last_delivery)",
+    }
     parts = _clocked(DELIVERIES.conform(deliveries), stable_seconds, last_delivery=(MAX, F.col("delivered_at")))
-    return union_all(part.groupBy("path").agg(*figures) for part in parts)
+    groups = (part.withColumn("look", F.struct(ready_at, *SIGNATURE, *other_times)).groupBy("path") for part in parts)
+    return union_all(looks.agg(*(F.expr(text).alias(name) for name, text in figures.items())) for looks in groups)
 
 
 def _clocked(looks: DataFrame, stable_seconds: float, **running: tuple) -> list[DataFrame]:

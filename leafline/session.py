@@ -31,6 +31,9 @@ STATE_ON_DISK = {
     f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# For rows that are few in bytes but much in work, which adaptive execution would otherwise give to one task.
+SMALL_TASKS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k"}
+
 _PARALLEL_ACTIONS = 12
 
 

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from typing import TYPE_CHECKING, NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leafline.schemas import RUNS, Table
+from leafline.session import concurrently
 from leafline.sources import partitions
 from leafline.sources.partitions import PARTITION
 
@@ -54,13 +55,15 @@ class Change:
             parts.append(partitions.placed(table, self.add, runs))
         if not parts:
             return Written(table, set(self.drop))
-        rows, last_id = reduce(DataFrame.unionByName, parts), None
-        is_scattered = (table.by_run_day or table.by_id_range) and not self.run_day
-        filled = partitions.write(table, rows.hint("rebalance", PARTITION) if is_scattered else rows, folder)
-        if filled and table.numbered and self.add is not None:
-            last_id = self.add.agg(F.max(table.key[0])).first()[0]
+        rows = reduce(DataFrame.unionByName, parts)
+        if (table.by_run_day or table.by_id_range) and not self.run_day:
+            rows = rows.hint("rebalance", PARTITION)
+        filled, last_id = concurrently(base.spark, [partial(partitions.write, table, rows, folder), self._last_id])
         return Written(table, altered.union(self.drop), filled, last_id)
 
+    def _last_id(self) -> int | None:
+        return self.add.agg(F.max(*self.table.key)).first()[0] if self.table.numbered and self.add else None
+
     def _altered(self, base: Snapshot) -> set[str]:
         """The partitions that hold a row to remove or update."""
         table, altered = self.table, set()

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from leafline.operators.keyed import per_key
 from leafline.schemas import Table
-from leafline.session import defaults
+from leafline.session import SMALL_TASKS, defaults
 from leafline.sources import filesystem
 from leafline.sources.lookups import lookup_options
 from leafline.sources.shared import task_count
@@ -25,8 +25,6 @@ IDS_PER_RANGE = 10_000
 # The day of a run without a start, and of a row that was stored without its run. It sorts after all others.
 UNDATED = "undated"
 _ALL = "all"
-# Each partition is a file to open, so even few rows are worth several tasks.
-_SMALL_TASKS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k"}
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
@@ -79,7 +77,7 @@ def read(spark: SparkSession, table: Table, folder: str, since: Mapping[str, int
 
 def write(table: Table, rows: DataFrame, folder: str) -> list[str]:
     """Write rows that have a ``PARTITION``, and give the partitions that got any."""
-    with defaults(rows.sparkSession, _SMALL_TASKS):
+    with defaults(rows.sparkSession, SMALL_TASKS):
         rows.write.options(**lookup_options(table)).parquet(folder, partitionBy=PARTITION)
     return list(folders_in(folder))
 

@@ -26,7 +26,7 @@ from leafline.operators.deliveries import first_releases
 from leafline.operators.stability import DEFAULT_STABLE_SECONDS, SIGNATURE
 from leafline.plans.batch import BatchJob, FinishedRun
 from leafline.schemas import DELIVERIES, Table
-from leafline.session import STATE_ON_DISK, defaults
+from leafline.session import SMALL_TASKS, STATE_ON_DISK, defaults
 from leafline.settings import Settings
 from leafline.sources import filesystem
 from leafline.sources.folders import FolderStorage
@@ -136,7 +136,14 @@ class InboxWatcher:
         looks = self.looks.append(arrivals.sortWithinPartitions("path"), intake)
         if looks is not None:
             digests = stability.path_digests(looks, self.stable_seconds).withColumn("intake", F.lit(intake))
-            as_digests(digests, is_replay=False).write.parquet(self._digests_dir, mode="append")
+            self._hand_over(digests, is_replay=False)
+
+    def _hand_over(self, digests: DataFrame, *, is_replay: bool) -> None:
+        with defaults(self.spark, SMALL_TASKS), filesystem.temporary_folder(self.root) as staging:
+            # Both streams write digests, and two of Spark's jobs must not append to one folder at the same time.
+            as_digests(digests, is_replay=is_replay).write.parquet(staging)
+            for name in [name for name, _ in filesystem.scan(staging) if name.startswith("part-")]:
+                filesystem.rename(f"{staging}/{name}", f"{self._digests_dir}/{name}")
 
     def _act_on(self, notices: DataFrame, batch_id: int, is_catching_up: bool) -> None:
         """While catching up, releases wait for the replays, so that all of a backlog's are made together."""
@@ -162,7 +169,7 @@ class InboxWatcher:
                 times = (unix_micros(F.col(name)).alias(name) for name in ("ready_at", "released_at", "stable_since"))
                 made = first_releases(looks, self.stable_seconds, keep).withColumn("made", F.struct(*times, *SIGNATURE))
                 digests = digests.join(made.select("path", "made"), "path", "left")
-            as_digests(digests, is_replay=True).write.parquet(self._digests_dir, mode="append")
+            self._hand_over(digests, is_replay=True)
 
     def _announce(self, batch_id: int) -> None:
         """Hand over the releases of all micro-batches since the last for which that succeeded."""
