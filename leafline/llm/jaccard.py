@@ -35,12 +35,14 @@ from leafline.llm.divide_skip import similar_pairs
 from leafline.llm.documents import IDENTITY, Documents, id_of, with_facts
 from leafline.llm.fingerprints import Postings, shared_fingerprints
 from leafline.llm.frames import in_few_files, indexes, stored, work_tables
-from leafline.sources.shared import Keep, spread
+from leafline.sources.shared import Keep, spread, task_count
 
 _BYTES_AT_ONCE = 2 << 20
 _SHINGLES_AT_ONCE = 1 << 18
 # A set costs a search as much as this many shingles, besides its own.
 _SET_OVERHEAD = 50
+# To give every task its share, blocks may be this many times smaller than a task could hold.
+_FINEST_BLOCKS = 16
 # The first look covers this many times the share of a set's shingles that a partner may lack.
 _SIEVE_MARGIN = 2.5
 # A set as the end of a link: its first document, and its number.
@@ -156,12 +158,16 @@ class JaccardJoin:
         buckets = keep(
             postings.join(keep(lists.where("sets > 1")), "shingle").select("bucket", "node", "weight").distinct()
         )
+        share = buckets.agg(F.zeroifnull(F.sum("weight"))).first()[0] / task_count(buckets.sparkSession)
+        room = min(max(share, self.block_shingles / _FINEST_BLOCKS), self.block_shingles)
+        buckets = buckets.withColumn("block_room", F.lit(float(room)))
         sizes = buckets.groupBy("bucket").agg(self._block_count(F.lit(True)).alias("blocks"))
         return keep(buckets.join(keep(sizes), "bucket"))
 
-    def _block_count(self, counts: Column) -> Column:
+    @staticmethod
+    def _block_count(counts: Column) -> Column:
         """How many blocks the sets that count fill. There are never more blocks than sets."""
-        filled = F.ceil(F.sum(F.when(counts, F.col("weight")).otherwise(0)) / self.block_shingles)
+        filled = F.ceil(F.sum(F.when(counts, F.col("weight")).otherwise(0)) / F.max("block_room"))
         return F.least(filled, F.count_if(counts)).cast("int")
 
     @staticmethod
