@@ -16,6 +16,8 @@ from leafline.llm.batches import mixed
 
 _WORD_BYTES = 8
 _BITS_PER_PROBE = 6
+# So few keys that all the arrays of their probes stay in a core's cache.
+_PROBED_AT_ONCE = 1 << 15
 
 
 class ExactCounts:
@@ -93,13 +95,13 @@ class LogFrequencyFilter:
 
     def _probed(self, filters: np.ndarray, chosen: np.ndarray, keys: np.ndarray) -> np.ndarray:
         """How many levels in a row each key has in the filter chosen for it."""
-        levels, pending = np.zeros(len(keys), int), np.arange(len(keys))
-        for level in range(1, len(self._middles)):
-            words, masks = _entries(keys[pending], level, filters.shape[1])
-            pending = pending[filters[chosen[pending], words] & masks == masks]
-            if not len(pending):
-                break
-            levels[pending] = level
+        levels, size = np.zeros(len(keys), int), filters.shape[1]
+        for start in range(0, len(keys), _PROBED_AT_ONCE):
+            pending, level = np.arange(start, min(start + _PROBED_AT_ONCE, len(keys))), 1
+            while len(pending) and level < len(self._middles):
+                words, masks = _entries(keys[pending], level, size)
+                pending = pending.compress(filters.take(chosen[pending] * size + words) & masks == masks)
+                levels[pending], level = level, level + 1
         return levels
 
 

@@ -51,7 +51,7 @@ class Heads:
 
     def counts(self, keys: np.ndarray, answers: pa.Table) -> np.ndarray:
         """The count of each of a lot's keys, given the lot's rows of ``ShardedCounts.answers``."""
-        distinct, places = np.unique(keys, return_inverse=True)
+        distinct, places = _numbered(keys)
         codes, is_open = self.search(distinct)
         codes[is_open] = _unpacked(answers.sort_by("shard")["codes"], self.code.code_type)
         return self.code.counts_of(codes)[places]
@@ -137,6 +137,21 @@ def _counted(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return keys[starts], counts
 
 
+def _numbered(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys in ascending order, and each key's place among them.
+
+    A plain sort is far quicker than an indirect one. With their places in their lowest bits, the keys come out
+    so nearly in order that finishing costs next to nothing.
+    """
+    place_bits = np.uint64((1 << len(keys).bit_length()) - 1)
+    order = (np.sort(keys & ~place_bits | np.arange(len(keys), dtype=np.uint64)) & place_bits).view(np.int64)
+    nearly = keys[order]
+    finish = nearly.argsort(kind="stable")
+    (starts, counts), places = runs_of(nearly[finish]), np.empty(len(keys), np.int32)
+    places[order[finish]] = np.arange(len(starts), dtype=np.int32).repeat(counts)
+    return nearly[finish[starts]], places
+
+
 def _shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
     """The upper half of a key picks its shard, so the lower half still tells that shard's keys apart."""
     return ((keys >> 32) * np.uint64(shards) >> 32).view(np.int64)
