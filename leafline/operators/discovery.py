@@ -12,6 +12,7 @@ from leafline.operators.keyed import union_all
 from leafline.operators.ordering import with_position
 from leafline.settings import DEFAULT_EXTENSIONS
 from leafline.sources.filesystem import LINK
+from leafline.sources.lookups import narrowed
 from leafline.sources.shared import materialize
 from leafline.sources.storage import ImageStorage, is_image_file
 
@@ -53,12 +54,13 @@ def select_input_paths(
 def never_attempted(entries: DataFrame, files: DataFrame) -> DataFrame:
     """The entries whose path no recorded run has tried, with whatever result.
 
-    One aggregation does this in a single shuffle, to which a much-tried path adds one row per task.
+    A membership filter of the entries drops most of the history in its scan. One aggregation then checks the
+    hits exactly, in a shuffle to which a much-tried path adds one row per task.
     """
     tried = files.select(F.col("original_path").alias("path"), F.lit(True).alias("tried"))
     own = [F.first(name, ignorenulls=True).alias(name) for name in entries.columns if name != "path"]
-    merged = union_all([entries, tried]).groupBy("path").agg(F.count("tried").alias("tries"), *own)
-    return merged.where("tries = 0").select(entries.columns)
+    merged = union_all([entries, narrowed(tried, "path", entries)]).groupBy("path")
+    return merged.agg(F.count("tried").alias("tries"), *own).where("tries = 0").select(entries.columns)
 
 
 def resolve_links(entries: DataFrame, extensions: Iterable[str] = DEFAULT_EXTENSIONS) -> DataFrame:

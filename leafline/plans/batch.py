@@ -154,7 +154,7 @@ class BatchJob:
 
     def has_run(self, run_id: str) -> bool:
         """Whether a run of this id has been committed."""
-        return not self.store.read(RUNS).where(F.col("run_id") == run_id).isEmpty()
+        return not self._recorded(run_id).isEmpty()
 
     def needs_finishing(self, run_id: str) -> bool:
         """Whether a run stopped after it may have moved files, so that abandoning it could leave them unrecorded."""
@@ -211,11 +211,13 @@ class BatchJob:
         """
         numbered = lineage.number_attempts(attempts, batch.keep_as(_LAST_STEP))
         exporting = self._result_exports(lineage.batch_results(numbered), run_ids)
+        only_run = None
         if not isinstance(run_ids, DataFrame):
+            only_run = run_ids[0] if len(run_ids) == 1 else None
             run_ids = self.spark.range(1, numPartitions=1).select(F.explode(F.lit(list(run_ids))).alias("run_id"))
 
         base, now, threshold = self.store.snapshot(), utc_now(), self.settings.low_confidence_threshold
-        if not base.is_empty(RUNS) and not batch.same_day_runs(base).join(run_ids, "run_id", "left_semi").isEmpty():
+        if not batch.same_day_runs(base, only_run).join(run_ids, "run_id", "left_semi").isEmpty():
             logger.warning("Another job has just recorded batch %s", batch.name)
             return
         last_file = base.last_id(FILES)
@@ -227,7 +229,7 @@ class BatchJob:
             FLAGS: lineage.flag_records(numbered, base.last_id(FLAGS), last_file, threshold),
             MOVES: lineage.move_records(numbered, last_file),
         }
-        changes = [*(Change(table, rows, run_day=batch.day) for table, rows in added.items()), *also]
+        changes = [*(Change(table, rows, run_day=batch.day, run_id=only_run) for table, rows in added.items()), *also]
         self.store.commit(base, changes, stream_batch, alongside=exporting)
         batch.close(kept_step=_LAST_STEP)
 
@@ -252,7 +254,7 @@ class BatchJob:
             self.record(batch, attempts(batch), run_ids)
         if not all(filesystem.exists(run.summary_path) for run in runs):
             folders = F.create_map(*(F.lit(text) for pair in input_dirs.items() for text in pair))
-            recorded = self.store.read(RUNS).where(F.col("run_id").isin(run_ids))
+            recorded = union_all(map(self._recorded, run_ids))
             self.summarize(recorded.withColumn("input_dir", folders[F.col("run_id")]))
         logger.info("Recorded %s", ", ".join(run_ids))
         return runs
@@ -267,6 +269,10 @@ class BatchJob:
         wanted = (rows if among is None else among).select(paths.child(folders[0], "name").alias("path"))
         return self.storage.mark_taken(rows, folders, narrowed(on_record, "path", wanted))
 
+    def _recorded(self, run_id: str) -> DataFrame:
+        stored = self.store.snapshot()
+        return stored.read_placed(RUNS, stored.partitions(RUNS), run_id)
+
     def _outputs_of(self, run_id: str, batch: Batch) -> FinishedRun:
         return FinishedRun(run_id, f"{self.results_dir}/{run_id}", batch)
 

@@ -17,7 +17,7 @@ from leafline.schemas import ERRORS, FAILED_STATUSES, FILES, FLAGS, LINEAGE_TABL
 from leafline.session import concurrently
 from leafline.sources import filesystem
 from leafline.sources.changes import Change
-from leafline.sources.partitions import day_name, day_of, folders_in, on_day
+from leafline.sources.partitions import day_name, day_of, folders_in, on_day, versions_in
 from leafline.sources.shared import as_table, temporary_tables
 from leafline.sources.store import TableStore, retry_on_conflict
 
@@ -48,7 +48,7 @@ def compact(store: TableStore, tables: Sequence[Table] = (*LINEAGE_TABLES, MOVES
 
     def rewriting(table: Table) -> Change:
         folders, since = folders_in(f"{store.root}/data/{table.name}"), base.since.get(table.name, {})
-        crowded = [name for name, first in since.items() if max(map(int, folders_in(folders[name]))) > first]
+        crowded = [name for name, first in since.items() if max(versions_in(folders[name])) > first]
         return Change(table, base.read(table, crowded) if crowded else None, drop=crowded)
 
     store.commit(base, list(map(rewriting, tables)))
@@ -64,7 +64,7 @@ def unused_folders(store: TableStore) -> list[str]:
     for table, since in tables.items():
         for name, folder in folders_in(f"{store.root}/data/{table}").items():
             if name in since:
-                unused += [location for version, location in folders_in(folder).items() if int(version) < since[name]]
+                unused += [location for version, location in versions_in(folder).items() if version < since[name]]
             else:
                 unused.append(folder)
     return sorted(unused)

@@ -46,9 +46,9 @@ class Batch:
         """The day in whose partitions the batch's runs lie."""
         return day_name(self.started_at)
 
-    def same_day_runs(self, snapshot: Snapshot) -> DataFrame:
-        """Stored runs among which the batch's own are, once it is committed."""
-        return snapshot.read(RUNS, on_day(snapshot.partitions(RUNS), self.day))
+    def same_day_runs(self, snapshot: Snapshot, run_id: str | None = None) -> DataFrame:
+        """Stored runs among which the batch's own are, once it is committed; or only one of these."""
+        return snapshot.read_placed(RUNS, on_day(snapshot.partitions(RUNS), self.day), run_id)
 
     def stage(
         self, step: str, build: Callable[[], DataFrame], accept: Callable[[DataFrame], bool] | None = None

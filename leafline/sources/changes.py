@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 from typing import TYPE_CHECKING, NamedTuple
@@ -20,11 +20,11 @@ if TYPE_CHECKING:
 
 
 class Written(NamedTuple):
-    """The partitions whose earlier rows no longer count, those that got rows, and the largest id added."""
+    """The partitions whose earlier rows no longer count, the folders of those that got rows, and the last id."""
 
     table: Table
     replaced: set[str]
-    filled: Sequence[str] = ()
+    filled: Mapping[str, str]
     last_id: int | None = None
 
 
@@ -35,7 +35,7 @@ class Change:
     Each item of ``remove`` is a condition, or a table of values for some of the columns. ``update`` has one
     row per key, with new values for any columns but the run. Those rows are looked for only in the
     partitions ``within``, if that is given. ``run_day`` says that all added rows are of runs of that one
-    day and lie together already, which spares a join and a shuffle.
+    day and lie together already, which spares a join and a shuffle. ``run_id`` says that all are of one run.
     """
 
     table: Table
@@ -45,6 +45,7 @@ class Change:
     drop: Collection[str] = ()
     within: Collection[str] | None = None
     run_day: str | None = None
+    run_id: str | None = None
 
     def write(self, base: Snapshot, together: Collection[Change], folder: str) -> Written:
         """Write the added rows, and all that stay of the altered partitions, as one of several changes."""
@@ -54,12 +55,15 @@ class Change:
             runs = (self.run_day or _run_starts(base, together)) if table.by_run_day else None
             parts.append(partitions.placed(table, self.add, runs))
         if not parts:
-            return Written(table, set(self.drop))
+            return Written(table, set(self.drop), {})
         rows = reduce(DataFrame.unionByName, parts)
         if (table.by_run_day or table.by_id_range) and not self.run_day:
             rows = rows.hint("rebalance", PARTITION)
-        filled, last_id = concurrently(base.spark, [partial(partitions.write, table, rows, folder), self._last_id])
-        return Written(table, altered.union(self.drop), filled, last_id)
+        run_id = None if altered else self.run_id
+        writing = partial(partitions.write, table, rows, folder, run_id)
+        filled, last_id = concurrently(base.spark, [writing, self._last_id])
+        folders = {name: f"{table.name}/{partitions.subfolder(name, run_id)}" for name in filled}
+        return Written(table, altered.union(self.drop), folders, last_id)
 
     def _last_id(self) -> int | None:
         return self.add.agg(F.max(*self.table.key)).first()[0] if self.table.numbered and self.add else None

@@ -1,11 +1,13 @@
 """Which partition of a store a row lies in: that of its run's day, of a range of ids, of both, or the only one.
 
 A partition is named ``<day>_<first id>``, with ``all`` for a part that its table does not go by. Retention
-drops whole days, a report reads one, and a decision rewrites one range however many flags there are.
+drops whole days, and a decision rewrites one range however many flags there are. Within a partition, what a
+single run wrote has a folder of its own, so that reading one run lists no other's files.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterable, Mapping
 from datetime import UTC, datetime
 
@@ -64,21 +66,34 @@ def placed(table: Table, rows: DataFrame, runs: DataFrame | str | None) -> DataF
     return rows.select(*table.columns, F.concat_ws("_", day, _id_range(table)).alias(PARTITION))
 
 
-def read(spark: SparkSession, table: Table, folder: str, since: Mapping[str, int], until: int) -> DataFrame:
+def subfolder(partition: str, run_id: str | None) -> str:
+    """Where the rows lie that one run wrote to a partition, or else those that were written for several."""
+    return f"{PARTITION}={partition}/run={_run_name(run_id)}"
+
+
+def read(
+    spark: SparkSession, table: Table, folder: str, since: Mapping[str, int], until: int, run_id: str | None
+) -> DataFrame:
     """The rows of some partitions, with their ``PARTITION``, from a first version for each up to a common last one."""
-    if not since:
+    folders = [f"{folder}/{PARTITION}={name}" for name in since]
+    if run_id is not None:
+        possible = (f"{folder}/{subfolder(name, writer)}" for name in since for writer in (run_id, None))
+        folders = list(filter(filesystem.exists, possible))
+    if not folders:
         return empty_table(spark, table).withColumn(PARTITION, F.lit(_ALL))
-    reader = spark.read.schema(f"{table.schema}, {PARTITION} string, version bigint").option("basePath", folder)
+    reader = spark.read.schema(f"{table.schema}, {PARTITION} string, run string, version bigint")
     with defaults(spark, {_LISTING_TASKS: str(task_count(spark))}):
-        rows = reader.parquet(*(f"{folder}/{PARTITION}={name}" for name in since))
+        rows = reader.option("basePath", folder).parquet(*folders)
     firsts = F.str_to_map(F.lit(",".join(f"{name}:{first}" for name, first in since.items())))
-    return rows.where(F.col("version").between(firsts[F.col(PARTITION)].cast("bigint"), until)).drop("version")
+    rows = rows.where(F.col("version").between(firsts[F.col(PARTITION)].cast("bigint"), until)).drop("run", "version")
+    return rows if run_id is None else rows.where(F.col("run_id") == run_id)
 
 
-def write(table: Table, rows: DataFrame, folder: str) -> list[str]:
+def write(table: Table, rows: DataFrame, folder: str, run_id: str | None) -> list[str]:
     """Write rows that have a ``PARTITION``, and give the partitions that got any."""
     with defaults(rows.sparkSession, SMALL_TASKS):
-        rows.write.options(**lookup_options(table)).parquet(folder, partitionBy=PARTITION)
+        writer = rows.withColumn("run", F.lit(_run_name(run_id))).write.options(**lookup_options(table))
+        writer.parquet(folder, partitionBy=[PARTITION, "run"])
     return list(folders_in(folder))
 
 
@@ -87,6 +102,16 @@ def folders_in(folder: str) -> dict[str, str]:
     return {name.partition("=")[2]: f"{folder}/{name}" for name, _ in filesystem.scan(folder) if "=" in name}
 
 
+def versions_in(partition_folder: str) -> dict[int, str]:
+    """The locations of all that was ever written to a partition, by version."""
+    runs = folders_in(partition_folder).values()
+    return {int(version): location for run in runs for version, location in folders_in(run).items()}
+
+
+def _run_name(run_id: str | None) -> str:
+    return _ALL if run_id is None else hashlib.sha256(run_id.encode()).hexdigest()[:16]
+
+
 def _id_range(table: Table) -> Column:
     if not table.by_id_range:
         return F.lit(_ALL)

@@ -1,4 +1,4 @@
-"""The lineage tables of a store, read so that work on one run lists only the files of that run's day."""
+"""The lineage tables of a store, read so that work on one run lists only the files that can hold its rows."""
 
 from __future__ import annotations
 
@@ -7,7 +7,6 @@ from functools import cached_property
 from typing import TYPE_CHECKING
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from leafline.schemas import ERRORS, FILES, FLAGS, LINEAGE_TABLES, PREDICTIONS, RUNS, Lineage, Table
 from leafline.sources.partitions import PARTITION, UNDATED, day_of, on_day
@@ -41,7 +40,7 @@ class StoredLineage(Lineage):
         snapshot, day = self._snapshot, self._day_of_run(run_id)
 
         def own_rows(table: Table) -> DataFrame:
-            return snapshot.read(table, on_day(snapshot.partitions(table), day)).where(F.col("run_id") == run_id)
+            return snapshot.read_placed(table, on_day(snapshot.partitions(table), day), run_id).drop(PARTITION)
 
         return Lineage(*map(own_rows, LINEAGE_TABLES), narrowed_from=self)
 
@@ -53,8 +52,7 @@ class StoredLineage(Lineage):
         named = "-".join(match.groups()) if (match := _DAY_IN_RUN_ID.match(run_id)) else None
         untried, count = sorted(self._newest_first(), key=lambda name: day_of(name) != named), 1
         while untried:
-            runs = self._snapshot.read_placed(RUNS, untried[:count])
-            if found := runs.where(F.col("run_id") == run_id).select(PARTITION).first():
+            if found := self._snapshot.read_placed(RUNS, untried[:count], run_id).select(PARTITION).first():
                 return day_of(found[PARTITION])
             untried, count = untried[count:], count * _WIDENING
         return UNDATED

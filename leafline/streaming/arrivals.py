@@ -80,7 +80,7 @@ class ArrivalSchedule:
         job, batch = self._job(empty_table(self.store.spark, STORAGE_ENTRIES)), Batch(self.store, times.new_run_id())
         retries = ATTEMPTS.conform(before.read(UNMOVED), run_id=F.lit(batch.name), ordinal="0")
         job.record(batch, _dated_anew(retries, batch), [batch.name], stream_batch={_TICKS: number})
-        self._summarize(job, batch.same_day_runs(self.store.snapshot()).where(F.col("run_id") == batch.name))
+        self._summarize(job, batch.same_day_runs(self.store.snapshot(), batch.name))
 
     def cycles(self) -> DataFrame:
         """The time, as ``cycle_at``, and the run of each cycle that had an arrival."""

@@ -6,7 +6,7 @@ from datetime import timedelta, timezone
 import pytest
 from pyspark.sql import functions as F
 
-from leafline.operators.discovery import discover_images
+from leafline.operators.discovery import discover_images, never_attempted
 from leafline.operators.lineage import MOVES
 from leafline.plans.batch import BatchJob
 from leafline.plans.history import compact, load_history, purge_runs
@@ -100,6 +100,19 @@ def test_a_report_lists_no_files_of_other_days(spark, tmp_path, listed):
     assert values(queue, "filename") == ["0.jpg", "10.jpg"]
 
 
+def test_a_run_and_its_report_list_no_files_of_that_days_other_runs(spark, tmp_path, listed):
+    job = BatchJob(FolderStorage(spark, tmp_path / "images"), TableStore(spark, tmp_path / "store"), tmp_path)
+    for run_id in ("first", "second", "third"):
+        lay_out(tmp_path, {"images/inbox/img_1.jpg": png(), "images/inbox/empty.jpg": b""})
+        listed.clear()
+        job.run_folder(run_id=run_id)
+    assert len(listed) == 1
+    listed.clear()
+    summary = export_run_report(job.store.lineage(), tmp_path, "second").summary()
+    assert values(summary, "files_discovered", "errors_logged", "pending_review_total") == [(2, 1, 1)]
+    assert len(listed) == 5 and all("/version=2/" in file for file in listed)
+
+
 def test_an_old_run_is_found_by_the_day_in_its_id(spark, tmp_path, listed):
     runs = [(f"run_{at(days=day):%Y%m%d}T120000Z_00000000", at(days=day)) for day in range(12)]
     store = load_history(TableStore(spark, tmp_path), {RUNS: frame(spark, RUNS, runs)})
@@ -126,6 +139,14 @@ def test_earlier_moves_are_narrowed_before_any_shuffle(spark, tmp_path, monkeypa
     assert "Exchange" not in before_filter and ("In(destination" if most_listed else "LeftSemi") in before_filter
 
 
+def test_only_the_attempts_at_an_inboxs_own_paths_leave_the_scan(spark, tmp_path, capsys):
+    spark.range(5_000).selectExpr("'inbox/' || id || '.png' AS original_path").write.parquet(f"{tmp_path}/files")
+    inbox = frame(spark, "path string", [("inbox/7.png",), ("inbox/new.png",)])
+    untried = never_attempted(inbox, spark.read.parquet(f"{tmp_path}/files"))
+    untried.explain()
+    assert values(untried) == ["inbox/new.png"] and "PushedFilters: [In(original_path" in capsys.readouterr().out
+
+
 def test_a_filter_of_many_keys_misses_none_and_lets_few_others_through(spark):
     rows = spark.range(400_000).selectExpr("string(id) AS key", "id")
     passed = lookups.narrowed(rows, "key", rows.where("id % 4 = 0"))

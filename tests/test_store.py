@@ -114,7 +114,7 @@ def test_a_compacted_store_can_be_copied_without_its_unused_folders(spark, store
 
     copy = TableStore(spark, shutil.copytree(tmp_path / "a store", tmp_path / "copy", ignore=left_out))
     assert len(unused) == 4 and bag(copy.read(NOTES), "id") == [0, 1, 2, 3]
-    assert all("/copy/data/notes/part=all_0/version=5/" in file for file in copy.read(NOTES).inputFiles())
+    assert all("/copy/data/notes/part=all_0/run=all/version=5/" in file for file in copy.read(NOTES).inputFiles())
 
 
 def test_a_store_and_exports_on_a_file_system_that_only_spark_can_reach(spark, notes, tmp_path, monkeypatch):
