@@ -14,13 +14,11 @@ import subprocess
 from collections import deque
 from collections.abc import Callable, Iterator
 from contextlib import closing, suppress
-from functools import cache
-from importlib import resources
 from typing import Any, BinaryIO
 
 import numpy as np
 import pyarrow as pa
-from pyspark import SparkContext, SparkFiles
+from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
@@ -28,6 +26,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 from leafline.functions.headers import png_has_end
 from leafline.functions.pixels import Pixels
 from leafline.sources import filesystem
+from leafline.sources.java import class_file
 from leafline.sources.storage import open_content
 
 UNDECODABLE = "Image could not be decoded"
@@ -60,7 +59,7 @@ def with_pixel_summary(
     A valid image has one of the two. It fails if it is damaged or lacks its end marker, or if ``summarize``
     raises an error. Nothing is shuffled, staged or listed.
     """
-    program, held_bytes = _compiled(images.sparkSession.sparkContext), _HELD_BYTES
+    program, held_bytes = class_file(images.sparkSession.sparkContext, _PROGRAM), _HELD_BYTES
     outcome_type = pa.struct({name: summary_type, "failure": pa.string()})
 
     def describe(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -74,14 +73,6 @@ def with_pixel_summary(
     return images.withColumn("outcome", outcome).select(*images.drop("content").columns, "outcome.*")
 
 
-@cache
-def _compiled(context: SparkContext) -> bytes:
-    """The decoding program's class file. Spark brings this compiler, so no machine needs a JDK."""
-    compiler = context._jvm.org.codehaus.janino.SimpleCompiler()
-    compiler.cook(resources.files(__package__).joinpath(f"{_PROGRAM}.java").read_text())
-    return bytes(compiler.getBytecodes()[_PROGRAM])
-
-
 class _Decoder:
     """One task's decoding process. It is started when it is first needed, and again after it has ended."""
 
@@ -113,8 +104,8 @@ class _Decoder:
             return
         # Beside the other code that Spark has shipped to this executor.
         folder = f"{SparkFiles.getRootDirectory()}/{_PROGRAM}-{hashlib.sha256(self._program).hexdigest()[:12]}"
-        if not filesystem.exists(class_file := f"{folder}/{_PROGRAM}.class"):
-            filesystem.write_bytes(class_file, self._program)
+        if not filesystem.exists(location := f"{folder}/{_PROGRAM}.class"):
+            filesystem.write_bytes(location, self._program)
         java = f"{home}/bin/java" if (home := os.environ.get("JAVA_HOME")) else "java"
         command = [java, *_JAVA_OPTIONS.split(), *_QUIET.split(), "-cp", folder, _PROGRAM, str(self._held_bytes)]
         environment = {key: value for key, value in os.environ.items() if not ("JAVA" in key and "OPTIONS" in key)}

@@ -15,6 +15,10 @@ from py4j.java_gateway import JavaObject
 from pyarrow.fs import FileInfo, FileType
 from pyspark.sql import SparkSession
 
+from leafline.sources.java import new_instance
+
+_NAMES_PER_CALL = 1000
+
 
 class HadoopFiles:
     """The file system of one ``scheme://authority/``. It works only outside tasks."""
@@ -22,16 +26,16 @@ class HadoopFiles:
     type_name = "hadoop"
 
     def __init__(self, spark: SparkSession, root: str) -> None:
+        self._context = spark.sparkContext
         self._java = spark.sparkContext._gateway
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._path(root).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def entries(self, folder: str) -> Iterator[tuple[str, bool]]:
         """Each name in a folder, and whether it is a folder. The next page is fetched only when it is needed."""
-        listing = self._system.listStatusIterator(self._path(folder))
-        while listing.hasNext():
-            status = listing.next()
-            yield status.getPath().getName(), status.isDirectory()
+        listing, pager = self._system.listStatusIterator(self._path(folder)), new_instance(self._context, "NamePager")
+        while page := pager.page(listing, _NAMES_PER_CALL):
+            yield from ((entry[1:], entry[0] == "d") for entry in page.split("/")[:-1])
 
     def get_file_info(self, target: str) -> FileInfo:
         if not self._system.exists(self._path(target)):
