@@ -31,6 +31,7 @@ from leafline.settings import Settings
 from leafline.sources import exports, filesystem
 from leafline.sources.changes import Change
 from leafline.sources.lookups import narrowed
+from leafline.sources.partitions import day_in, day_of
 from leafline.sources.storage import ImageStorage, is_image_file
 from leafline.sources.store import TableStore, retry_on_conflict
 
@@ -152,10 +153,6 @@ class BatchJob:
 
         return self._run({run_id or new_run_id(): self.settings.inbox_dir}, attempts)[0]
 
-    def has_run(self, run_id: str) -> bool:
-        """Whether a run of this id has been committed."""
-        return not self._recorded(run_id).isEmpty()
-
     def needs_finishing(self, run_id: str) -> bool:
         """Whether a run stopped after it may have moved files, so that abandoning it could leave them unrecorded."""
         batch = Batch(self.store, run_id)
@@ -249,12 +246,12 @@ class BatchJob:
         run_ids = list(map(plain_name, input_dirs))
         batch = Batch(self.store, run_ids[0])
         runs = [self._outputs_of(run_id, batch) for run_id in run_ids]
-        if not batch.is_closed and not self.has_run(batch.name):
+        if not batch.is_closed and self._recorded(batch.name, batch).isEmpty():
             logger.info("Starting %s", ", ".join(run_ids))
             self.record(batch, attempts(batch), run_ids)
         if not all(filesystem.exists(run.summary_path) for run in runs):
             folders = F.create_map(*(F.lit(text) for pair in input_dirs.items() for text in pair))
-            recorded = union_all(map(self._recorded, run_ids))
+            recorded = union_all(self._recorded(run_id, batch) for run_id in run_ids)
             self.summarize(recorded.withColumn("input_dir", folders[F.col("run_id")]))
         logger.info("Recorded %s", ", ".join(run_ids))
         return runs
@@ -269,9 +266,10 @@ class BatchJob:
         wanted = (rows if among is None else among).select(paths.child(folders[0], "name").alias("path"))
         return self.storage.mark_taken(rows, folders, narrowed(on_record, "path", wanted))
 
-    def _recorded(self, run_id: str) -> DataFrame:
-        stored = self.store.snapshot()
-        return stored.read_placed(RUNS, stored.partitions(RUNS), run_id)
+    def _recorded(self, run_id: str, batch: Batch) -> DataFrame:
+        """A run's row, if it is committed. No run starts before both its id was made and its batch was begun."""
+        stored, first_day = self.store.snapshot(), min(day_in(run_id), batch.day)
+        return stored.read_placed(RUNS, [name for name in stored.partitions(RUNS) if day_of(name) >= first_day], run_id)
 
     def _outputs_of(self, run_id: str, batch: Batch) -> FinishedRun:
         return FinishedRun(run_id, f"{self.results_dir}/{run_id}", batch)

@@ -8,6 +8,7 @@ single run wrote has a folder of its own, so that reading one run lists no other
 from __future__ import annotations
 
 import hashlib
+import re
 from collections.abc import Iterable, Mapping
 from datetime import UTC, datetime
 
@@ -35,6 +36,11 @@ def day_name(moment: datetime) -> str:
     return (moment.astimezone(UTC) if moment.tzinfo else moment).date().isoformat()
 
 
+def day_in(run_id: str) -> str:
+    """The day on which a run id of the usual form was made; empty for any other."""
+    return "-".join(match.groups()) if (match := re.match(r"run_(\d{4})(\d\d)(\d\d)T", run_id)) else ""
+
+
 def day_of(partition: str) -> str:
     return partition.partition("_")[0]
 

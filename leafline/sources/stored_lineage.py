@@ -2,19 +2,17 @@
 
 from __future__ import annotations
 
-import re
 from functools import cached_property
 from typing import TYPE_CHECKING
 
 from pyspark.sql import DataFrame
 
 from leafline.schemas import ERRORS, FILES, FLAGS, LINEAGE_TABLES, PREDICTIONS, RUNS, Lineage, Table
-from leafline.sources.partitions import PARTITION, UNDATED, day_of, on_day
+from leafline.sources.partitions import PARTITION, UNDATED, day_in, day_of, on_day
 
 if TYPE_CHECKING:
     from leafline.sources.store import Snapshot
 
-_DAY_IN_RUN_ID = re.compile(r"run_(\d{4})(\d\d)(\d\d)T")
 _WIDENING = 8
 
 
@@ -49,8 +47,7 @@ class StoredLineage(Lineage):
 
     def _day_of_run(self, run_id: str) -> str:
         """Tries the day that the id itself names, if any, and then ever more of the newest days."""
-        named = "-".join(match.groups()) if (match := _DAY_IN_RUN_ID.match(run_id)) else None
-        untried, count = sorted(self._newest_first(), key=lambda name: day_of(name) != named), 1
+        untried, count = sorted(self._newest_first(), key=lambda name: day_of(name) != day_in(run_id)), 1
         while untried:
             if found := self._snapshot.read_placed(RUNS, untried[:count], run_id).select(PARTITION).first():
                 return day_of(found[PARTITION])
