@@ -66,7 +66,7 @@ class LogFrequencyFilter:
         self._middles = np.append(0, (self._lowest[:-1] + self._lowest[1:] - 1) / 2)
 
     def codes_of(self, counts: np.ndarray) -> np.ndarray:
-        return self._lowest.searchsorted(counts, "right")
+        return self._lowest.searchsorted(counts, "right").astype(self.code_type)
 
     def counts_of(self, codes: np.ndarray) -> np.ndarray:
         """The middle of the counts that each level stands for."""
@@ -82,12 +82,12 @@ class LogFrequencyFilter:
         while keys_at[cutoff:] @ (np.arange(cutoff, len(keys_at)) - _skipped(cutoff)) > room:
             cutoff += 1
         is_rare = levels < cutoff
-        head = _filled(keys[~is_rare], levels[~is_rare] - _skipped(cutoff), head_words)
+        head = _filled(keys[~is_rare], levels[~is_rare] - int(_skipped(cutoff)), head_words)
         tail_words = math.ceil(levels[is_rare].sum() * self.bytes_per_key / _WORD_BYTES) + 1
         return head.tobytes(), cutoff, _filled(keys[is_rare], levels[is_rare], tail_words).tobytes()
 
     def in_tail(self, tail: np.ndarray, keys: np.ndarray) -> np.ndarray:
-        return self._probed(tail[None], np.zeros(len(keys), int), keys).astype(self.code_type)
+        return self._probed(tail[None], np.broadcast_to(0, len(keys)), keys)
 
     def in_heads(self, heads: np.ndarray, cutoffs: np.ndarray, shards: np.ndarray, keys: np.ndarray) -> np.ndarray:
         levels = self._probed(heads.reshape(len(cutoffs), -1), shards, keys) + _skipped(cutoffs)[shards]
@@ -95,7 +95,7 @@ class LogFrequencyFilter:
 
     def _probed(self, filters: np.ndarray, chosen: np.ndarray, keys: np.ndarray) -> np.ndarray:
         """How many levels in a row each key has in the filter chosen for it."""
-        levels, size = np.zeros(len(keys), int), filters.shape[1]
+        levels, size = np.zeros(len(keys), self.code_type), filters.shape[1]
         for start in range(0, len(keys), _PROBED_AT_ONCE):
             pending, level = np.arange(start, min(start + _PROBED_AT_ONCE, len(keys))), 1
             while len(pending) and level < len(self._middles):
@@ -115,9 +115,10 @@ def _skipped(cutoff: np.ndarray | int) -> np.ndarray | int:
 
 def _filled(keys: np.ndarray, levels: np.ndarray, size: int) -> np.ndarray:
     bits = np.zeros(size, np.uint64)
-    for level in range(1, levels.max(initial=0) + 1):
-        np.bitwise_or.at(bits, *_entries(keys, level, size))
-        keys, levels = keys[levels > level], levels[levels > level]
+    for start in range(0, len(keys), _PROBED_AT_ONCE):
+        own_keys, own_levels = (values[start : start + _PROBED_AT_ONCE] for values in (keys, levels))
+        for level in range(1, int(own_levels.max()) + 1):
+            np.bitwise_or.at(bits, *_entries(own_keys[own_levels >= level], level, size))
     return bits
 
 

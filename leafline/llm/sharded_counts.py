@@ -106,12 +106,9 @@ def count_keys(
             yield _dealt(keys, shards, code, counts=counts.astype(np.uint32))
 
     def build(sent: pa.Table) -> pa.Table:
-        keys, counts = _unpacked(sent["keys"], code.key_type), _unpacked(sent["counts"], np.uint32)
-        order = keys.argsort()
-        starts = runs_of(keys[order])[0]
-        totals = np.add.reduceat(counts[order].astype(np.int64), starts)
-        head, cutoff, tail = code.split(keys[order[starts]], totals, head_bytes)
-        built = {"n_keys": [len(starts)], "cutoff": [cutoff], "head": [head], "tail": [tail]}
+        keys, counts = _summed(_unpacked(sent["keys"], code.key_type), _unpacked(sent["counts"], np.uint32))
+        head, cutoff, tail = code.split(keys, counts, head_bytes)
+        built = {"n_keys": [len(keys)], "cutoff": [cutoff], "head": [head], "tail": [tail]}
         return pa.table({"shard": sent["shard"][:1]} | built)
 
     sent = lots.mapInArrow(send, "shard int, keys binary, counts binary").groupBy("shard")
@@ -137,6 +134,14 @@ def _counted(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return keys[starts], counts
 
 
+def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys in ascending order, and the sums of their counts."""
+    order = keys.argsort()
+    keys, so_far = keys[order], counts[order].cumsum(dtype=np.int64, out=order)
+    is_last = np.append(keys[1:] != keys[:-1], True)
+    return keys[is_last], np.diff(so_far[is_last], prepend=0)
+
+
 def _numbered(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct keys in ascending order, and each key's place among them.
 
