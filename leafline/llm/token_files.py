@@ -20,6 +20,7 @@ from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from leafline.llm.batches import as_binary, as_lists, offsets_of, per_worker, runs_of, slices
+from leafline.llm.byte_level import ByteLevelWordCache
 from leafline.llm.documents import IDENTITY, Documents
 from leafline.llm.frames import work_tables
 from leafline.llm.seekable import DOCUMENT, TokenFileReader, TokenFileWriter
@@ -119,7 +120,10 @@ def word_cache(description: str) -> WordCache:
         and not (splitter.add_prefix_space or tokenizer.normalizer or getattr(tokenizer.model, "dropout", None))
         and not any(token.rstrip or token.single_word for token in added)
     )
-    return WordCache(tokenizer, separators_outside(token.content for token in added) if cuts_at_words else "")
+    if not cuts_at_words:
+        return WordCache(tokenizer, separators="")
+    kind = ByteLevelWordCache if ByteLevelWordCache.suits(tokenizer) else WordCache
+    return kind(tokenizer, separators_outside(token.content for token in added))
 
 
 def _encoded(cache: Callable[[], WordCache], end_id: int, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:

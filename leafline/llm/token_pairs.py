@@ -13,12 +13,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from leafline.llm.batches import as_binary, bytes_of, items_of
+from leafline.llm.byte_level import byte_spellings
 from leafline.llm.piece_model import PieceModel
 from leafline.llm.pieces import PieceCodec
 from leafline.llm.token_files import word_cache
 
-# The bytes that a byte-level vocabulary spells as themselves. The others take the code points from 256 on, in order.
-_PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 # What may follow an id when groups are written out.
 _MARKS = ",|;"
 
@@ -111,8 +110,7 @@ def _also_in(ends: np.ndarray, others: np.ndarray) -> np.ndarray:
 
 def _byte_level_surfaces(description: dict) -> list[bytes]:
     """The bytes that each id stands for."""
-    others = (byte for byte in range(256) if byte not in _PRINTABLE)
-    as_latin_1 = dict(enumerate(others, start=256))
+    as_latin_1 = {point: byte for byte, point in enumerate(byte_spellings())}
     entries = description["model"]["vocab"].items()
     surfaces = {number: entry.translate(as_latin_1).encode("latin-1", "replace") for entry, number in entries}
     surfaces |= {token["id"]: token["content"].encode() for token in description["added_tokens"]}

@@ -1,4 +1,5 @@
 import io
+import json
 import zlib
 from functools import cache
 from itertools import accumulate
@@ -13,8 +14,9 @@ from tokenizers import Tokenizer
 
 from leafline.llm import queries
 from leafline.llm.batches import as_lists
+from leafline.llm.byte_level import ByteLevelWordCache
 from leafline.llm.seekable import DOCUMENT, CorruptTokenFile, TokenFileReader, TokenFileWriter
-from leafline.llm.token_files import read_token_files, write_token_files
+from leafline.llm.token_files import read_token_files, word_cache, write_token_files
 from leafline.llm.word_cache import WordCache, separators_outside
 from tests.llm.corpora import prose, table
 
@@ -53,6 +55,35 @@ def test_encoding_by_words_changes_nothing(texts):
         assert as_lists(*words.encode(pa.array(batch))).to_pylist() == list(map(ids_of, batch))
 
 
+@settings(deadline=None, database=None, max_examples=300)
+@given(st.lists(st.lists(st.sampled_from([*FRAGMENTS, *".,ÿþßΩя"]), max_size=60).map("".join), min_size=1, max_size=6))
+def test_merging_many_words_at_once_changes_nothing(texts):
+    words = ByteLevelWordCache(tokenizer(), separators_outside(["<|endoftext|>"]), capacity=200)
+    for batch in (texts, texts[::-1]):
+        assert as_lists(*words.encode(pa.array(batch))).to_pylist() == list(map(ids_of, batch))
+
+
+def test_every_character_of_the_european_scripts_is_cut_as_the_tokenizer_cuts_it():
+    texts = [f"{own} a{own}b\n{own}{own}. {own}," for own in map(chr, range(0x600))]
+    words = word_cache(tokenizer().to_str())
+    assert isinstance(words, ByteLevelWordCache)
+    assert as_lists(*words.encode(pa.array(texts))).to_pylist() == list(map(ids_of, texts))
+
+
+@pytest.mark.parametrize("change", ["added word", "merge of a parting byte", "whole words first"])
+def test_a_model_that_would_merge_otherwise_gets_each_word_alone(change):
+    description = json.loads(tokenizer().to_str())
+    model = description["model"]
+    if change == "merge of a parting byte":
+        model["vocab"]["fÿ"], model["merges"] = len(model["vocab"]), [["f", "ÿ"], *model["merges"]]
+    elif change == "whole words first":
+        model["vocab"]["Ġmildewed"], model["ignore_merges"] = len(model["vocab"]), True
+    changed, text = Tokenizer.from_str(json.dumps(description)), "a mildewed leaf"
+    changed.add_tokens(["dew"] if change == "added word" else [])
+    ids, _ = word_cache(changed.to_str()).encode(pa.array([text]))
+    assert not ByteLevelWordCache.suits(changed) and ids.tolist() == changed.encode(text, add_special_tokens=False).ids
+
+
 def test_any_zstandard_reader_gets_the_bare_ids():
     content = zstandard.ZstdDecompressor().stream_reader(small_file(), read_across_frames=True).read()
     assert np.frombuffer(content, "<u2").tolist() == list(range(1000))
