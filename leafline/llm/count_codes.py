@@ -15,7 +15,9 @@ import numpy as np
 from leafline.llm.batches import mixed
 
 _WORD_BYTES = 8
-_BITS_PER_PROBE = 6
+# An entry has three pairs of bits in its word. Twelve bits of a hash choose each pair.
+_PAIRS, _PAIR_CHOICE = 3, 12
+_BIT_PAIRS = np.array([1 << one | 1 << other for one in range(64) for other in range(64)], np.uint64)
 # So few keys that all the arrays of their probes stay in a core's cache.
 _PROBED_AT_ONCE = 1 << 15
 
@@ -118,15 +120,27 @@ def _filled(keys: np.ndarray, levels: np.ndarray, size: int) -> np.ndarray:
     for start in range(0, len(keys), _PROBED_AT_ONCE):
         own_keys, own_levels = (values[start : start + _PROBED_AT_ONCE] for values in (keys, levels))
         for level in range(1, int(own_levels.max()) + 1):
-            np.bitwise_or.at(bits, *_entries(own_keys[own_levels >= level], level, size))
+            _set_bits(bits, *_entries(own_keys, level, size))
+            higher = (own_levels > level).nonzero()[0]
+            own_keys, own_levels = own_keys[higher], own_levels[higher]
     return bits
 
 
+def _set_bits(bits: np.ndarray, words: np.ndarray, masks: np.ndarray) -> None:
+    """Of several writes to one word only the last takes effect, so the others are repeated."""
+    while len(words):
+        bits[words] = bits.take(words) | masks
+        lost = (bits.take(words) & masks != masks).nonzero()[0]
+        words, masks = words[lost], masks[lost]
+
+
 def _entries(keys: np.ndarray, level: int, size: int) -> tuple[np.ndarray, np.ndarray]:
     """For each key at a level, its word among ``size`` and its bits in that word."""
     hashes = mixed(keys.astype(np.uint64) | np.uint64(level << 32))
     masks = np.zeros(len(keys), np.uint64)
-    for probe in range(_BITS_PER_PROBE):
-        masks |= np.uint64(1) << (hashes >> 6 * probe & 63)
-    rest = hashes >> 6 * _BITS_PER_PROBE
-    return (rest * np.uint64(size) >> 64 - 6 * _BITS_PER_PROBE).view(np.int64), masks
+    for _ in range(_PAIRS):
+        masks |= _BIT_PAIRS.take(hashes.view(np.int64) & len(_BIT_PAIRS) - 1)
+        hashes >>= _PAIR_CHOICE
+    hashes *= np.uint64(size)
+    hashes >>= 64 - _PAIRS * _PAIR_CHOICE
+    return hashes.view(np.int64), masks

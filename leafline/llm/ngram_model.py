@@ -11,7 +11,7 @@ more frequent than the two shorter ones within it, which corrects many of a filt
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -31,6 +31,10 @@ from leafline.llm.frames import stored, work_tables
 from leafline.llm.sharded_counts import ANSWERS_SCHEMA, Heads, ShardedCounts, count_keys
 
 _BYTES_PER_LOT = 4 << 20
+_BROADCAST_BYTES = 16 << 20
+_SHARD_TOKENS = 2_000_000
+# So few keys that the steps of their hashing stay in a core's cache.
+_HASHED_AT_ONCE = 1 << 13
 # No word is empty, so that names the end token.
 _END = b""
 _START = np.uint64(1)
@@ -76,8 +80,8 @@ def fit_ngram_model(
     order: int = 3,
     *,
     quantised: LogFrequencyFilter = LogFrequencyFilter(),
-    broadcast_bytes: int = 16 << 20,
-    shard_tokens: int = 2_000_000,
+    broadcast_bytes: int = _BROADCAST_BYTES,
+    shard_tokens: int = _SHARD_TOKENS,
     text_col: str = "text",
 ) -> NgramModel:
     """Count every n-gram of up to ``order`` tokens in every whole text. None is pruned, so the model grows with them.
@@ -86,16 +90,9 @@ def fit_ngram_model(
     ``shard_tokens``. A null text is empty, a repeated row counts again, and other columns are ignored.
     An empty table gives a model that knows no token and finds every one certain.
     """
-    if order < 1 or shard_tokens < 1:
-        raise ValueError("order and shard_tokens must be positive")
+    fit = _fitting(order, quantised, broadcast_bytes, shard_tokens)
     with work_tables(docs.sparkSession) as keep:
-        lots = keep(_lots(docs, F.lit(None), text_col))
-        n_tokens, n_texts = _sizes(lots)
-        counts = [
-            count_keys(lots, partial(_keys_of, length), n_tokens, code, shard_tokens, broadcast_bytes)
-            for length, code in enumerate([ExactCounts(), *[quantised] * (order - 1)], start=1)
-        ]
-    return NgramModel(counts, n_texts)
+        return fit(keep(_lots(docs, F.lit(None), text_col)))
 
 
 def score_texts(
@@ -113,11 +110,53 @@ def score_texts(
     and repeated rows are scored like any other, and an empty table gives no rows. Other columns are ignored.
     A very long text needs some thirty times its size in one worker.
     """
-    spark = docs.sparkSession
+    with work_tables(docs.sparkSession) as keep:
+        return _scored(keep(_lots(docs, column(id_col), text_col)), model, smoothing)
+
+
+def fit_and_score(
+    training: DataFrame,
+    held_out: DataFrame,
+    order: int = 3,
+    smoothing: Smoothing = Smoothing(),
+    *,
+    quantised: LogFrequencyFilter = LogFrequencyFilter(),
+    broadcast_bytes: int = _BROADCAST_BYTES,
+    shard_tokens: int = _SHARD_TOKENS,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+) -> tuple[NgramModel, DataFrame]:
+    """``fit_ngram_model`` of the first table and ``score_texts`` of both, with each text cut into tokens only once."""
+    fit = _fitting(order, quantised, broadcast_bytes, shard_tokens)
+    with work_tables(training.sparkSession) as keep:
+        seen, unseen = (keep(_lots(docs, column(id_col), text_col)) for docs in (training, held_out))
+        model = fit(seen)
+        return model, _scored(seen.union(unseen.withColumn("lot", -1 - F.col("lot"))), model, smoothing)
+
+
+def _fitting(
+    order: int, quantised: LogFrequencyFilter, broadcast_bytes: int, shard_tokens: int
+) -> Callable[[DataFrame], NgramModel]:
+    """What makes a model of lots. The settings are checked before any text is read."""
+    if order < 1 or shard_tokens < 1:
+        raise ValueError("order and shard_tokens must be positive")
+
+    def fit(lots: DataFrame) -> NgramModel:
+        n_tokens, n_texts = _sizes(lots)
+        counts = [
+            count_keys(lots, partial(_keys_of, length), n_tokens, code, shard_tokens, broadcast_bytes)
+            for length, code in enumerate([ExactCounts(), *[quantised] * (order - 1)], start=1)
+        ]
+        return NgramModel(counts, n_texts)
+
+    return fit
+
+
+def _scored(lots: DataFrame, model: NgramModel, smoothing: Smoothing) -> DataFrame:
+    spark = lots.sparkSession
     mass = model.n_tokens + 0.5 * (model.vocabulary_size + 1)
     score = partial(_scores, [counts.heads for counts in model.counts], model.n_texts, mass, smoothing)
     with work_tables(spark) as keep:
-        lots = keep(_lots(docs, column(id_col), text_col))
         n_tokens, _ = _sizes(lots)
         answered = (
             keep(counts.answers(lots, partial(_keys_of, length), n_tokens)).withColumn("length", F.lit(length))
@@ -176,11 +215,14 @@ def _preceding(values: np.ndarray, starts: np.ndarray, at_start: float) -> np.nd
 def _ngrams(lot: pa.RecordBatch | pa.Table) -> Iterator[np.ndarray]:
     """For the lengths 1, 2 and so on, the key of the n-gram that ends at each token. None reaches into another text."""
     planes = np.frombuffer(zstandard.decompress(lot["tokens"][0].as_py()), np.uint8).reshape(4, -1)
-    tokens = np.ascontiguousarray(planes.T).view("<u4").ravel()
-    keys = words = np.frombuffer(lot["vocabulary"][0].as_py(), "<u8")[tokens]
+    tokens = np.stack(planes, axis=1).view("<u4").ravel()
+    keys = words = np.frombuffer(lot["vocabulary"][0].as_py(), "<u8").take(tokens)
     while True:
         yield keys
-        keys = mixed(_preceding(keys, _starts(lot), _START) * HASH_STEP + words)
+        keys = _preceding(keys, _starts(lot), _START)
+        for start in range(0, len(keys), _HASHED_AT_ONCE):
+            piece = slice(start, start + _HASHED_AT_ONCE)
+            keys[piece] = mixed(keys[piece] * HASH_STEP + words[piece])
 
 
 def _keys_of(length: int, lot: pa.RecordBatch) -> np.ndarray:

@@ -20,7 +20,7 @@ from leafline.llm.language import fit_language_model, identify_languages
 from leafline.llm.line_chunks import remove_repeated_chunks
 from leafline.llm.mixing import emit_copies, plan_mix
 from leafline.llm.neighbours import nearest_neighbours
-from leafline.llm.ngram_model import fit_ngram_model, score_texts
+from leafline.llm.ngram_model import fit_and_score
 from leafline.llm.pieces import encode_pieces
 from leafline.llm.sentence_spans import remove_repeated_spans
 from leafline.llm.substrings import remove_repeated_substrings
@@ -177,9 +177,9 @@ def ngram_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is by a trigram model that has not seen the fifth of them marked ``held_out``."""
     is_held_out = (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(1).alias("held_out")
     docs = read_documents(spark, data_dir)
-    model = fit_ngram_model(docs.where(~is_held_out))
+    model, scores = fit_and_score(docs.where(~is_held_out), docs.where(is_held_out))
     train_tokens = F.lit(model.n_tokens).cast("long").alias("train_tokens")
-    return score_texts(docs, model).select(
+    return scores.select(
         "doc_id", is_held_out, "n_tokens", "n_known", train_tokens, "base_score", "score", "perplexity"
     )
 

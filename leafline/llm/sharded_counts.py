@@ -135,11 +135,16 @@ def _counted(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct keys in ascending order, and the sums of their counts."""
-    order = keys.argsort()
-    keys, so_far = keys[order], counts[order].cumsum(dtype=np.int64, out=order)
+    """The distinct keys in ascending order, and the sums of their counts. A short key and its count sort as one."""
+    if keys.dtype == np.uint32:
+        pairs = np.stack([counts, keys], axis=1, dtype="<u4")
+        pairs.view("<u8").ravel().sort()
+        counts, keys = pairs.T
+    else:
+        order = keys.argsort()
+        counts, keys = counts[order], keys[order]
     is_last = np.append(keys[1:] != keys[:-1], True)
-    return keys[is_last], np.diff(so_far[is_last], prepend=0)
+    return keys[is_last], np.diff(counts.cumsum(dtype=np.int64)[is_last], prepend=0)
 
 
 def _numbered(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

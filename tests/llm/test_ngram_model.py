@@ -10,7 +10,7 @@ import pytest
 
 from leafline.llm import queries
 from leafline.llm.count_codes import LogFrequencyFilter
-from leafline.llm.ngram_model import Smoothing, fit_ngram_model, score_texts
+from leafline.llm.ngram_model import Smoothing, fit_and_score, fit_ngram_model, score_texts
 from tests.comparison import assert_matches_sql
 from tests.llm.corpora import order, prose, table
 
@@ -93,6 +93,16 @@ def test_scores_are_the_same_however_much_is_broadcast(spark, broadcast_bytes, l
     assert scored(spark, rows, model) == [pytest.approx(row) for row in brute_force(training, rows, longest)]
 
 
+@pytest.mark.parametrize("n_training", [0, 30, 44])
+def test_fitting_and_scoring_in_one_pass_keeps_the_held_out_texts_out(spark, n_training):
+    rows = [(0, None), (1, "w1 w7"), (1, "w1 w7"), *((n, chain(n, 60)) for n in range(2, 42)), (None, "w1 unseen")]
+    tables = table(spark, rows[:n_training]), table(spark, rows[n_training:])
+    model, scores = fit_and_score(*tables, quantised=FLAWLESS, broadcast_bytes=2000, shard_tokens=200)
+    found = sorted(map(tuple, scores.drop("perplexity").collect()), key=lambda row: order(row[0]))
+    expected = brute_force([text for _, text in rows[:n_training]], rows)
+    assert model.n_texts == n_training and found == [pytest.approx(row) for row in expected]
+
+
 def test_the_model_grows_with_the_corpus_and_its_broadcast_does_not(spark):
     def sizes(n_texts):
         docs = table(spark, [(number, prose(number, 500)) for number in range(n_texts)])
