@@ -111,6 +111,22 @@ def scan(folder: str) -> Iterator[tuple[str, str | None]]:
             yield info.base_name, _KINDS.get(info.type)
 
 
+def signatures(folder: str, is_wanted: Callable[[str], bool]) -> Iterator[tuple[str, int, int | None]]:
+    """Name, size and modification time in nanoseconds of the wanted files directly in a folder.
+
+    A remote listing has all of that already, so a task sends no request for any single file.
+    """
+    system, path = _locate(folder)
+    if system.type_name in ("local", HadoopFiles.type_name):
+        found = ((name, *stat(posixpath.join(folder, name))) for name, _ in scan(folder) if is_wanted(name))
+    else:
+        is_folder = system.get_file_info(path).type == arrow_fs.FileType.Directory
+        listed = system.get_file_info(arrow_fs.FileSelector(path, allow_not_found=True)) if is_folder else []
+        wanted = (info for info in listed if is_wanted(info.base_name))
+        found = ((info.base_name, _KINDS.get(info.type), info.size, info.mtime_ns) for info in wanted)
+    return ((name, size, mtime_ns) for name, kind, size, mtime_ns in found if kind == FILE)
+
+
 def _kind_of(entry: os.DirEntry) -> str | None:
     if entry.is_symlink():
         return LINK

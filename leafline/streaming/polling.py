@@ -12,7 +12,6 @@ repeats after a stop therefore gives the same looks again, whatever has become o
 from __future__ import annotations
 
 import json
-import posixpath
 import zlib
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass
@@ -124,12 +123,13 @@ class _PollReader(DataSourceStreamReader):
                 yield before._replace(observed_at=started, poll=poll) if has_settled else before
 
     def _signatures(self, share: int) -> Iterator[tuple[str, tuple[int, int]]]:
-        for name, _ in filesystem.scan(self.folder):
+        def is_own(name: str) -> bool:
             stem, dot, suffix = name.rpartition(".")
-            if stem and dot + suffix.lower() in self.extensions and zlib.crc32(name.encode()) % self.shares == share:
-                kind, size_bytes, mtime_ns = filesystem.stat(posixpath.join(self.folder, name))
-                if kind == filesystem.FILE:
-                    yield self.prefix + name, (size_bytes, mtime_ns)
+            is_supported = bool(stem) and dot + suffix.lower() in self.extensions
+            return is_supported and zlib.crc32(name.encode()) % self.shares == share
+
+        for name, size_bytes, mtime_ns in filesystem.signatures(self.folder, is_own):
+            yield self.prefix + name, (size_bytes, mtime_ns)
 
 
 def _as_batch(reports: list[_Report]) -> pa.RecordBatch:

@@ -7,16 +7,18 @@ from datetime import timedelta
 from itertools import accumulate, groupby
 
 import pytest
+from pyarrow.fs import LocalFileSystem
 from pyspark.sql import functions as F
 
 from leafline.operators import deliveries, ordered_groups
 from leafline.plans.batch import BatchJob
 from leafline.schemas import DELIVERIES, OBSERVATIONS, STORAGE_ENTRIES
+from leafline.sources import filesystem
 from leafline.sources.folders import FolderStorage
 from leafline.sources.storage import TableStorage
 from leafline.sources.store import TableStore
 from leafline.sources.tables import stream_table
-from leafline.streaming import path_state
+from leafline.streaming import path_state, polling
 from leafline.streaming.batch_log import BatchLog
 from leafline.streaming.triggers import stop_between_batches
 from leafline.streaming.watcher import InboxWatcher
@@ -285,6 +287,37 @@ def test_a_repeated_poll_gives_the_same_looks_and_an_idle_one_writes_nothing(spa
     assert tables() == before
 
 
+def test_the_requests_of_a_remote_poll_do_not_grow_with_the_inbox(tmp_path, monkeypatch):
+    requests, locate = [], filesystem._locate
+
+    class ObjectStore:
+        """Stands in for a remote client, and serves a local folder."""
+
+        type_name = "s3"
+
+        def get_file_info(self, target):
+            requests.append(target)
+            return LocalFileSystem().get_file_info(target)
+
+    def locate_bucket(uri):
+        return (ObjectStore(), uri.replace("s3://made-up", str(tmp_path))) if uri.startswith("s3:") else locate(uri)
+
+    def poll() -> dict:
+        requests.clear()
+        reader = polling._PollReader("s3://made-up/inbox", "inbox/", [".png"], str(tmp_path / "notes"), 2, 10**12)
+        batches = [batch for share in reader.partitions({}, reader.latestOffset()) for batch in reader.read(share)]
+        return {look["path"]: look["size_bytes"] for batch in batches for look in batch.to_pylist()}
+
+    monkeypatch.setattr(filesystem, "_locate", locate_bucket)
+    assert poll() == {}
+    sizes = {f"inbox/{size}.png": size for size in range(200)} | {"inbox/.hidden.PNG": 3}
+    lay_out(tmp_path, {path: bytes(size) for path, size in sizes.items()} | {"inbox/a.txt": b"", "inbox/b.png/c": b""})
+    assert poll() == sizes and len(requests) == 4
+    (tmp_path / "inbox/7.png").unlink()
+    (tmp_path / "inbox/0.png").write_bytes(b"grown")
+    assert poll() == {"inbox/7.png": None, "inbox/0.png": 5} and poll() == {}
+
+
 def test_a_live_watcher_releases_a_file_after_its_wait(spark, tmp_path):
     announced, storage = [], FolderStorage(spark, lay_out(tmp_path / "images", {"inbox/a.png": b""}))
     watcher = InboxWatcher(spark, tmp_path, stable_seconds=2, on_release=lambda new, _: announced.extend(values(new)))
