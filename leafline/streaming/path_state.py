@@ -5,11 +5,15 @@ where in the log its looks lie. It changes by *digests* (see ``stability.path_di
 path is looked at, its key gets one short row per intake. The state lies in RocksDB, which writes only the rows
 that change. Its Bloom filters answer for a path that was never seen, and a hit is checked against the key
 itself, so no earlier release is read for a new path. All times here are microseconds since 1970.
+
+Spark's call into Python for a row costs far more than a path's own work. So where a watcher begins with a large
+backlog, its paths are dealt by their hashes over shared rows, whose number grows with that backlog.
 """
 
 from __future__ import annotations
 
 import json
+from collections import defaultdict
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field, fields
 from operator import itemgetter
@@ -44,6 +48,9 @@ NOTICES = Table(
 
 _EVER = -(2**63)
 _MOST_RANGES = 24
+_PATHS_PER_SHARED_ROW = 64
+# Leaves room for the paths that come after the backlog.
+_FEWEST_SHARED_ROWS = 1 << 14
 
 Digest = Mapping[str, Any]
 
@@ -167,6 +174,7 @@ _STATE = Table(
     | dict.fromkeys(["settled", "made"], _struct_of(Release))
     | {"intakes": f"array<{_struct_of(Intakes)}>", "is_announced": "boolean"},
 )
+_SHARED_STATE = Table("shared_state", {"paths": f"array<struct<path: string, state: struct<{_STATE.schema}>>>"})
 
 
 def as_digests(rows: DataFrame, *, is_replay: bool) -> DataFrame:
@@ -176,22 +184,44 @@ def as_digests(rows: DataFrame, *, is_replay: bool) -> DataFrame:
     return marked.select("path", digest.alias("digest"))
 
 
-def notices(digests: DataFrame, stable_seconds: float) -> DataFrame:
-    """The stream of ``NOTICES`` to which a stream of ``DIGESTS`` gives rise."""
+def shared_rows_for(digest_count: int) -> int:
+    """How many rows of state the paths of a backlog should share; 0 if they are few enough to have their own."""
+    rows = max(_FEWEST_SHARED_ROWS, digest_count // _PATHS_PER_SHARED_ROW)
+    return rows if digest_count >= 2 * rows else 0
+
+
+def notices(digests: DataFrame, stable_seconds: float, shared_rows: int = 0) -> DataFrame:
+    """The stream of ``NOTICES`` to which a stream of ``DIGESTS`` gives rise.
+
+    ``shared_rows`` must stay the same for as long as the stream's checkpoint is in use.
+    """
     wait = wait_micros(stable_seconds)
 
-    def advance(key: tuple[str], frames: Iterator[pd.DataFrame], kept: GroupState) -> Iterator[pd.DataFrame]:
-        state = PathState.of_row(*kept.get) if kept.exists else PathState()
-        arrived = (json.loads(text) for frame in frames for _, text in frame.to_numpy())
-        for digest in sorted(arrived, key=itemgetter("intake", "is_replay")):
-            state.take(digest, wait)
-        notice = state.notice(wait)
-        kept.update(state.as_row())
-        if notice:
-            yield pd.DataFrame({"notice": [json.dumps({"path": key[0], **notice})]})
-
-    told = digests.groupBy("path").applyInPandasWithState(
-        advance, "notice string", _STATE.schema, "append", GroupStateTimeout.NoTimeout
+    def advance(key: tuple, frames: Iterator[pd.DataFrame], kept: GroupState) -> Iterator[pd.DataFrame]:
+        states, arrived, told = {}, defaultdict(list), []
+        if kept.exists:
+            states = dict(kept.get[0]) if shared_rows else {key[0]: kept.get}
+        for frame in frames:
+            for *_, path, text in frame.to_numpy():
+                arrived[path].append(json.loads(text))
+        for path, own in arrived.items():
+            state = PathState.of_row(*states[path]) if path in states else PathState()
+            for digest in sorted(own, key=itemgetter("intake", "is_replay")):
+                state.take(digest, wait)
+            if notice := state.notice(wait):
+                told.append(json.dumps({"path": path, **notice}))
+            states[path] = state.as_row()
+        kept.update((list(states.items()),) if shared_rows else states[key[0]])
+        if told:
+            yield pd.DataFrame({"notice": told})
+
+    if shared_rows:
+        row = F.pmod(F.xxhash64("path"), F.lit(shared_rows)).alias("row")
+        groups, kept_as = digests.select(row, *DIGESTS.columns).groupBy("row"), _SHARED_STATE
+    else:
+        groups, kept_as = digests.groupBy("path"), _STATE
+    told = groups.applyInPandasWithState(
+        advance, "notice string", kept_as.schema, "append", GroupStateTimeout.NoTimeout
     )
     return told.select(F.inline(F.array(F.from_json("notice", NOTICES.schema))))
 
@@ -200,7 +230,8 @@ def read_states(spark: SparkSession, checkpoint_dir: str) -> DataFrame:
     """Each ``path`` with the fields of its ``PathState``, as of the stream's last finished micro-batch."""
     if not any(name.isdigit() for name, _ in filesystem.scan(f"{checkpoint_dir}/commits")):
         return empty_table(spark, _STATE).withColumn("path", F.lit(""))
-    return spark.read.load(checkpoint_dir, "statestore").select("key.path", "value.groupState.*")
+    rows = spark.read.load(checkpoint_dir, "statestore").select("key.*", "value.groupState.*")
+    return rows.select(F.inline("paths")).select("path", "state.*") if "paths" in rows.columns else rows
 
 
 def settled(states: DataFrame) -> DataFrame:

@@ -99,7 +99,8 @@ class InboxWatcher:
         """Spark sets the digests that it has used aside, so that it need not list them again."""
         filesystem.make_folder(self._digests_dir)
         source = self.spark.readStream.options(cleanSource="archive", sourceArchiveDir=f"{self.root}/used_digests")
-        notices = path_state.notices(source.schema(DIGESTS.schema).parquet(self._digests_dir), self.stable_seconds)
+        digests = source.schema(DIGESTS.schema).parquet(self._digests_dir)
+        notices = path_state.notices(digests, self.stable_seconds, self._shared_rows())
         act = partial(self._act_on, is_catching_up=interval_seconds is None)
         with defaults(self.spark, STATE_ON_DISK):
             return start_stream(notices, act, self._state_dir, interval_seconds)
@@ -131,6 +132,17 @@ class InboxWatcher:
     def _states(self) -> DataFrame:
         return path_state.read_states(self.spark, self._state_dir)
 
+    def _shared_rows(self) -> int:
+        """Decided once, by the backlog that the first release finds. State from before that has a row per path."""
+
+        def by_backlog() -> str:
+            if filesystem.exists(self._state_dir):
+                return "0"
+            backlog = self.spark.read.schema(DIGESTS.schema).parquet(self._digests_dir)
+            return str(path_state.shared_rows_for(backlog.count()))
+
+        return int(filesystem.remember(f"{self.root}/shared_rows", by_backlog))
+
     def _take_in(self, arrivals: DataFrame, intake: int) -> None:
         """Safe to repeat: the looks are written once, and the state skips a digest that it has had."""
         looks = self.looks.append(arrivals.sortWithinPartitions("path"), intake)

@@ -138,6 +138,28 @@ def test_overturned_releases_do_not_depend_on_how_deliveries_are_cut(spark, tmp_
     assert bag(watcher.overturned()) == sorted(expected, key=repr) and len({row[1] for row in expected}) == 3
 
 
+def test_the_paths_of_a_large_backlog_share_state_rows_across_restarts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(path_state, "_FEWEST_SHARED_ROWS", 4, raising=False)
+    rows = sorted(random_deliveries(5), key=lambda row: row[4])
+    for piece in (rows[:300], rows[300:]):
+        deliver(tmp_path, DELIVERIES, piece)
+        watcher = InboxWatcher(spark, tmp_path / "state").catch_up(stream_table(spark, tmp_path, DELIVERIES))
+        assert spark.read.load(f"{watcher.root}/release", "statestore").count() == 4
+
+    (_, releases, held), made = walk(rows), releases_as_made(rows)
+    assert bag(watcher.settled()) == releases
+    assert bag(watcher.pending()) == [row for row in held if row[0] not in made]
+    assert bag(watcher.releases()) == sorted(((row[0], row[2]) for row in made.values()), key=repr)
+    never_stable = watcher.overturned().where("verdict = 'never_stable'")
+    lost = made.keys() - {release[0] for release in releases}
+    assert dict(values(never_stable, "path", "released_at")) == {path: made[path][-1] for path in lost} != {}
+
+
+def test_shared_state_rows_grow_with_the_backlog():
+    counts = [0, 1000, 100_000, 6_400_000, 64_000_000]
+    assert list(map(path_state.shared_rows_for, counts)) == [0, 0, 16_384, 100_000, 1_000_000]
+
+
 # Looks that release a path, and one that comes late and shows that it had changed in between.
 SETTLING, LATE = [("inbox/a.jpg", 1, 1, at(0)), ("inbox/a.jpg", 1, 1, at(4))], [("inbox/a.jpg", 2, 2, at(2))]
 
