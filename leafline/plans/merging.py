@@ -4,14 +4,15 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from leafline.operators.keyed import union_all
 from leafline.operators.ordering import with_running_totals
 from leafline.schemas import ERRORS, FILES, FLAGS, PREDICTIONS, RUNS, Lineage, Table
-from leafline.session import concurrently
+from leafline.session import HASH_SMALL_SIDES, concurrently, defaults
 from leafline.sources.changes import Change, selected
+from leafline.sources.partitions import RUN_DATE, dated
 from leafline.sources.shared import as_table, temporary_tables
 from leafline.sources.store import Snapshot, TableStore, retry_on_conflict
 from leafline.sources.tables import read_lineage
@@ -41,7 +42,10 @@ def merge_history(store: TableStore, incoming: Lineage) -> DataFrame:
     base, tables = store.snapshot(), dict(incoming.tables())
     stored_runs = base.read(RUNS).select("run_id", F.lit(KNOWN).alias("outcome"))
     new_runs = as_table(incoming.runs.join(stored_runs, "run_id", "left_anti"))
-    runs = stored_runs.union(new_runs.select("run_id", F.lit(MERGED)))
+    # The one join that tells a row's outcome also tells the day under which it is stored.
+    run_date = F.min("started_at").over(Window.partitionBy("run_id")).cast("date").alias(RUN_DATE)
+    merged_runs = RUNS.conform(new_runs).select("run_id", F.lit(MERGED).alias("outcome"), run_date)
+    runs = as_table(union_all([stored_runs, merged_runs]))
 
     def judge(table: Table, files: DataFrame | None) -> DataFrame:
         rows = tables[table].join(runs, "run_id", "left").fillna(NO_RUN, "outcome")
@@ -52,20 +56,22 @@ def merge_history(store: TableStore, incoming: Lineage) -> DataFrame:
         tied = rows.join(files, "file_id", "left").withColumns(
             {"outcome": outcome, "new_file_id": F.when(is_merged, new_file_id)}
         )
-        return _renumbered(base, table, tied)
+        with temporary_tables(store.spark) as keep:
+            return _renumbered(base, table, keep(tied))
 
     def judge_together(*together: Table, files: DataFrame | None = None) -> dict[Table, DataFrame]:
         return dict(
             zip(together, concurrently(store.spark, [partial(judge, table, files) for table in together]), strict=True)
         )
 
-    judged = judge_together(FILES, ERRORS)
-    judged |= judge_together(PREDICTIONS, FLAGS, files=judged[FILES].selectExpr("file_id", "new_id AS new_file_id"))
+    with defaults(store.spark, HASH_SMALL_SIDES):
+        judged = judge_together(FILES, ERRORS)
+        judged |= judge_together(PREDICTIONS, FLAGS, files=judged[FILES].selectExpr("file_id", "new_id AS new_file_id"))
     changes = [Change(RUNS, new_runs)]
     for table, rows in judged.items():
         quarantine, orphans = QUARANTINES[table], rows.where(F.col("outcome").isin(NO_RUN, NO_FILE))
         new_ids = {"file_id": "new_file_id", table.key[0]: "new_id"}
-        changes.append(Change(table, table.conform(rows.where(F.col("outcome") == MERGED), **new_ids)))
+        changes.append(Change(table, dated(table).conform(rows.where(F.col("outcome") == MERGED), **new_ids)))
         changes.append(Change(quarantine, selected(orphans, base.read(quarantine).select(*quarantine.key), keep=False)))
     store.commit(base, changes)
     return union_all(
@@ -77,7 +83,7 @@ def merge_history(store: TableStore, incoming: Lineage) -> DataFrame:
 
 
 def _renumbered(base: Snapshot, table: Table, judged: DataFrame) -> DataFrame:
+    """The merged rows are counted first, so that the others leave no gaps between them."""
     is_merged = F.col("outcome") == MERGED
-    with temporary_tables(base.spark) as keep:
-        counted = with_running_totals(keep(judged), table.key, {"new_id": is_merged.cast("int")})
-    return counted.withColumn("new_id", F.when(is_merged, F.col("new_id") + base.last_id(table)))
+    counted = with_running_totals(judged.withColumn("refused", ~is_merged), ["refused", *table.key], {"new_id": 1})
+    return counted.withColumn("new_id", F.when(is_merged, F.col("new_id") + base.last_id(table))).drop("refused")

@@ -10,6 +10,7 @@ from leafline.operators.discovery import discover_images, never_attempted
 from leafline.operators.lineage import MOVES
 from leafline.plans.batch import BatchJob
 from leafline.plans.history import compact, load_history, purge_runs
+from leafline.plans.merging import merge_history
 from leafline.plans.reporting import export_run_report
 from leafline.plans.review import apply_decisions, import_decisions
 from leafline.schemas import DECISIONS, FILES, FLAGS, LINEAGE_TABLES, RUNS, STORAGE_ENTRIES
@@ -71,6 +72,28 @@ def test_compaction_rewrites_only_the_days_that_were_added_to(spark, tmp_path):
     assert [last_written(store, table) for table in LINEAGE_TABLES] == [[], [2, 3, 9], [], [], []]
 
 
+@pytest.mark.usefixtures("many_partitions")
+def test_renumbered_rows_reach_their_runs_days_without_another_shuffle(spark, tmp_path, monkeypatch, capsys):
+    store, written, write = stored(daily_history(spark, range(1)), tmp_path), {}, partitions.write
+    monkeypatch.setattr(partitions, "write", lambda *given: written.update([given[:2]]) or write(*given))
+    merge_history(store, daily_history(spark, range(3), runs=[("undated",)], files=[(9, "undated")]))
+    for table in LINEAGE_TABLES[1:]:
+        written[table].explain()
+        assert "Exchange" not in capsys.readouterr().out
+    files = store.snapshot().read_placed(FILES, store.snapshot().partitions(FILES))
+    days = {number: f"2026-03-0{number // 2 + 1}_all" for number in range(6)} | {6: "undated_all"}
+    assert bag(files, "file_id", partitions.PARTITION) == list(days.items())
+
+
+def test_dated_rows_that_are_scattered_are_still_gathered_by_day(spark, tmp_path):
+    empty = dict.fromkeys(FILES.columns, "NULL")
+    columns = empty | {"file_id": "id", partitions.RUN_DATE: "date_add(DATE '2026-03-01', int(id % 10))"}
+    store = TableStore(spark, tmp_path)
+    rows = partitions.dated(FILES).conform(spark.range(100, numPartitions=10), **columns)
+    store.commit(store.snapshot(), [Change(FILES, rows)])
+    assert store.read(FILES).count() == 100 and len(store.read(FILES).inputFiles()) == 10
+
+
 def test_rows_that_were_stored_before_their_run_still_belong_to_it(spark, tmp_path):
     store = load_history(TableStore(spark, tmp_path), {FILES: frame(spark, FILES, [(1, "late"), (2, "lost")])})
     load_history(store, {RUNS: frame(spark, RUNS, [("late", at())]), FILES: frame(spark, FILES, [(3, "late")])})

@@ -12,6 +12,7 @@ from leafline.operators import ordered_groups, routing
 from leafline.operators.keyed import union_all
 from leafline.operators.ordered_groups import MAX, SUM, SplitGroups
 from leafline.operators.ordering import RANGE, exact_median, with_position, with_running_totals
+from leafline.sources.shared import as_table
 from tests.builders import NOON, at, bag, frame, values
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
@@ -33,6 +34,17 @@ def test_positions_follow_code_points(spark):
     assert with_position(rows.limit(0), ["name"]).isEmpty()
 
 
+def test_positions_take_one_shuffle_and_continue_across_tasks(spark, capsys):
+    def explained(rows):
+        rows.explain()
+        return as_table(rows)
+
+    keys = random.Random(4).sample(range(-5000, 5000), 700)
+    numbered = with_position(frame(spark, "key int", [(key,) for key in keys]), ["key"], keep=explained)
+    assert dict(values(numbered, "position", "key")) == dict(enumerate(sorted(keys), start=1))
+    assert capsys.readouterr().out.count("Exchange") == 1 and len(numbered.inputFiles()) > 4
+
+
 def test_exact_median(spark):
     chance = random.Random(2)
     groups = {name: [chance.randrange(50) for _ in range(size)] for name, size in enumerate([1, 2, 3, 4, 600, 601])}
